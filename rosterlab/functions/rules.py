@@ -5,7 +5,7 @@ numbers exactly up to nine billion points: sums do not depend on row order, term
 exactly 0, equal means are equal doubles, and larger sums lose digits instead of overflowing.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from rosterlab.functions.numbers import finite
 from rosterlab.functions.text import quoted
@@ -91,20 +91,24 @@ def weight_vector(rules: Iterable[str]) -> str:
     return f"transform(array({quoted(rules)}), rule -> rint({weight_of('rule')} * {MILLION}))"
 
 
-def weighted_sum(statistics: Iterable[str | None], weights: str) -> str:
-    """Millionths of a point earned by `statistics` under the array column `weights`.
+def weight_columns(rules: Iterable[str], vector: str) -> list[str]:
+    """A `weight_vector` as one `w_` column per rule.
 
-    A null statistic makes the sum null unless its weight is 0. A None entry is left out.
+    Indexing an array in every term would make the generated scoring code too large for the JVM
+    to compile, and more than ten times slower.
     """
-    terms = [
-        f"IF({weights}[{place}] = 0, 0D, {weights}[{place}] * ({statistic}))"
-        for place, statistic in enumerate(statistics)
-        if statistic is not None
-    ]
+    return [f"coalesce(get({vector}, {place}), 0D) AS w_{rule}" for place, rule in enumerate(rules)]
+
+
+def weighted_sum(amounts: Mapping[str, str]) -> str:
+    """Millionths of a point for the amount of each rule, under `weight_columns`.
+
+    A null amount makes the sum null unless its weight is 0.
+    """
+    terms = [f"IF(w_{rule} = 0, 0D, w_{rule} * ({amount}))" for rule, amount in amounts.items()]
     return f"({' + '.join(terms) or '0D'})"
 
 
 def micropoints(columns: Collection[str]) -> str:
-    """Millionths of a point under `weights`, skipping rules whose statistic is not in `columns`."""
-    present = [name if name in columns else None for name in SCORING_RULES.values()]
-    return weighted_sum(present, "weights")
+    """Millionths of a point under the scoring rules whose statistic is among `columns`."""
+    return weighted_sum({rule: name for rule, name in SCORING_RULES.items() if name in columns})

@@ -54,6 +54,6 @@ DERIVED_STATISTICS = {
 }
 
 # One bit for each statistic that a line leaves null.
-NULL_PATTERN = " + ".join(
+NULL_PATTERN = " | ".join(
     f"IF({statistic} IS NULL, {1 << bit}, 0)" for bit, statistic in enumerate(RAW_STATISTICS)
 )

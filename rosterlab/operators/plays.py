@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlab.functions.rules import IDLE_RULES, MILLION, weight_of, weight_vector, weighted_sum
+from rosterlab.functions.rules import (
+    IDLE_RULES,
+    MILLION,
+    weight_columns,
+    weight_of,
+    weight_vector,
+    weighted_sum,
+)
 from rosterlab.functions.statistics import only_at, reached
 from rosterlab.functions.text import quoted
 from rosterlab.operators import scoring
@@ -148,15 +155,21 @@ def score_with_all_rules(games: DataFrame, plays: DataFrame, leagues: DataFrame)
         f"{weight_vector(LINE_RULES)} AS line_weights",
         f"{weight_vector(PLAY_RULES)} AS play_weights",
         f"array_join({unrecorded}, ',') AS unrecorded_rules",
+    ).selectExpr(
+        "league_id",
+        "unrecorded_rules",
+        *weight_columns(LINE_RULES, "line_weights"),
+        *weight_columns(PLAY_RULES, "play_weights"),
     )
-    weights = scoring.by_position(with_rule_set(leagues).join(further_weights, "league_id"))
-    play_counts = (f"coalesce(earned[{place}], 0)" for place in range(len(PLAY_RULES)))
+    base_weights = with_rule_set(leagues).select("league_id", "weights")
+    weights = scoring.by_position(base_weights.join(further_weights, "league_id"))
+    play_counts = {rule: f"get(earned, {place})" for place, rule in enumerate(PLAY_RULES)}
     return (
         scoring.score(games, weights)
         .selectExpr(
             "*",
-            f"{weighted_sum(LINE_RULES.values(), 'line_weights')} AS from_line",
-            f"{weighted_sum(play_counts, 'play_weights')} AS from_plays",
+            f"{weighted_sum(LINE_RULES)} AS from_line",
+            f"IF(earned IS NULL, 0D, {weighted_sum(play_counts)}) AS from_plays",
         )
         .selectExpr(
             "league_id",

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import nine_decimals
-from rosterlab.functions.rules import MILLION, SCORING_RULES, micropoints
+from rosterlab.functions.rules import MILLION, SCORING_RULES, micropoints, weight_columns
 from rosterlab.functions.statistics import NULL_PATTERN
+from rosterlab.functions.text import quoted
 from rosterlab.operators.games import WAS_ACTIVE, regular_lines
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.players import at_valued_positions
@@ -20,7 +21,8 @@ from rosterlab.settings import POSITIONS
 
 FORM_WEEKS = 4
 
-_STATISTIC_SUMS = [f"sum({statistic}) AS {statistic}" for statistic in SCORING_RULES.values()]
+# Doubles add whole numbers exactly, and at half the cost of overflow-checked integers.
+_STATISTIC_SUMS = [f"sum(double({name})) AS {name}" for name in SCORING_RULES.values()]
 
 # Rank error of at most one in this many.
 _QUANTILE_ACCURACY = 400
@@ -28,7 +30,8 @@ _QUANTILE_ACCURACY = 400
 
 def by_position(weighted: DataFrame) -> Dimension:
     """Rows with `weights`, filed under each position whose games they score."""
-    return Dimension(weighted.withColumn("position", F.explode(F.lit(list(POSITIONS)))))
+    flat = weighted.selectExpr("* EXCEPT (weights)", *weight_columns(SCORING_RULES, "weights"))
+    return Dimension(flat.selectExpr("*", f"explode(array({quoted(POSITIONS)})) AS position"))
 
 
 def score(rows: DataFrame, weights: Dimension) -> DataFrame:
@@ -75,10 +78,7 @@ def points_from_each_rule(sums: DataFrame, leagues: Dimension) -> DataFrame:
     """Split the points of each league, season and position by the rule that awards them."""
     counted = [f"sum({name} * copies) AS {name}" for name in ("n_lines", *SCORING_RULES.values())]
     pooled = sums.groupBy("season", "position", "null_pattern").agg(*map(F.expr, counted))
-    rules = ", ".join(
-        f"'{rule}', weights[{place}], {statistic}"
-        for place, (rule, statistic) in enumerate(SCORING_RULES.items())
-    )
+    rules = ", ".join(f"'{rule}', w_{rule}, {name}" for rule, name in SCORING_RULES.items())
     return (
         score(pooled, leagues)
         .where("micropoints IS NOT NULL")
@@ -88,7 +88,7 @@ def points_from_each_rule(sums: DataFrame, leagues: Dimension) -> DataFrame:
         .agg(
             F.expr(f"microweight / {MILLION} AS weight"),
             F.expr("sum(n_lines) AS n_games"),
-            F.expr("sum(amount) AS stat_total"),
+            F.expr("bigint(sum(amount)) AS stat_total"),
             F.expr(f"microweight * sum(amount) / {MILLION} AS points"),
         )
         .drop("microweight")

@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = "spark.rosterlab.maxBroadcastBytes"
 _JOB_SETTINGS = {
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size; Spark then generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -22,6 +24,9 @@ _SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code. These two let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Stream state never expires, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
