@@ -3,6 +3,10 @@
 Weights have six decimals, so points are counted in whole millionths. A double holds such whole
 numbers exactly up to nine billion points: sums do not depend on row order, terms that cancel give
 exactly 0, equal means are equal doubles, and larger sums lose digits instead of overflowing.
+
+Amounts and weights are plain columns without nulls, and two bit masks say which amounts are
+unknown and which rules are paid. The code that runs once per game and league is then a short sum
+without branches. With arrays or a test in every term it grows too large for the JVM to compile.
 """
 
 from collections.abc import Collection, Iterable, Mapping
@@ -92,23 +96,31 @@ def weight_vector(rules: Iterable[str]) -> str:
 
 
 def weight_columns(rules: Iterable[str], vector: str) -> list[str]:
-    """A `weight_vector` as one `w_` column per rule.
+    """A `weight_vector` as one `w_` column per rule, and `paid`, the bits of its non-zero rules."""
+    weights = {rule: f"get({vector}, {place})" for place, rule in enumerate(rules)}
+    paid = " | ".join(f"IF({weight} != 0, {_bit(rule)}L, 0L)" for rule, weight in weights.items())
+    columns = [f"coalesce({weight}, 0D) AS w_{rule}" for rule, weight in weights.items()]
+    return [*columns, f"{paid} AS paid"]
+
+
+def amount_columns(amounts: Mapping[str, str]) -> list[str]:
+    """A column per rule with its amount or 0, and `unknown`, the bits of the null amounts."""
+    unknown = " | ".join(
+        f"IF(({amount}) IS NULL, {_bit(rule)}L, 0L)" for rule, amount in amounts.items()
+    )
+    columns = [f"double(coalesce({amount}, 0)) AS {rule}" for rule, amount in amounts.items()]
+    return [*columns, f"{unknown} AS unknown"]
 
-    Indexing an array in every term would make the generated scoring code too large for the JVM
-    to compile, and more than ten times slower.
-    """
-    return [f"coalesce(get({vector}, {place}), 0D) AS w_{rule}" for place, rule in enumerate(rules)]
 
+def all_known(rules: Iterable[str]) -> str:
+    """Whether the amount of each of `rules` is known or else not paid for."""
+    return f"unknown & paid & {sum(map(_bit, rules))}L = 0"
 
-def weighted_sum(amounts: Mapping[str, str]) -> str:
-    """Millionths of a point for the amount of each rule, under `weight_columns`.
 
-    A null amount makes the sum null unless its weight is 0.
-    """
-    terms = [f"IF(w_{rule} = 0, 0D, w_{rule} * ({amount}))" for rule, amount in amounts.items()]
-    return f"({' + '.join(terms) or '0D'})"
+def weighted_sum(rules: Collection[str]) -> str:
+    """Millionths of a point from `amount_columns` and `weight_columns`; null unless `all_known`."""
+    return f"IF({all_known(rules)}, {' + '.join(f'w_{rule} * {rule}' for rule in rules)}, NULL)"
 
 
-def micropoints(columns: Collection[str]) -> str:
-    """Millionths of a point under the scoring rules whose statistic is among `columns`."""
-    return weighted_sum({rule: name for rule, name in SCORING_RULES.items() if name in columns})
+def _bit(rule: str) -> int:
+    return 1 << KNOWN_RULES.index(rule)

@@ -52,8 +52,3 @@ DERIVED_STATISTICS = {
     "fumbles_lost": "rushing_fumbles_lost + receiving_fumbles_lost + sack_fumbles_lost",
     "opportunities": "targets + carries",
 }
-
-# One bit for each statistic that a line leaves null.
-NULL_PATTERN = " | ".join(
-    f"IF({statistic} IS NULL, {1 << bit}, 0)" for bit, statistic in enumerate(RAW_STATISTICS)
-)

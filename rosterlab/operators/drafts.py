@@ -135,8 +135,7 @@ def grade_picks(picks: DataFrame, valuation: Valuation) -> DataFrame:
     of them is a running minimum from the last pick backwards, against the best undrafted player.
     """
     standing = f"struct({highest_first('vor')} AS sort_key, gsis_id, position, vor)"
-    sizes = valuation.levels.select("league_id", "league_size").distinct()
-    picks = materialize(lookup(picks, sizes, ["league_id"]))
+    picks = materialize(valuation.leagues.join_to(picks, ["league_id"]).drop("rule_set"))
     taken = picks.select(*PICK_KEY)
     own_rows = (
         valuation.board_rows_of(taken)

@@ -42,6 +42,15 @@ def lookup(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inn
     return Dimension(rows).join_to(facts, on, how)
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every core a share of rows that come from only a few files, before a join multiplies them.
+
+    Rows from at least as many files as there are cores are left where they are.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, *by) if 0 < len(rows.inputFiles()) < n_cores else rows
+
+
 def row_bytes(rows: DataFrame) -> str:
     """An expression for the approximate size of one of `rows` in memory."""
     variable = [

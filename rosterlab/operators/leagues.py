@@ -74,12 +74,14 @@ def with_rule_set(leagues: DataFrame) -> DataFrame:
         "league_size",
         *STARTER_COLUMNS.values(),
         f"{weight_vector(SCORING_RULES)} AS weights",
-    ).selectExpr("*", "md5(CAST(weights AS STRING)) AS rule_set")
+    ).selectExpr("*", "xxhash64(weights) AS rule_set")
 
 
 def rule_sets(leagues: DataFrame) -> DataFrame:
     """The distinct `rule_set`, `weights` of leagues from `with_rule_set`."""
-    return leagues.select("rule_set", "weights").distinct()
+    clash = "raise_error('two sets of scoring weights share the id ' || rule_set)"
+    unique = f"IF(min(weights) = max(weights), min(weights), {clash}) AS weights"
+    return leagues.groupBy("rule_set").agg(F.expr(unique))
 
 
 def starter_slots(leagues: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ _GRAM_WIDTHS = "array(1, 2, 4, 8, 16)"
 
 
 def typed_names(commands: DataFrame) -> DataFrame:
-    """The distinct `league_id`, `search_text` of everything that was typed as a name."""
+    """Store the distinct `league_id`, `search_text` of everything that was typed as a name."""
     typed = commands.select("league_id", "name_text").distinct()
     searches = typed.selectExpr("league_id", f"{search_text('name_text')} AS search_text")
-    return searches.where("search_text IS NOT NULL").distinct()
+    return materialize(searches.where("search_text IS NOT NULL").distinct())
 
 
 def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def search(searches: DataFrame, board: DataFrame) -> DataFrame:
     named = board.selectExpr(
         "league_id", "gsis_id", "position", "display_name", "lower(display_name) AS name"
     )
-    searches = searches.join(board.select("league_id").distinct(), "league_id", "left_semi")
     pairs = containing(searches.select("search_text").distinct(), named.select("name").distinct())
     return (
-        searches.join(pairs, "search_text")
+        searches.join(board.select("league_id").distinct(), "league_id", "left_semi")
+        .join(pairs, "search_text")
         .join(named, ["league_id", "name"])
         .select(*SEARCH_KEY, "gsis_id", "position", "display_name")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.rules import (
     IDLE_RULES,
     MILLION,
-    weight_columns,
+    SCORING_RULES,
     weight_of,
     weight_vector,
     weighted_sum,
@@ -15,8 +15,8 @@ from rosterlab.functions.statistics import only_at, reached
 from rosterlab.functions.text import quoted
 from rosterlab.operators import scoring
 from rosterlab.operators.games import LINE_KEY, current_lines
-from rosterlab.operators.joins import lookup
-from rosterlab.operators.leagues import rule_weights, with_rule_set
+from rosterlab.operators.joins import lookup, spread
+from rosterlab.operators.leagues import rule_weights
 
 _PASSER, _RECEIVER = "passer_player_id", "receiver_player_id"
 
@@ -143,45 +143,31 @@ def score_with_all_rules(games: DataFrame, plays: DataFrame, leagues: DataFrame)
     (`LINE_RULES`) and `play_points` (`PLAY_RULES`). `has_plays` says whether the plays of the game
     are known, and `unrecorded_rules` lists what else the league pays for that no feed records.
     """
-    counts = ", ".join(f"count_if(rule = '{rule}')" for rule in PLAY_RULES)
-    earned = awards(plays).groupBy(*_TEAM_GAME, "gsis_id").agg(F.expr(f"array({counts}) AS earned"))
+    counts = [F.expr(f"count_if(rule = '{rule}') AS n_{rule}") for rule in PLAY_RULES]
+    earned = awards(plays).groupBy(*_TEAM_GAME, "gsis_id").agg(*counts)
     covered = _covered_games(plays.where("season_type = 'REG'")).selectExpr("*", "true AS covered")
-    games = lookup(games, earned, [*_TEAM_GAME, "gsis_id"], "left")
+    games = lookup(spread(games, scoring.GAME_KEY), earned, [*_TEAM_GAME, "gsis_id"], "left")
     games = lookup(games, covered, _TEAM_GAME, "left")
 
+    play_amounts = {rule: f"coalesce(n_{rule}, 0)" for rule in PLAY_RULES}
+    measured = SCORING_RULES | LINE_RULES | play_amounts
+    amounts = scoring.game_amounts(games, measured, [*scoring.GAME_KEY, "covered"])
     unrecorded = f"filter(array({quoted(UNRECORDED_RULES)}), rule -> {weight_of('rule')} != 0)"
-    further_weights = leagues.selectExpr(
+    weights = leagues.selectExpr(
         "league_id",
-        f"{weight_vector(LINE_RULES)} AS line_weights",
-        f"{weight_vector(PLAY_RULES)} AS play_weights",
+        f"{weight_vector(measured)} AS weights",
         f"array_join({unrecorded}, ',') AS unrecorded_rules",
-    ).selectExpr(
-        "league_id",
-        "unrecorded_rules",
-        *weight_columns(LINE_RULES, "line_weights"),
-        *weight_columns(PLAY_RULES, "play_weights"),
     )
-    base_weights = with_rule_set(leagues).select("league_id", "weights")
-    weights = scoring.by_position(base_weights.join(further_weights, "league_id"))
-    play_counts = {rule: f"get(earned, {place})" for place, rule in enumerate(PLAY_RULES)}
+    parts = {"base": SCORING_RULES, "bonus": LINE_RULES, "play": PLAY_RULES}
     return (
-        scoring.score(games, weights)
-        .selectExpr(
-            "*",
-            f"{weighted_sum(LINE_RULES)} AS from_line",
-            f"IF(earned IS NULL, 0D, {weighted_sum(play_counts)}) AS from_plays",
-        )
+        scoring.by_position(weights, measured)
+        .join_to(amounts, ["position"])
+        .selectExpr("*", *(f"{weighted_sum(rules)} AS {part}" for part, rules in parts.items()))
         .selectExpr(
             "league_id",
-            "gsis_id",
-            "position",
-            "season",
-            "week",
-            "opponent_team",
-            f"micropoints / {MILLION} AS base_points",
-            f"from_line / {MILLION} AS bonus_points",
-            f"from_plays / {MILLION} AS play_points",
-            f"(micropoints + from_line + from_plays) / {MILLION} AS fantasy_points",
+            *scoring.GAME_KEY,
+            *(f"{part} / {MILLION} AS {part}_points" for part in parts),
+            f"({' + '.join(parts)}) / {MILLION} AS fantasy_points",
             "covered IS TRUE AS has_plays",
             "unrecorded_rules",
         )

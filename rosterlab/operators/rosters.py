@@ -17,9 +17,7 @@ def lineup_values(entries: DataFrame, player_ids: DataFrame, valuation: Valuatio
 
     A player valued at two positions plays the more valuable one. Flex slots stay empty.
     """
-    entries = materialize(
-        entries.join(valuation.levels, "league_id", "left_semi").select(*_ROSTER, "sleeper_id")
-    )
+    entries = entries.join(valuation.leagues.hinted, "league_id", "left_semi")
     owned = materialize(on_rosters(entries, player_ids, _ROSTER))
     valued = valuation.board_rows_of(owned).select(
         *_ROSTER, "gsis_id", "position", "starters", "fantasy_ppg", "vor"

@@ -5,127 +5,162 @@ statistics null can therefore be summed first and scored afterwards, with exactl
 scoring them one by one. So the feed is reduced once, however many leagues there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlab.functions import rules
 from rosterlab.functions.numbers import nine_decimals
-from rosterlab.functions.rules import MILLION, SCORING_RULES, micropoints, weight_columns
-from rosterlab.functions.statistics import NULL_PATTERN
+from rosterlab.functions.rules import MILLION, SCORING_RULES
 from rosterlab.functions.text import quoted
 from rosterlab.operators.games import WAS_ACTIVE, regular_lines
-from rosterlab.operators.joins import Dimension, lookup
+from rosterlab.operators.joins import Dimension, lookup, spread
 from rosterlab.operators.players import at_valued_positions
+from rosterlab.session import shuffle_partitions
 from rosterlab.settings import POSITIONS
+from rosterlab.sources.scratch import materialize
 
-FORM_WEEKS = 4
+GAME_KEY = ("gsis_id", "position", "season", "week", "opponent_team")
+
+# The spans of a player's games over which points are averaged.
+SEASON_SPAN = ("gsis_id", "season", "position")
+WEEK_SPAN = ("gsis_id", "season", "week")
 
-# Doubles add whole numbers exactly, and at half the cost of overflow-checked integers.
-_STATISTIC_SUMS = [f"sum(double({name})) AS {name}" for name in SCORING_RULES.values()]
+FORM_WEEKS = 4
 
 # Rank error of at most one in this many.
 _QUANTILE_ACCURACY = 400
 
 
-def by_position(weighted: DataFrame) -> Dimension:
-    """Rows with `weights`, filed under each position whose games they score."""
-    flat = weighted.selectExpr("* EXCEPT (weights)", *weight_columns(SCORING_RULES, "weights"))
+def by_position(weighted: DataFrame, rule_names: Iterable[str] = SCORING_RULES) -> Dimension:
+    """Rows with a vector of `weights`, filed under each position whose games they score."""
+    flat = weighted.selectExpr("* EXCEPT (weights)", *rules.weight_columns(rule_names, "weights"))
     return Dimension(flat.selectExpr("*", f"explode(array({quoted(POSITIONS)})) AS position"))
 
 
-def score(rows: DataFrame, weights: Dimension) -> DataFrame:
-    """Pair games, or sums of games, with each row of `weights` and add their `micropoints`."""
-    paired = weights.join_to(at_valued_positions(rows), ["position"])
-    return paired.selectExpr("*", f"{micropoints(rows.columns)} AS micropoints")
+def game_amounts(
+    games: DataFrame, statistics: Mapping[str, str], keep: Sequence[str] = GAME_KEY
+) -> DataFrame:
+    """The games at valued positions, narrowed to `keep` and the amounts that rules pay for."""
+    return at_valued_positions(games).selectExpr(*keep, *rules.amount_columns(statistics))
+
 
+def score_games(games: DataFrame, weights: Dimension, keep: Sequence[str] = GAME_KEY) -> DataFrame:
+    """One row per game and row of `weights`, with the game's `keep` columns and `fantasy_points`.
 
-def score_games(games: DataFrame, weights: Dimension) -> DataFrame:
-    """Add `fantasy_points`, which is null if a statistic under a non-zero weight is."""
-    return score(games, weights).selectExpr("*", f"micropoints / {MILLION} AS fantasy_points")
+    Points are null if a statistic under a non-zero weight is. A rule whose statistic `games`
+    has no column for is skipped.
+    """
+    columns = set(games.columns)
+    statistics = {rule: name if name in columns else "0" for rule, name in SCORING_RULES.items()}
+    scored = _score(spread(game_amounts(games, statistics, keep), keep), weights)
+    return scored.selectExpr("*", f"micropoints / {MILLION} AS fantasy_points")
 
 
-def sum_lines(weekly_stats: DataFrame, period: Sequence[str] = ("season",)) -> DataFrame:
-    """Sum a batch or stream of lines by player, position, `period` and pattern of nulls."""
+def sum_key(span: Sequence[str]) -> list[str]:
+    """What lines must have in common to be summed and scored as one."""
+    return list(dict.fromkeys([*span, "position", "unknown"]))
+
+
+def sum_lines(weekly_stats: DataFrame, span: Sequence[str]) -> DataFrame:
+    """Sum the rules' amounts over a batch or stream of lines, by `sum_key`."""
     return (
-        at_valued_positions(regular_lines(weekly_stats))
-        .groupBy("gsis_id", "position", *period, F.expr(f"{NULL_PATTERN} AS null_pattern"))
-        .agg(F.expr("count(*) AS n_lines"), *map(F.expr, _STATISTIC_SUMS))
+        game_amounts(regular_lines(weekly_stats), SCORING_RULES)
+        .groupBy(*sum_key(span))
+        .agg(F.expr("count(*) AS n_lines"), *(F.expr(f"sum({r}) AS {r}") for r in SCORING_RULES))
     )
 
 
-def of_active_players(sums: DataFrame, copies: DataFrame) -> DataFrame:
-    """The sums that count as games, with each player's name and crosswalk `copies`."""
-    return sums.join(copies, "gsis_id").where(WAS_ACTIVE)
+def of_active_players(sums: DataFrame, copies: DataFrame, span: Sequence[str]) -> DataFrame:
+    """Store the sums that count as games, with each player's name and crosswalk `copies`.
+
+    `is_whole` marks a sum that is the only one of its span, as nearly all are.
+    """
+    # The width is fixed because scoring multiplies these rows, which their size does not show.
+    by_player = sums.repartition(shuffle_partitions(sums.sparkSession), "gsis_id")
+    return materialize(
+        by_player.join(copies.hint("merge"), "gsis_id")
+        .where(WAS_ACTIVE)
+        .selectExpr(
+            *sum_key(span),
+            "display_name",
+            "copies",
+            "n_lines",
+            *(f"coalesce({rule}, 0D) AS {rule}" for rule in SCORING_RULES),
+            f"count(*) OVER (PARTITION BY {', '.join(span)}) = 1 AS is_whole",
+        )
+    )
 
 
-def points_per_game(sums: DataFrame, rule_sets: Dimension, min_games: int) -> DataFrame:
+def points_per_game(season_sums: DataFrame, rule_sets: Dimension, min_games: int) -> DataFrame:
     """The pools: per rule set, season and position, the players with enough scored games."""
+    keys = ["rule_set", *SEASON_SPAN, "display_name"]
     return (
-        score(sums, rule_sets)
-        .groupBy("rule_set", "season", "position", "gsis_id", "display_name", "copies")
-        .agg(*_scored_totals())
-        .selectExpr(
-            "* EXCEPT (copies, total, n_scored)",
-            f"try_divide(total, n_scored * {MILLION}) AS fantasy_ppg",
-            "n_scored * copies AS n_games",
-        )
+        _mean_points(season_sums, rule_sets, [*keys, "copies"])
+        .selectExpr(*keys, "points AS fantasy_ppg", "n_scored * copies AS n_games")
         .where(f"n_games >= {min_games}")
     )
 
 
-def points_from_each_rule(sums: DataFrame, leagues: Dimension) -> DataFrame:
+def points_from_each_rule(season_sums: DataFrame, leagues: Dimension) -> DataFrame:
     """Split the points of each league, season and position by the rule that awards them."""
-    counted = [f"sum({name} * copies) AS {name}" for name in ("n_lines", *SCORING_RULES.values())]
-    pooled = sums.groupBy("season", "position", "null_pattern").agg(*map(F.expr, counted))
-    rules = ", ".join(f"'{rule}', w_{rule}, {name}" for rule, name in SCORING_RULES.items())
+    counted = [f"sum({name} * copies) AS {name}" for name in ("n_lines", *SCORING_RULES)]
+    pooled = season_sums.groupBy("season", "position", "unknown").agg(*map(F.expr, counted))
+    terms = ", ".join(f"'{rule}', w_{rule}, {rule}" for rule in SCORING_RULES)
     return (
-        score(pooled, leagues)
-        .where("micropoints IS NOT NULL")
-        .selectExpr("*", f"stack({len(SCORING_RULES)}, {rules}) AS (rule, microweight, amount)")
+        leagues.join_to(pooled, ["position"])
+        .where(rules.all_known(SCORING_RULES))
+        .selectExpr("*", f"stack({len(SCORING_RULES)}, {terms}) AS (rule, microweight, amount)")
         .where("microweight != 0")
         .groupBy("league_id", "season", "position", "rule", "microweight")
         .agg(
             F.expr(f"microweight / {MILLION} AS weight"),
             F.expr("sum(n_lines) AS n_games"),
             F.expr("bigint(sum(amount)) AS stat_total"),
-            F.expr(f"microweight * sum(amount) / {MILLION} AS points"),
+            F.expr(f"microweight * sum(amount) / {MILLION} + 0D AS points"),
         )
         .drop("microweight")
     )
 
 
-def rolling_form(weekly_sums: DataFrame, leagues: Dimension) -> DataFrame:
+def rolling_form(week_sums: DataFrame, leagues: Dimension) -> DataFrame:
     """Each week's mean points, and their mean over that week and the week numbers just before."""
-    recent = f"""(PARTITION BY gsis_id, league_id, season ORDER BY week
+    recent = f"""(PARTITION BY gsis_id, season, league_id ORDER BY week
                   RANGE BETWEEN {FORM_WEEKS - 1} PRECEDING AND CURRENT ROW)"""
-    return (
-        score(weekly_sums, leagues)
-        .groupBy("league_id", "gsis_id", "season", "week")
-        .agg(*_scored_totals())
-        .selectExpr("*", f"try_divide(total, n_scored * {MILLION}) AS points")
-        .selectExpr(
-            "* EXCEPT (total, n_scored, points)",
-            f"{nine_decimals('points')} AS week_points",
-            f"int(count(points) OVER {recent}) AS n_weeks",
-            f"{nine_decimals(f'avg(points) OVER {recent}')} AS rolling_avg",
-        )
+    return _mean_points(week_sums, leagues, ["league_id", *WEEK_SPAN]).selectExpr(
+        "league_id",
+        *WEEK_SPAN,
+        f"{nine_decimals('points')} AS week_points",
+        f"int(count(points) OVER {recent}) AS n_weeks",
+        f"{nine_decimals(f'avg(points) OVER {recent}')} AS rolling_avg",
     )
 
 
-def latest_form(weekly_sums: DataFrame, leagues: Dimension) -> DataFrame:
-    """Each player's last `rolling_form` row per league. Only the weeks it covers are scored."""
-    last = "max(struct(season, week)) OVER (PARTITION BY gsis_id) AS last"
-    covered = (
-        weekly_sums.selectExpr("*", last)
-        .where(f"season = last.season AND week > last.week - {FORM_WEEKS}")
-        .drop("last")
-    )
+def latest_form(week_sums: DataFrame, leagues: Dimension) -> DataFrame:
+    """Each player's last `rolling_form` row per league."""
     return (
-        rolling_form(covered, leagues)
-        .groupBy("league_id", "gsis_id", "season")
-        .agg(F.expr("max(week) AS week"), F.expr("max_by(rolling_avg, week) AS rolling_avg"))
+        rolling_form(week_sums, leagues)
+        .groupBy("league_id", "gsis_id")
+        .agg(F.expr("max(struct(season, week, rolling_avg)) AS last"))
+        .select("league_id", "gsis_id", "last.*")
+    )
+
+
+def closing_lines(weekly_stats: DataFrame, copies: DataFrame) -> DataFrame:
+    """The only lines that `latest_form` depends on: those of each player's last few weeks."""
+    last_weeks = (
+        at_valued_positions(regular_lines(weekly_stats))
+        .groupBy("gsis_id", "season")
+        .agg(F.expr("max(week) AS last_week"))
+        .join(copies, "gsis_id")
+        .where(WAS_ACTIVE)
+        .groupBy("gsis_id")
+        .agg(F.expr("max(season) AS season"), F.expr("max_by(last_week, season) AS last_week"))
+        .withColumnRenamed("gsis_id", "player_id")
     )
+    lines = lookup(weekly_stats, last_weeks, ["player_id", "season"])
+    return lines.where(f"week > last_week - {FORM_WEEKS}").drop("last_week")
 
 
 def points_percentiles(scored_games: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -141,8 +176,26 @@ def points_percentiles(scored_games: DataFrame, leagues: DataFrame) -> DataFrame
     )
 
 
-def _scored_totals() -> list[Column]:
-    return [
-        F.expr("sum(micropoints) AS total"),
-        F.expr("sum(IF(micropoints IS NULL, 0, n_lines)) AS n_scored"),
-    ]
+def _score(amounts: DataFrame, weights: Dimension) -> DataFrame:
+    paired = weights.join_to(amounts, ["position"])
+    return paired.selectExpr("*", f"{rules.weighted_sum(SCORING_RULES)} AS micropoints")
+
+
+def _mean_points(sums: DataFrame, weights: Dimension, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`, the number of scored lines and their mean `points`.
+
+    Only spans that were summed in several parts are shuffled again after the rows multiply.
+    """
+    n_scored = f"IF({rules.all_known(SCORING_RULES)}, n_lines, 0) AS n_scored"
+    scored = _score(sums, weights).selectExpr(*keys, "micropoints", n_scored, "is_whole")
+    from_parts = (
+        scored.where("NOT is_whole")
+        .groupBy(*keys)
+        .agg(F.expr("sum(micropoints) AS micropoints"), F.expr("sum(n_scored) AS n_scored"))
+    )
+    return (
+        scored.where("is_whole")
+        .drop("is_whole")
+        .unionByName(from_parts)
+        .selectExpr(*keys, "n_scored", f"try_divide(micropoints, n_scored * {MILLION}) AS points")
+    )

@@ -16,6 +16,7 @@ from rosterlab.operators.boards import BOARD_KEY, CLIFF_COLUMNS, find_cliffs, wi
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.ranking import largest_group, numbered, running
 from rosterlab.operators.timeline import first_free_places
+from rosterlab.session import side_by_side
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.scratch import materialize
 
@@ -36,25 +37,33 @@ _IS_EXIT = f"verb IN ({quoted(EXIT_COMMANDS)})"
 _IS_PICK = f"outcome = 'ok' AND verb IN ({quoted(PICK_COMMANDS)})"
 
 
-def check_commands(commands: DataFrame, board: DataFrame) -> DataFrame:
-    """Judge each distinct command on its own: its `outcome`, and the player it names if any."""
-    typed = materialize(
+def typed_commands(commands: DataFrame) -> DataFrame:
+    """Store each distinct command with its verb, name and list arguments in normal form."""
+    searched = f"IF(verb IN ({quoted(NAME_COMMANDS)}), {search_text('name_text')}, NULL)"
+    return materialize(
         commands.drop("issued_at")
         .distinct()
         .selectExpr(
             *SESSION,
             "seq",
             "lower(command) AS verb",
-            f"IF(verb IN ({quoted(NAME_COMMANDS)}), {search_text('name_text')}, NULL) search_text",
+            f"{searched} AS search_text",
             "upper(position) AS scope",
             "coalesce(sort_by, 'vor') AS sort_by",
             "top_n",
             "show_drafted",
         )
     )
+
+
+def check_commands(typed: DataFrame, board: DataFrame) -> DataFrame:
+    """Judge each of `typed_commands` on its own: its `outcome`, and the player it names if any."""
     searches = typed.where("search_text IS NOT NULL").select(*names.SEARCH_KEY).distinct()
-    resolved = names.resolve(searches, board).drop("n_matches", "candidates")
-    boards = board.selectExpr("league_id", "true AS has_board").distinct()
+    resolved, boards = side_by_side(
+        typed.sparkSession,
+        lambda: Dimension(names.resolve(materialize(searches), board).drop("candidates")),
+        lambda: Dimension(board.selectExpr("league_id", "true AS has_board").distinct()),
+    )
     valid_list = f"""scope IN ('ALL', {quoted(POSITIONS)}) AND sort_by IN ('vor', 'ex_value')
                      AND coalesce(top_n, 0) >= 0"""
     outcome = f"""
@@ -64,9 +73,9 @@ def check_commands(commands: DataFrame, board: DataFrame) -> DataFrame:
              WHEN verb IN ({quoted(NAME_COMMANDS)}) AND search_text IS NULL THEN 'bad_arguments'
              WHEN status != 'resolved' THEN status
              ELSE 'ok' END AS outcome"""
-    with_players = lookup(typed, resolved, names.SEARCH_KEY, "left")
-    return lookup(with_players, boards, ["league_id"], "left").selectExpr(
-        "* EXCEPT (search_text, status, has_board)", outcome
+    with_players = resolved.join_to(typed, names.SEARCH_KEY, "left")
+    return boards.join_to(with_players, ["league_id"], "left").selectExpr(
+        "* EXCEPT (search_text, status, n_matches, has_board)", outcome
     )
 
 
@@ -89,11 +98,11 @@ def final_picks(checked: DataFrame) -> DataFrame:
 
 
 class Sessions:
-    """All sessions of a command log, replayed against saved boards that they never change."""
+    """All sessions of `typed_commands`, replayed against boards that they never change."""
 
-    def __init__(self, commands: DataFrame, board: DataFrame) -> None:
-        self._board = materialize(board)
-        self._commands = commands
+    def __init__(self, typed: DataFrame, board: DataFrame) -> None:
+        self._commands = typed
+        self._board = board
 
     @cached_property
     def replay(self) -> DataFrame:

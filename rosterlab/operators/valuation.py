@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import highest_first, nine_decimals
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.ranking import count_up, numbered, top
+from rosterlab.session import side_by_side
 from rosterlab.sources.scratch import materialize
 
 POOL = ("rule_set", "season", "position")
+_SLOT = ("league_id", "season", "position")
 
 VALUE_COLUMNS = (
     "gsis_id",
@@ -46,8 +48,11 @@ class Valuation:
     """
 
     def __init__(self, pools: DataFrame, slots: DataFrame, seasons: Sequence[int]) -> None:
-        self.pools = materialize(pools)
-        deepest = slots.selectExpr("coalesce(max(replacement_rank), 1)").first()[0]
+        self.pools, (deepest,) = side_by_side(
+            pools.sparkSession,
+            lambda: materialize(pools),
+            slots.selectExpr("coalesce(max(replacement_rank), 1)").first,
+        )
         at_rank = top(self.pools, POOL, _POOL_ORDER, deepest, "replacement_rank").selectExpr(
             *POOL, "replacement_rank", "fantasy_ppg AS replacement_ppg"
         )
@@ -71,6 +76,11 @@ class Valuation:
             "league_id", "season", "position", "replacement_rank", "pool_size"
         )
 
+    @cached_property
+    def leagues(self) -> Dimension:
+        """The valued leagues with their `rule_set` and `league_size`."""
+        return Dimension(self.levels.select("league_id", "rule_set", "league_size").distinct())
+
     @cached_property
     def ranked_pools(self) -> DataFrame:
         """The pools with every player's `position_rank`."""
@@ -93,8 +103,12 @@ class Valuation:
 
     def board_rows_of(self, players: DataFrame) -> DataFrame:
         """Join rows of `league_id`, `gsis_id` to that player's rows on that league's board."""
-        paired = self._levels.join_to(players, ["league_id"]).where("replacement_ppg IS NOT NULL")
-        return paired.join(self.ranked_pools, [*POOL, "gsis_id"]).selectExpr("*", _VOR)
+        paired = self._levels.join_to(self._pool_rows_of(players, self.pools), _SLOT)
+        return paired.where("replacement_ppg IS NOT NULL").selectExpr("*", _VOR)
+
+    def _pool_rows_of(self, players: DataFrame, pools: DataFrame) -> DataFrame:
+        in_rule_set = self.leagues.join_to(players, ["league_id"]).drop("league_size")
+        return in_rule_set.join(pools, ["rule_set", "gsis_id"]).drop("rule_set")
 
     def best_left(self, taken: DataFrame, n: int, leagues: DataFrame | None = None) -> DataFrame:
         """The first `n` board rows of each position whose player is not `taken` in that league.
@@ -103,15 +117,15 @@ class Valuation:
         answer lies within its first n + k ranks, so only those are looked at. `available_rank`
         numbers the rows. `leagues` limits the work to some league ids.
         """
-        slot = ["league_id", "season", "position"]
+        slot, place = list(_SLOT), [*_SLOT, "position_rank"]
         levels = self.priced_levels
         if leagues is not None:
             levels = levels.join(leagues, "league_id", "left_semi")
-        gone = materialize(self.board_rows_of(taken).select(*slot, "position_rank"))
+        gone = materialize(self._pool_rows_of(taken, self.ranked_pools).select(*place))
         depths = levels.join(gone.groupBy(*slot).count(), slot, "left").selectExpr(
             *slot, f"int(least(pool_size, {n} + coalesce(count, 0))) AS depth"
         )
-        free = count_up(depths, "depth", "position_rank").join(gone, gone.columns, "left_anti")
+        free = count_up(depths, "depth", "position_rank").join(gone, place, "left_anti")
         chosen = top(free, slot, ["position_rank"], n, "available_rank")
         paired = self._levels.join_to(chosen, slot)
         return paired.join(self.ranked_pools, [*POOL, "position_rank"]).selectExpr("*", _VOR)

@@ -99,8 +99,9 @@ def player_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DE
     run = Run(spark, data_dir, settings)
 
     def latest_form() -> DataFrame:
-        weekly_sums = run.line_sums(["season", "week"])
-        return materialize(scoring.latest_form(weekly_sums, run.league_weights()))
+        lines = scoring.closing_lines(run.feeds["weekly_stats"], run.crosswalk_copies)
+        sums = run.line_sums(scoring.WEEK_SPAN, lines)
+        return materialize(scoring.latest_form(sums, run.league_weights()))
 
     form, board = side_by_side(
         spark, latest_form, lambda: Modelling(run, run.requested_leagues).scored_boards()

@@ -1,29 +1,33 @@
 """Jobs that score games under the requested leagues' own rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import plays, scoring
-from rosterlab.operators.joins import lookup
+from rosterlab.operators.joins import lookup, spread
 from rosterlab.operators.leagues import rule_sets, with_rule_set
 from rosterlab.plans.run import Run
+from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.scratch import materialize
 
 
+def _sums_and_weights(run: Run, span: Sequence[str], lines: DataFrame) -> list:
+    return side_by_side(run.spark, lambda: run.line_sums(span, lines), run.league_weights)
+
+
 def game_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every game at a valued position for each requested league."""
     run = Run(spark, data_dir, settings)
-    return scoring.score_games(run.games(), run.league_weights()).select(
-        "league_id", "gsis_id", "position", "season", "week", "opponent_team", "fantasy_points"
-    )
+    scored = scoring.score_games(*side_by_side(spark, run.games, run.league_weights))
+    return scored.select("league_id", *scoring.GAME_KEY, "fantasy_points")
 
 
 def player_ppg(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each player's points per scored game, by requested league, season and position."""
     run = Run(spark, data_dir, settings)
-    leagues = materialize(with_rule_set(run.requested_leagues))
-    weights = scoring.by_position(rule_sets(leagues))
-    pools = scoring.points_per_game(run.line_sums(["season"]), weights, settings.min_games)
+    pools, leagues = run.pools(run.requested_leagues, run.feeds["weekly_stats"])
     return lookup(pools, leagues.select("league_id", "rule_set"), ["rule_set"]).select(
         "league_id", "season", "gsis_id", "display_name", "position", "fantasy_ppg", "n_games"
     )
@@ -32,13 +36,15 @@ def player_ppg(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def points_by_rule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which scoring rules produce each position's points in each requested league."""
     run = Run(spark, data_dir, settings)
-    return scoring.points_from_each_rule(run.line_sums(["season"]), run.league_weights())
+    lines = run.feeds["weekly_stats"]
+    return scoring.points_from_each_rule(*_sums_and_weights(run, scoring.SEASON_SPAN, lines))
 
 
 def rolling_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each player's form in each requested league as a four-week rolling average."""
     run = Run(spark, data_dir, settings)
-    return scoring.rolling_form(run.line_sums(["season", "week"]), run.league_weights())
+    lines = spread(run.feeds["weekly_stats"], ["player_id", "season", "week"])
+    return scoring.rolling_form(*_sums_and_weights(run, scoring.WEEK_SPAN, lines))
 
 
 def approx_points_percentiles(

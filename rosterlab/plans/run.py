@@ -62,26 +62,35 @@ class Run:
             known = known.join(only, "gsis_id", "left_semi")
         return games.game_table(in_seasons(self.feeds["weekly_stats"], seasons), known)
 
-    def line_sums(self, period: Sequence[str], lines: DataFrame | None = None) -> DataFrame:
-        """The summed games of each player and `period`, from the weekly feed or other `lines`."""
-        sums = scoring.sum_lines(self.feeds["weekly_stats"] if lines is None else lines, period)
-        return scoring.of_active_players(sums, self.crosswalk_copies)
+    def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
+        """The games among weekly `lines`, summed over each player's `span`."""
+        sums = scoring.sum_lines(lines, span)
+        return scoring.of_active_players(sums, self.crosswalk_copies, span)
 
     def league_weights(self) -> Dimension:
         """The requested leagues' weights, ready for scoring."""
         leagues = league_settings.with_rule_set(self.requested_leagues)
         return scoring.by_position(leagues.select("league_id", "weights"))
 
+    def pools(self, leagues: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Points per game in `lines` under each rule set of usable `leagues`, and those leagues."""
+
+        def scoring_systems() -> tuple[DataFrame, Dimension]:
+            rated = materialize(league_settings.with_rule_set(leagues))
+            return rated, scoring.by_position(league_settings.rule_sets(rated))
+
+        (rated, rule_sets), sums = side_by_side(
+            self.spark, scoring_systems, lambda: self.line_sums(scoring.SEASON_SPAN, lines)
+        )
+        return scoring.points_per_game(sums, rule_sets, self.settings.min_games), rated
+
     def valuation(
         self, leagues: DataFrame, seasons: Seasons = None, lines: DataFrame | None = None
     ) -> Valuation:
         """Value usable `leagues`, by default on the run's season, and report short positions."""
         seasons = season_list(self.settings.season if seasons is None else seasons)
-        lines = in_seasons(self.feeds["weekly_stats"] if lines is None else lines, seasons)
-        leagues = materialize(league_settings.with_rule_set(leagues))
-        rule_sets = scoring.by_position(league_settings.rule_sets(leagues))
-        sums = self.line_sums(["season"], lines)
-        pools = scoring.points_per_game(sums, rule_sets, self.settings.min_games)
+        lines = self.feeds["weekly_stats"] if lines is None else lines
+        pools, leagues = self.pools(leagues, in_seasons(lines, seasons))
         valuation = Valuation(pools, league_settings.starter_slots(leagues), seasons)
         report("positions with too few players", valuation.short_positions())
         return valuation

@@ -4,11 +4,14 @@ Each takes the folder `saved` that `draft_board_build` wrote to, and fails clear
 boards. Without a folder, the requested leagues' boards are built and saved first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import names
-from rosterlab.operators.sessions import Sessions
+from rosterlab.operators.sessions import Sessions, typed_commands
 from rosterlab.plans.run import Modelling, Run
+from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
 from rosterlab.sources.scratch import materialize, output_folder
@@ -21,16 +24,25 @@ def saved_boards(run: Run, saved: str | None, with_scores: bool) -> DataFrame:
         save_boards(Modelling(run, run.requested_leagues).scored_boards(), folder)
     elif not saved:
         save_boards(run.valuation(run.requested_leagues).boards(), folder)
-    return load_boards(run.spark, folder)
+    return materialize(load_boards(run.spark, folder))
+
+
+def _with_boards(
+    run: Run, prepare: Callable[[DataFrame], DataFrame], saved: str | None, with_scores: bool
+) -> list[DataFrame]:
+    return side_by_side(
+        run.spark,
+        lambda: prepare(run.feeds["session_commands"]),
+        lambda: saved_boards(run, saved, with_scores),
+    )
 
 
 def _sessions(run: Run, saved: str | None, with_scores: bool) -> Sessions:
-    return Sessions(run.feeds["session_commands"], saved_boards(run, saved, with_scores))
+    return Sessions(*_with_boards(run, typed_commands, saved, with_scores))
 
 
-def _searches_and_board(run: Run, saved: str | None) -> tuple[DataFrame, DataFrame]:
-    searches = names.typed_names(run.feeds["session_commands"])
-    return materialize(searches), materialize(saved_boards(run, saved, with_scores=False))
+def _searches_and_board(run: Run, saved: str | None) -> list[DataFrame]:
+    return _with_boards(run, names.typed_names, saved, with_scores=False)
 
 
 def name_search(

@@ -99,8 +99,11 @@ def corrected_board_changes(
 def roster_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every team of every league by its best starting line-up."""
     run = Run(spark, data_dir, settings)
-    valuation = run.valuation(run.usable_leagues)
-    entries = roster_players(spark, data_dir)
+    entries, valuation = side_by_side(
+        spark,
+        lambda: materialize(roster_players(spark, data_dir).drop("owner_id", "slot")),
+        lambda: run.valuation(run.usable_leagues),
+    )
     return rosters.lineup_values(entries, run.feeds["player_ids"], valuation)
 
 

@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = "spark.rosterlab.maxBroadcastBytes"
 _JOB_SETTINGS = {
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets methods above this size; Spark then generates smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows an object to repeat a key; the last value counts.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterlab.operators import features, scoring
 from rosterlab.operators.leagues import rule_sets, starter_slots
+from rosterlab.operators.scoring import SEASON_SPAN
 from rosterlab.operators.valuation import VALUE_COLUMNS, Valuation
 from rosterlab.settings import Settings
 from rosterlab.sources.feeds import in_seasons
@@ -28,10 +29,9 @@ class SeasonValues(StreamJob):
         settings: Settings,
     ) -> None:
         spark = weekly_stats.sparkSession
-        sums = scoring.sum_lines(in_seasons(weekly_stats, settings.history))
+        sums = scoring.sum_lines(in_seasons(weekly_stats, settings.history), SEASON_SPAN)
         super().__init__(sums, folder, StoredTable(spark, f"{folder}/table"))
-        key = ["season", "gsis_id", "position", "null_pattern"]
-        self._sums = KeyedTable(spark, f"{folder}/line_sums", key)
+        self._sums = KeyedTable(spark, f"{folder}/line_sums", scoring.sum_key(SEASON_SPAN))
         self._copies = materialize(copies)
         self._rule_sets = scoring.by_position(rule_sets(leagues))
         self._slots = starter_slots(leagues)
@@ -44,7 +44,8 @@ class SeasonValues(StreamJob):
             seasons = list(self._settings.history)
         if not seasons:
             return
-        sums = scoring.of_active_players(in_seasons(self._sums.read(), seasons), self._copies)
+        stored = in_seasons(self._sums.read(), seasons)
+        sums = scoring.of_active_players(stored, self._copies, SEASON_SPAN)
         pools = scoring.points_per_game(sums, self._rule_sets, self._settings.min_games)
         boards = Valuation(pools, self._slots, seasons).boards()
         self.table.replace_seasons(boards.select("league_id", "season", *VALUE_COLUMNS), seasons)

@@ -9,8 +9,8 @@ from rosterlab.operators.sessions import (
     SESSION,
     check_commands,
     final_picks,
+    typed_commands,
 )
-from rosterlab.sources.scratch import materialize
 from rosterlab.sources.stored import KeyedTable
 from rosterlab.streaming.job import StreamJob
 
@@ -28,11 +28,12 @@ class SessionPicks(StreamJob):
         table = KeyedTable(spark, f"{folder}/table", [*SESSION, "gsis_id"])
         super().__init__(decisive, folder, table)
         self._commands = KeyedTable(spark, f"{folder}/session_commands", [*SESSION, "seq"])
-        self._board = materialize(board)
+        self._board = board
 
     def apply(self, changes: DataFrame) -> None:
         touched = self._commands.upsert(changes.distinct()).select(*SESSION)
-        self.table.upsert(final_picks(check_commands(self._commands.read(touched), self._board)))
+        typed = typed_commands(self._commands.read(touched))
+        self.table.upsert(final_picks(check_commands(typed, self._board)))
 
     def result(self) -> DataFrame:
         return self.table.read().where("drafted").drop("drafted")
