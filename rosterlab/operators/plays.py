@@ -52,7 +52,7 @@ LINE_RULES = {
 }
 
 # Rules for events that neither feed records.
-UNRECORDED_RULES = tuple(rule for rule in IDLE_RULES if rule not in PLAY_RULES | LINE_RULES)
+UNRECORDED_RULES = sorted(set(IDLE_RULES) - set(PLAY_RULES) - set(LINE_RULES))
 
 _REBUILT = ("carries", "rushing_yards", "targets", "receptions", "receiving_yards")
 _TEAM_GAME = ["season", "week", "team"]

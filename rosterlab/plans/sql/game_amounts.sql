@@ -1,5 +1,5 @@
 -- Every game at a valued position, with the amounts that the scoring rules pay for.
-SELECT gsis_id, display_name, position, season, week, opponent_team, MAP {
+SELECT *, MAP {
     'pass_yd': passing_yards, 'pass_td': passing_tds, 'pass_int': passing_interceptions,
     'pass_2pt': passing_2pt_conversions, 'pass_att': attempts, 'pass_cmp': completions,
     'pass_fd': passing_first_downs, 'pass_inc': passing_inc, 'pass_sack': sacks_suffered,

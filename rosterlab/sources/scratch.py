@@ -33,3 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """`materialize` for a loop of joins, as a written table.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. Over many
+    steps the number grows so long that planning stalls. A table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

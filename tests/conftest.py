@@ -14,6 +14,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default="sf0.01",
         help="the folder under TEST_DATA_DIR on which whole jobs are checked",
     )
+    parser.addoption("--exhaustive", action="store_true", help="check every job in every scenario")
 
 
 @pytest.fixture(scope="session")

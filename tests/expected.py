@@ -1,7 +1,7 @@
 """Expected results of a data folder, from the library's plain SQL definitions run in DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -28,7 +28,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
     def same(one, other, is_float: bool) -> bool:
         if is_float and None not in (one, other):
-            return math.isclose(one, other, rel_tol=1e-12, abs_tol=tolerance)
+            both_nan = math.isnan(one) and math.isnan(other)
+            return both_nan or math.isclose(one, other, rel_tol=1e-12, abs_tol=tolerance)
         return one == other
 
     for one, other in zip(sorted(actual, key=order), sorted(expected, key=order)):
@@ -37,12 +38,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 
 class Expected:
-    """Builds each definition at most once. `overrides` replace tables or definitions by name."""
+    """Builds each definition at most once."""
 
-    def __init__(self, data_dir: str, overrides: Mapping[str, str] | None = None) -> None:
+    def __init__(self, data_dir: str) -> None:
         self.data_dir = data_dir
         self._db = duckdb.connect(config={"threads": 4})
-        self._sql = {**definitions.statements(), **(overrides or {})}
+        self._sql = definitions.statements()
         self._built: set[str] = set()
         for path in Path(data_dir).glob("*.parquet"):
             self._db.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
