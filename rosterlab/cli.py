@@ -20,6 +20,9 @@ _JOB_OPTIONS = {
     "seasons": {"type": int, "nargs": "+", "help": "the seasons to read"},
     "every": {"help": "keep following the feed at this interval, such as '10 seconds'"},
     "n_deliveries": {"type": int, "help": "spans of delivery time to merge one after another"},
+    "position": {"help": "QB, RB, WR, TE or ALL"},
+    "sort_by": {"help": "vor or ex_value"},
+    "show_drafted": {"action": "store_true", "help": "list drafted players too"},
     "seed": {"type": int, "help": "decides which rows are drawn"},
 }
 

@@ -1,6 +1,7 @@
 """Reading a board: ranks, short lists, cliffs, and what differs between two boards."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,26 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import highest_first, nine_decimals
 from rosterlab.operators.ranking import first, numbered, top
 from rosterlab.operators.valuation import BOARD_ORDER
+from rosterlab.settings import POSITIONS
 
 BOARD_KEY = ("league_id", "gsis_id", "position")
 
 # Best expected value first. Players without one stay on the list, at its end.
 EXPECTED_VALUE_ORDER = ("ex_value IS NULL", "-ex_value", "gsis_id", "position")
 
+# The parts and orders of a board that users may ask for, and what an answer shows of a player.
+SCOPES = ("ALL", *POSITIONS)
+SORT_ORDERS = {"vor": BOARD_ORDER, "ex_value": EXPECTED_VALUE_ORDER}
+SHOWN_COLUMNS = (
+    "gsis_id",
+    "position_rank",
+    "display_name",
+    "position",
+    "vor",
+    "ex_value",
+    "boom_prob",
+)
+
 # What a cliff report shows, from `find_cliffs` rows that have their league's size.
 CLIFF_COLUMNS = (
     "position",
@@ -53,6 +68,29 @@ def best_expected(
     return top(listed, ["league_id"], EXPECTED_VALUE_ORDER, n, "list_rank")
 
 
+@dataclass(frozen=True)
+class BoardQuery:
+    """A request for each league's best `top_n` players at one position, in any case, or at all."""
+
+    position: str
+    top_n: int
+    sort_by: str
+
+    def __post_init__(self) -> None:
+        if self.position.upper() not in SCOPES:
+            raise ValueError(f"position must be one of {', '.join(SCOPES)}")
+        if self.sort_by not in SORT_ORDERS:
+            raise ValueError(f"sort_by must be one of {', '.join(SORT_ORDERS)}")
+        if self.top_n < 0:
+            raise ValueError("top_n must not be negative")
+
+    def answer(self, ranked_board: DataFrame) -> DataFrame:
+        """The rows asked for, numbered within each league by `list_rank`."""
+        listed = ranked_board.where(f"'{self.position.upper()}' IN ('ALL', position)")
+        best = top(listed, ["league_id"], SORT_ORDERS[self.sort_by], self.top_n, "list_rank")
+        return best.select("league_id", "list_rank", *SHOWN_COLUMNS, "n_games")
+
+
 def find_cliffs(leaders: DataFrame, keys: Sequence[str], rank: str, value: str) -> DataFrame:
     """The largest drop in `value` between neighbours of each short list; the earliest of equals.
 

@@ -47,10 +47,10 @@ class BoomModels:
         counted = self._scaling.join_to(groups, self.keys, "left")
         return counted.selectExpr(*groups.columns, reason).where("reason IS NOT NULL")
 
-    def standardized(self) -> DataFrame:
-        """The examples with a `z_` column per feature, scaled by their group's training rows."""
+    def standardize(self, rows: DataFrame) -> DataFrame:
+        """Add a `z_` column per feature to the rows whose group has training rows to scale by."""
         scores = [f"{nine_decimals(logistic.z_score(name))} AS z_{name}" for name in FEATURES]
-        return self._scaling.join_to(self.examples, self.keys).selectExpr("*", *scores)
+        return self._scaling.join_to(rows, self.keys).selectExpr("*", *scores)
 
     def held_out(self) -> DataFrame:
         """The held-out examples of the groups that have a model, with `boom_prob` and `n_train`."""

@@ -86,7 +86,9 @@ def pick_ranges(picks: DataFrame) -> DataFrame:
     return (
         picks.groupBy("gsis_id")
         .agg(F.expr("count(*) AS n_leagues"), F.expr(f"{sketch} AS p"))
-        .selectExpr("* EXCEPT (p)", "p[0] AS early_pick", "p[1] AS median_pick", "p[2] AS late_pick")
+        .selectExpr(
+            "gsis_id", "n_leagues", "p[0] AS early_pick", "p[1] AS median_pick", "p[2] AS late_pick"
+        )
     )
 
 
@@ -143,7 +145,9 @@ def grade_picks(picks: DataFrame, valuation: Valuation) -> DataFrame:
         .agg(F.expr("max(vor) AS vor"), F.expr(f"min({standing}) AS own"))
     )
     undrafted = (
-        valuation.best_left(taken, 1).groupBy("league_id").agg(F.expr(f"min({standing}) AS unpicked"))
+        valuation.best_left(taken, 1)
+        .groupBy("league_id")
+        .agg(F.expr(f"min({standing}) AS unpicked"))
     )
     graded = running(
         picks.join(own_rows, list(PICK_KEY), "left"),
@@ -171,7 +175,8 @@ def market_gaps(boards: DataFrame, market: DataFrame) -> DataFrame:
     listed = boards.join(market, "gsis_id").select(
         "league_id", "gsis_id", "display_name", "position", "vor", "avg_pick"
     )
-    by_value = numbered(first(listed, PICK_KEY, BOARD_ORDER), ["league_id"], BOARD_ORDER, "value_rank")
+    once_each = first(listed, PICK_KEY, BOARD_ORDER)
+    by_value = numbered(once_each, ["league_id"], BOARD_ORDER, "value_rank")
     earliest_first = [nine_decimals("avg_pick"), "gsis_id"]
     by_market = numbered(by_value, ["league_id"], earliest_first, "market_rank")
     return by_market.selectExpr("*", "market_rank - value_rank AS rank_gap")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import highest_first
 from rosterlab.operators.boom import MODEL_KEY, BoomModels, expected_value
 from rosterlab.operators.ranking import top
+from rosterlab.operators.training import HAS_ALL_FEATURES
 from rosterlab.settings import FEATURES
 
 BACKTEST_WEIGHTS_PCT = (0, 15, 30, 60, 100)
 BACKTEST_PICKS = 20
 CALIBRATION_BINS = 10
+OUTLIER_DEVIATIONS = 3
 
 
 def _surprise(chance: str) -> str:
@@ -114,6 +116,25 @@ def calibration(models: BoomModels) -> DataFrame:
     )
 
 
+def feature_drift(models: BoomModels, live_rows: DataFrame) -> DataFrame:
+    """Describe each feature of complete `live_rows` in units of its training deviation.
+
+    Rows like the training rows have a `mean_shift` near 0 and a `spread_ratio` near 1.
+    """
+    scaled = ", ".join(f"'{feature}', z_{feature}" for feature in FEATURES)
+    return (
+        models.standardize(live_rows.where(HAS_ALL_FEATURES))
+        .selectExpr(*models.keys, f"stack({len(FEATURES)}, {scaled}) AS (feature, z)")
+        .groupBy(*models.keys, "feature")
+        .agg(
+            F.expr("count(*) AS n_live"),
+            F.expr("avg(z) AS mean_shift"),
+            F.expr("stddev_pop(z) AS spread_ratio"),
+            F.expr(f"avg(int(abs(z) > {OUTLIER_DEVIATIONS})) AS outlier_share"),
+        )
+    )
+
+
 def upside_backtest(
     models: BoomModels, weights_pct: Sequence[int] = BACKTEST_WEIGHTS_PCT, n: int = BACKTEST_PICKS
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def lookup(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every core a share of rows that come from only a few files, before a join multiplies them.
+    """Give every core a share of rows from only a few files, before a join multiplies them.
 
     Rows from at least as many files as there are cores are left where they are.
     """

@@ -18,6 +18,11 @@ from rosterlab.settings import POSITIONS
 STARTER_COLUMNS = {position: f"{position.lower()}_starters" for position in POSITIONS}
 
 
+def count_slots(name: str) -> str:
+    """An expression for how many entries of `roster_positions` are exactly `name`."""
+    return f"size(filter(roster_positions, slot -> slot = '{name}'))"
+
+
 def check_leagues(leagues: DataFrame, sport: str) -> DataFrame:
     """One row per league, with its starters per position and the `reason` it is unusable, if any.
 
@@ -29,10 +34,7 @@ def check_leagues(leagues: DataFrame, sport: str) -> DataFrame:
         .when(F.expr("roster_positions IS NULL"), "no_roster_positions")
         .when(F.expr("scoring_settings IS NULL"), "no_scoring_settings")
     )
-    starters = [
-        f"size(filter(roster_positions, slot -> slot = '{position}')) AS {column}"
-        for position, column in STARTER_COLUMNS.items()
-    ]
+    starters = [f"{count_slots(slot)} AS {column}" for slot, column in STARTER_COLUMNS.items()]
     return (
         leagues.withColumn("reason", reason)
         .selectExpr(

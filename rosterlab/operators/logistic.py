@@ -74,7 +74,7 @@ def fit_models(
         rows = materialize(joined.where(f"NOT {fits_a_task}").selectExpr(*scaled))
         fitted = fitted.unionByName(_fit_across_tasks(rows, large, features))
 
-    return scaling.join_to(fitted, keys).selectExpr(
+    return fitted.join(scaling.hinted, list(keys)).selectExpr(
         "* EXCEPT (parameters, n_positive)",
         "parameters[0] AS intercept",
         *(f"parameters[{place}] AS coef_{name}" for place, name in enumerate(features, 1)),
@@ -109,7 +109,7 @@ def _fit_across_tasks(rows: DataFrame, groups: DataFrame, features: Sequence[str
     for _ in range(MAX_STEPS):
         sums = _loss_and_derivatives(active.join_to(rows, keys), keys, features)
         tried = materialize_step(
-            active.join_to(sums, keys)
+            sums.join(active.hinted, keys)
             .selectExpr("*", f"log_loss + ({squares}) / 2 AS loss")
             .selectExpr("*", f"loss <= lowest * {LOSS_SLACK!r}D AS downhill")
         )

@@ -120,7 +120,7 @@ def awards(plays: DataFrame) -> DataFrame:
 
 
 def award_points(plays: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Per usable league, season and player, the awards that the league pays for and their points."""
+    """Per usable league, season and player, the awards that it pays for and their points."""
     paid = (
         rule_weights(leagues)
         .where(f"weight != 0 AND rule IN ({quoted(PLAY_RULES)})")

@@ -30,8 +30,8 @@ _REQUIRED_LEAGUE_KEYS = (
 _TypeCheck = Callable[[str], str]
 
 
-def _scalar(type_pattern: str) -> _TypeCheck:
-    return lambda value: f"coalesce(schema_of_variant({value}) RLIKE '^(VOID|{type_pattern})', true)"
+def _scalar(kinds: str) -> _TypeCheck:
+    return lambda value: f"coalesce(schema_of_variant({value}) RLIKE '^(VOID|{kinds})', true)"
 
 
 def _every(items: str, check: _TypeCheck) -> _TypeCheck:

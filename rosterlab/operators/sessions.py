@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import highest_first
 from rosterlab.functions.text import quoted, search_text
 from rosterlab.operators import names
-from rosterlab.operators.boards import BOARD_KEY, CLIFF_COLUMNS, find_cliffs, with_position_rank
+from rosterlab.operators.boards import (
+    BOARD_KEY,
+    CLIFF_COLUMNS,
+    SCOPES,
+    SHOWN_COLUMNS,
+    SORT_ORDERS,
+    find_cliffs,
+    with_position_rank,
+)
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.ranking import largest_group, numbered, running
 from rosterlab.operators.timeline import first_free_places
@@ -27,9 +35,6 @@ PICK_COMMANDS = ("drafted", "undraft")
 EXIT_COMMANDS = ("exit", "quit")
 COMMANDS = ("board", "cliffs", *NAME_COMMANDS, "help", *EXIT_COMMANDS)
 
-# What an answer shows of a player.
-_SHOWN = ("gsis_id", "position_rank", "display_name", "position", "vor", "ex_value", "boom_prob")
-
 # A list is a league's board at one position, or at ALL, in one of the two orders.
 _LIST = ("league_id", "scope", "sort_by")
 
@@ -64,7 +69,7 @@ def check_commands(typed: DataFrame, board: DataFrame) -> DataFrame:
         lambda: Dimension(names.resolve(materialize(searches), board).drop("candidates")),
         lambda: Dimension(board.selectExpr("league_id", "true AS has_board").distinct()),
     )
-    valid_list = f"""scope IN ('ALL', {quoted(POSITIONS)}) AND sort_by IN ('vor', 'ex_value')
+    valid_list = f"""scope IN ({quoted(SCOPES)}) AND sort_by IN ({quoted(SORT_ORDERS)})
                      AND coalesce(top_n, 0) >= 0"""
     outcome = f"""
         CASE WHEN has_board IS NULL THEN 'no_board'
@@ -156,7 +161,7 @@ class Sessions:
         """For each player command, that player's board row and whether they are drafted."""
         cards = self._accepted("player").join(self._ranked_board, list(BOARD_KEY))
         return cards.selectExpr(
-            "session_id", "seq", *_SHOWN, "bust_prob", "n_games", "was_drafted AS drafted"
+            "session_id", "seq", *SHOWN_COLUMNS, "bust_prob", "n_games", "was_drafted AS drafted"
         )
 
     def board_answers(self, default_size: int) -> DataFrame:
@@ -169,7 +174,7 @@ class Sessions:
             f"coalesce(top_n, {default_size}) AS wanted",
         )
         answers = self._best_available(questions.where("wanted > 0"))
-        return answers.select("session_id", "seq", "list_rank", *_SHOWN, "n_games")
+        return answers.select("session_id", "seq", "list_rank", *SHOWN_COLUMNS, "n_games")
 
     def cliff_answers(self, leagues: DataFrame, depth: int) -> DataFrame:
         """For each cliffs command, the drops among the players available when it was given."""
@@ -198,12 +203,12 @@ class Sessions:
         )
         moves = lists.join_to(changes, [*_LIST, "gsis_id"])
         places = first_free_places(lookup(questions, lengths, _LIST), moves, history)
-        return lists.join_to(places, [*_LIST, "place"]).withColumnRenamed("question", "seq")
+        return places.join(lists.hinted, [*_LIST, "place"]).withColumnRenamed("question", "seq")
 
     def _lists(self, asked: DataFrame) -> DataFrame:
         """The board rows of each list that is `asked` for, with their `place` in it."""
         scoped = self._ranked_board.selectExpr("*", "explode(array(position, 'ALL')) AS scope")
-        entries = lookup(scoped, asked, ["league_id", "scope"]).select(*_LIST, *_SHOWN, "n_games")
+        entries = lookup(scoped, asked, ["league_id", "scope"])
         sort_key = f"IF(sort_by = 'vor', {highest_first('vor')}, -ex_value)"
         order = [f"{sort_key} IS NULL", sort_key, "gsis_id", "position"]
-        return numbered(entries, _LIST, order, "place")
+        return numbered(entries.select(*_LIST, *SHOWN_COLUMNS, "n_games"), _LIST, order, "place")

@@ -85,6 +85,23 @@ def boom_shares(transitions: DataFrame) -> DataFrame:
     )
 
 
+def persistence(transitions: DataFrame) -> DataFrame:
+    """How well `vor_n` foretells `vor_n1`, per league and position.
+
+    `share_kept` is the regression slope: how much of a lead in value is left a season later.
+    It and the correlation are null where values do not vary.
+    """
+    before, after = (
+        f"IF(stddev_pop({vor}) < 1e-9, NULL, stddev_pop({vor}))" for vor in ("vor_n", "vor_n1")
+    )
+    return transitions.groupBy("league_id", "position").agg(
+        F.expr("count(*) AS n_pairs"),
+        F.expr(f"covar_pop(vor_n, vor_n1) / {before} / {after} AS correlation"),
+        F.expr(f"covar_pop(vor_n, vor_n1) / pow({before}, 2) AS share_kept"),
+        F.expr("avg(abs(vor_n1 - vor_n)) AS mean_abs_change"),
+    )
+
+
 def dropped_rows(candidates: DataFrame) -> DataFrame:
     """Per league, how many candidate examples lack a feature, and which one."""
     return candidates.groupBy("league_id").agg(

@@ -19,7 +19,7 @@ from rosterlab.session import side_by_side
 from rosterlab.sources.scratch import materialize
 
 POOL = ("rule_set", "season", "position")
-_SLOT = ("league_id", "season", "position")
+SLOT = ("league_id", "season", "position")
 
 VALUE_COLUMNS = (
     "gsis_id",
@@ -89,7 +89,7 @@ class Valuation:
         return materialize(ranked)
 
     def pool_leaders(self, n: int) -> DataFrame:
-        """The first `n` players of each pool with their `position_rank`; no pool is sorted whole."""
+        """The first `n` players of each pool with their `position_rank`."""
         return top(self.pools, POOL, _POOL_ORDER, n, "position_rank")
 
     def boards(self, pool_rows: DataFrame | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ class Valuation:
 
     def board_rows_of(self, players: DataFrame) -> DataFrame:
         """Join rows of `league_id`, `gsis_id` to that player's rows on that league's board."""
-        paired = self._levels.join_to(self._pool_rows_of(players, self.pools), _SLOT)
+        paired = self._pool_rows_of(players, self.pools).join(self._levels.hinted, list(SLOT))
         return paired.where("replacement_ppg IS NOT NULL").selectExpr("*", _VOR)
 
     def _pool_rows_of(self, players: DataFrame, pools: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ class Valuation:
         answer lies within its first n + k ranks, so only those are looked at. `available_rank`
         numbers the rows. `leagues` limits the work to some league ids.
         """
-        slot, place = list(_SLOT), [*_SLOT, "position_rank"]
+        slot, place = list(SLOT), [*SLOT, "position_rank"]
         levels = self.priced_levels
         if leagues is not None:
             levels = levels.join(leagues, "league_id", "left_semi")
@@ -127,7 +127,7 @@ class Valuation:
         )
         free = count_up(depths, "depth", "position_rank").join(gone, place, "left_anti")
         chosen = top(free, slot, ["position_rank"], n, "available_rank")
-        paired = self._levels.join_to(chosen, slot)
+        paired = chosen.join(self._levels.hinted, slot)
         return paired.join(self.ranked_pools, [*POOL, "position_rank"]).selectExpr("*", _VOR)
 
     def consensus(self) -> DataFrame:

@@ -16,6 +16,7 @@ from rosterlab.plans.ingest import (
     play_by_play_extract,
     response_validation,
     roster_players,
+    snap_counts_extract,
     weekly_stats_extract,
     weekly_stats_upsert,
 )
@@ -35,6 +36,7 @@ from rosterlab.plans.models import (
     boom_models,
     boom_models_all_leagues,
     feature_ablation,
+    live_feature_drift,
     model_report,
     model_vs_baseline,
     naive_baseline,
@@ -65,6 +67,7 @@ from rosterlab.plans.points import (
     rolling_points,
 )
 from rosterlab.plans.sessions import (
+    board_query,
     draft_session_replay,
     name_resolution,
     name_search,
@@ -92,11 +95,13 @@ from rosterlab.plans.training import (
     standardized_features,
     training_row_counts,
     training_table,
+    value_persistence,
 )
 from rosterlab.plans.values import (
     best_free_agents,
     consensus_values,
     corrected_board_changes,
+    flex_replacement_levels,
     historical_vor,
     player_vor,
     replacement_levels,
@@ -116,6 +121,7 @@ __all__ = [
     "available_players",
     "average_draft_position",
     "best_free_agents",
+    "board_query",
     "board_request_status",
     "boom_calibration",
     "boom_models",
@@ -130,11 +136,13 @@ __all__ = [
     "dropped_row_audit",
     "feature_ablation",
     "feature_coverage",
+    "flex_replacement_levels",
     "game_points",
     "historical_vor",
     "league_config",
     "league_discovery",
     "league_refresh_upsert",
+    "live_feature_drift",
     "live_features",
     "long_play_points",
     "lost_lines_audit",
@@ -174,6 +182,7 @@ __all__ = [
     "season_transitions",
     "session_board_answers",
     "session_cliff_answers",
+    "snap_counts_extract",
     "snap_share",
     "standardized_features",
     "stream_draft_state",
@@ -191,6 +200,7 @@ __all__ = [
     "unusable_leagues",
     "upside_weight_backtest",
     "user_leagues",
+    "value_persistence",
     "walk_forward_report",
     "weekly_stats_extract",
     "weekly_stats_upsert",

@@ -1,19 +1,17 @@
 """The main job: from users' requests and the raw feeds to saved draft boards."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import boards, evaluation
 from rosterlab.plans.leagues import board_request_status
 from rosterlab.plans.run import Modelling, Run
-from rosterlab.reporting import report
+from rosterlab.reporting import publish_reports, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
 from rosterlab.sources.feeds import in_seasons
 from rosterlab.sources.scratch import materialize, output_folder
-from rosterlab.sources.stored import StoredTable, replace_tables
+from rosterlab.sources.stored import replace_tables
 
 
 def draft_board_build(
@@ -37,16 +35,14 @@ def draft_board_build(
     granted = requests.where("status = 'ok'").select("league_id")
     modelling = Modelling(run, run.requested_leagues.join(granted, "league_id", "left_semi"))
     board = materialize(modelling.scored_boards())
-    reports = {"failed_requests": failed, **_reports(board, modelling)}
 
     side_by_side(
         spark,
         lambda: save_boards(board, folder),
         lambda: replace_tables(folder, models=modelling.models.fitted.rows),
-        lambda: replace_tables(f"{folder}/reports", **reports),
+        lambda: publish_reports(folder, failed_requests=failed, **_reports(board, modelling)),
+        modelling.report_dropped_examples,
     )
-    for name in reports:
-        report(name, StoredTable(spark, f"{folder}/reports/{name}").read(), logging.INFO)
     return load_boards(spark, folder)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import boards, drafts
+from rosterlab.operators.valuation import SLOT
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
@@ -26,12 +27,14 @@ def available_players(
     return drafts.still_available(board, drafts.drafted_players(run.feeds["draft_events"]))
 
 
-def available_cliffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def available_cliffs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every league, the next drop in value at each position among the players still left."""
     run = Run(spark, data_dir, settings)
     drafted = drafts.drafted_players(run.feeds["draft_events"])
     leaders = run.valuation(run.usable_leagues).best_left(drafted, settings.cliff_depth)
-    cliffs = boards.find_cliffs(leaders, ["league_id", "season", "position"], "available_rank", "vor")
+    cliffs = boards.find_cliffs(leaders, SLOT, "available_rank", "vor")
     return cliffs.selectExpr("league_id", *boards.CLIFF_COLUMNS)
 
 

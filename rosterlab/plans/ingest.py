@@ -28,6 +28,17 @@ def weekly_stats_extract(
     return _land(Feeds(spark, data_dir)["weekly_stats"], season_list(seasons), table)
 
 
+def snap_counts_extract(
+    spark: SparkSession,
+    data_dir: str,
+    seasons: int | Iterable[int] = DEFAULTS.history,
+    output: str | None = None,
+) -> DataFrame:
+    """Land the raw snap counts of `seasons` in a table stored by season."""
+    table = StoredTable(spark, f"{output_folder(spark, output)}/snap_counts")
+    return _land(Feeds(spark, data_dir)["snap_counts"], season_list(seasons), table)
+
+
 def play_by_play_extract(
     spark: SparkSession,
     data_dir: str,
@@ -84,8 +95,8 @@ def _by_delivery_time(feed: DataFrame, n_spans: int) -> Iterator[DataFrame]:
     ).first()
     span = (latest - earliest) // n_spans + 1
     for start in range(earliest, latest + 1, span):
-        last = start + span - 1
-        yield feed.where(f"loaded_at BETWEEN timestamp_micros({start}) AND timestamp_micros({last})")
+        since, until = f"timestamp_micros({start})", f"timestamp_micros({start + span})"
+        yield feed.where(f"loaded_at >= {since} AND loaded_at < {until}")
 
 
 def response_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,13 +106,14 @@ def response_validation(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output_folder(spark, output)
     validated = materialize(responses.validate(Feeds(spark, data_dir)["api_responses"]))
+    rejected = responses.rejected(validated)
     replace_tables(
         folder,
         league_answers=responses.accepted_leagues(validated),
         roster_answers=responses.accepted_rosters(validated),
-        quarantined_answers=responses.rejected(validated),
+        quarantined_answers=rejected,
     )
-    report("quarantined answers by verdict", responses.rejected(validated).groupBy("verdict").count())
+    report("quarantined answers by verdict", rejected.groupBy("verdict").count())
     return validated.select("response_id", "league_id", "endpoint", "verdict")
 
 

@@ -58,7 +58,9 @@ def league_config(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return leagues.flag_requested(leagues.usable(checked), run.feeds["board_requests"])
 
 
-def unusable_leagues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unusable_leagues(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The leagues that cannot be valued, each with the reason."""
     return leagues.unusable(Run(spark, data_dir, settings).checked_leagues)
 

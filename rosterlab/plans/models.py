@@ -11,7 +11,7 @@ from rosterlab.operators.features import VARIANT
 from rosterlab.operators.joins import Dimension
 from rosterlab.plans.run import Modelling, Run
 from rosterlab.plans.training import live_features
-from rosterlab.reporting import report
+from rosterlab.reporting import publish_reports, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, FEATURES, POSITIONS, Settings
 from rosterlab.sources.scratch import materialize, output_folder
@@ -47,7 +47,7 @@ def boom_models_all_leagues(
     stand_ins = Dimension(slots.groupBy(*alike).agg(F.expr("min(member_id) AS league_id")))
 
     levels = stand_ins.join_to(modelling.valuation.priced_levels, MODEL_KEY, "left_semi")
-    shared = boom.BoomModels(modelling.candidates(levels).where(training.HAS_ALL_FEATURES))
+    shared = boom.BoomModels(modelling.candidates_for(levels).where(training.HAS_ALL_FEATURES))
     members = stand_ins.join_to(slots, alike).select("member_id", *MODEL_KEY)
     own_id = ["member_id AS league_id", "* EXCEPT (member_id, league_id)"]
     models = shared.fitted.join_to(members, MODEL_KEY).selectExpr(*own_id)
@@ -76,11 +76,19 @@ def scored_players(
 
 
 def scored_spot_check(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
-    """Train, log the held-out scores, and show 30 random scored players per requested league."""
+    """Train, score and show 30 random players per requested league, for a check by eye.
+
+    The models' held-out scores are logged and stored under `reports` in `output`.
+    """
     modelling = Modelling.of_requested(spark, data_dir, settings)
-    modelling.log_scores()
+    held_out = evaluation.score_report(modelling.models)
+    publish_reports(output_folder(spark, output), model_scores=held_out)
     drawn = boom.spot_check(modelling.scored_players(), seed)
     return drawn.select("league_id", "list_rank", *_PLAYER, "previous_season_vor", "boom_prob")
 
@@ -94,7 +102,9 @@ def top_expected_value(
     return best.select("league_id", "list_rank", *_PLAYER, "vor", *SCORE_COLUMNS)
 
 
-def player_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def player_snapshots(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each player's latest rolling average and boom probability, and the week they date from."""
     run = Run(spark, data_dir, settings)
 
@@ -147,18 +157,31 @@ def walk_forward_report(
     return evaluation.walk_forward(examples, sorted(set(settings.history))[1:-1])
 
 
-def boom_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def boom_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check whether predicted probabilities match how often held-out players really boomed."""
     return evaluation.calibration(Modelling.of_requested(spark, data_dir, settings).models)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_ablation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure what each of the five features adds, by refitting without it."""
     modelling = Modelling.of_requested(spark, data_dir, settings)
     scores = evaluation.ablation(modelling.at_modelled_positions(modelling.examples))
     return scores.drop("n_train", "n_test")
 
 
+def live_feature_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check whether the players being scored resemble those that the models learnt from."""
+    modelling = Modelling.of_requested(spark, data_dir, settings)
+    live_rows = boom.rows_to_score(modelling.features, modelling.valuation, settings.season)
+    return evaluation.feature_drift(modelling.models, live_rows)
+
+
 def upside_weight_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -57,13 +57,17 @@ def approx_points_percentiles(
     return scoring.points_percentiles(scored, leagues)
 
 
-def long_play_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def long_play_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The points that requested leagues pay for catch lengths and long passes, from the plays."""
     run = Run(spark, data_dir, settings)
     return plays.award_points(run.feeds["play_by_play"], run.requested_leagues)
 
 
-def all_rules_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def all_rules_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the rows of `game_points` under every known rule, as the platform itself would.
 
     Rules that need the plays count where a game's plays are known, and each row names the paid

@@ -1,17 +1,16 @@
 """The steps that many jobs share, each computed at most once per run."""
 
-import logging
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlab.operators import boom, evaluation, features, games, players, scoring, training
+from rosterlab.operators import boom, features, games, players, scoring, training
 from rosterlab.operators import leagues as league_settings
 from rosterlab.operators.joins import Dimension
 from rosterlab.operators.valuation import Valuation
-from rosterlab.reporting import LOG, report
+from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import Seasons, Settings, season_list
 from rosterlab.sources.feeds import Feeds, in_seasons
@@ -144,23 +143,27 @@ class Modelling:
         """One level row for each league and position that is meant to get a model."""
         return self.at_modelled_positions(in_seasons(self.valuation.levels, self.settings.season))
 
-    def candidates(self, levels: DataFrame | None = None) -> DataFrame:
-        """Labelled examples, null features included, for all leagues or those of `levels`."""
+    def candidates_for(self, levels: DataFrame) -> DataFrame:
+        """Labelled examples, null features included, for the leagues and positions of `levels`."""
         pools = in_seasons(self.valuation.pools, self.settings.history)
         pairs = training.season_pairs(pools, self.settings.min_training_games)
-        return training.label(
-            materialize(training.with_features(pairs, self.features)),
-            self.valuation.priced_levels if levels is None else levels,
-            self.settings,
-        )
+        with_features = materialize(training.with_features(pairs, self.features))
+        return training.label(with_features, levels, self.settings)
 
     @cached_property
+    def candidates(self) -> DataFrame:
+        """The labelled examples of all the leagues, null features included."""
+        return self.candidates_for(self.valuation.priced_levels)
+
+    @property
     def examples(self) -> DataFrame:
-        """The candidates that have every feature. How many others there were is reported."""
-        candidates = self.candidates()
-        dropped = training.dropped_rows(candidates).where("n_dropped > 0")
-        report("leagues with examples dropped for a null feature", dropped, logging.INFO)
-        return candidates.where(training.HAS_ALL_FEATURES)
+        """The candidates that have every feature. Nothing is imputed."""
+        return self.candidates.where(training.HAS_ALL_FEATURES)
+
+    def report_dropped_examples(self) -> None:
+        """Log how many candidates each league loses to null features."""
+        dropped = training.dropped_rows(self.candidates).where("n_dropped > 0")
+        report("leagues with examples dropped for a null feature", dropped)
 
     @cached_property
     def models(self) -> boom.BoomModels:
@@ -170,11 +173,6 @@ class Modelling:
         report("positions without a boom model", models.untrained(wanted))
         return models
 
-    def log_scores(self) -> None:
-        """Log the models' held-out scores."""
-        if LOG.isEnabledFor(logging.INFO):
-            report("held-out model scores", evaluation.score_report(self.models), logging.INFO)
-
     def scored_players(self) -> DataFrame:
         """Every feature row of the run's season, scored for every league."""
         rows = boom.rows_to_score(self.features, self.valuation, self.settings.season)

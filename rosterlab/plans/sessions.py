@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import names
+from rosterlab.operators.boards import BoardQuery, with_position_rank
+from rosterlab.operators.drafts import PICK_KEY, drafted_players
 from rosterlab.operators.sessions import Sessions, typed_commands
 from rosterlab.plans.run import Modelling, Run
 from rosterlab.session import side_by_side
@@ -45,6 +47,27 @@ def _searches_and_board(run: Run, saved: str | None) -> list[DataFrame]:
     return _with_boards(run, names.typed_names, saved, with_scores=False)
 
 
+def board_query(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    saved: str | None = None,
+    position: str = "ALL",
+    sort_by: str = "vor",
+    show_drafted: bool = False,
+) -> DataFrame:
+    """Each saved board's best players right now, by the picks of its league's own draft.
+
+    Lists `settings.board_size` players of one position or of all, by vor or by ex_value.
+    """
+    query = BoardQuery(position, settings.board_size, sort_by)
+    run = Run(spark, data_dir, settings)
+    board = with_position_rank(saved_boards(run, saved, with_scores=True))
+    if not show_drafted:
+        board = board.join(drafted_players(run.feeds["draft_events"]), list(PICK_KEY), "left_anti")
+    return query.answer(board)
+
+
 def name_search(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:

@@ -29,7 +29,9 @@ def season_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return Run(spark, data_dir, settings).checked_features(settings.history)
 
 
-def feature_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check for each season that the crosswalk and the snap counts reach its players."""
     run = Run(spark, data_dir, settings)
     delivered = run.feeds["weekly_stats"].select("season").distinct()
@@ -69,27 +71,37 @@ def class_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return training.boom_shares(season_transitions(spark, data_dir, settings))
 
 
+def value_persistence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test what every board assumes: that one season's value foretells the next season's."""
+    return training.persistence(season_transitions(spark, data_dir, settings))
+
+
 def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each requested league's examples: five features of a season, and whether a boom followed."""
-    examples = Modelling.of_requested(spark, data_dir, settings).examples
-    return examples.select("league_id", "season_n", *_PLAYER, *VARIANT, *FEATURES, "boom", "is_test")
+    modelling = Modelling.of_requested(spark, data_dir, settings)
+    modelling.report_dropped_examples()
+    return modelling.examples.select(
+        "league_id", "season_n", *_PLAYER, *VARIANT, *FEATURES, "boom", "is_test"
+    )
 
 
 def dropped_row_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the examples lost to null features, and which feature is to blame."""
-    return training.dropped_rows(Modelling.of_requested(spark, data_dir, settings).candidates())
+    return training.dropped_rows(Modelling.of_requested(spark, data_dir, settings).candidates)
 
 
 def standardized_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Scale the five features per league and modelled position, on training rows only."""
-    scaled = Modelling.of_requested(spark, data_dir, settings).models.standardized()
+    models = Modelling.of_requested(spark, data_dir, settings).models
     scores = [f"z_{feature}" for feature in FEATURES]
     key = ["league_id", "season_n", "gsis_id", "position", *VARIANT]
-    return scaled.select(*key, "is_test", *scores)
+    return models.standardize(models.examples).select(*key, "is_test", *scores)
 
 
 def live_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators import boards, rosters
+from rosterlab.operators import boards, flex, rosters
 from rosterlab.operators.games import current_lines
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.players import on_rosters
@@ -15,8 +15,7 @@ from rosterlab.sources.board_files import load_boards, save_boards
 from rosterlab.sources.scratch import materialize, output_folder
 
 
-def value_all_leagues(spark: SparkSession, data_dir: str, settings: Settings) -> Valuation:
-    """The valuation of every usable league on the settings' season."""
+def _value_all_leagues(spark: SparkSession, data_dir: str, settings: Settings) -> Valuation:
     run = Run(spark, data_dir, settings)
     return run.valuation(run.usable_leagues)
 
@@ -28,11 +27,19 @@ def replacement_levels(
 
     A position with too few players is reported and gets a null level; it stops nothing.
     """
-    return value_all_leagues(spark, data_dir, settings).levels.select(
+    return _value_all_leagues(spark, data_dir, settings).levels.select(
         "league_id", "position", "replacement_rank", "pool_size", "replacement_ppg"
     )
 
 
+def flex_replacement_levels(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how far each league's replacement levels fall once its flex slots are filled too."""
+    run = Run(spark, data_dir, settings)
+    return flex.levels_with_flex(run.feeds["leagues"], run.valuation(run.usable_leagues))
+
+
 def player_vor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every player for each requested league as points per game above replacement."""
     run = Run(spark, data_dir, settings)
@@ -60,7 +67,7 @@ def scarcity_cliffs(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     A drop does not depend on the replacement level, so it is found once per rule set.
     """
-    valuation = value_all_leagues(spark, data_dir, settings)
+    valuation = _value_all_leagues(spark, data_dir, settings)
     leaders = valuation.pool_leaders(settings.cliff_depth)
     cliffs = boards.find_cliffs(leaders, POOL, "position_rank", "fantasy_ppg")
     per_league = lookup(valuation.priced_levels, cliffs, POOL)
@@ -69,19 +76,23 @@ def scarcity_cliffs(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def top_overall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every league's 30 most valuable players across positions."""
-    leaders = value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_OVERALL)
+    leaders = _value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_OVERALL)
     return boards.best_overall(leaders).select("league_id", "overall_rank", *VALUE_COLUMNS)
 
 
-def top_per_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_per_position(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every league's twelve most valuable players at each position."""
-    leaders = value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_PER_POSITION)
+    leaders = _value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_PER_POSITION)
     return leaders.select("league_id", "position_rank", *VALUE_COLUMNS)
 
 
-def consensus_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def consensus_values(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each player's typical value across all leagues, and how far league settings move it."""
-    return value_all_leagues(spark, data_dir, settings).consensus()
+    return _value_all_leagues(spark, data_dir, settings).consensus()
 
 
 def corrected_board_changes(
@@ -107,7 +118,9 @@ def roster_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return rosters.lineup_values(entries, run.feeds["player_ids"], valuation)
 
 
-def best_free_agents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def best_free_agents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each league's best unrostered player per position: the real waiver level."""
     run = Run(spark, data_dir, settings)
     entries = materialize(roster_players(spark, data_dir).select("league_id", "sleeper_id"))

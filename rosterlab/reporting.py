@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from rosterlab.sources.stored import replace_tables
+
 LOG = logging.getLogger("rosterlab")
 
 _ROWS_LOGGED = 25
@@ -19,3 +21,9 @@ def report(title: str, rows: DataFrame, level: int = logging.WARNING) -> None:
     total = len(shown) if len(shown) < _ROWS_LOGGED else rows.count()
     lines = [" ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in shown]
     LOG.log(level, "%s (%d):\n  %s", title, total, "\n  ".join(lines))
+
+
+def publish_reports(folder: str, **reports: DataFrame) -> None:
+    """Store each report whole under `reports` in `folder`, and log its first rows."""
+    for name, table in replace_tables(f"{folder}/reports", **reports).items():
+        report(name, table.read(), logging.INFO)

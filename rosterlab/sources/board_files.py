@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
+from rosterlab.reporting import LOG
 from rosterlab.sources.stored import StoredTable
 
 BOARD_SCHEMA = {
@@ -45,7 +46,9 @@ def save_boards(boards: DataFrame, folder: str) -> None:
         "url_encode(league_id) AS league",
     )
     ordered = rows.orderBy("league", F.expr(highest_first("vor")), "gsis_id", "position")
-    StoredTable(boards.sparkSession, f"{folder}/boards", "csv", _CSV).replace(ordered, ["league"])
+    table = StoredTable(boards.sparkSession, f"{folder}/boards", "csv", _CSV)
+    table.replace(ordered, ["league"])
+    LOG.info("boards saved in %s", *table.live_folders())
 
 
 def load_boards(spark: SparkSession, folder: str) -> DataFrame:

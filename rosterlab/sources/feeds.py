@@ -50,8 +50,10 @@ class Feeds:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # CSV is read by place, so its header gives the layout; other formats are read by name.
         reader = reader.schema(self._open(name).schema if kind == "csv" else ddl(FEEDS[name]))
-        # A pattern, because a plain path to stream from cannot be a single file.
-        return _conform(reader.load(self._folder / f"{{{name}.{kind}}}"), name)
+        entry = f"{name}.{kind}"
+        # Spark streams from a single file only if it is named by a pattern.
+        source = f"{{{entry}}}" if self._folder.has_file(entry) else entry
+        return _conform(reader.load(self._folder / source), name)
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -21,6 +21,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._hadoop_path(self / name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether that name is a single file."""
+        return self._system.getFileStatus(self._hadoop_path(self / name)).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's direct entries."""
         entries = self._system.listStatus(self._hadoop_path(self.path))

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlab.sources.files import Folder
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -17,10 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if not (current or "").startswith(Folder(spark, configured) / ""):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rosterlab-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlab-"))
         return context.getCheckpointDir()
 
 

@@ -142,14 +142,12 @@ class KeyedTable(StoredTable):
         return rows.selectExpr(*schema.names)
 
 
-def replace_tables(folder: str, **tables: DataFrame) -> None:
-    """Replace the stored table of each name in `folder`, all at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [
-        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
-        for name, rows in tables.items()
-    ]
-    side_by_side(spark, *writes)
+def replace_tables(folder: str, **contents: DataFrame) -> dict[str, StoredTable]:
+    """Replace the stored table of each name in `folder`, side by side, and return the tables."""
+    spark = next(iter(contents.values())).sparkSession
+    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in contents}
+    side_by_side(spark, *(partial(tables[name].replace, rows) for name, rows in contents.items()))
+    return tables
 
 
 def _manifest_name(number: int) -> str:

@@ -220,8 +220,8 @@ def _draft_events(rng: random.Random, league_ids: list[str], ids: list[str]) ->
 def _commands(rng: random.Random, league_ids: list[str], names: list[str | None]) -> list[dict]:
     verbs = ["drafted"] * 9 + ["DRAFTED", "undraft", "undraft", "player", "Player", "cliffs"]
     verbs = (verbs + ["board"] * 5 + ["help", " board", None]) * 6 + ["Quit"]
-    fragments = ["a.j", "%", "_", "[a]", ".*", " \t ", "x", "two spaces", "ñøk 🏈", "last1"]
-    padded = [f" {name.upper().replace(' ', '   ')} " for name in names if name]
+    fragments = ["a.j", "%", "_", "[a]", ".*", " \t\u00a0", "x", "two spaces", "ñøk 🏈", "last1"]
+    padded = [f"\u2003{name.upper().replace(' ', '   ')} " for name in names if name]
     commands = []
     for seq in rng.sample(range(10**6), 900):
         session = _hot(rng, list(range(9)))

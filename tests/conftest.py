@@ -43,7 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
-    """A session that broadcasts nothing and splits tiny groups, as a large data set would make it."""
+    """A session that broadcasts nothing and splits tiny groups, as large data would make it."""
     session = prepare(spark.newSession())
     session.conf.set(MAX_TASK_ROWS, "20")
     session.conf.set(MAX_BROADCAST_BYTES, "-1")

@@ -46,6 +46,8 @@ def line(player_id: str | None, position: str | None = "RB", **columns) -> dict:
     return {"player_id": player_id, "position": position, **game, **zeros, **columns}
 
 
-def league(league_id: str, size: int | None, slots: list | None, rules: dict | None, **more) -> dict:
+def league(
+    league_id: str, size: int | None, slots: list | None, rules: dict | None, **more
+) -> dict:
     settings = {"total_rosters": size, "roster_positions": slots, "scoring_settings": rules}
     return {"league_id": league_id, "season": "2026", "sport": "nfl", **settings, **more}

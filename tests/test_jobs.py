@@ -25,7 +25,7 @@ _ON_AWKWARD_DATA = """
     league_refresh_upsert lost_lines_audit member_teams name_resolution player_id_clusters
     player_identities plays_vs_weekly_check points_by_rule response_validation roster_values
     scoring_rule_sets session_board_answers snap_share unscored_rule_audit user_leagues
-    weekly_stats_upsert
+    weekly_stats_upsert flex_replacement_levels
 """.split()
 _WHEN_CRAMPED = ["pick_values", "player_games", "rolling_points", "session_cliff_answers"]
 _ON_EMPTY_TABLES = ["average_draft_position", "draft_board_build", "weekly_stats_upsert"]

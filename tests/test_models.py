@@ -59,8 +59,8 @@ def test_the_gradient_vanishes_even_with_wild_features(features, n_booms):
 def test_scaling_uses_the_population_deviation_of_training_rows(spark):
     rows = pd.DataFrame({**dict.fromkeys(FEATURES, 0.1), "yox": [1, 2, 3, 4], "boom": 0})
     rows = rows.assign(league_id="L", position="QB", is_test=rows.yox == 4)
-    scaled = boom.BoomModels(spark.createDataFrame(rows)).standardized()
-    assert values(scaled, "round(z_yox, 4)", "z_efficiency") == [
+    models = boom.BoomModels(spark.createDataFrame(rows))
+    assert values(models.standardize(models.examples), "round(z_yox, 4)", "z_efficiency") == [
         (-1.2247, 0),
         (0, 0),
         (1.2247, 0),
@@ -101,6 +101,7 @@ def test_the_spot_check_draws_evenly_and_by_seed(spark):
         "int(NULL) AS draft_year",
         "IF(id % 10 < 3, NULL, id % 10 / 10) AS boom_prob",
     )
-    counts = [values(boom.spot_check(scored, seed, 3).groupBy("gsis_id").count()) for seed in (0, 1)]
+    draws = [boom.spot_check(scored, seed, 3) for seed in (0, 1)]
+    counts = [values(drawn.groupBy("gsis_id").count()) for drawn in draws]
     assert counts[0] != counts[1]
     assert len(counts[0]) == 10 and all(85 <= n <= 155 for _, n in counts[0])

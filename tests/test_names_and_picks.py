@@ -14,11 +14,12 @@ def board(spark):
     # Made-up players.
     listed = ["A.J. Stone", "Amjo Reed", "Amjo Reed Jr.", "ÖRN ΟΔΥΣ", None]
     rows = [("L", f"p{n}", "RB", name) for n, name in enumerate(listed)]
-    return frame(spark, "league_id STRING, gsis_id STRING, position STRING, display_name STRING", rows)
+    schema = "league_id STRING, gsis_id STRING, position STRING, display_name STRING"
+    return frame(spark, schema, rows)
 
 
 def test_names_match_literally_and_exact_ones_have_no_priority(spark, board):
-    typed = ["a.j", "A.J", " amjo \t REED\n", "zed", "örn οδυς", "orn", "%", " 　", None]
+    typed = ["a.j", "A.J", "\u2003amjo\u00a0\t REED\n", "zed", "örn οδυς", "orn", "%", " \u3000", None]
     commands = frame(spark, "league_id STRING, name_text STRING", [("L", text) for text in typed])
     resolved = names.resolve(names.typed_names(commands), board)
     assert values(resolved, "search_text", "status", "gsis_id", "candidates") == [
@@ -34,8 +35,8 @@ def test_names_match_literally_and_exact_ones_have_no_priority(spark, board):
 def test_the_gram_join_finds_exactly_the_substrings(spark):
     rng = random.Random(4)
     known = {"".join(rng.choices("ab🏈", k=rng.randint(0, 45))) for _ in range(80)}
-    texts = {name[rng.randint(0, 9) :][: rng.randint(1, 40)] + rng.choice(["", "a"]) for name in sorted(known)}
-    texts.discard("")
+    parts = [name[rng.randint(0, 9) :][: rng.randint(1, 40)] for name in sorted(known)]
+    texts = {part + rng.choice(["", "a"]) for part in parts if part}
     found = names.containing(
         frame(spark, "search_text STRING", zip(texts)), frame(spark, "name STRING", zip(known))
     )

@@ -78,7 +78,8 @@ def test_verdicts(spark):
 
 def test_accepted_answers_are_typed_and_the_rest_quarantined(spark, tmp_path):
     answers = [(1, "L", "league", 0, 200, body()), (2, "L", "rosters", 0, 200, "[1]")]
-    plans.response_validation(spark, write_feeds(tmp_path, api_responses=answers), f"{tmp_path}/out")
+    folder = write_feeds(tmp_path, api_responses=answers)
+    plans.response_validation(spark, folder, f"{tmp_path}/out")
     accepted = StoredTable(spark, f"{tmp_path}/out/league_answers").read()
     assert values(accepted, "total_rosters", "scoring_settings") == [(4, {"rec": 1, "fum": None})]
     quarantined = StoredTable(spark, f"{tmp_path}/out/quarantined_answers").read()

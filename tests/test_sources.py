@@ -27,8 +27,18 @@ def test_csv_and_json_feeds_get_the_fixed_schema(spark, tmp_path):
     assert values(feeds["league_members"], "user_id", "metadata.team_name") == [("01", None)]
 
 
+def test_a_feed_stored_by_season_streams_with_its_seasons(spark, tmp_path):
+    snaps = frame(spark, "snap_counts", [("a", 2024, 1, "REG", 0.5), ("a", 2025, 1, "REG", 1)])
+    snaps.write.partitionBy("season").parquet(f"{tmp_path}/snap_counts.parquet")
+    stream = Feeds(spark, str(tmp_path)).stream("snap_counts")
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/copy", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert values(spark.read.parquet(f"{tmp_path}/copy")) == values(snaps)
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
-    pq.write_table(arrow_table("gsis_id STRING, rookie_season INT", []), tmp_path / "players.parquet")
+    incomplete = arrow_table("gsis_id STRING, rookie_season INT", [])
+    pq.write_table(incomplete, tmp_path / "players.parquet")
     feeds = Feeds(spark, str(tmp_path))
     with pytest.raises(ValueError, match="players lacks the columns: display_name, last_season"):
         feeds["players"]
@@ -116,7 +126,7 @@ def board_rows(league_id, names):
 
 def test_boards_load_back_exactly_as_saved(spark, tmp_path):
     names = [None, "", " ", " a ", '"', '""', 'a "b", c', "\\", '\\"', "\\N", "null", "#", "🏈 é"]
-    names += ["a\nb", "a\r\nb", "\r", "a\rb", "\n", "\t", "\0", "﻿a", "x" * 70_000]
+    names += ["a\nb", "a\r\nb", "\r", "a\rb", "\n", "\t", "\0", "\ufeffa", "x" * 70_000]
     rows = [row for league_id in ("007", "", "#a/b=c %") for row in board_rows(league_id, names)]
     boards = frame(spark, ddl(BOARD_SCHEMA), rows)
     save_boards(boards, str(tmp_path))

@@ -127,7 +127,8 @@ def test_boards_open_before_any_pick_and_only_changed_leagues_are_republished(op
     query = job.start("100 milliseconds")
     try:
         opening = leader()
-        deliver(tmp_path, "draft_events", arrow_table("draft_events", [("hot", 1, opening, "draft")]))
+        pick = arrow_table("draft_events", [("hot", 1, opening, "draft")])
+        deliver(tmp_path, "draft_events", pick)
         query.processAllAvailable()
     finally:
         query.stop()

@@ -33,7 +33,8 @@ def test_features_of_a_season(spark, tmp_path):
 
 
 def check(spark, rows):
-    built = frame(spark, "season INT, gsis_id STRING, pfr_id STRING, offensive_snap_share DOUBLE", rows)
+    schema = "season INT, gsis_id STRING, pfr_id STRING, offensive_snap_share DOUBLE"
+    built = frame(spark, schema, rows)
     features.check_coverage(built, frame(spark, "season INT", [(2024,), (2025,)]))
 
 

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from rosterlab import Settings, plans
-from rosterlab.operators.boards import CLIFF_COLUMNS, find_cliffs
+from rosterlab.operators.boards import CLIFF_COLUMNS, BoardQuery, find_cliffs
 from rosterlab.plans.run import Run
 from tests.tables import frame, league, line, values, write_feeds
 
@@ -88,6 +88,25 @@ def test_half_way_cliff_sizes_go_up_and_lone_players_have_none(spark):
     assert values(cliffs, "position", "cliff_size") == [("QB", 0.0002)]
 
 
+def test_a_board_query_lists_players_without_an_expected_value_last(valuation):
+    scores = ["IF(gsis_id = 'A', NULL, -vor) AS ex_value", "NULL AS boom_prob"]
+    scored = valuation.leaders(30).where("league_id = 'one'").selectExpr("*", *scores)
+
+    def listed(*query) -> str:
+        answer = BoardQuery(*query).answer(scored)
+        return "".join(name for _, name in values(answer, "list_rank", "display_name"))
+
+    assert listed("rb", 9, "ex_value") == "DCBA"
+    assert listed("all", 2, "vor") == "AB"
+    assert listed("QB", 2, "vor") == listed("RB", 0, "vor") == ""
+
+
+@pytest.mark.parametrize("query", [("K", 5, "vor"), ("RB", -1, "vor"), ("RB", 5, "VOR")])
+def test_a_bad_board_query_is_rejected(query):
+    with pytest.raises(ValueError):
+        BoardQuery(*query)
+
+
 def test_the_season_is_a_setting_and_short_positions_are_logged(spark, folder, caplog):
     with caplog.at_level(logging.WARNING, "rosterlab"):
         earlier = plans.player_vor(spark, folder, Settings(season=2024))
