@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from rosterlab.session import max_broadcast_bytes, max_task_rows
+from rosterlab.sources.files import count_input_files
 from rosterlab.sources.scratch import materialize
 
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
@@ -48,7 +49,7 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     Rows from at least as many files as there are cores are left where they are.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, *by) if 0 < len(rows.inputFiles()) < n_cores else rows
+    return rows.repartition(n_cores, *by) if 0 < count_input_files(rows) < n_cores else rows
 
 
 def row_bytes(rows: DataFrame) -> str:

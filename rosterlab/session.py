@@ -17,6 +17,8 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets methods above this size; Spark then generates smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of a feed is some 200,000 lines, which is worth a task if a core is idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

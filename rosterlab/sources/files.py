@@ -2,7 +2,12 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files `rows` are read from. The names, of which there may be millions, stay put."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:

@@ -76,8 +76,13 @@ class StoredTable:
         ]
 
     def _n_published(self) -> int:
-        while self._folder.has(_manifest_name(self._n_seen + 1)):
-            self._n_seen += 1
+        # Manifests are numbered without gaps, so doubling strides find the last in few requests.
+        stride = 1
+        while stride:
+            if self._folder.has(_manifest_name(self._n_seen + stride)):
+                self._n_seen, stride = self._n_seen + stride, stride * 2
+            else:
+                stride //= 2
         return self._n_seen
 
     def _manifest(self) -> tuple[list[str], StructType]:

@@ -19,7 +19,8 @@ def board(spark):
 
 
 def test_names_match_literally_and_exact_ones_have_no_priority(spark, board):
-    typed = ["a.j", "A.J", "\u2003amjo\u00a0\t REED\n", "zed", "örn οδυς", "orn", "%", " \u3000", None]
+    typed = ["a.j", "A.J", "\u2003amjo\u00a0\t REED\n", "zed", "örn οδυς", "orn", "%"]
+    typed += [" \u3000", None]
     commands = frame(spark, "league_id STRING, name_text STRING", [("L", text) for text in typed])
     resolved = names.resolve(names.typed_names(commands), board)
     assert values(resolved, "search_text", "status", "gsis_id", "candidates") == [
