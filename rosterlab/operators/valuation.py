@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first, nine_decimals
 from rosterlab.operators.joins import Dimension, lookup
-from rosterlab.operators.ranking import count_up, numbered, top
+from rosterlab.operators.ranking import numbered, running, top
 from rosterlab.session import side_by_side
 from rosterlab.sources.scratch import materialize
 
@@ -35,8 +35,6 @@ VALUE_COLUMNS = (
 BOARD_ORDER = (highest_first("vor"), "gsis_id", "position")
 _POOL_ORDER = (highest_first("fantasy_ppg"), "gsis_id")
 
-_VOR = "fantasy_ppg - replacement_ppg AS vor"
-
 
 class Valuation:
     """The values of `pools` (see `points_per_game`) for the `slots` of some leagues.
@@ -84,9 +82,9 @@ class Valuation:
     @cached_property
     def ranked_pools(self) -> DataFrame:
         """The pools with every player's `position_rank`."""
-        largest = self.levels.selectExpr("coalesce(max(pool_size), 0)").first()[0]
-        ranked = numbered(self.pools, POOL, _POOL_ORDER, "position_rank", group_bound=largest)
-        return materialize(ranked)
+        return materialize(
+            numbered(self.pools, POOL, _POOL_ORDER, "position_rank", group_bound=self._largest_pool)
+        )
 
     def pool_leaders(self, n: int) -> DataFrame:
         """The first `n` players of each pool with their `position_rank`."""
@@ -94,41 +92,49 @@ class Valuation:
 
     def boards(self, pool_rows: DataFrame | None = None) -> DataFrame:
         """Every league's `vor` for every player, or for `pool_rows` derived from the pools."""
-        paired = self._levels.join_to(self.pools if pool_rows is None else pool_rows, POOL)
-        return paired.where("replacement_ppg IS NOT NULL").selectExpr("*", _VOR)
+        return _with_vor(self._levels.join_to(self.pools if pool_rows is None else pool_rows, POOL))
 
     def leaders(self, n: int) -> DataFrame:
         """Each league's board rows down to `position_rank` n."""
-        return lookup(self.priced_levels, self.pool_leaders(n), POOL).selectExpr("*", _VOR)
+        return _with_vor(lookup(self.levels, self.pool_leaders(n), POOL))
 
     def board_rows_of(self, players: DataFrame) -> DataFrame:
         """Join rows of `league_id`, `gsis_id` to that player's rows on that league's board."""
-        paired = self._pool_rows_of(players, self.pools).join(self._levels.hinted, list(SLOT))
-        return paired.where("replacement_ppg IS NOT NULL").selectExpr("*", _VOR)
-
-    def _pool_rows_of(self, players: DataFrame, pools: DataFrame) -> DataFrame:
-        in_rule_set = self.leagues.join_to(players, ["league_id"]).drop("league_size")
-        return in_rule_set.join(pools, ["rule_set", "gsis_id"]).drop("rule_set")
+        pool_rows = self._pool_rows_of(players, self.pools)
+        return _with_vor(pool_rows.join(self._levels.hinted, list(SLOT)))
 
     def best_left(self, taken: DataFrame, n: int, leagues: DataFrame | None = None) -> DataFrame:
         """The first `n` board rows of each position whose player is not `taken` in that league.
 
-        `taken` holds distinct `league_id`, `gsis_id`. With k players of a position taken, the
-        answer lies within its first n + k ranks, so only those are looked at. `available_rank`
-        numbers the rows. `leagues` limits the work to some league ids.
+        `taken` holds distinct `league_id`, `gsis_id`. The rows are found as the gaps between the
+        taken ranks, so the work grows with the picks and not with the boards. `available_rank`
+        numbers them. `leagues` limits the result to some league ids.
         """
-        slot, place = list(SLOT), [*SLOT, "position_rank"]
         levels = self.priced_levels
         if leagues is not None:
             levels = levels.join(leagues, "league_id", "left_semi")
-        gone = materialize(self._pool_rows_of(taken, self.ranked_pools).select(*place))
-        depths = levels.join(gone.groupBy(*slot).count(), slot, "left").selectExpr(
-            *slot, f"int(least(pool_size, {n} + coalesce(count, 0))) AS depth"
+            taken = taken.join(leagues, "league_id", "left_semi")
+        gone = self._pool_rows_of(taken, self.ranked_pools).select(*SLOT, "position_rank")
+        past_the_end = levels.selectExpr(*SLOT, "int(pool_size + 1) AS position_rank")
+        gap_ends = running(
+            gone.unionByName(past_the_end),
+            SLOT,
+            ["position_rank"],
+            {"n_gone": ("sum", "1"), "last_gone": ("max", "position_rank")},
+            include_row=False,
+            group_bound=self._largest_pool + 1,
+        )
+        # A free player's rank among the free is their own rank less the ranks gone before it.
+        first, last = "int(last_gone + 1 - n_gone)", f"int(least(position_rank - 1 - n_gone, {n}))"
+        return (
+            gap_ends.fillna({"n_gone": 0, "last_gone": 0})
+            .where(f"{first} <= {last}")
+            .selectExpr(*SLOT, "n_gone", f"explode(sequence({first}, {last})) AS available_rank")
+            .selectExpr(*SLOT, "available_rank", "int(available_rank + n_gone) AS position_rank")
+            .join(self._levels.hinted, list(SLOT))
+            .join(self.ranked_pools, [*POOL, "position_rank"])
+            .transform(_with_vor)
         )
-        free = count_up(depths, "depth", "position_rank").join(gone, place, "left_anti")
-        chosen = top(free, slot, ["position_rank"], n, "available_rank")
-        paired = chosen.join(self._levels.hinted, slot)
-        return paired.join(self.ranked_pools, [*POOL, "position_rank"]).selectExpr("*", _VOR)
 
     def consensus(self) -> DataFrame:
         """Each player's mean, least and greatest value and rank over all the leagues."""
@@ -151,3 +157,17 @@ class Valuation:
                 F.expr("max(position_rank) AS worst_rank"),
             )
         )
+
+    @cached_property
+    def _largest_pool(self) -> int:
+        return self.levels.selectExpr("coalesce(max(pool_size), 0)").first()[0]
+
+    def _pool_rows_of(self, players: DataFrame, pools: DataFrame) -> DataFrame:
+        in_rule_set = self.leagues.join_to(players, ["league_id"]).drop("league_size")
+        return in_rule_set.join(pools, ["rule_set", "gsis_id"]).drop("rule_set")
+
+
+def _with_vor(paired: DataFrame) -> DataFrame:
+    """Value pool rows that are paired with a level, dropping positions that have none."""
+    priced = paired.where("replacement_ppg IS NOT NULL")
+    return priced.selectExpr("*", "fantasy_ppg - replacement_ppg AS vor")
