@@ -22,6 +22,7 @@ _JOB_OPTIONS = {
     "n_deliveries": {"type": int, "help": "spans of delivery time to merge one after another"},
     "position": {"help": "QB, RB, WR, TE or ALL"},
     "sort_by": {"help": "vor or ex_value"},
+    "name": {"help": "list only players whose name contains this text"},
     "show_drafted": {"action": "store_true", "help": "list drafted players too"},
     "seed": {"type": int, "help": "decides which rows are drawn"},
 }

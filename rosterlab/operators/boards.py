@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first, nine_decimals
-from rosterlab.operators.ranking import first, numbered, top
+from rosterlab.functions.text import search_text
+from rosterlab.operators.ranking import first, largest_group, numbered, top
 from rosterlab.operators.valuation import BOARD_ORDER
 from rosterlab.settings import POSITIONS
 
@@ -46,8 +47,10 @@ TOP_PER_POSITION = 12
 
 
 def with_position_rank(board: DataFrame) -> DataFrame:
-    """Number each league's players within their position. Picks never change this rank."""
-    return numbered(board, ["league_id", "position"], BOARD_ORDER, "position_rank")
+    """Number the players of stored boards within their position. Picks never change this rank."""
+    keys = ["league_id", "position"]
+    longest = largest_group(board, keys)
+    return numbered(board, keys, BOARD_ORDER, "position_rank", group_bound=longest)
 
 
 def best_overall(board: DataFrame, n: int = TOP_OVERALL) -> DataFrame:
@@ -70,11 +73,15 @@ def best_expected(
 
 @dataclass(frozen=True)
 class BoardQuery:
-    """A request for each league's best `top_n` players at one position, in any case, or at all."""
+    """A request for each league's best `top_n` players at one position, in any case, or at all.
+
+    With a `name`, only players whose name contains that text are listed.
+    """
 
     position: str
     top_n: int
     sort_by: str
+    name: str | None = None
 
     def __post_init__(self) -> None:
         if self.position.upper() not in SCOPES:
@@ -87,6 +94,9 @@ class BoardQuery:
     def answer(self, ranked_board: DataFrame) -> DataFrame:
         """The rows asked for, numbered within each league by `list_rank`."""
         listed = ranked_board.where(f"'{self.position.upper()}' IN ('ALL', position)")
+        if self.name is not None:
+            typed = listed.withColumn("typed", F.lit(self.name))
+            listed = typed.where(f"contains(lower(display_name), {search_text('typed')})")
         best = top(listed, ["league_id"], SORT_ORDERS[self.sort_by], self.top_n, "list_rank")
         return best.select("league_id", "list_rank", *SHOWN_COLUMNS, "n_games")
 

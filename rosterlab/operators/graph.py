@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.operators.joins import row_bytes
 from rosterlab.session import max_broadcast_bytes
-from rosterlab.sources.scratch import materialize, materialize_step
+from rosterlab.sources.scratch import materialize, materialize_as_table
 
 
 def hops_between_groups(
@@ -59,13 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor per step, and the number of edges never grows.
     """
     one, other = edges.columns
-    links = materialize_step(
+    links = materialize_as_table(
         edges.where(f"{one} != {other}")
         .selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize_step(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))
     return links
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from rosterlab.session import max_broadcast_bytes, max_task_rows
-from rosterlab.sources.files import count_input_files
+from rosterlab.sources.files import reads_little
 from rosterlab.sources.scratch import materialize
 
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
@@ -44,12 +44,13 @@ def lookup(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every core a share of rows from only a few files, before a join multiplies them.
+    """Give every core a share of a small input, before a join multiplies its rows.
 
-    Rows from at least as many files as there are cores are left where they are.
+    An input of a file or a megabyte per core is split by its scan, and is left as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, *by) if 0 < count_input_files(rows) < n_cores else rows
+    is_small = reads_little(rows, n_files=n_cores, n_bytes=n_cores * 1024 * 1024)
+    return rows.repartition(n_cores, *by) if is_small else rows
 
 
 def row_bytes(rows: DataFrame) -> str:

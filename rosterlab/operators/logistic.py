@@ -19,7 +19,7 @@ from rosterlab.functions import newton
 from rosterlab.functions.newton import LOSS_SLACK, MAX_STEPS, TOLERANCE, fit_block, newton_steps
 from rosterlab.operators.joins import Dimension
 from rosterlab.session import max_task_rows
-from rosterlab.sources.scratch import materialize, materialize_step
+from rosterlab.sources.scratch import materialize, materialize_as_table
 
 # The algebra travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(newton)
@@ -108,7 +108,7 @@ def _fit_across_tasks(rows: DataFrame, groups: DataFrame, features: Sequence[str
     converged = []
     for _ in range(MAX_STEPS):
         sums = _loss_and_derivatives(active.join_to(rows, keys), keys, features)
-        tried = materialize_step(
+        tried = materialize_as_table(
             sums.join(active.hinted, keys)
             .selectExpr("*", f"log_loss + ({squares}) / 2 AS loss")
             .selectExpr("*", f"loss <= lowest * {LOSS_SLACK!r}D AS downhill")

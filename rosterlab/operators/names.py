@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.text import grams, search_text
 from rosterlab.operators.ranking import first
-from rosterlab.sources.scratch import materialize
+from rosterlab.sources.scratch import materialize, materialize_as_table
 
 SEARCH_KEY = ("league_id", "search_text")
 
@@ -34,7 +34,7 @@ def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
     text_grams = texts.selectExpr("*", f"array_max({widths('search_text')}) AS width").selectExpr(
         "search_text", f"explode({grams('search_text', 'width')}) AS gram"
     )
-    name_grams = materialize(
+    name_grams = materialize_as_table(
         names.selectExpr("name", f"explode({widths('name')}) AS width")
         .selectExpr("name", f"explode({grams('name', 'width')}) AS gram")
         .join(text_grams.select("gram").distinct(), "gram", "left_semi")

@@ -4,6 +4,7 @@ A session's drafted set is never built as a set. Each command gets its `moment`,
 changes to the set so far, and answers are worked out from the changes with windows and joins.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -150,35 +151,30 @@ class Sessions:
         totals = {"n_drafted": ("sum", "change"), "moment": ("sum", "abs(change)")}
         return materialize(running(changes, SESSION, ["seq"], totals, group_bound=bound))
 
-    @cached_property
-    def _ranked_board(self) -> DataFrame:
-        return with_position_rank(self._board)
-
-    def _accepted(self, verb: str) -> DataFrame:
-        return self.replay.where(f"outcome = 'ok' AND verb = '{verb}'")
-
     def player_cards(self) -> DataFrame:
         """For each player command, that player's board row and whether they are drafted."""
-        cards = self._accepted("player").join(self._ranked_board, list(BOARD_KEY))
+        cards = self._accepted("player").join(with_position_rank(self._board), list(BOARD_KEY))
         return cards.selectExpr(
             "session_id", "seq", *SHOWN_COLUMNS, "bust_prob", "n_games", "was_drafted AS drafted"
         )
 
     def board_answers(self, default_size: int) -> DataFrame:
         """For each board command, the best players available when it was given."""
-        questions = self._accepted("board").selectExpr(
+        commands, lists = self._with_lists("board", _all_lists)
+        questions = commands.selectExpr(
             "session_id",
             *_LIST,
             "seq AS question",
             "IF(show_drafted, 0, moment) AS moment",
             f"coalesce(top_n, {default_size}) AS wanted",
         )
-        answers = self._best_available(questions.where("wanted > 0"))
+        answers = self._best_available(questions.where("wanted > 0"), lists)
         return answers.select("session_id", "seq", "list_rank", *SHOWN_COLUMNS, "n_games")
 
     def cliff_answers(self, leagues: DataFrame, depth: int) -> DataFrame:
         """For each cliffs command, the drops among the players available when it was given."""
-        questions = self._accepted("cliffs").selectExpr(
+        commands, lists = self._with_lists("cliffs", _position_lists)
+        questions = commands.selectExpr(
             *SESSION,
             f"explode(array({quoted(POSITIONS)})) AS scope",
             "'vor' AS sort_by",
@@ -186,15 +182,26 @@ class Sessions:
             "moment",
             f"{depth} AS wanted",
         )
-        leaders = self._best_available(questions)
-        cliffs = find_cliffs(leaders, ["session_id", *_LIST, "seq"], "list_rank", "vor")
-        sizes = leagues.select("league_id", "league_size")
-        return lookup(cliffs, sizes, ["league_id"]).selectExpr("session_id", "seq", *CLIFF_COLUMNS)
+        leaders = self._best_available(questions, lists)
+        cliffs = find_cliffs(leaders, ["seq", "session_id", *_LIST], "list_rank", "vor")
+        sized = cliffs.join(leagues.select("league_id", "league_size"), "league_id")
+        return sized.selectExpr("session_id", "seq", *CLIFF_COLUMNS)
+
+    def _accepted(self, verb: str) -> DataFrame:
+        return self.replay.where(f"outcome = 'ok' AND verb = '{verb}'")
 
-    def _best_available(self, questions: DataFrame) -> DataFrame:
+    def _with_lists(self, verb: str, lists_of: Callable[[DataFrame], DataFrame]) -> list:
+        """The accepted commands with `verb`, and the lists that they are about."""
+
+        def lists() -> Dimension:
+            entries = lists_of(self._board)
+            return Dimension(entries.select(*_LIST, "place", *SHOWN_COLUMNS, "n_games"))
+
+        return side_by_side(self._board.sparkSession, lambda: self._accepted(verb), lists)
+
+    def _best_available(self, questions: DataFrame, lists: Dimension) -> DataFrame:
         """The board rows that answer each question about a list, numbered by `list_rank`."""
         history = ["session_id", *_LIST]
-        lists = Dimension(self._lists(questions.select(*_LIST).distinct()))
         lengths = lists.rows.groupBy(*_LIST).agg(F.expr("count(*) AS n_places"))
         changes = (
             self.replay.where("change != 0")
@@ -205,10 +212,21 @@ class Sessions:
         places = first_free_places(lookup(questions, lengths, _LIST), moves, history)
         return places.join(lists.hinted, [*_LIST, "place"]).withColumnRenamed("question", "seq")
 
-    def _lists(self, asked: DataFrame) -> DataFrame:
-        """The board rows of each list that is `asked` for, with their `place` in it."""
-        scoped = self._ranked_board.selectExpr("*", "explode(array(position, 'ALL')) AS scope")
-        entries = lookup(scoped, asked, ["league_id", "scope"])
-        sort_key = f"IF(sort_by = 'vor', {highest_first('vor')}, -ex_value)"
-        order = [f"{sort_key} IS NULL", sort_key, "gsis_id", "position"]
-        return numbered(entries.select(*_LIST, *SHOWN_COLUMNS, "n_games"), _LIST, order, "place")
+
+def _position_lists(board: DataFrame) -> DataFrame:
+    """Each position by value."""
+    return with_position_rank(board).selectExpr(
+        "*", "position AS scope", "'vor' AS sort_by", "position_rank AS place"
+    )
+
+
+def _all_lists(board: DataFrame) -> DataFrame:
+    """Each position and the whole board, by value and by expected value."""
+    entries = (
+        with_position_rank(board)
+        .selectExpr("*", "explode(array(position, 'ALL')) AS scope")
+        .selectExpr("*", f"explode(array({quoted(SORT_ORDERS)})) AS sort_by")
+    )
+    sort_key = f"IF(sort_by = 'vor', {highest_first('vor')}, -ex_value)"
+    order = [f"{sort_key} IS NULL", sort_key, "gsis_id", "position"]
+    return numbered(entries, _LIST, order, "place", group_bound=largest_group(board, ["league_id"]))

@@ -52,7 +52,7 @@ def first_free_places(questions: DataFrame, moves: DataFrame, keys: Sequence[str
     )
     offers = around.join(leading, block).where("block_rank <= wanted")
     offers = offers.select(*keys, "question", "wanted", "place")
-    ranked = numbered(offers, [*keys, "question"], ["place"], "list_rank", group_bound=bound)
+    ranked = numbered(offers, ["question", *keys], ["place"], "list_rank", group_bound=bound)
     return ranked.where("list_rank <= wanted").drop("wanted")
 
 

@@ -54,13 +54,15 @@ def board_query(
     saved: str | None = None,
     position: str = "ALL",
     sort_by: str = "vor",
+    name: str | None = None,
     show_drafted: bool = False,
 ) -> DataFrame:
     """Each saved board's best players right now, by the picks of its league's own draft.
 
-    Lists `settings.board_size` players of one position or of all, by vor or by ex_value.
+    Lists `settings.board_size` players of one position or of all, by vor or by ex_value. A `name`
+    looks up the players whose name contains it.
     """
-    query = BoardQuery(position, settings.board_size, sort_by)
+    query = BoardQuery(position, settings.board_size, sort_by, name)
     run = Run(spark, data_dir, settings)
     board = with_position_rank(saved_boards(run, saved, with_scores=True))
     if not show_drafted:

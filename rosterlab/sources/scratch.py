@@ -41,13 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame) -> DataFrame:
-    """`materialize` for a loop of joins, as a written table.
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` as a written table, whose true size Spark then plans with.
 
-    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. Over many
-    steps the number grows so long that planning stalls. A table starts again from its true size.
+    A checkpoint inherits the size estimate of its plan. That is far too low after an explode. In
+    a loop of joins it is squared at every step, until the number is so long that planning stalls.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -98,6 +98,8 @@ def test_a_board_query_lists_players_without_an_expected_value_last(valuation):
 
     assert listed("rb", 9, "ex_value") == "DCBA"
     assert listed("all", 2, "vor") == "AB"
+    assert listed("all", 2, "vor", " c ") == "C"
+    assert listed("all", 2, "vor", "'%") == ""
     assert listed("QB", 2, "vor") == listed("RB", 0, "vor") == ""
 
 
