@@ -1,3 +1,4 @@
+-- Every game's points under the scoring rules, the weekly bonuses and the play awards.
 WITH games AS (
     SELECT *, passing_first_downs + rushing_first_downs + receiving_first_downs AS first_downs,
            MAP {'bonus_fd_qb': if(position = 'QB', first_downs, 0),

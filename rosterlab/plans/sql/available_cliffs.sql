@@ -1,3 +1,4 @@
+-- The largest drop among the first 30 undrafted players of each league and position.
 WITH drops AS (
     SELECT *, (vor - lead(vor) OVER down)::DECIMAL(28, 9) AS gap,
            lead(display_name) OVER down AS next_name

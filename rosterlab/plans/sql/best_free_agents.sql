@@ -1,3 +1,4 @@
+-- The best unrostered player per position of each league whose rosters are known.
 SELECT DISTINCT ON (league_id, position)
     league_id, gsis_id, display_name, position, fantasy_ppg, n_games, replacement_ppg, vor,
     position_rank

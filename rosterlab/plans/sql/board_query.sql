@@ -1,3 +1,4 @@
+-- The 15 most valuable undrafted players of each requested league, with their scores.
 SELECT league_id,
        row_number() OVER (PARTITION BY league_id
                           ORDER BY round(vor, 9) DESC, gsis_id, position)::INT AS list_rank,

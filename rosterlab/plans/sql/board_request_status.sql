@@ -1,3 +1,4 @@
+-- Each board request with its account and the first check that it fails.
 WITH asked AS (
     SELECT *, (SELECT min(user_id) FROM user_accounts a
                WHERE lower(a.username) = lower(r.username)) AS user_id

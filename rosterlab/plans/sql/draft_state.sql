@@ -1,3 +1,4 @@
+-- Who is drafted in each league, and in what order.
 WITH folded AS (
     SELECT league_id, gsis_id, arg_max(action, seq) = 'draft' AS drafted, max(seq) AS last_seq,
            min(seq) FILTER (undrafts_from_here = 0) AS pick_seq

@@ -1,3 +1,4 @@
+-- Each player's rank by a requested league's values against their rank in the market.
 SELECT league_id, gsis_id, display_name, position, vor, avg_pick,
        row_number() OVER (PARTITION BY league_id ORDER BY overall_rank)::INT AS value_rank,
        row_number() OVER (PARTITION BY league_id

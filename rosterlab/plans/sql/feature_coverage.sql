@@ -1,3 +1,4 @@
+-- How many of a season's players the crosswalk and the snap counts reach.
 SELECT y.season::INT AS season, count(gsis_id) AS n_rows, count(pfr_id) AS n_with_pfr_id,
        count(offensive_snap_share) AS n_with_snap_share,
        CASE WHEN n_with_pfr_id = 0 THEN 'error'

@@ -1,3 +1,4 @@
+-- Replacement levels after the best non-starters fill FLEX and then SUPER_FLEX slots.
 WITH pools AS (
     SELECT league_id, position, gsis_id, fantasy_ppg,
            row_number() OVER (PARTITION BY league_id, position

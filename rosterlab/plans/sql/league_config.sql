@@ -1,3 +1,4 @@
+-- The usable leagues with their starters per position.
 SELECT league_id, name AS league_name, season, total_rosters AS league_size,
        len([s FOR s IN roster_positions IF s = 'QB'])::INT AS qb_starters,
        len([s FOR s IN roster_positions IF s = 'RB'])::INT AS rb_starters,

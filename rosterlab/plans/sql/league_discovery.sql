@@ -1,3 +1,4 @@
+-- The leagues that requesting accounts reach through shared members, with the fewest hops.
 WITH RECURSIVE found (league_id, hops) USING KEY (league_id) AS (
     SELECT DISTINCT league_id, 1
     FROM memberships

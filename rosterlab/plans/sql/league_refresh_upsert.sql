@@ -1,3 +1,4 @@
+-- Each league as its newest valid answer has it, or else as the snapshot does.
 WITH fetched AS (SELECT * FROM latest_answers WHERE endpoint = 'league')
 SELECT league_id, j ->> 'name' AS name, j ->> 'season' AS season, j ->> 'sport' AS sport,
        try_cast(j ->> 'total_rosters' AS INT) AS total_rosters,

@@ -1,3 +1,4 @@
+-- The features of the rows to be scored, in units of the training rows.
 WITH scaled AS (
     SELECT league_id, position,
            unnest(['previous_season_vor', 'td_per_game', 'yox', 'offensive_snap_share',

@@ -1,3 +1,4 @@
+-- The last season's feature rows with their value in each requested league.
 SELECT c.league_id, f.gsis_id, f.display_name, f.position, pfr_id, draft_year, f.n_games,
        vor AS previous_season_vor, td_per_game, yox, offensive_snap_share, efficiency,
        replacement_ppg

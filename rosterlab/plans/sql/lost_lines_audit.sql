@@ -1,3 +1,4 @@
+-- What becomes of the weekly lines of each season.
 WITH fates AS (
     SELECT season, player_id, copies,
            CASE WHEN season_type != 'REG' THEN 'not_regular'

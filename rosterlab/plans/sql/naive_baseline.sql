@@ -1,3 +1,4 @@
+-- The held-out scores of always predicting the training boom rate.
 WITH rates AS (
     SELECT league_id, position, count(*) AS n_train, avg(boom) AS boom_rate,
            least(greatest(boom_rate, pow(2, -52)), 1 - pow(2, -52)) AS p

@@ -1,3 +1,4 @@
+-- Each typed name with its one match, or its candidates.
 SELECT league_id, search_text,
        CASE count(m.gsis_id) WHEN 0 THEN 'no_match' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END
            AS status,

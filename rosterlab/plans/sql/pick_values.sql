@@ -1,3 +1,4 @@
+-- Each pick's value, and the best player not taken before it.
 WITH picks AS (SELECT * FROM draft_state JOIN league_config USING (league_id) WHERE drafted),
 fates AS (
     SELECT league_id, gsis_id, vor, overall_rank, pick_number AS went_at

@@ -1,3 +1,4 @@
+-- The board row that each player command asks for.
 SELECT session_id, seq, gsis_id, position_rank, display_name, b.position, vor, ex_value, boom_prob,
        bust_prob, n_games, last_seq IS NOT NULL AS drafted
 FROM judged_commands

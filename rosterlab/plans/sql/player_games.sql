@@ -1,3 +1,4 @@
+-- Regular-season lines with their player's metadata and the derived statistics.
 SELECT i.gsis_id, sleeper_id, w.team, w.position, age, height, weight, display_name, i.draft_year,
        pfr_id, rookie_season, w.* EXCLUDE (player_id, season_type, position, team, loaded_at),
        attempts - completions AS passing_inc,

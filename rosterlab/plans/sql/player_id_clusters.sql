@@ -1,3 +1,4 @@
+-- The crosswalk rows that each player reaches through shared ids.
 WITH RECURSIVE numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM player_ids),
 links AS (
     SELECT a.n, b.n AS other FROM numbered a JOIN numbered b USING (gsis_id)

@@ -1,3 +1,4 @@
+-- Rushing and receiving lines added up from the plays, compared with the corrected feed.
 WITH rebuilt AS (
     SELECT if(play_type = 'run', rusher_player_id, receiver_player_id) AS player_id, season, week,
            posteam AS team,

@@ -1,3 +1,4 @@
+-- The points that each paid rule awards, per league, season and position.
 WITH scored AS (
     SELECT league_id, season, position, amounts, unnest(paid) AS p
     FROM game_amounts JOIN league_weights

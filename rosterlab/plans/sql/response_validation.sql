@@ -1,3 +1,4 @@
+-- The first check that each raw answer fails.
 WITH parsed AS (
     SELECT *, try_cast(body AS JSON) AS j, json_extract(j, '$[*]') AS items FROM api_responses
 )

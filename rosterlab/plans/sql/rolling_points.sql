@@ -1,3 +1,4 @@
+-- Each week's mean points and their four-week average.
 SELECT league_id, gsis_id, season, week, round(mean, 9) AS week_points,
        (count(mean) OVER recent)::INT AS n_weeks, round(avg(mean) OVER recent, 9) AS rolling_avg
 FROM (SELECT league_id, gsis_id, season, week, avg(fantasy_points) AS mean

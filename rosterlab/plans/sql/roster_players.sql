@@ -1,3 +1,4 @@
+-- The entries of each league's newest valid rosters.
 WITH rosters AS (
     SELECT league_id, (r ->> 'roster_id')::BIGINT AS roster_id, r ->> 'owner_id' AS owner_id,
            coalesce((r -> 'players')::VARCHAR[], []) AS entries

@@ -1,3 +1,4 @@
+-- The best starting line-up of each roster.
 WITH valued AS (
     SELECT DISTINCT ON (league_id, roster_id, gsis_id) *
     FROM rostered_players LEFT JOIN all_boards USING (league_id, gsis_id)

@@ -1,3 +1,4 @@
+-- The rows to be scored, with the probability that their league's model gives them.
 SELECT f.* EXCLUDE (n_games),
        1 / (1 + exp(-(intercept
            + coef_previous_season_vor * (previous_season_vor - means[1]) / scales[1]

@@ -1,3 +1,4 @@
+-- The distinct sets of scoring weights, and the leagues and formats that use each.
 WITH systems AS (
     SELECT league_id, list(weight ORDER BY rule) AS weights,
            count_if(weight != 0)::INT AS n_live_rules,

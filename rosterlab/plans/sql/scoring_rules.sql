@@ -1,3 +1,4 @@
+-- The weight of every known rule in every usable league.
 WITH known AS (
     SELECT league_id, true AS scores, unnest([
         'pass_yd', 'pass_td', 'pass_int', 'pass_2pt', 'pass_att', 'pass_cmp', 'pass_fd', 'pass_inc',

@@ -1,3 +1,4 @@
+-- The league-independent features of each player's history seasons.
 SELECT t.season, gsis_id, display_name, position, pfr_id, draft_year, n_games,
        total_tds / n_games AS td_per_game,
        t.season - coalesce(draft_year, rookie_season) AS yox,

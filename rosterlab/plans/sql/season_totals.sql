@@ -1,3 +1,4 @@
+-- Each player's games summed by season, position and crosswalk variant.
 SELECT season, gsis_id, display_name, position, pfr_id, draft_year, rookie_season,
        count(*) AS n_games,
        coalesce(sum(passing_tds + rushing_tds + receiving_tds), 0)::BIGINT AS total_tds,

@@ -1,3 +1,4 @@
+-- The players that each valid board command lists.
 SELECT session_id, seq,
        row_number() OVER (
            PARTITION BY session_id, seq

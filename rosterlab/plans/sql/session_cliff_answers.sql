@@ -1,3 +1,4 @@
+-- The cliffs among the players left at each cliffs command.
 WITH drops AS (
     SELECT session_id, seq, b.position, league_size, display_name, row_number() OVER down AS place,
            (vor - lead(vor) OVER down)::DECIMAL(28, 9) AS gap,

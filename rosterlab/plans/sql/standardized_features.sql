@@ -1,3 +1,4 @@
+-- The examples' features, scaled by the training rows.
 SELECT league_id, season_n, gsis_id, position, pfr_id, draft_year, is_test,
        round((previous_season_vor - means[1]) / scales[1], 9) AS z_previous_season_vor,
        round((td_per_game - means[2]) / scales[2], 9) AS z_td_per_game,

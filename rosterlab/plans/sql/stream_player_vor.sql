@@ -1 +1,2 @@
+-- The values once all lines have arrived.
 SELECT * FROM historical_vor

@@ -1 +1,2 @@
+-- The features once both feeds have arrived.
 SELECT * FROM season_features

@@ -1,3 +1,4 @@
+-- The 20 best modelled players of each requested league by expected value.
 SELECT league_id,
        row_number() OVER (PARTITION BY league_id
                           ORDER BY ex_value DESC NULLS LAST, gsis_id, position)::INT AS list_rank,

@@ -1,3 +1,4 @@
+-- How the 20 held-out players that each upside weight favours did a season later.
 WITH candidates AS (
     SELECT h.*, replacement_ppg, vor_n1, unnest([0, 15, 30, 60, 100]) AS weight_pct
     FROM held_out_predictions h

@@ -1,5 +1,7 @@
 """The command line, through a draft night: build the boards, then use what was saved."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlab import plans
@@ -38,6 +40,21 @@ def test_build_then_answer_and_score_from_the_saved_output(spark, tmp_path, capl
         assert_same_rows(exported.collect(), rows_of(expected.table(job)))
 
 
+def test_moving_the_data_and_the_settings_ten_years_on_gives_the_same_boards(spark, tmp_path):
+    expected = Expected(awkward_data.write(tmp_path))
+    wanted = rows_of(expected.table("draft_board_build"))
+    for name in ("weekly_stats", "snap_counts", "player_ids", "players"):
+        rows = pq.read_table(tmp_path / f"{name}.parquet")
+        for place, column in enumerate(rows.column_names):
+            if column in ("season", "draft_year", "rookie_season", "last_season"):
+                rows = rows.set_column(place, column, pc.add(rows[column], 10))
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    later = ["--season", "2035", "--holdout-season", "2034", "--history", *range(2029, 2036)]
+    main(["draft_board_build", str(tmp_path), "--export", f"{tmp_path}/boards", *map(str, later)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/boards").collect(), wanted)
+
+
 def test_bad_settings_are_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["training_table", "anywhere", "--history", "2024", "2025", "2026"])
