@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.text import grams, search_text
 from rosterlab.operators.ranking import first
-from rosterlab.sources.scratch import materialize, materialize_as_table
+from rosterlab.sources.scratch import materialize
 
 SEARCH_KEY = ("league_id", "search_text")
 
@@ -34,14 +34,15 @@ def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
     text_grams = texts.selectExpr("*", f"array_max({widths('search_text')}) AS width").selectExpr(
         "search_text", f"explode({grams('search_text', 'width')}) AS gram"
     )
-    name_grams = materialize_as_table(
+    name_grams = materialize(
         names.selectExpr("name", f"explode({widths('name')}) AS width")
         .selectExpr("name", f"explode({grams('name', 'width')}) AS gram")
         .join(text_grams.select("gram").distinct(), "gram", "left_semi")
     )
     counted = text_grams.join(name_grams.groupBy("gram").count(), "gram", "left")
     rarest = first(counted, ["search_text"], ["count", "gram"])
-    candidates = rarest.join(name_grams, "gram")
+    # Spark does not count exploded rows in its size estimates, and might broadcast these.
+    candidates = rarest.join(name_grams.hint("merge"), "gram")
     return candidates.where("contains(name, search_text)").select("search_text", "name")
 
 

@@ -44,8 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """`materialize` as a written table, whose true size Spark then plans with.
 
-    A checkpoint inherits the size estimate of its plan. That is far too low after an explode. In
-    a loop of joins it is squared at every step, until the number is so long that planning stalls.
+    A checkpoint inherits the size estimate of its plan. In a loop of joins that estimate is
+    squared at every step, until the number is so long that planning stalls.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"

@@ -114,33 +114,45 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, for frequent small changes.
 
-    An upsert writes only its own rows, and the newest row of a key wins on reading. Every
-    `compact_after` upserts the table is rewritten as one piece, which keeps reading cheap.
+    An upsert writes only its own rows, and the newest row of a key wins on reading. Whenever
+    `fan_in` pieces of the same age have gathered they are merged into one. So the number of pieces,
+    and of times that a row is rewritten, grows only with the logarithm of the number of upserts.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fan_in: int = 8) -> None:
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         super().__init__(spark, path)
         self._key = key
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, at most one per key, and return them as stored."""
-        live = self._manifest()[0] if self.exists() else []
         version = self._write(rows)
-        self._publish([*live, version], rows.schema)
-        if len(live) >= self._compact_after:
-            self.replace(self.read())
-        return self._load([version], rows.schema).drop(_VERSION)
+        live = [*(self._manifest()[0] if self.exists() else []), version]
+        # Pieces merge as the digits of the upsert's number carry, in base `fan_in`.
+        number, n_due = self._n_seen + 1, 1
+        while number % self._fan_in == 0:
+            number, n_due = number // self._fan_in, n_due + self._fan_in - 1
+        if n_due > 1:
+            live[-n_due:] = [self._write(self._newest(live[-n_due:], rows.schema))]
+        self._publish(live, rows.schema)
+        return self._newest([version], rows.schema)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match `matching`, a table of some key columns."""
-        live, schema = self._manifest()
-        rows = self._load(live, schema)
+        """The current rows, or only those that match `matching`, a table of some key columns.
+
+        If `matching` is marked for broadcast, the other rows are never shuffled.
+        """
+        return self._newest(*self._manifest(), matching)
+
+    def _newest(
+        self, parts: list[str], schema: StructType, matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._load(parts, schema)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(live) > 1:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(parts) > 1:
             newest_first = f"PARTITION BY {', '.join(self._key)} ORDER BY {_VERSION} DESC"
             rows = rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
             rows = rows.where("_age = 1")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.operators import drafts
 from rosterlab.operators.boards import CLIFF_COLUMNS, find_cliffs
+from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import top
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
 from rosterlab.settings import Settings
@@ -57,8 +58,8 @@ class LiveBoards(StreamJob):
     def apply(self, changes: DataFrame) -> None:
         stored = self._state.upsert(changes)
         due = stored if self.table.exists() else self._valuation.levels
-        leagues = materialize(due.select("league_id").distinct())
-        drafted = self._state.read(leagues).where("drafted").select(*drafts.PICK_KEY)
+        leagues = Dimension(due.select("league_id").distinct())
+        drafted = self._state.read(leagues.hinted).where("drafted").select(*drafts.PICK_KEY)
         self.table.upsert(self._boards_and_cliffs(leagues, drafted))
 
     def result(self) -> DataFrame:
@@ -68,9 +69,9 @@ class LiveBoards(StreamJob):
         """The published cliffs among each league's available players."""
         return self.table.read().selectExpr("league_id", "inline(cliffs)")
 
-    def _boards_and_cliffs(self, leagues: DataFrame, drafted: DataFrame) -> DataFrame:
+    def _boards_and_cliffs(self, leagues: Dimension, drafted: DataFrame) -> DataFrame:
         size, depth = self._settings.board_size, self._settings.cliff_depth
-        left = materialize(self._valuation.best_left(drafted, max(size, depth), leagues))
+        left = materialize(self._valuation.best_left(drafted, max(size, depth), leagues.hinted))
         board = top(left, ["league_id"], BOARD_ORDER, size, "list_rank")
         cliffs = find_cliffs(
             left.where(f"available_rank <= {depth}"),
@@ -78,9 +79,9 @@ class LiveBoards(StreamJob):
             "available_rank",
             "vor",
         )
-        return leagues.join(_per_league(board, _BOARD_ENTRY, "board"), "league_id", "left").join(
-            _per_league(cliffs, ", ".join(CLIFF_COLUMNS), "cliffs"), "league_id", "left"
-        )
+        boards = _per_league(board, _BOARD_ENTRY, "board")
+        drops = _per_league(cliffs, ", ".join(CLIFF_COLUMNS), "cliffs")
+        return leagues.rows.join(boards, "league_id", "left").join(drops, "league_id", "left")
 
 
 def _per_league(short_lists: DataFrame, fields: str, name: str) -> DataFrame:

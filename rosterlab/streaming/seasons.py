@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterlab.operators import features, scoring
+from rosterlab.operators.joins import Dimension
 from rosterlab.operators.leagues import rule_sets, starter_slots
 from rosterlab.operators.scoring import SEASON_SPAN
 from rosterlab.operators.valuation import VALUE_COLUMNS, Valuation
@@ -80,9 +81,10 @@ class SeasonFeatures(StreamJob):
         stored = self._sums.upsert(changes)
         new_lines = stored.where("gsis_id IS NOT NULL").select("season", "gsis_id")
         new_snaps = stored.select(*features.SNAP_KEY).join(self._variants, "pfr_id")
-        touched = new_lines.unionByName(new_snaps.select(new_lines.columns))
+        touched = Dimension(new_lines.unionByName(new_snaps.select(new_lines.columns)).distinct())
 
-        usage = self._sums.read(touched).drop("pfr_id")
-        totals = materialize(features.totals_from(usage, self._variants))
-        shares = features.shares_from(self._sums.read(totals.select(*features.SNAP_KEY)))
-        self.table.upsert(features.features_from(totals, shares))
+        usage = self._sums.read(touched.hinted).drop("pfr_id")
+        variants = self._variants.join(touched.hinted, "gsis_id", "left_semi")
+        totals = Dimension(features.totals_from(usage, variants))
+        shares = features.shares_from(self._sums.read(totals.hinted.select(*features.SNAP_KEY)))
+        self.table.upsert(features.features_from(totals.rows, shares))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterlab.functions.text import quoted
+from rosterlab.operators.joins import Dimension
 from rosterlab.operators.sessions import (
     EXIT_COMMANDS,
     PICK_COMMANDS,
@@ -31,8 +32,8 @@ class SessionPicks(StreamJob):
         self._board = board
 
     def apply(self, changes: DataFrame) -> None:
-        touched = self._commands.upsert(changes.distinct()).select(*SESSION)
-        typed = typed_commands(self._commands.read(touched))
+        touched = Dimension(self._commands.upsert(changes.distinct()).select(*SESSION).distinct())
+        typed = typed_commands(self._commands.read(touched.hinted))
         self.table.upsert(final_picks(check_commands(typed, self._board)))
 
     def result(self) -> DataFrame:

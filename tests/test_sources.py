@@ -93,13 +93,14 @@ def test_replacing_a_table_disturbs_no_reader_and_no_other_file(spark, tmp_path)
 
 
 def test_the_newest_upsert_wins_across_compactions(spark, tmp_path):
-    state = {}
-    for number, keys in enumerate((["a", None], ["a", "b"], [None], [], ["b"])):
-        table = KeyedTable(spark, str(tmp_path), ["k"], compact_after=2)
+    state, n_pieces = {}, []
+    for number, keys in enumerate((["a", None, "c"], ["a", "b"], [None], [], ["b"], ["b"], ["a"])):
+        table = KeyedTable(spark, str(tmp_path), ["k"], fan_in=2)
         table.upsert(frame(spark, "k STRING, v INT", [(key, number) for key in keys]))
         state.update(dict.fromkeys(keys, number))
         assert dict(values(table.read())) == state
-        assert len(table.live_folders()) <= 2
+        n_pieces.append(len(table.live_folders()))
+    assert n_pieces == [1, 1, 2, 1, 2, 2, 3]
 
 
 def test_deliveries_merge_alike_in_any_order_and_twice(spark, tmp_path):
