@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from rosterlab.session import max_broadcast_bytes, max_task_rows
-from rosterlab.sources.files import reads_little
+from rosterlab.session import max_broadcast_bytes, max_task_rows, shuffle_partitions
+from rosterlab.sources.files import input_bytes
 from rosterlab.sources.scratch import materialize
 
+_MEGABYTE = 1024 * 1024
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
 
 
@@ -46,11 +47,20 @@ def lookup(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inn
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every core a share of a small input, before a join multiplies its rows.
 
-    An input of a file or a megabyte per core is split by its scan, and is left as it is.
+    An input of a megabyte per core or more is split by its scan, and is left as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = reads_little(rows, n_files=n_cores, n_bytes=n_cores * 1024 * 1024)
-    return rows.repartition(n_cores, *by) if is_small else rows
+    return rows.repartition(n_cores, *by) if 0 < input_bytes(rows) < n_cores * _MEGABYTE else rows
+
+
+def fan_out_width(rows: DataFrame) -> int:
+    """How many partitions to give rows that a join will multiply, which their size does not show.
+
+    That is the session's shuffle width, or less for an input of fewer megabytes than that.
+    """
+    spark = rows.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _MEGABYTE)
+    return min(shuffle_partitions(spark), enough)
 
 
 def row_bytes(rows: DataFrame) -> str:

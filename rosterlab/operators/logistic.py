@@ -127,13 +127,12 @@ def _fit_across_tasks(rows: DataFrame, groups: DataFrame, features: Sequence[str
         halved = tried.where("NOT downhill").selectExpr(
             *keys, "zip_with(trial, best, (t, b) -> (t + b) / 2) AS trial", "best", "lowest"
         )
-        n_active, active = active.n_rows, Dimension(
-            advanced.where("NOT done").drop("done").unionByName(halved)
-        )
-        if active.n_rows < n_active:
+        remaining = Dimension(advanced.where("NOT done").drop("done").unionByName(halved))
+        if remaining.n_rows < active.n_rows:
             converged.append(advanced.where("done").selectExpr(*keys, "trial AS parameters"))
-        if active.n_rows == 0:
+        if remaining.n_rows == 0:
             return reduce(DataFrame.unionByName, converged)
+        active = remaining
     raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
 
 

@@ -15,9 +15,8 @@ from rosterlab.functions.numbers import nine_decimals
 from rosterlab.functions.rules import MILLION, SCORING_RULES
 from rosterlab.functions.text import quoted
 from rosterlab.operators.games import WAS_ACTIVE, regular_lines
-from rosterlab.operators.joins import Dimension, lookup, spread
+from rosterlab.operators.joins import Dimension, fan_out_width, lookup, spread
 from rosterlab.operators.players import at_valued_positions
-from rosterlab.session import shuffle_partitions
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.scratch import materialize
 
@@ -54,7 +53,9 @@ def score_games(games: DataFrame, weights: Dimension, keep: Sequence[str] = GAME
     """
     columns = set(games.columns)
     statistics = {rule: name if name in columns else "0" for rule, name in SCORING_RULES.items()}
-    scored = _score(spread(game_amounts(games, statistics, keep), keep), weights)
+    # Without the one-row generator Spark would work out the amounts again for every league.
+    amounts = game_amounts(games, statistics, keep).selectExpr("inline(array(struct(*)))")
+    scored = _score(spread(amounts, keep), weights)
     return scored.selectExpr("*", f"micropoints / {MILLION} AS fantasy_points")
 
 
@@ -77,10 +78,10 @@ def of_active_players(sums: DataFrame, copies: DataFrame, span: Sequence[str]) -
 
     `is_whole` marks a sum that is the only one of its span, as nearly all are.
     """
-    # The width is fixed because scoring multiplies these rows, which their size does not show.
-    by_player = sums.repartition(shuffle_partitions(sums.sparkSession), "gsis_id")
+    width = fan_out_width(sums)
     return materialize(
-        by_player.join(copies.hint("merge"), "gsis_id")
+        sums.repartition(width, "gsis_id")
+        .join(copies.repartition(width, "gsis_id").hint("merge"), "gsis_id")
         .where(WAS_ACTIVE)
         .selectExpr(
             *sum_key(span),

@@ -85,12 +85,14 @@ def _free_spans(lists: Dimension, moves: DataFrame, keys: list[str], bound: int)
 
 
 def _blocks(spans: DataFrame) -> DataFrame:
-    """Cover each span with the fewest aligned blocks: at most one per level at either end."""
+    """Cover each span with the fewest aligned blocks: at most one per level at either end.
+
+    Block b of a level holds the moments t with t >> level = b. `low` and `high` are the first and
+    last block inside the span, and each is used unless the block above it is inside too.
+    """
     return (
         spans.selectExpr("*", "explode(sequence(0, n_bits)) AS level")
-        .selectExpr(
-            "*", "-shiftright(-start, level) AS low", "shiftright(stop, level) - 1 AS high"
-        )
+        .selectExpr("*", "-shiftright(-start, level) AS low", "shiftright(stop, level) - 1 AS high")
         .where("low <= high")
         .selectExpr(
             "*", "stack(2, IF(low % 2 = 1, low, NULL), IF(high % 2 = 0, high, NULL)) AS block"

@@ -1,18 +1,15 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def reads_little(rows: DataFrame, n_files: int, n_bytes: int) -> bool:
-    """Whether `rows` come from files, fewer than `n_files` and smaller than `n_bytes` in all."""
-    paths = rows._jdf.inputFiles()
-    if not 0 < len(paths) < n_files:
-        return False
-    located = (unquote(path).rpartition("/") for path in paths)
-    return sum(Folder(rows.sparkSession, at).size_of(name) for at, _, name in located) < n_bytes
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from, which Spark knows without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation")
 
 
 class Folder:
@@ -35,10 +32,6 @@ class Folder:
         """Whether that name is a single file."""
         return self._system.getFileStatus(self._hadoop_path(self / name)).isFile()
 
-    def size_of(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._hadoop_path(self / name)).getLen()
-
     def names(self) -> list[str]:
         """The names of the folder's direct entries."""
         entries = self._system.listStatus(self._hadoop_path(self.path))

@@ -23,7 +23,11 @@ def examples() -> pd.DataFrame:
         rows = pd.DataFrame(rng.normal(5, 3, (n, 5)), columns=FEATURES)
         return rows.assign(league_id=league_id, boom=boomed, is_test=np.arange(n) % 5 == 4)
 
+    # With these heavy tails a full Newton step goes uphill and has to be halved.
+    wild = pd.DataFrame(np.random.default_rng(1448).standard_cauchy((5000, 5)), columns=FEATURES)
+    extreme = wild.previous_season_vor.abs().rank(ascending=False) <= 3
     groups = [
+        wild.assign(league_id="overshoots", boom=extreme, is_test=False),
         group("noisy", 200, lambda rows: rows.yox + rng.normal(0, 4, 200) > 7),
         group("separable", 60, lambda rows: rows.efficiency > 5),
         group("one boom", 80, np.arange(80) == 0).assign(yox=3.0),
@@ -38,7 +42,7 @@ def test_models_reach_the_optimum_and_bad_groups_stop_nothing(any_spark):
     rows = any_spark.createDataFrame(examples())
     models = boom.BoomModels(rows)
     fitted = values(models.fitted.rows, *boom.MODEL_KEY, "n_train", *boom.COEFFICIENTS)
-    assert len(fitted) == 4
+    assert len(fitted) == 5
     assert_same_rows(fitted, brute_force.boom_models(examples()), tolerance=1e-8)
     assert values(models.untrained(rows.select(*boom.MODEL_KEY).distinct())) == [
         ("held out", "RB", "no_training_rows"),
