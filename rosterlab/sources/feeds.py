@@ -42,12 +42,14 @@ class Feeds:
         rows, known = self._load(name, mergeSchema="true"), FEEDS[name]
         return rows.withColumns({c: rows[c].cast(known[c]) for c in rows.columns if c in known})
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream with its fixed schema, which picks up files as they are added."""
+    def stream(self, name: str, files_per_batch: int = 2000) -> DataFrame:
+        """The table as a stream with its fixed schema, which picks up files as they are added.
+
+        A long backlog is read in several batches, so a stop costs only the one in progress.
+        """
         kind = self._format(name)
         reader = self.spark.readStream.format(kind).options(**_FORMATS[kind])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # CSV is read by place, so its header gives the layout; other formats are read by name.
         reader = reader.schema(self._open(name).schema if kind == "csv" else ddl(FEEDS[name]))
         entry = f"{name}.{kind}"

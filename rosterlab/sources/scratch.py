@@ -38,7 +38,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # New column identities let the result be joined back to what it was computed from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from rosterlab.operators import graph, ranking
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.timeline import first_free_places
+from rosterlab.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.tables import frame, values
 
 
@@ -49,16 +50,30 @@ def test_a_salted_join_equals_a_plain_one(cramped, how):
     assert values(lookup(facts, other, ["k"], how)) == values(facts.join(other, "k", how))
 
 
-def test_a_hot_key_is_joined_in_many_tasks(cramped):
-    session = cramped.newSession()
-    for key, value in {**cramped.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
-        if key.startswith("spark.rosterlab") or session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    joined = lookup(session.range(4000).selectExpr("0L AS id", "id AS a"), session.range(5), ["id"])
+@pytest.fixture
+def not_adaptive(spark):
+    """A session that neither merges small partitions nor splits skewed ones by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_a_hot_key_is_joined_in_many_tasks(not_adaptive):
+    not_adaptive.conf.set(MAX_TASK_ROWS, "20")
+    not_adaptive.conf.set(MAX_BROADCAST_BYTES, "-1")
+    facts = not_adaptive.range(4000).selectExpr("IF(id < 5, id, 0) AS id", "id AS a")
+    joined = lookup(facts, not_adaptive.range(5), ["id"])
     per_task = values(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
     assert max(n for _, n in per_task) < 4000 / 4
 
 
+def test_a_table_joins_to_its_own_summary(not_adaptive):
+    facts = not_adaptive.range(6).selectExpr("id % 2 AS k", "id")
+    joined = lookup(facts, facts.groupBy("k").count(), ["k"], "left")
+    assert values(joined, "id", "count") == [(n, 3) for n in range(6)]
+
+
 def test_broadcasting_goes_by_measured_bytes(spark):
     assert Dimension(spark.range(100).selectExpr("repeat('x', 10) AS text")).is_small
     assert not Dimension(spark.range(100).selectExpr("repeat(id, 400000) AS text")).is_small

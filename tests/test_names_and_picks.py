@@ -58,6 +58,7 @@ def test_a_pick_is_the_first_draft_after_the_last_undraft(spark):
 
 
 def test_a_bad_command_does_not_stop_its_session(spark, board):
+    # Made-up commands, each with its outcome, player and number drafted.
     script = [
         (("Drafted", "stone"), ("ok", "p0", 1)),
         (("drafted", "a.j"), ("ok", "p0", 1)),

@@ -126,6 +126,7 @@ def board_rows(league_id, names):
 
 
 def test_boards_load_back_exactly_as_saved(spark, tmp_path):
+    # Made-up names that are hard on a CSV file.
     names = [None, "", " ", " a ", '"', '""', 'a "b", c', "\\", '\\"', "\\N", "null", "#", "🏈 é"]
     names += ["a\nb", "a\r\nb", "\r", "a\rb", "\n", "\t", "\0", "\ufeffa", "x" * 70_000]
     rows = [row for league_id in ("007", "", "#a/b=c %") for row in board_rows(league_id, names)]
