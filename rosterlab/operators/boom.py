@@ -79,10 +79,8 @@ def rows_to_score(features: DataFrame, valuation: Valuation, season: int) -> Dat
     """Every feature row of `season` for every league, with the player's value there if any."""
     in_season = f"season = {season}"
     leagues = valuation.levels.where(in_season).select("season", "league_id").distinct()
-    values = (
-        valuation.boards()
-        .where(in_season)
-        .selectExpr(*BOARD_KEY, "vor AS previous_season_vor", "replacement_ppg")
+    values = valuation.boards(valuation.pools.where(in_season)).selectExpr(
+        *BOARD_KEY, "vor AS previous_season_vor", "replacement_ppg"
     )
     per_league = lookup(features.where(in_season), leagues, ["season"])
     return per_league.join(values, list(BOARD_KEY), "left")

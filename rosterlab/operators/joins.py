@@ -78,7 +78,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
     The rows of a heavy key are dealt into parts on both sides, and each pair of parts meets in
     its own task. Other keys are neither split nor copied. Only an inner join splits the right
-    side, because the other kinds must see all partners of a row together.
+    side, because the other kinds must see all partners of a row together. Spark does not
+    push filters below the salt, so filter before this join.
     """
     limit = max_task_rows(left.sparkSession)
     key = f"xxhash64({', '.join(on)}) AS _key"

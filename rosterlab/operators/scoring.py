@@ -188,15 +188,12 @@ def _mean_points(sums: DataFrame, weights: Dimension, keys: Sequence[str]) -> Da
     Only spans that were summed in several parts are shuffled again after the rows multiply.
     """
     n_scored = f"IF({rules.all_known(SCORING_RULES)}, n_lines, 0) AS n_scored"
-    scored = _score(sums, weights).selectExpr(*keys, "micropoints", n_scored, "is_whole")
-    from_parts = (
-        scored.where("NOT is_whole")
-        .groupBy(*keys)
-        .agg(F.expr("sum(micropoints) AS micropoints"), F.expr("sum(n_scored) AS n_scored"))
+    whole, parts = (
+        _score(sums.where(kind), weights).selectExpr(*keys, "micropoints", n_scored)
+        for kind in ("is_whole", "NOT is_whole")
     )
-    return (
-        scored.where("is_whole")
-        .drop("is_whole")
-        .unionByName(from_parts)
-        .selectExpr(*keys, "n_scored", f"try_divide(micropoints, n_scored * {MILLION}) AS points")
+    rejoined = parts.groupBy(*keys).agg(
+        F.expr("sum(micropoints) AS micropoints"), F.expr("sum(n_scored) AS n_scored")
     )
+    mean = f"try_divide(micropoints, n_scored * {MILLION}) AS points"
+    return whole.unionByName(rejoined).selectExpr(*keys, "n_scored", mean)

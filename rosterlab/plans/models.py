@@ -47,7 +47,9 @@ def boom_models_all_leagues(
     stand_ins = Dimension(slots.groupBy(*alike).agg(F.expr("min(member_id) AS league_id")))
 
     levels = stand_ins.join_to(modelling.valuation.priced_levels, MODEL_KEY, "left_semi")
-    shared = boom.BoomModels(modelling.candidates_for(levels).where(training.HAS_ALL_FEATURES))
+    pools = modelling.at_modelled_positions(modelling.valuation.pools)
+    candidates = modelling.candidates_for(pools, levels)
+    shared = boom.BoomModels(candidates.where(training.HAS_ALL_FEATURES))
     members = stand_ins.join_to(slots, alike).select("member_id", *MODEL_KEY)
     own_id = ["member_id AS league_id", "* EXCEPT (member_id, league_id)"]
     models = shared.fitted.join_to(members, MODEL_KEY).selectExpr(*own_id)

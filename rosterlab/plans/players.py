@@ -6,7 +6,7 @@ from rosterlab.operators import games, players, plays
 from rosterlab.plans.ingest import roster_players
 from rosterlab.plans.run import Run
 from rosterlab.settings import DEFAULTS, Seasons, Settings
-from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.feeds import Feeds, in_seasons
 
 
 def player_metadata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,14 +37,15 @@ def player_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_games(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
     """The regular-season games of `seasons`, with player metadata and derived statistics."""
-    return Run(spark, data_dir, DEFAULTS).games(seasons)
+    run = Run(spark, data_dir, DEFAULTS)
+    return run.games(in_seasons(run.feeds["weekly_stats"], seasons))
 
 
 def rostered_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every player who is on some league's roster."""
     run = Run(spark, data_dir, DEFAULTS)
     rostered = players.on_rosters(roster_players(spark, data_dir), run.feeds["player_ids"], keys=[])
-    return run.games(only=rostered)
+    return run.games(run.feeds["weekly_stats"], only=rostered)
 
 
 def lost_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:

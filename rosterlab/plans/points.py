@@ -20,7 +20,7 @@ def _sums_and_weights(run: Run, span: Sequence[str], lines: DataFrame) -> list:
 def game_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every game at a valued position for each requested league."""
     run = Run(spark, data_dir, settings)
-    scored = scoring.score_games(*side_by_side(spark, run.games, run.league_weights))
+    scored = scoring.score_games(*side_by_side(spark, run.valued_games, run.league_weights))
     return scored.select("league_id", *scoring.GAME_KEY, "fantasy_points")
 
 
@@ -53,7 +53,7 @@ def approx_points_percentiles(
     """Estimate a poor, a typical and a great game per requested league, season and position."""
     run = Run(spark, data_dir, settings)
     leagues = materialize(with_rule_set(run.requested_leagues))
-    scored = scoring.score_games(run.games(), scoring.by_position(rule_sets(leagues)))
+    scored = scoring.score_games(run.valued_games(), scoring.by_position(rule_sets(leagues)))
     return scoring.points_percentiles(scored, leagues)
 
 
@@ -74,4 +74,5 @@ def all_rules_points(
     rules for which no feed has a figure.
     """
     run = Run(spark, data_dir, settings)
-    return plays.score_with_all_rules(run.games(), run.feeds["play_by_play"], run.requested_leagues)
+    games = run.valued_games()
+    return plays.score_with_all_rules(games, run.feeds["play_by_play"], run.requested_leagues)

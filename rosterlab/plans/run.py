@@ -54,12 +54,16 @@ class Run:
         """A table with one `season` per row."""
         return self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(seasons))).alias("season"))
 
-    def games(self, seasons: Seasons = None, only: DataFrame | None = None) -> DataFrame:
-        """The game table of `seasons`, for all players or `only` a table of `gsis_id`."""
+    def games(self, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """The game table of weekly `lines`, for all players or `only` a table of `gsis_id`."""
         known = players.known_players(self.feeds["player_ids"], self.feeds["players"])
         if only is not None:
             known = known.join(only, "gsis_id", "left_semi")
-        return games.game_table(in_seasons(self.feeds["weekly_stats"], seasons), known)
+        return games.game_table(lines, known)
+
+    def valued_games(self) -> DataFrame:
+        """The games of all seasons at the positions that are scored."""
+        return self.games(players.at_valued_positions(self.feeds["weekly_stats"]))
 
     def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
@@ -143,9 +147,9 @@ class Modelling:
         """One level row for each league and position that is meant to get a model."""
         return self.at_modelled_positions(in_seasons(self.valuation.levels, self.settings.season))
 
-    def candidates_for(self, levels: DataFrame) -> DataFrame:
-        """Labelled examples, null features included, for the leagues and positions of `levels`."""
-        pools = in_seasons(self.valuation.pools, self.settings.history)
+    def candidates_for(self, pools: DataFrame, levels: DataFrame) -> DataFrame:
+        """Labelled examples, null features included, from some of the pools and levels."""
+        pools = in_seasons(pools, self.settings.history)
         pairs = training.season_pairs(pools, self.settings.min_training_games)
         with_features = materialize(training.with_features(pairs, self.features))
         return training.label(with_features, levels, self.settings)
@@ -153,7 +157,7 @@ class Modelling:
     @cached_property
     def candidates(self) -> DataFrame:
         """The labelled examples of all the leagues, null features included."""
-        return self.candidates_for(self.valuation.priced_levels)
+        return self.candidates_for(self.valuation.pools, self.valuation.priced_levels)
 
     @property
     def examples(self) -> DataFrame:
