@@ -49,9 +49,9 @@ def build_session(
     return prepare(builder.config(map={**_SESSION_SETTINGS, **(config or {})}).getOrCreate())
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
     """Give any session the SQL settings the jobs rely on, unless its owner has chosen them."""
-    for key, value in _JOB_SETTINGS.items():
+    for key, value in {**_JOB_SETTINGS, **(further or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

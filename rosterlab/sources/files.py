@@ -45,13 +45,27 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all."""
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         staged = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}")
         stream = self._system.create(staged, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(staged, self._hadoop_path(self / name)):
             raise FileExistsError(f"{self / name} was written by another job")
+
+
+class OwnFolder(Folder):
+    """A folder that this run makes under a new random name, and so may also remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._hadoop_path(self.path))
+        self._system.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._system.delete(self._hadoop_path(self.path), True)
+        self._system.cancelDeleteOnExit(self._hadoop_path(self.path))

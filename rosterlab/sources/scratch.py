@@ -1,20 +1,20 @@
 """Intermediate results, kept where they outlive any one executor."""
 
-import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.sources.files import Folder
+from rosterlab.sources.files import Folder, OwnFolder
 
 _CHOOSING_FOLDER = threading.Lock()
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting it lies in the warehouse directory, until the application ends.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -24,9 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not (current or "").startswith(Folder(spark, configured) / ""):
                 context.setCheckpointDir(configured)
         elif current is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlab-"))
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            context.setCheckpointDir(OwnFolder(spark, warehouse, "scratch").path)
         return context.getCheckpointDir()
 
 
@@ -43,12 +42,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """`materialize` as a written table, whose true size Spark then plans with.
+    """`materialize` as a written table, which is removed when the application ends.
 
-    A checkpoint inherits the size estimate of its plan. In a loop of joins that estimate is
-    squared at every step, until the number is so long that planning stalls.
+    Spark prunes a table's columns and plans with its true size. A checkpoint inherits the size
+    estimate of its plan, which a loop of joins squares at every step until planning stalls.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace(rows.sparkSession).store(rows)
+
+
+class Workspace:
+    """The tables between the steps of a long job.
+
+    As a context manager it has Spark drop each step's shuffle files once the step is stored, and
+    removes the tables at the end. The job's disk use is then that of its largest step.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        self._drop_shuffles = self.spark.conf.get(_DROP_SHUFFLES)
+        self.spark.conf.set(_DROP_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.conf.set(_DROP_SHUFFLES, self._drop_shuffles)
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to shared storage and return the written table."""
+        folder = OwnFolder(self.spark, shared_folder(self.spark), "table")
+        rows.write.parquet(folder.path, mode="append")
+        table = self.spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()

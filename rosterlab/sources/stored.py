@@ -99,7 +99,7 @@ class StoredTable:
 
     def _publish(self, parts: list[str], schema: StructType) -> None:
         manifest = json.dumps({"folders": parts, "schema": schema.jsonValue()})
-        self._folder.create_text(_manifest_name(self._n_seen + 1), manifest)
+        self._folder.create_file(_manifest_name(self._n_seen + 1), manifest.encode())
 
     def _load(self, parts: list[str], schema: StructType) -> DataFrame:
         versioned = StructType([*schema, StructField(_VERSION, StringType())])
