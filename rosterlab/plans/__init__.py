@@ -1,207 +1,15 @@
-"""The jobs: functions from a Spark session and a data folder to a result."""
+"""The jobs: this package's public functions of a Spark session and a data folder."""
 
-from rosterlab.plans.board import draft_board_build
-from rosterlab.plans.drafts import (
-    approx_pick_ranges,
-    approx_player_reach,
-    available_cliffs,
-    available_players,
-    average_draft_position,
-    draft_state,
-    draft_targets,
-    pick_values,
-)
-from rosterlab.plans.ingest import (
-    league_refresh_upsert,
-    play_by_play_extract,
-    response_validation,
-    roster_players,
-    snap_counts_extract,
-    weekly_stats_extract,
-    weekly_stats_upsert,
-)
-from rosterlab.plans.leagues import (
-    board_request_status,
-    league_config,
-    league_discovery,
-    member_teams,
-    scoring_rule_sets,
-    scoring_rules,
-    unscored_rule_audit,
-    unusable_leagues,
-    user_leagues,
-)
-from rosterlab.plans.models import (
-    boom_calibration,
-    boom_models,
-    boom_models_all_leagues,
-    feature_ablation,
-    live_feature_drift,
-    model_report,
-    model_vs_baseline,
-    naive_baseline,
-    player_snapshots,
-    scored_players,
-    scored_spot_check,
-    top_expected_value,
-    upside_weight_backtest,
-    walk_forward_report,
-)
-from rosterlab.plans.players import (
-    lost_lines_audit,
-    player_games,
-    player_id_clusters,
-    player_identities,
-    player_metadata,
-    plays_vs_weekly_check,
-    positional_ids,
-    rostered_player_history,
-)
-from rosterlab.plans.points import (
-    all_rules_points,
-    approx_points_percentiles,
-    game_points,
-    long_play_points,
-    player_ppg,
-    points_by_rule,
-    rolling_points,
-)
-from rosterlab.plans.sessions import (
-    board_query,
-    draft_session_replay,
-    name_resolution,
-    name_search,
-    player_cards,
-    session_board_answers,
-    session_cliff_answers,
-)
-from rosterlab.plans.streams import (
-    stream_draft_state,
-    stream_live_board,
-    stream_pick_trends,
-    stream_player_vor,
-    stream_season_features,
-    stream_session_state,
-)
-from rosterlab.plans.training import (
-    class_balance,
-    dropped_row_audit,
-    feature_coverage,
-    live_features,
-    season_features,
-    season_totals,
-    season_transitions,
-    snap_share,
-    standardized_features,
-    training_row_counts,
-    training_table,
-    value_persistence,
-)
-from rosterlab.plans.values import (
-    best_free_agents,
-    consensus_values,
-    corrected_board_changes,
-    flex_replacement_levels,
-    historical_vor,
-    player_vor,
-    replacement_levels,
-    roster_values,
-    saved_board_ranks,
-    scarcity_cliffs,
-    top_overall,
-    top_per_position,
-)
+import inspect
+import pkgutil
+from importlib import import_module
 
-__all__ = [
-    "all_rules_points",
-    "approx_pick_ranges",
-    "approx_player_reach",
-    "approx_points_percentiles",
-    "available_cliffs",
-    "available_players",
-    "average_draft_position",
-    "best_free_agents",
-    "board_query",
-    "board_request_status",
-    "boom_calibration",
-    "boom_models",
-    "boom_models_all_leagues",
-    "class_balance",
-    "consensus_values",
-    "corrected_board_changes",
-    "draft_board_build",
-    "draft_session_replay",
-    "draft_state",
-    "draft_targets",
-    "dropped_row_audit",
-    "feature_ablation",
-    "feature_coverage",
-    "flex_replacement_levels",
-    "game_points",
-    "historical_vor",
-    "league_config",
-    "league_discovery",
-    "league_refresh_upsert",
-    "live_feature_drift",
-    "live_features",
-    "long_play_points",
-    "lost_lines_audit",
-    "member_teams",
-    "model_report",
-    "model_vs_baseline",
-    "naive_baseline",
-    "name_resolution",
-    "name_search",
-    "pick_values",
-    "play_by_play_extract",
-    "player_cards",
-    "player_games",
-    "player_id_clusters",
-    "player_identities",
-    "player_metadata",
-    "player_ppg",
-    "player_snapshots",
-    "player_vor",
-    "plays_vs_weekly_check",
-    "points_by_rule",
-    "positional_ids",
-    "replacement_levels",
-    "response_validation",
-    "rolling_points",
-    "roster_players",
-    "roster_values",
-    "rostered_player_history",
-    "saved_board_ranks",
-    "scarcity_cliffs",
-    "scored_players",
-    "scored_spot_check",
-    "scoring_rule_sets",
-    "scoring_rules",
-    "season_features",
-    "season_totals",
-    "season_transitions",
-    "session_board_answers",
-    "session_cliff_answers",
-    "snap_counts_extract",
-    "snap_share",
-    "standardized_features",
-    "stream_draft_state",
-    "stream_live_board",
-    "stream_pick_trends",
-    "stream_player_vor",
-    "stream_season_features",
-    "stream_session_state",
-    "top_expected_value",
-    "top_overall",
-    "top_per_position",
-    "training_row_counts",
-    "training_table",
-    "unscored_rule_audit",
-    "unusable_leagues",
-    "upside_weight_backtest",
-    "user_leagues",
-    "value_persistence",
-    "walk_forward_report",
-    "weekly_stats_extract",
-    "weekly_stats_upsert",
-]
+JOBS = {
+    name: function
+    for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+    if name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
+
+globals().update(JOBS)
+__all__ = sorted(JOBS)
