@@ -33,7 +33,7 @@ def _flag(name: str) -> str:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("data_dir", help="folder with the input tables")
+    command.add_argument("data_dir", nargs="+", help="folders; the first that has a table gives it")
     command.add_argument("--master", default=None, help="Spark master, such as 'local[*]'")
     command.add_argument("--show", type=int, default=30, help="result rows to print")
     command.add_argument("--export", default=None, help="new folder for the result, as Parquet")

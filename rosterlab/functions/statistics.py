@@ -1,5 +1,8 @@
 """The statistics of one game: those the feed delivers and those derived from them."""
 
+import re
+from collections.abc import Collection
+
 # Columns of the weekly feed, in its order.
 RAW_STATISTICS = (
     "passing_yards",
@@ -52,3 +55,9 @@ DERIVED_STATISTICS = {
     "fumbles_lost": "rushing_fumbles_lost + receiving_fumbles_lost + sack_fumbles_lost",
     "opportunities": "targets + carries",
 }
+
+
+def unknown_without(absent: Collection[str]) -> list[str]:
+    """The `absent` raw statistics, and the derived ones that need any of them."""
+    needs = {name: set(re.findall(r"\w+", formula)) for name, formula in DERIVED_STATISTICS.items()}
+    return [*absent, *(name for name, inputs in needs.items() if not inputs.isdisjoint(absent))]

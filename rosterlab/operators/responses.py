@@ -34,6 +34,14 @@ def _scalar(kinds: str) -> _TypeCheck:
     return lambda value: f"coalesce(schema_of_variant({value}) RLIKE '^(VOID|{kinds})', true)"
 
 
+def _whole_number(column_type: str) -> _TypeCheck:
+    """A JSON integer that fits the column in which it will be stored."""
+    return lambda value: (
+        f"({_scalar('BIGINT')(value)}"
+        f" AND try_cast({value} AS {column_type}) <=> try_cast({value} AS BIGINT))"
+    )
+
+
 def _every(items: str, check: _TypeCheck) -> _TypeCheck:
     return lambda value: (
         f"({value} IS NULL OR is_variant_null({value})"
@@ -43,18 +51,22 @@ def _every(items: str, check: _TypeCheck) -> _TypeCheck:
 
 _AS_ARRAY = "try_cast({} AS ARRAY<VARIANT>)"
 _AS_OBJECT = "try_cast({} AS MAP<STRING, VARIANT>)"
-_TEXT, _INTEGER, _NUMBER = _scalar("STRING"), _scalar("BIGINT"), _scalar("BIGINT|DECIMAL|DOUBLE")
+_TEXT, _NUMBER = _scalar("STRING"), _scalar("BIGINT|DECIMAL|DOUBLE")
 
 _LEAGUE_TYPES = {
     "league_id": _TEXT,
     "name": _TEXT,
     "season": _TEXT,
     "sport": _TEXT,
-    "total_rosters": _INTEGER,
+    "total_rosters": _whole_number("INT"),
     "roster_positions": _every(_AS_ARRAY, _TEXT),
     "scoring_settings": _every(f"map_values({_AS_OBJECT})", _NUMBER),
 }
-_ROSTER_TYPES = {"roster_id": _INTEGER, "owner_id": _TEXT, "players": _every(_AS_ARRAY, _TEXT)}
+_ROSTER_TYPES = {
+    "roster_id": _whole_number("BIGINT"),
+    "owner_id": _TEXT,
+    "players": _every(_AS_ARRAY, _TEXT),
+}
 
 
 def _field(value: str, key: str) -> str:

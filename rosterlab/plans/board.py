@@ -9,13 +9,13 @@ from rosterlab.reporting import publish_reports, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
-from rosterlab.sources.feeds import in_seasons
+from rosterlab.sources.feeds import DataDir, in_seasons
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import replace_tables
 
 
 def draft_board_build(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Build and save a board with values and boom probabilities for each validly requested league.
 

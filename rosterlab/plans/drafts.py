@@ -7,16 +7,16 @@ from rosterlab.operators.valuation import SLOT
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
-from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.feeds import DataDir, Feeds
 
 
-def draft_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_state(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fold each league's log of picks and undone picks into who is drafted, and in what order."""
     return drafts.fold_picks(Feeds(spark, data_dir)["draft_events"])
 
 
 def available_players(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each requested league's whole board without the players already drafted there."""
     run = Run(spark, data_dir, settings)
@@ -28,7 +28,7 @@ def available_players(
 
 
 def available_cliffs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every league, the next drop in value at each position among the players still left."""
     run = Run(spark, data_dir, settings)
@@ -38,12 +38,12 @@ def available_cliffs(
     return cliffs.selectExpr("league_id", *boards.CLIFF_COLUMNS)
 
 
-def average_draft_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_draft_position(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how early and how often each player is drafted across all leagues."""
     return drafts.draft_positions(drafts.standing_picks(Feeds(spark, data_dir)["draft_events"]))
 
 
-def pick_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pick_values(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade every pick of every draft against the most valuable player still available."""
     run = Run(spark, data_dir, settings)
     picks, valuation = side_by_side(
@@ -54,7 +54,9 @@ def pick_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return drafts.grade_picks(picks, valuation)
 
 
-def draft_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def draft_targets(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find players whom a requested league's rules value higher than the market drafts them."""
     run = Run(spark, data_dir, settings)
     market, valuation = side_by_side(
@@ -65,12 +67,12 @@ def draft_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return drafts.market_gaps(valuation.boards(), market)
 
 
-def approx_pick_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pick_ranges(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the range of picks in which each player usually goes."""
     return drafts.pick_ranges(drafts.standing_picks(Feeds(spark, data_dir)["draft_events"]))
 
 
-def approx_player_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_player_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate in how many leagues each player was ever picked, and how many users that reaches."""
     feeds = Feeds(spark, data_dir)
     return drafts.player_reach(feeds["draft_events"], feeds["league_members"])

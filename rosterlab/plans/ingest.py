@@ -9,14 +9,14 @@ from rosterlab.operators.games import current_lines
 from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, season_list
-from rosterlab.sources.feeds import Feeds, in_seasons
+from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable, replace_tables
 
 
 def weekly_stats_extract(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     seasons: int | Iterable[int] = DEFAULTS.history,
     output: str | None = None,
 ) -> DataFrame:
@@ -30,7 +30,7 @@ def weekly_stats_extract(
 
 def snap_counts_extract(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     seasons: int | Iterable[int] = DEFAULTS.history,
     output: str | None = None,
 ) -> DataFrame:
@@ -41,7 +41,7 @@ def snap_counts_extract(
 
 def play_by_play_extract(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     seasons: int | Iterable[int] = DEFAULTS.history,
     output: str | None = None,
 ) -> DataFrame:
@@ -78,7 +78,7 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
 
 
 def weekly_stats_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = 3
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
     """Merge the weekly feed into a current table: corrections replace lines and repeats vanish.
 
@@ -99,7 +99,9 @@ def _by_delivery_time(feed: DataFrame, n_spans: int) -> Iterator[DataFrame]:
         yield feed.where(f"loaded_at >= {since} AND loaded_at < {until}")
 
 
-def response_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def response_validation(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Check the platform's raw JSON answers, and give each a verdict.
 
     Accepted answers are stored as typed rows; the others are quarantined with their raw body.
@@ -118,7 +120,7 @@ def response_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def league_refresh_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Merge fetched league settings into the stored league table; the latest valid answer wins.
 
@@ -141,7 +143,7 @@ def league_refresh_upsert(
     )
 
 
-def roster_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_players(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flatten each league's latest valid roster answer into owners and their players."""
     answers = Feeds(spark, data_dir)["api_responses"].where("endpoint = 'rosters'")
     return responses.latest_roster_entries(responses.validate(answers))

@@ -6,12 +6,12 @@ from rosterlab.operators import accounts, leagues
 from rosterlab.plans.run import Run
 from rosterlab.reporting import report
 from rosterlab.settings import DEFAULTS, Settings
-from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.feeds import DataDir, Feeds
 from rosterlab.sources.scratch import materialize
 
 
 def board_request_status(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Resolve each board request from username to account to league, or say why it fails."""
     run = Run(spark, data_dir, settings)
@@ -23,7 +23,9 @@ def board_request_status(
     )
 
 
-def user_leagues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def user_leagues(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every account's leagues for the settings' sport and league season."""
     feeds = Feeds(spark, data_dir)
     return accounts.leagues_of_users(
@@ -35,19 +37,21 @@ def user_leagues(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def member_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_teams(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each league's members with their team names."""
     return accounts.team_names(Feeds(spark, data_dir)["league_members"])
 
 
-def league_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_discovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find every league that the requesting accounts reach through shared members, at any depth."""
     feeds = Feeds(spark, data_dir)
     users = accounts.find_accounts(feeds["board_requests"], feeds["user_accounts"])
     return accounts.reachable_leagues(feeds["league_members"], users.select("user_id"))
 
 
-def league_config(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def league_config(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One checked row per usable league, with its starters and whether a board is requested.
 
     Leagues that are set aside are counted in the log; `unusable_leagues` lists them.
@@ -59,19 +63,21 @@ def league_config(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def unusable_leagues(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The leagues that cannot be valued, each with the reason."""
     return leagues.unusable(Run(spark, data_dir, settings).checked_leagues)
 
 
-def scoring_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scoring_rules(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Normalise every usable league's scoring settings to one weight for each known rule."""
     return leagues.rule_weights(Run(spark, data_dir, settings).usable_leagues)
 
 
 def scoring_rule_sets(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The distinct scoring systems among the usable leagues, and how widely each is used."""
     run = Run(spark, data_dir, settings)
@@ -79,7 +85,7 @@ def scoring_rule_sets(
 
 
 def unscored_rule_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The settings that leagues pay points for and that valuation silently ignores."""
     return leagues.unscored_rules(Run(spark, data_dir, settings).usable_leagues)

@@ -14,6 +14,7 @@ from rosterlab.plans.training import live_features
 from rosterlab.reporting import publish_reports, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, FEATURES, POSITIONS, Settings
+from rosterlab.sources.feeds import DataDir
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import StoredTable, replace_tables
 
@@ -21,7 +22,7 @@ _PLAYER = ("gsis_id", "display_name", "position")
 
 
 def boom_models(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Train a logistic regression per requested league and modelled position for a boom.
 
@@ -33,7 +34,7 @@ def boom_models(
 
 
 def boom_models_all_leagues(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Train and store the position models of every usable league in one run.
 
@@ -61,7 +62,7 @@ def boom_models_all_leagues(
 
 
 def scored_players(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Give every player of the latest season a boom and bust probability and an expected value.
 
@@ -79,7 +80,7 @@ def scored_players(
 
 def scored_spot_check(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output: str | None = None,
     seed: int = 0,
@@ -96,7 +97,7 @@ def scored_spot_check(
 
 
 def top_expected_value(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each requested league's 20 best players by expected value, at the modelled positions."""
     board = Modelling.of_requested(spark, data_dir, settings).scored_boards()
@@ -105,7 +106,7 @@ def top_expected_value(
 
 
 def player_snapshots(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each player's latest rolling average and boom probability, and the week they date from."""
     run = Run(spark, data_dir, settings)
@@ -130,19 +131,23 @@ def player_snapshots(
     )
 
 
-def model_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_report(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Evaluate each boom model on the held-out season by Brier score and log loss."""
     return evaluation.score_report(Modelling.of_requested(spark, data_dir, settings).models)
 
 
-def naive_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def naive_baseline(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the constant-rate predictor that every boom model has to beat."""
     examples = Modelling.of_requested(spark, data_dir, settings).examples
     return evaluation.constant_rate_scores(examples)
 
 
 def model_vs_baseline(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare model and constant rate at all four positions, to see which deserve a model."""
     everywhere = replace(settings, modelled_positions=POSITIONS)
@@ -151,7 +156,7 @@ def model_vs_baseline(
 
 
 def walk_forward_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test the boom models on every past season in turn, each trained on the seasons before."""
     modelling = Modelling.of_requested(spark, data_dir, settings)
@@ -160,14 +165,14 @@ def walk_forward_report(
 
 
 def boom_calibration(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check whether predicted probabilities match how often held-out players really boomed."""
     return evaluation.calibration(Modelling.of_requested(spark, data_dir, settings).models)
 
 
 def feature_ablation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure what each of the five features adds, by refitting without it."""
     modelling = Modelling.of_requested(spark, data_dir, settings)
@@ -176,7 +181,7 @@ def feature_ablation(
 
 
 def live_feature_drift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check whether the players being scored resemble those that the models learnt from."""
     modelling = Modelling.of_requested(spark, data_dir, settings)
@@ -185,7 +190,7 @@ def live_feature_drift(
 
 
 def upside_weight_backtest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test on the held-out season whether blending in boom probability picks better players."""
     return evaluation.upside_backtest(Modelling.of_requested(spark, data_dir, settings).models)

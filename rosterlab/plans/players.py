@@ -6,16 +6,20 @@ from rosterlab.operators import games, players, plays
 from rosterlab.plans.ingest import roster_players
 from rosterlab.plans.run import Run
 from rosterlab.settings import DEFAULTS, Seasons, Settings
-from rosterlab.sources.feeds import Feeds, in_seasons
+from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
 
 
-def player_metadata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def player_metadata(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Join the id crosswalk to the players last active after `settings.active_after`."""
     feeds = Feeds(spark, data_dir)
     return players.active_players(feeds["player_ids"], feeds["players"], settings.active_after)
 
 
-def positional_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def positional_ids(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ids of the players active in the history seasons, by their crosswalk position."""
     feeds = Feeds(spark, data_dir)
     before_history = min(settings.history) - 1
@@ -24,37 +28,37 @@ def positional_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def player_identities(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The player dimension: one record for each pair of statistics id and platform id."""
     return players.identities(player_metadata(spark, data_dir, settings))
 
 
-def player_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_id_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group players whose crosswalk ids are tangled, so that they share snaps or roster spots."""
     return players.id_clusters(Feeds(spark, data_dir)["player_ids"])
 
 
-def player_games(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
+def player_games(spark: SparkSession, data_dir: DataDir, seasons: Seasons = None) -> DataFrame:
     """The regular-season games of `seasons`, with player metadata and derived statistics."""
     run = Run(spark, data_dir, DEFAULTS)
     return run.games(in_seasons(run.feeds["weekly_stats"], seasons))
 
 
-def rostered_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rostered_player_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every game of every player who is on some league's roster."""
     run = Run(spark, data_dir, DEFAULTS)
     rostered = players.on_rosters(roster_players(spark, data_dir), run.feeds["player_ids"], keys=[])
     return run.games(run.feeds["weekly_stats"], only=rostered)
 
 
-def lost_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_lines_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account, season by season, for every weekly line that the game table drops or multiplies."""
     feeds = Feeds(spark, data_dir)
     return games.line_fates(feeds["weekly_stats"], feeds["player_ids"], feeds["players"])
 
 
-def plays_vs_weekly_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_vs_weekly_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rebuild rushing and receiving lines from the plays, and check the weekly feed on them."""
     feeds = Feeds(spark, data_dir)
     return plays.check_lines(feeds["play_by_play"], feeds["weekly_stats"])

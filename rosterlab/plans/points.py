@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlab.functions.statistics import RAW_STATISTICS, unknown_without
 from rosterlab.operators import plays, scoring
 from rosterlab.operators.joins import lookup, spread
 from rosterlab.operators.leagues import rule_sets, with_rule_set
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
+from rosterlab.sources.feeds import DataDir
 from rosterlab.sources.scratch import materialize
 
 
@@ -17,14 +19,21 @@ def _sums_and_weights(run: Run, span: Sequence[str], lines: DataFrame) -> list:
     return side_by_side(run.spark, lambda: run.line_sums(span, lines), run.league_weights)
 
 
-def game_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score every game at a valued position for each requested league."""
+def game_points(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score every game at a valued position for each requested league.
+
+    The feed may lack statistics. The rules that depend on them are then skipped.
+    """
     run = Run(spark, data_dir, settings)
-    scored = scoring.score_games(*side_by_side(spark, run.valued_games, run.league_weights))
+    lines = run.feeds.table("weekly_stats", optional=RAW_STATISTICS)
+    absent = [name for name in RAW_STATISTICS if name not in lines.columns]
+    filled = lines.selectExpr("*", *(f"int(NULL) AS {name}" for name in absent))
+    games, weights = side_by_side(spark, lambda: run.valued_games(filled), run.league_weights)
+    scored = scoring.score_games(games.drop(*unknown_without(absent)), weights)
     return scored.select("league_id", *scoring.GAME_KEY, "fantasy_points")
 
 
-def player_ppg(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def player_ppg(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Each player's points per scored game, by requested league, season and position."""
     run = Run(spark, data_dir, settings)
     pools, leagues = run.pools(run.requested_leagues, run.feeds["weekly_stats"])
@@ -33,14 +42,18 @@ def player_ppg(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     )
 
 
-def points_by_rule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def points_by_rule(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show which scoring rules produce each position's points in each requested league."""
     run = Run(spark, data_dir, settings)
     lines = run.feeds["weekly_stats"]
     return scoring.points_from_each_rule(*_sums_and_weights(run, scoring.SEASON_SPAN, lines))
 
 
-def rolling_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_points(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track each player's form in each requested league as a four-week rolling average."""
     run = Run(spark, data_dir, settings)
     lines = spread(run.feeds["weekly_stats"], ["player_id", "season", "week"])
@@ -48,7 +61,7 @@ def rolling_points(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def approx_points_percentiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate a poor, a typical and a great game per requested league, season and position."""
     run = Run(spark, data_dir, settings)
@@ -58,7 +71,7 @@ def approx_points_percentiles(
 
 
 def long_play_points(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The points that requested leagues pay for catch lengths and long passes, from the plays."""
     run = Run(spark, data_dir, settings)
@@ -66,7 +79,7 @@ def long_play_points(
 
 
 def all_rules_points(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the rows of `game_points` under every known rule, as the platform itself would.
 

@@ -13,14 +13,14 @@ from rosterlab.operators.valuation import Valuation
 from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import Seasons, Settings, season_list
-from rosterlab.sources.feeds import Feeds, in_seasons
+from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
 from rosterlab.sources.scratch import materialize
 
 
 class Run:
     """One job's view of a data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, data_dir: DataDir, settings: Settings) -> None:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
@@ -61,9 +61,10 @@ class Run:
             known = known.join(only, "gsis_id", "left_semi")
         return games.game_table(lines, known)
 
-    def valued_games(self) -> DataFrame:
-        """The games of all seasons at the positions that are scored."""
-        return self.games(players.at_valued_positions(self.feeds["weekly_stats"]))
+    def valued_games(self, lines: DataFrame | None = None) -> DataFrame:
+        """The games at the positions that are scored, by default of the whole weekly feed."""
+        lines = self.feeds["weekly_stats"] if lines is None else lines
+        return self.games(players.at_valued_positions(lines))
 
     def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
@@ -133,7 +134,7 @@ class Modelling:
         )
 
     @classmethod
-    def of_requested(cls, spark: SparkSession, data_dir: str, settings: Settings) -> "Modelling":
+    def of_requested(cls, spark: SparkSession, data_dir: DataDir, settings: Settings) -> "Modelling":
         """Modelling for the requested leagues of a data folder."""
         run = Run(spark, data_dir, settings)
         return cls(run, run.requested_leagues)

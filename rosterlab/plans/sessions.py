@@ -16,6 +16,7 @@ from rosterlab.plans.run import Modelling, Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
+from rosterlab.sources.feeds import DataDir
 from rosterlab.sources.scratch import materialize, output_folder
 
 
@@ -49,7 +50,7 @@ def _searches_and_board(run: Run, saved: str | None) -> list[DataFrame]:
 
 def board_query(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     saved: str | None = None,
     position: str = "ALL",
@@ -71,21 +72,21 @@ def board_query(
 
 
 def name_search(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Find all board players whose name contains each typed text, literally and ignoring case."""
     return names.search(*_searches_and_board(Run(spark, data_dir, settings), saved))
 
 
 def name_resolution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Resolve each typed name to exactly one board player, or report no match or the candidates."""
     return names.resolve(*_searches_and_board(Run(spark, data_dir, settings), saved))
 
 
 def draft_session_replay(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Run every session against its board: check commands, resolve names, track who is drafted.
 
@@ -96,7 +97,7 @@ def draft_session_replay(
 
 
 def session_board_answers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Answer every valid board command with the best players available at that moment."""
     sessions = _sessions(Run(spark, data_dir, settings), saved, with_scores=True)
@@ -104,7 +105,7 @@ def session_board_answers(
 
 
 def session_cliff_answers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Answer every cliffs command with the drops among the players available at that moment."""
     run = Run(spark, data_dir, settings)
@@ -113,7 +114,7 @@ def session_cliff_answers(
 
 
 def player_cards(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, saved: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, saved: str | None = None
 ) -> DataFrame:
     """Answer every player command with that player's board row and whether they are drafted."""
     return _sessions(Run(spark, data_dir, settings), saved, with_scores=True).player_cards()

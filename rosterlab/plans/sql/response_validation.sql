@@ -16,6 +16,7 @@ SELECT response_id, league_id, endpoint,
                                  json_type(j, ['$.league_id', '$.name', '$.season', '$.sport'])
                                  || json_type(j, '$.roster_positions[*]'))
              OR json_type(j, '$.total_rosters') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+             OR try_cast(j ->> 'total_rosters' AS DOUBLE) NOT BETWEEN -2147483648 AND 2147483647
              OR json_type(j, '$.roster_positions') NOT IN ('NULL', 'ARRAY')
              OR json_type(j, '$.scoring_settings') NOT IN ('NULL', 'OBJECT')
              OR NOT list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'],

@@ -10,7 +10,7 @@ from rosterlab.operators.leagues import with_rule_set
 from rosterlab.plans.run import Run
 from rosterlab.plans.sessions import saved_boards
 from rosterlab.settings import DEFAULTS, Settings
-from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.feeds import DataDir, Feeds
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.streaming.drafts import DraftState, LiveBoards, PickTrends
 from rosterlab.streaming.job import StreamJob
@@ -26,7 +26,7 @@ def _run(job: StreamJob, every: str | None) -> DataFrame:
 
 
 def stream_draft_state(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a durable table of who is drafted in every league as picks stream in."""
     events = Feeds(spark, data_dir).stream("draft_events")
@@ -34,7 +34,7 @@ def stream_draft_state(
 
 
 def stream_pick_trends(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count each player's picks and undone picks per day across all leagues, as they stream in."""
     events = Feeds(spark, data_dir).stream("draft_events")
@@ -43,7 +43,7 @@ def stream_pick_trends(
 
 def stream_live_board(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output: str | None = None,
     every: str | None = None,
@@ -57,7 +57,7 @@ def stream_live_board(
 
 def stream_session_state(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     saved: str | None = None,
     output: str | None = None,
@@ -72,7 +72,7 @@ def stream_session_state(
 
 def stream_player_vor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output: str | None = None,
     every: str | None = None,
@@ -91,7 +91,7 @@ def stream_player_vor(
 
 def stream_season_features(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output: str | None = None,
     every: str | None = None,

@@ -7,21 +7,24 @@ from rosterlab.operators.features import SEASON_FEATURES, VARIANT
 from rosterlab.plans.run import Modelling, Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, FEATURES, Settings
+from rosterlab.sources.feeds import DataDir
 
 _PLAYER = ("gsis_id", "display_name", "position")
 
 
-def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sum each player's games into season totals, at every position and in every season."""
     return Run(spark, data_dir, DEFAULTS).season_totals()
 
 
-def snap_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's average share of offensive snaps per regular season."""
     return Run(spark, data_dir, DEFAULTS).snap_shares().withColumnRenamed("pfr_id", "pfr_player_id")
 
 
-def season_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def season_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The league-independent model features of every player for every history season.
 
     Fails if a season's players all lack a pfr_id, and warns if none of them has a snap share.
@@ -30,7 +33,7 @@ def season_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def feature_coverage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check for each season that the crosswalk and the snap counts reach its players."""
     run = Run(spark, data_dir, settings)
@@ -40,7 +43,7 @@ def feature_coverage(
 
 
 def season_transitions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair each player's consecutive seasons, label the booms and mark the held-out pair."""
     run = Run(spark, data_dir, settings)
@@ -60,25 +63,29 @@ def season_transitions(
 
 
 def training_row_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count training and held-out examples per position, before any model is fitted."""
     return training.row_counts(season_transitions(spark, data_dir, settings))
 
 
-def class_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def class_balance(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how rare booms are among each position's training examples."""
     return training.boom_shares(season_transitions(spark, data_dir, settings))
 
 
 def value_persistence(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test what every board assumes: that one season's value foretells the next season's."""
     return training.persistence(season_transitions(spark, data_dir, settings))
 
 
-def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def training_table(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each requested league's examples: five features of a season, and whether a boom followed."""
     modelling = Modelling.of_requested(spark, data_dir, settings)
     modelling.report_dropped_examples()
@@ -88,14 +95,14 @@ def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def dropped_row_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the examples lost to null features, and which feature is to blame."""
     return training.dropped_rows(Modelling.of_requested(spark, data_dir, settings).candidates)
 
 
 def standardized_features(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Scale the five features per league and modelled position, on training rows only."""
     models = Modelling.of_requested(spark, data_dir, settings).models
@@ -104,7 +111,9 @@ def standardized_features(
     return models.standardize(models.examples).select(*key, "is_test", *scores)
 
 
-def live_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def live_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows to be scored: every player's latest features, with their value in each league."""
     run = Run(spark, data_dir, settings)
     latest, valuation = side_by_side(

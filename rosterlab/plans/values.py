@@ -12,16 +12,17 @@ from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
+from rosterlab.sources.feeds import DataDir
 from rosterlab.sources.scratch import materialize, output_folder
 
 
-def _value_all_leagues(spark: SparkSession, data_dir: str, settings: Settings) -> Valuation:
+def _value_all_leagues(spark: SparkSession, data_dir: DataDir, settings: Settings) -> Valuation:
     run = Run(spark, data_dir, settings)
     return run.valuation(run.usable_leagues)
 
 
 def replacement_levels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every league and position, the points per game of the best player who would not start.
 
@@ -33,20 +34,22 @@ def replacement_levels(
 
 
 def flex_replacement_levels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how far each league's replacement levels fall once its flex slots are filled too."""
     run = Run(spark, data_dir, settings)
     return flex.levels_with_flex(run.feeds["leagues"], run.valuation(run.usable_leagues))
 
 
-def player_vor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def player_vor(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every player for each requested league as points per game above replacement."""
     run = Run(spark, data_dir, settings)
     return run.valuation(run.requested_leagues).boards().select("league_id", *VALUE_COLUMNS)
 
 
-def historical_vor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def historical_vor(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Value every history season under each requested league's present rules."""
     run = Run(spark, data_dir, settings)
     valuation = run.valuation(run.requested_leagues, settings.history)
@@ -54,7 +57,7 @@ def historical_vor(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def saved_board_ranks(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Save the requested leagues' values as CSV, load them, and rank each position."""
     folder = output_folder(spark, output)
@@ -62,7 +65,9 @@ def saved_board_ranks(
     return boards.with_position_rank(load_boards(spark, folder).select("league_id", *VALUE_COLUMNS))
 
 
-def scarcity_cliffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scarcity_cliffs(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every league and position, the largest drop in value and the draft round it falls in.
 
     A drop does not depend on the replacement level, so it is found once per rule set.
@@ -74,14 +79,14 @@ def scarcity_cliffs(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return per_league.selectExpr("league_id", *boards.CLIFF_COLUMNS)
 
 
-def top_overall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_overall(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Every league's 30 most valuable players across positions."""
     leaders = _value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_OVERALL)
     return boards.best_overall(leaders).select("league_id", "overall_rank", *VALUE_COLUMNS)
 
 
 def top_per_position(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every league's twelve most valuable players at each position."""
     leaders = _value_all_leagues(spark, data_dir, settings).leaders(boards.TOP_PER_POSITION)
@@ -89,14 +94,14 @@ def top_per_position(
 
 
 def consensus_values(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each player's typical value across all leagues, and how far league settings move it."""
     return _value_all_leagues(spark, data_dir, settings).consensus()
 
 
 def corrected_board_changes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The board rows that change once corrections replace the lines that they correct."""
     run = Run(spark, data_dir, settings)
@@ -107,7 +112,9 @@ def corrected_board_changes(
     return boards.board_changes(old.boards(), new.boards())
 
 
-def roster_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def roster_values(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Value every team of every league by its best starting line-up."""
     run = Run(spark, data_dir, settings)
     entries, valuation = side_by_side(
@@ -119,7 +126,7 @@ def roster_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def best_free_agents(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each league's best unrostered player per position: the real waiver level."""
     run = Run(spark, data_dir, settings)

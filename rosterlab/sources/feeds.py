@@ -1,18 +1,37 @@
-"""The input tables of a data folder, as batches or as streams."""
+"""The input tables of one or more data folders, as batches or as streams."""
+
+import os
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlab.session import prepare
 from rosterlab.settings import Seasons, season_list
 from rosterlab.sources.files import Folder
 from rosterlab.sources.schemas import FEEDS, ddl, require_columns
+from rosterlab.sources.stored import StoredTable
+
+# A folder, or several. Each table is then taken from the first folder that has it.
+DataDir = str | Sequence[str]
 
 # Reader options of each file format, in the order in which the formats are looked for.
 _FORMATS = {
     "parquet": {},
-    "csv": {"header": "true", "escape": '"'},
+    "csv": {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+_STORED = "stored"
+
+# The stored table of merged weekly lines, which is preferred to one of raw lines.
+CURRENT_STATS = "current_stats"
+
+_FIRST_LINES = 1000
+
+
+def folder_list(data_dir: DataDir) -> list[str]:
+    """One folder or several, as a list."""
+    return [str(data_dir)] if isinstance(data_dir, str | os.PathLike) else list(data_dir)
 
 
 def in_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
@@ -23,60 +42,83 @@ def in_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
 
 
 class Feeds:
-    """A folder with one file or directory per table: `NAME.parquet`, `NAME.csv` or `NAME.json`.
+    """Folders with a table per name: `NAME.parquet`, `NAME.csv`, `NAME.json`, or one a job stored.
 
-    `feeds["players"]` is that table with its fixed schema. A Parquet or CSV table that lacks a
-    column is rejected, since the column would otherwise read as nulls and quietly change values.
+    `feeds["players"]` is that table with its fixed schema. A table that lacks a column is
+    rejected, since the column would otherwise read as nulls and quietly change values.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = prepare(spark)
-        self._folder = Folder(spark, data_dir)
+        self._folders = [Folder(spark, path) for path in folder_list(data_dir)]
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _conform(self._open(name), name)
+        return self.table(name)
+
+    def table(self, name: str, optional: Collection[str] = ()) -> DataFrame:
+        """The table with its fixed schema, less those `optional` columns that it lacks."""
+        if name not in self._opened:
+            self._opened[name] = self._load(name, *self._find(name))
+        return _conform(self._opened[name], name, optional)
 
     def with_all_columns(self, name: str) -> DataFrame:
         """The table with whatever columns its files have; known ones get their fixed type."""
-        rows, known = self._load(name, mergeSchema="true"), FEEDS[name]
+        rows, known = self._load(name, *self._find(name), mergeSchema="true"), FEEDS[name]
         return rows.withColumns({c: rows[c].cast(known[c]) for c in rows.columns if c in known})
 
     def stream(self, name: str, files_per_batch: int = 2000) -> DataFrame:
-        """The table as a stream with its fixed schema, which picks up files as they are added.
+        """The delivered files as a stream with its fixed schema, which picks up new ones.
 
         A long backlog is read in several batches, so a stop costs only the one in progress.
         """
-        kind = self._format(name)
+        folder, entry, kind = self._find(name, may_be_stored=False)
         reader = self.spark.readStream.format(kind).options(**_FORMATS[kind])
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # CSV is read by place, so its header gives the layout; other formats are read by name.
-        reader = reader.schema(self._open(name).schema if kind == "csv" else ddl(FEEDS[name]))
-        entry = f"{name}.{kind}"
+        layout = self._load(name, folder, entry, kind).schema if kind == "csv" else ddl(FEEDS[name])
         # Spark streams from a single file only if it is named by a pattern.
-        source = f"{{{entry}}}" if self._folder.has_file(entry) else entry
-        return _conform(reader.load(self._folder / source), name)
-
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            rows = self._load(name)
-            require_columns(rows, FEEDS[name], name)
-            self._opened[name] = rows
-        return self._opened[name]
-
-    def _load(self, name: str, **options: str) -> DataFrame:
-        kind = self._format(name)
+        source = f"{{{entry}}}" if folder.has_file(entry) else entry
+        return _conform(reader.schema(layout).load(folder / source), name)
+
+    def _find(self, name: str, may_be_stored: bool = True) -> tuple[Folder, str, str]:
+        """The folder that has the table, its entry there, and its format."""
+        stored_names = [CURRENT_STATS, name] if name == "weekly_stats" else [name]
+        for folder in self._folders:
+            for kind in _FORMATS:
+                if folder.has(f"{name}.{kind}"):
+                    return folder, f"{name}.{kind}", kind
+            for entry in stored_names:
+                if may_be_stored and StoredTable(self.spark, folder / entry).exists():
+                    return folder, entry, _STORED
+        searched = " or ".join(folder.path for folder in self._folders)
+        raise FileNotFoundError(f"there is no table {name} in {searched}")
+
+    def _load(self, name: str, folder: Folder, entry: str, kind: str, **options: str) -> DataFrame:
+        if kind == _STORED:
+            return StoredTable(self.spark, folder / entry).read()
         reader = self.spark.read.format(kind).options(**_FORMATS[kind], **options)
-        if kind == "json":
-            reader = reader.schema(ddl(FEEDS[name]))
-        return reader.load(self._folder / f"{name}.{kind}")
+        if kind != "json":
+            return reader.load(folder / entry)
+        present = _keys_among(self.spark.read.text(folder / entry), list(FEEDS[name]))
+        return reader.schema(ddl(FEEDS[name])).load(folder / entry).select(present)
 
-    def _format(self, name: str) -> str:
-        for kind in _FORMATS:
-            if self._folder.has(f"{name}.{kind}"):
-                return kind
-        raise FileNotFoundError(f"{self._folder.path} has no table {name}")
 
+def _keys_among(json_lines: DataFrame, keys: list[str]) -> list[str]:
+    """Those of `keys` that some line has. The first lines usually have all, which ends the search.
 
-def _conform(rows: DataFrame, name: str) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in FEEDS[name].items()))
+    A feed without any object lacks nothing.
+    """
+    own_keys = json_lines.select(F.json_object_keys("value").alias("keys"))
+    for lines in (own_keys.coalesce(1).limit(_FIRST_LINES), own_keys):
+        seen = lines.select([F.some(F.array_contains("keys", key)) for key in keys]).first()
+        if all(seen):
+            break
+    return [key for key, is_seen in zip(keys, seen) if is_seen is not False]
+
+
+def _conform(rows: DataFrame, name: str, optional: Collection[str] = ()) -> DataFrame:
+    present = rows.columns
+    schema = {c: kind for c, kind in FEEDS[name].items() if c in present or c not in optional}
+    require_columns(rows, schema, name)
+    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in schema.items()))

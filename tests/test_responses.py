@@ -41,6 +41,7 @@ LEAGUE_BODIES = {
         body(sport=False),
         body(total_rosters="4"),
         body(total_rosters=4.5),
+        body(total_rosters=3_000_000_000),
         body(total_rosters=True),
         body(roster_positions='["QB"]'),
         body(roster_positions=["QB", 1]),
@@ -93,6 +94,7 @@ def test_an_older_or_failed_answer_in_a_later_run_overwrites_nothing(spark, tmp_
         (7, "A", "league", 8, 200, body(name="older")),
         (4, "A", "league", 9, 200, body(name="lower id")),
         (8, "B", "league", 9, 500, body()),
+        (10, "B", "league", 9, 200, body(total_rosters=3_000_000_000)),
         (9, "C", "league", 2, 200, body(name="newer")),
     ]
     for answers in (first, later, first):

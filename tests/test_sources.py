@@ -1,8 +1,8 @@
 """Reading feeds, and storing tables and boards."""
 
 import csv
+import json
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +11,8 @@ from rosterlab import plans
 from rosterlab.plans.ingest import merge_delivery
 from rosterlab.sources.board_files import BOARD_SCHEMA, load_boards, save_boards
 from rosterlab.sources.feeds import Feeds
-from rosterlab.sources.schemas import ddl
-from rosterlab.sources.scratch import shared_folder
+from rosterlab.sources.schemas import FEEDS, ddl
+from rosterlab.sources.scratch import Workspace, shared_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable
 from tests.tables import arrow_table, frame, line, values, write_feeds
 
@@ -21,12 +21,51 @@ def test_csv_and_json_feeds_get_the_fixed_schema(spark, tmp_path):
     (tmp_path / "players.csv").write_text(
         'last_season,extra,gsis_id,display_name,rookie_season\n2025,x,007,"A ""B"", C",\n'
     )
-    (tmp_path / "league_members.json").write_text('{"user_id": "01", "metadata": {"other": 1}}')
+    (tmp_path / "league_members.json").write_text(
+        '{"league_id": "L", "user_id": "01", "display_name": null, "metadata": {"other": 1}}'
+    )
     feeds = Feeds(spark, str(tmp_path))
     assert values(feeds["players"]) == [("007", 'A "B", C', None, 2025)]
     assert values(feeds["league_members"], "user_id", "metadata.team_name") == [("01", None)]
 
 
+def one_player(folder):
+    (folder / "usual").mkdir()
+    rules = {"rush_yd": 0.1, "bonus_rush_yd_100": 3, "rec": 1, "fum_lost": -2}
+    return write_feeds(
+        folder / "usual",
+        weekly_stats=[line("a")],
+        player_ids=[{"gsis_id": "a"}],
+        players=[("a", "A", 2020, 2025)],
+        leagues=[league("L", 2, [], rules)],
+        board_requests=[(1, "anyone", "2026", "L")],
+    )
+
+
+def test_a_csv_name_may_hold_a_line_break_but_a_broken_row_fails(spark, tmp_path):
+    folders, header = [tmp_path, one_player(tmp_path)], ",".join(FEEDS["players"])
+    (tmp_path / "players.csv").write_text(f'{header}\na,"A\nB",2020,2025\n')
+    assert values(plans.player_games(spark, folders), "gsis_id", "display_name") == [("a", "A\nB")]
+    (tmp_path / "players.csv").write_text(f"{header}\na,A\nB,2020,2025\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        plans.player_games(spark, folders).collect()
+
+
+def test_a_missing_statistic_stops_the_game_table_but_only_skips_its_rules(spark, tmp_path):
+    folders, delivered = [tmp_path, one_player(tmp_path)], line("a", receptions=2, opponent_team="B")
+    del delivered["rushing_yards"], delivered["sack_fumbles_lost"]
+    (tmp_path / "weekly_stats.json").write_text(json.dumps(delivered))
+    with pytest.raises(ValueError, match="lacks the columns: rushing_yards, sack_fumbles_lost"):
+        plans.player_games(spark, folders)
+    assert values(plans.game_points(spark, folders), "fantasy_points") == [(2.0,)]
+
+
+def test_a_json_key_counts_however_late_it_first_appears(spark, tmp_path):
+    lines = [{"user_id": "early"}] * 2000 + [dict.fromkeys(FEEDS["user_accounts"], "late")]
+    (tmp_path / "user_accounts.json").write_text("\n".join(map(json.dumps, lines)))
+    assert Feeds(spark, tmp_path)["user_accounts"].where("username = 'late'").count() == 1
+
+
 def test_a_feed_stored_by_season_streams_with_its_seasons(spark, tmp_path):
     snaps = frame(spark, "snap_counts", [("a", 2024, 1, "REG", 0.5), ("a", 2025, 1, "REG", 1)])
     snaps.write.partitionBy("season").parquet(f"{tmp_path}/snap_counts.parquet")
@@ -50,10 +89,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_configured_folder_they_go_to_the_warehouse(spark, tmp_path, monkeypatch):
+    session, chosen = spark.newSession(), [None]
+    monkeypatch.setitem(vars(session), "conf", {"spark.sql.warehouse.dir": str(tmp_path)})
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert f"{tmp_path}/scratch-" in shared_folder(session)
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    with Workspace(spark) as work:
+        assert work.store(spark.range(3)).count() == 3
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
 
 
 def test_a_rerun_replaces_only_the_seasons_asked_for(spark, tmp_path):
