@@ -4,45 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
+from rosterlab.functions.text import quoted
 from rosterlab.operators.leagues import count_slots
 from rosterlab.operators.ranking import count_up, running
 from rosterlab.operators.valuation import POOL, Valuation
 from rosterlab.sources.scratch import materialize
 
+# The platform's flex slots and who may fill them. Each kind admits everyone the one before does.
+FLEX_SLOTS = {
+    "REC_FLEX": ("WR", "TE"),
+    "FLEX": ("RB", "WR", "TE"),
+    "SUPER_FLEX": ("QB", "RB", "WR", "TE"),
+}
+
 
 def levels_with_flex(leagues: DataFrame, valuation: Valuation) -> DataFrame:
     """Each level again, after the best non-starters have filled the league's flex slots.
 
-    Going down the non-starters of all positions by points per game, a running back, receiver or
-    tight end takes a FLEX slot while one is free, and anyone else a SUPER_FLEX slot. Only as many
-    players per position are looked at as there are slots to fill.
+    Going down the non-starters of all positions by points per game, each takes the narrowest kind
+    of slot that admits them and is still free. Only as many players per position are looked at as
+    there are slots to fill.
     """
     slot = ["league_id", *POOL]
-    openings = leagues.selectExpr(
-        "league_id",
-        f"bigint(total_rosters) * {count_slots('FLEX')} AS n_flex",
-        f"bigint(total_rosters) * {count_slots('SUPER_FLEX')} AS n_super",
-    ).distinct()
+    admits = {kind: f"position IN ({quoted(positions)})" for kind, positions in FLEX_SLOTS.items()}
+    n_slots = [f"bigint(total_rosters) * {count_slots(kind)} AS {kind}" for kind in FLEX_SLOTS]
+    openings = leagues.selectExpr("league_id", *n_slots).distinct()
     levels = materialize(valuation.levels.join(openings, "league_id"))
     pools = valuation.ranked_pools.select(*POOL, "position_rank", "gsis_id", "fantasy_ppg")
 
-    n_left = "greatest(pool_size - replacement_rank + 1, 0)"
-    depth = f"int(least({n_left}, n_super + IF(position = 'QB', 0, n_flex))) AS depth"
-    contested = levels.selectExpr(*slot, "replacement_rank", "n_flex", "n_super", depth)
+    n_open = " + ".join(f"IF({admitted}, {kind}, 0)" for kind, admitted in admits.items())
+    depth = f"int(least(greatest(pool_size - replacement_rank + 1, 0), {n_open})) AS depth"
+    contested = levels.selectExpr(*slot, "replacement_rank", *FLEX_SLOTS, depth)
     bench = (
         count_up(contested, "depth", "nth")
-        .selectExpr(*slot, "n_flex", "n_super", "int(replacement_rank + nth - 1) AS position_rank")
+        .selectExpr(*slot, *FLEX_SLOTS, "int(replacement_rank + nth - 1) AS position_rank")
         .join(pools, [*POOL, "position_rank"])
     )
     queued = running(
         bench,
         ["league_id", "season"],
         [highest_first("fantasy_ppg"), "gsis_id", "position"],
-        {"place": ("sum", "1"), "flex_place": ("sum", "int(position != 'QB')")},
+        {f"admitted_to_{kind}": ("sum", f"int({admitted})") for kind, admitted in admits.items()},
     )
-    takes_flex = "position != 'QB' AND flex_place <= n_flex"
-    takes_super = "place - least(flex_place, n_flex) <= n_super"
-    filled = queued.where(f"{takes_flex} OR {takes_super}").groupBy(*slot)
+    # The queue for a kind of slot has everyone it admits, less those whom narrower kinds took.
+    takes, n_taken = [], "0"
+    for kind, admitted in admits.items():
+        place = f"admitted_to_{kind} - ({n_taken})"
+        takes.append(f"{admitted} AND {place} <= {kind}")
+        n_taken += f" + least({place}, {kind})"
+    filled = queued.where(" OR ".join(takes)).groupBy(*slot)
     return (
         levels.join(filled.agg(F.expr("count(*) AS flex_starters")), slot, "left")
         .fillna({"flex_starters": 0})

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.rules import (
-    IDLE_RULES,
     MILLION,
     SCORING_RULES,
-    weight_of,
+    all_known,
+    known_sum,
+    unknown_rules,
     weight_vector,
-    weighted_sum,
 )
 from rosterlab.functions.statistics import only_at, reached
 from rosterlab.functions.text import quoted
 from rosterlab.operators import scoring
 from rosterlab.operators.games import LINE_KEY, current_lines
-from rosterlab.operators.joins import lookup, spread
+from rosterlab.operators.joins import lookup
 from rosterlab.operators.leagues import rule_weights
 
 _PASSER, _RECEIVER = "passer_player_id", "receiver_player_id"
@@ -47,12 +47,19 @@ LINE_RULES = {
     "bonus_rec_yd_200": reached("receiving_yards", 200),
     "bonus_rush_rec_yd_100": reached("rushing_yards + receiving_yards", 100),
     "bonus_rush_rec_yd_200": reached("rushing_yards + receiving_yards", 200),
-    # The feed counts a fumble only if it was lost, so this is a lower bound.
-    "fum": "fumbles_lost",
 }
 
-# Rules for events that neither feed records.
-UNRECORDED_RULES = sorted(set(IDLE_RULES) - set(PLAY_RULES) - set(LINE_RULES))
+# A ball that the offence picked up again was fumbled, whether or not the feed says so.
+_IS_FUMBLE = "(kind = 'fumble' OR kind IS NULL AND recovered_by IS NOT NULL)"
+
+# The rules paid for a fumble or an interception: who earns each, and how much of it.
+TURNOVER_RULES = {
+    "pass_int_td": ("player_id", f"kind = 'interception' AND NOT {_IS_FUMBLE} AND touchdown = 1"),
+    "fum": ("player_id", _IS_FUMBLE),
+    "fum_rec": ("recovered_by", _IS_FUMBLE),
+    "fum_rec_td": ("recovered_by", f"{_IS_FUMBLE} AND touchdown = 1"),
+    "fum_ret_yd": ("recovered_by", f"IF({_IS_FUMBLE}, return_yards, 0)"),
+}
 
 _REBUILT = ("carries", "rushing_yards", "targets", "receptions", "receiving_yards")
 _TEAM_GAME = ["season", "week", "team"]
@@ -136,39 +143,79 @@ def award_points(plays: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def score_with_all_rules(games: DataFrame, plays: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Score games for usable leagues under every known rule that the feeds can measure.
+def turnover_amounts(turnovers: DataFrame) -> DataFrame:
+    """Per regular-season week and `gsis_id`, the amount of each of the `TURNOVER_RULES`.
+
+    An amount is null if one of the player's turnovers leaves it open.
+    """
+    shares = [
+        f"IF({player} = gsis_id, bigint({amount}), 0) AS {rule}"
+        for rule, (player, amount) in TURNOVER_RULES.items()
+    ]
+    totals = [f"IF(every({r} IS NOT NULL), sum({r}), NULL) AS n_{r}" for r in TURNOVER_RULES]
+    return (
+        turnovers.where("season_type = 'REG'")
+        .distinct()
+        .selectExpr("*", "explode(array_distinct(array(player_id, recovered_by))) AS gsis_id")
+        .where("gsis_id IS NOT NULL")
+        .selectExpr("season", "week", "gsis_id", *shares)
+        .groupBy("season", "week", "gsis_id")
+        .agg(F.expr("count(*) AS n_turnovers"), *map(F.expr, totals))
+    )
+
+
+def _play_amount(rule: str) -> str:
+    """A game's count for a play rule. Without plays it is known only if the line rules it out."""
+    catches, touchdowns = {
+        _PASSER: ("completions", "passing_tds"),
+        _RECEIVER: ("receptions", "receiving_tds"),
+    }[PLAY_RULES[rule][0]]
+    chances = touchdowns if "_td_" in rule else catches
+    return f"IF(covered OR {chances} = 0, coalesce(n_{rule}, 0), NULL)"
+
+
+def score_with_all_rules(
+    games: DataFrame, plays: DataFrame, turnovers: DataFrame, leagues: DataFrame
+) -> DataFrame:
+    """Score games for usable leagues under every known rule.
 
     `fantasy_points` adds `base_points` (the rules that valuation uses), `bonus_points`
-    (`LINE_RULES`) and `play_points` (`PLAY_RULES`). `has_plays` says whether the plays of the game
-    are known, and `unrecorded_rules` lists what else the league pays for that no feed records.
+    (`LINE_RULES`), `play_points` (`PLAY_RULES`) and `turnover_points` (`TURNOVER_RULES`). A part,
+    and with it the total, is null if the league pays for something that is unknown in that game.
+    `unknown_rules` then names those rules, and `known_points` is the sum of all others.
+    `has_plays` says whether the plays of the game are known.
     """
     counts = [F.expr(f"count_if(rule = '{rule}') AS n_{rule}") for rule in PLAY_RULES]
     earned = awards(plays).groupBy(*_TEAM_GAME, "gsis_id").agg(*counts)
     covered = _covered_games(plays.where("season_type = 'REG'")).selectExpr("*", "true AS covered")
-    games = lookup(spread(games, scoring.GAME_KEY), earned, [*_TEAM_GAME, "gsis_id"], "left")
+    games = lookup(games, earned, [*_TEAM_GAME, "gsis_id"], "left")
     games = lookup(games, covered, _TEAM_GAME, "left")
-
-    play_amounts = {rule: f"coalesce(n_{rule}, 0)" for rule in PLAY_RULES}
-    measured = SCORING_RULES | LINE_RULES | play_amounts
+    games = lookup(games, turnover_amounts(turnovers), ["season", "week", "gsis_id"], "left")
+
+    parts = {
+        "base": SCORING_RULES,
+        "bonus": LINE_RULES,
+        "play": {rule: _play_amount(rule) for rule in PLAY_RULES},
+        "turnover": {rule: f"IF(n_turnovers > 0, n_{rule}, 0)" for rule in TURNOVER_RULES},
+    }
+    measured = {rule: amount for part in parts.values() for rule, amount in part.items()}
     amounts = scoring.game_amounts(games, measured, [*scoring.GAME_KEY, "covered"])
-    unrecorded = f"filter(array({quoted(UNRECORDED_RULES)}), rule -> {weight_of('rule')} != 0)"
-    weights = leagues.selectExpr(
-        "league_id",
-        f"{weight_vector(measured)} AS weights",
-        f"array_join({unrecorded}, ',') AS unrecorded_rules",
-    )
-    parts = {"base": SCORING_RULES, "bonus": LINE_RULES, "play": PLAY_RULES}
+    weights = leagues.selectExpr("league_id", f"{weight_vector(measured)} AS weights")
+    total = f"({' + '.join(parts)}) / {MILLION}"
     return (
         scoring.by_position(weights, measured)
-        .join_to(amounts, ["position"])
-        .selectExpr("*", *(f"{weighted_sum(rules)} AS {part}" for part, rules in parts.items()))
+        .join_to(amounts.selectExpr(scoring.WORKED_OUT_ONCE), ["position"])
+        .selectExpr("*", *(f"{known_sum(rules)} AS {part}" for part, rules in parts.items()))
         .selectExpr(
             "league_id",
             *scoring.GAME_KEY,
-            *(f"{part} / {MILLION} AS {part}_points" for part in parts),
-            f"({' + '.join(parts)}) / {MILLION} AS fantasy_points",
+            *(
+                f"IF({all_known(rules)}, {part} / {MILLION}, NULL) AS {part}_points"
+                for part, rules in parts.items()
+            ),
+            f"IF({all_known(measured)}, {total}, NULL) AS fantasy_points",
+            f"{total} AS known_points",
             "covered IS TRUE AS has_plays",
-            "unrecorded_rules",
+            f"{unknown_rules()} AS unknown_rules",
         )
     )

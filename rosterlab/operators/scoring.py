@@ -28,6 +28,9 @@ WEEK_SPAN = ("gsis_id", "season", "week")
 
 FORM_WEEKS = 4
 
+# Without this one-row generator Spark would work out a game's amounts again for every league.
+WORKED_OUT_ONCE = "inline(array(struct(*)))"
+
 # Rank error of at most one in this many.
 _QUANTILE_ACCURACY = 400
 
@@ -53,9 +56,7 @@ def score_games(games: DataFrame, weights: Dimension, keep: Sequence[str] = GAME
     """
     columns = set(games.columns)
     statistics = {rule: name if name in columns else "0" for rule, name in SCORING_RULES.items()}
-    # Without the one-row generator Spark would work out the amounts again for every league.
-    amounts = game_amounts(games, statistics, keep).selectExpr("inline(array(struct(*)))")
-    scored = _score(spread(amounts, keep), weights)
+    scored = _score(game_amounts(games, statistics, keep).selectExpr(WORKED_OUT_ONCE), weights)
     return scored.selectExpr("*", f"micropoints / {MILLION} AS fantasy_points")
 
 

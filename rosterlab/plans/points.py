@@ -83,9 +83,13 @@ def all_rules_points(
 ) -> DataFrame:
     """Score the rows of `game_points` under every known rule, as the platform itself would.
 
-    Rules that need the plays count where a game's plays are known, and each row names the paid
-    rules for which no feed has a figure.
+    Where the feeds leave a paid rule unknown, as for a catch in a game without plays, the total is
+    null. The row then names those rules and gives the sum of all others.
     """
     run = Run(spark, data_dir, settings)
-    games = run.valued_games()
-    return plays.score_with_all_rules(games, run.feeds["play_by_play"], run.requested_leagues)
+    return plays.score_with_all_rules(
+        run.valued_games(),
+        run.feeds["play_by_play"],
+        run.feeds["turnover_plays"],
+        run.requested_leagues,
+    )

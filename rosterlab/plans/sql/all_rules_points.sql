@@ -1,6 +1,34 @@
--- Every game's points under the scoring rules, the weekly bonuses and the play awards.
-WITH games AS (
-    SELECT *, passing_first_downs + rushing_first_downs + receiving_first_downs AS first_downs,
+-- Every game's points under the scoring rules, weekly bonuses, play awards and turnovers.
+WITH earned AS (
+    SELECT season, week, team, gsis_id, list(rule) AS awarded FROM play_awards GROUP BY ALL
+),
+covered AS (
+    SELECT DISTINCT season, week, posteam AS team, true AS is_covered
+    FROM play_by_play
+    WHERE season_type = 'REG'
+),
+turnovers AS (
+    SELECT DISTINCT * REPLACE (coalesce(kind, if(recovered_by IS NULL, NULL, 'fumble')) AS kind)
+    FROM turnover_plays
+    WHERE season_type = 'REG'
+),
+credits AS (
+    SELECT season, week, unnest([
+        {'gsis_id': player_id, 'rule': 'fum', 'n': (kind = 'fumble')::INT},
+        {'gsis_id': player_id, 'rule': 'pass_int_td',
+         'n': (kind = 'interception' AND touchdown = 1)::INT},
+        {'gsis_id': recovered_by, 'rule': 'fum_rec', 'n': (kind = 'fumble')::INT},
+        {'gsis_id': recovered_by, 'rule': 'fum_rec_td', 'n': if(kind = 'fumble', touchdown, 0)},
+        {'gsis_id': recovered_by, 'rule': 'fum_ret_yd', 'n': if(kind = 'fumble', return_yards, 0)}
+    ], recursive := true)
+    FROM turnovers
+),
+credited AS (
+    SELECT season, week, gsis_id, rule, list(n) AS credit FROM credits GROUP BY ALL
+),
+games AS (
+    SELECT *, row_number() OVER () AS game,
+           passing_first_downs + rushing_first_downs + receiving_first_downs AS first_downs,
            MAP {'bonus_fd_qb': if(position = 'QB', first_downs, 0),
                 'bonus_fd_rb': if(position = 'RB', first_downs, 0),
                 'bonus_fd_wr': if(position = 'WR', first_downs, 0),
@@ -8,44 +36,52 @@ WITH games AS (
                 'bonus_rec_yd_100': if(receiving_yards >= 100, 1, 0),
                 'bonus_rec_yd_200': if(receiving_yards >= 200, 1, 0),
                 'bonus_rush_rec_yd_100': if(rushing_yards + receiving_yards >= 100, 1, 0),
-                'bonus_rush_rec_yd_200': if(rushing_yards + receiving_yards >= 200, 1, 0),
-                'fum': fumbles_lost} AS bonuses
+                'bonus_rush_rec_yd_200': if(rushing_yards + receiving_yards >= 200, 1, 0)}
+               AS bonuses
     FROM game_amounts
-),
-idle AS (
-    SELECT league_id,
-           coalesce(list({'rule': rule, 'weight': weight::DECIMAL(18, 6)})
-                    FILTER (NOT scores AND weight != 0), []) AS extras,
-           coalesce(string_agg(rule, ',' ORDER BY rule) FILTER (
-               weight != 0 AND rule IN ('fum_rec', 'fum_rec_td', 'fum_ret_yd', 'pass_int_td')), '')
-               AS unrecorded_rules
-    FROM scoring_rules
-    GROUP BY league_id
-),
-earned AS (
-    SELECT league_id, season, week, team, gsis_id, sum(weight::DECIMAL(18, 6)) AS from_plays
-    FROM play_awards JOIN paid_settings USING (rule)
-    GROUP BY ALL
-),
-covered AS (
-    SELECT DISTINCT season, week, posteam AS team, true AS is_covered
-    FROM play_by_play
-    WHERE season_type = 'REG'
+    LEFT JOIN earned USING (season, week, team, gsis_id)
+    LEFT JOIN covered USING (season, week, team)
 ),
 terms AS (
-    SELECT *, [p.weight * amounts[p.rule] FOR p IN paid] AS base,
-           [p.weight * bonuses[p.rule] FOR p IN extras IF map_contains(bonuses, p.rule)] AS bonus
+    SELECT league_id, game, gsis_id, position, season, week, opponent_team, is_covered, rule,
+           CASE WHEN scores THEN 'base'
+                WHEN map_contains(bonuses, rule) THEN 'bonus'
+                WHEN rule LIKE 'fum%' OR rule = 'pass_int_td' THEN 'turnover'
+                ELSE 'play' END AS kind,
+           CASE WHEN rule LIKE 'pass_td%' THEN passing_tds WHEN rule LIKE 'pass%' THEN completions
+                WHEN rule LIKE 'rec_td%' THEN receiving_tds ELSE receptions END AS chances,
+           weight::DECIMAL(18, 6) * CASE
+               WHEN weight = 0 THEN 0
+               WHEN kind = 'base' THEN amounts[rule]
+               WHEN kind = 'bonus' THEN bonuses[rule]
+               WHEN kind = 'turnover'
+                   THEN if(list_count(credit) < len(credit), NULL, coalesce(list_sum(credit), 0))
+               WHEN is_covered OR chances = 0
+                   THEN coalesce(len([a FOR a IN awarded IF a = rule]), 0)
+           END::BIGINT AS points
     FROM games
-    JOIN league_weights ON requested
-    JOIN idle USING (league_id)
-    LEFT JOIN earned USING (league_id, season, week, team, gsis_id)
-    LEFT JOIN covered USING (season, week, team)
+    JOIN (SELECT r.* FROM scoring_rules r JOIN league_config USING (league_id) WHERE requested)
+        ON weight != 0 OR rule = 'rec'
+    LEFT JOIN credited USING (season, week, gsis_id, rule)
+),
+summed AS (
+    SELECT league_id, game, gsis_id, position, season, week, opponent_team, is_covered,
+           coalesce(list(kind) FILTER (points IS NULL), []) AS open_kinds,
+           coalesce(sum(points) FILTER (kind = 'base'), 0)::DOUBLE AS base,
+           coalesce(sum(points) FILTER (kind = 'bonus'), 0)::DOUBLE AS bonus,
+           coalesce(sum(points) FILTER (kind = 'play'), 0)::DOUBLE AS play,
+           coalesce(sum(points) FILTER (kind = 'turnover'), 0)::DOUBLE AS turnover,
+           coalesce(sum(points), 0)::DOUBLE AS known_points,
+           list_sort(list(rule) FILTER (points IS NULL)) AS open_rules
+    FROM terms
+    GROUP BY ALL
 )
 SELECT league_id, gsis_id, position, season, week, opponent_team,
-       if(list_count(base) = len(base), coalesce(list_sum(base), 0), NULL)::DOUBLE AS base_points,
-       if(list_count(bonus) = len(bonus), coalesce(list_sum(bonus), 0), NULL)::DOUBLE
-           AS bonus_points,
-       coalesce(from_plays, 0)::DOUBLE AS play_points,
-       base_points + bonus_points + play_points AS fantasy_points,
-       is_covered IS TRUE AS has_plays, unrecorded_rules
-FROM terms
+       if('base' IN open_kinds, NULL, base) AS base_points,
+       if('bonus' IN open_kinds, NULL, bonus) AS bonus_points,
+       if('play' IN open_kinds, NULL, play) AS play_points,
+       if('turnover' IN open_kinds, NULL, turnover) AS turnover_points,
+       if(open_kinds = [], known_points, NULL) AS fantasy_points, known_points,
+       is_covered IS TRUE AS has_plays,
+       coalesce(array_to_string(open_rules, ','), '') AS unknown_rules
+FROM summed

@@ -57,6 +57,17 @@ FEEDS = {
         "yards_gained": "INT",
         "touchdown": "INT",
     },
+    "turnover_plays": {
+        "turnover_id": "BIGINT",
+        "season": "INT",
+        "week": "INT",
+        "season_type": "STRING",
+        "kind": "STRING",
+        "player_id": "STRING",
+        "recovered_by": "STRING",
+        "return_yards": "INT",
+        "touchdown": "INT",
+    },
     "leagues": {
         "league_id": "STRING",
         "name": "STRING",
@@ -94,6 +105,7 @@ FEEDS = {
         "action": "STRING",
         "event_time": "TIMESTAMP",
     },
+    "pick_owners": {"league_id": "STRING", "seq": "BIGINT", "roster_id": "BIGINT"},
     "session_commands": {
         "session_id": "BIGINT",
         "seq": "BIGINT",

@@ -57,8 +57,10 @@ def write(folder: Path, seed: int = 7) -> str:
             (23, None, None, None),
         ],
         api_responses=_responses(rng, leagues, league_ids, ids),
-        draft_events=_repeat_some(rng, _draft_events(rng, league_ids, ids)),
+        draft_events=(events := _repeat_some(rng, _draft_events(rng, league_ids, ids))),
         session_commands=_repeat_some(rng, _commands(rng, league_ids, names)),
+        turnover_plays=_repeat_some(rng, _turnovers(rng, ids)),
+        pick_owners=_repeat_some(rng, _pick_owners(rng, events)),
     )
 
 
@@ -167,6 +169,28 @@ def _plays(rng: random.Random, ids: list[str]) -> list[tuple]:
     ]
 
 
+def _turnovers(rng: random.Random, ids: list[str]) -> list[tuple]:
+    return [
+        (
+            number,
+            rng.choice([2018, 2024, 2025]),
+            rng.randint(1, 14),
+            rng.choice(["REG"] * 5 + ["POST"]),
+            _maybe(rng, rng.choice(["fumble", "interception"])),
+            _maybe(rng, _hot(rng, ids)),
+            _maybe(rng, _hot(rng, ids), 0.6),
+            _maybe(rng, rng.randint(-3, 40)),
+            _maybe(rng, rng.choice([0, 0, 1])),
+        )
+        for number in range(500)
+    ]
+
+
+def _pick_owners(rng: random.Random, events: list[tuple]) -> list[tuple]:
+    picks = [*dict.fromkeys(event[:2] for event in events), ("hot", 0)]
+    return [(*pick, _maybe(rng, rng.randint(1, 5))) for pick in picks if rng.random() < 0.9]
+
+
 def _members(rng: random.Random, league_ids: list[str]) -> list[tuple]:
     pairs = [(league_id, "u0") for league_id in league_ids[:7]] + [("twin", "u2"), ("apart", "u3")]
     chain = ["hot", "far 1", "far 2", "last year", "far 3"]

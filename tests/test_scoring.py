@@ -2,9 +2,10 @@
 
 import pytest
 
+from rosterlab import plans
 from rosterlab.operators import leagues, scoring
 from rosterlab.operators.games import regular_lines
-from tests.tables import frame, league, line, values
+from tests.tables import frame, league, line, values, write_feeds
 
 RULES = {
     "pass_yd": 0.04,
@@ -81,3 +82,44 @@ def test_a_clash_of_rule_set_ids_stops_the_job(spark):
     clashing = frame(spark, "rule_set BIGINT, weights ARRAY<DOUBLE>", [(1, [1.0]), (1, [2.0])])
     with pytest.raises(Exception, match="share the id 1"):
         leagues.rule_sets(clashing).collect()
+
+
+def test_all_rules_give_a_whole_total_or_say_what_is_unknown(spark, tmp_path):
+    lines = [
+        line("filmed", "WR", receptions=1, receiving_yards=45),
+        line("unfilmed", "WR", team="BBB", receptions=1, receiving_yards=45),
+        line("no catch", "WR", team="BBB"),
+        line("fumbler"),
+        line("finder"),
+        line("untimed finder"),
+        line("thrower", "QB"),
+    ]
+    names = [each["player_id"] for each in lines]
+    rules = {"rec": 1, "rec_40p": 2, "fum": -1, "fum_rec": 2, "fum_ret_yd": 0.1, "pass_int_td": -3}
+    turnovers = [
+        ("fumble", "fumbler", "finder", 5, 1),
+        ("fumble", "fumbler", None, 70, 1),
+        (None, "fumbler", "untimed finder", None, 0),
+        ("interception", "thrower", None, 30, 1),
+        ("interception", "thrower", None, 30, 0),
+    ]
+    folder = write_feeds(
+        tmp_path,
+        weekly_stats=lines,
+        play_by_play=[("g", 1, 2025, 1, "REG", "AAA", "pass", None, "filmed", None, 1, 45, 0)],
+        turnover_plays=[(n, 2025, 1, "REG", *each) for n, each in enumerate(turnovers)] * 2,
+        player_ids=[{"gsis_id": name} for name in names],
+        players=[(name, name, 2020, 2025) for name in names],
+        leagues=[league("L", 2, [], {**rules, "fum_rec_td": 6})],
+        board_requests=[(1, "anyone", "2026", "L")],
+    )
+    shown = ["gsis_id", "play_points", "fantasy_points", "known_points", "unknown_rules"]
+    assert values(plans.all_rules_points(spark, folder), *shown) == [
+        ("filmed", 2, 3, 3, ""),
+        ("finder", 0, 8.5, 8.5, ""),
+        ("fumbler", 0, -3, -3, ""),
+        ("no catch", 0, 0, 0, ""),
+        ("thrower", 0, -3, -3, ""),
+        ("unfilmed", None, None, 1, "rec_40p"),
+        ("untimed finder", 0, None, 2, "fum_ret_yd"),
+    ]

@@ -119,3 +119,26 @@ def test_the_season_is_a_setting_and_short_positions_are_logged(spark, folder, c
 def test_games_of_one_season_a_list_or_all(spark, folder):
     counts = [plans.player_games(spark, folder, s).count() for s in (2024, [2023, 2025], None)]
     assert counts == [10, 10, 20]
+
+
+def test_each_non_starter_takes_the_narrowest_free_flex_slot(spark, tmp_path):
+    yards = {"QB": [30, 29, 1], "RB": [20, 19, 18], "WR": [10, 8, 2], "TE": [9, 3, 2]}
+    names = {f"{at}{n}": (at, n) for at, each in yards.items() for n in each}
+    slots = {"all": ["SUPER_FLEX", "FLEX", "REC_FLEX"], "flex": ["FLEX"], "rec": ["REC_FLEX"]}
+    folder = write_feeds(
+        tmp_path,
+        weekly_stats=[line(name, at, rushing_yards=n) for name, (at, n) in names.items()] * 2,
+        player_ids=[{"gsis_id": name} for name in names],
+        players=[(name, name, 2020, 2025) for name in names],
+        leagues=[league(name, 2, each, {"rush_yd": 1}) for name, each in slots.items()],
+    )
+    levels = plans.flex_replacement_levels(spark, folder).where("flex_starters > 0")
+    assert values(levels, "league_id", "position", "flex_starters", "flex_replacement_ppg") == [
+        ("all", "QB", 2, 1),
+        ("all", "RB", 2, 18),
+        ("all", "TE", 1, 3),
+        ("all", "WR", 1, 8),
+        ("flex", "RB", 2, 18),
+        ("rec", "TE", 1, 3),
+        ("rec", "WR", 1, 8),
+    ]
