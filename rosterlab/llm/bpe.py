@@ -10,7 +10,7 @@ the ids are read off backwards. This takes linear time and no queue of merges.
 import json
 import math
 import re
-from functools import cache
+from functools import cache, partial
 
 import ahocorasick
 import pyarrow as pa
@@ -142,7 +142,7 @@ def _column_encoder(path: str) -> WordwiseEncoder:
                     ids += encoder.encode(word)
         return ids
 
-    return WordwiseEncoder(encode)
+    return WordwiseEncoder(partial(map, encode))
 
 
 @cache

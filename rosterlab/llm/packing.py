@@ -9,39 +9,55 @@ tree. Only lengths go through the rounds; token ids are joined back once.
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlab.llm.arrays import binary_array, flat_lists, list_array, offsets_of
 from rosterlab.llm.documents import columns_with
 from rosterlab.llm.runtime import prepare_tasks
-from rosterlab.llm.tokenizing import token_ids
+from rosterlab.llm.tokenizing import library_encoder
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
 # A round that leaves more than this share of its items shows that they do not fit together.
 _STALLED = 0.9
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, as_bytes: bool = False
+) -> DataFrame:
     """Each document's ids and `end_id`, in pieces: `doc_id`, `piece`, `start`, `length`, `ids`.
 
     Only a document longer than `capacity` is cut, and only its last piece is shorter than that.
+    `ids` is an array or, `as_bytes`, a binary of little-endian unsigned 32-bit integers.
     A null or empty text is one piece of just `end_id`. Every row counts, whatever its doc_id.
     """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, offsets = flat_lists(library_encoder(tokenizer_path)(batch["text"], end_id))
+            n_pieces = -(-np.diff(offsets) // capacity)
+            owners = np.repeat(np.arange(len(batch)), n_pieces)
+            pieces = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
+            bounds = np.append(offsets[owners] + pieces * capacity, len(ids))
+            raw = binary_array(ids.to_numpy().astype("<u4"), 4 * bounds) if as_bytes else None
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].cast(pa.int64()).take(owners),
+                    "piece": pieces.astype(np.int32),
+                    "start": pieces * capacity,
+                    "length": np.diff(bounds),
+                    "ids": raw.cast(pa.binary()) if as_bytes else list_array(ids, bounds),
+                }
+            )
+
     prepare_tasks(docs.sparkSession)
-    return (
-        docs.select("doc_id", token_ids("text", tokenizer_path, end_id).alias("ids"))
-        .selectExpr("*", f"posexplode_outer(sequence(0, size(ids) - 1, {capacity})) AS (piece, at)")
-        .selectExpr(
-            "doc_id",
-            "piece",
-            "CAST(at AS BIGINT) AS start",
-            f"least(size(ids) - at, {capacity}L) AS length",
-            f"slice(ids, at + 1, {capacity}) AS ids",
-        )
-    )
+    kind = "BINARY" if as_bytes else "ARRAY<INT>"
+    schema = f"doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids {kind}"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack_pieces(

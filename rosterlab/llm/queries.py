@@ -57,9 +57,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(read_table(spark, data_dir), tokenizer, SEQUENCE_LENGTH, end_id=1)
-    checked = pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids")
+    docs, tokenizer = read_table(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_LENGTH, end_id=1, as_bytes=True)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked, SEQUENCE_LENGTH)
 
 

@@ -2,13 +2,12 @@
 
 import os
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
@@ -17,7 +16,8 @@ from rosterlab.llm.arrays import binary_array, flat_lists, list_array, text_slic
 
 _IDS = pa.list_(pa.int32())
 _TEXT_BYTES_AT_ONCE = 1 << 22
-_CACHE_BYTES = 1 << 24
+_CACHE_BYTES = 40 << 20
+_PARTS_PER_CALL = 256
 
 # Made-up text with the kinds of word border on which tokenizers differ.
 _PROBE = "It's  a\ttest,\n\n 12 345 é  x ́y ΟΔΟΣ 'll .\r\n... 漢字 end "
@@ -28,19 +28,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
-    """The ids that the `tokenizers` library gives without adding special tokens, then `end_id`.
-
-    A null text is empty, and the file's truncation and padding are not used.
-    """
-
-    @F.arrow_udf("ARRAY<INT>")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return library_encoder(tokenizer_path)(texts, end_id)
-
-    return tokenize(text)
-
-
 @F.arrow_udf(LongType())
 def ids_crc32(id_lists: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, written as little-endian unsigned 32-bit integers."""
@@ -50,19 +37,19 @@ def ids_crc32(id_lists: pa.Array) -> pa.Array:
 
 
 class WordwiseEncoder:
-    """Applies `encode`, a function from a string to its ids, to whole columns of text.
+    """Applies `encode`, which gives the ids of each of some strings, to whole columns of text.
 
-    Texts are cut wherever white space follows something else, and the ids of recent parts are
-    remembered. That is right if no token looks across such a cut, as with the usual split patterns.
-    A tokenizer that treats a probe text otherwise is given whole texts.
+    Texts are cut where words end, and the ids of the parts are remembered. That is right if no
+    token looks across such a cut, as with the usual split patterns. A tokenizer that treats a probe
+    text otherwise is given whole texts.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._encode = encode
         self._parts = pa.array([], pa.large_binary())
         self._ids = pa.array([], _IDS)
         self._may_cut = True
-        self._may_cut = self(pa.array([_PROBE])).to_pylist() == [list(encode(_PROBE))]
+        self._may_cut = self(pa.array([_PROBE])).to_pylist() == list(encode([_PROBE]))
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         return pa.concat_arrays(list(self._encoded_slices(texts, end_id)))
@@ -88,7 +75,7 @@ class WordwiseEncoder:
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = parts.filter(slots < 0)
         slots[slots < 0] = len(self._parts) + np.arange(len(new))
-        new_ids = [self._encode(part.decode(errors="replace")) for part in new.to_pylist()]
+        new_ids = self._encode([part.decode(errors="replace") for part in new.to_pylist()])
         self._parts = pa.concat_arrays([self._parts, new])
         self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, _IDS)])
         found = self._ids.take(slots)
@@ -101,18 +88,43 @@ class WordwiseEncoder:
 
 @cache
 def library_encoder(tokenizer_path: str) -> WordwiseEncoder:
-    """This process's encoder for a file of the `tokenizers` library."""
+    """This process's encoder for a file of the `tokenizers` library.
+
+    It adds no special tokens, does not truncate or pad, and takes a null text as empty.
+    """
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    added = tokenizer.get_added_tokens_decoder().items()
+    plain = [(id_, t.content) for id_, t in added if not (t.lstrip or t.rstrip or t.single_word)]
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_together(parts: list[str]) -> Iterable[list[int]]:
+        """A call costs more than a word does, so parts share one, kept apart by a special token."""
+        for separator_id, separator in plain[:1]:
+            ids = encode(separator.join(parts))
+            cuts = [place for place, id_ in enumerate(ids) if id_ == separator_id]
+            if len(cuts) == len(parts) - 1:
+                return (ids[a + 1 : b] for a, b in zip([-1, *cuts], [*cuts, len(ids)]))
+        return map(encode, parts)
+
+    def encode_all(parts: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(parts), _PARTS_PER_CALL):
+            yield from encode_together(parts[start : start + _PARTS_PER_CALL])
+
+    return WordwiseEncoder(encode_all)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether ASCII white space there follows a character that is no space."""
-    is_cut = np.append((data == 0x20) | (data == 0x0A), False)
+    """The offsets of white space after anything else, and of stops and commas after a to z."""
+    is_cut = np.append((data == 0x20) | (data == 0x0A) | (data == 0x2E) | (data == 0x2C), False)
     places = np.flatnonzero(is_cut)
     last, second, third = (data[np.maximum(places - back, 0)] for back in (1, 2, 3))
     # In UTF-8, the spaces beyond ASCII have two bytes from C2 on or three from E1, E2 or E3 on.
-    is_cut[places] = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    after_no_space = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_cut[places] = np.where(data[places] <= 0x20, after_no_space, (last > 0x60) & (last < 0x7B))
     return is_cut

@@ -63,7 +63,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(path, texts):
 
 def test_a_full_cache_forgets_without_harm(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
-    encoder = tokenizing.WordwiseEncoder(lambda text: library_ids(BYTES, text))
+    encoder = tokenizing.WordwiseEncoder(lambda parts: [library_ids(BYTES, p) for p in parts])
     for text in (prose(seed, 200, vocabulary=300) for seed in range(5)):
         assert encoder(pa.array([text])).to_pylist() == [library_ids(BYTES, text)]
 
