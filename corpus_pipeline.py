@@ -74,4 +74,5 @@ def _with_text(docs: DataFrame, wrapped: DataFrame, text: Column) -> DataFrame:
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return wrapped.select(columns_with(docs, changed)).where(F.col("text").rlike(r"\S"))
+    unwrapped = wrapped.alias("wrapped").select(columns_with(docs, changed))
+    return unwrapped.where(F.col("text").rlike(r"\S"))
