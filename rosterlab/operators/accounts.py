@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.operators.graph import hops_between_groups
+from rosterlab.operators.skew import spread_join
 from rosterlab.sources.scratch import materialize
 
 NO_TEAM_NAME = "(no team name set)"
@@ -63,12 +64,13 @@ def leagues_of_users(
         )
         .dropDuplicates(["league_id"])
     )
-    memberships = _memberships(members.join(listed, "league_id", "left_semi"))
-    per_user = memberships.groupBy("user_id").agg(F.expr("count(*) AS n_user_leagues"))
-    return (
-        memberships.join(listed.join(_member_counts(memberships), "league_id"), "league_id")
-        .join(accounts.join(per_user, "user_id"), "user_id")
-        .select(*accounts.columns, *listed.columns, "n_members", "n_user_leagues")
+    memberships = materialize(_memberships(members.join(listed, "league_id", "left_semi")))
+    per_user, per_league = (memberships.groupBy(key).count() for key in ("user_id", "league_id"))
+    sized = listed.join(per_league.withColumnRenamed("count", "n_members"), "league_id")
+    owners = accounts.join(per_user.withColumnRenamed("count", "n_user_leagues"), "user_id")
+    in_leagues = spread_join(memberships, sized, ["league_id"], ["user_id"], counts=per_league)
+    return spread_join(in_leagues, owners, ["user_id"], ["league_id"], counts=per_user).select(
+        *accounts.columns, *listed.columns, "n_members", "n_user_leagues"
     )
 
 

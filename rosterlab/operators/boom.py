@@ -10,7 +10,7 @@ from rosterlab.functions.numbers import nine_decimals
 from rosterlab.operators import logistic
 from rosterlab.operators.boards import BOARD_KEY
 from rosterlab.operators.features import SEASON_FEATURES, USAGE_KEY, VARIANT
-from rosterlab.operators.joins import Dimension, lookup
+from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import top
 from rosterlab.operators.valuation import VALUE_COLUMNS, Valuation
 from rosterlab.settings import FEATURES
@@ -76,13 +76,16 @@ def _with_scores(rows: DataFrame, value: str, upside_weight: float) -> DataFrame
 
 
 def rows_to_score(features: DataFrame, valuation: Valuation, season: int) -> DataFrame:
-    """Every feature row of `season` for every league, with the player's value there if any."""
+    """Every feature row of `season` for every league, with the player's value there if any.
+
+    The result is a product of players and leagues, and so is the join on their one season.
+    """
     in_season = f"season = {season}"
     leagues = valuation.levels.where(in_season).select("season", "league_id").distinct()
     values = valuation.boards(valuation.pools.where(in_season)).selectExpr(
         *BOARD_KEY, "vor AS previous_season_vor", "replacement_ppg"
     )
-    per_league = lookup(features.where(in_season), leagues, ["season"])
+    per_league = valuation.like_levels(leagues).join_to(features.where(in_season), ["season"])
     return per_league.join(values, list(BOARD_KEY), "left")
 
 
@@ -101,7 +104,7 @@ def scored_boards(
     variants = valuation.boards(with_features).selectExpr("*", "vor AS previous_season_vor")
     best = (
         predict(variants, models)
-        .groupBy("league_id", *VALUE_COLUMNS)
+        .groupBy("league_id", "league_size", *VALUE_COLUMNS)
         .agg(F.expr("max(boom_prob) AS boom_prob"))
     )
     return _with_scores(best, "vor", upside_weight)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import highest_first, nine_decimals
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.ranking import first, numbered, running
+from rosterlab.operators.skew import spread_join
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
 from rosterlab.sources.scratch import materialize
 
@@ -63,8 +64,8 @@ def fold_picks(events: DataFrame) -> DataFrame:
 
 
 def standing_picks(events: DataFrame) -> DataFrame:
-    """The `league_id`, `gsis_id` and `pick_number` of every pick that was not undone."""
-    return fold_picks(events).where("drafted").select(*PICK_KEY, "pick_number")
+    """The league, player, `pick_number` and `pick_seq` of every pick that was not undone."""
+    return fold_picks(events).where("drafted").select(*PICK_KEY, "pick_number", "pick_seq")
 
 
 def draft_positions(picks: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def player_reach(events: DataFrame, members: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(xxhash64(user_id), {_SKETCH_BITS}) AS users")
     )
     return (
-        picked.join(audiences, "league_id", "left")
+        spread_join(picked, audiences, ["league_id"], ["gsis_id"], "left")
         .groupBy("gsis_id")
         .agg(
             F.expr("count(*) AS approx_leagues"),
@@ -155,8 +156,9 @@ def grade_picks(picks: DataFrame, valuation: Valuation) -> DataFrame:
         ["-pick_number"],
         {"picked_from_here": ("min", "own")},
     )
+    n_picks = picks.groupBy("league_id").count()
     return (
-        graded.join(undrafted, "league_id", "left")
+        spread_join(graded, undrafted, ["league_id"], ["pick_number"], "left", n_picks)
         .selectExpr("*", "least(picked_from_here, unpicked) AS best")
         .selectExpr(
             "league_id",
@@ -166,10 +168,34 @@ def grade_picks(picks: DataFrame, valuation: Valuation) -> DataFrame:
             "vor",
             "best.gsis_id AS best_gsis_id",
             "best.vor AS best_vor",
+            "pick_seq",
         )
     )
 
 
+def grade_teams(graded_picks: DataFrame, pick_owners: DataFrame) -> DataFrame:
+    """Rank each league's teams by the value that they passed up per valued pick.
+
+    A pick whose owner is unknown counts for no team, although it took its player off the board.
+    """
+    owners = pick_owners.where("roster_id IS NOT NULL").withColumnRenamed("seq", "pick_seq")
+    available = "coalesce(sum(best_vor) FILTER (WHERE vor IS NOT NULL), 0)"
+    missed = "avg(IF(best_vor < vor, 0, best_vor - vor))"
+    teams = (
+        graded_picks.join(owners.distinct(), ["league_id", "pick_seq"])
+        .groupBy("league_id", "roster_id")
+        .agg(
+            F.expr("count(*) AS n_picks"),
+            F.expr("count(vor) AS n_valued"),
+            F.expr(f"{nine_decimals('coalesce(sum(vor), 0)')} AS taken_vor"),
+            F.expr(f"{nine_decimals(available)} AS available_vor"),
+            F.expr(f"{nine_decimals(missed)} AS missed_per_pick"),
+        )
+    )
+    least_missed_first = ["missed_per_pick IS NULL", "missed_per_pick", "roster_id"]
+    return numbered(teams, ["league_id"], least_missed_first, "grade_rank")
+
+
 def market_gaps(boards: DataFrame, market: DataFrame) -> DataFrame:
     """Rank each league's drafted-somewhere players by own value and by the market's `avg_pick`."""
     listed = boards.join(market, "gsis_id").select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
-from rosterlab.operators.boom import MODEL_KEY, BoomModels, expected_value
+from rosterlab.operators.boom import MODEL_KEY, BoomModels, expected_value, predict
 from rosterlab.operators.ranking import top
 from rosterlab.operators.training import HAS_ALL_FEATURES
 from rosterlab.settings import FEATURES
@@ -22,11 +22,12 @@ def _surprise(chance: str) -> str:
     return f"-ln(least(greatest({chance}, pow(2, -52)), 1 - pow(2, -52)))"
 
 
-def _scores() -> list[Column]:
+def _scores(of_rows: str = "") -> list[Column]:
+    surprise = _surprise("IF(boom = 1, boom_prob, 1 - boom_prob)")
     return [
-        F.expr("count(*) AS n_test"),
-        F.expr("avg(pow(boom_prob - boom, 2)) AS brier"),
-        F.expr(f"avg({_surprise('IF(boom = 1, boom_prob, 1 - boom_prob)')}) AS log_loss"),
+        F.expr(f"count(*) {of_rows}").alias("n_test"),
+        F.expr(f"avg(pow(boom_prob - boom, 2)) {of_rows}").alias("brier"),
+        F.expr(f"avg({surprise}) {of_rows}").alias("log_loss"),
     ]
 
 
@@ -37,12 +38,11 @@ def held_out_scores(models: BoomModels) -> DataFrame:
 
 def score_report(models: BoomModels) -> DataFrame:
     """One row per model with its scores to four decimals; null if nothing was held out."""
-    trained = models.fitted.rows.select(*models.keys, "n_train")
-    return trained.join(held_out_scores(models), trained.columns, "left").selectExpr(
-        *trained.columns,
-        "coalesce(n_test, 0) AS n_test",
-        "round(brier, 4) AS brier",
-        "round(log_loss, 4) AS log_loss",
+    n_test, brier, log_loss = _scores("FILTER (WHERE is_test)")
+    return (
+        predict(models.examples, models.fitted, models.keys, "inner")
+        .groupBy(*models.keys, "n_train")
+        .agg(n_test, F.round(brier, 4).alias("brier"), F.round(log_loss, 4).alias("log_loss"))
     )
 
 

@@ -23,7 +23,13 @@ USAGE_KEY = ("season", "gsis_id", "position")
 SNAP_KEY = ("season", "pfr_id")
 
 _VOLUMES = ("passing_yards", "attempts", "rushing_yards", "carries", "receiving_yards", "targets")
-_USAGE = ("n_games", "total_tds", *_VOLUMES)
+
+# What a line adds to its season. One unknown touchdown count voids the game's others.
+USAGE = {
+    "n_games": "1",
+    "total_tds": "bigint(passing_tds) + rushing_tds + receiving_tds",
+    **{name: name for name in _VOLUMES},
+}
 
 # A position's efficiency is these yards per one of these chances.
 _EFFICIENCY = {
@@ -35,26 +41,27 @@ _EFFICIENCY = {
 
 
 class CrosswalkError(ValueError):
-    """No player of a season can be linked to the snap counts."""
+    """A season has no player who can be linked to the snap counts, or no player at all."""
 
 
 def usage_terms(weekly_stats: DataFrame) -> DataFrame:
-    """What each line adds to its season. One unknown touchdown count voids the game's others."""
-    return regular_lines(weekly_stats).selectExpr(
-        *USAGE_KEY,
-        "1 AS n_games",
-        "bigint(passing_tds) + rushing_tds + receiving_tds AS total_tds",
-        *_VOLUMES,
-    )
+    """Each line's `USAGE`."""
+    amounts = (f"{amount} AS {name}" for name, amount in USAGE.items())
+    return regular_lines(weekly_stats).selectExpr(*USAGE_KEY, *amounts)
 
 
 def snap_terms(snap_counts: DataFrame) -> DataFrame:
-    """What each regular-season snap count adds to its season's mean share."""
-    share = finite("offense_pct")
+    """What each regular-season snap count adds to its season's mean share.
+
+    A share is split into whole millionths and whole trillionths. Their sums are exact, and so do
+    not depend on the order in which rows are added.
+    """
+    share = f"{finite('offense_pct')} * 1e6"
     return snap_counts.where("game_type = 'REG' AND pfr_player_id IS NOT NULL").selectExpr(
         "season",
         "pfr_player_id AS pfr_id",
-        f"{share} AS share_sum",
+        f"rint({share}) AS millionths",
+        f"rint(({share} - rint({share})) * 1e6) AS trillionths",
         f"int({share} IS NOT NULL) AS n_values",
     )
 
@@ -83,14 +90,14 @@ def totals_from(usage: DataFrame, variants: DataFrame) -> DataFrame:
             "position",
             *VARIANT,
             "rookie_season",
-            *(f"{name} * copies AS {name}" for name in _USAGE),
+            *(f"{name} * copies AS {name}" for name in USAGE),
         )
     )
 
 
 def shares_from(snaps: DataFrame) -> DataFrame:
     """The unweighted mean share of offensive snaps, from summed `snap_terms`."""
-    share = "try_divide(share_sum, n_values) AS offensive_snap_share"
+    share = "try_divide(millionths + trillionths / 1e6, n_values * 1e6) AS offensive_snap_share"
     return snaps.selectExpr(*SNAP_KEY, share, "n_values")
 
 
@@ -134,11 +141,10 @@ def coverage(features: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def check_coverage(features: DataFrame, seasons: DataFrame) -> None:
-    """Fail if a season's players all lack a pfr_id; warn if it has no players or no snaps."""
+    """Fail if a season has no players, or none with a pfr_id; warn if none has a snap share."""
     for season in sorted(coverage(features, seasons).where("status != 'ok'").collect()):
         if season.n_rows == 0:
-            LOG.warning("season %d has no players", season.season)
-        elif season.status == "error":
+            raise CrosswalkError(f"season {season.season} has no players")
+        if season.status == "error":
             raise CrosswalkError(f"no player of season {season.season} has a pfr_id")
-        else:
-            LOG.warning("no player of season %d has a snap share", season.season)
+        LOG.warning("no player of season %d has a snap share", season.season)

@@ -1,12 +1,14 @@
 """Reachability and connected components as repeated joins, checkpointed at every step."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.operators.joins import row_bytes
-from rosterlab.session import max_broadcast_bytes
+from rosterlab.operators.skew import spread_join
+from rosterlab.session import max_broadcast_bytes, side_by_side
+from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize, materialize_as_table
 
 
@@ -17,35 +19,47 @@ def hops_between_groups(
 
     `memberships` holds distinct pairs, and a group with a member in `starts` has one hop. The
     search goes group -> member -> group, so it never pairs up the groups of a popular member.
+
+    Shared memberships, the *bridges*, are stored in buckets by group and by member, so that a small
+    layer reads few of them. Whenever half have been crossed, only the others are stored again.
     """
     spark = memberships.sparkSession
     shared = memberships.groupBy(member).count().where("count > 1")
-    bridges = memberships.join(shared, member, "left_semi")
-    # What a group's bridging members weigh bounds both broadcasts of the step that leaves it.
-    weights = bridges.groupBy(group).agg(F.expr(f"sum({row_bytes(bridges)}) AS n_bytes"))
-    bridges = materialize(bridges.join(weights, group))
-
-    found = (
-        memberships.join(starts, member, "left_semi")
-        .select(group)
-        .distinct()
-        .join(weights, group, "left")
-    )
+    bridges = spread_join(memberships, shared, [member], [group], "left_semi", shared)
+    # What a group's members weigh bounds both broadcasts of the step that leaves it.
+    weights = memberships.groupBy(group).agg(F.expr(f"sum({row_bytes(bridges)}) AS n_bytes"))
+    bridges = materialize(spread_join(bridges, weights, [group], [member]))
+
+    def stored(rows: DataFrame) -> list:
+        copies = (partial(BucketedRows, rows, [key]) for key in (group, member))
+        total = rows.select(group, "n_bytes").distinct().selectExpr("coalesce(sum(n_bytes), 0)")
+        return side_by_side(spark, *copies, lambda: total.first()[0])
+
+    by_group, by_member, bytes_stored = stored(bridges)
+    found = weights.join(memberships.join(starts, member, "left_semi"), group, "left_semi")
     layers: list[DataFrame] = []
+    bytes_crossed = 0
     while True:
         layer = materialize(found)
         layers.append(layer)
-        n_bytes = layer.selectExpr(f"sum(coalesce(n_bytes, {row_bytes(layer)}))").first()[0]
+        n_bytes = layer.selectExpr("sum(n_bytes)").first()[0]
         if n_bytes is None:
             break
+        if 2 * bytes_crossed > bytes_stored:
+            left = by_group.rows.join(reduce(DataFrame.union, layers[:-1]), group, "left_anti")
+            (by_group, by_member, bytes_stored), bytes_crossed = stored(left), 0
+        bytes_crossed += n_bytes
         hint = F.broadcast if n_bytes <= max_broadcast_bytes(spark) else DataFrame.distinct
-        members = bridges.join(hint(layer), group, "left_semi").select(member)
+        members = by_group.matching(hint(layer.select(group))).select(member)
         # A neighbour of this layer is new, in this layer or in the one before it.
+        neighbours = by_member.matching(hint(members)).selectExpr(group, "n_bytes", "true AS is_new")
+        known = reduce(DataFrame.union, layers[-2:]).selectExpr(group, "n_bytes", "false")
         found = (
-            bridges.join(hint(members), member, "left_semi")
-            .select(group, "n_bytes")
-            .distinct()
-            .join(reduce(DataFrame.union, layers[-2:]), group, "left_anti")
+            neighbours.union(known)
+            .groupBy(group, "n_bytes")
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
     numbered = (layer.selectExpr(group, f"{n} AS hops") for n, layer in enumerate(layers, 1))
     return reduce(DataFrame.union, numbered)

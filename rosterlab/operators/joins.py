@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from rosterlab.session import max_broadcast_bytes, max_task_rows, shuffle_partitions
-from rosterlab.sources.files import input_bytes
+from rosterlab.session import max_broadcast_bytes, max_task_rows
 from rosterlab.sources.scratch import materialize
 
-_MEGABYTE = 1024 * 1024
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
 
 
@@ -20,12 +18,14 @@ class Dimension:
 
     Within the broadcast limit it is sent to every task and the facts are not shuffled at all.
     Beyond the limit both sides are shuffled, with heavy keys salted over many tasks.
+
+    Rows whose size follows from an earlier measurement come with `is_small`, and are neither stored
+    nor measured again.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = materialize(rows)
-        self.n_rows, n_bytes = self.rows.selectExpr("count(*)", f"sum({row_bytes(rows)})").first()
-        self.is_small = (n_bytes or 0) <= max_broadcast_bytes(rows.sparkSession)
+    def __init__(self, rows: DataFrame, is_small: bool | None = None) -> None:
+        self.rows = materialize(rows) if is_small is None else rows
+        self.is_small = _fits_broadcast(self.rows) if is_small is None else is_small
 
     @property
     def hinted(self) -> DataFrame:
@@ -44,25 +44,6 @@ def lookup(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inn
     return Dimension(rows).join_to(facts, on, how)
 
 
-def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every core a share of a small input, before a join multiplies its rows.
-
-    An input of a megabyte per core or more is split by its scan, and is left as it is.
-    """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, *by) if 0 < input_bytes(rows) < n_cores * _MEGABYTE else rows
-
-
-def fan_out_width(rows: DataFrame) -> int:
-    """How many partitions to give rows that a join will multiply, which their size does not show.
-
-    That is the session's shuffle width, or less for an input of fewer megabytes than that.
-    """
-    spark = rows.sparkSession
-    enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _MEGABYTE)
-    return min(shuffle_partitions(spark), enough)
-
-
 def row_bytes(rows: DataFrame) -> str:
     """An expression for the approximate size of one of `rows` in memory."""
     variable = [
@@ -70,7 +51,18 @@ def row_bytes(rows: DataFrame) -> str:
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return " + ".join([f"{8 * (len(rows.schema) + 2)}L", *variable])
+    return " + ".join([f"{_fixed_bytes(rows)}L", *variable])
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return 8 * (len(rows.schema) + 2)
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Measure in a single task, which stops reading once it has seen more rows than can fit."""
+    limit = max_broadcast_bytes(stored.sparkSession)
+    enough = stored.coalesce(1).limit(limit // _fixed_bytes(stored) + 1)
+    return enough.selectExpr(f"coalesce(sum({row_bytes(stored)}), 0)").first()[0] <= limit
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -72,7 +72,7 @@ def fit_models(
     large = scaling.rows.where(f"{trainable} AND NOT {fits_a_task}").select(*keys)
     if not large.isEmpty():
         rows = materialize(joined.where(f"NOT {fits_a_task}").selectExpr(*scaled))
-        fitted = fitted.unionByName(_fit_across_tasks(rows, large, features))
+        fitted = fitted.unionByName(_fit_across_tasks(rows, large, features, scaling.is_small))
 
     return fitted.join(scaling.hinted, list(keys)).selectExpr(
         "* EXCEPT (parameters, n_positive)",
@@ -91,48 +91,51 @@ def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
     return rows.groupBy(*keys).applyInArrow(fit, schema)
 
 
-def _fit_across_tasks(rows: DataFrame, groups: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Newton's method with step halving. A group leaves the loop once it has converged."""
+def _fit_across_tasks(
+    rows: DataFrame, groups: DataFrame, features: Sequence[str], are_few: bool
+) -> DataFrame:
+    """Newton's method with step halving. A group leaves the loop once it has converged.
+
+    Each step is one pass over `rows` and one write of a row per group.
+    """
     keys, size = groups.columns, len(features) + 1
 
     @F.pandas_udf("array<double>")
-    def step(trial: pd.Series, gradient: pd.Series, hessian: pd.Series) -> pd.Series:
-        hessians = np.stack(hessian).reshape(-1, size, size)
-        return pd.Series(list(newton_steps(np.stack(trial), np.stack(gradient), hessians)))
+    def step(
+        trial: pd.Series, best: pd.Series, gradient: pd.Series, hessian: pd.Series, down: pd.Series
+    ) -> pd.Series:
+        """A Newton step after a trial that went downhill, and otherwise half the way back."""
+        moves = (np.stack(trial) - np.stack(best)) / 2
+        if down.any():
+            hessians = np.stack(hessian[down]).reshape(-1, size, size)
+            moves[down] = newton_steps(np.stack(trial[down]), np.stack(gradient[down]), hessians)
+        return pd.Series(list(moves))
 
     zeros = f"array_repeat(0D, {size})"
     squares = " + ".join(f"trial[{place}] * trial[{place}]" for place in range(1, size))
-    active = Dimension(
-        groups.selectExpr("*", f"{zeros} AS trial", f"{zeros} AS best", "double('inf') AS lowest")
-    )
-    converged = []
+    state = groups.selectExpr("*", f"{zeros} AS trial", f"{zeros} AS best", "double('inf') lowest")
+    steps = []
     for _ in range(MAX_STEPS):
+        active = Dimension(state, are_few)
         sums = _loss_and_derivatives(active.join_to(rows, keys), keys, features)
-        tried = materialize_as_table(
+        tried = (
             sums.join(active.hinted, keys)
             .selectExpr("*", f"log_loss + ({squares}) / 2 AS loss")
             .selectExpr("*", f"loss <= lowest * {LOSS_SLACK!r}D AS downhill")
-        )
-        advanced = (
-            tried.where("downhill")
-            .withColumn("step", step("trial", "gradient", "hessian"))
+            .withColumn("step", step("trial", "best", "gradient", "hessian", "downhill"))
             .selectExpr(
                 *keys,
                 "zip_with(trial, step, (t, s) -> t - s) AS trial",
-                "trial AS best",
-                "loss AS lowest",
-                f"forall(step, s -> abs(s) < {TOLERANCE!r}) AS done",
+                "IF(downhill, trial, best) AS best",
+                "IF(downhill, loss, lowest) AS lowest",
+                f"downhill AND forall(step, s -> abs(s) < {TOLERANCE!r}) AS done",
             )
         )
-        halved = tried.where("NOT downhill").selectExpr(
-            *keys, "zip_with(trial, best, (t, b) -> (t + b) / 2) AS trial", "best", "lowest"
-        )
-        remaining = Dimension(advanced.where("NOT done").drop("done").unionByName(halved))
-        if remaining.n_rows < active.n_rows:
-            converged.append(advanced.where("done").selectExpr(*keys, "trial AS parameters"))
-        if remaining.n_rows == 0:
-            return reduce(DataFrame.unionByName, converged)
-        active = remaining
+        steps.append(materialize_as_table(tried))
+        state = steps[-1].where("NOT done").drop("done")
+        if state.isEmpty():
+            converged = reduce(DataFrame.union, steps).where("done")
+            return converged.selectExpr(*keys, "trial AS parameters")
     raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
 
 

@@ -5,17 +5,23 @@ contains each of the text's n-grams, so a text is joined to the names that hold
 and only those are tested. No match is missed, whatever the length of text or name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.text import grams, search_text
+from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import first
+from rosterlab.operators.skew import spread_join
+from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize
 
 SEARCH_KEY = ("league_id", "search_text")
 
 # Names are indexed at each of these widths; a text uses the widest that fits into it.
-_GRAM_WIDTHS = "array(1, 2, 4, 8, 16)"
+_GRAM_WIDTHS = (1, 2, 3, 4, 8, 16)
+_GRAM = ["list_id", "gram"]
 
 
 def typed_names(commands: DataFrame) -> DataFrame:
@@ -27,23 +33,12 @@ def typed_names(commands: DataFrame) -> DataFrame:
 
 def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs of distinct `search_text` and distinct `name` in which the name holds the text."""
-
-    def widths(text: str) -> str:
-        return f"filter({_GRAM_WIDTHS}, width -> width <= length({text}))"
-
-    text_grams = texts.selectExpr("*", f"array_max({widths('search_text')}) AS width").selectExpr(
-        "search_text", f"explode({grams('search_text', 'width')}) AS gram"
-    )
-    name_grams = materialize(
-        names.selectExpr("name", f"explode({widths('name')}) AS width")
-        .selectExpr("name", f"explode({grams('name', 'width')}) AS gram")
-        .join(text_grams.select("gram").distinct(), "gram", "left_semi")
-    )
+    text_grams = _text_grams(texts)
+    wanted = text_grams.select("gram").distinct()
+    name_grams = materialize(_name_grams(names).join(wanted, "gram", "left_semi"))
     counted = text_grams.join(name_grams.groupBy("gram").count(), "gram", "left")
-    rarest = first(counted, ["search_text"], ["count", "gram"])
-    # Spark does not count exploded rows in its size estimates, and might broadcast these.
-    candidates = rarest.join(name_grams.hint("merge"), "gram")
-    return candidates.where("contains(name, search_text)").select("search_text", "name")
+    rarest = materialize(first(counted, ["search_text"], ["count", "gram"]))
+    return _tested(name_grams, rarest, ["gram"]).select("search_text", "name")
 
 
 def search(searches: DataFrame, board: DataFrame) -> DataFrame:
@@ -63,8 +58,8 @@ def search(searches: DataFrame, board: DataFrame) -> DataFrame:
 def resolve(searches: DataFrame, board: DataFrame) -> DataFrame:
     """One row per search: resolved to one player, no match, or ambiguous with its candidates.
 
-    An exact name has no priority over a longer one. Spark leaves out the list of `candidates`
-    unless that column is used.
+    An exact name has no priority over a longer one. Where the candidates are not wanted,
+    `NameIndex` gives the same verdicts without listing the matches.
     """
     matches = (
         search(searches, board)
@@ -84,3 +79,94 @@ def resolve(searches: DataFrame, board: DataFrame) -> DataFrame:
         "IF(n = 1, position, NULL) AS position",
         "IF(n > 1, names, array()) AS candidates",
     )
+
+
+class NameIndex:
+    """Tells whether typed texts name no player of a board, one, or several.
+
+    Boards with the same players are searched as one *list*. A text that is itself an indexed gram,
+    as every text of up to four characters is, takes that gram's count and is paired with nothing.
+    Make the index `reusable` if it is asked many times: its grams are then stored, and a search
+    reads only their buckets.
+
+    Attributes:
+        lists: The `list_id` of every league that has a board.
+    """
+
+    def __init__(self, board: DataFrame, reusable: bool = False) -> None:
+        players = board.selectExpr(
+            "league_id",
+            "struct(gsis_id, position) AS player",
+            "lower(display_name) AS name",
+            "xxhash64(gsis_id, position, display_name) AS entry",
+        )
+        self.lists = Dimension(players.groupBy("league_id").agg(F.bit_xor("entry").alias("list_id")))
+        stand_ins = self.lists.rows.groupBy("list_id").agg(F.min("league_id").alias("league_id"))
+        listed = Dimension(stand_ins, self.lists.is_small).join_to(players, ["league_id"])
+        self._entries = materialize(listed.drop("league_id"))
+        self._stored = None
+        if reusable:
+            postings = BucketedRows(_name_grams(self._entries.drop("player")), _GRAM)
+            self._stored = postings, BucketedRows(_tally(postings.rows, _GRAM), _GRAM)
+
+    def resolve(self, searches: DataFrame) -> DataFrame:
+        """The `status` of each search in a league with a board, and the player if it is resolved."""
+        key = ["list_id", "search_text"]
+        searches = materialize(self.lists.join_to(searches, ["league_id"]))
+        text_grams = _text_grams(searches.select(key).distinct())
+        postings, counts = self._look_up(Dimension(text_grams.select(_GRAM).distinct()).hinted)
+        rarest = materialize(first(text_grams.join(counts, _GRAM, "left"), key, ["count", "gram"]))
+
+        longer = rarest.where("gram != search_text AND count > 0").drop("entry")
+        tested = _tally(_tested(postings, longer, _GRAM), key)
+        matches = tested.unionByName(rarest.where("gram = search_text").drop("gram"))
+        status = "CASE WHEN count = 1 THEN 'resolved' WHEN count > 1 THEN 'ambiguous' END"
+        return (
+            searches.join(matches, key, "left")
+            .join(self._entries, ["list_id", "entry"], "left")
+            .selectExpr(
+                *SEARCH_KEY,
+                f"coalesce({status}, 'no_match') AS status",
+                "IF(count = 1, player.gsis_id, NULL) AS gsis_id",
+                "IF(count = 1, player.position, NULL) AS position",
+            )
+        )
+
+    def _look_up(self, wanted: DataFrame) -> Sequence[DataFrame]:
+        """The entries that hold each wanted gram, and their `_tally`."""
+        if self._stored:
+            return [table.matching(wanted) for table in self._stored]
+        postings = _name_grams(self._entries.drop("player")).join(wanted, _GRAM, "left_semi")
+        return postings, _tally(postings, _GRAM)
+
+
+def _widths(text: str) -> str:
+    return f"filter(array{_GRAM_WIDTHS}, width -> width <= length({text}))"
+
+
+def _text_grams(texts: DataFrame) -> DataFrame:
+    """Each row once per `gram` of its `search_text`, at the greatest width that fits."""
+    sized = texts.selectExpr("*", f"array_max({_widths('search_text')}) AS width")
+    return sized.selectExpr("* EXCEPT (width)", f"explode({grams('search_text', 'width')}) AS gram")
+
+
+def _name_grams(names: DataFrame) -> DataFrame:
+    """Each row once per `gram` of its `name`, at every width."""
+    sized = names.selectExpr("*", f"explode({_widths('name')}) AS width")
+    return sized.selectExpr("* EXCEPT (width)", f"explode({grams('name', 'width')}) AS gram")
+
+
+def _tally(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the `count` of entries and one `entry` of them."""
+    return entries.groupBy(*keys).agg(F.count("*").alias("count"), F.min("entry").alias("entry"))
+
+
+def _tested(name_grams: DataFrame, texts: DataFrame, on: list[str]) -> DataFrame:
+    """Pair stored texts with the `count` names that hold their gram, and keep true matches.
+
+    A gram is dealt over tasks by the number of pairs that it makes, which its bytes do not show.
+    """
+    n_pairs = texts.groupBy(*on).agg(F.sum("count").alias("count"))
+    needed = name_grams.join(n_pairs, on, "left_semi")
+    pairs = spread_join(needed, texts.drop("count"), on, ["name"], counts=n_pairs)
+    return pairs.where("contains(name, search_text)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.text import quoted
 from rosterlab.operators.graph import connected_components
 from rosterlab.operators.ranking import first
+from rosterlab.operators.skew import spread_join
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.schemas import require_columns
 from rosterlab.sources.scratch import materialize
@@ -88,10 +89,11 @@ def id_clusters(player_ids: DataFrame) -> DataFrame:
     uses = rows.selectExpr("node", "explode(ids) AS id").where("id NOT LIKE 'g%'").distinct()
     shared = (
         uses.groupBy("id")
-        .agg(F.expr("min(node) AS least_user"), F.expr("count(*) AS n_users"))
-        .where("n_users > 1")
+        .agg(F.expr("min(node) AS least_user"), F.expr("count(*) AS count"))
+        .where("count > 1")
     )
-    roots = connected_components(uses.join(shared, "id").select("node", "least_user"))
+    ties = spread_join(uses, shared, ["id"], ["node"], counts=shared)
+    roots = connected_components(ties.select("node", "least_user"))
 
     nodes = materialize(
         rows.groupBy("node")
@@ -102,10 +104,6 @@ def id_clusters(player_ids: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("root").agg(
         F.expr("count_if(is_player) AS n_players"), F.expr("sum(count) AS n_rows")
     )
-    return (
-        nodes.where("is_player")
-        .join(sizes, "root")
-        .selectExpr(
-            "substr(node, 2) AS gsis_id", "substr(root, 2) AS cluster_id", "n_players", "n_rows"
-        )
+    return spread_join(nodes.where("is_player"), sizes, ["root"], ["node"]).selectExpr(
+        "substr(node, 2) AS gsis_id", "substr(root, 2) AS cluster_id", "n_players", "n_rows"
     )

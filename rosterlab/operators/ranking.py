@@ -9,7 +9,7 @@ An order is a list of SQL expressions, all ascending with nulls first, that leav
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.session import max_task_rows, shuffle_partitions
@@ -71,13 +71,18 @@ def numbered(
     return counted.withColumn(name, F.expr(f"CAST({name} AS {number_type})"))
 
 
+def longest_short_list(spark: SparkSession) -> int:
+    """The greatest `n` for which `top` need not sort whole groups."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str) -> DataFrame:
     """The first `n` rows of each group, numbered in column `name`.
 
     For a small `n` Spark cuts each group to `n` rows in every task before the shuffle, so the
     size of the groups does not matter.
     """
-    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if n <= longest_short_list(rows.sparkSession):
         ranked = rows.selectExpr("*", f"row_number() OVER ({_window(keys, order)}) AS {name}")
     else:
         ranked = numbered(rows, keys, order, name)

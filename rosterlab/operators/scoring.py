@@ -15,8 +15,9 @@ from rosterlab.functions.numbers import nine_decimals
 from rosterlab.functions.rules import MILLION, SCORING_RULES
 from rosterlab.functions.text import quoted
 from rosterlab.operators.games import WAS_ACTIVE, regular_lines
-from rosterlab.operators.joins import Dimension, fan_out_width, lookup, spread
+from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.players import at_valued_positions
+from rosterlab.session import shuffle_partitions
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.scratch import materialize
 
@@ -36,7 +37,10 @@ _QUANTILE_ACCURACY = 400
 
 
 def by_position(weighted: DataFrame, rule_names: Iterable[str] = SCORING_RULES) -> Dimension:
-    """Rows with a vector of `weights`, filed under each position whose games they score."""
+    """Rows with a vector of `weights`, copied to each valued position.
+
+    A join to them on `position` is a product: every game at such a position meets every row.
+    """
     flat = weighted.selectExpr("* EXCEPT (weights)", *rules.weight_columns(rule_names, "weights"))
     return Dimension(flat.selectExpr("*", f"explode(array({quoted(POSITIONS)})) AS position"))
 
@@ -65,31 +69,38 @@ def sum_key(span: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*span, "position", "unknown"]))
 
 
-def sum_lines(weekly_stats: DataFrame, span: Sequence[str]) -> DataFrame:
-    """Sum the rules' amounts over a batch or stream of lines, by `sum_key`."""
-    return (
-        game_amounts(regular_lines(weekly_stats), SCORING_RULES)
-        .groupBy(*sum_key(span))
-        .agg(F.expr("count(*) AS n_lines"), *(F.expr(f"sum({r}) AS {r}") for r in SCORING_RULES))
+def sum_lines(
+    weekly_stats: DataFrame, span: Sequence[str], further: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Sum the rules' amounts over a batch or stream of lines, by `sum_key`.
+
+    `further` amounts are summed in the same pass, and keep the lines of unvalued positions too.
+    """
+    games, further = regular_lines(weekly_stats), further or {}
+    amounts = (games if further else at_valued_positions(games)).selectExpr(
+        *GAME_KEY,
+        *rules.amount_columns(SCORING_RULES),
+        *(f"{amount} AS {name}" for name, amount in further.items()),
     )
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in [*SCORING_RULES, *further])
+    return amounts.groupBy(*sum_key(span)).agg(F.expr("count(*) AS n_lines"), *sums)
 
 
 def of_active_players(sums: DataFrame, copies: DataFrame, span: Sequence[str]) -> DataFrame:
     """Store the sums that count as games, with each player's name and crosswalk `copies`.
 
-    `is_whole` marks a sum that is the only one of its span, as nearly all are.
+    `is_whole` marks a sum that is the only one of its span, as nearly all are. Scoring multiplies
+    these rows, so their partitions are not merged however small they are.
     """
-    width = fan_out_width(sums)
+    width = shuffle_partitions(sums.sparkSession)
     return materialize(
         sums.repartition(width, "gsis_id")
-        .join(copies.repartition(width, "gsis_id").hint("merge"), "gsis_id")
+        .join(copies.hint("merge"), "gsis_id")
         .where(WAS_ACTIVE)
         .selectExpr(
-            *sum_key(span),
+            *sums.columns,
             "display_name",
             "copies",
-            "n_lines",
-            *(f"coalesce({rule}, 0D) AS {rule}" for rule in SCORING_RULES),
             f"count(*) OVER (PARTITION BY {', '.join(span)}) = 1 AS is_whole",
         )
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
 from rosterlab.functions.text import quoted, search_text
-from rosterlab.operators import names
 from rosterlab.operators.boards import (
     BOARD_KEY,
     CLIFF_COLUMNS,
@@ -23,6 +22,7 @@ from rosterlab.operators.boards import (
     with_position_rank,
 )
 from rosterlab.operators.joins import Dimension, lookup
+from rosterlab.operators.names import SEARCH_KEY, NameIndex
 from rosterlab.operators.ranking import largest_group, numbered, running
 from rosterlab.operators.timeline import first_free_places
 from rosterlab.session import side_by_side
@@ -62,26 +62,21 @@ def typed_commands(commands: DataFrame) -> DataFrame:
     )
 
 
-def check_commands(typed: DataFrame, board: DataFrame) -> DataFrame:
+def check_commands(typed: DataFrame, index: NameIndex) -> DataFrame:
     """Judge each of `typed_commands` on its own: its `outcome`, and the player it names if any."""
-    searches = typed.where("search_text IS NOT NULL").select(*names.SEARCH_KEY).distinct()
-    resolved, boards = side_by_side(
-        typed.sparkSession,
-        lambda: Dimension(names.resolve(materialize(searches), board).drop("candidates")),
-        lambda: Dimension(board.selectExpr("league_id", "true AS has_board").distinct()),
-    )
+    searches = typed.where("search_text IS NOT NULL").select(*SEARCH_KEY).distinct()
     valid_list = f"""scope IN ({quoted(SCOPES)}) AND sort_by IN ({quoted(SORT_ORDERS)})
                      AND coalesce(top_n, 0) >= 0"""
     outcome = f"""
-        CASE WHEN has_board IS NULL THEN 'no_board'
+        CASE WHEN list_id IS NULL THEN 'no_board'
              WHEN (verb IN ({quoted(COMMANDS)})) IS NOT TRUE THEN 'unknown_command'
              WHEN verb = 'board' AND ({valid_list}) IS NOT TRUE THEN 'bad_arguments'
              WHEN verb IN ({quoted(NAME_COMMANDS)}) AND search_text IS NULL THEN 'bad_arguments'
              WHEN status != 'resolved' THEN status
              ELSE 'ok' END AS outcome"""
-    with_players = resolved.join_to(typed, names.SEARCH_KEY, "left")
-    return boards.join_to(with_players, ["league_id"], "left").selectExpr(
-        "* EXCEPT (search_text, status, n_matches, has_board)", outcome
+    with_players = lookup(typed, index.resolve(searches), SEARCH_KEY, "left")
+    return index.lists.join_to(with_players, ["league_id"], "left").selectExpr(
+        "* EXCEPT (search_text, status, list_id)", outcome
     )
 
 
@@ -117,9 +112,13 @@ class Sessions:
         Adds `was_drafted` for the player it names, its `change` to the size of the drafted set,
         and `n_drafted` and `moment` after it.
         """
-        bound = largest_group(self._commands, SESSION)
+        checked, bound = side_by_side(
+            self._board.sparkSession,
+            lambda: check_commands(self._commands, NameIndex(self._board)),
+            lambda: largest_group(self._commands, SESSION),
+        )
         exits_known = running(
-            check_commands(self._commands, self._board),
+            checked,
             SESSION,
             ["seq"],
             {"has_exited": ("max", _IS_EXIT)},

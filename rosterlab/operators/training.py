@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import nine_decimals
 from rosterlab.operators.features import SEASON_FEATURES, VARIANT
-from rosterlab.operators.joins import lookup
+from rosterlab.operators.joins import Dimension
 from rosterlab.settings import FEATURES, Settings
 
 HAS_ALL_FEATURES = " AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES)
@@ -42,9 +42,10 @@ def with_features(pairs: DataFrame, features: DataFrame) -> DataFrame:
     return pairs.join(earlier, ["season_n", "gsis_id", "position"])
 
 
-def label(pairs: DataFrame, levels: DataFrame, settings: Settings) -> DataFrame:
+def label(pairs: DataFrame, levels: Dimension, settings: Settings) -> DataFrame:
     """Value both seasons of each pair in every league of `levels`; mark booms and the hold-out."""
-    level_pairs = _with_next_season(levels, "league_id, position", "replacement_ppg").selectExpr(
+    priced = levels.rows.where("replacement_ppg IS NOT NULL")
+    level_pairs = _with_next_season(priced, "league_id, position", "replacement_ppg").selectExpr(
         "league_id",
         "rule_set",
         "position",
@@ -54,7 +55,8 @@ def label(pairs: DataFrame, levels: DataFrame, settings: Settings) -> DataFrame:
     )
     gain = nine_decimals("vor_n1 - previous_season_vor")
     return (
-        lookup(pairs, level_pairs, ["rule_set", "season_n", "position"])
+        Dimension(level_pairs, levels.is_small)
+        .join_to(pairs, ["rule_set", "season_n", "position"])
         .selectExpr(
             "* EXCEPT (rule_set, ppg_n, ppg_n1, replacement_ppg_n1)",
             "ppg_n - replacement_ppg AS previous_season_vor",

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first, nine_decimals
-from rosterlab.operators.joins import Dimension, lookup
-from rosterlab.operators.ranking import numbered, running, top
-from rosterlab.session import side_by_side
+from rosterlab.operators.joins import Dimension, lookup, row_bytes
+from rosterlab.operators.leagues import rule_sets, starter_slots, with_rule_set
+from rosterlab.operators.ranking import longest_short_list, numbered, running, top
+from rosterlab.operators.scoring import by_position
+from rosterlab.session import max_broadcast_bytes, side_by_side
 from rosterlab.sources.scratch import materialize
 
 POOL = ("rule_set", "season", "position")
@@ -36,8 +38,65 @@ BOARD_ORDER = (highest_first("vor"), "gsis_id", "position")
 _POOL_ORDER = (highest_first("fantasy_ppg"), "gsis_id")
 
 
+class RatedLeagues:
+    """Usable leagues, stored and measured once for any number of valuations.
+
+    Attributes:
+        rows: The leagues `with_rule_set`.
+        rule_sets: Their distinct weights, ready for scoring.
+        slots: Their `starter_slots`, which take `slot_bytes` in memory.
+        depth: The greatest replacement rank that is within reach of a short list.
+        has_deeper: Whether any league has a replacement rank beyond that.
+    """
+
+    def __init__(self, usable_leagues: DataFrame) -> None:
+        spark = usable_leagues.sparkSession
+        self.rows = materialize(with_rule_set(usable_leagues))
+        self.slots = starter_slots(self.rows)
+        is_deep = f"replacement_rank > {longest_short_list(spark)}"
+        measures = self.slots.selectExpr(
+            f"coalesce(sum({row_bytes(self.slots)}), 0)",
+            f"coalesce(max(replacement_rank) FILTER (WHERE NOT {is_deep}), 1)",
+            f"any({is_deep}) IS TRUE",
+        )
+        self.rule_sets, (self.slot_bytes, self.depth, self.has_deeper) = side_by_side(
+            spark, lambda: by_position(rule_sets(self.rows)), measures.first
+        )
+
+    def value(self, pools: DataFrame, seasons: Sequence[int]) -> "Valuation":
+        """Find the leagues' replacement levels in `pools`, the `points_per_game` of `seasons`."""
+        pools = materialize(pools)
+        leaders = top(pools, POOL, _POOL_ORDER, self.depth, "place").groupBy(*POOL)
+        ladders = leaders.agg(F.expr("sort_array(collect_list(struct(place, fantasy_ppg))) ladder"))
+        sizes = pools.groupBy(*POOL).agg(F.expr("count(*) AS pool_size"))
+        rung = f"get(ladder, int(least(replacement_rank - 1, {self.depth})))"
+        levels = (
+            self.slots.withColumn("season", F.explode(F.lit(list(seasons))))
+            .join(sizes.hint("merge").join(ladders, list(POOL)).hint("merge"), list(POOL), "left")
+            .selectExpr(
+                "* EXCEPT (pool_size, ladder)",
+                "coalesce(pool_size, 0) AS pool_size",
+                f"{rung}.fantasy_ppg AS replacement_ppg",
+            )
+        )
+        if self.has_deeper:
+            levels = self._with_deep_levels(materialize(levels), pools)
+        # A level has three fixed-width columns more than its slot, so it is not twice the size.
+        is_small = 2 * self.slot_bytes * len(seasons) <= max_broadcast_bytes(pools.sparkSession)
+        return Valuation(pools, Dimension(materialize(levels), is_small))
+
+    def _with_deep_levels(self, levels: DataFrame, pools: DataFrame) -> DataFrame:
+        """Fill in the levels beyond `depth`. Only the pools that hold one are ranked in full."""
+        is_open = f"replacement_rank BETWEEN {self.depth + 1} AND pool_size"
+        deep = levels.where(is_open).drop("replacement_ppg")
+        ranked = numbered(pools.join(deep, list(POOL), "left_semi"), POOL, _POOL_ORDER, "place")
+        rungs = ranked.selectExpr(*POOL, "place AS replacement_rank", "fantasy_ppg replacement_ppg")
+        filled = deep.join(rungs, [*POOL, "replacement_rank"])
+        return levels.where(f"NOT ({is_open})").unionByName(filled)
+
+
 class Valuation:
-    """The values of `pools` (see `points_per_game`) for the `slots` of some leagues.
+    """The values of players in some leagues, as made by `RatedLeagues.value`.
 
     Attributes:
         pools: One row per rule set, season, position and player.
@@ -45,23 +104,14 @@ class Valuation:
             `replacement_ppg`, which is null if the pool is too short to have one.
     """
 
-    def __init__(self, pools: DataFrame, slots: DataFrame, seasons: Sequence[int]) -> None:
-        self.pools, (deepest,) = side_by_side(
-            pools.sparkSession,
-            lambda: materialize(pools),
-            slots.selectExpr("coalesce(max(replacement_rank), 1)").first,
-        )
-        at_rank = top(self.pools, POOL, _POOL_ORDER, deepest, "replacement_rank").selectExpr(
-            *POOL, "replacement_rank", "fantasy_ppg AS replacement_ppg"
-        )
-        sizes = self.pools.groupBy(*POOL).agg(F.expr("count(*) AS pool_size"))
-        self._levels = Dimension(
-            slots.withColumn("season", F.explode(F.lit(list(seasons))))
-            .join(at_rank, [*POOL, "replacement_rank"], "left")
-            .join(sizes, list(POOL), "left")
-            .fillna({"pool_size": 0})
-        )
-        self.levels = self._levels.rows
+    def __init__(self, pools: DataFrame, levels: Dimension) -> None:
+        self.pools = pools
+        self.levels = levels.rows
+        self._levels = levels
+
+    def like_levels(self, rows: DataFrame) -> Dimension:
+        """A table no larger than the levels, which therefore needs no measuring of its own."""
+        return Dimension(rows, self._levels.is_small)
 
     @property
     def priced_levels(self) -> DataFrame:
@@ -77,13 +127,16 @@ class Valuation:
     @cached_property
     def leagues(self) -> Dimension:
         """The valued leagues with their `rule_set` and `league_size`."""
-        return Dimension(self.levels.select("league_id", "rule_set", "league_size").distinct())
+        formats = self.levels.select("league_id", "rule_set", "league_size")
+        return self.like_levels(formats.distinct())
 
     @cached_property
     def ranked_pools(self) -> DataFrame:
         """The pools with every player's `position_rank`."""
+        if "position_rank" in self.pools.columns:
+            return self.pools
         return materialize(
-            numbered(self.pools, POOL, _POOL_ORDER, "position_rank", group_bound=self._largest_pool)
+            numbered(self.pools, POOL, _POOL_ORDER, "position_rank", group_bound=self.largest_pool)
         )
 
     def pool_leaders(self, n: int) -> DataFrame:
@@ -103,26 +156,22 @@ class Valuation:
         pool_rows = self._pool_rows_of(players, self.pools)
         return _with_vor(pool_rows.join(self._levels.hinted, list(SLOT)))
 
-    def best_left(self, taken: DataFrame, n: int, leagues: DataFrame | None = None) -> DataFrame:
+    def best_left(self, taken: DataFrame, n: int) -> DataFrame:
         """The first `n` board rows of each position whose player is not `taken` in that league.
 
         `taken` holds distinct `league_id`, `gsis_id`. The rows are found as the gaps between the
         taken ranks, so the work grows with the picks and not with the boards. `available_rank`
-        numbers them. `leagues` limits the result to some league ids.
+        numbers them.
         """
-        levels = self.priced_levels
-        if leagues is not None:
-            levels = levels.join(leagues, "league_id", "left_semi")
-            taken = taken.join(leagues, "league_id", "left_semi")
         gone = self._pool_rows_of(taken, self.ranked_pools).select(*SLOT, "position_rank")
-        past_the_end = levels.selectExpr(*SLOT, "int(pool_size + 1) AS position_rank")
+        past_the_end = self.priced_levels.selectExpr(*SLOT, "int(pool_size + 1) AS position_rank")
         gap_ends = running(
             gone.unionByName(past_the_end),
             SLOT,
             ["position_rank"],
             {"n_gone": ("sum", "1"), "last_gone": ("max", "position_rank")},
             include_row=False,
-            group_bound=self._largest_pool + 1,
+            group_bound=self.largest_pool + 1,
         )
         # A free player's rank among the free is their own rank less the ranks gone before it.
         first, last = "int(last_gone + 1 - n_gone)", f"int(least(position_rank - 1 - n_gone, {n}))"
@@ -159,7 +208,8 @@ class Valuation:
         )
 
     @cached_property
-    def _largest_pool(self) -> int:
+    def largest_pool(self) -> int:
+        """A number of players that no pool exceeds."""
         return self.levels.selectExpr("coalesce(max(pool_size), 0)").first()[0]
 
     def _pool_rows_of(self, players: DataFrame, pools: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """The main job: from users' requests and the raw feeds to saved draft boards."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import boards, evaluation
-from rosterlab.plans.leagues import board_request_status
+from rosterlab.plans import ingest
 from rosterlab.plans.run import Modelling, Run
-from rosterlab.reporting import publish_reports, report
+from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
-from rosterlab.sources.feeds import DataDir, in_seasons
+from rosterlab.sources.feeds import DataDir, Feeds, folder_list
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import replace_tables
 
@@ -20,42 +23,61 @@ def draft_board_build(
     """Build and save a board with values and boom probabilities for each validly requested league.
 
     Players are valued on `settings.season`. The folder `output` gets `boards` (CSV, best value
-    first), `models`, and under `reports` the failed requests, short positions, held-out scores,
-    cliffs and three short lists. A rerun replaces them all. A request that fails stops no other.
+    first), `models`, and under `reports` the failed requests, short positions, dropped examples,
+    untrained groups, held-out scores, cliffs and three short lists. A rerun replaces them all.
+    A request that fails stops no other, but a season without players stops the job before it has
+    replaced anything.
 
     Returns:
         The boards as they load back from the saved files.
     """
-    run = Run(spark, data_dir, settings)
     folder = output_folder(spark, output)
-    requests = materialize(board_request_status(spark, data_dir, settings))
-    failed = requests.where("status != 'ok'")
-    report("failed board requests", failed)
-
+    run = Run(spark, data_dir, settings, folder)
+    requests = materialize(run.requests)
     granted = requests.where("status = 'ok'").select("league_id")
-    modelling = Modelling(run, run.requested_leagues.join(granted, "league_id", "left_semi"))
+    modelling = Modelling(run, run.usable_leagues.join(granted, "league_id", "left_semi"))
     board = materialize(modelling.scored_boards())
 
+    summaries = _summaries(board, modelling).items()
     side_by_side(
         spark,
-        lambda: save_boards(board, folder),
-        lambda: replace_tables(folder, models=modelling.models.fitted.rows),
-        lambda: publish_reports(folder, failed_requests=failed, **_reports(board, modelling)),
+        partial(save_boards, board, folder),
+        partial(replace_tables, folder, models=modelling.models.fitted.rows),
+        partial(report, "failed_requests", requests.where("status != 'ok'"), folder),
         modelling.report_dropped_examples,
+        *(partial(report, name, rows, folder, logging.INFO) for name, rows in summaries),
     )
     return load_boards(spark, folder)
 
 
-def _reports(board: DataFrame, modelling: Modelling) -> dict[str, DataFrame]:
-    settings, valuation = modelling.settings, modelling.valuation
-    leaders = boards.best_per_position(board, settings.cliff_depth)
+def refreshed_board_build(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """The recurring job: merge new deliveries into stored tables, then build the boards from those.
+
+    Weekly lines and league answers are merged into tables in `output`, so that a corrected line
+    counts once and a league has its latest settings. Snap counts are landed by season, and bad
+    answers and lines without a player are quarantined. The rest is `draft_board_build`. A rerun
+    after further deliveries gives what a first run on all of them would.
+    """
+    folder, seasons = output_folder(spark, output), [*settings.history, settings.season]
+    side_by_side(
+        spark,
+        partial(ingest.merge_delivery, Feeds(spark, data_dir)["weekly_stats"], folder),
+        partial(ingest.league_refresh_upsert, spark, data_dir, folder),
+        partial(ingest.response_validation, spark, data_dir, folder),
+        partial(ingest.snap_counts_extract, spark, data_dir, seasons, folder),
+    )
+    return draft_board_build(spark, [folder, *folder_list(data_dir)], settings, folder)
+
+
+def _summaries(board: DataFrame, modelling: Modelling) -> dict[str, DataFrame]:
+    leaders = boards.best_per_position(board, modelling.settings.cliff_depth)
     cliffs = boards.find_cliffs(leaders, ["league_id", "position"], "position_rank", "vor")
-    sizes = valuation.levels.select("league_id", "league_size").distinct()
     return {
-        "short_positions": in_seasons(valuation.short_positions(), settings.season),
         "model_scores": evaluation.score_report(modelling.models),
-        "cliffs": cliffs.join(sizes, "league_id").selectExpr("league_id", *boards.CLIFF_COLUMNS),
+        "cliffs": cliffs.selectExpr("league_id", *boards.CLIFF_COLUMNS),
         "top_overall": boards.best_overall(board),
-        "top_expected_value": boards.best_expected(board, settings.modelled_positions),
+        "top_expected_value": boards.best_expected(board, modelling.settings.modelled_positions),
         "top_per_position": boards.best_per_position(board),
     }

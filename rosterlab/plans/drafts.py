@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators import boards, drafts
+from rosterlab.operators import boards, drafts, mock_drafts
 from rosterlab.operators.valuation import SLOT
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
-from rosterlab.settings import DEFAULTS, Settings
+from rosterlab.settings import DEFAULTS, Settings, season_list
 from rosterlab.sources.feeds import DataDir, Feeds
 
 
@@ -45,15 +45,41 @@ def average_draft_position(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def pick_values(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade every pick of every draft against the most valuable player still available."""
+    return _graded_picks(Run(spark, data_dir, settings)).drop("pick_seq")
+
+
+def draft_grades(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Grade every team's draft by the value it took against the value that was available."""
     run = Run(spark, data_dir, settings)
+    return drafts.grade_teams(_graded_picks(run), run.feeds["pick_owners"])
+
+
+def _graded_picks(run: Run) -> DataFrame:
     picks, valuation = side_by_side(
-        spark,
+        run.spark,
         lambda: drafts.standing_picks(run.feeds["draft_events"]),
         lambda: run.valuation(run.usable_leagues),
     )
     return drafts.grade_picks(picks, valuation)
 
 
+def draft_strategy_backtest(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test whether drafting by value would have beaten drafting by raw points a season later.
+
+    For every league, history season but the last, and seat, a snake draft of the starting slots is
+    played in which that seat alone goes by value. `next_ppg` is what its picks scored per game in
+    the following season, and `baseline_next_ppg` what they would have if it had gone by points.
+    """
+    run = Run(spark, data_dir, settings)
+    seasons = season_list(settings.history)[:-1]
+    valuation = run.valuation(run.usable_leagues, [*seasons, *(season + 1 for season in seasons)])
+    return mock_drafts.value_against_points(valuation, seasons)
+
+
 def draft_targets(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:

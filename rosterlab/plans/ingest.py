@@ -1,18 +1,21 @@
 """Jobs that land, check and merge raw deliveries."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlab.operators import responses
 from rosterlab.operators.games import current_lines
 from rosterlab.reporting import report
-from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, season_list
-from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
+from rosterlab.sources.feeds import CURRENT_STATS, DataDir, Feeds, in_seasons
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable, replace_tables
 
+_WEEK = ("season", "week")
+
 
 def weekly_stats_extract(
     spark: SparkSession,
@@ -52,31 +55,51 @@ def play_by_play_extract(
 
 
 def _land(feed: DataFrame, seasons: list[int], table: StoredTable) -> DataFrame:
-    table.replace_seasons(in_seasons(feed, seasons), seasons)
+    table.replace_partitions(in_seasons(feed, seasons), ["season"], zip(seasons))
     return table.read()
 
 
 def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     """Merge one delivery of weekly lines into the current table in `output`, and return that.
 
-    Only the seasons that the delivery touches are rewritten. Lines without a player go to a
-    quarantine table. The merge appears whole or not at all, and doing it twice changes nothing.
+    Only the weeks that the delivery changes are rewritten: a week whose lines are those of its last
+    delivery is passed over. Lines without a player go to a quarantine table. The merge appears
+    whole or not at all, and doing it twice changes nothing.
     """
     spark = delivery.sparkSession
-    table = StoredTable(spark, f"{output}/current_stats")
+    table = StoredTable(spark, f"{output}/{CURRENT_STATS}")
     quarantine = KeyedTable(spark, f"{output}/quarantined_stats", delivery.columns)
-    touched, _ = side_by_side(
-        spark,
-        delivery.select("season").distinct().collect,
-        lambda: quarantine.upsert(delivery.where("player_id IS NULL").distinct()),
-    )
-    seasons = [row.season for row in touched]
-    if seasons and table.exists():
-        delivery = delivery.unionByName(in_seasons(table.read(), seasons))
-    table.replace_seasons(current_lines(delivery), seasons)
+    merged = KeyedTable(spark, f"{output}/{CURRENT_STATS}/merged_weeks", _WEEK)
+
+    # One pass gives each week's fingerprint, and every distinct line without a player.
+    stray = F.when(F.isnull("player_id"), F.struct(*delivery.columns)).alias("stray")
+    fingerprint = F.sum(_line_hash(delivery)).alias("fingerprint")
+    overview = materialize(delivery.groupBy(*_WEEK, stray).agg(fingerprint))
+    quarantine.upsert(overview.where("stray IS NOT NULL").select("stray.*"))
+    news = overview.where("stray IS NULL").drop("stray")
+    if merged.exists():
+        news = news.join(merged.read(), news.columns, "left_anti")
+    weeks = news.select(*_WEEK).collect()
+
+    lines = delivery.unionByName(table.read()) if table.exists() else delivery
+    current = current_lines(lines.where(_in_weeks(weeks))).hint("rebalance", *_WEEK)
+    table.replace_partitions(current, _WEEK, weeks)
+    merged.upsert(news)
     return table.read()
 
 
+def _line_hash(lines: DataFrame) -> Column:
+    """A hash that can be summed. Spark's hashes pass over nulls, so their places are added."""
+    return F.xxhash64(*lines.columns, *map(F.isnull, lines.columns)).cast("decimal(20)")
+
+
+def _in_weeks(weeks: list[Row]) -> str:
+    """A filter that reaches both Parquet statistics and the folders of a stored table."""
+    by_season = groupby(sorted(weeks), lambda row: row.season)
+    listed = {season: ", ".join(str(row.week) for row in rows) for season, rows in by_season}
+    return " OR ".join(["false", *(f"season = {s} AND week IN ({w})" for s, w in listed.items())])
+
+
 def weekly_stats_upsert(
     spark: SparkSession, data_dir: DataDir, output: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
@@ -115,7 +138,7 @@ def response_validation(
         roster_answers=responses.accepted_rosters(validated),
         quarantined_answers=rejected,
     )
-    report("quarantined answers by verdict", rejected.groupBy("verdict").count())
+    report("quarantined_by_verdict", rejected.groupBy("verdict").count(), folder)
     return validated.select("response_id", "league_id", "endpoint", "verdict")
 
 
@@ -124,12 +147,16 @@ def league_refresh_upsert(
 ) -> DataFrame:
     """Merge fetched league settings into the stored league table; the latest valid answer wins.
 
-    The table starts from the league snapshot and keeps full scoring settings. A failed or older
-    answer never overwrites a league, and the merge appears whole or not at all.
+    The table has the snapshot's leagues and every league that was ever answered, with full scoring
+    settings. A failed or older answer never overwrites a league, and the merge appears whole or not
+    at all.
     """
     feeds = Feeds(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, output)}/leagues")
-    current = table.read() if table.exists() else responses.snapshot_leagues(feeds["leagues"])
+    current = responses.snapshot_leagues(feeds["leagues"])
+    if table.exists():
+        answered = table.read().where("response_id IS NOT NULL")
+        current = current.unionByName(answered.withColumn("in_snapshot", F.lit(False)))
     answers = responses.validate(feeds["api_responses"].where("endpoint = 'league'"))
     table.replace(responses.merge_leagues(current, answers))
     return table.read().selectExpr(

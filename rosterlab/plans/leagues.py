@@ -14,13 +14,7 @@ def board_request_status(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Resolve each board request from username to account to league, or say why it fails."""
-    run = Run(spark, data_dir, settings)
-    return accounts.request_status(
-        run.feeds["board_requests"],
-        run.feeds["user_accounts"],
-        run.feeds["league_members"],
-        run.checked_leagues,
-    )
+    return Run(spark, data_dir, settings).requests
 
 
 def user_leagues(
@@ -50,15 +44,15 @@ def league_discovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def league_config(
-    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """One checked row per usable league, with its starters and whether a board is requested.
 
-    Leagues that are set aside are counted in the log; `unusable_leagues` lists them.
+    Leagues that are set aside are listed with their reasons under `reports` in `output`.
     """
     run = Run(spark, data_dir, settings)
     checked = materialize(run.checked_leagues.drop("scoring_settings"))
-    report("reasons for setting leagues aside", leagues.unusable(checked).groupBy("reason").count())
+    report("unusable_leagues", leagues.unusable(checked), output)
     return leagues.flag_requested(leagues.usable(checked), run.feeds["board_requests"])
 
 

@@ -1,5 +1,6 @@
 """Jobs that train, apply and evaluate the boom models."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from rosterlab.operators.features import VARIANT
 from rosterlab.operators.joins import Dimension
 from rosterlab.plans.run import Modelling, Run
 from rosterlab.plans.training import live_features
-from rosterlab.reporting import publish_reports, report
+from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, FEATURES, POSITIONS, Settings
 from rosterlab.sources.feeds import DataDir
@@ -27,8 +28,9 @@ def boom_models(
     """Train a logistic regression per requested league and modelled position for a boom.
 
     Means, scales and coefficients are stored in `output`, for `scored_players` to apply later.
+    Groups without training rows or with one class get no model, and are listed under `reports`.
     """
-    models = Modelling.of_requested(spark, data_dir, settings).models.fitted.rows
+    models = Modelling.of_requested(spark, data_dir, settings, output).models.fitted.rows
     replace_tables(output_folder(spark, output), models=models)
     return models.select(*MODEL_KEY, "n_train", *COEFFICIENTS)
 
@@ -41,7 +43,7 @@ def boom_models_all_leagues(
     Leagues with the same rule set and replacement rank at a position have the same examples
     there, so one of them stands in for all.
     """
-    run = Run(spark, data_dir, settings)
+    run = Run(spark, data_dir, settings, output)
     modelling = Modelling(run, run.usable_leagues)
     alike = ["rule_set", "position", "replacement_rank"]
     slots = modelling.modelled_slots.selectExpr("league_id AS member_id", *alike)
@@ -49,15 +51,15 @@ def boom_models_all_leagues(
 
     levels = stand_ins.join_to(modelling.valuation.priced_levels, MODEL_KEY, "left_semi")
     pools = modelling.at_modelled_positions(modelling.valuation.pools)
-    candidates = modelling.candidates_for(pools, levels)
+    candidates = modelling.labelled(materialize(modelling.season_pairs(pools)), levels)
     shared = boom.BoomModels(candidates.where(training.HAS_ALL_FEATURES))
     members = stand_ins.join_to(slots, alike).select("member_id", *MODEL_KEY)
     own_id = ["member_id AS league_id", "* EXCEPT (member_id, league_id)"]
     models = shared.fitted.join_to(members, MODEL_KEY).selectExpr(*own_id)
     untrained = shared.untrained(members).selectExpr(*own_id)
 
-    replace_tables(output_folder(spark, output), models=models, untrained=untrained)
-    report("positions without a boom model", untrained)
+    replace_tables(output_folder(spark, output), models=models)
+    report("untrained_groups", untrained, output)
     return models.select(*MODEL_KEY, "n_train", *COEFFICIENTS)
 
 
@@ -89,9 +91,9 @@ def scored_spot_check(
 
     The models' held-out scores are logged and stored under `reports` in `output`.
     """
-    modelling = Modelling.of_requested(spark, data_dir, settings)
+    modelling = Modelling.of_requested(spark, data_dir, settings, output)
     held_out = evaluation.score_report(modelling.models)
-    publish_reports(output_folder(spark, output), model_scores=held_out)
+    report("model_scores", held_out, output_folder(spark, output), logging.INFO)
     drawn = boom.spot_check(modelling.scored_players(), seed)
     return drawn.select("league_id", "list_rank", *_PLAYER, "previous_season_vor", "boom_prob")
 

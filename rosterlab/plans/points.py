@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.functions.statistics import RAW_STATISTICS, unknown_without
 from rosterlab.operators import plays, scoring
-from rosterlab.operators.joins import lookup, spread
+from rosterlab.operators.joins import lookup
 from rosterlab.operators.leagues import rule_sets, with_rule_set
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
@@ -36,8 +36,9 @@ def game_points(spark: SparkSession, data_dir: DataDir, settings: Settings = DEF
 def player_ppg(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Each player's points per scored game, by requested league, season and position."""
     run = Run(spark, data_dir, settings)
-    pools, leagues = run.pools(run.requested_leagues, run.feeds["weekly_stats"])
-    return lookup(pools, leagues.select("league_id", "rule_set"), ["rule_set"]).select(
+    sums, rated = run.sums_and_leagues(run.requested_leagues, run.feeds["weekly_stats"])
+    leagues = rated.rows.select("league_id", "rule_set")
+    return lookup(run.pools(sums, rated), leagues, ["rule_set"]).select(
         "league_id", "season", "gsis_id", "display_name", "position", "fantasy_ppg", "n_games"
     )
 
@@ -56,7 +57,7 @@ def rolling_points(
 ) -> DataFrame:
     """Track each player's form in each requested league as a four-week rolling average."""
     run = Run(spark, data_dir, settings)
-    lines = spread(run.feeds["weekly_stats"], ["player_id", "season", "week"])
+    lines = run.feeds["weekly_stats"]
     return scoring.rolling_form(*_sums_and_weights(run, scoring.WEEK_SPAN, lines))
 
 

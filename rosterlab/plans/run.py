@@ -1,16 +1,16 @@
 """The steps that many jobs share, each computed at most once per run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlab.operators import boom, features, games, players, scoring, training
+from rosterlab.operators import accounts, boom, features, games, players, scoring, training
 from rosterlab.operators import leagues as league_settings
 from rosterlab.operators.joins import Dimension
-from rosterlab.operators.valuation import Valuation
-from rosterlab.reporting import report
+from rosterlab.operators.valuation import RatedLeagues, Valuation
+from rosterlab.reporting import LOG, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import Seasons, Settings, season_list
 from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
@@ -18,12 +18,15 @@ from rosterlab.sources.scratch import materialize
 
 
 class Run:
-    """One job's view of a data folder."""
+    """One job's view of its data. What the job reports is stored in `output`."""
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: DataDir, settings: Settings, output: str | None = None
+    ) -> None:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
+        self.output = output
 
     @cached_property
     def checked_leagues(self) -> DataFrame:
@@ -40,6 +43,12 @@ class Run:
         """The usable leagues that some board request names."""
         return self.usable_leagues.join(self.feeds["board_requests"], "league_id", "left_semi")
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Every board request with its account and its `status`."""
+        tables = (self.feeds[name] for name in ("board_requests", "user_accounts", "league_members"))
+        return accounts.request_status(*tables, self.checked_leagues)
+
     @cached_property
     def crosswalk_copies(self) -> DataFrame:
         """The players that both the crosswalk and the directory know."""
@@ -66,9 +75,11 @@ class Run:
         lines = self.feeds["weekly_stats"] if lines is None else lines
         return self.games(players.at_valued_positions(lines))
 
-    def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
+    def line_sums(
+        self, span: Sequence[str], lines: DataFrame, further: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
-        sums = scoring.sum_lines(lines, span)
+        sums = scoring.sum_lines(lines, span, further)
         return scoring.of_active_players(sums, self.crosswalk_copies, span)
 
     def league_weights(self) -> Dimension:
@@ -76,17 +87,17 @@ class Run:
         leagues = league_settings.with_rule_set(self.requested_leagues)
         return scoring.by_position(leagues.select("league_id", "weights"))
 
-    def pools(self, leagues: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Points per game in `lines` under each rule set of usable `leagues`, and those leagues."""
-
-        def scoring_systems() -> tuple[DataFrame, Dimension]:
-            rated = materialize(league_settings.with_rule_set(leagues))
-            return rated, scoring.by_position(league_settings.rule_sets(rated))
-
-        (rated, rule_sets), sums = side_by_side(
-            self.spark, scoring_systems, lambda: self.line_sums(scoring.SEASON_SPAN, lines)
+    def sums_and_leagues(self, leagues: DataFrame, lines: DataFrame) -> list:
+        """The season sums of weekly `lines`, and usable `leagues` as `RatedLeagues`."""
+        return side_by_side(
+            self.spark,
+            lambda: self.line_sums(scoring.SEASON_SPAN, lines),
+            lambda: RatedLeagues(leagues),
         )
-        return scoring.points_per_game(sums, rule_sets, self.settings.min_games), rated
+
+    def pools(self, sums: DataFrame, leagues: RatedLeagues) -> DataFrame:
+        """Points per game under each rule set of `leagues`."""
+        return scoring.points_per_game(sums, leagues.rule_sets, self.settings.min_games)
 
     def valuation(
         self, leagues: DataFrame, seasons: Seasons = None, lines: DataFrame | None = None
@@ -94,14 +105,19 @@ class Run:
         """Value usable `leagues`, by default on the run's season, and report short positions."""
         seasons = season_list(self.settings.season if seasons is None else seasons)
         lines = self.feeds["weekly_stats"] if lines is None else lines
-        pools, leagues = self.pools(leagues, in_seasons(lines, seasons))
-        valuation = Valuation(pools, league_settings.starter_slots(leagues), seasons)
-        report("positions with too few players", valuation.short_positions())
+        sums, rated = self.sums_and_leagues(leagues, in_seasons(lines, seasons))
+        valuation = rated.value(self.pools(sums, rated), seasons)
+        self.report_short_positions(valuation)
         return valuation
 
-    def season_totals(self, seasons: Seasons = None) -> DataFrame:
-        """Each player's summed usage per season and position."""
-        terms = features.usage_terms(in_seasons(self.feeds["weekly_stats"], seasons))
+    def report_short_positions(self, valuation: Valuation) -> None:
+        """Report the positions that have too few players for a replacement level."""
+        report("short_positions", valuation.short_positions(), self.output)
+
+    def season_totals(self, seasons: Seasons = None, sums: DataFrame | None = None) -> DataFrame:
+        """Each player's usage per season and position, from the feed or from `sums` of it."""
+        terms = features.usage_terms(self.feeds["weekly_stats"]) if sums is None else sums
+        terms = in_seasons(terms, seasons).select(*features.USAGE_KEY, *features.USAGE)
         usage = features.add_up(terms, features.USAGE_KEY)
         return features.totals_from(usage, self.player_variants)
 
@@ -110,9 +126,9 @@ class Run:
         terms = features.snap_terms(in_seasons(self.feeds["snap_counts"], seasons))
         return features.shares_from(features.add_up(terms, features.SNAP_KEY))
 
-    def checked_features(self, seasons: Sequence[int]) -> DataFrame:
+    def checked_features(self, seasons: Sequence[int], sums: DataFrame | None = None) -> DataFrame:
         """The features of `seasons`, after checking that crosswalk and snap counts reach them."""
-        totals, shares = self.season_totals(seasons), self.snap_shares(seasons)
+        totals, shares = self.season_totals(seasons, sums), self.snap_shares(seasons)
         built = materialize(features.features_from(totals, shares))
         features.check_coverage(built, self.season_rows(seasons))
         return built
@@ -121,22 +137,32 @@ class Run:
 class Modelling:
     """Values, features, examples and boom models of some usable leagues.
 
-    History and the season to be scored are valued in one pass and share one feature table.
+    One pass over the weekly feed gives both the points and the usage, of the history and of the
+    season to be scored.
     """
 
     def __init__(self, run: Run, leagues: DataFrame) -> None:
-        self.settings = run.settings
+        self.settings, self._output = run.settings, run.output
         seasons = season_list([*self.settings.history, self.settings.season])
+        lines = in_seasons(run.feeds["weekly_stats"], seasons)
+        sums, rated = side_by_side(
+            run.spark,
+            lambda: run.line_sums(scoring.SEASON_SPAN, lines, features.USAGE),
+            lambda: RatedLeagues(leagues),
+        )
         self.valuation, self.features = side_by_side(
             run.spark,
-            lambda: run.valuation(leagues, seasons),
-            lambda: run.checked_features(seasons),
+            lambda: rated.value(run.pools(sums, rated), seasons),
+            lambda: run.checked_features(seasons, sums),
         )
+        run.report_short_positions(self.valuation)
 
     @classmethod
-    def of_requested(cls, spark: SparkSession, data_dir: DataDir, settings: Settings) -> "Modelling":
+    def of_requested(
+        cls, spark: SparkSession, data_dir: DataDir, settings: Settings, output: str | None = None
+    ) -> "Modelling":
         """Modelling for the requested leagues of a data folder."""
-        run = Run(spark, data_dir, settings)
+        run = Run(spark, data_dir, settings, output)
         return cls(run, run.requested_leagues)
 
     def at_modelled_positions(self, rows: DataFrame) -> DataFrame:
@@ -148,17 +174,21 @@ class Modelling:
         """One level row for each league and position that is meant to get a model."""
         return self.at_modelled_positions(in_seasons(self.valuation.levels, self.settings.season))
 
-    def candidates_for(self, pools: DataFrame, levels: DataFrame) -> DataFrame:
-        """Labelled examples, null features included, from some of the pools and levels."""
+    def season_pairs(self, pools: DataFrame) -> DataFrame:
+        """The consecutive seasons in some of the pools, with the features of the earlier one."""
         pools = in_seasons(pools, self.settings.history)
         pairs = training.season_pairs(pools, self.settings.min_training_games)
-        with_features = materialize(training.with_features(pairs, self.features))
-        return training.label(with_features, levels, self.settings)
+        return training.with_features(pairs, self.features)
+
+    def labelled(self, pairs: DataFrame, levels: DataFrame) -> DataFrame:
+        """`season_pairs` as examples of the leagues of some of the levels."""
+        return training.label(pairs, self.valuation.like_levels(levels), self.settings)
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The labelled examples of all the leagues, null features included."""
-        return self.candidates_for(self.valuation.pools, self.valuation.priced_levels)
+        pairs = self.season_pairs(self.valuation.pools)
+        return materialize(self.labelled(pairs, self.valuation.levels))
 
     @property
     def examples(self) -> DataFrame:
@@ -166,16 +196,18 @@ class Modelling:
         return self.candidates.where(training.HAS_ALL_FEATURES)
 
     def report_dropped_examples(self) -> None:
-        """Log how many candidates each league loses to null features."""
-        dropped = training.dropped_rows(self.candidates).where("n_dropped > 0")
-        report("leagues with examples dropped for a null feature", dropped)
+        """Report how many candidates each league loses to null features, and log their total."""
+        dropped = materialize(training.dropped_rows(self.candidates).where("n_dropped > 0"))
+        report("dropped_examples", dropped, self._output)
+        if total := dropped.agg(F.sum("n_dropped")).first()[0]:
+            LOG.warning("%d examples were dropped for a null feature", total)
 
     @cached_property
     def models(self) -> boom.BoomModels:
         """One model per league and modelled position. Those that cannot be had are reported."""
         models = boom.BoomModels(self.at_modelled_positions(self.examples))
         wanted = self.modelled_slots.select(*boom.MODEL_KEY)
-        report("positions without a boom model", models.untrained(wanted))
+        report("untrained_groups", models.untrained(wanted), self._output)
         return models
 
     def scored_players(self) -> DataFrame:

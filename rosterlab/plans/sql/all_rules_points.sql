@@ -27,7 +27,7 @@ credited AS (
     SELECT season, week, gsis_id, rule, list(n) AS credit FROM credits GROUP BY ALL
 ),
 games AS (
-    SELECT *, row_number() OVER () AS game,
+    SELECT * EXCLUDE (weight), row_number() OVER () AS game,
            passing_first_downs + rushing_first_downs + receiving_first_downs AS first_downs,
            MAP {'bonus_fd_qb': if(position = 'QB', first_downs, 0),
                 'bonus_fd_rb': if(position = 'RB', first_downs, 0),

@@ -6,12 +6,12 @@ an interval such as `every="10 seconds"`, it follows its feed until it is stoppe
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators.leagues import with_rule_set
+from rosterlab.operators.valuation import RatedLeagues
 from rosterlab.plans.run import Run
 from rosterlab.plans.sessions import saved_boards
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.feeds import DataDir, Feeds
-from rosterlab.sources.scratch import materialize, output_folder
+from rosterlab.sources.scratch import output_folder
 from rosterlab.streaming.drafts import DraftState, LiveBoards, PickTrends
 from rosterlab.streaming.job import StreamJob
 from rosterlab.streaming.seasons import SeasonFeatures, SeasonValues
@@ -82,7 +82,7 @@ def stream_player_vor(
     job = SeasonValues(
         run.feeds.stream("weekly_stats"),
         run.crosswalk_copies,
-        materialize(with_rule_set(run.requested_leagues)),
+        RatedLeagues(run.requested_leagues),
         f"{output_folder(spark, output)}/season_values",
         settings,
     )

@@ -49,7 +49,7 @@ def season_transitions(
     run = Run(spark, data_dir, settings)
     valuation = run.valuation(run.requested_leagues, settings.history)
     pairs = training.season_pairs(valuation.pools, settings.min_training_games)
-    return training.label(pairs, valuation.priced_levels, settings).selectExpr(
+    return training.label(pairs, valuation.like_levels(valuation.levels), settings).selectExpr(
         "league_id",
         "season_n",
         *_PLAYER,
@@ -84,10 +84,13 @@ def value_persistence(
 
 
 def training_table(
-    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Each requested league's examples: five features of a season, and whether a boom followed."""
-    modelling = Modelling.of_requested(spark, data_dir, settings)
+    """Each requested league's examples: five features of a season, and whether a boom followed.
+
+    How many were dropped for a null feature is logged, and listed under `reports` in `output`.
+    """
+    modelling = Modelling.of_requested(spark, data_dir, settings, output)
     modelling.report_dropped_examples()
     return modelling.examples.select(
         "league_id", "season_n", *_PLAYER, *VARIANT, *FEATURES, "boom", "is_test"

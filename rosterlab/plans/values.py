@@ -41,9 +41,14 @@ def flex_replacement_levels(
     return flex.levels_with_flex(run.feeds["leagues"], run.valuation(run.usable_leagues))
 
 
-def player_vor(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
-    """Value every player for each requested league as points per game above replacement."""
-    run = Run(spark, data_dir, settings)
+def player_vor(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Value every player for each requested league as points per game above replacement.
+
+    Positions with too few players get no rows, and are listed under `reports` in `output`.
+    """
+    run = Run(spark, data_dir, settings, output)
     return run.valuation(run.requested_leagues).boards().select("league_id", *VALUE_COLUMNS)
 
 
@@ -61,7 +66,7 @@ def saved_board_ranks(
 ) -> DataFrame:
     """Save the requested leagues' values as CSV, load them, and rank each position."""
     folder = output_folder(spark, output)
-    save_boards(player_vor(spark, data_dir, settings), folder)
+    save_boards(player_vor(spark, data_dir, settings, output), folder)
     return boards.with_position_rank(load_boards(spark, folder).select("league_id", *VALUE_COLUMNS))
 
 

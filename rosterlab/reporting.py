@@ -1,29 +1,29 @@
-"""Findings that a job reports without stopping, written to the `rosterlab` logger."""
+"""Findings that do not stop a job. They are stored whole, and the `rosterlab` logger says where."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from rosterlab.sources.stored import replace_tables
+from rosterlab.sources.scratch import output_folder
+from rosterlab.sources.stored import StoredTable
 
 LOG = logging.getLogger("rosterlab")
 
-_ROWS_LOGGED = 25
+_ROWS_PREVIEWED = 25
 
 
-def report(title: str, rows: DataFrame, level: int = logging.WARNING) -> None:
-    """Log how many `rows` there are and the first of them. Says nothing if there are none."""
-    if not LOG.isEnabledFor(level):
-        return
-    shown = rows.take(_ROWS_LOGGED)
-    if not shown:
-        return
-    total = len(shown) if len(shown) < _ROWS_LOGGED else rows.count()
-    lines = [" ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in shown]
-    LOG.log(level, "%s (%d):\n  %s", title, total, "\n  ".join(lines))
+def report(name: str, rows: DataFrame, output: str | None, level: int = logging.WARNING) -> None:
+    """Store `rows` as the table `reports/NAME` of `output`; log its size, place and first rows.
 
-
-def publish_reports(folder: str, **reports: DataFrame) -> None:
-    """Store each report whole under `reports` in `folder`, and log its first rows."""
-    for name, table in replace_tables(f"{folder}/reports", **reports).items():
-        report(name, table.read(), logging.INFO)
+    Without an output folder a report goes to shared storage, unless it is empty.
+    """
+    if output is None and rows.isEmpty():
+        return
+    spark = rows.sparkSession
+    table = StoredTable(spark, f"{output_folder(spark, output)}/reports/{name}")
+    table.replace(rows)
+    if LOG.isEnabledFor(level) and (shown := table.read().take(_ROWS_PREVIEWED)):
+        total = len(shown) if len(shown) < _ROWS_PREVIEWED else table.read().count()
+        lines = (" ".join(f"{key}={value}" for key, value in row.asDict().items()) for row in shown)
+        preview = "\n  ".join(lines)
+        LOG.log(level, "%s (%d), stored in %s:\n  %s", name, total, *table.live_folders(), preview)

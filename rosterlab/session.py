@@ -19,6 +19,8 @@ _JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of a feed is some 200,000 lines, which is worth a task if a core is idle.
     "spark.sql.files.openCostInBytes": "1m",
+    # Reports are usually empty, so a look at their first rows should not start with one task.
+    "spark.sql.limit.initialNumPartitions": "32",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

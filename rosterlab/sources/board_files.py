@@ -1,13 +1,15 @@
 """Draft boards as CSV files that people can open, and that load back exactly as saved."""
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
 from rosterlab.reporting import LOG
-from rosterlab.sources.stored import StoredTable
+from rosterlab.sources.files import Folder, OwnFolder
+from rosterlab.sources.schemas import ddl
 
 BOARD_SCHEMA = {
     "league_id": "STRING",
@@ -24,6 +26,10 @@ BOARD_SCHEMA = {
 }
 _SCORES = ("boom_prob", "bust_prob", "ex_value")
 
+_CURRENT, _EARLIER = "boards", "earlier_boards"
+# Marks a folder as saved boards. Readers of CSV folders pass over names like this.
+_MARK = "_BOARDS"
+
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -35,7 +41,10 @@ _CSV = {
 
 
 def save_boards(boards: DataFrame, folder: str) -> None:
-    """Replace the boards in `folder`: a subfolder per league, its files best value first.
+    """Make these the `boards` of `folder`: a subfolder per league, its files best value first.
+
+    The files are written elsewhere and take their place only when complete, so a failed save
+    replaces nothing. The boards that they replace are kept under `earlier_boards`.
 
     Boards that were only valued are saved with empty scores. The rows are range-partitioned, so
     a very long board becomes several files in order instead of one task's work.
@@ -46,16 +55,26 @@ def save_boards(boards: DataFrame, folder: str) -> None:
         "url_encode(league_id) AS league",
     )
     ordered = rows.orderBy("league", F.expr(highest_first("vor")), "gsis_id", "position")
-    table = StoredTable(boards.sparkSession, f"{folder}/boards", "csv", _CSV)
-    table.replace(ordered, ["league"])
-    LOG.info("boards saved in %s", *table.live_folders())
+    target = Folder(boards.sparkSession, folder)
+    if target.has(_CURRENT) and not target.has(f"{_CURRENT}/{_MARK}"):
+        raise FileExistsError(f"{target / _CURRENT} holds something other than saved boards")
+
+    staging = OwnFolder(boards.sparkSession, folder, "_staging")
+    ordered.write.options(**_CSV).partitionBy("league").csv(staging / _CURRENT)
+    staging.create_file(f"{_CURRENT}/{_MARK}", b"")
+    if target.has(_CURRENT):
+        target.rename(_CURRENT, f"{_EARLIER}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+    target.rename(f"{staging.name}/{_CURRENT}", _CURRENT)
+    staging.remove()
+    LOG.info("boards saved in %s", target / _CURRENT)
 
 
 def load_boards(spark: SparkSession, folder: str) -> DataFrame:
     """The boards last saved in `folder`, with their fixed schema."""
+    source = Folder(spark, folder)
+    if not source.has(f"{_CURRENT}/{_MARK}"):
+        raise FileNotFoundError(f"no boards are saved in {folder}: run draft_board_build first")
     # A null is saved as nothing and an empty text as "". The reader tells the two apart only if
     # its word for null is not the empty text, so it is given one that no name can be.
-    table = StoredTable(spark, f"{folder}/boards", "csv", {**_CSV, "nullValue": uuid.uuid4().hex})
-    if not table.exists():
-        raise FileNotFoundError(f"no boards are saved in {folder}: run draft_board_build first")
-    return table.read().select(*BOARD_SCHEMA)
+    reader = spark.read.options(**_CSV, nullValue=uuid.uuid4().hex, recursiveFileLookup="true")
+    return reader.schema(ddl(BOARD_SCHEMA)).csv(source / _CURRENT)

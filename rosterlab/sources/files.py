@@ -2,14 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that `rows` are read from, which Spark knows without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(place) for place in range(leaves.size()))
-    return sum(s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation")
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -37,6 +30,13 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet taken, creating the folders above it."""
+        target = self._hadoop_path(self / new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._hadoop_path(self / name), target):
+            raise FileExistsError(f"{self / new_name} was written by another job")
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._hadoop_path(self / name))
@@ -47,21 +47,21 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        staged = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(staged, False)
+        staged = f"{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self / staged), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(staged, self._hadoop_path(self / name)):
-            raise FileExistsError(f"{self / name} was written by another job")
+        self.rename(staged, name)
 
 
 class OwnFolder(Folder):
     """A folder that this run makes under a new random name, and so may also remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._system.mkdirs(self._hadoop_path(self.path))
         self._system.deleteOnExit(self._hadoop_path(self.path))
 

@@ -70,10 +70,10 @@ class Workspace:
         self.spark.conf.set(_DROP_SHUFFLES, self._drop_shuffles)
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write `rows` to shared storage and return the written table."""
         folder = OwnFolder(self.spark, shared_folder(self.spark), "table")
-        rows.write.parquet(folder.path, mode="append")
+        rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
         table = self.spark.read.schema(rows.schema).parquet(folder.path)
         self._folders[table] = folder
         return table

@@ -8,32 +8,26 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from rosterlab.session import side_by_side
+from rosterlab.session import shuffle_partitions, side_by_side
+from rosterlab.sources.buckets import BUCKET, Buckets
 from rosterlab.sources.files import Folder
 
 _VERSION = "stored_version"
+_N_BUCKETS = "_n_buckets"
 
 
 class StoredTable:
-    """A table that is replaced as a whole, or season by season."""
+    """A table that is replaced as a whole, or partition by partition."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
         self._n_seen = 0
 
     def exists(self) -> bool:
@@ -44,19 +38,22 @@ class StoredTable:
         """The table as of its last published change."""
         return self._load(*self._manifest()).drop(_VERSION)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._publish([self._write(rows, partition_by)], rows.schema)
+        self._publish([self._write(rows)], rows.schema)
 
-    def replace_seasons(self, rows: DataFrame, seasons: Iterable[int]) -> None:
-        """Make `rows` the content of `seasons`, even of one they have no row for.
+    def replace_partitions(
+        self, rows: DataFrame, by: Sequence[str], partitions: Iterable[Sequence]
+    ) -> None:
+        """Make `rows` the content of `partitions`, even of one they have no row for.
 
-        Other seasons are not touched, and keep any columns that `rows` lack.
+        A partition is a number or plain word for each column of `by`. Other partitions are not
+        touched, and keep any columns that `rows` lack.
         """
         live, before = self._manifest() if self.exists() else ([], StructType())
-        version = self._write(rows, ["season"])
-        replaced = [f"season={season}" for season in seasons]
-        kept = [part for part in live if part.rpartition("/")[2] not in replaced]
+        version = self._write(rows, by)
+        replaced = sorted("/".join(map("{}={}".format, by, values)) for values in partitions)
+        kept = [part for part in live if part.partition("/")[2] not in replaced]
         added = [f"{version}/{name}" for name in replaced if self._folder.has(f"{version}/{name}")]
         older_fields = [field for field in before if kept and field.name not in rows.columns]
         self._publish(kept + added, StructType([*rows.schema, *older_fields]))
@@ -93,8 +90,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         version = f"{_VERSION}={self._n_published() + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.partitionBy(*partition_by).save(self._folder / version)
+        rows.write.partitionBy(*partition_by).parquet(self._folder / version)
         return version
 
     def _publish(self, parts: list[str], schema: StructType) -> None:
@@ -105,10 +101,9 @@ class StoredTable:
         versioned = StructType([*schema, StructField(_VERSION, StringType())])
         if not parts:
             return self.spark.createDataFrame([], versioned)
-        reader = self.spark.read.format(self._format).schema(versioned)
-        reader = reader.options(basePath=self._folder.path, **self._options)
+        reader = self.spark.read.schema(versioned).option("basePath", self._folder.path)
         in_order = [f"`{name.replace('`', '``')}`" for name in versioned.names]
-        return reader.load([self._folder / part for part in parts]).selectExpr(*in_order)
+        return reader.parquet(*(self._folder / part for part in parts)).selectExpr(*in_order)
 
 
 class KeyedTable(StoredTable):
@@ -117,14 +112,29 @@ class KeyedTable(StoredTable):
     An upsert writes only its own rows, and the newest row of a key wins on reading. Whenever
     `fan_in` pieces of the same age have gathered they are merged into one. So the number of pieces,
     and of times that a row is rewritten, grows only with the logarithm of the number of upserts.
+
+    A table that is read by some of its key columns names them in `bucket_by`. It then has as many
+    buckets as the session that first opened it had shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fan_in: int = 8) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        fan_in: int = 8,
+    ) -> None:
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         super().__init__(spark, path)
         self._key = key
         self._fan_in = fan_in
+        self._buckets = None
+        if bucket_by:
+            if not self._folder.has(_N_BUCKETS):
+                self._folder.create_file(_N_BUCKETS, b"%d" % shuffle_partitions(spark))
+            self._buckets = Buckets(bucket_by, int(self._folder.read_text(_N_BUCKETS)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, at most one per key, and return them as stored."""
@@ -142,16 +152,24 @@ class KeyedTable(StoredTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `matching`, a table of some key columns.
 
-        If `matching` is marked for broadcast, the other rows are never shuffled.
+        They must include `bucket_by`. If `matching` is marked for broadcast, only the buckets of
+        its keys are read, and no other row is shuffled.
         """
         return self._newest(*self._manifest(), matching)
 
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        if self._buckets is None:
+            return super()._write(rows, partition_by)
+        return super()._write(self._buckets.deal(rows), [*partition_by, BUCKET])
+
     def _newest(
         self, parts: list[str], schema: StructType, matching: DataFrame | None = None
     ) -> DataFrame:
-        rows = self._load(parts, schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if matching is None:
+            rows = self._load(parts, schema)
+        else:
+            bucketed = StructType([*schema, StructField(BUCKET, IntegerType())])
+            rows = self._buckets.matching(self._load(parts, bucketed), matching)
         if len(parts) > 1:
             newest_first = f"PARTITION BY {', '.join(self._key)} ORDER BY {_VERSION} DESC"
             rows = rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")

@@ -1,5 +1,8 @@
 """Stream jobs over the leagues' picks."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,12 @@ from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import top
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
 from rosterlab.settings import Settings
+from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize
 from rosterlab.sources.stored import KeyedTable
 from rosterlab.streaming.job import StreamJob
 
-_BOARD_ENTRY = "list_rank, gsis_id, display_name, position, position_rank, vor, n_games"
+_BOARD_ENTRY = "list_rank gsis_id display_name position position_rank vor n_games".split()
 
 
 class DraftState(StreamJob):
@@ -23,8 +27,8 @@ class DraftState(StreamJob):
         table = KeyedTable(events.sparkSession, f"{folder}/table", drafts.PICK_KEY)
         super().__init__(drafts.last_moves(events), folder, table)
 
-    def apply(self, changes: DataFrame) -> None:
-        self.table.upsert(changes)
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self.table.upsert(changes)
 
 
 class PickTrends(StreamJob):
@@ -34,15 +38,16 @@ class PickTrends(StreamJob):
         table = KeyedTable(events.sparkSession, f"{folder}/table", ["event_day", "gsis_id"])
         super().__init__(drafts.daily_moves(events), folder, table)
 
-    def apply(self, changes: DataFrame) -> None:
-        self.table.upsert(changes)
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self.table.upsert(changes)
 
 
 class LiveBoards(StreamJob):
     """Every league's best available players and cliffs, under a fixed valuation.
 
     A league's short board and its cliffs are one stored row, so readers always see both as of the
-    same pick. After the first publication, a batch recomputes only the leagues that it touches.
+    same pick. A batch recomputes only the leagues that it touches, and reads only the buckets of
+    picks, levels and pools that those leagues fall into.
     """
 
     def __init__(
@@ -51,16 +56,22 @@ class LiveBoards(StreamJob):
         spark = events.sparkSession
         table = KeyedTable(spark, f"{folder}/table", ["league_id"])
         super().__init__(drafts.last_moves(events), folder, table)
-        self._state = KeyedTable(spark, f"{folder}/draft_state", drafts.PICK_KEY)
+        self._state = KeyedTable(spark, f"{folder}/draft_state", drafts.PICK_KEY, ["league_id"])
         self._valuation = valuation
         self._settings = settings
 
-    def apply(self, changes: DataFrame) -> None:
-        stored = self._state.upsert(changes)
-        due = stored if self.table.exists() else self._valuation.levels
-        leagues = Dimension(due.select("league_id").distinct())
-        drafted = self._state.read(leagues.hinted).where("drafted").select(*drafts.PICK_KEY)
-        self.table.upsert(self._boards_and_cliffs(leagues, drafted))
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self._state.upsert(changes)
+
+    def publish(self, absorbed: DataFrame | None) -> None:
+        if absorbed is None:
+            self.table.replace(self._boards_and_cliffs(self._valuation, self._state.read()))
+            return
+        touched = Dimension(absorbed.select("league_id").distinct()).hinted
+        levels = Dimension(self._levels.matching(touched))
+        pools = self._pools.matching(levels.hinted.select("rule_set"))
+        changed = self._boards_and_cliffs(Valuation(pools, levels), self._state.read(touched))
+        self.table.upsert(changed)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("league_id", "inline(board)")
@@ -69,9 +80,18 @@ class LiveBoards(StreamJob):
         """The published cliffs among each league's available players."""
         return self.table.read().selectExpr("league_id", "inline(cliffs)")
 
-    def _boards_and_cliffs(self, leagues: Dimension, drafted: DataFrame) -> DataFrame:
+    @cached_property
+    def _levels(self) -> BucketedRows:
+        return BucketedRows(self._valuation.levels, ["league_id"])
+
+    @cached_property
+    def _pools(self) -> BucketedRows:
+        return BucketedRows(self._valuation.ranked_pools, ["rule_set"])
+
+    def _boards_and_cliffs(self, valuation: Valuation, state: DataFrame) -> DataFrame:
         size, depth = self._settings.board_size, self._settings.cliff_depth
-        left = materialize(self._valuation.best_left(drafted, max(size, depth), leagues.hinted))
+        drafted = state.where("drafted").select(*drafts.PICK_KEY)
+        left = materialize(valuation.best_left(drafted, max(size, depth)))
         board = top(left, ["league_id"], BOARD_ORDER, size, "list_rank")
         cliffs = find_cliffs(
             left.where(f"available_rank <= {depth}"),
@@ -79,11 +99,14 @@ class LiveBoards(StreamJob):
             "available_rank",
             "vor",
         )
-        boards = _per_league(board, _BOARD_ENTRY, "board")
-        drops = _per_league(cliffs, ", ".join(CLIFF_COLUMNS), "cliffs")
-        return leagues.rows.join(boards, "league_id", "left").join(drops, "league_id", "left")
+        entries = (
+            valuation.levels.select("league_id")
+            .unionByName(_packed(board, _BOARD_ENTRY, "board"), allowMissingColumns=True)
+            .unionByName(_packed(cliffs, CLIFF_COLUMNS, "cliffs"), allowMissingColumns=True)
+        )
+        lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("board", "cliffs"))
+        return entries.groupBy("league_id").agg(*lists)
 
 
-def _per_league(short_lists: DataFrame, fields: str, name: str) -> DataFrame:
-    packed = f"sort_array(collect_list(struct({fields}))) AS {name}"
-    return short_lists.groupBy("league_id").agg(F.expr(packed))
+def _packed(rows: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    return rows.selectExpr("league_id", f"struct({', '.join(fields)}) AS {name}")

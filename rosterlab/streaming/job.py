@@ -3,6 +3,9 @@
 Spark keeps the running state and hands over the full new value of every key that changed. Storing
 such values twice is harmless, so a batch that is replayed after a stop changes nothing. No job
 sets a watermark: evicting state would put a drafted player back, or lose a late line.
+
+The tables that a job treats as fixed, such as the leagues, may have changed while it was stopped.
+So it publishes everything once after each start, and from then on only what a batch touches.
 """
 
 from abc import ABC, abstractmethod
@@ -24,17 +27,30 @@ class StreamJob(ABC):
         self.table = table
         self._changes = changes
         self._checkpoint = f"{folder}/checkpoint"
+        self._has_published = False
 
     @abstractmethod
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        """Add a batch to the job's stored state, and return the batch as stored."""
+
+    def publish(self, absorbed: DataFrame | None) -> None:
+        """Bring `table` up to date with the state: all of it, or what an `absorbed` batch touches.
+
+        A job whose state is its table has nothing to do here.
+        """
+
     def apply(self, changes: DataFrame) -> None:
-        """Store one batch of changes. Applying the same batch again must change nothing."""
+        """Take in one batch of changes. Applying the same batch again changes nothing."""
+        absorbed = self.absorb(changes)
+        self.publish(absorbed if self._has_published else None)
+        self._has_published = True
 
     def result(self) -> DataFrame:
         """What the job has published so far."""
         return self.table.read()
 
     def start(self, every: str = "10 seconds") -> StreamingQuery:
-        """Publish the state before any input if there is none, then follow the feed."""
+        """Publish the state as it is, then follow the feed."""
         self._open()
         return self._writer().trigger(processingTime=every).start()
 
@@ -45,7 +61,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _open(self) -> None:
-        if not self.table.exists():
+        if not self._has_published:
             self.apply(self.spark.createDataFrame([], self._changes.schema))
 
     def _writer(self) -> DataStreamWriter:

@@ -1,62 +1,73 @@
 """Stream jobs over the football feeds. Every delivered row counts once, however late."""
 
+from functools import cached_property
+from itertools import product
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlab.operators import features, scoring
 from rosterlab.operators.joins import Dimension
-from rosterlab.operators.leagues import rule_sets, starter_slots
 from rosterlab.operators.scoring import SEASON_SPAN
-from rosterlab.operators.valuation import VALUE_COLUMNS, Valuation
-from rosterlab.settings import Settings
+from rosterlab.operators.valuation import VALUE_COLUMNS, RatedLeagues
+from rosterlab.settings import POSITIONS, Settings, season_list
+from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.feeds import in_seasons
 from rosterlab.sources.scratch import materialize
 from rosterlab.sources.stored import KeyedTable, StoredTable
 from rosterlab.streaming.job import StreamJob
 
+# The players whose values one line can move.
+_RIVALS = ("season", "position")
+
 
 class SeasonValues(StreamJob):
     """Points per game, replacement levels and values of fixed leagues, from a stream of lines.
 
     The state is the players' summed statistics, whatever the number of leagues. One line can move
-    a replacement level and with it a whole position, so a batch revalues the seasons it touches.
+    a replacement level and with it a whole position, so a batch revalues the positions that it
+    touches, in the seasons in which it touches them.
     """
 
     def __init__(
         self,
         weekly_stats: DataFrame,
         copies: DataFrame,
-        leagues: DataFrame,
+        leagues: RatedLeagues,
         folder: str,
         settings: Settings,
     ) -> None:
         spark = weekly_stats.sparkSession
         sums = scoring.sum_lines(in_seasons(weekly_stats, settings.history), SEASON_SPAN)
         super().__init__(sums, folder, StoredTable(spark, f"{folder}/table"))
-        self._sums = KeyedTable(spark, f"{folder}/line_sums", scoring.sum_key(SEASON_SPAN))
+        self._sums = KeyedTable(spark, f"{folder}/line_sums", scoring.sum_key(SEASON_SPAN), _RIVALS)
         self._copies = materialize(copies)
-        self._rule_sets = scoring.by_position(rule_sets(leagues))
-        self._slots = starter_slots(leagues)
+        self._leagues = leagues
         self._settings = settings
 
-    def apply(self, changes: DataFrame) -> None:
-        touched = self._sums.upsert(changes).select("season").distinct()
-        seasons = [row.season for row in touched.collect()]
-        if not self.table.exists():
-            seasons = list(self._settings.history)
-        if not seasons:
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self._sums.upsert(changes)
+
+    def publish(self, absorbed: DataFrame | None) -> None:
+        if absorbed is None:
+            due, stored = list(product(set(self._settings.history), POSITIONS)), self._sums.read()
+        else:
+            touched = F.broadcast(absorbed.select(*_RIVALS).distinct())
+            due, stored = touched.collect(), self._sums.read(touched)
+        if not due:
             return
-        stored = in_seasons(self._sums.read(), seasons)
         sums = scoring.of_active_players(stored, self._copies, SEASON_SPAN)
-        pools = scoring.points_per_game(sums, self._rule_sets, self._settings.min_games)
-        boards = Valuation(pools, self._slots, seasons).boards()
-        self.table.replace_seasons(boards.select("league_id", "season", *VALUE_COLUMNS), seasons)
+        pools = scoring.points_per_game(sums, self._leagues.rule_sets, self._settings.min_games)
+        boards = self._leagues.value(pools, season_list(season for season, _ in due)).boards()
+        values = boards.select("league_id", "season", *VALUE_COLUMNS).hint("rebalance", *_RIVALS)
+        self.table.replace_partitions(values, _RIVALS, due)
 
 
 class SeasonFeatures(StreamJob):
     """The model features, from streams of lines and of snap counts that arrive independently.
 
     Both feeds are summed in one query, so they share a checkpoint and the table has one writer.
-    Line sums are keyed by `gsis_id` and snap sums by `pfr_id`; the other id is null.
+    A sum is filed under its `source_id`: the gsis_id for lines, and the pfr_id for snaps.
     """
 
     def __init__(
@@ -68,23 +79,49 @@ class SeasonFeatures(StreamJob):
         settings: Settings,
     ) -> None:
         spark = weekly_stats.sparkSession
-        key = [*features.USAGE_KEY, "pfr_id"]
-        terms = features.usage_terms(weekly_stats).unionByName(
-            features.snap_terms(snap_counts), allowMissingColumns=True
+        key = ["is_snap", "source_id", "season", "position"]
+        lines = features.usage_terms(weekly_stats).selectExpr("*", "false AS is_snap")
+        snaps = features.snap_terms(snap_counts).selectExpr("*", "true AS is_snap")
+        terms = _as_source(lines, "gsis_id").unionByName(
+            _as_source(snaps, "pfr_id"), allowMissingColumns=True
         )
         table = KeyedTable(spark, f"{folder}/table", features.FEATURE_KEY)
         super().__init__(features.add_up(in_seasons(terms, settings.history), key), folder, table)
-        self._sums = KeyedTable(spark, f"{folder}/feed_sums", key)
+        self._sums = KeyedTable(spark, f"{folder}/feed_sums", key, ["source_id"])
         self._variants = materialize(variants)
 
-    def apply(self, changes: DataFrame) -> None:
-        stored = self._sums.upsert(changes)
-        new_lines = stored.where("gsis_id IS NOT NULL").select("season", "gsis_id")
-        new_snaps = stored.select(*features.SNAP_KEY).join(self._variants, "pfr_id")
-        touched = Dimension(new_lines.unionByName(new_snaps.select(new_lines.columns)).distinct())
-
-        usage = self._sums.read(touched.hinted).drop("pfr_id")
-        variants = self._variants.join(touched.hinted, "gsis_id", "left_semi")
-        totals = Dimension(features.totals_from(usage, variants))
-        shares = features.shares_from(self._sums.read(totals.hinted.select(*features.SNAP_KEY)))
-        self.table.upsert(features.features_from(totals.rows, shares))
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self._sums.upsert(changes)
+
+    def publish(self, absorbed: DataFrame | None) -> None:
+        if absorbed is None:
+            self.table.replace(_features(self._sums.read(), self._sums.read(), self._variants))
+            return
+        new_lines = absorbed.where("NOT is_snap").selectExpr("season", "source_id AS gsis_id")
+        new_snaps = Dimension(absorbed.where("is_snap").selectExpr("season", "source_id AS pfr_id"))
+        snapped = self._by_pfr_id.matching(new_snaps.hinted.select("pfr_id"))
+        snapped = snapped.join(new_snaps.hinted, "pfr_id").select(new_lines.columns)
+        touched = Dimension(new_lines.union(snapped).distinct()).hinted
+
+        variants = Dimension(self._by_gsis_id.matching(touched.select("gsis_id")))
+        line_sums = self._sums.read(_as_source(touched, "gsis_id"))
+        snap_sums = self._sums.read(variants.hinted.selectExpr("pfr_id AS source_id"))
+        self.table.upsert(_features(line_sums, snap_sums, variants.hinted))
+
+    @cached_property
+    def _by_gsis_id(self) -> BucketedRows:
+        return BucketedRows(self._variants, ["gsis_id"])
+
+    @cached_property
+    def _by_pfr_id(self) -> BucketedRows:
+        return BucketedRows(self._variants.select("pfr_id", "gsis_id"), ["pfr_id"])
+
+
+def _as_source(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.withColumnRenamed(id_column, "source_id")
+
+
+def _features(line_sums: DataFrame, snap_sums: DataFrame, variants: DataFrame) -> DataFrame:
+    usage = line_sums.where("NOT is_snap").withColumnRenamed("source_id", "gsis_id")
+    snaps = snap_sums.where("is_snap").withColumnRenamed("source_id", "pfr_id")
+    return features.features_from(features.totals_from(usage, variants), features.shares_from(snaps))

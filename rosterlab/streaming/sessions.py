@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterlab.functions.text import quoted
 from rosterlab.operators.joins import Dimension
+from rosterlab.operators.names import NameIndex
 from rosterlab.operators.sessions import (
     EXIT_COMMANDS,
     PICK_COMMANDS,
@@ -20,7 +21,8 @@ class SessionPicks(StreamJob):
     """Each session's drafted players, with names resolved against a fixed board.
 
     An exit can arrive after commands that it cancels, so the commands that can change a set are
-    stored too, and a batch works out the sets of the sessions it touches anew.
+    stored too, and a batch works out the sets of the sessions it touches anew. It reads only
+    their buckets, and the names are indexed once for all batches.
     """
 
     def __init__(self, commands: DataFrame, board: DataFrame, folder: str) -> None:
@@ -28,13 +30,21 @@ class SessionPicks(StreamJob):
         decisive = commands.where(f"lower(command) IN ({quoted(PICK_COMMANDS + EXIT_COMMANDS)})")
         table = KeyedTable(spark, f"{folder}/table", [*SESSION, "gsis_id"])
         super().__init__(decisive, folder, table)
-        self._commands = KeyedTable(spark, f"{folder}/session_commands", [*SESSION, "seq"])
-        self._board = board
+        self._commands = KeyedTable(spark, f"{folder}/session_commands", [*SESSION, "seq"], SESSION)
+        self._names = NameIndex(board, reusable=True)
 
-    def apply(self, changes: DataFrame) -> None:
-        touched = Dimension(self._commands.upsert(changes.distinct()).select(*SESSION).distinct())
-        typed = typed_commands(self._commands.read(touched.hinted))
-        self.table.upsert(final_picks(check_commands(typed, self._board)))
+    def absorb(self, changes: DataFrame) -> DataFrame:
+        return self._commands.upsert(changes.distinct())
+
+    def publish(self, absorbed: DataFrame | None) -> None:
+        if absorbed is None:
+            self.table.replace(self._picks(self._commands.read()))
+        else:
+            touched = Dimension(absorbed.select(*SESSION).distinct())
+            self.table.upsert(self._picks(self._commands.read(touched.hinted)))
 
     def result(self) -> DataFrame:
         return self.table.read().where("drafted").drop("drafted")
+
+    def _picks(self, commands: DataFrame) -> DataFrame:
+        return final_picks(check_commands(typed_commands(commands), self._names))

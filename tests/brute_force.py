@@ -1,5 +1,7 @@
 """Slow, plain versions of what SQL cannot state. They share no code with the library."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
@@ -77,3 +79,38 @@ def feature_ablation(examples: pd.DataFrame) -> list[tuple]:
             model = Model(train, [name for name in FEATURES if name != left_out])
             rows.append((*key, left_out, *scores(model.predict(test), test)))
     return rows
+
+
+def _snake_draft(by_points: list, by_value: list, own_seat: int | None) -> dict[int, list]:
+    """Every seat's picks when `own_seat` goes by value and all others by points."""
+    teams = {seat: [] for seat in range(1, by_points[0].league_size + 1)}
+    taken, filled, order = set(), Counter(), list(teams)
+    while True:
+        n_before = len(taken)
+        for seat in order:
+            for row in by_value if seat == own_seat else by_points:
+                if row.gsis_id not in taken and filled[seat, row.position] < row.starters:
+                    teams[seat].append(row)
+                    taken.add(row.gsis_id)
+                    filled[seat, row.position] += 1
+                    break
+        if len(taken) == n_before:
+            return teams
+        order.reverse()
+
+
+def mock_drafts(values: pd.DataFrame, points: pd.DataFrame) -> list[tuple]:
+    ppg = points.set_index(["league_id", "season", "gsis_id", "position"]).fantasy_ppg.to_dict()
+    drafted = values[(values.starters > 0) & values.season.between(2019, 2024)]
+    rows = []
+    for (league_id, season), pool in drafted.groupby(["league_id", "season"]):
+        by_value = list(pool.sort_values("overall_rank").drop_duplicates("gsis_id").itertuples())
+        by_points = sorted(by_value, key=lambda row: (-round(row.fantasy_ppg, 9), row.gsis_id))
+        for seat, usual in _snake_draft(by_points, by_value, None).items():
+            own = _snake_draft(by_points, by_value, seat)[seat]
+            totals = [
+                float(sum(ppg.get((league_id, season + 1, r.gsis_id, r.position), 0) for r in team))
+                for team in (own, usual)
+            ]
+            rows.append((league_id, season, seat, [row.gsis_id for row in own], *totals))
+    return rows

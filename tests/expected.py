@@ -52,6 +52,13 @@ class Expected:
         self._db.execute(f"DROP VIEW {name}")
         self._db.register(name, rows)
 
+    def refreshed(self) -> "Expected":
+        """The same data with corrected statistics and each league's latest settings."""
+        merged = Expected(self.data_dir)
+        merged.replace_input("weekly_stats", self.table("weekly_stats_upsert"))
+        merged.replace_input("leagues", self.table("refreshed_leagues"))
+        return merged
+
     def table(self, name: str) -> pa.Table:
         self._build(name)
         return self._db.sql(f"SELECT * FROM {name}").to_arrow_table()

@@ -24,7 +24,7 @@ def test_build_then_answer_and_score_from_the_saved_output(spark, tmp_path, capl
     expected = Expected(data)
     main(["draft_board_build", data, "--output", output, "--show", "3"])
     assert "boom_prob" in capsys.readouterr().out
-    for finding in ("failed board requests", "too few players", "without a boom model", "brier="):
+    for finding in ("failed_requests (", "short_positions (", "untrained_groups (", "brier="):
         assert finding in caplog.text
 
     built = set(expected.table("draft_board_build")["league_id"].to_pylist())

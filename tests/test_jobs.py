@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 
 from rosterlab import plans
+from rosterlab.operators.features import CrosswalkError
 from rosterlab.plans import definitions
 from tests import awkward_data, brute_force
 from tests.expected import Expected, assert_same_rows, rows_of
@@ -25,10 +26,15 @@ _ON_AWKWARD_DATA = """
     league_refresh_upsert lost_lines_audit member_teams name_resolution player_id_clusters
     player_identities plays_vs_weekly_check points_by_rule response_validation roster_values
     scoring_rule_sets session_board_answers snap_share unscored_rule_audit user_leagues
-    weekly_stats_upsert flex_replacement_levels
+    weekly_stats_upsert flex_replacement_levels draft_grades draft_strategy_backtest
 """.split()
 _WHEN_CRAMPED = ["pick_values", "player_games", "rolling_points", "session_cliff_answers"]
-_ON_EMPTY_TABLES = ["average_draft_position", "draft_board_build", "weekly_stats_upsert"]
+_ON_EMPTY_TABLES = [
+    "average_draft_position",
+    "draft_board_build",
+    "saved_board_ranks",
+    "weekly_stats_upsert",
+]
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -70,6 +76,10 @@ def results(request, scenarios) -> Iterator[dict]:
 
 
 def test_job(scenario, job, scenarios, results):
+    error = results[scenario, job].exception()
+    if scenario == "empty" and isinstance(error, CrosswalkError):
+        assert "has no players" in str(error)
+        return
     result, expected = results[scenario, job].result(), scenarios[scenario][1]
     if job in definitions.statements():
         wanted = expected.table(job)
@@ -83,10 +93,14 @@ def test_job(scenario, job, scenarios, results):
         _PROPERTY_CHECKS[job](result, expected)
 
 
-def _check_all_league_models(result: pa.Table, expected: Expected) -> None:
+def _with_all_leagues_requested(expected: Expected) -> Expected:
     everyone = Expected(expected.data_dir)
     everyone.replace_input("board_requests", expected.table("leagues").select(["league_id"]))
-    wanted = brute_force.boom_models(everyone.frame("training_table"))
+    return everyone
+
+
+def _check_all_league_models(result: pa.Table, expected: Expected) -> None:
+    wanted = brute_force.boom_models(_with_all_leagues_requested(expected).frame("training_table"))
     assert_same_rows(rows_of(result), wanted, tolerance=1e-7)
 
 
@@ -153,11 +167,23 @@ def _check_reach(result: pa.Table, expected: Expected) -> None:
         assert estimates == pytest.approx(list(exact.loc[gsis_id]), rel=0.05)
 
 
+def _check_refreshed_board(result: pa.Table, expected: Expected) -> None:
+    assert_same_rows(rows_of(result), rows_of(expected.refreshed().table("draft_board_build")))
+
+
+def _check_mock_drafts(result: pa.Table, expected: Expected) -> None:
+    everyone = _with_all_leagues_requested(expected)
+    values, points = everyone.frame("season_values"), everyone.frame("ranked_ppg")
+    assert_same_rows(rows_of(result), brute_force.mock_drafts(values, points))
+
+
 _PROPERTY_CHECKS = {
     "approx_pick_ranges": _check_pick_ranges,
     "approx_player_reach": _check_reach,
     "approx_points_percentiles": _check_points_percentiles,
     "boom_models_all_leagues": _check_all_league_models,
     "corrected_board_changes": _check_board_changes,
+    "draft_strategy_backtest": _check_mock_drafts,
+    "refreshed_board_build": _check_refreshed_board,
     "scored_spot_check": _check_spot_check,
 }

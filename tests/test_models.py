@@ -109,3 +109,17 @@ def test_the_spot_check_draws_evenly_and_by_seed(spark):
     counts = [values(drawn.groupBy("gsis_id").count()) for drawn in draws]
     assert counts[0] != counts[1]
     assert len(counts[0]) == 10 and all(85 <= n <= 155 for _, n in counts[0])
+
+
+def test_drift_is_measured_in_training_deviations(spark):
+    def rows(experience, **columns):
+        given = {"league_id": "L", "position": "RB", **dict.fromkeys(FEATURES, 1.0), **columns}
+        return spark.createDataFrame(pd.DataFrame({**given, "yox": experience}))
+
+    models = boom.BoomModels(rows([0.0, 4.0], boom=[0, 1], is_test=False))
+    drift = evaluation.feature_drift(models, rows([2.0, 10.0, None]))
+    shown = ["feature", "n_live", "mean_shift", "spread_ratio", "outlier_share"]
+    assert values(drift.where("feature IN ('yox', 'efficiency')"), *shown) == [
+        ("efficiency", 2, 0, 0, 0),
+        ("yox", 2, 2, 2, 0.5),
+    ]

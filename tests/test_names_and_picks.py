@@ -44,6 +44,30 @@ def test_the_gram_join_finds_exactly_the_substrings(spark):
     assert values(found) == sorted((text, name) for text in texts for name in known if text in name)
 
 
+@pytest.mark.parametrize("reusable", [False, True])
+def test_short_texts_are_resolved_without_pairs_and_equal_boards_once(spark, monkeypatch, reusable):
+    board = spark.range(20 * 500).selectExpr(
+        "string(id % 20) AS league_id",
+        "string(id DIV 20) AS gsis_id",
+        "'RB' AS position",
+        "'Anna No.' || (id DIV 20) || '!' AS display_name",
+    )
+    wanted = {"a": "ambiguous", "z": "no_match", "499": "resolved", "no.7!": "resolved"}
+    wanted |= {"no.49": "ambiguous", "anna no.7?": "no_match"}
+    searches = [(str(league_id), text) for league_id in range(21) for text in wanted]
+    tested, n_pairs = names._tested, []
+    monkeypatch.setattr(
+        names, "_tested", lambda *args: n_pairs.append(tested(*args).count()) or tested(*args)
+    )
+
+    index = names.NameIndex(board, reusable)
+    found = values(index.resolve(frame(spark, "league_id STRING, search_text STRING", searches)))
+
+    assert len(found) == 20 * len(wanted) and {row[1:3] for row in found} == set(wanted.items())
+    assert {row[3] for row in found} == {None, "499", "7"}
+    assert n_pairs == [1 + 11]
+
+
 def test_a_pick_is_the_first_draft_after_the_last_undraft(spark):
     log = ["+a", "+a", "+b", "-a", "-c", "+b", "+a", "+a"]
     events = [

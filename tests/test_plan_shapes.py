@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
 from rosterlab import plans
 from rosterlab.operators import games, scoring
 from rosterlab.sources.feeds import Feeds, in_seasons
+from tests.tables import line, values, write_feeds
 
 
 @pytest.fixture
@@ -33,7 +36,7 @@ def test_copies_of_a_line_are_cut_down_before_the_shuffle(spark, data_dir, plan_
 
 
 @pytest.mark.parametrize("job", ["available_cliffs", "draft_session_replay"])
-def test_no_step_pairs_all_rows_or_gathers_a_group(spark, data_dir, plan_of, monkeypatch, job):
+def test_no_step_is_a_nested_loop_or_a_single_task(spark, data_dir, plan_of, monkeypatch, job):
     frame_class = type(spark.range(0))
     checkpoint, steps = frame_class.checkpoint, []
 
@@ -44,5 +47,28 @@ def test_no_step_pairs_all_rows_or_gathers_a_group(spark, data_dir, plan_of, mon
     monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
     steps.append(plan_of(getattr(plans, job)(spark, data_dir)))
     assert len(steps) > 1
-    for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "collect_list"):
+    for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python"):
         assert not any(node in plan for plan in steps), node
+    # Only a pool's first few players are gathered into a list, after the pool has been cut to them.
+    gathered = [listed for plan in steps for listed in re.findall(r"collect_list\(\w*.\w*", plan)]
+    assert set(gathered) == {"collect_list(struct(place"}
+
+
+def test_points_and_features_come_from_one_scan_of_the_feed(spark, data_dir, monkeypatch):
+    frame_class = type(spark.range(0))
+    checkpoint, files_read = frame_class.checkpoint, []
+    monkeypatch.setattr(
+        frame_class,
+        "checkpoint",
+        lambda rows: files_read.extend(rows.inputFiles()) or checkpoint(rows),
+    )
+    files_read += plans.training_table(spark, data_dir).inputFiles()
+    assert sum("weekly_stats" in path for path in files_read) == 1
+
+
+def test_a_landed_table_is_read_by_season(spark, tmp_path, plan_of):
+    folder = write_feeds(tmp_path, weekly_stats=[line("a", season=2024), line("b", season=2025)])
+    plans.weekly_stats_extract(spark, folder, output=f"{tmp_path}/out")
+    lines = in_seasons(Feeds(spark, f"{tmp_path}/out")["weekly_stats"], 2025)
+    assert re.search(r"PartitionFilters: .*season#\d+ = 2025", plan_of(lines))
+    assert values(lines, "player_id") == [("b",)]

@@ -105,3 +105,13 @@ def test_an_older_or_failed_answer_in_a_later_run_overwrites_nothing(spark, tmp_
         ("B", "snapshot", 0, "snapshot"),
         ("C", "newer", 2, "inserted"),
     ]
+
+
+def test_a_rerun_takes_in_a_changed_snapshot(spark, tmp_path):
+    answers = [(1, "answered", "league", 9, 200, body())]
+    before = [league("stays", 8, [], {}), league("goes", 8, [], {})]
+    after = [league(name, 10, [], {}) for name in ("stays", "comes", "answered")]
+    for snapshot in (before, after):
+        folder = write_feeds(tmp_path, leagues=snapshot, api_responses=answers)
+        merged = plans.league_refresh_upsert(spark, folder, f"{tmp_path}/out")
+    assert values(merged) == values(plans.league_refresh_upsert(spark, folder))

@@ -168,6 +168,17 @@ def test_deliveries_merge_alike_in_any_order_and_twice(spark, tmp_path):
     assert KeyedTable(spark, f"{tmp_path}/quarantined_stats", current.columns).read().count() == 1
 
 
+def test_a_correction_rewrites_only_its_week_even_if_all_lines_come_again(spark, tmp_path):
+    lines = [line("a", season=season, week=week) for season in (2024, 2025) for week in (1, 2)]
+    table, folders = StoredTable(spark, f"{tmp_path}/current_stats"), []
+    for delivery in (lines, [*lines, line("a", week=2, carries=7, loaded_at=1)]):
+        current = merge_delivery(frame(spark, "weekly_stats", delivery), str(tmp_path))
+        folders.append(set(table.live_folders()))
+    (rewritten,) = folders[1] - folders[0]
+    assert rewritten.endswith("/season=2025/week=2")
+    assert values(current, "carries") == [(0,), (0,), (0,), (7,)]
+
+
 def board_rows(league_id, names):
     return [
         (league_id, f"00{n}", name, "RB", 1 / 3, 2, 1e-320, -n / 7, None, 0.1 + 0.2, 1e22)
@@ -191,11 +202,25 @@ def test_a_saved_board_is_a_plain_sorted_csv_that_replaces_the_old_one(spark, tm
     for league_id in ("old", "new"):
         save_boards(frame(spark, ddl(BOARD_SCHEMA), board_rows(league_id, "abc")[::-1]), folder)
     assert values(load_boards(spark, folder), "league_id") == [("new",)] * 3
-    (file,) = Path(folder).glob("**/league=new/*.csv")
+    assert spark.read.csv(f"{folder}/boards", header=True).count() == 3
+    (file,) = Path(folder).glob("boards/**/*.csv")
     saved = list(csv.DictReader(file.read_text().splitlines()))
     assert [(row["display_name"], row["boom_prob"]) for row in saved] == [(n, "") for n in "abc"]
 
 
+def test_a_failed_save_leaves_the_old_boards_and_a_foreign_folder_is_left_alone(spark, tmp_path):
+    boards = frame(spark, ddl(BOARD_SCHEMA), board_rows("L", "abc"))
+    save_boards(boards, f"{tmp_path}/ours")
+    broken = boards.selectExpr("* EXCEPT (n_games)", "raise_error('stopped') AS n_games")
+    with pytest.raises(Exception, match="stopped"):
+        save_boards(broken, f"{tmp_path}/ours")
+    assert values(load_boards(spark, f"{tmp_path}/ours")) == values(boards)
+
+    (tmp_path / "boards").mkdir()
+    with pytest.raises(FileExistsError, match="other than saved boards"):
+        save_boards(boards, str(tmp_path))
+
+
 def test_sessions_fail_clearly_without_saved_boards(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no boards are saved"):
         plans.draft_session_replay(spark, write_feeds(tmp_path), saved=f"{tmp_path}/nothing")

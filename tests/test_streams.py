@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterlab import Settings
-from rosterlab.operators.leagues import with_rule_set
+from rosterlab import Settings, plans
+from rosterlab.operators import scoring
+from rosterlab.operators.valuation import RatedLeagues
 from rosterlab.plans.run import Run
 from rosterlab.sources.feeds import Feeds
 from rosterlab.sources.scratch import materialize
@@ -21,7 +22,7 @@ from rosterlab.streaming.seasons import SeasonFeatures, SeasonValues
 from rosterlab.streaming.sessions import SessionPicks
 from tests import awkward_data
 from tests.expected import Expected, assert_same_rows, rows_of
-from tests.tables import arrow_table, values
+from tests.tables import arrow_table, frame, league, line, values, write_feeds
 
 FEEDS_OF = {
     "stream_live_board": ["draft_events"],
@@ -43,8 +44,8 @@ def open_job(spark, expected):
     """Makes a job anew, as after a restart, on the feeds that have arrived in a folder."""
     run = Run(spark, expected.data_dir, Settings())
     valuation = run.valuation(run.usable_leagues)
-    requested = materialize(with_rule_set(run.requested_leagues))
-    board = materialize(valuation.boards().join(requested, "league_id", "left_semi"))
+    requested = RatedLeagues(run.requested_leagues)
+    board = materialize(valuation.boards().join(requested.rows, "league_id", "left_semi"))
     builders = {
         "stream_draft_state": DraftState,
         "stream_pick_trends": PickTrends,
@@ -145,3 +146,49 @@ def test_a_late_exit_takes_back_the_picks_after_it(open_job, expected, tmp_path)
         deliver(tmp_path, "session_commands", arrow_table("session_commands", commands))
         sizes.append(open_job("stream_session_state", tmp_path).catch_up().count())
     assert sizes == [2, 1]
+
+
+def test_a_pick_reads_only_the_bucket_of_its_league(open_job, tmp_path):
+    job = open_job("stream_live_board", tmp_path)
+    schema = "league_id STRING, gsis_id STRING, drafted BOOLEAN, last_seq BIGINT"
+
+    def leader() -> str:
+        return job.result().where("league_id = 'hot' AND list_rank = 1").first().gsis_id
+
+    job.apply(frame(job.spark, schema, [(name, "x", True, 1) for name in ["hot", *"abcdefghijk"]]))
+    opening, files = leader(), list(tmp_path.glob("out/draft_state/*/*/*.parquet"))
+    others = [path for path in files if "hot" not in pq.read_table(path)["league_id"].to_pylist()]
+    for path in others:
+        path.write_text("damaged on purpose, so that reading this bucket would fail")
+    job.apply(frame(job.spark, schema, [("hot", opening, True, 2)]))
+    assert others and leader() != opening
+
+
+def test_a_line_revalues_only_its_season_and_position(open_job, expected, tmp_path):
+    job, folders = open_job("stream_player_vor", tmp_path), []
+    history = Feeds(job.spark, expected.data_dir)["weekly_stats"]
+    for lines in (history, frame(job.spark, "weekly_stats", [line("p01", "RB", season=2023)])):
+        job.apply(scoring.sum_lines(lines, scoring.SEASON_SPAN))
+        folders.append(set(job.table.live_folders()))
+    (rewritten,) = folders[1] - folders[0]
+    assert rewritten.endswith("/season=2023/position=RB") and len(folders[1]) == len(folders[0])
+
+
+def test_a_restart_with_other_leagues_and_statistics_publishes_them(spark, tmp_path):
+    for size, yards in ((1, {"a": 9, "b": 5, "c": 1}), (2, {"a": 9, "b": 1, "c": 7})):
+        write_feeds(
+            tmp_path,
+            weekly_stats=[line(name, rushing_yards=n) for name, n in yards.items()] * 2,
+            player_ids=[{"gsis_id": name} for name in yards],
+            players=[(name, name, 2020, 2025) for name in yards],
+            leagues=[league(name, size, ["RB"], {"rush_yd": 1}) for name in ("both", f"of {size}")],
+            draft_events=[("both", 1, "a", "draft", 0)],
+        )
+        boards = plans.stream_live_board(spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert values(boards, "league_id", "list_rank", "gsis_id", "vor") == [
+        ("both", 1, "c", 6),
+        ("both", 2, "b", 0),
+        ("of 2", 1, "a", 8),
+        ("of 2", 2, "c", 6),
+        ("of 2", 3, "b", 0),
+    ]

@@ -4,6 +4,7 @@ import pytest
 
 from rosterlab import Settings
 from rosterlab.operators import features, training
+from rosterlab.operators.joins import Dimension
 from rosterlab.plans.run import Run
 from tests.tables import frame, line, values, write_feeds
 
@@ -43,12 +44,33 @@ def test_a_season_without_any_pfr_id_is_an_error(spark):
         check(spark, [(2024, "a", "x", 0.5), (2025, "a", None, None)])
 
 
-def test_a_season_without_snaps_or_players_is_a_warning(spark, caplog):
-    check(spark, [(2025, "a", "x", None)])
-    assert "season 2024 has no players" in caplog.text
+def test_a_season_without_players_is_an_error(spark):
+    with pytest.raises(features.CrosswalkError, match="season 2024 has no players"):
+        check(spark, [(2025, "a", "x", 0.5)])
+
+
+def test_a_season_without_snaps_is_a_warning(spark, caplog):
+    check(spark, [(2024, "a", "x", 0.5), (2025, "a", "x", None)])
     assert "no player of season 2025 has a snap share" in caplog.text
 
 
+def test_a_snap_share_does_not_depend_on_partitioning(spark):
+    snaps = frame(spark, "snap_counts", [("a", 2025, 1, "REG", n / 997) for n in range(997)])
+    shares = {
+        features.shares_from(features.add_up(terms, features.SNAP_KEY)).first().offensive_snap_share
+        for terms in (features.snap_terms(snaps.repartition(n)) for n in (1, 3, 7))
+    }
+    assert len(shares) == 1 and shares.pop() == pytest.approx(498 / 997, abs=1e-12)
+
+
+def test_persistence_is_the_regression_of_next_value_on_this_one(spark):
+    pairs = [("RB", 0, 1), ("RB", 2, 0), ("RB", 4, 5), ("TE", 3, 1), ("TE", 3, 7)]
+    transitions = frame(spark, "position STRING, vor_n DOUBLE, vor_n1 DOUBLE", pairs)
+    found = values(training.persistence(transitions.selectExpr("*", "'L' AS league_id")))
+    assert found[0][1:] == ("RB", 3, pytest.approx(2 / 7**0.5), pytest.approx(1), 4 / 3)
+    assert found[1][1:] == ("TE", 2, None, None, 3)
+
+
 def test_only_consecutive_full_seasons_at_one_position_are_labelled(spark):
     careers = {
         "gains three": [(2022, "WR", 1.4, 6), (2023, "WR", 4.4, 6)],
@@ -69,7 +91,7 @@ def test_only_consecutive_full_seasons_at_one_position_are_labelled(spark):
         f"league_id STRING, {pool}, replacement_ppg DOUBLE",
         [("L", 0, season, at, 0.0) for season in range(2021, 2026) for at in ("WR", "TE")],
     )
-    labelled = training.label(training.season_pairs(pools, 6), levels, Settings())
+    labelled = training.label(training.season_pairs(pools, 6), Dimension(levels), Settings())
     assert values(labelled, "gsis_id", "boom", "is_test") == [
         ("booms", 1, True),
         ("gains three", 0, False),

@@ -6,6 +6,7 @@ import pytest
 
 from rosterlab import Settings, plans
 from rosterlab.operators.boards import CLIFF_COLUMNS, BoardQuery, find_cliffs
+from rosterlab.operators.ranking import numbered
 from rosterlab.plans.run import Run
 from tests.tables import frame, league, line, values, write_feeds
 
@@ -113,7 +114,7 @@ def test_the_season_is_a_setting_and_short_positions_are_logged(spark, folder, c
     with caplog.at_level(logging.WARNING, "rosterlab"):
         earlier = plans.player_vor(spark, folder, Settings(season=2024))
     assert values(earlier, "gsis_id", "vor") == [("A", 30), ("B", 15), ("C", 0), ("D", -3)]
-    assert "positions with too few players (3)" in caplog.text
+    assert "short_positions (3), stored in" in caplog.text
 
 
 def test_games_of_one_season_a_list_or_all(spark, folder):
@@ -142,3 +143,24 @@ def test_each_non_starter_takes_the_narrowest_free_flex_slot(spark, tmp_path):
         ("rec", "TE", 1, 3),
         ("rec", "WR", 1, 8),
     ]
+
+
+def test_only_the_pool_of_a_very_deep_league_is_ranked_in_full(cramped, tmp_path, monkeypatch):
+    names, ranked = [f"{at}{n}" for at in ("RB", "WR") for n in range(30)], []
+    folder = write_feeds(
+        tmp_path,
+        weekly_stats=[line(name, name[:2], rushing_yards=int(name[2:])) for name in names] * 2,
+        player_ids=[{"gsis_id": name} for name in names],
+        players=[(name, name, 2020, 2025) for name in names],
+        leagues=[
+            league("deep", 25, ["RB"], {"rush_yd": 1}),
+            league("usual", 2, ["RB"], {"rush_yd": 2}),
+        ],
+    )
+    monkeypatch.setattr(
+        "rosterlab.operators.valuation.numbered",
+        lambda rows, *rest: ranked.append(rows.count()) or numbered(rows, *rest),
+    )
+    levels = plans.replacement_levels(cramped, folder).where("position = 'RB'")
+    assert values(levels, "league_id", "replacement_ppg") == [("deep", 4), ("usual", 54)]
+    assert ranked == [30]
