@@ -16,7 +16,7 @@ from rosterlab.llm.arrays import ODD, mix, run_starts, utf8
 # `key` is the hash of the anchor, which starts `anchor_offset` bytes after the segment, and
 # `digest` is the hash of all the segment's bytes.
 SEGMENT_SCHEMA = (
-    "key BIGINT, digest BIGINT, doc BIGINT, version INT, start INT, "
+    "key BIGINT, digest BIGINT, doc BIGINT, version BIGINT, start INT, "
     "n_windows TINYINT, anchor_offset TINYINT"
 )
 

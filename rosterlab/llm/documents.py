@@ -14,7 +14,7 @@ def key_columns(table: str = "") -> list[Column]:
     prefix = table and f"{table}."
     return [
         F.expr(f"coalesce(CAST({prefix}doc_id AS BIGINT), {2**63 - 1})").alias("doc"),
-        F.hash(f"{prefix}text").alias("version"),
+        F.xxhash64(f"{prefix}text").alias("version"),
     ]
 
 

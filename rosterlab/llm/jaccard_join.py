@@ -338,7 +338,7 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = keyed_texts(docs)
     expected = text_bytes(texts) // _BYTES_PER_WORD * (110 - similarity.percent) // 100
-    found = repeated_records(texts, first_shingles, "doc BIGINT, version INT, key BIGINT", expected)
+    found = repeated_records(texts, first_shingles, "doc LONG, version LONG, key LONG", expected)
     return (
         with_findings(docs, found.groupBy(*KEY).count())
         .select(*key_columns("docs"), "docs.doc_id", shingle("docs.text", "found.count").alias("set"))

@@ -1,6 +1,7 @@
 """What a session needs before this package's Python code runs in its tasks."""
 
 import io
+import threading
 import zipfile
 from importlib.resources import files
 from pathlib import Path
@@ -8,10 +9,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from rosterlab.session import prepare
-from rosterlab.sources.files import Folder
+from rosterlab.sources.files import OwnFolder
 from rosterlab.sources.scratch import shared_folder
 
 _ARCHIVE = "rosterlab-tasks.zip"
+_SENDING = threading.Lock()
 
 # Spark's batch sizes suit rows of some hundred bytes, and a document can have megabytes.
 _TEXT_SETTINGS = {
@@ -26,13 +28,18 @@ def prepare_tasks(spark: SparkSession) -> SparkSession:
     prepare(spark, _TEXT_SETTINGS)
     package = files("rosterlab")
     # A package that is not a plain folder came as an archive, which Spark has already sent.
-    is_sent = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
-    if isinstance(package, Path) and not is_sent:
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        folder = Folder(spark, shared_folder(spark))
-        folder.create_file(_ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(folder / _ARCHIVE)
+    if isinstance(package, Path):
+        with _SENDING:
+            if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+                folder = OwnFolder(spark, shared_folder(spark), "code")
+                folder.create_file(_ARCHIVE, _zipped(package))
+                spark.sparkContext.addPyFile(folder / _ARCHIVE)
     return spark
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()
