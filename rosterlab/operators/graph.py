@@ -2,14 +2,14 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlab.operators.joins import row_bytes
 from rosterlab.operators.skew import spread_join
-from rosterlab.session import max_broadcast_bytes, side_by_side
+from rosterlab.session import max_broadcast_bytes, max_task_rows, side_by_side
 from rosterlab.sources.buckets import BucketedRows
-from rosterlab.sources.scratch import materialize, materialize_as_table
+from rosterlab.sources.scratch import Workspace, materialize
 
 
 def hops_between_groups(
@@ -73,39 +73,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor per step, and the number of edges never grows.
     """
     one, other = edges.columns
-    links = materialize_as_table(
+    work = Workspace(edges.sparkSession)
+    links = work.store(
         edges.where(f"{one} != {other}")
         .selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
         .distinct()
     )
-    while not _are_stars(links):
-        links = materialize_as_table(_small_star(_large_star(links)))
+    while (shape := _shape(links)).is_tangled:
+        has_hub = shape.degree > max_task_rows(edges.sparkSession)
+        previous, links = links, work.store(_small_star(_large_star(links, has_hub), has_hub))
+        work.release(previous)
     return links
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(root) AS least_root"))
+def _with_least_root(links: DataFrame, of: str, has_hub: bool) -> DataFrame:
+    """Add the `least_root` of each link's end `of`. A hub's links are dealt over many tasks."""
+    least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least_root"))
+    if has_hub:
+        return spread_join(links, least, [of], links.columns, "left")
+    return links.join(least, of, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, has_hub: bool) -> DataFrame:
     """Point every link past its root, to that root's own least neighbour."""
-    onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr(
-        "node", "coalesce(least_root, root) AS root"
-    )
+    onward = _with_least_root(links, "root", has_hub)
+    return onward.selectExpr("node", "coalesce(least_root, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hub: bool) -> DataFrame:
     """Tie each node and all its roots to the least of those roots."""
     return (
-        links.join(_least_roots(links), "node")
+        _with_least_root(links, "node", has_hub)
         .selectExpr("IF(root = least_root, node, root) AS node", "least_root AS root")
         .distinct()
     )
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
+def _shape(links: DataFrame) -> Row:
+    """The greatest `degree`, and whether any node that has a root has a further link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    tangled = F.expr("any(has_root) AND count(*) > 1 AS tangled")
-    return ends.groupBy("id").agg(tangled).where("tangled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("any(has_root) AS has_root"), F.expr("count(*) AS n"))
+    return nodes.selectExpr("max(n) AS degree", "any(has_root AND n > 1) AS is_tangled").first()

@@ -1,11 +1,13 @@
 """The operators that split hot groups, against plain Python."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from rosterlab.operators import graph, ranking
 from rosterlab.operators.joins import Dimension, lookup
+from rosterlab.operators.skew import spread_join
 from rosterlab.operators.timeline import first_free_places
 from rosterlab.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.tables import frame, values
@@ -68,6 +70,16 @@ def test_a_hot_key_is_joined_in_many_tasks(not_adaptive):
     assert max(n for _, n in per_task) < 4000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one_and_shares_out_a_hot_key(not_adaptive, how):
+    facts = not_adaptive.range(6000).selectExpr("IF(id < 2000, nullif(id, 7), id % 2) AS k", "id")
+    rows = not_adaptive.range(1, 3000, 2).selectExpr("id AS k", "explode(array(1, 2)) AS v")
+    joined = spread_join(facts, rows, ["k"], ["id"], how)
+    found = values(joined, "*", "spark_partition_id()")
+    assert [row[:-1] for row in found] == values(facts.join(rows, "k", how))
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
+
+
 def test_a_table_joins_to_its_own_summary(not_adaptive):
     facts = not_adaptive.range(6).selectExpr("id % 2 AS k", "id")
     joined = lookup(facts, facts.groupBy("k").count(), ["k"], "left")
@@ -111,6 +123,11 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert values(graph.connected_components(frame(spark, "a INT, b INT", edges))) == sorted(wanted)
 
 
+def test_components_around_a_hub_that_fits_no_task(cramped):
+    edges = frame(cramped, "a INT, b INT", [(99, node) for node in range(60)])
+    assert values(graph.connected_components(edges)) == [(node, 0) for node in [*range(1, 60), 99]]
+
+
 def test_hops_take_the_shortest_way_around_a_ring(any_spark):
     ring = [(n, member % 7) for n in range(7) for member in (n, n + 1)] + [(0, 100), (50, 50)]
     found = graph.hops_between_groups(

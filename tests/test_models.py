@@ -117,7 +117,7 @@ def test_drift_is_measured_in_training_deviations(spark):
         return spark.createDataFrame(pd.DataFrame({**given, "yox": experience}))
 
     models = boom.BoomModels(rows([0.0, 4.0], boom=[0, 1], is_test=False))
-    drift = evaluation.feature_drift(models, rows([2.0, 10.0, None]))
+    drift = evaluation.feature_drift(models, rows([2.0, 10.0, np.nan]).replace(np.nan, None))
     shown = ["feature", "n_live", "mean_shift", "spread_ratio", "outlier_share"]
     assert values(drift.where("feature IN ('yox', 'efficiency')"), *shown) == [
         ("efficiency", 2, 0, 0, 0),

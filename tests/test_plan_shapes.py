@@ -47,8 +47,11 @@ def test_no_step_is_a_nested_loop_or_a_single_task(spark, data_dir, plan_of, mon
     monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
     steps.append(plan_of(getattr(plans, job)(spark, data_dir)))
     assert len(steps) > 1
-    for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python"):
+    for node in ("CartesianProduct", "NestedLoopJoin", "Python"):
         assert not any(node in plan for plan in steps), node
+    # Nothing goes to a single task but one partial sum from each of the others.
+    for sent in re.findall(r"Input (.*)\nArguments: SinglePartition", "".join(steps)):
+        assert re.fullmatch(r"\[1\]: \[sum#\d+L\]", sent)
     # Only a pool's first few players are gathered into a list, after the pool has been cut to them.
     gathered = [listed for plan in steps for listed in re.findall(r"collect_list\(\w*.\w*", plan)]
     assert set(gathered) == {"collect_list(struct(place"}
