@@ -123,7 +123,8 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         if tag in _BLOCKS and not is_unread:
-            element = _Element(tag, element, _marked_zone(tag, given, bool(self._depths["article"])))
+            zone = _marked_zone(tag, given, in_article=bool(self._depths["article"]))
+            element = _Element(tag, element, zone)
             self.elements.append(element)
         self._depths[tag].append(len(self._open))
         is_link = is_link or tag == "a" and "href" in given

@@ -5,7 +5,7 @@ three styles of markup: semantic tags, named `div`s, and `div`s that say nothing
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
 
@@ -90,7 +90,8 @@ class _Page:
         return self._part("aside", "sidebar", f"<p>{self._words(5, 50)}</p>{self._link_list(5)}")
 
     def _form(self) -> str:
-        return f"<form><p>{self._words(3, 25)}</p><input><button>{self._words(1, 2)}</button></form>"
+        prompt, button = self._words(3, 25), self._words(1, 2)
+        return f"<form><p>{prompt}</p><input><button>{button}</button></form>"
 
     def _footer(self) -> str:
         return self._part("footer", "footer", f"{self._words(3, 30)} {self._some(self._link)}")
@@ -100,7 +101,7 @@ class _Page:
             return f"<{tag}>{content}</{tag}>"
         return f'<div class="{"" if self._style == _ANONYMOUS else name}">{content}</div>'
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance.random() < 0.6)
 
     def _link_list(self, most_words: int) -> str:
@@ -115,4 +116,5 @@ class _Page:
         return self.main_blocks[-1]
 
     def _words(self, least: int, most: int) -> str:
-        return f"w{self._chance.getrandbits(40)}" + " word" * (self._chance.randint(least, most) - 1)
+        unique = f"w{self._chance.getrandbits(40)}"
+        return unique + " word" * (self._chance.randint(least, most) - 1)

@@ -64,13 +64,13 @@ def train_classifier(
 ) -> Tree:
     """A tree for `label_blocks`' table, fitted on at most `max_blocks` rows drawn at random."""
     sample = blocks.orderBy(F.rand(seed=0)).limit(max_blocks).toArrow()
-    features = sample.drop_columns("is_main")
+    features, labels = sample.drop_columns("is_main"), sample["is_main"].to_numpy()
     values = np.column_stack([column.to_numpy() for column in features.columns])
-    return grow_tree(features.column_names, values, sample["is_main"].to_numpy(), max_depth, min_leaf)
+    return grow_tree(features.column_names, values, labels, max_depth, min_leaf)
 
 
 def _features(blocks: Column, place: Column) -> dict[str, Column]:
-    """The measures of the block at `place`, and two of each neighbour's, which are 0 off the page."""
+    """The measures of the block at `place`, and two of each neighbour's; 0 if it has none."""
     own = {field.name: blocks[place][field.name] for field in BLOCK if field.name != "text"}
     around = {
         f"{side}_{name}": F.coalesce(F.get(blocks, place + step)[name], F.lit(0))

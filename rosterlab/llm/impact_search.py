@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlab.llm.arrays import flat_lists
 from rosterlab.llm.runtime import prepare_tasks
@@ -99,7 +100,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_size: int = 8192)
         side.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
         for side in (shards, blocks)
     )
-    hits = shards.cogroup(blocks).applyInArrow(search_tile, "query_id LONG, vec_id LONG, score LONG")
+    hits = shards.cogroup(blocks).applyInArrow(search_tile, from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
@@ -191,7 +192,8 @@ class _Shard:
     def _exact(self, queries: np.ndarray, askers: np.ndarray, slots: np.ndarray) -> np.ndarray:
         n_parts = 1 + len(slots) * queries.shape[1] // _VALUES_AT_ONCE
         parts = zip(np.array_split(askers, n_parts), np.array_split(slots, n_parts))
-        return np.concatenate([np.einsum("ij,ij->i", queries[a], self._vectors[s]) for a, s in parts])
+        products = [np.einsum("ij,ij->i", queries[a], self._vectors[s]) for a, s in parts]
+        return np.concatenate(products)
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:

@@ -119,15 +119,15 @@ def _groups(docs: DataFrame, similarity: Similarity, n_fragments: int) -> DataFr
     """Every row's key and set size, with the `first` row of its connected component."""
     with Workspace(prepare_tasks(docs.sparkSession)) as work:
         index = _FragmentIndex(docs, similarity, n_fragments, work)
-        known = connected_components(index.links(_star_pairs(index.postings, work)).select("a", "b"))
+        stars = index.links(_star_pairs(index.postings, work))
+        known = connected_components(stars.select("a", "b"))
         others = index.links(_open_pairs(_with_component(index.postings, known), work))
         if not others.isEmpty():
             known = connected_components(known.union(others.select("a", "b")))
 
         sets = work.store(_with_component(index.sets.drop("shingles"), known))
-        firsts = work.store(
-            sets.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
-        )
+        summary = F.min("first").alias("first"), F.count("*").alias("count")
+        firsts = work.store(sets.groupBy("component").agg(*summary))
         named = spread_join(
             sets.select("digest", "component"), firsts, ["component"], ["digest"], counts=firsts
         )
@@ -170,8 +170,8 @@ class _FragmentIndex:
             )
             for side in "ab"
         )
-        with_b = spread_join(pairs, b, ["b"], ["a"])
-        with_both = spread_join(with_b, a, ["a", "fragment"], ["b"], counts=pairs.groupBy("a").count())
+        with_b, pairs_per_a = spread_join(pairs, b, ["b"], ["a"]), pairs.groupBy("a").count()
+        with_both = spread_join(with_b, a, ["a", "fragment"], ["b"], counts=pairs_per_a)
         return self._work.store(
             with_both.groupBy("a", "b", F.expr("a_size + b_size AS total"))
             .agg(F.expr("sum(size(array_intersect(a_grams, b_grams))) AS overlap"))
@@ -341,7 +341,7 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     found = repeated_records(texts, first_shingles, "doc LONG, version LONG, key LONG", expected)
     return (
         with_findings(docs, found.groupBy(*KEY).count())
-        .select(*key_columns("docs"), "docs.doc_id", shingle("docs.text", "found.count").alias("set"))
+        .select(*key_columns("docs"), "doc_id", shingle("text", "found.count").alias("set"))
         .select(*KEY, "doc_id", "set.*", F.monotonically_increasing_id().alias("row_id"))
     )
 

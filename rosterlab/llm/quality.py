@@ -73,7 +73,7 @@ _LEAST_ERROR = 0.005
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and each rule's accuracy on the good and the bad ones it votes on."""
+    """The share of good texts, and each rule's accuracy on the good and bad ones it votes on."""
 
     rules: Sequence[Rule]
     good_share: float
@@ -110,7 +110,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Fit on all rows of `signals`. Spark counts each pattern of votes, and those counts suffice."""
+    """Fit on all rows of `signals`. Spark counts each pattern of votes, which is all EM needs."""
     if len(rules) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules keep the table of vote patterns small")
     patterns = signals.groupBy(*(rule.vote.alias(rule.name) for rule in rules)).count().toArrow()

@@ -108,4 +108,4 @@ def bpe_round_trip(
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars")

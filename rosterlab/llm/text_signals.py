@@ -106,7 +106,8 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     split = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     has_word = pc.binary_length(pc.ascii_trim_whitespace(split.flatten())).to_numpy() > 0
     owners = pc.list_parent_indices(split).to_numpy()[has_word]
-    in_text = np.sort(owners << 32 | split.flatten().dictionary_encode().indices.to_numpy()[has_word])
+    line_ids = split.flatten().dictionary_encode().indices.to_numpy()[has_word]
+    in_text = np.sort(owners << 32 | line_ids)
     return {
         "n_lines": np.bincount(owners, minlength=len(texts)),
         "n_dup_lines": np.bincount(owners[~run_starts(in_text)], minlength=len(texts)),

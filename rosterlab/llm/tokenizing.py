@@ -20,7 +20,7 @@ _CACHE_BYTES = 40 << 20
 _PARTS_PER_CALL = 256
 
 # Made-up text with the kinds of word border on which tokenizers differ.
-_PROBE = "It's  a\ttest,\n\n 12 345 é  x ́y ΟΔΟΣ 'll .\r\n... 漢字 end "
+_PROBE = "It's  a\ttest,\n\n 12 345 é\u00a0 x \u0301y ΟΔΟΣ 'll .\r\n... 漢字 end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f ",
     "one",
-    "Ünï çödé 漢字 🙂🙂 ΟΔΟΣ é İ",
-    "nul\x00inside and\xa0no-break em \x85 next\x1cline",
+    "Ünï çödé 漢字 🙂🙂 ΟΔΟΣ e\u0301 İ",
+    "nul\x00inside and\xa0no-break\u2003em \x85 next\x1cline",
     "it's  they'll\n\n\n  12,345.6 <|endoftext|>  <|endoftext|><|startoftext|> end ",
 ]
 

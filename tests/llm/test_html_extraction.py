@@ -28,13 +28,14 @@ PAGES = {
         <section id="comments"><article><p>{CHATTER}</p></article></section></main>
         <aside><p>{CHATTER}</p></aside><footer>&copy; Site</footer>""": TOLD,
     f"""<body class="has-sidebar"><div class="cookieBanner"><p>We use cookies, {TWO}</p></div>
-        <div class="layout-with-sidebar"><div class="post">{STORY}<div class="ad-slot">Buy</div></div>
-        <div id="sidebar">{MENU}</div></div>""": TOLD,
-    f"<div>{MENU}</div><div>{STORY}</div><div><p>{TWO}?</p></div><div>Imprint and terms</div>": TOLD,
+        <div class="layout-with-sidebar"><div class="post">{STORY}
+        <div class="ad-slot">Buy</div></div><div id="sidebar">{MENU}</div></div>""": TOLD,
+    f"""<div>{MENU}</div><div>{STORY}</div>
+        <div><p>{TWO}?</p></div><div>Imprint and terms</div>""": TOLD,
     f"<form><table><tr><td>{MENU}<td>{STORY}</table></form>": TOLD,
     f"""<article><header><h1>Head</h1></header><p>{ONE}<ul><li>first<li>second</ul>
-        <form><label>Your mail</label><input></form><p hidden>unseen</p>
-        <blockquote><p>{TWO}</blockquote></article>""": f"Head\n\n{ONE}\n\nfirst\n\nsecond\n\n{TWO}",
+        <form><label>Your mail</label><input></form><p hidden>unseen</p><blockquote>
+        <p>{TWO}</blockquote></article>""": f"Head\n\n{ONE}\n\nfirst\n\nsecond\n\n{TWO}",
     """<title>T</title><style>p{}</style><script>x = "</p><p>no";</script><!-- <p>no</p> -->
         <article><P>a &amp;amp; &lt;b&gt;\n\t caf&eacute; &#233;&#xE9; un<b>bro</b>ken<br>next
         <p><i>open<p>1 < 2</i></div>""": "a &amp; <b> café éé unbroken next\n\nopen\n\n1 < 2",

@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ def by_brute_force(rows, k):
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in rows}
     hits = []
     for query_id, query in vectors.items():
-        scores = ((-sum(map(int.__mul__, query, v)), i) for i, v in vectors.items() if i != query_id)
+        scores = ((-sum(map(mul, query, v)), i) for i, v in vectors.items() if i != query_id)
         best = enumerate(sorted(scores)[:k], 1)
         hits += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in best]
     return sorted(hits)
@@ -73,4 +74,5 @@ def test_the_proof_leaves_few_vectors_to_rescore(spark, monkeypatch):
 
 
 def test_the_sample_embeddings(spark, data_dir):
-    assert_equals_sql(queries.nearest_vectors(spark, data_dir), definitions.NEAREST_VECTORS, data_dir)
+    result = queries.nearest_vectors(spark, data_dir)
+    assert_equals_sql(result, definitions.NEAREST_VECTORS, data_dir)

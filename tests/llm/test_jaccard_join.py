@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -84,7 +85,8 @@ def test_pairs_lose_no_link_between_different_sets(spark):
 
 def test_a_large_group_of_near_copies_costs_a_few_pairs_each(spark, monkeypatch):
     original, compared = prose(7, 300), []
-    rows = numbered([edited(original, seed, 1 + seed % 3) for seed in range(1500)] + [original] * 500)
+    near_copies = [edited(original, seed, 1 + seed % 3) for seed in range(1500)]
+    rows = numbered(near_copies + [original] * 500)
     links = jaccard_join._FragmentIndex.links
 
     def counted(index, pairs):
@@ -105,7 +107,7 @@ def test_one_row_of_each_group_stays(spark):
 
     result = rows_of(keep_one_per_group(documents(spark, gone + kept)))
 
-    assert sorted(((row["doc_id"], row["text"]) for row in result), key=str) == sorted(kept, key=str)
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(kept)
     assert keeps_extra_columns(result)
 
 

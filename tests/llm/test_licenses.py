@@ -76,8 +76,9 @@ def test_tags_and_notices(spark):
 
 
 def test_base_phrases_in_odd_rows(spark):
-    texts = [*ODD_TEXTS, "cc cc by by CC_BY\ncc-by", "écc by cc by2 cc\xa0by", "ALL\x7frights…reserved"]
-    rows = numbered([*texts, f"cc by {prose(0, 100_000)} all, rights; reserved"])
+    texts = [*ODD_TEXTS, "cc cc by by CC_BY\ncc-by", "écc by cc by2 cc\xa0by"]
+    texts += ["ALL\x7frights…reserved", f"cc by {prose(0, 100_000)} all, rights; reserved"]
+    rows = numbered(texts)
     rows += [rows[-2], (None, "General Public License")]
 
     result = rows_of(scan_licenses(documents(spark, rows)))

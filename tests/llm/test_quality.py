@@ -60,7 +60,8 @@ def test_accuracies_are_recovered_without_labels():
     model = expectation_maximisation(RULES[:5], *np.unique(votes, axis=0, return_counts=True))
 
     assert abs(model.good_share - 0.7) < 0.02
-    assert np.allclose([model.accuracy_on_good, model.accuracy_on_bad], [on_good, on_bad], atol=0.02)
+    assert np.allclose(model.accuracy_on_good, on_good, atol=0.02)
+    assert np.allclose(model.accuracy_on_bad, on_bad, atol=0.02)
 
 
 def test_junk_goes_and_one_objection_does_not_condemn(spark):

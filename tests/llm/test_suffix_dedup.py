@@ -44,10 +44,11 @@ def test_every_kind_of_repeat_is_cut_to_the_byte(spark):
     passage, article = prose(1, 60), prose(2, 400)
     texts = [*ODD_TEXTS, article, article, *(edited(article, seed, 12) for seed in range(8))]
     # Shared runs of every length around the threshold, each in its own surroundings.
-    texts += [f"<{n}{prose(n, 40)[:n]}{side}>{prose(side, 9)}" for n in range(90, 125) for side in (1, 2)]
-    texts += [f"{prose(seed, 8)} {passage[seed % 50 :]} {prose(-seed, 8)}" for seed in range(300, 700)]
-    texts += ["a" * 99, "a" * 100, "a" * 5000, "ab" * 80, "xyz é" * 300, passage[:70], passage[70:140]]
-    texts += [prose(3, 150_000) + article[:700] + prose(3, 300)]
+    for n in range(90, 125):
+        texts += [f"<{n}{prose(n, 40)[:n]}{side}>{prose(side, 9)}" for side in (1, 2)]
+    texts += [f"{prose(n, 8)} {passage[n % 50 :]} {prose(-n, 8)}" for n in range(300, 700)]
+    texts += ["a" * 99, "a" * 100, "a" * 5000, "ab" * 80, "xyz é" * 300]
+    texts += [passage[:70], passage[70:140], prose(3, 150_000) + article[:700] + prose(3, 300)]
     rows = numbered(texts)
 
     result = rows_of(cut_repeats(documents(spark, rows)))
@@ -91,6 +92,7 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    cuts = by_brute_force(zip(table["doc_id"], table["text"]), 100)
     expected = {
         doc_id: (
             len(kept) + sum(end - start for start, end in spans),
@@ -98,7 +100,7 @@ def test_the_sample_corpus(spark, data_dir):
             len(spans),
             hashlib.sha256(kept).hexdigest(),
         )
-        for doc_id, (spans, kept) in by_brute_force(zip(table["doc_id"], table["text"]), 100).items()
+        for doc_id, (spans, kept) in cuts.items()
     }
     result = queries.repeated_passages(spark, data_dir).collect()
     assert {row[0]: row[1:] for row in result} == expected

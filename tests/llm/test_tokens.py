@@ -25,7 +25,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, rows_of
 BYTES, WORDS = tokenizer_file(queries.BYTE_TOKENIZER), tokenizer_file(queries.WORD_TOKENIZER)
 LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 
-FRAGMENTS = [*" \n\t\r\xa0\x85 　'.1aéèΣ́漢", "'s", "ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u3000'.1aéèΣ\u0301漢", "'s", "ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -87,7 +87,8 @@ def test_packed_sequences_hold_every_document_cut_only_where_needed(spark):
         for start in range(0, len(ids), 64)
     )
 
-    packed = pack_pieces(cut_pieces(documents(spark, rows), WORDS, 64, end_id=1), 64, group_size=100)
+    cut = cut_pieces(documents(spark, rows), WORDS, 64, end_id=1)
+    packed = pack_pieces(cut, 64, group_size=100)
 
     pieces = rows_of(packed)
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(packed))}
@@ -175,5 +176,6 @@ def test_token_files_of_the_sample_corpus(spark, data_dir):
     ids = sample_ids(data_dir, BYTES, end_id=2)
     starts = [0, *accumulate(map(len, ids.values()))]
     assert sorted(map(tuple, queries.written_tokens(spark, data_dir).collect())) == [
-        (doc_id, start, len(each), checksum(each)) for (doc_id, each), start in zip(ids.items(), starts)
+        (doc_id, start, len(each), checksum(each))
+        for (doc_id, each), start in zip(ids.items(), starts)
     ]
