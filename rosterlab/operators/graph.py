@@ -52,10 +52,11 @@ def hops_between_groups(
         hint = F.broadcast if n_bytes <= max_broadcast_bytes(spark) else DataFrame.distinct
         members = by_group.matching(hint(layer.select(group))).select(member)
         # A neighbour of this layer is new, in this layer or in the one before it.
-        neighbours = by_member.matching(hint(members)).selectExpr(group, "n_bytes", "true AS is_new")
+        neighbours = by_member.matching(hint(members))
         known = reduce(DataFrame.union, layers[-2:]).selectExpr(group, "n_bytes", "false")
         found = (
-            neighbours.union(known)
+            neighbours.selectExpr(group, "n_bytes", "true AS is_new")
+            .union(known)
             .groupBy(group, "n_bytes")
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")

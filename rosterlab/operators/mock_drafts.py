@@ -92,7 +92,7 @@ def _draftable(valuation: Valuation, drafts: DataFrame) -> DataFrame:
         .join_to(within_reach, POOL)
         .where("n_sure <= n_slots")
         .selectExpr("*", "fantasy_ppg - replacement_ppg AS vor")
-        .where(f"NOT exists(roles, r -> map_contains_key(level_at, r.position) AND {other} < {own})")
+        .where(f"NOT exists(roles, r -> level_at[r.position] IS NOT NULL AND {other} < {own})")
         .selectExpr(
             *_DRAFT,
             "slot",
@@ -111,7 +111,7 @@ def _draftable(valuation: Valuation, drafts: DataFrame) -> DataFrame:
 
 
 def _play(players: DataFrame) -> DataFrame:
-    """The `outcomes` of each draft's seats. A row holds no more players than its draft has picks."""
+    """The `outcomes` of each draft's seats. A row has no more players than its draft picks."""
 
     def outcomes(listed: pa.Array, lineup: list[int], n_seats: int, first: int) -> Iterator[tuple]:
         slots, value_ranks = (listed.field(name).to_numpy() for name in ("slot", "value_rank"))
@@ -126,9 +126,9 @@ def _play(players: DataFrame) -> DataFrame:
     @F.arrow_udf(f"ARRAY<STRUCT<{_OUTCOME}>>")
     def play(lists: pa.Array, lineups: pa.Array, sizes: pa.Array, firsts: pa.Array) -> pa.Array:
         rows = zip(lists, lineups.to_pylist(), sizes.to_pylist(), firsts.to_pylist())
-        return pa.array([list(outcomes(listed.values, *rest)) for listed, *rest in rows], arrow_type)
+        return pa.array([list(outcomes(listed.values, *rest)) for listed, *rest in rows], kind)
 
-    arrow_type = to_arrow_type(play.returnType)
+    kind = to_arrow_type(play.returnType)
     entry = f"struct({', '.join(_BY_POINTS)}, slot, value_rank, next_ppg)"
     return (
         players.groupBy(*_DRAFT)

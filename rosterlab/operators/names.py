@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from rosterlab.functions.text import grams, search_text
 from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import first
-from rosterlab.operators.skew import spread_join
 from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize
 
@@ -33,11 +32,9 @@ def typed_names(commands: DataFrame) -> DataFrame:
 
 def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs of distinct `search_text` and distinct `name` in which the name holds the text."""
-    text_grams = _text_grams(texts)
-    wanted = text_grams.select("gram").distinct()
-    name_grams = materialize(_name_grams(names).join(wanted, "gram", "left_semi"))
-    counted = text_grams.join(name_grams.groupBy("gram").count(), "gram", "left")
-    rarest = materialize(first(counted, ["search_text"], ["count", "gram"]))
+    text_grams = Dimension(_text_grams(texts))
+    name_grams = materialize(text_grams.join_to(_name_grams(names), ["gram"], "left_semi"))
+    rarest = _rarest(text_grams, name_grams.groupBy("gram").count(), [])
     return _tested(name_grams, rarest, ["gram"]).select("search_text", "name")
 
 
@@ -100,7 +97,8 @@ class NameIndex:
             "lower(display_name) AS name",
             "xxhash64(gsis_id, position, display_name) AS entry",
         )
-        self.lists = Dimension(players.groupBy("league_id").agg(F.bit_xor("entry").alias("list_id")))
+        list_id = F.bit_xor("entry").alias("list_id")
+        self.lists = Dimension(players.groupBy("league_id").agg(list_id))
         stand_ins = self.lists.rows.groupBy("list_id").agg(F.min("league_id").alias("league_id"))
         listed = Dimension(stand_ins, self.lists.is_small).join_to(players, ["league_id"])
         self._entries = materialize(listed.drop("league_id"))
@@ -109,34 +107,28 @@ class NameIndex:
             postings = BucketedRows(_name_grams(self._entries.drop("player")), _GRAM)
             self._stored = postings, BucketedRows(_tally(postings.rows, _GRAM), _GRAM)
 
-    def resolve(self, searches: DataFrame) -> DataFrame:
-        """The `status` of each search in a league with a board, and the player if it is resolved."""
-        key = ["list_id", "search_text"]
-        searches = materialize(self.lists.join_to(searches, ["league_id"]))
-        text_grams = _text_grams(searches.select(key).distinct())
-        postings, counts = self._look_up(Dimension(text_grams.select(_GRAM).distinct()).hinted)
-        rarest = materialize(first(text_grams.join(counts, _GRAM, "left"), key, ["count", "gram"]))
-
-        longer = rarest.where("gram != search_text AND count > 0").drop("entry")
-        tested = _tally(_tested(postings, longer, _GRAM), key)
-        matches = tested.unionByName(rarest.where("gram = search_text").drop("gram"))
-        status = "CASE WHEN count = 1 THEN 'resolved' WHEN count > 1 THEN 'ambiguous' END"
-        return (
-            searches.join(matches, key, "left")
-            .join(self._entries, ["list_id", "entry"], "left")
-            .selectExpr(
-                *SEARCH_KEY,
-                f"coalesce({status}, 'no_match') AS status",
-                "IF(count = 1, player.gsis_id, NULL) AS gsis_id",
-                "IF(count = 1, player.position, NULL) AS position",
-            )
-        )
+    def matches(self, texts: DataFrame) -> Dimension:
+        """Those distinct `list_id`, `search_text` that match anyone, with `n_matches`.
+
+        `gsis_id` and `position` are those of the player if there is just one.
+        """
+        key, text_grams = ["list_id", "search_text"], Dimension(_text_grams(texts))
+        postings, counts = self._look_up(text_grams.hinted.select(_GRAM))
+        rarest = _rarest(text_grams, counts, ["list_id"])
+
+        longer = Dimension(rarest.rows.where("gram != search_text").drop("entry"), rarest.is_small)
+        whole = rarest.rows.where("gram = search_text").drop("gram")
+        tallies = _tally(_tested(postings, longer, _GRAM), key).unionByName(whole)
+        named = Dimension(tallies, rarest.is_small).join_to(self._entries, ["list_id", "entry"])
+        only = [f"IF(count = 1, player.{name}, NULL) AS {name}" for name in ("gsis_id", "position")]
+        return Dimension(named.selectExpr(*key, "count AS n_matches", *only), rarest.is_small)
 
     def _look_up(self, wanted: DataFrame) -> Sequence[DataFrame]:
         """The entries that hold each wanted gram, and their `_tally`."""
         if self._stored:
             return [table.matching(wanted) for table in self._stored]
-        postings = _name_grams(self._entries.drop("player")).join(wanted, _GRAM, "left_semi")
+        all_postings = _name_grams(self._entries.drop("player"))
+        postings = materialize(all_postings.join(wanted, _GRAM, "left_semi"))
         return postings, _tally(postings, _GRAM)
 
 
@@ -161,12 +153,16 @@ def _tally(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.groupBy(*keys).agg(F.count("*").alias("count"), F.min("entry").alias("entry"))
 
 
-def _tested(name_grams: DataFrame, texts: DataFrame, on: list[str]) -> DataFrame:
-    """Pair stored texts with the `count` names that hold their gram, and keep true matches.
+def _rarest(text_grams: Dimension, counts: DataFrame, scope: list[str]) -> Dimension:
+    """Each text's gram of least `count`. A text none of whose grams is in any name gets no row."""
+    counted = text_grams.join_to(counts, [*scope, "gram"])
+    rarest = first(counted, [*scope, "search_text"], ["count", "gram"])
+    return Dimension(materialize(rarest), text_grams.is_small)
+
+
+def _tested(name_grams: DataFrame, texts: Dimension, on: list[str]) -> DataFrame:
+    """Pair texts with the names that hold their gram, and keep the true matches.
 
-    A gram is dealt over tasks by the number of pairs that it makes, which its bytes do not show.
+    Few texts are broadcast and many are salted, so a common gram never lands in one task.
     """
-    n_pairs = texts.groupBy(*on).agg(F.sum("count").alias("count"))
-    needed = name_grams.join(n_pairs, on, "left_semi")
-    pairs = spread_join(needed, texts.drop("count"), on, ["name"], counts=n_pairs)
-    return pairs.where("contains(name, search_text)")
+    return texts.join_to(name_grams, on).where("contains(name, search_text)")

@@ -22,7 +22,7 @@ from rosterlab.operators.boards import (
     with_position_rank,
 )
 from rosterlab.operators.joins import Dimension, lookup
-from rosterlab.operators.names import SEARCH_KEY, NameIndex
+from rosterlab.operators.names import NameIndex
 from rosterlab.operators.ranking import largest_group, numbered, running
 from rosterlab.operators.timeline import first_free_places
 from rosterlab.session import side_by_side
@@ -64,7 +64,8 @@ def typed_commands(commands: DataFrame) -> DataFrame:
 
 def check_commands(typed: DataFrame, index: NameIndex) -> DataFrame:
     """Judge each of `typed_commands` on its own: its `outcome`, and the player it names if any."""
-    searches = typed.where("search_text IS NOT NULL").select(*SEARCH_KEY).distinct()
+    on_lists = index.lists.join_to(typed, ["league_id"], "left")
+    searches = on_lists.select("list_id", "search_text").dropna().distinct()
     valid_list = f"""scope IN ({quoted(SCOPES)}) AND sort_by IN ({quoted(SORT_ORDERS)})
                      AND coalesce(top_n, 0) >= 0"""
     outcome = f"""
@@ -72,12 +73,11 @@ def check_commands(typed: DataFrame, index: NameIndex) -> DataFrame:
              WHEN (verb IN ({quoted(COMMANDS)})) IS NOT TRUE THEN 'unknown_command'
              WHEN verb = 'board' AND ({valid_list}) IS NOT TRUE THEN 'bad_arguments'
              WHEN verb IN ({quoted(NAME_COMMANDS)}) AND search_text IS NULL THEN 'bad_arguments'
-             WHEN status != 'resolved' THEN status
+             WHEN search_text IS NOT NULL AND n_matches IS NULL THEN 'no_match'
+             WHEN n_matches > 1 THEN 'ambiguous'
              ELSE 'ok' END AS outcome"""
-    with_players = lookup(typed, index.resolve(searches), SEARCH_KEY, "left")
-    return index.lists.join_to(with_players, ["league_id"], "left").selectExpr(
-        "* EXCEPT (search_text, status, list_id)", outcome
-    )
+    with_players = index.matches(searches).join_to(on_lists, searches.columns, "left")
+    return with_players.selectExpr("* EXCEPT (list_id, search_text, n_matches)", outcome)
 
 
 def final_picks(checked: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def draft_board_build(
     """
     folder = output_folder(spark, output)
     run = Run(spark, data_dir, settings, folder)
-    requests = materialize(run.requests)
+    requests, _ = side_by_side(spark, lambda: materialize(run.requests), lambda: run.modelling_sums)
     granted = requests.where("status = 'ok'").select("league_id")
     modelling = Modelling(run, run.usable_leagues.join(granted, "league_id", "left_semi"))
     board = materialize(modelling.scored_boards())
@@ -60,13 +60,13 @@ def refreshed_board_build(
     answers and lines without a player are quarantined. The rest is `draft_board_build`. A rerun
     after further deliveries gives what a first run on all of them would.
     """
-    folder, seasons = output_folder(spark, output), [*settings.history, settings.season]
+    folder = output_folder(spark, output)
     side_by_side(
         spark,
         partial(ingest.merge_delivery, Feeds(spark, data_dir)["weekly_stats"], folder),
         partial(ingest.league_refresh_upsert, spark, data_dir, folder),
         partial(ingest.response_validation, spark, data_dir, folder),
-        partial(ingest.snap_counts_extract, spark, data_dir, seasons, folder),
+        partial(ingest.snap_counts_extract, spark, data_dir, settings.seasons, folder),
     )
     return draft_board_build(spark, [folder, *folder_list(data_dir)], settings, folder)
 

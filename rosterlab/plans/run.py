@@ -46,7 +46,7 @@ class Run:
     @cached_property
     def requests(self) -> DataFrame:
         """Every board request with its account and its `status`."""
-        tables = (self.feeds[name] for name in ("board_requests", "user_accounts", "league_members"))
+        tables = map(self.feeds.table, ["board_requests", "user_accounts", "league_members"])
         return accounts.request_status(*tables, self.checked_leagues)
 
     @cached_property
@@ -82,6 +82,12 @@ class Run:
         sums = scoring.sum_lines(lines, span, further)
         return scoring.of_active_players(sums, self.crosswalk_copies, span)
 
+    @cached_property
+    def modelling_sums(self) -> DataFrame:
+        """Season sums of both points and usage, for the history and the season to be scored."""
+        lines = in_seasons(self.feeds["weekly_stats"], self.settings.seasons)
+        return self.line_sums(scoring.SEASON_SPAN, lines, features.USAGE)
+
     def league_weights(self) -> Dimension:
         """The requested leagues' weights, ready for scoring."""
         leagues = league_settings.with_rule_set(self.requested_leagues)
@@ -143,12 +149,9 @@ class Modelling:
 
     def __init__(self, run: Run, leagues: DataFrame) -> None:
         self.settings, self._output = run.settings, run.output
-        seasons = season_list([*self.settings.history, self.settings.season])
-        lines = in_seasons(run.feeds["weekly_stats"], seasons)
+        seasons = self.settings.seasons
         sums, rated = side_by_side(
-            run.spark,
-            lambda: run.line_sums(scoring.SEASON_SPAN, lines, features.USAGE),
-            lambda: RatedLeagues(leagues),
+            run.spark, lambda: run.modelling_sums, lambda: RatedLeagues(leagues)
         )
         self.valuation, self.features = side_by_side(
             run.spark,

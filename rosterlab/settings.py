@@ -55,6 +55,11 @@ class Settings:
     cliff_depth: int = 30
     board_size: int = 15
 
+    @property
+    def seasons(self) -> list[int]:
+        """Every season that a board with boom probabilities needs."""
+        return season_list([*self.history, self.season])
+
     def __post_init__(self) -> None:
         last = season_list(self.history)[-1]
         if last > self.holdout_season + 1:

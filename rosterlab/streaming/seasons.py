@@ -124,4 +124,5 @@ def _as_source(rows: DataFrame, id_column: str) -> DataFrame:
 def _features(line_sums: DataFrame, snap_sums: DataFrame, variants: DataFrame) -> DataFrame:
     usage = line_sums.where("NOT is_snap").withColumnRenamed("source_id", "gsis_id")
     snaps = snap_sums.where("is_snap").withColumnRenamed("source_id", "pfr_id")
-    return features.features_from(features.totals_from(usage, variants), features.shares_from(snaps))
+    totals = features.totals_from(usage, variants)
+    return features.features_from(totals, features.shares_from(snaps))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlab.operators import drafts, names, players
 from rosterlab.operators.sessions import Sessions, typed_commands
@@ -52,19 +53,22 @@ def test_short_texts_are_resolved_without_pairs_and_equal_boards_once(spark, mon
         "'RB' AS position",
         "'Anna No.' || (id DIV 20) || '!' AS display_name",
     )
-    wanted = {"a": "ambiguous", "z": "no_match", "499": "resolved", "no.7!": "resolved"}
-    wanted |= {"no.49": "ambiguous", "anna no.7?": "no_match"}
-    searches = [(str(league_id), text) for league_id in range(21) for text in wanted]
+    texts = F.lit(["a", "z", "499", "no.7!", "no.49", "anna no.7?"])
     tested, n_pairs = names._tested, []
     monkeypatch.setattr(
         names, "_tested", lambda *args: n_pairs.append(tested(*args).count()) or tested(*args)
     )
 
     index = names.NameIndex(board, reusable)
-    found = values(index.resolve(frame(spark, "league_id STRING, search_text STRING", searches)))
-
-    assert len(found) == 20 * len(wanted) and {row[1:3] for row in found} == set(wanted.items())
-    assert {row[3] for row in found} == {None, "499", "7"}
+    lists = index.lists.rows.select("list_id").distinct()
+    found = index.matches(lists.withColumn("search_text", F.explode(texts))).rows
+
+    assert values(found, "search_text", "n_matches", "gsis_id") == [
+        ("499", 1, "499"),
+        ("a", 500, None),
+        ("no.49", 11, None),
+        ("no.7!", 1, "7"),
+    ]
     assert n_pairs == [1 + 11]
 
 

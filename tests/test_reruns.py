@@ -26,7 +26,8 @@ def test_a_refresh_follows_new_deliveries_and_an_empty_season_replaces_nothing(s
 
     corrected = Expected(data).table("weekly_stats_upsert").to_pylist()
     latest = [row for row in corrected if row["season"] == 2025 and row["week"] == 3]
-    append(data, "weekly_stats", [{**row, "rushing_yards": 999, "loaded_at": 10**15} for row in latest])
+    correction = {"rushing_yards": 999, "loaded_at": 10**15}
+    append(data, "weekly_stats", [row | correction for row in latest])
     new_league = json.dumps(league("apart", 2, ["RB"], {"rush_yd": 1}, name="New"))
     append(data, "api_responses", [(900, "apart", "league", 10**15, 200, new_league)])
     append(data, "league_members", [("apart", "u0")])
@@ -57,17 +58,18 @@ def test_long_reports_are_stored_whole(spark, tmp_path, caplog):
         board_requests=[(number, "anyone", "2026", name) for number, name in enumerate(names)],
     )
 
-    def stored(name: str, *columns: str) -> set[tuple]:
-        return set(values(StoredTable(spark, f"{output}/reports/{name}").read(), *columns))
+    def stored(name: str, column: str) -> set[tuple]:
+        report = StoredTable(spark, f"{output}/reports/{name}").read()
+        return set(values(report, "league_id", column))
 
     def every_league_with(*entries) -> set[tuple]:
         return {(name, entry) for name in names for entry in entries}
 
     settings = Settings(history=(2024, 2025))
     plans.player_vor(spark, data, settings, output)
-    assert stored("short_positions", "league_id", "position") == every_league_with("QB", "WR", "TE")
+    assert stored("short_positions", "position") == every_league_with("QB", "WR", "TE")
     plans.boom_models(spark, data, settings, output)
-    assert stored("untrained_groups", "league_id", "position") == every_league_with("QB", "RB", "WR")
+    assert stored("untrained_groups", "position") == every_league_with("QB", "RB", "WR")
     plans.training_table(spark, data, settings, output)
-    assert stored("dropped_examples", "league_id", "n_dropped") == every_league_with(1)
+    assert stored("dropped_examples", "n_dropped") == every_league_with(1)
     assert "40 examples were dropped" in caplog.text

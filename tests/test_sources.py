@@ -52,7 +52,8 @@ def test_a_csv_name_may_hold_a_line_break_but_a_broken_row_fails(spark, tmp_path
 
 
 def test_a_missing_statistic_stops_the_game_table_but_only_skips_its_rules(spark, tmp_path):
-    folders, delivered = [tmp_path, one_player(tmp_path)], line("a", receptions=2, opponent_team="B")
+    folders = [tmp_path, one_player(tmp_path)]
+    delivered = line("a", receptions=2, opponent_team="B")
     del delivered["rushing_yards"], delivered["sack_fumbles_lost"]
     (tmp_path / "weekly_stats.json").write_text(json.dumps(delivered))
     with pytest.raises(ValueError, match="lacks the columns: rushing_yards, sack_fumbles_lost"):
