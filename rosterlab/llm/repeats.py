@@ -1,70 +1,86 @@
 """Find the few fingerprints that occur twice among the very many that a corpus has."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlab.llm.arrays import list_array, mix, occurrences, run_starts
 from rosterlab.session import shuffle_partitions
 
-RecordMaker = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+Batches = Iterator[pa.RecordBatch]
 
 _RECORDS_AT_ONCE = 400_000
+# Cutting that many records into more parcels than this would leave too few in each.
+_MAX_PARCELS = 8192
 # What the sending task knows: the key's only record, one of several, or a further one of those.
 _ALONE, _WITNESS, _FURTHER = range(3)
 
 
 def repeated_records(
-    rows: DataFrame, make_records: RecordMaker, schema: str, expected_records: int
+    rows: DataFrame,
+    make_records: Callable[[pa.RecordBatch], Batches],
+    schema: str,
+    expected_records: int,
 ) -> DataFrame:
     """Of the records made from `rows`, those whose 64-bit column `key` is not unique.
 
-    Records travel as one row of arrays per bucket, at a fraction of the cost of a row each.
-    `expected_records` only sizes the buckets. A sender that holds a key several times sends one
-    witness to the key's bucket and deals out the rest evenly, so no bucket is hot.
+    Records travel to their buckets in *parcels*, rows of arrays, at a fraction of the cost of a row
+    each. `expected_records` only sizes the buckets. Where there are too many buckets for full
+    parcels, records first go to a range of buckets and are parcelled again there.
+
+    A sender that holds a key several times sends one witness to the key's bucket and deals out the
+    rest evenly, so no bucket is hot.
     """
-    fields = StructType.fromDDL(f"{schema}, state TINYINT")
-    arrays = ", ".join(f"{field.name} ARRAY<{field.dataType.simpleString()}>" for field in fields)
-    n_buckets = max(4 * shuffle_partitions(rows.sparkSession), expected_records // _RECORDS_AT_ONCE)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            for records in make_records(batch):
-                held.append(records)
-                n_held += len(records)
-                if n_held >= _RECORDS_AT_ONCE:
-                    yield _into_buckets(pa.concat_batches(held), n_buckets)
-                    held, n_held = [], 0
-        if n_held:
-            yield _into_buckets(pa.concat_batches(held), n_buckets)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_buckets = max(4 * n_tasks, expected_records // _RECORDS_AT_ONCE)
+    range_size = math.ceil(n_buckets / _MAX_PARCELS)
+    record = f"{schema}, state TINYINT"
+
+    def send(batches: Batches) -> Batches:
+        for records in _gathered(each for batch in batches for each in make_records(batch)):
+            records, buckets = _addressed(records, n_buckets)
+            if range_size > 1:
+                records = records.append_column("bucket", pa.array(buckets))
+            yield _parcelled(records, buckets // range_size)
 
     # In a fixed order, a task that is run again sends every record to the same bucket.
-    sent = rows.sortWithinPartitions(*rows.columns).mapInArrow(send, f"bucket BIGINT, {arrays}")
-    return sent.groupBy("bucket").applyInArrow(_keep_repeated, schema)
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    if range_size == 1:
+        parcels = ordered.mapInArrow(send, _parcel_schema(record))
+    else:
+        lane = F.pmod(F.xxhash64("key"), F.lit(math.ceil(4 * n_tasks / _MAX_PARCELS)))
+        parcels = (
+            ordered.mapInArrow(send, _parcel_schema(f"{record}, bucket BIGINT"))
+            .repartition("address", lane)
+            .sortWithinPartitions("address")
+            .mapInArrow(_forward, _parcel_schema(record))
+        )
+    return parcels.groupBy("address").applyInArrow(_keep_repeated, schema)
 
 
-def _into_buckets(records: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+def _addressed(records: pa.RecordBatch, n_buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The records with their `state`, and the bucket of each."""
     keys = records["key"].to_numpy()
     is_repeated, is_chosen = occurrences(keys)
     state = np.select([~is_repeated, is_chosen], [_ALONE, _WITNESS], _FURTHER).astype(np.int8)
-    address = keys + np.where(is_chosen, 0, np.arange(len(keys)))
-    buckets = (mix(address.view(np.uint64)) % np.uint64(n_buckets)).view(np.int64)
-    order = np.argsort(buckets, kind="stable")
-    ordered = records.append_column("state", pa.array(state)).take(order)
-    starts = np.flatnonzero(run_starts(buckets[order]))
-    lists = [list_array(column, np.append(starts, len(keys))) for column in ordered.columns]
-    return pa.record_batch([buckets[order[starts]], *lists], ["bucket", *ordered.schema.names])
+    dealt_by = keys + np.where(is_chosen, 0, np.arange(len(keys)))
+    buckets = mix(dealt_by.view(np.uint64)) % np.uint64(n_buckets)
+    return records.append_column("state", pa.array(state)), buckets.view(np.int64)
+
 
+def _forward(parcels: Batches) -> Batches:
+    for records in _gathered(map(_unpacked, parcels)):
+        yield _parcelled(records.drop_columns("bucket"), records["bucket"].to_numpy())
 
-def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _keep_repeated(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
-    for batch in batches:
-        lists = batch.drop_columns("bucket")
-        records = pa.record_batch([each.flatten() for each in lists.columns], lists.schema.names)
+    for records in map(_unpacked, parcels):
         is_further = records["state"].to_numpy() == _FURTHER
         held.append(records.filter(~is_further))
         yield records.filter(is_further).drop_columns("state")
@@ -72,3 +88,35 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     is_repeated, _ = occurrences(records["key"].to_numpy())
     is_witness = records["state"].to_numpy() == _WITNESS
     yield records.filter(is_repeated | is_witness).drop_columns("state")
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The same records in batches of about `_RECORDS_AT_ONCE`."""
+    held, n_held = [], 0
+    for records in batches:
+        held.append(records)
+        n_held += len(records)
+        if n_held >= _RECORDS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def _parcel_schema(record: str) -> str:
+    fields = StructType.fromDDL(record)
+    arrays = (f"{field.name} ARRAY<{field.dataType.simpleString()}>" for field in fields)
+    return ", ".join(["address BIGINT", *arrays])
+
+
+def _parcelled(records: pa.RecordBatch, addresses: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(addresses, kind="stable")
+    starts = np.flatnonzero(run_starts(addresses[order]))
+    bounds = np.append(starts, len(records))
+    lists = [list_array(column, bounds) for column in records.take(order).columns]
+    return pa.record_batch([addresses[order[starts]], *lists], ["address", *records.schema.names])
+
+
+def _unpacked(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    lists = parcels.drop_columns("address")
+    return pa.record_batch([column.flatten() for column in lists.columns], lists.schema.names)
