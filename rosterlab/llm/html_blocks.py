@@ -45,6 +45,7 @@ BLOCK = pa.struct(
         "text": pa.string(),
         "n_words": pa.int32(),
         "link_density": pa.float64(),
+        "is_title": pa.bool_(),
         "is_heading": pa.bool_(),
         "is_paragraph": pa.bool_(),
         "zone": pa.int32(),
@@ -75,6 +76,7 @@ def split_page(html: str) -> list[dict[str, Any]]:
             "text": text,
             "n_words": n_words,
             "link_density": n_link_words / n_words,
+            "is_title": element.tag == "h1",
             "is_heading": element.tag in _HEADINGS,
             "is_paragraph": element.tag in _PARAGRAPHS,
             "zone": element.zone,
@@ -92,6 +94,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = field(repr=False)
     zone: int = UNMARKED
+    in_article: bool = False
     n_words: int = 0
     in_body: bool = False
 
@@ -123,8 +126,8 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         if tag in _BLOCKS and not is_unread:
-            zone = _marked_zone(tag, given, in_article=bool(self._depths["article"]))
-            element = _Element(tag, element, zone)
+            zone = _marked_zone(tag, given, element.in_article)
+            element = _Element(tag, element, zone, element.in_article or zone == ARTICLE)
             self.elements.append(element)
         self._depths[tag].append(len(self._open))
         is_link = is_link or tag == "a" and "href" in given
@@ -161,13 +164,15 @@ class _BlockReader(HTMLParser):
 
 
 def _marked_zone(tag: str, attributes: dict[str, str], in_article: bool) -> int:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    # The id of a heading is made from its words, and says nothing about the layout.
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = " ".join(attributes.get(name, "") for name in telling)
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     marks = words & _SURROUNDING_WORDS | {tag} & _SURROUNDING_TAGS
     if tag == "body":
         return UNMARKED
     # An article's own header holds its headline.
-    if marks - ({"header"} if in_article else set()):
+    if marks - ({"header"} if in_article or words & _ARTICLE_WORDS else set()):
         return SURROUNDINGS
     if tag == "article" or words & _ARTICLE_WORDS:
         return ARTICLE

@@ -36,6 +36,8 @@ class _Page:
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 3]))]
         if self._style != _ANONYMOUS and self._chance.random() < 0.4:
             sections = [f"<div>{section}</div>" for section in sections]
+        if self._chance.random() < 0.2:
+            return headline + self._part("article", "post", "".join(sections))
         return self._part("article", "post", headline + "".join(sections))
 
     def _section(self) -> str:
@@ -47,6 +49,8 @@ class _Page:
             lambda: f"<blockquote>{self._main(4, 40)}</blockquote>": 1,
             lambda: f"<table><tr><td>{self._main(1, 4)}<td>{self._main(1, 4)}</table>": 1,
             lambda: f"<div>{self._main(1, 80)}</div>": 2,
+            lambda: f'<h2><a href="#">{self._main(1, 8)}</a></h2><p>{self._main(5, 80)}</p>': 1,
+            lambda: f'<p><a href="/">{self._main(1, 12)}</a></p>': 1,
             self._linking_paragraph: 4,
             self._advert: 1,
             self._share_links: 1,
@@ -63,7 +67,9 @@ class _Page:
         return self._part("dialog", "cookie-notice", f"<p>{self._words(8, 40)} {self._link()}</p>")
 
     def _masthead(self) -> str:
-        return self._part("header", "masthead", f"<h2>{self._link()}</h2>{self._words(2, 10)}")
+        tag = self._chance.choice(["h1", "h2", "div"])
+        name = self._chance.choice([self._link(), self._words(1, 8)])
+        return self._part("header", "masthead", f"<{tag}>{name}</{tag}>{self._words(2, 40)}")
 
     def _menu(self) -> str:
         return self._part("nav", "menu", self._link_list(2))
