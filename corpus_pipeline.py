@@ -54,7 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the `STAGES` to the folder's documents, storing each result as Parquet for the next.
+
+    The last result lies in scratch space until the application ends, so write it where it belongs.
+    """
     work, docs, stored = Workspace(spark), read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = work.store(stage(spark, docs, sf_dir))
