@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
 
 
-def example_pages(n_pages: int = 240, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(n_pages: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text. The same arguments give the same pages."""
     chance = random.Random(seed)
     for number in range(n_pages):
@@ -25,7 +25,9 @@ class _Page:
 
     def html(self) -> str:
         top = self._some(self._notice, self._masthead, self._menu, self._advert)
-        centre = self._article() + self._some(self._advert, self._related, self._comments)
+        has_article = self._style == _ANONYMOUS or self._chance.random() < 0.9
+        centre = self._article() if has_article else ""
+        centre += self._some(self._advert, self._related, self._comments)
         if self._chance.random() < 0.5:
             centre = self._part("main", "content", centre)
         bottom = self._some(self._sidebar, self._form, self._footer)
@@ -36,9 +38,14 @@ class _Page:
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 3]))]
         if self._style != _ANONYMOUS and self._chance.random() < 0.4:
             sections = [f"<div>{section}</div>" for section in sections]
-        if self._chance.random() < 0.2:
-            return headline + self._part("article", "post", "".join(sections))
-        return self._part("article", "post", headline + "".join(sections))
+        if self._style != _ANONYMOUS and self._chance.random() < 0.4:
+            sections.append(self._some(self._menu, self._sidebar, self._related, self._footer))
+        story, layout = "".join(sections), self._chance.random()
+        if layout < 0.2:
+            return headline + self._part("article", "post", story)
+        if layout < 0.35 and self._style != _ANONYMOUS:
+            return headline + story
+        return self._part("article", "post", headline + story)
 
     def _section(self) -> str:
         kinds = {
@@ -89,7 +96,7 @@ class _Page:
             f"<div><div>{self._link()} {self._words(1, 4)}</div><p>{self._words(3, 70)}</p></div>"
             for _ in range(self._chance.randint(1, 4))
         )
-        name = "" if self._chance.random() < 0.3 else "comments"
+        name = "" if self._chance.random() < 0.2 else "comments"
         return self._part("div", name, f"<h3>{self._words(1, 3)}</h3>{comments}")
 
     def _sidebar(self) -> str:

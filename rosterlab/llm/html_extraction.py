@@ -60,7 +60,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def train_classifier(
-    blocks: DataFrame, max_blocks: int = 100_000, max_depth: int = 8, min_leaf: int = 4
+    blocks: DataFrame, max_blocks: int = 100_000, max_depth: int = 7, min_leaf: int = 12
 ) -> Tree:
     """A tree for `label_blocks`' table, fitted on at most `max_blocks` rows drawn at random."""
     sample = blocks.orderBy(F.rand(seed=0)).limit(max_blocks).toArrow()
