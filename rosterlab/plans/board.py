@@ -13,6 +13,7 @@ from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.board_files import load_boards, save_boards
 from rosterlab.sources.feeds import DataDir, Feeds, folder_list
+from rosterlab.sources.files import Folder
 from rosterlab.sources.scratch import materialize, output_folder
 from rosterlab.sources.stored import replace_tables
 
@@ -61,6 +62,8 @@ def refreshed_board_build(
     after further deliveries gives what a first run on all of them would.
     """
     folder = output_folder(spark, output)
+    if Folder(spark, folder).path in [Folder(spark, path).path for path in folder_list(data_dir)]:
+        raise ValueError("output must not be an input folder, where raw feeds hide merged tables")
     side_by_side(
         spark,
         partial(ingest.merge_delivery, Feeds(spark, data_dir)["weekly_stats"], folder),

@@ -47,6 +47,11 @@ def test_a_refresh_follows_new_deliveries_and_an_empty_season_replaces_nothing(s
     assert values(load_boards(spark, output)) == second
 
 
+def test_a_refresh_does_not_store_its_tables_beside_the_raw_feeds(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not be an input folder"):
+        plans.refreshed_board_build(spark, str(tmp_path), output=f"file:{tmp_path}/")
+
+
 def test_long_reports_are_stored_whole(spark, tmp_path, caplog):
     names, output = [f"league {number}" for number in range(40)], f"{tmp_path}/out"
     data = write_feeds(
