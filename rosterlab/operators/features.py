@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import finite
+from rosterlab.functions.rules import SCORING_RULES
 from rosterlab.operators.games import WAS_ACTIVE, regular_lines
 from rosterlab.operators.players import crosswalk_copies
 from rosterlab.reporting import LOG
@@ -31,6 +32,10 @@ USAGE = {
     **{name: name for name in _VOLUMES},
 }
 
+# The usage that is summed anyway when lines are summed for scoring, and its name there.
+_SUMMED_FOR_SCORING = {"n_games": "n_lines"} | {name: rule for rule, name in SCORING_RULES.items()}
+UNSCORED_USAGE = {name: amount for name, amount in USAGE.items() if name not in _SUMMED_FOR_SCORING}
+
 # A position's efficiency is these yards per one of these chances.
 _EFFICIENCY = {
     "QB": ("passing_yards", "attempts"),
@@ -50,6 +55,12 @@ def usage_terms(weekly_stats: DataFrame) -> DataFrame:
     return regular_lines(weekly_stats).selectExpr(*USAGE_KEY, *amounts)
 
 
+def usage_in_sums(line_sums: DataFrame) -> DataFrame:
+    """`usage_terms` from lines that were summed for scoring together with `UNSCORED_USAGE`."""
+    amounts = (f"bigint({_SUMMED_FOR_SCORING.get(name, name)}) AS {name}" for name in USAGE)
+    return line_sums.selectExpr(*USAGE_KEY, *amounts)
+
+
 def snap_terms(snap_counts: DataFrame) -> DataFrame:
     """What each regular-season snap count adds to its season's mean share.
 

@@ -66,8 +66,8 @@ class RatedLeagues:
     def value(self, pools: DataFrame, seasons: Sequence[int]) -> "Valuation":
         """Find the leagues' replacement levels in `pools`, the `points_per_game` of `seasons`.
 
-        The pools are a product of rule sets and players. Scoring them anew from the stored sums
-        costs less than storing them would, and only each pool's first players are shuffled.
+        The pools are a product of rule sets and players, of which only the first players are
+        shuffled. They are worth storing beforehand only for a job that goes on to read them often.
         """
         leaders = top(pools, POOL, _POOL_ORDER, self.depth, "place").groupBy(*POOL)
         ladders = leaders.agg(F.expr("sort_array(collect_list(struct(place, fantasy_ppg))) ladder"))

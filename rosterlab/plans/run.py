@@ -14,7 +14,7 @@ from rosterlab.reporting import LOG, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import Seasons, Settings, season_list
 from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
-from rosterlab.sources.scratch import materialize
+from rosterlab.sources.scratch import materialize, output_folder
 
 
 class Run:
@@ -79,14 +79,18 @@ class Run:
         self, span: Sequence[str], lines: DataFrame, further: Mapping[str, str] | None = None
     ) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
-        sums = scoring.sum_lines(lines, span, further)
-        return scoring.of_active_players(sums, self.crosswalk_copies, span)
+        sums, copies = side_by_side(
+            self.spark,
+            lambda: scoring.sum_lines(lines, span, further),
+            lambda: self.crosswalk_copies,
+        )
+        return scoring.of_active_players(sums, copies, span)
 
     @cached_property
     def modelling_sums(self) -> DataFrame:
         """Season sums of both points and usage, for the history and the season to be scored."""
         lines = in_seasons(self.feeds["weekly_stats"], self.settings.seasons)
-        return self.line_sums(scoring.SEASON_SPAN, lines, features.USAGE)
+        return self.line_sums(scoring.SEASON_SPAN, lines, features.UNSCORED_USAGE)
 
     def league_weights(self) -> Dimension:
         """The requested leagues' weights, ready for scoring."""
@@ -122,9 +126,9 @@ class Run:
 
     def season_totals(self, seasons: Seasons = None, sums: DataFrame | None = None) -> DataFrame:
         """Each player's usage per season and position, from the feed or from `sums` of it."""
-        terms = features.usage_terms(self.feeds["weekly_stats"]) if sums is None else sums
-        terms = in_seasons(terms, seasons).select(*features.USAGE_KEY, *features.USAGE)
-        usage = features.add_up(terms, features.USAGE_KEY)
+        lines = self.feeds["weekly_stats"]
+        terms = features.usage_terms(lines) if sums is None else features.usage_in_sums(sums)
+        usage = features.add_up(in_seasons(terms, seasons), features.USAGE_KEY)
         return features.totals_from(usage, self.player_variants)
 
     def snap_shares(self, seasons: Seasons = None) -> DataFrame:
@@ -155,7 +159,7 @@ class Modelling:
         )
         self.valuation, self.features = side_by_side(
             run.spark,
-            lambda: rated.value(run.pools(sums, rated), seasons),
+            lambda: rated.value(materialize(run.pools(sums, rated)), seasons),
             lambda: run.checked_features(seasons, sums),
         )
         run.report_short_positions(self.valuation)
@@ -200,17 +204,21 @@ class Modelling:
 
     def report_dropped_examples(self) -> None:
         """Report how many candidates each league loses to null features, and log their total."""
-        dropped = materialize(training.dropped_rows(self.candidates).where("n_dropped > 0"))
-        report("dropped_examples", dropped, self._output)
-        if total := dropped.agg(F.sum("n_dropped")).first()[0]:
+        dropped = training.dropped_rows(self.candidates).where("n_dropped > 0")
+        folder = output_folder(dropped.sparkSession, self._output)
+        if total := report("dropped_examples", dropped, folder).agg(F.sum("n_dropped")).first()[0]:
             LOG.warning("%d examples were dropped for a null feature", total)
 
     @cached_property
     def models(self) -> boom.BoomModels:
         """One model per league and modelled position. Those that cannot be had are reported."""
-        models = boom.BoomModels(self.at_modelled_positions(self.examples))
         wanted = self.modelled_slots.select(*boom.MODEL_KEY)
-        report("untrained_groups", models.untrained(wanted), self._output)
+        models = boom.BoomModels(self.at_modelled_positions(self.examples))
+        side_by_side(
+            wanted.sparkSession,
+            lambda: report("untrained_groups", models.untrained(wanted), self._output),
+            lambda: models.fitted,
+        )
         return models
 
     def scored_players(self) -> DataFrame:

@@ -12,18 +12,25 @@ LOG = logging.getLogger("rosterlab")
 _ROWS_PREVIEWED = 25
 
 
-def report(name: str, rows: DataFrame, output: str | None, level: int = logging.WARNING) -> None:
+def report(
+    name: str, rows: DataFrame, output: str | None, level: int = logging.WARNING
+) -> DataFrame:
     """Store `rows` as the table `reports/NAME` of `output`; log its size, place and first rows.
 
     Without an output folder a report goes to shared storage, unless it is empty.
+
+    Returns:
+        The report as stored.
     """
     if output is None and rows.isEmpty():
-        return
+        return rows
     spark = rows.sparkSession
     table = StoredTable(spark, f"{output_folder(spark, output)}/reports/{name}")
     table.replace(rows)
-    if LOG.isEnabledFor(level) and (shown := table.read().take(_ROWS_PREVIEWED)):
-        total = len(shown) if len(shown) < _ROWS_PREVIEWED else table.read().count()
+    stored = table.read()
+    if LOG.isEnabledFor(level) and (shown := stored.take(_ROWS_PREVIEWED)):
+        total = len(shown) if len(shown) < _ROWS_PREVIEWED else stored.count()
         lines = (" ".join(f"{key}={value}" for key, value in row.asDict().items()) for row in shown)
         preview = "\n  ".join(lines)
         LOG.log(level, "%s (%d), stored in %s:\n  %s", name, total, *table.live_folders(), preview)
+    return stored

@@ -28,6 +28,8 @@ _JOB_SETTINGS = {
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Without the web page nobody reads the long plan text that Spark writes after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their generated code. These two let it be compiled only once.

@@ -11,6 +11,7 @@ from rosterlab.operators.boards import CLIFF_COLUMNS, find_cliffs
 from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import top
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
+from rosterlab.session import side_by_side
 from rosterlab.settings import Settings
 from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize
@@ -61,7 +62,9 @@ class LiveBoards(StreamJob):
         self._settings = settings
 
     def absorb(self, changes: DataFrame) -> DataFrame:
-        return self._state.upsert(changes)
+        # The pools are ranked only once, which the first batch need not wait for.
+        steps = lambda: self._state.upsert(changes), lambda: self._valuation.ranked_pools
+        return side_by_side(self.spark, *steps)[0]
 
     def publish(self, absorbed: DataFrame | None) -> None:
         if absorbed is None:
