@@ -5,11 +5,13 @@ Following Rong et al., "Fast and Scalable Distributed Set Similarity Joins for B
 equal weight. Each set falls into one segment per fragment. The overlap of two sets is counted in
 every fragment separately, and the counts are summed per pair.
 
-Three filters keep the pairs few, and none can lose a link:
+Four filters keep the pairs few, and none can lose a link:
 
 - A document leaves if too few of its n-grams occur anywhere else.
 - Equal sets are joined as one.
 - Two sets are paired only through an n-gram so early in both that enough n-grams follow it.
+- Their parity bitmaps must not show more differences than a link allows (Sandes et al., "Bitmap
+  Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
 
 N-grams are compared by hashes of 57 bits or more.
 """
@@ -38,6 +40,11 @@ from rosterlab.sources.scratch import Workspace, materialize_as_table
 _HASH_BITS = 57
 _BYTES_PER_WORD = 5
 
+# The 64-bit words of a set's bitmap, in which each shared n-gram flips one bit.
+_BITMAP = [f"bits_{word}" for word in range(4)]
+# What a posting tells a possible partner about its set. Sets are ordered by it.
+_OUTLINE = f"struct(size, set_id, reach, n_unshared, {', '.join(_BITMAP)})"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -103,7 +110,7 @@ def similar_pairs(
     with Workspace(prepare_tasks(docs.sparkSession)) as work:
         index = _FragmentIndex(docs, similarity, n_fragments, work)
         postings = index.postings.selectExpr("*", "set_id AS component")
-        links = index.links(_feasible_pairs(postings.where("size <= reach"), postings, ["gram"]))
+        links = index.links(_hub_pairs(postings.where("size <= reach"), postings, ["gram"]))
         for side, other in (("a", "b"), ("b", "a")):
             names = index.sets.selectExpr(f"set_id AS {side}", f"first.doc_id AS {side}_id")
             links = work.store(spread_join(links, names, [side], [other]))
@@ -161,9 +168,20 @@ class _FragmentIndex:
         self.segments = work.store(self._segments(n_fragments))
         self.postings = work.store(self._postings())
 
+    def candidates(self, pairs: DataFrame) -> DataFrame:
+        """The distinct ids of those pairs `a`, `b` whose outlines do not rule out a link."""
+        flipped = (f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+        n_different = " + ".join(["a.n_unshared", "b.n_unshared", *flipped])
+        allowed = f"{100 - self._percent} * (a.size + b.size) DIV {100 + self._percent}"
+        return (
+            pairs.where(f"b.size <= a.reach AND a.size <= b.reach AND {n_different} <= {allowed}")
+            .selectExpr("least(a.set_id, b.set_id) AS a", "greatest(a.set_id, b.set_id) AS b")
+            .distinct()
+        )
+
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of sets `a`, `b` that are linked, with their `jaccard` similarity."""
-        pairs = self._work.store(pairs.distinct())
+        """Of pairs of outlines, the ids `a`, `b` of the linked ones and their `jaccard`."""
+        pairs = self._work.store(self.candidates(pairs))
         a, b = (
             self.segments.selectExpr(
                 f"set_id AS {side}", "fragment", f"size AS {side}_size", f"grams AS {side}_grams"
@@ -203,14 +221,20 @@ class _FragmentIndex:
         )
         place = f"shiftleft(band, {_HASH_BITS}) | shiftrightunsigned(shingle, {64 - _HASH_BITS})"
         passed = (f"CAST(gram >= {pivot} AS INT)" for pivot in _pivots(shared, n_fragments))
-        onward = Window.partitionBy("set_id").orderBy(F.desc("fragment"))
+        flips = (
+            f"bit_xor(IF(gram DIV 64 % {len(_BITMAP)} = {number}, 1L << int(gram % 64), 0)) {word}"
+            for number, word in enumerate(_BITMAP)
+        )
+        whole = Window.partitionBy("set_id")
         return (
             spread_join(shingles, shared, ["shingle"], ["set_id"], counts=shared)
             .selectExpr("set_id", "size", f"{place} AS gram")
             .repartition("set_id")
             .groupBy("set_id", "size", F.expr(" + ".join(["0", *passed])).alias("fragment"))
-            .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-            .withColumn("n_onward", F.sum(F.size("grams")).over(onward))
+            .agg(F.sort_array(F.collect_list("gram")).alias("grams"), *map(F.expr, flips))
+            .withColumn("n_onward", F.sum(F.size("grams")).over(whole.orderBy(F.desc("fragment"))))
+            .withColumn("n_unshared", F.col("size") - F.max("n_onward").over(whole))
+            .withColumns({word: F.bit_xor(word).over(whole) for word in _BITMAP})
         )
 
     def _postings(self) -> DataFrame:
@@ -224,6 +248,8 @@ class _FragmentIndex:
                 "set_id",
                 "size",
                 f"(n_onward - place) * {100 + percent} DIV {percent} - size AS reach",
+                "n_unshared",
+                *_BITMAP,
             )
         )
 
@@ -250,9 +276,8 @@ def _star_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
 
     These few pairs connect almost everything that can be connected.
     """
-    hub = "struct(set_id AS a, size AS a_size, reach AS a_reach)"
-    promising = f"max_by({hub}, struct(reach - size, set_id))"
-    typical = f"min_by({hub}, xxhash64(set_id))"
+    promising = f"max_by({_OUTLINE}, struct(reach - size, set_id))"
+    typical = f"min_by({_OUTLINE}, xxhash64(set_id))"
     chosen = ", ".join(f"{one} FILTER (WHERE size <= reach)" for one in (promising, typical))
     centres = work.store(
         postings.groupBy("gram")
@@ -261,14 +286,13 @@ def _star_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
     )
     return (
         spread_join(postings, centres, ["gram"], ["set_id"])
-        .selectExpr("*", "inline(array_distinct(centres))")
-        .where("a != set_id AND size <= a_reach AND a_size <= reach")
-        .selectExpr("least(a, set_id) AS a", "greatest(a, set_id) AS b")
+        .selectExpr("explode(centres) AS a", f"{_OUTLINE} AS b")
+        .where("a.set_id != b.set_id")
     )
 
 
 def _open_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
-    """Every feasible pair of sets from different components.
+    """Every pair of sets from different components that one n-gram may link.
 
     Such a pair has a set outside the n-gram's largest component, whose sets thus never meet.
     """
@@ -287,20 +311,14 @@ def _open_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
     )
     hubs = postings.where("size <= reach").withColumnRenamed("is_outside", "hub_is_outside")
     meets = "explode(IF(is_outside, array(true, false), array(true))) AS hub_is_outside"
-    return _feasible_pairs(hubs, postings.selectExpr("*", meets), ["gram", "hub_is_outside"])
+    return _hub_pairs(hubs, postings.selectExpr("*", meets), ["gram", "hub_is_outside"])
 
 
-def _feasible_pairs(hubs: DataFrame, postings: DataFrame, on: list[str]) -> DataFrame:
-    """Pairs within each other's reach. The smaller set is then within its own, and is a hub."""
-    a, b = (
-        rows.select(*on, F.struct("size", "set_id", "reach", "component").alias(side))
-        for rows, side in ((hubs, "a"), (postings, "b"))
-    )
-    return (
-        salted_join(a, b, on, "inner")
-        .where("a < b AND a.component != b.component AND b.size <= a.reach AND a.size <= b.reach")
-        .selectExpr("a.set_id AS a", "b.set_id AS b")
-    )
+def _hub_pairs(hubs: DataFrame, postings: DataFrame, on: list[str]) -> DataFrame:
+    """Pair sets with the later ones. If two are linked, the smaller is within its own reach."""
+    a = hubs.selectExpr(*on, f"{_OUTLINE} AS a", "component AS hub_component")
+    b = postings.selectExpr(*on, f"{_OUTLINE} AS b", "component")
+    return salted_join(a, b, on, "inner").where("a < b AND hub_component != component")
 
 
 def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -83,20 +83,21 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     assert links == all_links({doc_id: sets[doc_id] for doc_id in members.values()}, 80)
 
 
-def test_a_large_group_of_near_copies_costs_a_few_pairs_each(spark, monkeypatch):
-    original, compared = prose(7, 300), []
+def test_large_groups_of_near_copies_and_near_misses_cost_a_few_pairs_each(spark, monkeypatch):
+    original, short, compared = prose(7, 300), prose(8, 60).split(), []
     near_copies = [edited(original, seed, 1 + seed % 3) for seed in range(1500)]
-    rows = numbered(near_copies + [original] * 500)
+    near_misses = [" ".join([*short[:n], f"x{n}", *short[n + 1 :]]) for n in range(5, 55, 5)]
+    rows = numbered(near_copies + [original] * 500 + near_misses)
     links = jaccard_join._FragmentIndex.links
 
     def counted(index, pairs):
-        compared.append(pairs.distinct().count())
+        compared.append(index.candidates(pairs).count())
         return links(index, pairs)
 
     monkeypatch.setattr(jaccard_join._FragmentIndex, "links", counted)
     groups = {row.component_id for row in similar_groups(documents(spark, rows)).collect()}
 
-    assert groups == {min(rows)[0]}
+    assert groups == {min(rows[:2000])[0], *(doc_id for doc_id, _ in rows[2000:])}
     assert sum(compared) < 10 * len(rows)
 
 
