@@ -67,6 +67,8 @@ class WordwiseEncoder:
                 ids = np.insert(ids.to_numpy(), bounds[1:], end_id)
                 bounds += np.arange(len(bounds))
             yield list_array(ids, bounds)
+            # Each slice copies the growing cache, and Arrow would hold on to the old copies.
+            pa.default_memory_pool().release_unused()
 
     def _look_up(self, parts: pa.Array) -> pa.Array:
         """The ids of distinct parts."""
