@@ -74,8 +74,10 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, wrapped: DataFrame, text: Column) -> DataFrame:
     """The rows of `docs` with a new text. Those left with nothing but white space go."""
-    changed = {"text": text}
+    # A filter on the text would make Spark compute it twice; a generator of one or no row does not.
+    kept = F.explode(F.filter(F.array(text), lambda each: each.rlike(r"\S")))
+    changed = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    unwrapped = wrapped.alias("wrapped").select(columns_with(docs, changed))
-    return unwrapped.where(F.col("text").rlike(r"\S"))
+        changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    rows = wrapped.select("docs", kept.alias("kept")).alias("wrapped")
+    return rows.select(columns_with(docs, changed))
