@@ -6,13 +6,19 @@ Null and empty texts fail the first stage, repeated rows leave at the third, and
 passes through. Each operator's docstring says how it takes other odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.llm import jaccard_join, line_dedup, packing, quality, suffix_dedup
 from rosterlab.llm.documents import columns_with
 from rosterlab.llm.queries import SEQUENCE_LENGTH, WORD_TOKENIZER, read_table
+from rosterlab.llm.stage_files import StageFolder, corpus_sizes
 from rosterlab.llm.tokenizing import tokenizer_file
+from rosterlab.session import build_session
 from rosterlab.sources.scratch import Workspace
 
 
@@ -56,7 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's documents, storing each result as Parquet for the next.
 
-    The last result lies in scratch space until the application ends, so write it where it belongs.
+    The last result lies in scratch space until the application ends; `build` keeps its results.
     """
     work, docs, stored = Workspace(spark), read_table(spark, sf_dir), []
     for _, stage in STAGES:
@@ -66,6 +72,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep each stage's table in `output`, and the training `sequences` too.
+
+    Calling it again after a stop skips the stages that were finished. Once the documents' files
+    have changed it needs a new `output`.
+
+    Returns:
+        How many documents and bytes there were at first, and after each stage that cuts.
+    """
+    docs = read_table(spark, sf_dir)
+    folder, tables = StageFolder(output, docs), {"documents": docs}
+    for name, stage in STAGES:
+        docs = tables[name] = folder.result(name, partial(stage, spark, docs, sf_dir))
+    _, pieces = tables.popitem()
+    folder.result("sequences", partial(packing.assemble_sequences, pieces))
+    return corpus_sizes(tables)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `build` from the command line, and print what each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that has documents.parquet")
+    parser.add_argument("output", help="a new folder, or that of a run which was stopped")
+    parser.add_argument("--master", help="Spark master, such as 'local[*]'")
+    args = parser.parse_args(argv)
+    build(build_session(args.master), args.data_dir, args.output).show(truncate=False)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator reads, and the rest of the row where no added column can replace it."""
     row = F.struct("*").withField("text", F.lit("")).alias("docs")
@@ -81,3 +115,7 @@ def _with_text(docs: DataFrame, wrapped: DataFrame, text: Column) -> DataFrame:
         changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
     rows = wrapped.select("docs", kept.alias("kept")).alias("wrapped")
     return rows.select(columns_with(docs, changed))
+
+
+if __name__ == "__main__":
+    main()
