@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, edited, keeps_extra_columns, prose, rows_of
 from tests.llm.test_quality import junk
@@ -43,3 +45,24 @@ def test_each_stage_makes_its_own_cut_and_leaves_the_rest(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, [], source=[]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    good, bad = [(doc_id, prose(doc_id, 150)) for doc_id in range(20)], [(20, None), (21, "one")]
+    documents(spark, good + bad).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = str(tmp_path), str(tmp_path / "out")
+    first, *_, last = corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    sizes = corpus_pipeline.build(spark, *folders).collect()
+
+    n_bytes = sum(len(text) for _, text in good)
+    assert sizes == [("documents", 22, n_bytes + 3), ("quality_rules", 20, n_bytes)]
+    sequences = rows_of(spark.read.parquet(str(tmp_path / "out/sequences")))
+    assert sorted(doc_id for row in sequences for doc_id in row["doc_ids"]) == list(range(20))
