@@ -3,13 +3,14 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from rosterlab.llm.html_tags import END, START, attribute_values, tags_and_text
+
 # HTML elements that start a new block, that have no content, and whose content is not prose.
 _CONTAINERS = set(
     "article aside body center dialog div fieldset footer form header main menu nav section".split()
@@ -35,6 +36,9 @@ _SURROUNDING_WORDS = set(
 )
 _MAIN_WORDS = {"content", "main"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# The rest of such a class names a topic or a neighbour, as in `tag-social` or `has-sidebar`.
+_QUALIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|topic|with|without)[_-]\S*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 SURROUNDINGS, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
@@ -54,10 +58,6 @@ BLOCK = pa.struct(
     }
 )
 
-# Decimal references beyond Unicode, and marked sections, on which Python's parser may raise.
-_LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
-_MARKED_SECTION = re.compile(r"<!\[")
-
 
 @F.arrow_udf(from_arrow_type(pa.list_(BLOCK)))
 def text_blocks(pages: pa.Array) -> pa.Array:
@@ -68,8 +68,7 @@ def text_blocks(pages: pa.Array) -> pa.Array:
 def split_page(html: str) -> list[dict[str, Any]]:
     """One page's blocks, with character references decoded and white space made single."""
     reader = _BlockReader()
-    reader.feed(_MARKED_SECTION.sub("<!", _LONG_REFERENCE.sub(r"&#\1", html)))
-    reader.close()
+    reader.read(html)
     body = _find_body(reader.elements)
     return [
         {
@@ -99,64 +98,79 @@ class _Element:
     in_body: bool = False
 
 
-class _BlockReader(HTMLParser):
+class _OpenTag(NamedTuple):
+    """A tag, the block-level element that it is or lies in, and what holds for its content."""
+
+    name: str
+    element: _Element
+    is_link: bool = False
+    is_hidden: bool = False
+    is_unread: bool = False
+
+
+class _BlockReader:
     """Collects blocks in one pass, closing unclosed elements much as a browser does."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [_Element("body", None)]
         self.blocks: list[tuple[str, int, int, _Element]] = []
-        # Per open tag: its name, its block-level element, and whether it is a link or is unread.
-        self._open = [("", self.elements[0], False, False)]
+        self._open = [_OpenTag("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._link_text: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._open[-1][3]:
+    def read(self, html: str) -> None:
+        for kind, tag, content in tags_and_text(html):
+            if kind == START:
+                self._start_tag(tag, attribute_values(content))
+            elif kind == END:
+                self._end_tag(tag)
+            else:
+                self._add_text(content)
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in _BLOCKS and not self._open[-1].is_unread:
             self._end_block()
-            inside = self._open[-1][1].tag
-            if inside == "p" or inside == tag and tag in _PARAGRAPHS - {"blockquote"}:
-                self.handle_endtag(inside)
+            inside = self._open[-1].element.tag
+            if inside == "p" or inside == tag != "blockquote" and tag in _PARAGRAPHS:
+                self._end_tag(inside)
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID:
             return
-        _, element, is_link, is_unread = self._open[-1]
-        given = {name: value or "" for name, value in attrs}
-        is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+        _, element, is_link, is_hidden, is_unread = self._open[-1]
+        is_link |= tag == "a" and "href" in attributes
+        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+            is_hidden = True
         if tag in _BLOCKS and not is_unread:
-            zone = _marked_zone(tag, given, element.in_article)
+            zone = _marked_zone(tag, attributes, element.in_article)
             element = _Element(tag, element, zone, element.in_article or zone == ARTICLE)
-            self.elements.append(element)
+            if not is_hidden:
+                self.elements.append(element)
         self._depths[tag].append(len(self._open))
-        is_link = is_link or tag == "a" and "href" in given
-        self._open.append((tag, element, is_link, is_unread or is_hidden or tag in _UNREAD))
+        self._open.append(_OpenTag(tag, element, is_link, is_hidden, is_unread or tag in _UNREAD))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
-        if self._open[depth - 1][1] is not self._open[-1][1]:
-            if tag not in _BLOCKS:
+        if self._open[depth - 1].element is not self._open[-1].element:
+            if tag not in _BLOCKS and not self._open[depth].is_hidden:
                 return
             self._end_block()
         while len(self._open) > depth:
-            self._depths[self._open.pop()[0]].pop()
+            self._depths[self._open.pop().name].pop()
 
-    def handle_data(self, data: str) -> None:
-        _, _, is_link, is_unread = self._open[-1]
-        if not is_unread:
-            self._text.append(data)
-            self._link_text.append(data if is_link else " ")
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _add_text(self, text: str) -> None:
+        inside = self._open[-1]
+        if not (inside.is_hidden or inside.is_unread):
+            self._text.append(text)
+            self._link_text.append(text if inside.is_link else " ")
 
     def _end_block(self) -> None:
         if words := "".join(self._text).split():
-            element = self._open[-1][1]
+            element = self._open[-1].element
             n_link_words = min(len(words), len("".join(self._link_text).split()))
             element.n_words += len(words) - n_link_words
             self.blocks.append((" ".join(words), len(words), n_link_words, element))
@@ -166,7 +180,7 @@ class _BlockReader(HTMLParser):
 def _marked_zone(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     # The id of a heading is made from its words, and says nothing about the layout.
     telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = " ".join(attributes.get(name, "") for name in telling)
+    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in telling))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     marks = words & _SURROUNDING_WORDS | {tag} & _SURROUNDING_TAGS
     if tag == "body":
@@ -181,17 +195,20 @@ def _marked_zone(tag: str, attributes: dict[str, str], in_article: bool) -> int:
 
 def _find_body(elements: list[_Element]) -> _Element:
     """Hand zones down the page, and mark and return its body. Parents precede their children."""
-    n_words, titled = defaultdict(int), set()
+    n_words, titled, around_article = defaultdict(int), set(), set()
     for element in reversed(elements):
         n_words[element] += element.n_words
         n_words[element.parent] += n_words[element]
         if element.tag in ("h1", "main") or element in titled:
             titled.add(element.parent)
+        if element.zone == ARTICLE or element in around_article:
+            around_article.add(element.parent)
 
     weights, containers = defaultdict(float, {elements[0]: 0.0}), {}
     for element in elements:
-        # Something that holds the headline and most of the text only wraps the page.
-        if element in titled and 2 * n_words[element] > n_words[None] and element.tag != "header":
+        # With most of the text, a holder of the headline or a form around the article is a wrapper.
+        may_wrap = element in titled or element.tag == "form" and element in around_article
+        if may_wrap and 2 * n_words[element] > n_words[None] and element.tag != "header":
             element.zone = max(element.zone, UNMARKED)
         zones = element.zone, element.parent.zone if element.parent else UNMARKED
         element.zone = SURROUNDINGS if SURROUNDINGS in zones else max(zones)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from rosterlab.llm.decision_tree import Split, grow_tree, predict
 from rosterlab.llm.html_blocks import split_page
 from rosterlab.llm.html_examples import example_pages
 from rosterlab.llm.html_extraction import examples, extract_text, label_blocks, train_classifier
+from rosterlab.llm.html_tags import attribute_values
 from tests.llm.corpora import documents, keeps_extra_columns, prose, rows_of
 
 ONE, TWO, CHATTER = prose(1, 60), prose(2, 35), prose(3, 150)
@@ -41,6 +43,14 @@ PAGES = {
         <p><i>open<p>1 < 2</i></div>""": "a &amp; <b> café éé unbroken next\n\nopen\n\n1 < 2",
     f"<article>{f'<p>{TWO}' * 5000}</article>": "\n\n".join([TWO] * 5000),
     f"{'<div><b>' * 20_000}<p>{ONE}": ONE,
+    f"<article><p hidden>no<p>{ONE}<ul><li hidden><ul><li>no</ul><li>yes</ul>": f"{ONE}\n\nyes",
+    f"""<article><p style="DISPLAY: None">no</p><p style="visibility:hidden">no</p>
+        <span hidden><div>no</span><p style="backface-visibility:hidden">{ONE}""": ONE,
+    f"""<article class="post tag-social category-search has-comments">{STORY}</article>
+        <div class="comments"><p>{CHATTER}</p></div>""": TOLD,
+    f'<form><nav>{MENU}</nav><div class="post"><h2>Head</h2><p>{ONE}</form>': f"Head\n\n{ONE}",
+    f'<article>{STORY}<p><a href="/the/download/was/cut': TOLD,
+    f"<article>{STORY}<!-- never closed <p>{CHATTER}</p>": TOLD,
     f"<nav>{MENU}</nav><footer>Only this</footer>": "",
     ONE: ONE,
     "": "",
@@ -72,6 +82,32 @@ def test_any_markup_gives_trimmed_blocks(page):
     assert all(block["text"] == " ".join(block["text"].split()) != "" for block in split_page(page))
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("""<p title="a > b" lang='>'>one<p class=it's>two""", ["one", "two"]),
+        ("<script>if (a<b) '<!--'</SCRIPT >one<style></styles>no", ["one"]),
+        ("<svg/>one <script src='x'/>two<textarea><p>no</textarea>", ["one two"]),
+        ("<!-->a<!--->b<!-- > -- --!>c<![CDATA[no]]><?xml no?></ no>d", ["abcd"]),
+        ("1 <2 & 3 < 4 &#0000000065;", ["1 <2 & 3 < 4 A"]),
+    ],
+)
+def test_where_markup_ends(page, texts):
+    assert [block["text"] for block in split_page(page)] == texts
+
+
+def test_attributes_in_any_quotes():
+    values = attribute_values(""" ID = "a b" class='c' id=d hidden href=/e/""")
+    assert values == {"id": "a b", "class": "c", "hidden": "", "href": "/e/"}
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='>' ", '<a b="', "<!--", "</", "<?", "<title>"])
+def test_unclosed_markup_takes_linear_time(unclosed):
+    start = time.process_time()
+    assert [block["text"] for block in split_page("one" + unclosed * 100_000)] == ["one"]
+    assert time.process_time() - start < 5
+
+
 def test_accuracy_on_held_out_pages(spark, tree):
     pages, texts = zip(*example_pages(150, seed=1))
     blocks = label_blocks(spark.createDataFrame(pa.table({"html": pages, "text": texts})))
