@@ -11,6 +11,7 @@ UNKNOWN_SCORE = 0.5
 
 # Licence families, named as in SPDX identifiers without the version.
 SCORES = {
+    "0bsd": 1.0,
     "cc0": 1.0,
     "public-domain": 1.0,
     "unlicense": 1.0,
@@ -42,7 +43,9 @@ _EXCEPTION_SHARE = 0.25
 
 def family(identifier: str) -> str:
     """The label of a lower-case identifier: `gpl` for `gpl-2.0-or-later`."""
-    return re.split(r"-\d|\+", identifier)[0]
+    name = re.split(r"-\d|\+", identifier)[0]
+    referred_to = name.removeprefix("licenseref-")
+    return referred_to if referred_to in SCORES else name
 
 
 def to_postfix(tokens: Iterable[str]) -> list[str]:
@@ -89,6 +92,8 @@ def evaluate(tokens: Iterable[str]) -> tuple[float, set[str]] | None:
         if token == "with":
             stack.append((left + (1 - left) * _EXCEPTION_SHARE, labels))
         else:
-            labels |= right_labels
+            # Adding the fewer labels to the more keeps a deeply nested expression cheap.
+            fewer, labels = sorted([labels, right_labels], key=len)
+            labels |= fewer
             stack.append((max(left, right) if token == "or" else min(left, right), labels))
     return stack[0] if stack else None

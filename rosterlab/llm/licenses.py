@@ -7,6 +7,7 @@ and digits and of any characters beyond ASCII, with A-Z in lower case, so `CC-BY
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 from typing import Any, NamedTuple
 
 import ahocorasick
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterlab.llm.documents import columns_with
-from rosterlab.llm.license_expressions import UNKNOWN_SCORE, evaluate
+from rosterlab.llm.license_expressions import UNKNOWN_SCORE, evaluate, to_postfix
 from rosterlab.llm.runtime import prepare_tasks
 
 # The phrases whose every place is counted, and their labels.
@@ -31,24 +32,16 @@ NOTICE_PHRASES = {
     "affero general public license": "agpl",
     "apache license": "apache",
     "bsd license": "bsd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc nd": "cc-by-nc-nd",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
     "cc0": "cc0",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
-    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
-    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons zero": "cc0",
+    "creativecommons org publicdomain mark": "public-domain",
+    "creativecommons org publicdomain zero": "cc0",
     "dedicated to the public domain": "public-domain",
     "eclipse public license": "epl",
     "free documentation license": "gfdl",
-    "gnu gpl": "gpl",
     "isc license": "isc",
     "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl",
     "permission is hereby granted free of charge": "mit",
@@ -57,8 +50,30 @@ NOTICE_PHRASES = {
     "released into the public domain": "public-domain",
 }
 
+# How the name or address of a Creative Commons licence begins, and the wordings of its conditions.
+_COMMONS = {
+    "cc-by": ["cc by", "creative commons attribution", "creativecommons org licenses by"],
+    "nc": ["nc", "noncommercial", "non commercial"],
+    "nd": ["nd", "noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"],
+    "sa": ["sa", "sharealike", "share alike"],
+}
+
+
+def _all_phrases() -> dict[str, str]:
+    """The label of every phrase, with the regular families written out and in both spellings."""
+    labels = BASE_PHRASES | NOTICE_PHRASES
+    for use, changes in product([[], ["nc"]], [[], ["nd"], ["sa"]]):
+        parts = ["cc-by", *use, *changes]
+        wordings = map(" ".join, product(*map(_COMMONS.get, parts)))
+        labels |= dict.fromkeys(wordings, "-".join(parts))
+    for name in ("agpl", "gpl", "lgpl"):
+        wordings = f"gnu {name}", f"gnu org licenses {name}", f"{name}v2", f"{name}v3"
+        labels |= dict.fromkeys(wordings, name)
+    return labels | {phrase.replace("license", "licence"): name for phrase, name in labels.items()}
+
+
 _TAG = "spdx license identifier"
-_LABELS = BASE_PHRASES | NOTICE_PHRASES
+_LABELS = _all_phrases()
 _WORD_BYTES = bytes(
     byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in bytes(range(256)).lower()
 )
@@ -87,6 +102,10 @@ class _Match(NamedTuple):
     end: int
     word: int
 
+    @property
+    def last_word(self) -> int:
+        return self.word + self.phrase.count(" ")
+
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """`docs` with what their texts say about licences. Nothing is shuffled.
@@ -114,8 +133,10 @@ def _scan(text: bytes) -> dict[str, Any]:
     matches = list(_matches(spaced))
     base = [match for match in matches if match.phrase in BASE_PHRASES]
     base_labels = {BASE_PHRASES[match.phrase] for match in base}
-    expressions = [*_notices(matches, spaced), *_tags(matches, text)]
-    statements = list(filter(None, map(evaluate, expressions)))
+    tags, tagged_words = _tags(matches, text)
+    # A name inside a tag is weighed by the tag's expression, and is no notice of its own.
+    notices = _notices([match for match in matches if match.last_word not in tagged_words], spaced)
+    statements = list(filter(None, map(evaluate, [*notices, *tags])))
     return {
         "n_words": len(words),
         "n_base": len(base),
@@ -159,13 +180,18 @@ def _notices(matches: list[_Match], spaced: str) -> list[list[str]]:
     return expressions
 
 
-def _tags(matches: list[_Match], text: bytes) -> list[Iterator[str]]:
-    """The tokens that follow each SPDX tag on its line, read from the original text."""
-    last_words = [match.word + _TAG.count(" ") for match in matches if match.phrase == _TAG]
+def _tags(matches: list[_Match], text: bytes) -> tuple[list[Iterator[str]], set[int]]:
+    """The tokens after each SPDX tag on its line, and the words that their expressions take up."""
+    last_words = [match.last_word for match in matches if match.phrase == _TAG]
     if not last_words:
-        return []
+        return [], set()
     word_ends = [word.end() for word in re.finditer(rb"[^ ]+", text.translate(_WORD_BYTES))]
-    return [_tokens_from(text, word_ends[word]) for word in last_words]
+    taken: set[int] = set()
+    for word in last_words:
+        expression = " ".join(to_postfix(_tokens_from(text, word_ends[word])))
+        n_words = len(expression.encode().translate(_WORD_BYTES).split())
+        taken.update(range(word + 1, word + 1 + n_words))
+    return [_tokens_from(text, word_ends[word]) for word in last_words], taken
 
 
 def _tokens_from(text: bytes, offset: int) -> Iterator[str]:

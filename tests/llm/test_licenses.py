@@ -1,6 +1,7 @@
 """All notices and tags here are made up for the tests, and license nothing."""
 
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,6 +33,11 @@ def by_brute_force(text):
     }
 
 
+def labels_and_scores(spark, texts):
+    result = rows_of(scan_licenses(documents(spark, numbered(list(texts)))))
+    return {row["text"]: (row["labels"], round(row["score"], 9)) for row in result}
+
+
 @pytest.mark.parametrize(
     ("infix", "postfix"),
     [
@@ -57,6 +63,12 @@ def test_any_tokens_give_a_score_or_nothing(tokens):
     assert statement is None or 0 <= statement[0] <= 1
 
 
+def test_a_deeply_nested_expression_is_quick():
+    start = time.process_time()
+    _, labels = evaluate(token for n in range(50_000) for token in (f"own{n}", "or", "("))
+    assert len(labels) == 50_000 and time.process_time() - start < 5
+
+
 def test_tags_and_notices(spark):
     expected = {
         "// SPDX-License-Identifier: MIT OR GPL-2.0-or-later\nand more": ("gpl,mit", 0.9),
@@ -71,8 +83,32 @@ def test_tags_and_notices(spark):
         "Apache License. All rights reserved.": ("apache,reserved", 0.0),
         "Wir sind mit dabei, und permit licenses.": ("", 0.5),
     }
-    result = rows_of(scan_licenses(documents(spark, numbered(list(expected)))))
-    assert {row["text"]: (row["labels"], round(row["score"], 9)) for row in result} == expected
+    assert labels_and_scores(spark, expected) == expected
+
+
+def test_a_name_inside_a_tag_counts_only_as_the_tag_says(spark):
+    tag = "SPDX-License-Identifier:"
+    expected = {
+        f"{tag} MIT OR CC-BY-NC-4.0": ("cc-by,cc-by-nc,mit", 0.9),
+        f"{tag} (CC-BY-NC-4.0 AND MIT) OR 0BSD": ("0bsd,cc-by,cc-by-nc,mit", 1.0),
+        f"{tag} MIT OR CC-BY-NC-4.0\nPhotos: CC BY-ND": ("cc-by,cc-by-nc,cc-by-nd,mit", 0.3),
+        f"{tag} MIT All rights reserved": ("mit,reserved", 0.0),
+        f"{tag} LicenseRef-Proprietary": ("proprietary", 0.0),
+    }
+    assert labels_and_scores(spark, expected) == expected
+
+
+def test_conditions_are_found_in_any_usual_wording(spark):
+    expected = {
+        "Creative Commons Attribution-Non-Commercial 4.0": ("cc-by-nc", 0.2),
+        "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", 0.3),
+        "Creative Commons Attribution-NonCommercial-No Derivative Works": ("cc-by-nc-nd", 0.1),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa", 0.6),
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": ("cc-by-nc-sa", 0.2),
+        "the GNU Lesser General Public Licence": ("lgpl", 0.7),
+        "under GPLv3 or the MIT Licence": ("gpl,mit", 0.9),
+    }
+    assert labels_and_scores(spark, expected) == expected
 
 
 def test_base_phrases_in_odd_rows(spark):
