@@ -43,7 +43,12 @@ RULES = (
     Rule("letters", "n_plain_words > 0.85 * n_words", "n_plain_words + 3 < 0.7 * n_words"),
     Rule("capitals", "n_upper_words < 0.1 * n_words", "n_upper_words > 0.3 * n_words + 2"),
     Rule("shouting", "n_exclamations < 0.02 * n_words", "n_exclamations > 0.2 * n_words + 2"),
-    Rule("grammar", "n_stop_words > 0.15 * n_words", "n_stop_words + 2 < 0.08 * n_words"),
+    # The stop words are all Latin, so their lack says nothing against words of another script.
+    Rule(
+        "grammar",
+        "n_stop_words > 0.15 * n_words",
+        "n_stop_words + 2 < 0.08 * (n_words - n_non_latin_words)",
+    ),
     Rule(
         "word_length",
         "word_chars > 4.4 * n_words AND word_chars < 6.5 * n_words",

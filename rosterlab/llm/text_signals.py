@@ -30,7 +30,8 @@ SIGNALS = {
     "n_lines": "lines",
     "n_distinct_words": "different words",
     "n_stutters": "words equal to the word before",
-    "n_plain_words": "words of only letters, apart from ordinary punctuation around them",
+    "n_plain_words": "words of letters, with inner hyphens or apostrophes and punctuation around",
+    "n_non_latin_words": "plain words without any Latin letter",
     "n_upper_words": "words without lower-case letters but with capitals",
     "n_stop_words": "words among STOP_WORDS",
     "n_sentence_ends": "words that end in a full stop, question mark or exclamation mark",
@@ -47,7 +48,11 @@ STOP_WORDS = {
     "fr": "au dans de des du en est et la le les par pour que qui sur un une",
 }
 
-_PUNCTUATION = ".,;:?'\"()«»“”‘’¿¡"
+_PUNCTUATION = ".,;:?'\"()«»“”‘’¿¡„،؟।"
+# Marks are the vowel signs of Indic scripts, and accents that are stored apart from their letter.
+_PLAIN_WORD = r"^\pL[\pL\pM]*(['’-]\pL[\pL\pM]*)*$"
+_NON_LATIN = r"^\P{Latin}+$"
+_SENTENCE_END = r"[.?!؟।]['\")»”“’]*$"
 _REPEAT_WINDOW = 5
 
 
@@ -76,18 +81,32 @@ def _spelling(vocabulary: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = utf8(vocabulary)
     bare = pc.utf8_trim(vocabulary, _PUNCTUATION)
     stop_words = pa.array(" ".join(STOP_WORDS.values()).split(), vocabulary.type)
+    is_plain = pc.utf8_is_alpha(bare)
+    is_plain = pc.or_(is_plain, _matches_among(bare, pc.invert(is_plain), _PLAIN_WORD))
+    is_beyond_ascii = pc.invert(pc.string_is_ascii(bare))
+    last_bytes = data[offsets[1:] - 1]
+    may_close = pa.array((last_bytes > 0x7F) | np.isin(last_bytes, list(b"'\")")))
+    ends_sentence = np.isin(last_bytes, list(b".?!"))
+    ends_otherwise = _matches_among(vocabulary, may_close, _SENTENCE_END)
     amounts = {
         "word_chars": pc.utf8_length(vocabulary),
         "n_symbols": np.diff(offsets_of(np.isin(data, list(SYMBOLS.encode())))[offsets]),
-        "n_plain_words": pc.utf8_is_alpha(bare),
+        "n_plain_words": is_plain,
+        "n_non_latin_words": _matches_among(bare, pc.and_(is_plain, is_beyond_ascii), _NON_LATIN),
         "n_upper_words": pc.utf8_is_upper(vocabulary),
         "n_stop_words": pc.is_in(pc.ascii_lower(bare), stop_words),
-        "n_sentence_ends": np.isin(data[offsets[1:] - 1], list(b".?!")),
-        "n_exclamations": data[offsets[1:] - 1] == ord("!"),
+        "n_sentence_ends": pc.or_(ends_sentence, ends_otherwise),
+        "n_exclamations": last_bytes == ord("!"),
     }
     return {name: np.asarray(amount) for name, amount in amounts.items()}
 
 
+def _matches_among(words: pa.Array, is_tried: pa.Array, pattern: str) -> pa.Array:
+    """Whether each word is tried and matches. A cheap test picks the few that are worth trying."""
+    matches = pc.match_substring_regex(words.filter(is_tried), pattern)
+    return pc.replace_with_mask(is_tried, is_tried, matches)
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     owners, span = words.owners, _REPEAT_WINDOW - 1
     starts = np.flatnonzero(owners[span:] == owners[:-span])

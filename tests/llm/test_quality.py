@@ -78,6 +78,22 @@ def test_junk_goes_and_one_objection_does_not_condemn(spark):
     assert verdicts[rows[150][0]]["objections"] == "lines"
 
 
+def test_no_rule_objects_to_other_scripts_or_to_elisions(spark):
+    texts = [
+        "Вчера вечером мы долго гуляли по старому городу и говорили о книгах, которые прочитали "
+        "летом. Потом начался дождь, и нам пришлось спрятаться в маленьком кафе возле моста.",
+        "कल शाम हम पुराने शहर में देर तक घूमते रहे और किताबों की बात करते रहे। "
+        "फिर बारिश शुरू हुई और हमें पुल के पास एक छोटे कैफ़े में रुकना पड़ा।",
+        "L'homme qu'on a vu aujourd'hui n'est pas celui-là, c'est-à-dire qu'il n'a jamais été "
+        "l'ami d'Anne. J'ai dit qu'elle s'en irait peut-être l'après-midi.",
+        " ".join(f"“{prose(seed, 9).replace('.', '')}.”" for seed in range(8)),
+    ]
+    rows = numbered([*texts, *(prose(seed, 80) for seed in range(100)), *map(junk, range(20))])
+    verdicts = {row["doc_id"]: row for row in rows_of(judge_quality(documents(spark, rows)))}
+    for doc_id, text in rows[: len(texts)]:
+        assert verdicts[doc_id]["kept"] and not verdicts[doc_id]["objections"], text
+
+
 def test_a_clean_corpus_and_an_empty_one_lose_nothing(spark):
     clean = numbered([prose(seed, 10 + seed % 200) for seed in range(600)])
     assert keep_good(documents(spark, clean)).count() == len(clean)
