@@ -10,7 +10,7 @@ the ids are read off backwards. This takes linear time and no queue of merges.
 import json
 import math
 import re
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 import ahocorasick
 import pyarrow as pa
@@ -22,6 +22,8 @@ from rosterlab.llm.arrays import binary_array, flat_lists, utf8
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.llm.tokenizing import WordwiseEncoder
 
+_PAIRS_REMEMBERED = 1 << 15
+
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`docs` with the `ids` of their texts, equal to those of the `tokenizers` library.
@@ -78,6 +80,8 @@ class PrefixEncoder:
             if id_ in self._origins:
                 self._suffixes.add_word(text, id_)
         self._suffixes.make_automaton()
+        # With all merges known, a pair's answer is final. Long runs ask about few pairs.
+        self._fits = lru_cache(_PAIRS_REMEMBERED)(self._compatible)
 
     def encode(self, word: str) -> list[int]:
         """The ids of one word, which is spelt in the vocabulary's alphabet."""
@@ -85,7 +89,7 @@ class PrefixEncoder:
         for end, token in self._suffixes.iter(word):
             if end == len(last_tokens):
                 before = end - self._lengths[token]
-                if before < 0 or self._compatible(last_tokens[before], token):
+                if before < 0 or self._fits(last_tokens[before], token):
                     last_tokens.append(token)
         ids, end = [], len(word) - 1
         while end >= 0:
