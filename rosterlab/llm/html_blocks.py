@@ -62,7 +62,8 @@ BLOCK = pa.struct(
 @F.arrow_udf(from_arrow_type(pa.list_(BLOCK)))
 def text_blocks(pages: pa.Array) -> pa.Array:
     """The `BLOCK`s of each page's HTML, in page order. Null has none."""
-    return pa.array([split_page(page.as_py() or "") for page in pages], pa.list_(BLOCK))
+    decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.binary()))
+    return pa.array([split_page(page) for page in decoded], pa.list_(BLOCK))
 
 
 def split_page(html: str) -> list[dict[str, Any]]:

@@ -24,8 +24,8 @@ def extract_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
     Blocks that `tree` accepts are joined in page order by an empty line; without a tree, one is
     trained on the built-in examples. Null HTML, or a page without main text, gives an empty text.
-    Broken markup is read as far as it goes, and nothing is cut off. Each row is handled on its own,
-    so ids, repeats and the size of the table do not matter.
+    Broken markup is read as far as it goes, bytes that are not UTF-8 become U+FFFD, and nothing is
+    cut off. Each row is handled on its own, so ids, repeats and the table's size do not matter.
     """
     spark = prepare_tasks(pages.sparkSession)
     if tree is None:

@@ -110,7 +110,8 @@ class LabelModel:
 def measure(docs: DataFrame) -> DataFrame:
     """Every row's key, `doc_id` and `SIGNALS`, stored so that the texts are read only once."""
     prepare_tasks(docs.sparkSession)
-    measured = docs.select(*key_columns(), "doc_id", text_signals("text").alias("signals"))
+    signals = text_signals(F.make_valid_utf8("text")).alias("signals")
+    measured = docs.select(*key_columns(), "doc_id", signals)
     return materialize_as_table(measured.select("*", "signals.*").drop("signals"))
 
 
@@ -156,7 +157,8 @@ def judge_quality(
     `base_failed` marks texts of under ten words, null and empty ones among them, and texts with
     over a fifth of their words in repeated phrases. Any other is `kept` if its probability of being
     good reaches `min_probability`. `objections` names the rules that voted against it. Every row is
-    judged and counted, whatever its doc_id; an empty table gives no rows.
+    judged and counted, whatever its doc_id; an empty table gives no rows. Bytes that are not UTF-8
+    count as U+FFFD.
     """
     verdicts = _verdicts(docs, rules, min_probability)
     against = (F.when(rule.vote == BAD, rule.name) for rule in rules)

@@ -73,6 +73,12 @@ def test_layouts_and_broken_markup(spark, tree):
     assert extract_text(documents(spark, [], html=[]), tree).collect() == []
 
 
+def test_a_page_in_another_encoding_is_still_read(spark, tree):
+    pages = spark.createDataFrame(pa.table({"raw": [f"<p>{ONE} café".encode("latin-1")]}))
+    extracted = extract_text(pages.selectExpr("string(raw) AS html"), tree)
+    assert extracted.select("text").collect() == [(f"{ONE} caf\ufffd",)]
+
+
 MARKUP = "<p> </p> <div> </div> <a href> </a> <li> <svg> <td> <h1> <![ <! <? &# 9 x < > &".split()
 
 

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -47,6 +48,19 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    texts = [prose(0, 90).encode() + b" caf\xe9 \xff end", b"\x80" + prose(1, 90).encode()]
+    docs = spark.createDataFrame(pa.table({"doc_id": [0, 1], "raw": texts}))
+    docs = docs.selectExpr("doc_id", "string(raw) AS text", "'site' AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id"))
+
+    readable = [text.decode(errors="replace") for text in texts]
+    assert [piece["ids"] for piece in pieces] == [[*library_ids(WORDS, t), 1] for t in readable]
+
+
 def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     good, bad = [(doc_id, prose(doc_id, 150)) for doc_id in range(20)], [(20, None), (21, "one")]
     documents(spark, good + bad).write.parquet(str(tmp_path / "documents.parquet"))
