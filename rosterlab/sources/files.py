@@ -37,14 +37,18 @@ class Folder:
         if self.has(new_name) or not self._system.rename(self._hadoop_path(self / name), target):
             raise FileExistsError(f"{self / new_name} was written by another job")
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._hadoop_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
     def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         staged = f"{name}.{uuid.uuid4().hex}"

@@ -14,7 +14,8 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Without that setting it lies in the warehouse directory, until the application ends.
+    Without that setting it lies in the warehouse directory, until the application ends. On a
+    cluster that must not be a local folder, which each executor would take for one of its own.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -24,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
             if not (current or "").startswith(Folder(spark, configured) / ""):
                 context.setCheckpointDir(configured)
         elif current is None:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path
+            if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(OwnFolder(spark, warehouse, "scratch").path)
         return context.getCheckpointDir()
 
@@ -70,10 +73,10 @@ class Workspace:
         self.spark.conf.set(_DROP_SHUFFLES, self._drop_shuffles)
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write `rows` to shared storage and return the written table."""
+    def store(self, rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
+        """Write `rows` to shared storage, with these Parquet `options`, and return the table."""
         folder = OwnFolder(self.spark, shared_folder(self.spark), "table")
-        rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path, mode="append")
         table = self.spark.read.schema(rows.schema).parquet(folder.path)
         self._folders[table] = folder
         return table

@@ -90,12 +90,25 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
-def test_without_a_configured_folder_they_go_to_the_warehouse(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def unconfigured(spark, tmp_path, monkeypatch):
+    """A session without `spark.checkpoint.dir`, whose warehouse is a local folder."""
     session, chosen = spark.newSession(), [None]
     monkeypatch.setitem(vars(session), "conf", {"spark.sql.warehouse.dir": str(tmp_path)})
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
     monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
-    assert f"{tmp_path}/scratch-" in shared_folder(session)
+    return session
+
+
+def test_without_a_configured_folder_they_go_to_the_warehouse(unconfigured, tmp_path):
+    assert f"{tmp_path}/scratch-" in shared_folder(unconfigured)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_refuses_a_local_folder_that_nobody_chose(unconfigured, master, monkeypatch):
+    monkeypatch.setattr(unconfigured.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)
 
 
 def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
