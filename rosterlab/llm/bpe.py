@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterlab.llm.arrays import binary_array, flat_lists, utf8
-from rosterlab.llm.runtime import prepare_tasks
+from rosterlab.llm.runtime import send_file
 from rosterlab.llm.tokenizing import WordwiseEncoder
 
 _PAIRS_REMEMBERED = 1 << 15
@@ -32,12 +32,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     recognised, and none is added. A null or empty text has no ids, and nothing is truncated. Each
     row is encoded on its own, so ids, repeats and the size of the table do not matter.
     """
+    tokenizer = send_file(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("ARRAY<INT>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _column_encoder(tokenizer_path)(texts)
+        return _column_encoder(tokenizer.local_path())(texts)
 
-    prepare_tasks(docs.sparkSession)
     return docs.withColumn("ids", encode("text"))
 
 
@@ -46,10 +46,11 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and broken UTF-8 becomes U+FFFD.
     """
+    tokenizer = send_file(rows.sparkSession, tokenizer_path)
 
     @F.arrow_udf("STRING")
     def decode(id_lists: pa.Array) -> pa.Array:
-        spellings = _token_bytes(tokenizer_path)
+        spellings = _token_bytes(tokenizer.local_path())
         ids, bounds = flat_lists(id_lists)
         ids = ids.fill_null(-1).to_numpy()
         is_unknown = (ids < 0) | (ids >= len(spellings))
@@ -57,7 +58,6 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
         texts = binary_array(data, offsets[bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    prepare_tasks(rows.sparkSession)
     return rows.withColumn("decoded", decode("ids"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.llm.arrays import binary_array, flat_lists, list_array, offsets_of
 from rosterlab.llm.documents import columns_with
-from rosterlab.llm.runtime import prepare_tasks
+from rosterlab.llm.runtime import prepare_tasks, send_file
 from rosterlab.llm.tokenizing import library_encoder
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
@@ -35,10 +35,11 @@ def cut_pieces(
     `ids` is an array or, `as_bytes`, a binary of little-endian unsigned 32-bit integers.
     A null or empty text is one piece of just `end_id`. Every row counts, whatever its doc_id.
     """
+    tokenizer = send_file(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, offsets = flat_lists(library_encoder(tokenizer_path)(batch["text"], end_id))
+            ids, offsets = flat_lists(library_encoder(tokenizer.local_path())(batch["text"], end_id))
             n_pieces = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(batch)), n_pieces)
             pieces = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
@@ -54,7 +55,6 @@ def cut_pieces(
                 }
             )
 
-    prepare_tasks(docs.sparkSession)
     kind = "BINARY" if as_bytes else "ARRAY<INT>"
     schema = f"doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids {kind}"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

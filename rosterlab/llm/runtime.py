@@ -1,15 +1,20 @@
 """What a session needs before this package's Python code runs in its tasks."""
 
+import hashlib
 import io
+import posixpath
 import threading
 import zipfile
+from collections.abc import Callable
 from importlib.resources import files
 from pathlib import Path
+from typing import NamedTuple
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from rosterlab.session import prepare
-from rosterlab.sources.files import OwnFolder
+from rosterlab.sources.files import Folder, OwnFolder
 from rosterlab.sources.scratch import shared_folder
 
 _ARCHIVE = "rosterlab-tasks.zip"
@@ -23,20 +28,48 @@ _TEXT_SETTINGS = {
 }
 
 
+class SentFile(NamedTuple):
+    """A file of which Spark gives every executor a copy, also one that joins later."""
+
+    name: str
+
+    def local_path(self) -> str:
+        """Where the running task finds its copy."""
+        return SparkFiles.get(self.name)
+
+
 def prepare_tasks(spark: SparkSession) -> SparkSession:
     """Bound the session's batches of text, and send this library to its executors once."""
     prepare(spark, _TEXT_SETTINGS)
     package = files("rosterlab")
     # A package that is not a plain folder came as an archive, which Spark has already sent.
     if isinstance(package, Path):
-        with _SENDING:
-            if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-                folder = OwnFolder(spark, shared_folder(spark), "code")
-                folder.create_file(_ARCHIVE, _zipped(package))
-                spark.sparkContext.addPyFile(folder / _ARCHIVE)
+        _send_once(spark, _ARCHIVE, lambda: _zipped(package), spark.sparkContext.addPyFile)
     return spark
 
 
+def send_file(spark: SparkSession, path: str) -> SentFile:
+    """`prepare_tasks`, and send a small file along: a local one, or any whose URI Spark can open.
+
+    The copy is named after its content, so files of one name stay apart and a changed one is seen.
+    """
+    folder, name = posixpath.split(path)
+    content = Folder(spark, folder).read_bytes(name) if ":/" in path else Path(path).read_bytes()
+    sent = SentFile(hashlib.sha256(content).hexdigest()[:32] + Path(name).suffix)
+    _send_once(prepare_tasks(spark), sent.name, lambda: content, spark.sparkContext.addFile)
+    return sent
+
+
+def _send_once(
+    spark: SparkSession, name: str, content: Callable[[], bytes], add: Callable[[str], None]
+) -> None:
+    with _SENDING:
+        if not any(sent.endswith(name) for sent in spark.sparkContext.listFiles):
+            folder = OwnFolder(spark, shared_folder(spark), "sent")
+            folder.create_file(name, content())
+            add(folder / name)
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:

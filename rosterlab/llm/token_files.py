@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.llm.arrays import offsets_of
 from rosterlab.llm.documents import KEY, key_columns
-from rosterlab.llm.runtime import prepare_tasks
+from rosterlab.llm.runtime import send_file
 from rosterlab.llm.tokenizing import library_encoder
 from rosterlab.sources.scratch import Workspace
 
@@ -37,12 +37,14 @@ def write_token_files(
 
     A null or empty text is just `end_id`. Every row is written: rows of one doc_id stand together,
     ordered by a hash of their text, and a null doc_id comes last. An empty table gives empty files.
+    A very long text is one row like any other, and makes its stripe longer than `stripe_bytes`.
     """
+    spark, tokenizer = docs.sparkSession, send_file(docs.sparkSession, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, n_before = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
         for batch in batches:
-            ids = library_encoder(tokenizer_path)(batch["text"], end_id)
+            ids = library_encoder(tokenizer.local_path())(batch["text"], end_id)
             lengths = ids.value_lengths().cast(pa.int64())
             starts = n_before + offsets_of(lengths.to_numpy())
             n_before = starts[-1]
@@ -56,7 +58,6 @@ def write_token_files(
                 }
             )
 
-    spark = prepare_tasks(docs.sparkSession)
     layout = {
         "orc.stripe.size": stripe_bytes,
         "orc.rows.between.memory.checks": 256,

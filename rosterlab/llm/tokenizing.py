@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BinaryType, LongType
 from tokenizers import Tokenizer
 
 from rosterlab.llm.arrays import binary_array, flat_lists, list_array, text_slices, utf8
@@ -24,7 +24,7 @@ _PROBE = "It's  a\ttest,\n\n 12 345 é\u00a0 x \u0301y ΟΔΟΣ 'll .\r\n... 漢
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in `folder`, by default $TOKENIZER_DIR. Executors read it there."""
+    """The path of a tokenizer in `folder`, by default $TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -36,6 +36,13 @@ def ids_crc32(id_lists: pa.Array) -> pa.Array:
     return pa.array(map(zlib.crc32, lists), pa.int64())
 
 
+@F.arrow_udf(BinaryType())
+def ids_as_bytes(id_lists: pa.Array) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = flat_lists(id_lists)
+    return binary_array(ids.to_numpy().astype("<u4"), 4 * offsets).cast(pa.binary())
+
+
 class WordwiseEncoder:
     """Applies `encode`, which gives the ids of each of some strings, to whole columns of text.
 
