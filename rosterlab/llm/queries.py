@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.llm import (
     bpe,
+    collocations,
     html_extraction,
     impact_search,
     jaccard_join,
@@ -12,14 +13,16 @@ from rosterlab.llm import (
     line_dedup,
     packing,
     quality,
+    sentence_pieces,
     suffix_dedup,
     token_files,
 )
-from rosterlab.llm.tokenizing import ids_crc32, tokenizer_file
+from rosterlab.llm.tokenizing import ids_as_bytes, ids_crc32, tokenizer_file
 from rosterlab.sources.scratch import materialize_as_table, output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 4096
 
 
@@ -109,3 +112,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars")
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document with SentencePiece, and give digests of both results."""
+    model = tokenizer_file(PIECE_TOKENIZER, tokenizer_dir)
+    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir), model)
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most closely bound phrases of two to four words, seen 30 times."""
+    frequent = collocations.frequent_phrases(read_table(spark, data_dir), min_count=30, max_words=4)
+    return collocations.strongest(collocations.collocations(frequent), 2000).selectExpr(
+        "lang",
+        "CAST(rank AS BIGINT) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_in_lang AS n",
+        "score",
+    )
