@@ -2,15 +2,18 @@
 
 The index has a posting for every non-zero component. Postings of one dimension and one quantised
 value, their *impact*, form a segment. A search adds up segments by descending impact, and ends
-once it can prove that only a few vectors may still be among the best. Those are rescored exactly.
+once it can prove that only a few vectors may still reach the *bar*, the k-th best exact score so
+far. Those are rescored exactly.
 
-Vectors are dealt into shards of bounded size, and each shard meets the queries in blocks. A task
-therefore holds one shard and one block, and returns k rows per query.
+Vectors are dealt into shards of bounded size, and queries are packed into blocks, each one row. A
+*tile* is a block and a group of shards. Its task reads the shards in turn, carries every query's
+bar from one to the next, and returns k rows per query.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import groupby
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -31,22 +34,27 @@ _VALUES_AT_ONCE = 1 << 21
 # Rescoring is cheaper than reading on once this share of a shard is left.
 _RESCORED_SHARE = 1 / 32
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# `overflow` is 1 for a score above the range of a long, and -1 for one below it.
+_HITS = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.int8()}
+)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, in which each component x of `embedding` is floor(scale * x).
 
-    Rows take no part if the id or the embedding is null, if a component is null or not finite, or
-    if the vector is so long that scores could overflow 64 bits. Of several vectors under one id,
-    the least is taken.
+    The whole numbers are kept as doubles, which hold them exactly at any size. Rows take no part if
+    the id or the embedding is null, or if a component is null or not finite. Of several vectors
+    under one id, the least is taken.
     """
-    scaled = f"{scale} * CAST(x AS DOUBLE)"
-    squared_length = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scaled}) + 1, 2))"
+    scaled, infinity = f"{scale} * CAST(x AS DOUBLE)", "double('inf')"
+    whole = f"""CASE WHEN abs({scaled}) < {2**53} THEN double(floor({scaled}))
+                     WHEN abs({scaled}) < {infinity} THEN {scaled}
+                     ELSE raise_error('a component overflows when it is scaled') END"""
     return (
-        embeddings.where(f"vec_id IS NOT NULL AND {squared_length} < 9.2E18")
+        embeddings.where(f"vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < {infinity})")
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.expr(f"min(transform(embedding, x -> floor({scaled}))) AS vector"))
+        .agg(F.expr(f"min(transform(embedding, x -> {whole})) AS vector"))
     )
 
 
@@ -57,12 +65,13 @@ def build_index(vectors: DataFrame, shard_size: int = 4096) -> DataFrame:
     dealt = dealt.repartition(shuffle_partitions(vectors.sparkSession), "shard")
     members = F.expr("sort_array(collect_list(struct(vec_id, vector))) AS members")
 
-    unit = f"shiftleft(1L, greatest(CAST(log2(abs(value)) AS INT) - {_IMPACT_DIGITS - 1}, 0))"
-    impact = f"IF(value < 0, -1, 1) * (abs(value) DIV {unit} * {unit} + ({unit} - 1) DIV 2)"
+    unit = f"pow(2, greatest(floor(log2(abs(value))) - {_IMPACT_DIGITS - 1}, 0)) AS unit"
+    impact = "sign(value) * (floor(abs(value) / unit) * unit + greatest(unit / 2 - 1, 0))"
     segment = "struct(abs(impact) AS size, impact, dimension, vec_ids)"
     segments = (
         dealt.selectExpr("shard", "vec_id", "posexplode_outer(vector) AS (dimension, value)")
         .where("value != 0")
+        .selectExpr("*", unit)
         .groupBy("shard", "dimension", F.expr(impact).alias("impact"))
         .agg(F.collect_list("vec_id").alias("vec_ids"))
         .groupBy("shard")
@@ -71,42 +80,95 @@ def build_index(vectors: DataFrame, shard_size: int = 4096) -> DataFrame:
     return materialize_as_table(dealt.groupBy("shard").agg(members).join(segments, "shard", "left"))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, block_size: int = 8192) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, block_size: int = 16_384, group_size: int = 16
+) -> DataFrame:
     """The `k` highest inner products of each of `queries`: `query_id`, `rank`, `vec_id`, `score`.
 
     `queries` are `integer_vectors` too, and none finds the vector of its own id. Ties go to the
     smaller vec_id. A shorter vector counts as filled up with zeros. With fewer than `k` other
-    vectors a query gets them all, and an empty index or query table gives no rows.
+    vectors a query gets them all, and an empty index or query table gives no rows. Vectors may be
+    of any size: the search fails only if a score that it must return does not fit a long.
+
+    A task holds `block_size` queries and `group_size` shards, so lower both for wide vectors.
     """
     if k < 1:
         raise ValueError("k must be positive")
 
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        hits = _Shard(shard).search(block, k) if len(shard) and len(block) else []
-        return pa.Table.from_batches(list(hits), _HITS)
+    def search_tile(shards: pa.Table, block: pa.Table) -> pa.Table:
+        members = block["members"].combine_chunks().flatten()
+        starts = range(0, len(members), _QUERIES_AT_ONCE)
+        searches = [_Search(_Vectors(members[at : at + _QUERIES_AT_ONCE]), k) for at in starts]
+        for row in range(len(shards)):
+            shard = _Shard(shards.slice(row, 1))
+            for each in searches:
+                each.read(shard)
+        return pa.Table.from_batches([each.hits() for each in searches], _HITS)
 
-    spark = prepare_tasks(index.sparkSession)
-    last_shard = index.selectExpr("coalesce(max(shard), 0)").first()[0]
-    n_blocks = max(1, math.ceil(queries.count() / block_size))
-    shards = index.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    blocks = queries.selectExpr(
-        "vec_id",
-        "vector",
-        f"explode(sequence(0L, {last_shard})) AS shard",
-        f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
-    )
     # A tile is much work for its bytes, so small tiles must not be merged into one task.
+    n_tasks = shuffle_partitions(prepare_tasks(index.sparkSession))
     shards, blocks = (
-        side.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
-        for side in (shards, blocks)
+        side.repartition(n_tasks, "group", "block").groupBy("group", "block")
+        for side in _tiles(index, queries, block_size, group_size)
     )
     hits = shards.cogroup(blocks).applyInArrow(search_tile, from_arrow_schema(_HITS))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    error = "raise_error(format_string('the score of %d and %d overflows', query_id, vec_id))"
+    return (
+        hits.withColumn("rank", F.row_number().over(order))
+        .where(f"rank <= {k}")
+        .selectExpr("query_id", "rank", "vec_id", f"IF(overflow = 0, score, {error}) AS score")
+    )
+
+
+def _tiles(
+    index: DataFrame, queries: DataFrame, block_size: int, group_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The shards and the packed queries of every `group` and `block`."""
+    n_shards = index.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+    n_blocks = max(1, math.ceil(queries.count() / block_size))
+    to_fill_cores = min(n_shards, index.sparkSession.sparkContext.defaultParallelism / n_blocks)
+    n_groups = math.ceil(max(n_shards / group_size, to_fill_cores))
+    blocks = queries.groupBy(F.expr(f"pmod(xxhash64(vec_id), {n_blocks}) AS block")).agg(
+        F.expr("collect_list(struct(vec_id, vector)) AS members")
+    )
+    every_block = f"explode(sequence(0L, {n_blocks - 1})) AS block"
+    return (
+        index.selectExpr("*", f"shard % {n_groups} AS group", every_block),
+        blocks.selectExpr("*", f"explode(sequence(0L, {n_groups - 1})) AS group"),
+    )
+
+
+class _Vectors:
+    """`ids` and a `matrix` of rows filled up with zeros. No row reaches 2 to its `exponents`."""
+
+    def __init__(self, members: pa.StructArray) -> None:
+        values, offsets = flat_lists(members.field("vector"))
+        lengths = np.diff(offsets)
+        self.ids = members.field("vec_id").to_numpy()
+        self.matrix = np.zeros((len(lengths), max(lengths.max(), 1)))
+        self.matrix[np.arange(self.matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
+        self.exponents = np.frexp(np.abs(self.matrix).max(axis=1))[1]
+        self._longs = np.where(self.exponents[:, None] < 63, self.matrix, 0).astype(np.int64)
+
+    def products(self, rows: np.ndarray, other: "_Vectors", other_rows: np.ndarray) -> np.ndarray:
+        """Exact inner products: longs, or Python integers if one might not fit."""
+        width = min(self.matrix.shape[1], other.matrix.shape[1])
+        n_parts = 1 + len(rows) * width // _VALUES_AT_ONCE
+        parts = zip(np.array_split(rows, n_parts), np.array_split(other_rows, n_parts))
+        exact = np.concatenate(
+            [np.einsum("ij,ij->i", self._longs[a, :width], other._longs[b, :width]) for a, b in parts]
+        )
+        n_digits = self.exponents[rows] + other.exponents[other_rows] + width.bit_length()
+        for pair in np.flatnonzero(n_digits > 63):
+            exact = exact.astype(object, copy=False)
+            factors = self.matrix[rows[pair]], other.matrix[other_rows[pair]]
+            exact[pair] = sum(map(mul, *(map(int, factor) for factor in factors)))
+        return exact
 
 
 class _Segment(NamedTuple):
-    impact: int
+    impact: float
     dimension: int
     slots: np.ndarray
 
@@ -123,83 +185,92 @@ class _Tier(NamedTuple):
 
 
 class _Shard:
-    """One row of the index, unpacked in a task."""
+    """One row of the index, unpacked in a task. Its `tiers` are in units of 2 to its `exponent`."""
 
     def __init__(self, row: pa.Table) -> None:
-        members = row["members"].combine_chunks().flatten()
-        self._ids = members.field("vec_id").to_numpy()
-        self._vectors = _matrix(members.field("vector"))
+        self.vectors = _Vectors(row["members"].combine_chunks().flatten())
+        self.exponent = self.vectors.exponents.max()
 
         stored = row["segments"].combine_chunks().flatten()
         posted, bounds = flat_lists(stored.field("vec_ids"))
-        slots = np.split(np.searchsorted(self._ids, posted.to_numpy()), bounds[1:-1])
-        impacts, dimensions = (stored.field(name).to_pylist() for name in ("impact", "dimension"))
-        segments = map(_Segment, impacts, dimensions, slots)
-
-        rest = self._vectors.astype(float)
-        # Scores are summed in single precision, so the bounds allow for its rounding.
-        rounding = np.linalg.norm(rest, axis=1) * (rest.shape[1] + 8) * 2.0**-21
-        tiers = [list(each) for _, each in groupby(segments, lambda s: s.impact.bit_length())]
-        self._tiers = []
+        slots = np.split(np.searchsorted(self.vectors.ids, posted.to_numpy()), bounds[1:-1])
+        impacts = np.ldexp(stored.field("impact").to_numpy(), -self.exponent).tolist()
+        segments = map(_Segment, impacts, stored.field("dimension").to_pylist(), slots)
+
+        rest = np.ldexp(self.vectors.matrix, -self.exponent)
+        # Scores are summed in single precision, so the bounds allow for rounding and underflow.
+        rounding = (np.linalg.norm(rest, axis=1) * 2.0**-21 + 2.0**-120) * (rest.shape[1] + 8)
+        tiers = [list(each) for _, each in groupby(segments, lambda s: math.frexp(s.impact)[1])]
+        self.tiers = []
         for tier in tiers or [[]]:
             for segment in tier:
                 rest[segment.slots, segment.dimension] -= segment.impact
             unread = np.linalg.norm(rest, axis=1) + rounding
-            self._tiers.append(_Tier(tier, unread.astype(np.float32)))
-
-    def search(self, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-        """Each query's best `k` in this shard."""
-        for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            vectors = _matrix(batch["vector"], self._vectors.shape[1])
-            yield from self._score_at_a_time(batch["vec_id"].to_numpy(), vectors, k)
-
-    def _score_at_a_time(
-        self, ids: np.ndarray, queries: np.ndarray, k: int
-    ) -> Iterator[pa.RecordBatch]:
-        n_leaders, few = min(k, len(self._ids)), k + len(self._ids) * _RESCORED_SHARE
-        scores = np.where(self._ids[:, None] == ids, np.float32(-np.inf), np.float32(0))
-        for tier in self._tiers:
-            weights = np.ascontiguousarray(queries.T, np.float32)
+            self.tiers.append(_Tier(tier, unread.astype(np.float32)))
+
+
+class _Search:
+    """Some queries, and the best `k` of each in the shards read so far."""
+
+    def __init__(self, queries: _Vectors, k: int) -> None:
+        self._queries, self._k = queries, k
+        self._askers = self._ids = self._scores = np.zeros(0, np.int64)
+        self._bars = np.full(len(queries.ids), -np.inf)
+
+    def read(self, shard: _Shard) -> None:
+        """Rescore the shard's possible members, and keep the best."""
+        askers, slots = map(np.concatenate, zip(*self._score_at_a_time(shard)))
+        scores = np.append(self._scores, self._queries.products(askers, shard.vectors, slots))
+        askers, ids = np.append(self._askers, askers), np.append(self._ids, shard.vectors.ids[slots])
+        order = np.lexsort((ids, -scores, askers))
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(askers[order], askers[order])
+        best, last = order[ranks <= self._k], order[ranks == self._k]
+        self._askers, self._ids, self._scores = askers[best], ids[best], scores[best]
+        self._bars[askers[last]] = _at_most(scores[last])
+
+    def hits(self) -> pa.RecordBatch:
+        """The best as `_HITS`."""
+        scores = np.clip(self._scores, -(2**63), 2**63 - 1)
+        overflow = np.sign(self._scores - scores).astype(np.int8)
+        columns = [self._queries.ids[self._askers], self._ids, scores.astype(np.int64), overflow]
+        return pa.record_batch(columns, _HITS)
+
+    def _score_at_a_time(self, shard: _Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a slot that is not proven to stay below its bar."""
+        queries, members = self._queries, shard.vectors
+        missing = max(0, members.matrix.shape[1] - queries.matrix.shape[1])
+        weights = np.pad(np.ldexp(queries.matrix.T, -queries.exponents), ((0, missing), (0, 0)))
+        weights, askers = np.ascontiguousarray(weights, np.float32), np.arange(len(queries.ids))
+        # No comparison holds for NaN, so a query's own vector is never possible.
+        scores = np.where(members.ids[:, None] == queries.ids, np.float32(np.nan), np.float32(0))
+        needs_leaders = np.isinf(self._bars).any() and len(members.ids) > self._k
+        few = self._k + len(members.ids) * _RESCORED_SHARE
+        for tier in shard.tiers:
             for impact, dimension, slots in tier.segments:
                 scores[slots] += impact * weights[dimension]
+            if needs_leaders:
+                self._raise_bars(askers, scores, members)
+            bars = np.ldexp(self._bars[askers], -queries.exponents[askers] - shard.exponent)
+            reach = scores + np.outer(tier.unread, np.linalg.norm(weights, axis=0))
+            possible = reach >= np.clip(bars, -1e38, 1e38).astype(np.float32)
 
-            # The exact scores of the present leaders are a bar that every member must reach.
-            by_query = np.ascontiguousarray(scores.T)
-            leaders = np.argpartition(by_query, -n_leaders)[:, -n_leaders:]
-            askers = np.repeat(np.arange(len(ids)), n_leaders)
-            bar = self._exact(queries, askers, leaders.ravel()).reshape(leaders.shape).min(axis=1)
-            lengths = np.linalg.norm(queries, axis=1).astype(np.float32)
-            possible = by_query + np.outer(lengths, tier.unread) >= bar.astype(np.float32)[:, None]
-
-            is_done = (possible.sum(axis=1) <= few) | (tier is self._tiers[-1])
+            is_done = (np.count_nonzero(possible, axis=0) <= few) | (tier is shard.tiers[-1])
             if is_done.any():
-                yield self._best(ids[is_done], queries[is_done], possible[is_done], k)
-                ids, queries = ids[~is_done], queries[~is_done]
-                scores = np.ascontiguousarray(by_query[~is_done].T)
-            if not len(ids):
+                slots, done = np.nonzero(possible & is_done)
+                yield askers[done], slots
+                askers, scores, weights = (a.compress(~is_done, -1) for a in (askers, scores, weights))
+            if not len(askers):
                 return
 
-    def _best(
-        self, ids: np.ndarray, queries: np.ndarray, possible: np.ndarray, k: int
-    ) -> pa.RecordBatch:
-        askers, slots = np.nonzero(possible)
-        exact = self._exact(queries, askers, slots)
-        # Slots ascend with vec_id and the sort is stable, which settles ties.
-        order = np.lexsort((-exact, askers))
-        best = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
-        return pa.record_batch([ids[askers[best]], self._ids[slots[best]], exact[best]], _HITS)
-
-    def _exact(self, queries: np.ndarray, askers: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        n_parts = 1 + len(slots) * queries.shape[1] // _VALUES_AT_ONCE
-        parts = zip(np.array_split(askers, n_parts), np.array_split(slots, n_parts))
-        products = [np.einsum("ij,ij->i", queries[a], self._vectors[s]) for a, s in parts]
-        return np.concatenate(products)
-
-
-def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """Vectors as rows, filled up with zeros or cut to `width`."""
-    values, offsets = flat_lists(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
-    return matrix[:, :width]
+    def _raise_bars(self, askers: np.ndarray, scores: np.ndarray, members: _Vectors) -> None:
+        """Before any shard is finished, the exact scores of the present leaders set the bars."""
+        leaders = np.argpartition(np.negative(scores.T, order="C"), self._k - 1)[:, : self._k]
+        exact = self._queries.products(np.repeat(askers, self._k), members, leaders.ravel())
+        least = _at_most(exact).reshape(leaders.shape).min(axis=1)
+        self._bars[askers] = np.maximum(self._bars[askers], least)
+
+
+def _at_most(scores: np.ndarray) -> np.ndarray:
+    """Whole numbers of any size as doubles that, but for rounding, are no greater."""
+    clipped = np.clip(scores, -1e300, 1e300).astype(float)
+    return np.where(clipped > -1e300, clipped, -np.inf)

@@ -4,6 +4,7 @@ from operator import mul
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlab.llm import definitions, impact_search, queries
@@ -21,19 +22,20 @@ def embeddings(spark, rows):
     return spark.createDataFrame(table).selectExpr("*", "1 AS vector", "2 AS shard", "3 AS x")
 
 
-def by_brute_force(rows, k):
+def by_brute_force(rows, k, every=1):
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in rows}
     hits = []
-    for query_id, query in vectors.items():
+    for query_id, query in (item for item in vectors.items() if item[0] % every == 0):
         scores = ((-sum(map(mul, query, v)), i) for i, v in vectors.items() if i != query_id)
         best = enumerate(sorted(scores)[:k], 1)
         hits += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in best]
     return sorted(hits)
 
 
-def nearest(spark, rows, k, shard_size=4096):
+def nearest(spark, rows, k, shard_size=4096, every=1):
     vectors = integer_vectors(embeddings(spark, rows))
-    hits = search(build_index(vectors, shard_size), vectors, k, block_size=150)
+    asking = vectors.where(f"vec_id % {every} = 0")
+    hits = search(build_index(vectors, shard_size), asking, k, block_size=40)
     return sorted(map(tuple, hits.collect()))
 
 
@@ -48,7 +50,7 @@ def test_ties_signs_scales_and_lengths(spark, shard_size):
     vectors += [vector(12, 0.004) for _ in range(20)] + [vector(12, 1e5), vector(12, 1e6)]
     vectors += [[], [0.0] * 12, vector(3), vector(20)]
     rows = list(enumerate(vectors, -7))
-    unusable = [None, [None] * 12, [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [None] * 12, [math.nan], [math.inf], [-math.inf]]
     odd = [*enumerate(unusable, 1000), (None, vector(12)), rows[0]]
 
     assert nearest(spark, rows + odd, 5, shard_size) == by_brute_force(rows, 5)
@@ -60,19 +62,49 @@ def test_fewer_vectors_than_k(spark, n_rows):
     assert nearest(spark, rows, 5) == by_brute_force(rows, 5)
 
 
-def test_the_proof_leaves_few_vectors_to_rescore(spark, monkeypatch):
-    rows = list(enumerate(np.random.default_rng(0).normal(0, 0.125, (2000, 64)).tolist()))
-    vectors = integer_vectors(embeddings(spark, rows))
-    shard, rescored = impact_search._Shard(build_index(vectors).toArrow()), []
-    exact = shard._exact
-    monkeypatch.setattr(shard, "_exact", lambda *args: rescored.extend(args[2]) or exact(*args))
+def test_a_very_long_vector_takes_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 0.0])]
+    assert nearest(spark, rows, 5, every=50) == [(0, 1, 1, 1_310_720_000_000), (0, 2, 2, 32_768)]
+
+
+@pytest.mark.parametrize("shard_size", [4096, 2])
+def test_huge_components_that_cancel_or_lose_do_no_harm(spark, shard_size):
+    huge = [[1e30, -1e30, 9.0], [-1e300, 1e300, 3.0], [-1e300, 0.0], [0.0, 0.0, 1e13, 1e200]]
+    rows = list(enumerate([[1.0, 1.0, 1.0], *huge, *([n / 7, 1.0] for n in range(40))]))
+    assert nearest(spark, rows, 5, shard_size, every=50) == by_brute_force(rows, 5, every=50)
+
+
+def test_a_best_score_that_fits_no_long_is_an_error(spark):
+    with pytest.raises(Exception, match="the score of 0 and 1 overflows"):
+        nearest(spark, [(0, [1.0]), (1, [1e30]), (2, [0.5])], 1, every=50)
+
+
+def test_queries_travel_as_one_row_to_each_group_of_shards(spark):
+    index = spark.range(1600).toDF("shard")
+    asking = spark.range(3000).selectExpr("id AS vec_id", "array(1D) AS vector")
+    shards, blocks = impact_search._tiles(index, asking, block_size=1000, group_size=16)
+    assert (shards.count(), blocks.count()) == (1600 * 3, 100 * 3)
+
+
+def test_the_proof_leaves_few_to_rescore_and_a_carried_bar_fewer(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(0).normal(0, 0.125, (8000, 64)).tolist()))
+    index = build_index(integer_vectors(embeddings(spark, rows)), 2000).toArrow()
+    asking = impact_search._Vectors(index["members"][0].values[:20])
+    products, rescored = asking.products, []
+    monkeypatch.setattr(asking, "products", lambda *a: rescored[-1].extend(a[0]) or products(*a))
 
-    hits = list(shard.search(vectors.where("vec_id < 20").toArrow(), 5))
+    running = impact_search._Search(asking, 5)
+    for row in range(len(index)):
+        rescored.append([])
+        running.read(impact_search._Shard(index.slice(row, 1)))
 
-    assert sum(map(len, hits)) == 100
-    assert len(rescored) < 0.05 * 20 * len(rows)
+    assert len(running.hits()) == 100
+    assert len(rescored[-1]) < len(rescored[0]) < 0.05 * 20 * 2000
 
 
 def test_the_sample_embeddings(spark, data_dir):
     result = queries.nearest_vectors(spark, data_dir)
     assert_equals_sql(result, definitions.NEAREST_VECTORS, data_dir)
+    table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
+    expected = by_brute_force(zip(table["vec_id"], table["embedding"]), 5, every=50)
+    assert sorted(map(tuple, result.collect())) == expected
