@@ -21,22 +21,32 @@ Tree = Split | bool
 
 
 def grow_tree(
-    names: Sequence[str], values: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
+    names: Sequence[str],
+    values: np.ndarray,
+    labels: np.ndarray,
+    max_depth: int,
+    min_leaf: int,
+    min_share: float = 0.5,
+    opening: Sequence[str] = (),
 ) -> Tree:
-    """Split greedily by Gini impurity (Breiman et al., 1984). `values` has a column per name."""
-    verdict = bool(2 * labels.sum() >= len(labels))
+    """Split greedily by Gini impurity (Breiman et al., 1984). `values` has a column per name.
+
+    A leaf says true if `min_share` of its labels do. The first split is on one of the `opening`
+    names, if there are any.
+    """
+    verdict = bool(labels.sum() >= min_share * len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return verdict
     impurity, column, threshold = min(
         (impurity, column, threshold)
-        for column in range(len(names))
+        for column in map(names.index, set(opening).intersection(names) or names)
         for impurity, threshold in [_best_cut(values[:, column], labels, min_leaf)]
     )
     if impurity == np.inf:
         return verdict
     is_low = values[:, column] <= threshold
     low, high = (
-        grow_tree(names, values[side], labels[side], max_depth - 1, min_leaf)
+        grow_tree(names, values[side], labels[side], max_depth - 1, min_leaf, min_share)
         for side in (is_low, ~is_low)
     )
     return low if low == high else Split(names[column], threshold, low, high)

@@ -2,48 +2,30 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from rosterlab.llm.html_layout import HEADINGS, Element, survey
 from rosterlab.llm.html_tags import END, START, attribute_values, tags_and_text
 
 # HTML elements that start a new block, that have no content, and whose content is not prose.
 _CONTAINERS = set(
     "article aside body center dialog div fieldset footer form header main menu nav section".split()
 )
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = set("blockquote caption dd dt figcaption li p pre summary td th".split())
 _GROUPINGS = set("address details dl figure hgroup hr ol table tbody tfoot thead tr ul".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | _PARAGRAPHS | _GROUPINGS
+_BLOCKS = _CONTAINERS | set(HEADINGS) | _PARAGRAPHS | _GROUPINGS
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-
-# Tags, and words in classes, ids and roles, that mark a page's surroundings and its content.
-_SURROUNDING_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_SURROUNDING_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply search share side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-_MAIN_WORDS = {"content", "main"}
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# The rest of such a class names a topic or a neighbour, as in `tag-social` or `has-sidebar`.
-_QUALIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|topic|with|without)[_-]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
-SURROUNDINGS, UNMARKED, MAIN, ARTICLE = range(-1, 3)
-
-# `zone` is what the markup says about the block. The page's *body* is the container with the most
-# running text, favouring marked content and the headline; `zone_gap` is its zone less the block's.
+# `mark` and `place` are those of `html_layout`, and the last two measure the marked element.
 BLOCK = pa.struct(
     {
         "text": pa.string(),
@@ -52,9 +34,10 @@ BLOCK = pa.struct(
         "is_title": pa.bool_(),
         "is_heading": pa.bool_(),
         "is_paragraph": pa.bool_(),
-        "zone": pa.int32(),
-        "zone_gap": pa.int32(),
-        "in_body": pa.bool_(),
+        "mark": pa.int32(),
+        "place": pa.int32(),
+        "marked_n_words": pa.int32(),
+        "marked_link_density": pa.float64(),
     }
 )
 
@@ -70,40 +53,30 @@ def split_page(html: str) -> list[dict[str, Any]]:
     """One page's blocks, with character references decoded and white space made single."""
     reader = _BlockReader()
     reader.read(html)
-    body = _find_body(reader.elements)
+    survey(reader.elements)
     return [
         {
             "text": text,
             "n_words": n_words,
             "link_density": n_link_words / n_words,
             "is_title": element.tag == "h1",
-            "is_heading": element.tag in _HEADINGS,
-            "is_paragraph": element.tag in _PARAGRAPHS,
-            "zone": element.zone,
-            "zone_gap": body.zone - element.zone,
-            "in_body": element.in_body,
+            "is_heading": element.tag in HEADINGS,
+            "is_paragraph": element.tag == "p",
+            "mark": element.mark,
+            "place": element.place,
+            "marked_n_words": marked.holds["words"] if marked else 0,
+            "marked_link_density": marked.holds["link_words"] / marked.holds["words"] if marked else 0,
         }
         for text, n_words, n_link_words, element in reader.blocks
+        for marked in [element.marked]
     ]
 
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """A block-level element. `n_words` counts the words outside links that it holds directly."""
-
-    tag: str
-    parent: "_Element | None" = field(repr=False)
-    zone: int = UNMARKED
-    in_article: bool = False
-    n_words: int = 0
-    in_body: bool = False
-
-
 class _OpenTag(NamedTuple):
     """A tag, the block-level element that it is or lies in, and what holds for its content."""
 
     name: str
-    element: _Element
+    element: Element
     is_link: bool = False
     is_hidden: bool = False
     is_unread: bool = False
@@ -113,8 +86,8 @@ class _BlockReader:
     """Collects blocks in one pass, closing unclosed elements much as a browser does."""
 
     def __init__(self) -> None:
-        self.elements = [_Element("body", None)]
-        self.blocks: list[tuple[str, int, int, _Element]] = []
+        self.elements = [Element("body", None)]
+        self.blocks: list[tuple[str, int, int, Element]] = []
         self._open = [_OpenTag("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
@@ -145,8 +118,7 @@ class _BlockReader:
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             is_hidden = True
         if tag in _BLOCKS and not is_unread:
-            zone = _marked_zone(tag, attributes, element.in_article)
-            element = _Element(tag, element, zone, element.in_article or zone == ARTICLE)
+            element = Element.of_tag(tag, attributes, element)
             if not is_hidden:
                 self.elements.append(element)
         self._depths[tag].append(len(self._open))
@@ -173,53 +145,6 @@ class _BlockReader:
         if words := "".join(self._text).split():
             element = self._open[-1].element
             n_link_words = min(len(words), len("".join(self._link_text).split()))
-            element.n_words += len(words) - n_link_words
+            element.holds.update(words=len(words), link_words=n_link_words)
             self.blocks.append((" ".join(words), len(words), n_link_words, element))
         self._text, self._link_text = [], []
-
-
-def _marked_zone(tag: str, attributes: dict[str, str], in_article: bool) -> int:
-    # The id of a heading is made from its words, and says nothing about the layout.
-    telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in telling))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    marks = words & _SURROUNDING_WORDS | {tag} & _SURROUNDING_TAGS
-    if tag == "body":
-        return UNMARKED
-    # An article's own header holds its headline.
-    if marks - ({"header"} if in_article or words & _ARTICLE_WORDS else set()):
-        return SURROUNDINGS
-    if tag == "article" or words & _ARTICLE_WORDS:
-        return ARTICLE
-    return MAIN if tag == "main" or words & _MAIN_WORDS else UNMARKED
-
-
-def _find_body(elements: list[_Element]) -> _Element:
-    """Hand zones down the page, and mark and return its body. Parents precede their children."""
-    n_words, titled, around_article = defaultdict(int), set(), set()
-    for element in reversed(elements):
-        n_words[element] += element.n_words
-        n_words[element.parent] += n_words[element]
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-        if element.zone == ARTICLE or element in around_article:
-            around_article.add(element.parent)
-
-    weights, containers = defaultdict(float, {elements[0]: 0.0}), {}
-    for element in elements:
-        # With most of the text, a holder of the headline or a form around the article is a wrapper.
-        may_wrap = element in titled or element.tag == "form" and element in around_article
-        if may_wrap and 2 * n_words[element] > n_words[None] and element.tag != "header":
-            element.zone = max(element.zone, UNMARKED)
-        zones = element.zone, element.parent.zone if element.parent else UNMARKED
-        element.zone = SURROUNDINGS if SURROUNDINGS in zones else max(zones)
-        is_container = element.tag in _CONTAINERS or element.tag == "td" and element in titled
-        containers[element] = element if is_container else containers[element.parent]
-        if element.zone != SURROUNDINGS:
-            favour = 8**element.zone * (4 if containers[element] in titled else 1)
-            weights[containers[element]] += element.n_words * favour
-
-    body = max(weights, key=weights.get)
-    for element in elements:
-        element.in_body = element is body or bool(element.parent and element.parent.in_body)
-    return body

@@ -1,129 +1,165 @@
 """Made-up web pages with their main text, from which the default block classifier learns.
 
-Only shapes matter to it, so the wording is filler. Pages are put together from the usual parts, in
-three styles of markup: semantic tags, named `div`s, and `div`s that say nothing about themselves.
+Only shapes matter to it, so the wording is filler. Pages are put together from the usual parts. In
+half of them the markup says nothing. The others have semantic tags, named `div`s, or names that
+mislead, so the classifier has to learn how far markup can be trusted.
 """
 
 import random
 from collections.abc import Callable, Iterator
 
-_SEMANTIC, _NAMED, _ANONYMOUS = range(3)
+_ANONYMOUS, _SEMANTIC, _NAMED, _MISLEADING = range(4)
+_STYLES = [_ANONYMOUS, _SEMANTIC, _ANONYMOUS, _NAMED, _ANONYMOUS, _MISLEADING]
 
 
-def example_pages(n_pages: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(n_pages: int = 1200, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text. The same arguments give the same pages."""
     chance = random.Random(seed)
     for number in range(n_pages):
-        page = _Page(chance, number % 3)
+        page = _Page(chance, _STYLES[number % len(_STYLES)])
         yield page.html(), "\n\n".join(page.main_blocks)
 
 
 class _Page:
     def __init__(self, chance: random.Random, style: int) -> None:
         self._chance, self._style = chance, style
+        self._clutter = chance.choice([0, 0.3, 0.6, 0.9])
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
-        top = self._some(self._notice, self._masthead, self._menu, self._advert)
-        has_article = self._style == _ANONYMOUS or self._chance.random() < 0.9
-        centre = self._article() if has_article else ""
+        top = self._some(self._notice, self._masthead, self._menu, self._advert, self._link_row)
+        centre = self._article() if self._style == _ANONYMOUS or self._maybe(0.9) else ""
         centre += self._some(self._advert, self._related, self._comments)
-        if self._chance.random() < 0.5:
+        if self._maybe(0.3):
             centre = self._part("main", "content", centre)
-        bottom = self._some(self._sidebar, self._form, self._footer)
-        return f"<html><body>{top}{centre}{bottom}</body></html>"
+        centre += self._some(self._sidebar)
+        if self._style == _MISLEADING and self._maybe(0.4):
+            centre = f'<div class="sidebar-right">{centre}</div>'
+        return f"<html><body>{top}{centre}{self._some(self._form, self._footer)}</body></html>"
 
     def _article(self) -> str:
-        headline = f"<h1>{self._main(1, 12)}</h1>" if self._chance.random() < 0.9 else ""
-        sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 3]))]
-        if self._style != _ANONYMOUS and self._chance.random() < 0.4:
-            sections = [f"<div>{section}</div>" for section in sections]
-        if self._style != _ANONYMOUS and self._chance.random() < 0.4:
-            sections.append(self._some(self._menu, self._sidebar, self._related, self._footer))
+        level = self._chance.choice(["h1", "h1", "h1", "h2", ""])
+        headline = level and f"<{level}>{self._main(1, 12)}</{level}>"
+        paragraph = "div" if self._maybe(0.2) else "p"
+        sections = [self._section(paragraph) for _ in range(self._chance.choice([1, 1, 2, 3]))]
+        if self._style == _MISLEADING:
+            names = self._chance.choices(["results", "on-search"], k=len(sections))
+            sections = map('<div class="{}">{}</div>'.format, names, sections)
+        elif self._maybe(0.4):
+            tag = self._chance.choice(["div", "section"])
+            sections = [f"<{tag}>{section}</{tag}>" for section in sections]
         story, layout = "".join(sections), self._chance.random()
-        if layout < 0.2:
+        if self._style != _ANONYMOUS and self._maybe(0.4):
+            story += self._some(self._menu, self._related, self._footer)
+        if layout < 0.15:
             return headline + self._part("article", "post", story)
-        if layout < 0.35 and self._style != _ANONYMOUS:
+        if layout < 0.45:
             return headline + story
         return self._part("article", "post", headline + story)
 
-    def _section(self) -> str:
+    def _section(self, tag: str) -> str:
+        def paragraph(least: int, most: int) -> str:
+            return f"<{tag}>{self._main(least, most)}</{tag}>"
+
         kinds = {
-            lambda: f"<p>{self._main(15, 120)}</p>": 10,
-            lambda: f"<p>{self._main(1, 14)}</p>": 5,
-            lambda: f"<h2>{self._main(1, 8)}</h2><p>{self._main(5, 80)}</p>": 2,
+            lambda: paragraph(15, 120): 12,
+            lambda: paragraph(1, 14): 4,
+            lambda: f"<h3>{self._main(1, 8)}</h3>{paragraph(8, 80)}": 2,
             lambda: f"<ul><li>{self._main(1, 12)}<li>{self._main(1, 12)}</ul>": 1,
             lambda: f"<blockquote>{self._main(4, 40)}</blockquote>": 1,
             lambda: f"<table><tr><td>{self._main(1, 4)}<td>{self._main(1, 4)}</table>": 1,
-            lambda: f"<div>{self._main(1, 80)}</div>": 2,
-            lambda: f'<h2><a href="#">{self._main(1, 8)}</a></h2><p>{self._main(5, 80)}</p>': 1,
-            lambda: f'<p><a href="/">{self._main(1, 12)}</a></p>': 1,
+            lambda: f'<h3><a href="#">{self._main(1, 8)}</a></h3>{paragraph(8, 80)}': 1,
+            lambda: f'<p><a href="/">{self._main(1, 12)}</a></p>': 0.5,
             self._linking_paragraph: 4,
             self._advert: 1,
-            self._share_links: 1,
+            self._link_row: 1,
         }
-        chosen = self._chance.choices(list(kinds), kinds.values(), k=self._chance.randint(0, 6))
-        return f"<p>{self._main(3, 90)}</p>" + "".join(kind() for kind in chosen)
+        heading = f"<h2>{self._main(1, 8)}</h2>" if self._maybe(0.4) else ""
+        opening = heading + paragraph(*self._chance.choice([(1, 20), (15, 40), (20, 90)]))
+        n_more = self._chance.choice([0, 0, 1, 2, 4, 7])
+        chosen = self._chance.choices(list(kinds), kinds.values(), k=n_more)
+        return opening + "".join(kind() for kind in chosen)
 
     def _linking_paragraph(self) -> str:
-        parts = self._words(1, self._chance.choice([3, 40])), self._words(1, 6), self._words(1, 4)
+        parts = self._words(1, self._chance.choice([3, 60])), self._words(1, 6), self._words(1, 9)
         self.main_blocks.append(" ".join(parts))
         return '<p>{} <a href="/">{}</a> {}</p>'.format(*parts)
 
     def _notice(self) -> str:
-        return self._part("dialog", "cookie-notice", f"<p>{self._words(8, 40)} {self._link()}</p>")
+        text = f"{self._words(8, 25)} {self._link()}"
+        return self._part("dialog", "cookie-notice", self._line(text))
 
     def _masthead(self) -> str:
-        tag = self._chance.choice(["h1", "h2", "div"])
-        name = self._chance.choice([self._link(), self._words(1, 8)])
-        return self._part("header", "masthead", f"<{tag}>{name}</{tag}>{self._words(2, 40)}")
+        tag = self._chance.choice(["h1", "h2", "div", "div"])
+        name = self._chance.choice([self._link(), self._words(1, 4)])
+        return self._part("header", "masthead", f"<{tag}>{name}</{tag}>{self._words(2, 12)}")
 
     def _menu(self) -> str:
         return self._part("nav", "menu", self._link_list(2))
 
     def _advert(self) -> str:
-        is_linked = self._style == _ANONYMOUS or self._chance.random() < 0.3
-        return self._part("aside", "ad", self._link(12) if is_linked else self._words(2, 40))
+        is_linked = self._style == _ANONYMOUS or self._maybe(0.3)
+        most = 12 if self._style == _MISLEADING else 60
+        return self._part("aside", "ad", self._link(12) if is_linked else self._words(1, most))
 
-    def _share_links(self) -> str:
-        return f"<div>{self._link()} {self._link()} {self._link()}</div>"
+    def _link_row(self) -> str:
+        return f"<div>{self._some(self._label)} {self._link()} {self._link()} {self._link()}</div>"
 
     def _related(self) -> str:
-        return self._part("aside", "related", f"<h3>{self._words(1, 3)}</h3>{self._link_list(10)}")
+        return self._part("aside", "related", f"<h3>{self._label()}</h3>{self._link_list(10)}")
 
     def _comments(self) -> str:
         comments = "".join(
-            f"<div><div>{self._link()} {self._words(1, 4)}</div><p>{self._words(3, 70)}</p></div>"
+            f"<div><div>{self._link()} {self._label()}</div>{self._chatter()}</div>"
             for _ in range(self._chance.randint(1, 4))
         )
-        name = "" if self._chance.random() < 0.2 else "comments"
-        return self._part("div", name, f"<h3>{self._words(1, 3)}</h3>{comments}")
+        return self._part("div", "comments", f"<h3>{self._label()}</h3>{comments}")
 
     def _sidebar(self) -> str:
-        return self._part("aside", "sidebar", f"<p>{self._words(5, 50)}</p>{self._link_list(5)}")
+        teaser, links = f"<h3>{self._link(8)}</h3>", self._link_list(5)
+        content = self._some(lambda: teaser) + self._chatter() + self._some(lambda: links)
+        return self._part("aside", "sidebar", content)
+
+    def _chatter(self) -> str:
+        """Text beside the article. Only where markup tells the two apart is it just as long."""
+        if self._style in (_SEMANTIC, _NAMED):
+            lines = (self._line(self._words(3, 150)) for _ in range(self._chance.randint(1, 3)))
+            return "".join(lines)
+        return self._line(self._words(3, 40))
 
     def _form(self) -> str:
-        prompt, button = self._words(3, 25), self._words(1, 2)
-        return f"<form><p>{prompt}</p><input><button>{button}</button></form>"
+        return f"<form><p>{self._words(3, 25)}</p><input><button>{self._label()}</button></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", "footer", f"{self._words(3, 30)} {self._some(self._link)}")
+        text = f"{self._words(1, 16)} {self._some(self._link)}"
+        return self._part("footer", "footer", self._line(text))
 
     def _part(self, tag: str, name: str, content: str) -> str:
         if self._style == _SEMANTIC and tag != "div":
             return f"<{tag}>{content}</{tag}>"
+        if self._style == _MISLEADING and name != "post":
+            name = f"theme-{name}"
         return f'<div class="{"" if self._style == _ANONYMOUS else name}">{content}</div>'
 
     def _some(self, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._chance.random() < 0.6)
+        return "".join(part() for part in parts if self._maybe(self._clutter))
+
+    def _maybe(self, probability: float) -> bool:
+        return self._chance.random() < probability
+
+    def _line(self, content: str) -> str:
+        return self._chance.choice(["<p>{}</p>", "<div>{}</div>"]).format(content)
 
     def _link_list(self, most_words: int) -> str:
-        items = (f"<li>{self._link(most_words)}</li>" for _ in range(self._chance.randint(2, 5)))
+        items = (f"<li>{self._link(most_words)}</li>" for _ in range(self._chance.randint(2, 6)))
         return f"<ul>{''.join(items)}</ul>"
 
     def _link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
+    def _label(self) -> str:
+        return self._words(1, 3)
+
     def _main(self, least: int, most: int) -> str:
         self.main_blocks.append(self._words(least, most))
         return self.main_blocks[-1]

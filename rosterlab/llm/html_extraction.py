@@ -3,7 +3,8 @@
 As in Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010), a page is a
 flat list of blocks, and a decision tree judges each by the word count and link density of itself
 and its neighbours. Those alone cannot tell a short paragraph from an advert or a long comment from
-the article, so the tree also sees what the markup says about a block (see `html_blocks`).
+the article, so the tree also sees what the markup suggests (see `html_layout`). No rule overrides
+the tree, and it learns from pages of which most have no markup to go by, or markup that misleads.
 """
 
 import numpy as np
@@ -17,6 +18,7 @@ from rosterlab.llm.html_examples import example_pages
 from rosterlab.llm.runtime import prepare_tasks
 
 _BETWEEN_BLOCKS = "\n\n"
+_MEASURES = ("n_words", "link_density")
 
 
 def extract_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -24,8 +26,9 @@ def extract_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
     Blocks that `tree` accepts are joined in page order by an empty line; without a tree, one is
     trained on the built-in examples. Null HTML, or a page without main text, gives an empty text.
-    Broken markup is read as far as it goes, bytes that are not UTF-8 become U+FFFD, and nothing is
-    cut off. Each row is handled on its own, so ids, repeats and the table's size do not matter.
+    Broken markup is read as far as it goes, bytes that are not UTF-8 become U+FFFD, and a very long
+    page is read whole. Each row is handled on its own, so ids and repeats do not matter, and an
+    empty table gives no rows. Like any classifier, the tree can misjudge a block.
     """
     spark = prepare_tasks(pages.sparkSession)
     if tree is None:
@@ -60,13 +63,22 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def train_classifier(
-    blocks: DataFrame, max_blocks: int = 100_000, max_depth: int = 7, min_leaf: int = 12
+    blocks: DataFrame,
+    max_blocks: int = 100_000,
+    max_depth: int = 12,
+    min_leaf: int = 15,
+    min_share: float = 0.25,
 ) -> Tree:
-    """A tree for `label_blocks`' table, fitted on at most `max_blocks` rows drawn at random."""
+    """A tree for `label_blocks`' table, fitted on at most `max_blocks` rows drawn at random.
+
+    Its first question is about the block's text, never its markup. It accepts the blocks of a leaf
+    in which `min_share` are main text, so by default a lost block weighs as much as three strays.
+    """
     sample = blocks.orderBy(F.rand(seed=0)).limit(max_blocks).toArrow()
     features, labels = sample.drop_columns("is_main"), sample["is_main"].to_numpy()
     values = np.column_stack([column.to_numpy() for column in features.columns])
-    return grow_tree(features.column_names, values, labels, max_depth, min_leaf)
+    limits = max_depth, min_leaf, min_share
+    return grow_tree(features.column_names, values, labels, *limits, opening=_MEASURES)
 
 
 def _features(blocks: Column, place: Column) -> dict[str, Column]:
@@ -75,6 +87,6 @@ def _features(blocks: Column, place: Column) -> dict[str, Column]:
     around = {
         f"{side}_{name}": F.coalesce(F.get(blocks, place + step)[name], F.lit(0))
         for side, step in (("previous", -1), ("next", 1))
-        for name in ("n_words", "link_density")
+        for name in _MEASURES
     }
     return {name: value.cast("double") for name, value in (own | around).items()}

@@ -18,13 +18,40 @@ from rosterlab.llm.html_examples import example_pages
 from rosterlab.llm.html_extraction import examples, extract_text, label_blocks, train_classifier
 from rosterlab.llm.html_tags import attribute_values
 from tests.llm.corpora import documents, keeps_extra_columns, prose, rows_of
+from tests.llm.labelled_pages import LABELLED_PAGES
 
 ONE, TWO, CHATTER = prose(1, 60), prose(2, 35), prose(3, 150)
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All news</a></ul>'
 STORY = f'<h1>The title</h1><p>{ONE}</p><p>Yes.</p><p>See <a href="/x">this</a>, {TWO}</p>'
 TOLD = f"The title\n\n{ONE}\n\nYes.\n\nSee this, {TWO}"
+PARTS = [prose(4, 60), prose(5, 40), prose(6, 50)]
+WHOLE = "\n\n".join(["The title", *PARTS])
+
+
+def parts(*patterns):
+    return "".join(pattern.format(part) for pattern, part in zip(patterns * 3, PARTS))
+
+
+PLAIN, COMMENT = parts("<p>{}</p>"), f"<p>{CHATTER}</p><p>{TWO}</p>"
+NAMED_SECTIONS = [
+    f'<section id="{name}"><p>{{}}</p></section>'
+    for name in ("discussion", "related-work", "binary-search")
+]
+WHOLE_ARTICLES = [
+    f"<h1>The title</h1>{parts('<section><p>{}</p></section>')}",
+    f"<div>{MENU}</div><h1>The title</h1>{parts('<section>{}</section>')}{MENU}",
+    f"<div><h1>The title</h1>{parts('<div>{}</div>')}</div>",
+    f'<article class="post comments-open"><h2>The title</h2>{PLAIN}</article>',
+    f'<div class="content-sidebar-wrap"><article><h2>The title</h2>{PLAIN}</article></div>',
+    f'<div class="content-sidebar-wrap"><div><h2>The title</h2>{PLAIN}</div><div>{MENU}</div></div>',
+    f"<article><h1>The title</h1>{parts(*NAMED_SECTIONS)}</article>",
+    f"<article><h1>The title</h1>{PLAIN}<article>{COMMENT}</article></article>",
+    f'<article><h1>The title</h1>{PLAIN}<ol class="commentlist"><li>{COMMENT}</ol></article>',
+    f'<div><h1>The title</h1>{PLAIN}<div id="disqus_thread">{COMMENT}</div></div>',
+]
 
 PAGES = {
+    **dict.fromkeys(WHOLE_ARTICLES, WHOLE),
     f"""<header><h1>Site</h1><p>{TWO}!</p></header><nav>{MENU}</nav><main><article>{STORY}
         <footer>Filed under news</footer></article>
         <section id="comments"><article><p>{CHATTER}</p></article></section></main>
@@ -120,6 +147,36 @@ def test_accuracy_on_held_out_pages(spark, tree):
     assert blocks.where(predict(tree, blocks) == blocks.is_main).count() > 0.97 * blocks.count()
 
 
+@pytest.fixture(scope="module")
+def by_hand(spark):
+    pages = list(LABELLED_PAGES.values())
+    blocks = ([block["text"] for block in split_page(page)] for page in pages)
+    texts = ["\n\n".join(text for text in each if text[0] == "+") for each in blocks]
+    return label_blocks(spark.createDataFrame(pa.table({"html": pages, "text": texts})))
+
+
+def precision_and_recall(tree, blocks):
+    kept, is_main = np.array(blocks.select(predict(tree, blocks), "is_main").collect()).T
+    return is_main[kept].mean(), kept[is_main].mean()
+
+
+def test_precision_and_recall_on_pages_written_by_hand(tree, by_hand):
+    assert min(precision_and_recall(tree, by_hand)) >= 0.95
+
+
+def test_word_counts_and_link_densities_carry_the_decision(spark, tree, by_hand):
+    def features(node):
+        is_leaf = isinstance(node, bool)
+        return [] if is_leaf else [node.feature, *features(node.low), *features(node.high)]
+
+    shallow = [name for name in by_hand.columns if name.endswith(("n_words", "link_density"))]
+    on_markup_alone = train_classifier(label_blocks(examples(spark)).drop(*shallow))
+
+    assert min(precision_and_recall(on_markup_alone, by_hand)) < 0.93
+    assert tree.feature in shallow and set(shallow) <= set(features(tree))
+    assert 2 * sum(name in shallow for name in features(tree)) > len(features(tree))
+
+
 def test_the_tree_finds_the_feature_that_matters():
     values = np.array([[5, 1], [4, 2], [5, 8], [4, 9]], float)
     labels = np.array([False, False, True, True])
