@@ -5,7 +5,7 @@ a policy for sorting a corpus, not legal advice.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 UNKNOWN_SCORE = 0.5
 
@@ -15,20 +15,36 @@ SCORES = {
     "cc0": 1.0,
     "public-domain": 1.0,
     "unlicense": 1.0,
+    "wtfpl": 1.0,
+    "afl": 0.9,
     "apache": 0.9,
     "bsd": 0.9,
+    "bsl": 0.9,
     "isc": 0.9,
     "mit": 0.9,
+    "ncsa": 0.9,
+    "psf": 0.9,
+    "upl": 0.9,
     "zlib": 0.9,
+    "artistic": 0.8,
     "cc-by": 0.8,
+    "odc-by": 0.8,
+    "cddl": 0.7,
     "epl": 0.7,
     "lgpl": 0.7,
     "mpl": 0.7,
+    "ms-pl": 0.7,
+    "ofl": 0.7,
     "cc-by-sa": 0.6,
+    "eupl": 0.6,
     "gfdl": 0.6,
     "gpl": 0.6,
+    "odbl": 0.6,
     "agpl": 0.55,
+    "osl": 0.55,
     "cc-by-nd": 0.3,
+    "sspl": 0.3,
+    "busl": 0.2,
     "cc-by-nc": 0.2,
     "cc-by-nc-sa": 0.2,
     "cc-by-nc-nd": 0.1,
@@ -36,6 +52,15 @@ SCORES = {
     "reserved": 0.0,
 }
 
+# SPDX exceptions, without the version.
+EXCEPTIONS = set(
+    "autoconf-exception bison-exception bootloader-exception classpath-exception ecos-exception "
+    "font-exception freertos-exception gcc-exception libtool-exception linux-syscall-note "
+    "llvm-exception ocaml-lgpl-linking-exception openjdk-assembly-exception "
+    "openvpn-openssl-exception qt-gpl-exception qt-lgpl-exception swift-exception "
+    "u-boot-exception universal-foss-exception wxwindows-exception".split()
+)
+
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # An exception lifts this share of a licence's conditions.
 _EXCEPTION_SHARE = 0.25
@@ -48,6 +73,18 @@ def family(identifier: str) -> str:
     return referred_to if referred_to in SCORES else name
 
 
+def known_tokens(tokens: Iterable[str]) -> Iterator[str]:
+    """The tokens up to the first that is prose: neither syntax, a licence, nor a due exception."""
+    previous = None
+    for token in tokens:
+        is_licence = family(token) in SCORES or token.startswith("licenseref-")
+        is_known = is_licence or token in ("(", ")", *_PRECEDENCE)
+        if not (family(token) in EXCEPTIONS if previous == "with" else is_known):
+            return
+        yield token
+        previous = token
+
+
 def to_postfix(tokens: Iterable[str]) -> list[str]:
     """Dijkstra's shunting yard. `with` binds tightest, then `and`, then `or`.
 
@@ -81,16 +118,17 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
 def evaluate(tokens: Iterable[str]) -> tuple[float, set[str]] | None:
     """The score and the licence labels of an expression, or None if there is no expression.
 
-    `or` offers the better licence, `and` binds to the stricter, and `with` eases the one before it.
+    `or` offers the better licence, `and` binds to the stricter, and `with` eases the one before it,
+    if that grants anything. Only the `known_tokens` are read.
     """
     stack: list[tuple[float, set[str]]] = []
-    for token in to_postfix(tokens):
+    for token in to_postfix(known_tokens(tokens)):
         if token not in _PRECEDENCE:
             stack.append((SCORES.get(family(token), UNKNOWN_SCORE), {family(token)}))
             continue
         (right, right_labels), (left, labels) = stack.pop(), stack.pop()
         if token == "with":
-            stack.append((left + (1 - left) * _EXCEPTION_SHARE, labels))
+            stack.append((left and left + (1 - left) * _EXCEPTION_SHARE, labels))
         else:
             # Adding the fewer labels to the more keeps a deeply nested expression cheap.
             fewer, labels = sorted([labels, right_labels], key=len)

@@ -6,7 +6,7 @@ and digits and of any characters beyond ASCII, with A-Z in lower case, so `CC-BY
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import product
 from typing import Any, NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterlab.llm.documents import columns_with
-from rosterlab.llm.license_expressions import UNKNOWN_SCORE, evaluate, to_postfix
+from rosterlab.llm.license_expressions import UNKNOWN_SCORE, evaluate, known_tokens, to_postfix
 from rosterlab.llm.runtime import prepare_tasks
 
 # The phrases whose every place is counted, and their labels.
@@ -32,6 +32,7 @@ NOTICE_PHRASES = {
     "affero general public license": "agpl",
     "apache license": "apache",
     "bsd license": "bsd",
+    "bsd style license": "bsd",
     "cc0": "cc0",
     "creative commons zero": "cc0",
     "creativecommons org publicdomain mark": "public-domain",
@@ -77,9 +78,25 @@ _LABELS = _all_phrases()
 _WORD_BYTES = bytes(
     byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in bytes(range(256)).lower()
 )
-_EXPRESSION_TOKEN = re.compile(rb"[ \t:]*([()]|[a-z0-9]+(?:[.-][a-z0-9]+)*\+?)", re.IGNORECASE)
-# What stands between two notices that are offered as alternatives.
-_ALTERNATIVE = re.compile(r"(?: \S+){0,3} or(?! later| any later)(?: \S+){0,5}")
+_EXPRESSION_TOKEN = re.compile(
+    rb"[ \t:]*([()]|[a-z0-9]+(?:[.-][a-z0-9]+)*\+?)(?: or (?:any )?later(?: version)?)?",
+    re.IGNORECASE,
+)
+
+# The words that lead up to a licence's name or round it off. Any other begins another subject.
+_FILLERS = (
+    "a alternatively an any are at available by choice code covered distributed either file gnu "
+    "governed international is it later licence license licensed of only option program published "
+    "released software source terms the this under unported use v version work your"
+).split()
+_FILLING = rf"(?: (?:{'|'.join(_FILLERS)}|v?\d+|or(?= later| any later))(?![^ ])){{0,12}}"
+# What stands between two alternatives, between a copyright line and its grant, and before a denial.
+_ALTERNATIVE = re.compile(rf"{_FILLING} or(?! later| any later){_FILLING}")
+_LEAD_IN = re.compile(_FILLING)
+_DENIAL = re.compile(rf" (?:not|never|no longer|(?:is|are|was|were)n(?: |\S+)t){_FILLING}$")
+_COPYRIGHT = re.compile(f" (?:copyright|c) |{'©'.encode().decode('latin-1')}")
+_SENTENCE_END = re.compile(rb"[!?;]|\.[\"')]*\s+[^\s\d]|\n[^\S\n]*\n")
+_LOOK_BACK = 120
 
 _FINDINGS = pa.struct(
     {
@@ -113,8 +130,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     `n_base` counts the places of the `BASE_PHRASES` among the `n_words` words; `first_word` and
     `last_word` are the least and greatest word at which one starts, or null. `base_labels` and
     `labels` are sorted and joined by commas, and the latter adds notices and SPDX tags. `score` is
-    that of the strictest statement, or 0.5 if there is none, as for a null or empty text. Each row
-    is scanned on its own, so ids, repeats and the size of the table do not matter.
+    that of the strictest statement, or 0.5 if there is none, as for a null or empty text.
+
+    Notices joined by "or" within a sentence are one statement. A denied notice is none, and neither
+    is the "all rights reserved" of a copyright line that goes straight on to grant a licence.
+
+    Each row is scanned whole and on its own, so ids, repeats and the length of a text do not
+    matter. An empty table gives no rows.
     """
     prepare_tasks(docs.sparkSession)
     found = _scan_column("docs.text")
@@ -129,14 +151,10 @@ def _scan_column(texts: pa.Array) -> pa.Array:
 
 def _scan(text: bytes) -> dict[str, Any]:
     words = text.translate(_WORD_BYTES).split()
-    spaced = b" ".join([b"", *words, b""]).decode("latin-1")
-    matches = list(_matches(spaced))
-    base = [match for match in matches if match.phrase in BASE_PHRASES]
+    reading = _Reading(text, b" ".join([b"", *words, b""]).decode("latin-1"))
+    base = [match for match in reading.matches if match.phrase in BASE_PHRASES]
     base_labels = {BASE_PHRASES[match.phrase] for match in base}
-    tags, tagged_words = _tags(matches, text)
-    # A name inside a tag is weighed by the tag's expression, and is no notice of its own.
-    notices = _notices([match for match in matches if match.last_word not in tagged_words], spaced)
-    statements = list(filter(None, map(evaluate, [*notices, *tags])))
+    statements = list(map(evaluate, reading.expressions()))
     return {
         "n_words": len(words),
         "n_base": len(base),
@@ -166,32 +184,65 @@ def _matches(spaced: str) -> Iterator[_Match]:
         yield _Match(phrase, start, -negated_end, word)
 
 
-def _notices(matches: list[_Match], spaced: str) -> list[list[str]]:
-    """An expression for each run of notices joined by "or". A phrase inside another is skipped."""
-    expressions, read_to = [], 0
-    for match in matches:
-        if match.phrase == _TAG or match.end <= read_to:
-            continue
-        if expressions and _ALTERNATIVE.fullmatch(spaced, read_to, match.start):
-            expressions[-1] += ["or", _LABELS[match.phrase]]
-        else:
-            expressions.append([_LABELS[match.phrase]])
-        read_to = match.end
-    return expressions
-
-
-def _tags(matches: list[_Match], text: bytes) -> tuple[list[Iterator[str]], set[int]]:
-    """The tokens after each SPDX tag on its line, and the words that their expressions take up."""
-    last_words = [match.last_word for match in matches if match.phrase == _TAG]
-    if not last_words:
-        return [], set()
-    word_ends = [word.end() for word in re.finditer(rb"[^ ]+", text.translate(_WORD_BYTES))]
-    taken: set[int] = set()
-    for word in last_words:
-        expression = " ".join(to_postfix(_tokens_from(text, word_ends[word])))
-        n_words = len(expression.encode().translate(_WORD_BYTES).split())
-        taken.update(range(word + 1, word + 1 + n_words))
-    return [_tokens_from(text, word_ends[word]) for word in last_words], taken
+class _Reading:
+    """The `matches` in a text, given as it is and as its `spaced` words, and what they state."""
+
+    def __init__(self, text: bytes, spaced: str) -> None:
+        self._text, self._spaced = text, spaced
+        self.matches = list(_matches(spaced))
+
+    def expressions(self) -> list[list[str]]:
+        """The tokens of each statement."""
+        expressions, previous = [], None
+        for match, tokens in self._mentions():
+            if previous and self._grants_after_copyright(previous, match):
+                expressions[-1] = tokens
+            elif previous and self._are_alternatives(previous, match):
+                expressions[-1] += ["or", *tokens]
+            else:
+                expressions.append(tokens)
+            previous = match
+        return expressions
+
+    def _mentions(self) -> Iterator[tuple[_Match, list[str]]]:
+        """Tags and notices, without those that lie inside another or are denied."""
+        read_to = -1
+        for match in self.matches:
+            if match.last_word <= read_to:
+                continue
+            read_to = match.last_word
+            if match.phrase == _TAG:
+                tokens = list(known_tokens(_tokens_from(self._text, self._word_ends[read_to])))
+                if expression := " ".join(to_postfix(tokens)):
+                    read_to += len(expression.encode().translate(_WORD_BYTES).split())
+                    yield match, tokens
+            elif not self._is_denied(match):
+                yield match, [_LABELS[match.phrase]]
+
+    def _grants_after_copyright(self, first: _Match, second: _Match) -> bool:
+        return bool(
+            _LABELS.get(first.phrase) == "reserved"
+            and _LEAD_IN.fullmatch(self._spaced, first.end, second.start)
+            and _COPYRIGHT.search(self._spaced, max(0, first.start - _LOOK_BACK), first.end)
+        )
+
+    def _are_alternatives(self, first: _Match, second: _Match) -> bool:
+        return bool(
+            all(_LABELS.get(each.phrase) not in (None, "reserved") for each in (first, second))
+            and _ALTERNATIVE.fullmatch(self._spaced, first.end, second.start)
+            and self._in_one_sentence(first.last_word, second.word)
+        )
+
+    def _is_denied(self, match: _Match) -> bool:
+        denial = _DENIAL.search(self._spaced, max(0, match.start - _LOOK_BACK), match.start)
+        return bool(denial) and self._in_one_sentence(match.word - denial[0].count(" "), match.word)
+
+    def _in_one_sentence(self, word: int, later: int) -> bool:
+        return not _SENTENCE_END.search(self._text, self._word_ends[word], self._word_ends[later])
+
+    @cached_property
+    def _word_ends(self) -> list[int]:
+        return [word.end() for word in re.finditer(rb"[^ ]+", self._text.translate(_WORD_BYTES))]
 
 
 def _tokens_from(text: bytes, offset: int) -> Iterator[str]:

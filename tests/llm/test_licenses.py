@@ -63,9 +63,65 @@ def test_any_tokens_give_a_score_or_nothing(tokens):
     assert statement is None or 0 <= statement[0] <= 1
 
 
+WORTH = {"mit": 0.9, "gpl-3.0": 0.6, "cc-by-nc-4.0": 0.2, "licenseref-x": 0.5, "proprietary": 0.0}
+EXPRESSIONS = st.recursive(
+    st.sampled_from(list(WORTH)),
+    lambda inner: st.builds("{} {} {}".format, inner, st.sampled_from(["and", "or"]), inner)
+    | st.builds("( {} )".format, inner)
+    | st.builds("{} with llvm-exception".format, inner),
+)
+
+
+def by_recursive_descent(tokens, operators=("or", "and")):
+    if operators:
+        values = [by_recursive_descent(tokens, operators[1:])]
+        while tokens[:1] == [operators[0]]:
+            del tokens[0]
+            values.append(by_recursive_descent(tokens, operators[1:]))
+        return max(values) if operators[0] == "or" else min(values)
+    value = WORTH.get(tokens.pop(0))
+    if value is None:
+        value = by_recursive_descent(tokens)
+        del tokens[0]
+    while tokens[:1] == ["with"]:
+        del tokens[:2]
+        value = value and (3 * value + 1) / 4
+    return value
+
+
+@settings(max_examples=300, database=None)
+@given(EXPRESSIONS, st.sampled_from(["", " or else", " with care", " and so on", " see mit"]))
+def test_the_shunting_yard_agrees_with_recursive_descent(expression, prose_after):
+    score, labels = evaluate((expression + prose_after).split())
+    assert score == pytest.approx(by_recursive_descent(expression.split()))
+    assert labels <= {"mit", "gpl", "cc-by-nc", "licenseref-x", "proprietary"}
+
+
+def test_prose_neither_frees_a_text_nor_becomes_a_label(spark):
+    tag, reserved = "SPDX-License-Identifier:", "Copyright (c) 2020, Someone\nAll rights reserved."
+    expected = {
+        "All rights reserved. Do not copy or share. Icons: MIT License": ("mit,reserved", 0.0),
+        f"{tag} CC-BY-NC-4.0 or later": ("cc-by,cc-by-nc", 0.2),
+        f"{tag} LicenseRef-Proprietary or contact sales": ("proprietary", 0.0),
+        f"{tag} LicenseRef-Proprietary with no warranty": ("proprietary", 0.0),
+        f"{tag} GPL-2.0 or later AND BUSL-1.1": ("busl,gpl", 0.2),
+        f"{tag} is how such a tag begins": ("", 0.5),
+        "CC BY-NC 4.0. Or the MIT License.": ("cc-by,cc-by-nc,mit", 0.2),
+        "CC BY-NC, no copying or sharing, icons MIT License": ("cc-by,cc-by-nc,mit", 0.2),
+        "Mozilla Public License, v. 2.0, or the MIT License": ("mit,mpl", 0.9),
+        f"{reserved}\n\nRedistribution and use in source and binary forms": ("bsd,reserved", 0.9),
+        f"{reserved}\n{tag} Apache-2.0": ("apache,reserved", 0.9),
+        f"{reserved} Icons: MIT License": ("mit,reserved", 0.0),
+        "This is not released into the public domain.": ("", 0.5),
+        "It isn’t covered by the MIT License.": ("", 0.5),
+        "Why not? Released under the MIT License.": ("mit", 0.9),
+    }
+    assert labels_and_scores(spark, expected) == expected
+
+
 def test_a_deeply_nested_expression_is_quick():
     start = time.process_time()
-    _, labels = evaluate(token for n in range(50_000) for token in (f"own{n}", "or", "("))
+    _, labels = evaluate(token for n in range(50_000) for token in (f"licenseref-own{n}", "or", "("))
     assert len(labels) == 50_000 and time.process_time() - start < 5
 
 
