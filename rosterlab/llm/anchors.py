@@ -3,6 +3,9 @@
 A *window* is a string of a fixed number of bytes. Its *anchor* is its substring of least hash, of
 another fixed length: a minimizer (Roberts et al., 2004). Equal windows have equal anchors at equal
 offsets. A *segment* is a run of neighbouring windows that share one anchor.
+
+A run of one byte, or of a short period, has a segment per period. An *echo* stands for all of them
+but the first, since each equals the one before it.
 """
 
 from collections.abc import Iterator
@@ -14,14 +17,15 @@ import pyarrow as pa
 from rosterlab.llm.arrays import ODD, mix, run_starts, utf8
 
 # `key` is the hash of the anchor, which starts `anchor_offset` bytes after the segment, and
-# `digest` is the hash of all the segment's bytes.
+# `digest` is the hash of all the segment's bytes. An echo has the `anchor_offset` `ECHO`.
 SEGMENT_SCHEMA = (
     "key BIGINT, digest BIGINT, doc BIGINT, version BIGINT, start INT, "
-    "n_windows TINYINT, anchor_offset TINYINT"
+    "n_windows SMALLINT, anchor_offset TINYINT"
 )
 
 # A segment's windows fit the bits of one integer.
 MAX_WINDOWS = 62
+ECHO = -1
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 16) - 1)
@@ -29,9 +33,10 @@ _PLACE_BITS = np.uint64((1 << 16) - 1)
 
 @dataclass(frozen=True)
 class Segmenter:
-    """Cuts texts into segments of windows of `window` bytes."""
+    """Cuts texts into segments of windows of `window` bytes, and `with_echoes` of them."""
 
     window: int
+    with_echoes: bool = True
 
     @property
     def anchor(self) -> int:
@@ -61,15 +66,21 @@ class Segmenter:
             is_inside = base + starts + self.window <= offsets[owners + 1]
             starts, n_windows, owners = starts[is_inside], n_windows[is_inside], owners[is_inside]
 
+            digests = self._digests(hashes, starts, n_windows)
+            is_echo = ~(run_starts(digests) | run_starts(owners)) & self.with_echoes
+            kept = np.flatnonzero(~is_echo | run_starts(is_echo))
+            starts, n_windows, owners = starts[kept], np.add.reduceat(n_windows, kept), owners[kept]
+            anchor_offsets = np.where(is_echo[kept], ECHO, anchors[starts] - starts)
+
             yield pa.record_batch(
                 {
                     "key": hashes[anchors[starts]].view(np.int64),
-                    "digest": self._digests(hashes, starts, n_windows).view(np.int64),
+                    "digest": digests[kept].view(np.int64),
                     "doc": docs["doc"].take(owners),
                     "version": docs["version"].take(owners),
                     "start": (base + starts - offsets[owners]).astype(np.int32),
-                    "n_windows": n_windows.astype(np.int8),
-                    "anchor_offset": (anchors[starts] - starts).astype(np.int8),
+                    "n_windows": n_windows.astype(np.int16),
+                    "anchor_offset": anchor_offsets.astype(np.int8),
                 }
             )
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlab.llm.anchors import MAX_WINDOWS, SEGMENT_SCHEMA, Segmenter
+from rosterlab.llm.anchors import ECHO, MAX_WINDOWS, SEGMENT_SCHEMA, Segmenter
 from rosterlab.llm.arrays import (
     binary_array,
     flat_lists,
@@ -43,8 +43,14 @@ from rosterlab.llm.documents import KEY, columns_with, keyed_texts, with_finding
 from rosterlab.llm.repeats import repeated_records
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.operators.skew import spread_join
+from rosterlab.session import max_task_rows, shuffle_partitions
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
+# A text's segments are gathered by the block of offsets in which they start, never all together.
+_BLOCK_BYTES = 1 << 16
+_BLOCK = f"CAST(start DIV {_BLOCK_BYTES} AS INT) AS block"
+_SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+
 
 @dataclass(frozen=True)
 class _Sampling:
@@ -60,56 +66,77 @@ class _Sampling:
     def core_strides(self) -> int:
         return (self.window - self.stride + 1) // self.stride
 
+    @property
+    def most_per_segment(self) -> int:
+        return (self.window + MAX_WINDOWS) // self.stride
+
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 100, whole_characters: bool = False) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = 100, whole_characters: bool = False, hash_copies: bool = True
+) -> DataFrame:
     """`docs` with `removed_spans`, the maximal removed byte ranges, and the other `kept_bytes`.
 
     A byte of a text's UTF-8 form is removed if it lies in a string of `min_bytes` bytes that also
     starts in a document of smaller doc_id, or earlier in its own. Strings may overlap, never cross
     documents, and are judged on the input. With `whole_characters`, a span also takes the rest of
-    any character that it cuts, so that the kept bytes are valid text.
+    any character that it cuts, so that the kept bytes are valid text. Without `hash_copies`, equal
+    segments too go through the doubling: the result is the same, relies on no hash, and costs more.
 
     Every row is returned. A null text is empty, and a null doc_id comes after all others. Rows
     equal in doc_id and text are one document and get the same result; different texts under one
-    doc_id are ordered by their hash. No table or text is too short or too long.
+    doc_id are ordered by their hash. An empty table gives no rows. A very long text is worked on
+    in blocks, and only its bytes and its spans are ever held whole.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    marked = with_findings(docs, _repeated_windows(docs, min_bytes))
-    cut = _cut(F.col("docs.text"), F.col("found.masks"), min_bytes, whole_characters)
+    marked = with_findings(docs, _repeated_spans(docs, min_bytes, hash_copies))
+    cut = _cut(F.col("docs.text"), F.col("found.spans"), whole_characters)
     added = {"removed_spans": cut["spans"], "kept_bytes": cut["kept"]}
     return marked.select(columns_with(docs, added))
 
 
-def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Per document, `masks` of windows from a `start` on. Repeats are in an odd number of masks.
+def _repeated_spans(docs: DataFrame, window: int, hash_copies: bool) -> DataFrame:
+    """Per document, the `spans` of bytes in repeated windows, in order but not all disjoint.
 
-    Marking every candidate once and each first occurrence once more finds the repeats by
-    aggregation alone, so that the copies of a passage never have to meet in one task.
+    Windows are marked in masks, and repeats are those in an odd number of them. Marking every
+    candidate once and each first occurrence once more finds the repeats by aggregation alone, so
+    that the copies of a passage never have to meet in one task.
     """
-    segmenter, sampling = Segmenter(window), _Sampling(window)
-    with Workspace(prepare_tasks(docs.sparkSession)) as work:
+    segmenter, sampling = Segmenter(window, with_echoes=hash_copies), _Sampling(window)
+    spark = prepare_tasks(docs.sparkSession)
+    with Workspace(spark) as work:
         texts, n_bytes = _distinct_texts(docs)
         n_segments = segmenter.expected_segments(n_bytes)
-        candidates = work.store(repeated_records(texts, segmenter, SEGMENT_SCHEMA, n_segments))
-        originals = work.store(
-            candidates.groupBy("key", "digest")
-            .agg(F.min(F.struct(*KEY, "start", "n_windows", "anchor_offset")).alias("first"))
-            .select("key", "first.*")
-        )
+        records = work.store(repeated_records(texts, segmenter, SEGMENT_SCHEMA, n_segments))
+        candidates = originals = records.where(f"anchor_offset != {ECHO}")
+        if hash_copies:
+            originals = work.store(
+                candidates.groupBy("key", "digest")
+                .agg(F.min(F.struct(*KEY, "start", "n_windows", "anchor_offset")).alias("first"))
+                .select("key", "first.*")
+            )
         places = work.store(_contested(originals, work))
+        n_suffixes = places.count() * sampling.most_per_segment
+        n_tasks = max(shuffle_partitions(spark), n_suffixes // max_task_rows(spark))
         segments = work.store(_with_bytes(places, texts, sampling))
-        cores = work.store(_with_flanks(_rank_cores(segments, sampling, work), segments, sampling))
+        ranks = _rank_cores(segments, sampling, n_tasks, work)
+        cores = work.store(_with_flanks(ranks, segments, sampling))
         work.release(segments)
 
         whole = [*KEY, "start", "shiftleft(1L, n_windows) - 1 AS mask"]
-        masks = (
-            candidates.selectExpr(*whole)
-            .union(originals.selectExpr(*whole))
-            .union(_later_windows(cores).join(places, "segment").select(*KEY, "start", "mask"))
+        later = _later_windows(cores, n_tasks).join(places, "segment").select(*KEY, "start", "mask")
+        masks = candidates.selectExpr(*whole).union(originals.selectExpr(*whole)).union(later)
+        spans = (
+            masks.selectExpr("*", _BLOCK)
+            .repartition(*KEY, "block")
+            .groupBy(*KEY, "block")
+            .agg(F.collect_list(F.struct("start", "mask")).alias("masks"))
+            .select(*KEY, F.inline(_covered("masks", window)))
         )
-        listed = F.collect_list(F.struct("start", "mask")).alias("masks")
-        return materialize_as_table(masks.repartition(*KEY).groupBy(*KEY).agg(listed))
+        echoes = records.where(f"anchor_offset = {ECHO}")
+        spans = spans.union(echoes.selectExpr(*KEY, "start", f"start + n_windows + {window - 1}"))
+        listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return materialize_as_table(spans.groupBy(*KEY).agg(listed))
 
 
 def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -130,16 +157,16 @@ def _contested(originals: DataFrame, work: Workspace) -> DataFrame:
 
 def _with_bytes(places: DataFrame, texts: DataFrame, sampling: _Sampling) -> DataFrame:
     """Each segment's `bytes`, and the `phase`: the offset of its first sampled suffix."""
-    wanted = places.groupBy(*KEY).agg(
+    wanted = places.groupBy(*KEY, F.expr(_BLOCK)).agg(
         F.collect_list(F.struct("segment", "start", "n_windows", "anchor_offset")).alias("wanted")
     )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch["text"])
+            data, offsets = utf8(batch["bytes"])
             found, bounds = flat_lists(batch["wanted"])
             segment, start, n_windows, anchor_offset = (each.to_numpy() for each in found.flatten())
-            starts = np.repeat(offsets[:-1], np.diff(bounds)) + start
+            starts = np.repeat(offsets[:-1], np.diff(bounds)) + start % _BLOCK_BYTES
             n_windows = n_windows.astype(np.int32)
             yield pa.record_batch(
                 {
@@ -150,11 +177,19 @@ def _with_bytes(places: DataFrame, texts: DataFrame, sampling: _Sampling) -> Dat
                 }
             )
 
+    length = _BLOCK_BYTES + MAX_WINDOWS + sampling.window
+    starts = f"sequence(0, length(data), {_BLOCK_BYTES})"
+    parts = f"data -> transform({starts}, start -> substring(data, start + 1, {length}))"
+    # As a lambda's argument, the text is copied once instead of once per block.
+    listed = f"posexplode_outer(transform(array(binary(text)), {parts})[0]) AS (block, bytes)"
+    blocks = texts.selectExpr(*KEY, listed).join(wanted, [*KEY, "block"])
     schema = "segment BIGINT, n_windows INT, phase INT, bytes BINARY"
-    return texts.join(wanted, KEY).select("text", "wanted").mapInArrow(cut_out, schema)
+    return blocks.select("bytes", "wanted").mapInArrow(cut_out, schema)
 
 
-def _rank_cores(segments: DataFrame, sampling: _Sampling, work: Workspace) -> DataFrame:
+def _rank_cores(
+    segments: DataFrame, sampling: _Sampling, n_tasks: int, work: Workspace
+) -> DataFrame:
     """Prefix doubling: the `rank` of the core at each `segment`, `step` that may have an equal.
 
     The bytes of one stride are their own rank, so the first pairs need no earlier sort.
@@ -167,11 +202,11 @@ def _rank_cores(segments: DataFrame, sampling: _Sampling, work: Workspace) -> Da
         f"substring(bytes, phase + step * {stride} + 1, {stride}) AS head",
         f"substring(bytes, phase + (step + 1) * {stride} + 1, {stride}) AS tail",
     )
-    ranked, covered = work.store(_sort_and_rank(pairs)), 2
+    ranked, covered = work.store(_sort_and_rank(pairs, n_tasks)), 2
     while covered < sampling.core_strides:
         offset = min(covered, sampling.core_strides - covered)
-        previous = ranked
-        ranked = work.store(_sort_and_rank(_pair_up(_joined_at_borders(previous), offset)))
+        previous, pairs = ranked, _pair_up(_joined_at_borders(ranked), offset)
+        ranked = work.store(_sort_and_rank(pairs, n_tasks))
         work.release(previous)
         covered += offset
     return _joined_at_borders(ranked)
@@ -193,12 +228,12 @@ def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
     )
 
 
-def _sort_and_rank(pairs: DataFrame) -> DataFrame:
+def _sort_and_rank(pairs: DataFrame, n_tasks: int) -> DataFrame:
     """Sort the pairs and rank them within each task. The position splits a hot pair over tasks."""
     kind = pairs.schema["head"].dataType.simpleString()
     schema = f"segment BIGINT, step INT, head {kind}, tail {kind}, rank BIGINT"
     order = ["head", "tail"]
-    dealt = pairs.repartitionByRange(*order, "segment")
+    dealt = pairs.repartitionByRange(n_tasks, *order, "segment")
     return dealt.sortWithinPartitions(*order).mapInArrow(_rank_sorted, schema)
 
 
@@ -267,11 +302,11 @@ def _with_flanks(ranks: DataFrame, segments: DataFrame, sampling: _Sampling) ->
     )
 
 
-def _later_windows(cores: DataFrame) -> DataFrame:
+def _later_windows(cores: DataFrame, n_tasks: int) -> DataFrame:
     """Per `segment`, the `mask` of its windows that equal an earlier one."""
     firsts = (
         # Equal cores side by side let most equal windows merge before they are shuffled.
-        cores.repartitionByRange("rank", "position")
+        cores.repartitionByRange(n_tasks, "rank", "position")
         .selectExpr("*", "explode(sequence(0, n_windows - 1)) AS shift")
         .groupBy(
             "rank",
@@ -290,41 +325,60 @@ def _later_windows(cores: DataFrame) -> DataFrame:
     )
 
 
-def _cut(text: Column, masks: Column, window: int, whole_characters: bool) -> Column:
-    """The `spans` that a text's repeated windows cover, and the bytes that are `kept`."""
+def _covered(masks: Column | str, window: int) -> Column:
+    """The spans of bytes in those windows of a block that are in an odd number of its masks."""
+
+    @F.arrow_udf(_SPANS)
+    def covered(mask_lists: pa.Array) -> pa.Array:
+        marks, bounds = flat_lists(mask_lists)
+        offsets = np.arange(len(bounds)) << 32
+        origins = np.repeat(offsets[:-1], np.diff(bounds)) + marks.field("start").to_numpy()
+        bits = marks.field("mask").to_numpy()
+        flips = np.unpackbits((bits ^ (bits << 1)).astype("<i8").view(np.uint8), bitorder="little")
+        rows, shifts = np.divmod(np.flatnonzero(flips.view(bool)), 64)
+        edges, n_flips = np.unique(origins[rows] + shifts, return_counts=True)
+        edges = edges[n_flips % 2 == 1]
+        return _span_lists(*_merged(edges[::2], edges[1::2] + window - 1, offsets), offsets)
+
+    return covered(masks)
 
-    @F.arrow_udf("spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY")
-    def cut(texts: pa.Array, mask_lists: pa.Array) -> pa.Array:
+
+def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The maximal `spans` among those found in a text, and the bytes that are `kept`."""
+
+    @F.arrow_udf(f"spans {_SPANS}, kept BINARY")
+    def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
-        starts, ends = _marked_runs(mask_lists, offsets)
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        ends = ends + window - 1
+        found, bounds = flat_lists(span_lists)
+        origins = np.repeat(offsets[:-1], np.diff(bounds))
+        starts, ends = (origins + edge.to_numpy() for edge in found.flatten())
         if whole_characters:
             is_inside = np.append(data & 0xC0 == 0x80, False)
             is_inside[offsets] = False
             for _ in range(3):
                 starts, ends = starts - is_inside[starts], ends + is_inside[ends]
 
-        opens = run_starts(owners) | (starts > np.roll(ends, 1))
-        starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
-        first_spans = np.searchsorted(starts, offsets)
+        starts, ends = _merged(starts, ends, offsets)
         lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
         is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
-        kept = binary_array(data[is_kept], offsets - offsets_of(ends - starts)[first_spans])
-        bounds = [starts - offsets[owners], ends - offsets[owners]]
-        spans = list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), first_spans)
-        return pa.StructArray.from_arrays([spans, kept.cast(pa.binary())], ["spans", "kept"])
-
-    return cut(text, masks)
-
-
-def _marked_runs(mask_lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of windows that are in an odd number of masks start and end."""
-    masks, bounds = flat_lists(mask_lists)
-    origins = np.repeat(offsets[:-1], np.diff(bounds)) + masks.field("start").to_numpy()
-    bits = masks.field("mask").to_numpy()
-    flips = np.unpackbits((bits ^ (bits << 1)).astype("<i8").view(np.uint8), bitorder="little")
-    rows, shifts = np.divmod(np.flatnonzero(flips.view(bool)), 64)
-    edges, n_flips = np.unique(origins[rows] + shifts, return_counts=True)
-    edges = edges[n_flips % 2 == 1]
-    return edges[::2], edges[1::2]
+        n_removed = offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
+        kept = binary_array(data[is_kept], offsets - n_removed).cast(pa.binary())
+        columns = [_span_lists(starts, ends, offsets), kept]
+        return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+
+    return cut(text, spans)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Spans in order, with those joined that touch within one of the texts that `offsets` bound."""
+    ends = np.maximum.accumulate(ends)
+    opens = run_starts(np.searchsorted(offsets, starts, "right")) | (starts > np.roll(ends, 1))
+    return [starts[opens], ends[np.roll(opens, -1)]]
+
+
+def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text's spans, counted from its own start."""
+    firsts = np.searchsorted(starts, offsets)
+    origins = np.repeat(offsets[:-1], np.diff(firsts))
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return list_array(spans, firsts)

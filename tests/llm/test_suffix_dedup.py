@@ -2,10 +2,12 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rosterlab.llm import queries
+from rosterlab.llm.anchors import Segmenter
 from rosterlab.llm.suffix_dedup import cut_repeats
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -40,7 +42,8 @@ def cuts_of(rows):
     }
 
 
-def test_every_kind_of_repeat_is_cut_to_the_byte(spark):
+@pytest.mark.parametrize("hash_copies", [True, False])
+def test_every_kind_of_repeat_is_cut_to_the_byte(spark, hash_copies):
     passage, article = prose(1, 60), prose(2, 400)
     texts = [*ODD_TEXTS, article, article, *(edited(article, seed, 12) for seed in range(8))]
     # Shared runs of every length around the threshold, each in its own surroundings.
@@ -49,9 +52,11 @@ def test_every_kind_of_repeat_is_cut_to_the_byte(spark):
     texts += [f"{prose(n, 8)} {passage[n % 50 :]} {prose(-n, 8)}" for n in range(300, 700)]
     texts += ["a" * 99, "a" * 100, "a" * 5000, "ab" * 80, "xyz é" * 300]
     texts += [passage[:70], passage[70:140], prose(3, 150_000) + article[:700] + prose(3, 300)]
+    # Runs of short periods that cross the borders of blocks.
+    texts += ["-" * 70_000 + "+" + "-" * 300, passage + "abc" * 25_000, ("=" * 70 + "|") * 1000]
     rows = numbered(texts)
 
-    result = rows_of(cut_repeats(documents(spark, rows)))
+    result = rows_of(cut_repeats(documents(spark, rows), hash_copies=hash_copies))
 
     assert cuts_of(result) == by_brute_force(rows, 100)
     assert len(result) == len(rows) and keeps_extra_columns(result)
@@ -71,6 +76,16 @@ def test_any_threshold_on_texts_of_two_letters(spark, window):
     assert cuts_of(result) == by_brute_force(rows, window)
 
 
+def test_ten_megabytes_of_a_short_period_make_few_segments_and_one_span(spark):
+    texts = ["-" * 10**7, "abcde" * 2 * 10**6]
+    batch = pa.record_batch({"doc": [0, 1], "version": [0, 0], "text": texts})
+    assert sum(map(len, Segmenter(100)(batch))) < 3000
+    assert cuts_of(rows_of(cut_repeats(documents(spark, list(enumerate(texts)))))) == {
+        0: ([(1, 10**7)], b"-"),
+        1: ([(5, 10**7)], b"abcde"),
+    }
+
+
 def test_repeated_rows_null_ids_and_whole_characters(spark):
     shared, other = prose(4, 30), prose(5, 30)
     rows = [(1, f"é{shared}é"), (1, f"é{shared}é"), (2, f"©{shared}è!"), (2, other), (None, other)]
