@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from rosterlab.session import max_broadcast_bytes, max_task_rows
-from rosterlab.sources.scratch import materialize
+from rosterlab.session import max_broadcast_bytes, max_task_rows, shuffle_partitions
+from rosterlab.sources.scratch import materialize, materialize_measured
 
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
+_PARTS_PER_TASK = 4
 
 
 class Dimension:
@@ -24,8 +25,10 @@ class Dimension:
     """
 
     def __init__(self, rows: DataFrame, is_small: bool | None = None) -> None:
-        self.rows = materialize(rows) if is_small is None else rows
-        self.is_small = _fits_broadcast(self.rows) if is_small is None else is_small
+        if is_small is None:
+            rows, (size,) = materialize_measured(rows, f"coalesce(sum({row_bytes(rows)}), 0)")
+            is_small = size <= max_broadcast_bytes(rows.sparkSession)
+        self.rows, self.is_small = rows, is_small
 
     @property
     def hinted(self) -> DataFrame:
@@ -51,18 +54,7 @@ def row_bytes(rows: DataFrame) -> str:
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return " + ".join([f"{_fixed_bytes(rows)}L", *variable])
-
-
-def _fixed_bytes(rows: DataFrame) -> int:
-    return 8 * (len(rows.schema) + 2)
-
-
-def _fits_broadcast(stored: DataFrame) -> bool:
-    """Measure in a single task, which stops reading once it has seen more rows than can fit."""
-    limit = max_broadcast_bytes(stored.sparkSession)
-    enough = stored.coalesce(1).limit(limit // _fixed_bytes(stored) + 1)
-    return enough.selectExpr(f"coalesce(sum({row_bytes(stored)}), 0)").first()[0] <= limit
+    return " + ".join([f"{8 * (len(rows.schema) + 2)}L", *variable])
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -98,6 +90,40 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     return dealt_left.join(dealt_right, [*on, *parts], how).drop(*parts)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join of stored tables whose result is far larger than both, spread evenly.
+
+    Spark sizes tasks by what they read, so it would give such a join to very few. Here every task
+    is used, and a key that makes more than a quarter of a task's share of the result is dealt into
+    a grid of parts. Only those keys, fewer than four per shuffle partition, are broadcast.
+    """
+    n_tasks = shuffle_partitions(left.sparkSession)
+    key = f"xxhash64({', '.join(on)}) AS _key"
+    left, right = left.selectExpr("*", key), right.selectExpr("*", key)
+    sides = left.selectExpr("_key", "true AS is_left").union(right.selectExpr("_key", "false"))
+    sizes = materialize(
+        sides.groupBy("_key")
+        .agg(F.expr("double(count_if(is_left)) n_left"), F.expr("count_if(NOT is_left) n_right"))
+        .where("n_left * n_right > 1")
+    )
+    share = sizes.selectExpr(f"sum(n_left * n_right) / {_PARTS_PER_TASK * n_tasks}").scalar()
+    # Square parts copy the fewest rows.
+    left_parts = "ceil(least(sqrt(n_parts * n_left / n_right), n_parts, n_left)) AS _left_parts"
+    right_parts = "ceil(least(n_parts / _left_parts, n_right)) AS _right_parts"
+    heavy = F.broadcast(
+        sizes.withColumn("n_parts", F.col("n_left") * F.col("n_right") / share)
+        .where("n_parts > 1")
+        .selectExpr("*", left_parts)
+        .selectExpr("_key", "_left_parts", right_parts)
+    )
+    parts = ["_left_part", "_right_part"]
+    dealt_left, dealt_right = (
+        dealt.repartition(n_tasks, *on, *parts)
+        for dealt in (_deal(left, heavy, *parts), _deal(right, heavy, *reversed(parts)))
+    )
+    return dealt_left.join(dealt_right.hint("merge"), [*on, *parts]).drop(*parts)
+
+
 def _deal(rows: DataFrame, heavy: DataFrame, own_part: str, other_part: str) -> DataFrame:
     """Put each row in one part of its own side, and copy it for every part of the other side.
 

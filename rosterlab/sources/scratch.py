@@ -4,6 +4,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlab.sources.files import Folder, OwnFolder
 
@@ -44,6 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """`materialize`, and the values of SQL `aggregates` over the rows, taken on the way."""
+    shared_folder(rows.sparkSession)
+    observed = rows.toDF(*rows.columns).observe("measures", *map(F.expr, aggregates))
+    stored = observed.checkpoint()
+    # The finished plan is asked directly, because a busy listener bus may drop its report.
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if found.isEmpty():
+        return stored, list(stored.selectExpr(*aggregates).first())
+    return stored, [found.get().get(place) for place in range(len(aggregates))]
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """`materialize` as a written table, which is removed when the application ends.
 
