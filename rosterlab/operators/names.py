@@ -3,6 +3,9 @@
 Testing every text against every name would be quadratic. A name can only contain a text if it
 contains each of the text's n-grams, so a text is joined to the names that hold its rarest n-gram,
 and only those are tested. No match is missed, whatever the length of text or name.
+
+Most leagues have the same players on their boards, and popular texts are typed in all of them. So a
+text is matched once per list of players, and only the last join hands the result to each league.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.text import grams, search_text
-from rosterlab.operators.joins import Dimension
+from rosterlab.operators.joins import Dimension, fan_out_join
 from rosterlab.operators.ranking import first
 from rosterlab.sources.buckets import BucketedRows
 from rosterlab.sources.scratch import materialize
@@ -20,7 +23,7 @@ SEARCH_KEY = ("league_id", "search_text")
 
 # Names are indexed at each of these widths; a text uses the widest that fits into it.
 _GRAM_WIDTHS = (1, 2, 3, 4, 8, 16)
-_GRAM = ["list_id", "gram"]
+_GRAM, _TEXT = ["list_id", "gram"], ["list_id", "search_text"]
 
 
 def typed_names(commands: DataFrame) -> DataFrame:
@@ -30,26 +33,12 @@ def typed_names(commands: DataFrame) -> DataFrame:
     return materialize(searches.where("search_text IS NOT NULL").distinct())
 
 
-def containing(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs of distinct `search_text` and distinct `name` in which the name holds the text."""
-    text_grams = Dimension(_text_grams(texts))
-    name_grams = materialize(text_grams.join_to(_name_grams(names), ["gram"], "left_semi"))
-    rarest = _rarest(text_grams, name_grams.groupBy("gram").count(), [])
-    return _tested(name_grams, rarest, ["gram"]).select("search_text", "name")
-
-
 def search(searches: DataFrame, board: DataFrame) -> DataFrame:
     """The board rows of each search's league whose name contains its text, literally."""
-    named = board.selectExpr(
-        "league_id", "gsis_id", "position", "display_name", "lower(display_name) AS name"
-    )
-    pairs = containing(searches.select("search_text").distinct(), named.select("name").distinct())
-    return (
-        searches.join(board.select("league_id").distinct(), "league_id", "left_semi")
-        .join(pairs, "search_text")
-        .join(named, ["league_id", "name"])
-        .select(*SEARCH_KEY, "gsis_id", "position", "display_name")
-    )
+    index = NameIndex(board)
+    asked = materialize(index.lists.join_to(searches, ["league_id"]))
+    found = materialize(index.players(asked.select(_TEXT).distinct()))
+    return fan_out_join(asked, found, _TEXT).select(*SEARCH_KEY, "player.*")
 
 
 def resolve(searches: DataFrame, board: DataFrame) -> DataFrame:
@@ -58,17 +47,22 @@ def resolve(searches: DataFrame, board: DataFrame) -> DataFrame:
     An exact name has no priority over a longer one. Where the candidates are not wanted,
     `NameIndex` gives the same verdicts without listing the matches.
     """
-    matches = (
-        search(searches, board)
-        .groupBy(*SEARCH_KEY)
+    index = NameIndex(board)
+    # A league without a board has the list of no players, whose id is 0.
+    asked = materialize(index.lists.join_to(searches, ["league_id"], "left").fillna({"list_id": 0}))
+    texts = asked.select(_TEXT).distinct()
+    matches = materialize(
+        index.players(texts)
+        .unionByName(texts, allowMissingColumns=True)
+        .groupBy(*_TEXT)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(gsis_id) AS gsis_id"),
-            F.expr("min(position) AS position"),
-            F.expr("sort_array(collect_list(display_name)) AS names"),
+            F.expr("count(player) AS n"),
+            F.expr("min(player.gsis_id) AS gsis_id"),
+            F.expr("min(player.position) AS position"),
+            F.expr("sort_array(collect_list(player.display_name)) AS names"),
         )
     )
-    return searches.join(matches, list(SEARCH_KEY), "left").selectExpr(
+    return fan_out_join(asked, matches, _TEXT).selectExpr(
         *SEARCH_KEY,
         "CASE WHEN n = 1 THEN 'resolved' WHEN n > 1 THEN 'ambiguous' ELSE 'no_match' END AS status",
         "coalesce(n, 0) AS n_matches",
@@ -79,10 +73,10 @@ def resolve(searches: DataFrame, board: DataFrame) -> DataFrame:
 
 
 class NameIndex:
-    """Tells whether typed texts name no player of a board, one, or several.
+    """Finds the players of a board that typed texts name, or just how many there are.
 
-    Boards with the same players are searched as one *list*. A text that is itself an indexed gram,
-    as every text of up to four characters is, takes that gram's count and is paired with nothing.
+    Boards with the same players are searched as one *list*. To count a text that is itself an
+    indexed gram, as every text of up to four characters is, it is paired with nothing.
     Make the index `reusable` if it is asked many times: its grams are then stored, and a search
     reads only their buckets.
 
@@ -93,7 +87,7 @@ class NameIndex:
     def __init__(self, board: DataFrame, reusable: bool = False) -> None:
         players = board.selectExpr(
             "league_id",
-            "struct(gsis_id, position) AS player",
+            "struct(gsis_id, position, display_name) AS player",
             "lower(display_name) AS name",
             "xxhash64(gsis_id, position, display_name) AS entry",
         )
@@ -107,22 +101,36 @@ class NameIndex:
             postings = BucketedRows(_name_grams(self._entries.drop("player")), _GRAM)
             self._stored = postings, BucketedRows(_tally(postings.rows, _GRAM), _GRAM)
 
+    def players(self, texts: DataFrame) -> DataFrame:
+        """Each distinct `list_id`, `search_text` with every `player` whose name contains it."""
+        postings, rarest = self._leads(texts)
+        leads = Dimension(rarest.rows.drop("entry"), rarest.is_small)
+        found = _tested(postings, leads, _GRAM).select(*_TEXT, "entry")
+        return found.join(self._entries, ["list_id", "entry"]).select(*_TEXT, "player")
+
     def matches(self, texts: DataFrame) -> Dimension:
         """Those distinct `list_id`, `search_text` that match anyone, with `n_matches`.
 
         `gsis_id` and `position` are those of the player if there is just one.
         """
-        key, text_grams = ["list_id", "search_text"], Dimension(_text_grams(texts))
-        postings, counts = self._look_up(text_grams.hinted.select(_GRAM))
-        rarest = _rarest(text_grams, counts, ["list_id"])
-
+        postings, rarest = self._leads(texts)
         longer = Dimension(rarest.rows.where("gram != search_text").drop("entry"), rarest.is_small)
         whole = rarest.rows.where("gram = search_text").drop("gram")
-        tallies = _tally(_tested(postings, longer, _GRAM), key).unionByName(whole)
+        tallies = _tally(_tested(postings, longer, _GRAM), _TEXT).unionByName(whole)
         named = Dimension(tallies, rarest.is_small).join_to(self._entries, ["list_id", "entry"])
         only = [f"IF(count = 1, player.{name}, NULL) AS {name}" for name in ("gsis_id", "position")]
         return Dimension(named.selectExpr(*key, "count AS n_matches", *only), rarest.is_small)
 
+    def _leads(self, texts: DataFrame) -> tuple[DataFrame, Dimension]:
+        """The postings of the texts' grams, and each text's rarest one with its `_tally`.
+
+        A text none of whose grams is in any name has no rarest one.
+        """
+        text_grams = Dimension(_text_grams(texts))
+        postings, counts = self._look_up(text_grams.hinted.select(_GRAM))
+        rarest = first(text_grams.join_to(counts, _GRAM), _TEXT, ["count", "gram"])
+        return postings, Dimension(materialize(rarest), text_grams.is_small)
+
     def _look_up(self, wanted: DataFrame) -> Sequence[DataFrame]:
         """The entries that hold each wanted gram, and their `_tally`."""
         if self._stored:
@@ -153,13 +161,6 @@ def _tally(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.groupBy(*keys).agg(F.count("*").alias("count"), F.min("entry").alias("entry"))
 
 
-def _rarest(text_grams: Dimension, counts: DataFrame, scope: list[str]) -> Dimension:
-    """Each text's gram of least `count`. A text none of whose grams is in any name gets no row."""
-    counted = text_grams.join_to(counts, [*scope, "gram"])
-    rarest = first(counted, [*scope, "search_text"], ["count", "gram"])
-    return Dimension(materialize(rarest), text_grams.is_small)
-
-
 def _tested(name_grams: DataFrame, texts: Dimension, on: list[str]) -> DataFrame:
     """Pair texts with the names that hold their gram, and keep the true matches.
 

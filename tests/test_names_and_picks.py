@@ -9,14 +9,15 @@ from rosterlab.operators import drafts, names, players
 from rosterlab.operators.sessions import Sessions, typed_commands
 from tests.tables import frame, values
 
+BOARD = "league_id STRING, gsis_id STRING, position STRING, display_name STRING"
+
 
 @pytest.fixture(scope="module")
 def board(spark):
     # Made-up players.
     listed = ["A.J. Stone", "Amjo Reed", "Amjo Reed Jr.", "ÖRN ΟΔΥΣ", None]
     rows = [("L", f"p{n}", "RB", name) for n, name in enumerate(listed)]
-    schema = "league_id STRING, gsis_id STRING, position STRING, display_name STRING"
-    return frame(spark, schema, rows)
+    return frame(spark, BOARD, rows)
 
 
 def test_names_match_literally_and_exact_ones_have_no_priority(spark, board):
@@ -39,10 +40,33 @@ def test_the_gram_join_finds_exactly_the_substrings(spark):
     known = {"".join(rng.choices("ab🏈", k=rng.randint(0, 45))) for _ in range(80)}
     parts = [name[rng.randint(0, 9) :][: rng.randint(1, 40)] for name in sorted(known)]
     texts = {part + rng.choice(["", "a"]) for part in parts if part}
-    found = names.containing(
-        frame(spark, "search_text STRING", zip(texts)), frame(spark, "name STRING", zip(known))
+    rows = [("L", name, "RB", name) for name in known] + [("other", "p", "RB", "ab")]
+    searches = frame(spark, "league_id STRING, search_text STRING", [("L", text) for text in texts])
+    found = values(names.search(searches, frame(spark, BOARD, rows)), "search_text", "display_name")
+    assert found == sorted((text, name) for text in texts for name in known if text in name)
+
+
+@pytest.mark.parametrize(("job", "n_shared"), [(names.search, 300 + 299), (names.resolve, 3)])
+def test_a_letter_typed_in_every_league_is_matched_per_list_and_handed_out_by_all_tasks(
+    spark, monkeypatch, job, n_shared
+):
+    board = spark.range(1, 200 * 300).selectExpr(
+        "string(id % 200) AS league_id",
+        "string(id DIV 200) AS gsis_id",
+        "'RB' AS position",
+        "'Anna ' || (id DIV 200) AS display_name",
     )
-    assert values(found) == sorted((text, name) for text in texts for name in known if text in name)
+    searches = spark.range(0, 201, 1, 1).selectExpr("string(id) AS league_id", "'a' AS search_text")
+    join, shared = names.fan_out_join, []
+    monkeypatch.setattr(names, "fan_out_join", lambda *a: shared.append(a[1].count()) or join(*a))
+
+    result = job(searches, board)
+
+    n_names = F.size("candidates") if job is names.resolve else F.lit(1)
+    by_task = result.select(F.spark_partition_id().alias("task"), n_names.alias("n"))
+    loads = [load for _, load in by_task.groupBy("task").sum("n").collect()]
+    assert shared == [n_shared]
+    assert sum(loads) == 200 * 300 - 1 and max(loads) < sum(loads) / 3
 
 
 @pytest.mark.parametrize("reusable", [False, True])
