@@ -86,6 +86,11 @@ def rule_sets(leagues: DataFrame) -> DataFrame:
     return leagues.groupBy("rule_set").agg(F.expr(unique))
 
 
+def replacement_rank(starters: str) -> str:
+    """An expression for the rank of the first player beyond that many starters of every team."""
+    return f"(bigint(league_size) * {starters} + 1)"
+
+
 def starter_slots(leagues: DataFrame) -> DataFrame:
     """One row per league and position, with the rank of the best player who would not start."""
     pairs = ", ".join(f"'{position}', {column}" for position, column in STARTER_COLUMNS.items())
@@ -94,7 +99,7 @@ def starter_slots(leagues: DataFrame) -> DataFrame:
         "rule_set",
         "league_size",
         f"stack({len(POSITIONS)}, {pairs}) AS (position, starters)",
-    ).selectExpr("*", "bigint(league_size) * starters + 1 AS replacement_rank")
+    ).selectExpr("*", f"{replacement_rank('starters')} AS replacement_rank")
 
 
 def rule_weights(leagues: DataFrame) -> DataFrame:

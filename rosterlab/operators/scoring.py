@@ -116,6 +116,31 @@ def points_per_game(season_sums: DataFrame, rule_sets: Dimension, min_games: int
     )
 
 
+def pool_sizes(season_sums: DataFrame, rule_sets: Dimension, min_games: int) -> DataFrame:
+    """The `pool_size` of each pool of `points_per_game`, without scoring anyone.
+
+    Whether games count depends only on which of their statistics are unknown. So players whose
+    games are all alike in that, as nearly all are, meet the rule sets as one counted row.
+    """
+    pool = ["rule_set", "season", "position"]
+    kinds = (
+        season_sums.selectExpr("*", f"least(n_lines * copies, {min_games}) AS n_games")
+        .where(f"NOT is_whole OR n_games = {min_games}")
+        .groupBy(F.expr("IF(is_whole, NULL, gsis_id) AS mixed"), *pool[1:], "unknown", "n_games")
+        .count()
+    )
+    counted = f"IF(mixed IS NULL, sum(count), int(sum(n_games) >= {min_games})) AS n_players"
+    return (
+        rule_sets.join_to(kinds, ["position"])
+        .where(rules.all_known(SCORING_RULES))
+        .repartition(*pool)
+        .groupBy(*pool, "mixed")
+        .agg(F.expr(counted))
+        .groupBy(*pool)
+        .agg(F.expr("sum(n_players) AS pool_size"))
+    )
+
+
 def points_from_each_rule(season_sums: DataFrame, leagues: Dimension) -> DataFrame:
     """Split the points of each league, season and position by the rule that awards them."""
     counted = [f"sum({name} * copies) AS {name}" for name in ("n_lines", *SCORING_RULES)]

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first, nine_decimals
 from rosterlab.operators.joins import Dimension, lookup, row_bytes
-from rosterlab.operators.leagues import rule_sets, starter_slots, with_rule_set
+from rosterlab.operators.leagues import (
+    STARTER_COLUMNS,
+    replacement_rank,
+    rule_sets,
+    starter_slots,
+    with_rule_set,
+)
 from rosterlab.operators.ranking import longest_short_list, numbered, running, top
-from rosterlab.operators.scoring import by_position
-from rosterlab.session import max_broadcast_bytes, side_by_side
-from rosterlab.sources.scratch import materialize
+from rosterlab.operators.scoring import by_position, points_per_game, pool_sizes
+from rosterlab.session import max_broadcast_bytes
+from rosterlab.sources.scratch import materialize, materialize_measured
 
 POOL = ("rule_set", "season", "position")
 SLOT = ("league_id", "season", "position")
@@ -44,34 +50,46 @@ class RatedLeagues:
     Attributes:
         rows: The leagues `with_rule_set`.
         rule_sets: Their distinct weights, ready for scoring.
-        slots: Their `starter_slots`, which take `slot_bytes` in memory.
+        slots: Their `starter_slots`, which take at most `slot_bytes` in memory.
         depth: The greatest replacement rank that is within reach of a short list.
         has_deeper: Whether any league has a replacement rank beyond that.
     """
 
     def __init__(self, usable_leagues: DataFrame) -> None:
         spark = usable_leagues.sparkSession
-        self.rows = materialize(with_rule_set(usable_leagues))
-        self.slots = starter_slots(self.rows)
-        is_deep = f"replacement_rank > {longest_short_list(spark)}"
-        measures = self.slots.selectExpr(
-            f"coalesce(sum({row_bytes(self.slots)}), 0)",
-            f"coalesce(max(replacement_rank) FILTER (WHERE NOT {is_deep}), 1)",
-            f"any({is_deep}) IS TRUE",
-        )
-        self.rule_sets, (self.slot_bytes, self.depth, self.has_deeper) = side_by_side(
-            spark, lambda: by_position(rule_sets(self.rows)), measures.first
+        rated, reach = with_rule_set(usable_leagues), longest_short_list(spark)
+        ranks = [replacement_rank(column) for column in STARTER_COLUMNS.values()]
+        near = (f"IF({rank} <= {reach}, {rank}, 1)" for rank in ranks)
+        # A league has a slot per position, and none is larger than its own row without weights.
+        self.rows, (self.slot_bytes, self.depth, self.has_deeper) = materialize_measured(
+            rated,
+            f"coalesce(sum({row_bytes(rated.drop('weights'))}), 0) * {len(ranks)}",
+            f"coalesce(max(greatest({', '.join(near)})), 1)",
+            f"max(greatest({', '.join(ranks)})) > {reach} IS TRUE",
         )
+        self.slots = starter_slots(self.rows)
+        self.rule_sets = by_position(rule_sets(self.rows))
+
+    def value_sums(self, sums: DataFrame, seasons: Sequence[int], min_games: int) -> "Valuation":
+        """`value` the pools of season `sums` without storing them.
+
+        The pools are a product of rule sets and players. It is computed once, and only its first
+        players are shuffled.
+        """
+        pools = points_per_game(sums, self.rule_sets, min_games)
+        return self.value(pools, seasons, pool_sizes(sums, self.rule_sets, min_games))
 
-    def value(self, pools: DataFrame, seasons: Sequence[int]) -> "Valuation":
+    def value(
+        self, pools: DataFrame, seasons: Sequence[int], sizes: DataFrame | None = None
+    ) -> "Valuation":
         """Find the leagues' replacement levels in `pools`, the `points_per_game` of `seasons`.
 
-        The pools are a product of rule sets and players, of which only the first players are
-        shuffled. They are worth storing beforehand only for a job that goes on to read them often.
+        Without their `pool_sizes`, the pools are read twice and should be stored.
         """
+        if sizes is None:
+            sizes = pools.groupBy(*POOL).agg(F.expr("count(*) AS pool_size"))
         leaders = top(pools, POOL, _POOL_ORDER, self.depth, "place").groupBy(*POOL)
         ladders = leaders.agg(F.expr("sort_array(collect_list(struct(place, fantasy_ppg))) ladder"))
-        sizes = pools.groupBy(*POOL).agg(F.expr("count(*) AS pool_size"))
         rung = f"get(ladder, int(least(replacement_rank - 1, {self.depth})))"
         levels = (
             self.slots.withColumn("season", F.explode(F.lit(list(seasons))))

@@ -14,7 +14,10 @@ from rosterlab.reporting import LOG, report
 from rosterlab.session import side_by_side
 from rosterlab.settings import Seasons, Settings, season_list
 from rosterlab.sources.feeds import DataDir, Feeds, in_seasons
-from rosterlab.sources.scratch import materialize, output_folder
+from rosterlab.sources.scratch import materialize, materialize_measured
+
+# The tables that the values of all leagues depend on.
+VALUATION_INPUTS = ("leagues", "player_ids", "players", "weekly_stats")
 
 
 class Run:
@@ -116,7 +119,7 @@ class Run:
         seasons = season_list(self.settings.season if seasons is None else seasons)
         lines = self.feeds["weekly_stats"] if lines is None else lines
         sums, rated = self.sums_and_leagues(leagues, in_seasons(lines, seasons))
-        valuation = rated.value(self.pools(sums, rated), seasons)
+        valuation = rated.value_sums(sums, seasons, self.settings.min_games)
         self.report_short_positions(valuation)
         return valuation
 
@@ -139,8 +142,11 @@ class Run:
     def checked_features(self, seasons: Sequence[int], sums: DataFrame | None = None) -> DataFrame:
         """The features of `seasons`, after checking that crosswalk and snap counts reach them."""
         totals, shares = self.season_totals(seasons, sums), self.snap_shares(seasons)
-        built = materialize(features.features_from(totals, shares))
-        features.check_coverage(built, self.season_rows(seasons))
+        reached = "size(collect_set(IF(offensive_snap_share IS NULL, NULL, season)))"
+        built, (n_reached,) = materialize_measured(features.features_from(totals, shares), reached)
+        # A snap share is found through the crosswalk, so a season that has one passes both checks.
+        if n_reached < len(set(seasons)):
+            features.check_coverage(built, self.season_rows(seasons))
         return built
 
 
@@ -205,8 +211,9 @@ class Modelling:
     def report_dropped_examples(self) -> None:
         """Report how many candidates each league loses to null features, and log their total."""
         dropped = training.dropped_rows(self.candidates).where("n_dropped > 0")
-        folder = output_folder(dropped.sparkSession, self._output)
-        if total := report("dropped_examples", dropped, folder).agg(F.sum("n_dropped")).first()[0]:
+        dropped, (total,) = materialize_measured(dropped, "sum(n_dropped)")
+        report("dropped_examples", dropped, self._output)
+        if total:
             LOG.warning("%d examples were dropped for a null feature", total)
 
     @cached_property

@@ -57,8 +57,8 @@ class SeasonValues(StreamJob):
         if not due:
             return
         sums = scoring.of_active_players(stored, self._copies, SEASON_SPAN)
-        pools = scoring.points_per_game(sums, self._leagues.rule_sets, self._settings.min_games)
-        boards = self._leagues.value(pools, season_list(season for season, _ in due)).boards()
+        seasons = season_list(season for season, _ in due)
+        boards = self._leagues.value_sums(sums, seasons, self._settings.min_games).boards()
         values = boards.select("league_id", "season", *VALUE_COLUMNS).hint("rebalance", *_RIVALS)
         self.table.replace_partitions(values, _RIVALS, due)
 

@@ -69,6 +69,17 @@ def test_points_and_features_come_from_one_scan_of_the_feed(spark, data_dir, mon
     assert sum("weekly_stats" in path for path in files_read) == 1
 
 
+def test_replacement_levels_score_each_player_once(spark, data_dir, plan_of, monkeypatch):
+    frame_class = type(spark.range(0))
+    checkpoint, steps = frame_class.checkpoint, []
+    monkeypatch.setattr(
+        frame_class, "checkpoint", lambda rows: steps.append(plan_of(rows)) or checkpoint(rows)
+    )
+    plans.replacement_levels(spark, data_dir)
+    # The pools are the only union in this step: of the players summed whole and those in parts.
+    assert "pool_size" in steps[-1] and steps[-1].count(") Union") == 1
+
+
 def test_a_landed_table_is_read_by_season(spark, tmp_path, plan_of):
     folder = write_feeds(tmp_path, weekly_stats=[line("a", season=2024), line("b", season=2025)])
     plans.weekly_stats_extract(spark, folder, output=f"{tmp_path}/out")
