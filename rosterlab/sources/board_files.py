@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import highest_first
 from rosterlab.reporting import LOG
-from rosterlab.sources.files import Folder, OwnFolder
+from rosterlab.sources.files import Folder, Note, OwnFolder
 from rosterlab.sources.schemas import ddl
 
 BOARD_SCHEMA = {
@@ -26,9 +26,10 @@ BOARD_SCHEMA = {
 }
 _SCORES = ("boom_prob", "bust_prob", "ex_value")
 
-_CURRENT, _EARLIER = "boards", "earlier_boards"
-# Marks a folder as saved boards. Readers of CSV folders pass over names like this.
-_MARK = "_BOARDS"
+_CURRENT, _EARLIER, _NEXT = "boards", "earlier_boards", "next_boards"
+# One marks a folder as saved boards, and one says what they were built from. Readers of CSV
+# folders pass over names like these.
+_MARK, _ORIGIN = "_BOARDS", "_BUILT_FROM"
 
 _CSV = {
     "header": "true",
@@ -44,7 +45,8 @@ def save_boards(boards: DataFrame, folder: str) -> None:
     """Make these the `boards` of `folder`: a subfolder per league, its files best value first.
 
     The files are written elsewhere and take their place only when complete, so a failed save
-    replaces nothing. The boards that they replace are kept under `earlier_boards`.
+    replaces nothing. The boards that they replace are kept under `earlier_boards`. Complete boards
+    wait as `next_boards` until then, so a stop at any moment leaves some that can be loaded.
 
     Boards that were only valued are saved with empty scores. The rows are range-partitioned, so
     a very long board becomes several files in order instead of one task's work.
@@ -55,26 +57,43 @@ def save_boards(boards: DataFrame, folder: str) -> None:
         "url_encode(league_id) AS league",
     )
     ordered = rows.orderBy("league", F.expr(highest_first("vor")), "gsis_id", "position")
-    target = Folder(boards.sparkSession, folder)
-    if target.has(_CURRENT) and not target.has(f"{_CURRENT}/{_MARK}"):
-        raise FileExistsError(f"{target / _CURRENT} holds something other than saved boards")
+    spark = boards.sparkSession
+    finish_saving(spark, folder)
 
-    staging = OwnFolder(boards.sparkSession, folder, "_staging")
+    target, staging = Folder(spark, folder), OwnFolder(spark, folder, "_staging")
     ordered.write.options(**_CSV).partitionBy("league").csv(staging / _CURRENT)
     staging.create_file(f"{_CURRENT}/{_MARK}", b"")
-    if target.has(_CURRENT):
-        target.rename(_CURRENT, f"{_EARLIER}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
-    target.rename(f"{staging.name}/{_CURRENT}", _CURRENT)
+    target.rename(f"{staging.name}/{_CURRENT}", _NEXT)
     staging.remove()
+    finish_saving(spark, folder)
     LOG.info("boards saved in %s", target / _CURRENT)
 
 
+def finish_saving(spark: SparkSession, folder: str) -> None:
+    """Put complete boards that are still waiting, as after a stopped save, in their place."""
+    target = Folder(spark, folder)
+    for name in (_CURRENT, _NEXT):
+        if target.has(name) and not target.has(f"{name}/{_MARK}"):
+            raise FileExistsError(f"{target / name} holds something other than saved boards")
+    if target.has(_NEXT):
+        if target.has(_CURRENT):
+            now = datetime.now(timezone.utc)
+            target.rename(_CURRENT, f"{_EARLIER}/until-{now:%Y%m%dT%H%M%S.%fZ}")
+        target.rename(_NEXT, _CURRENT)
+
+
+def origin_note(spark: SparkSession, folder: str) -> Note:
+    """What the current boards were built from, if their job said so. It goes when they do."""
+    return Note(spark, f"{folder}/{_CURRENT}/{_ORIGIN}")
+
+
 def load_boards(spark: SparkSession, folder: str) -> DataFrame:
     """The boards last saved in `folder`, with their fixed schema."""
     source = Folder(spark, folder)
-    if not source.has(f"{_CURRENT}/{_MARK}"):
+    saved = [name for name in (_CURRENT, _NEXT) if source.has(f"{name}/{_MARK}")]
+    if not saved:
         raise FileNotFoundError(f"no boards are saved in {folder}: run draft_board_build first")
     # A null is saved as nothing and an empty text as "". The reader tells the two apart only if
     # its word for null is not the empty text, so it is given one that no name can be.
     reader = spark.read.options(**_CSV, nullValue=uuid.uuid4().hex, recursiveFileLookup="true")
-    return reader.schema(ddl(BOARD_SCHEMA)).csv(source / _CURRENT)
+    return reader.schema(ddl(BOARD_SCHEMA)).csv(source / saved[0])

@@ -60,6 +60,27 @@ class Folder:
         self.rename(staged, name)
 
 
+class Note:
+    """A short text that a job leaves for its next run. Each change is a new file of one folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def read(self) -> str:
+        """The text as last written, or an empty one."""
+        last = self._n_written()
+        return self._folder.read_text(str(last)) if last else ""
+
+    def write(self, text: str) -> None:
+        """Replace the text."""
+        if text != self.read():
+            self._folder.create_file(str(self._n_written() + 1), text.encode())
+
+    def _n_written(self) -> int:
+        names = self._folder.names() if self._folder.has("") else []
+        return max(map(int, filter(str.isdigit, names)), default=0)
+
+
 class OwnFolder(Folder):
     """A folder that this run makes under a new random name, and so may also remove."""
 

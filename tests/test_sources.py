@@ -9,8 +9,9 @@ import pytest
 
 from rosterlab import plans
 from rosterlab.plans.ingest import merge_delivery
-from rosterlab.sources.board_files import BOARD_SCHEMA, load_boards, save_boards
+from rosterlab.sources.board_files import BOARD_SCHEMA, finish_saving, load_boards, save_boards
 from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.files import Folder
 from rosterlab.sources.schemas import FEEDS, ddl
 from rosterlab.sources.scratch import Workspace, shared_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable
@@ -235,6 +236,22 @@ def test_a_failed_save_leaves_the_old_boards_and_a_foreign_folder_is_left_alone(
         save_boards(boards, str(tmp_path))
 
 
+@pytest.mark.parametrize(("stopped_at", "loaded"), [("boards", "old"), ("next_boards", "new")])
+def test_a_save_stopped_between_its_renames_leaves_whole_boards(
+    spark, tmp_path, monkeypatch, stopped_at, loaded
+):
+    old, new = (frame(spark, ddl(BOARD_SCHEMA), board_rows(name, "a")) for name in ("old", "new"))
+    save_boards(old, str(tmp_path))
+    rename = Folder.rename
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "rename", lambda *a: 1 / 0 if a[1] == stopped_at else rename(*a))
+        save_boards(new, str(tmp_path))
+
+    assert values(load_boards(spark, str(tmp_path)), "league_id") == [(loaded,)]
+    finish_saving(spark, str(tmp_path))
+    assert values(spark.read.csv(f"{tmp_path}/boards", header=True), "league_id") == [("new",)]
+
+
 def test_sessions_fail_clearly_without_saved_boards(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no boards are saved"):
         plans.draft_session_replay(spark, write_feeds(tmp_path), saved=f"{tmp_path}/nothing")
