@@ -11,6 +11,7 @@ from rosterlab.functions.text import search_text
 from rosterlab.operators.ranking import first, largest_group, numbered, top
 from rosterlab.operators.valuation import BOARD_ORDER
 from rosterlab.settings import POSITIONS
+from rosterlab.sources.scratch import materialize
 
 BOARD_KEY = ("league_id", "gsis_id", "position")
 
@@ -58,11 +59,6 @@ def best_overall(board: DataFrame, n: int = TOP_OVERALL) -> DataFrame:
     return top(board, ["league_id"], BOARD_ORDER, n, "overall_rank")
 
 
-def best_per_position(board: DataFrame, n: int = TOP_PER_POSITION) -> DataFrame:
-    """Each league's `n` most valuable players at each position, numbered by `position_rank`."""
-    return top(board, ["league_id", "position"], BOARD_ORDER, n, "position_rank")
-
-
 def best_expected(
     board: DataFrame, positions: Sequence[str], n: int = TOP_EXPECTED_VALUE
 ) -> DataFrame:
@@ -71,6 +67,36 @@ def best_expected(
     return top(listed, ["league_id"], EXPECTED_VALUE_ORDER, n, "list_rank")
 
 
+def summaries(board: DataFrame, positions: Sequence[str], cliff_depth: int) -> dict[str, DataFrame]:
+    """The boards' cliffs and three short lists by name, all cut from one stored ranking.
+
+    The list by expected value has only players at `positions`.
+    """
+    if_modelled = F.when(F.col("position").isin(*positions), "EXPECTED")
+    lists = F.array(F.lit("ALL"), "position", if_modelled)
+    order = [
+        "list = 'EXPECTED' AND ex_value IS NULL",
+        f"IF(list = 'EXPECTED', -ex_value, {BOARD_ORDER[0]})",
+        *BOARD_ORDER[1:],
+    ]
+    longest = max(TOP_OVERALL, TOP_EXPECTED_VALUE, TOP_PER_POSITION, cliff_depth)
+    entered = board.withColumn("list", F.explode(lists)).where("list IS NOT NULL")
+    ranking = materialize(top(entered, ["league_id", "list"], order, longest, "place"))
+
+    def cut(which: str, n: int, rank: str) -> DataFrame:
+        listed = ranking.where(f"list = {which} AND place <= {n}")
+        return listed.withColumn(rank, F.col("place")).drop("list", "place")
+
+    leaders = cut("position", cliff_depth, "position_rank")
+    cliffs = find_cliffs(leaders, ["league_id", "position"], "position_rank", "vor")
+    return {
+        "cliffs": cliffs.selectExpr("league_id", *CLIFF_COLUMNS),
+        "top_overall": cut("'ALL'", TOP_OVERALL, "overall_rank"),
+        "top_expected_value": cut("'EXPECTED'", TOP_EXPECTED_VALUE, "list_rank"),
+        "top_per_position": cut("position", TOP_PER_POSITION, "position_rank"),
+    }
+
+
 @dataclass(frozen=True)
 class BoardQuery:
     """A request for each league's best `top_n` players at one position, in any case, or at all.

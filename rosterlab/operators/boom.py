@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import nine_decimals
 from rosterlab.operators import logistic
 from rosterlab.operators.boards import BOARD_KEY
-from rosterlab.operators.features import SEASON_FEATURES, USAGE_KEY, VARIANT
+from rosterlab.operators.features import SEASON_FEATURES, VARIANT
 from rosterlab.operators.joins import Dimension
 from rosterlab.operators.ranking import top
 from rosterlab.operators.valuation import VALUE_COLUMNS, Valuation
@@ -98,9 +98,10 @@ def scored_boards(
     valuation: Valuation, features: DataFrame, models: Dimension, season: int, upside_weight: float
 ) -> DataFrame:
     """Each league's board of `season` with scores; of crosswalk variants the likeliest counts."""
-    with_features = valuation.pools.where(f"season = {season}").join(
-        features.select(*USAGE_KEY, *SEASON_FEATURES), list(USAGE_KEY), "left"
-    )
+    in_season, player = f"season = {season}", ["gsis_id", "position"]
+    # A shuffle by player here, before the rows multiply by leagues, also serves the grouping below.
+    own_features = features.where(in_season).select(*player, *SEASON_FEATURES).hint("merge")
+    with_features = valuation.pools.where(in_season).join(own_features, player, "left")
     variants = valuation.boards(with_features).selectExpr("*", "vor AS previous_season_vor")
     best = (
         predict(variants, models)
