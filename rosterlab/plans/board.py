@@ -1,21 +1,32 @@
 """The main job: from users' requests and the raw feeds to saved draft boards."""
 
+import hashlib
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import boards, evaluation
-from rosterlab.plans import ingest
-from rosterlab.plans.run import Modelling, Run
+from rosterlab.plans import refresh
+from rosterlab.plans.run import VALUATION_INPUTS, Modelling, Run
 from rosterlab.reporting import report
 from rosterlab.session import side_by_side
 from rosterlab.settings import DEFAULTS, Settings
-from rosterlab.sources.board_files import load_boards, save_boards
+from rosterlab.sources.board_files import finish_saving, load_boards, origin_note, save_boards
 from rosterlab.sources.feeds import DataDir, Feeds, folder_list
 from rosterlab.sources.files import Folder
 from rosterlab.sources.scratch import materialize, output_folder
-from rosterlab.sources.stored import replace_tables
+from rosterlab.sources.stored import StoredTable, replace_tables
+
+# The tables that a refreshed board depends on.
+_INPUTS = (
+    *VALUATION_INPUTS,
+    "api_responses",
+    "board_requests",
+    "league_members",
+    "snap_counts",
+    "user_accounts",
+)
 
 
 def draft_board_build(
@@ -39,14 +50,15 @@ def draft_board_build(
     modelling = Modelling(run, run.usable_leagues.join(granted, "league_id", "left_semi"))
     board = materialize(modelling.scored_boards())
 
-    summaries = _summaries(board, modelling).items()
+    scores = evaluation.score_report(modelling.models)
     side_by_side(
         spark,
         partial(save_boards, board, folder),
         partial(replace_tables, folder, models=modelling.models.fitted.rows),
         partial(report, "failed_requests", requests.where("status != 'ok'"), folder),
         modelling.report_dropped_examples,
-        *(partial(report, name, rows, folder, logging.INFO) for name, rows in summaries),
+        partial(report, "model_scores", scores, folder, logging.INFO),
+        partial(_report_summaries, board, settings, folder),
     )
     return load_boards(spark, folder)
 
@@ -60,27 +72,30 @@ def refreshed_board_build(
     counts once and a league has its latest settings. Snap counts are landed by season, and bad
     answers and lines without a player are quarantined. The rest is `draft_board_build`. A rerun
     after further deliveries gives what a first run on all of them would.
+
+    Only files that are new since the last run are read, and only the weeks and seasons that they
+    change are rewritten. If no input file and no setting has changed, the boards stay as they are.
     """
     folder = output_folder(spark, output)
     if Folder(spark, folder).path in [Folder(spark, path).path for path in folder_list(data_dir)]:
         raise ValueError("output must not be an input folder, where raw feeds hide merged tables")
-    side_by_side(
-        spark,
-        partial(ingest.merge_delivery, Feeds(spark, data_dir)["weekly_stats"], folder),
-        partial(ingest.league_refresh_upsert, spark, data_dir, folder),
-        partial(ingest.response_validation, spark, data_dir, folder),
-        partial(ingest.snap_counts_extract, spark, data_dir, settings.seasons, folder),
-    )
-    return draft_board_build(spark, [folder, *folder_list(data_dir)], settings, folder)
-
-
-def _summaries(board: DataFrame, modelling: Modelling) -> dict[str, DataFrame]:
-    leaders = boards.best_per_position(board, modelling.settings.cliff_depth)
-    cliffs = boards.find_cliffs(leaders, ["league_id", "position"], "position_rank", "vor")
-    return {
-        "model_scores": evaluation.score_report(modelling.models),
-        "cliffs": cliffs.selectExpr("league_id", *boards.CLIFF_COLUMNS),
-        "top_overall": boards.best_overall(board),
-        "top_expected_value": boards.best_expected(board, modelling.settings.modelled_positions),
-        "top_per_position": boards.best_per_position(board),
-    }
+    finish_saving(spark, folder)
+    feeds = Feeds(spark, data_dir)
+    delivered = feeds.fingerprint(*_INPUTS)
+
+    def origin() -> str:
+        tables = [StoredTable(spark, f"{folder}/{name}") for name in refresh.TABLES]
+        versions = [table.exists() and table.live_folders() for table in tables]
+        return hashlib.sha256(repr((delivered, settings, versions)).encode()).hexdigest()
+
+    if origin_note(spark, folder).read() != origin():
+        refresh.refresh_tables(feeds, settings.seasons, folder)
+        draft_board_build(spark, [folder, *folder_list(data_dir)], settings, folder)
+        origin_note(spark, folder).write(origin())
+    return load_boards(spark, folder)
+
+
+def _report_summaries(board: DataFrame, settings: Settings, folder: str) -> None:
+    lists = boards.summaries(board, settings.modelled_positions, settings.cliff_depth).items()
+    reports = (partial(report, name, rows, folder, logging.INFO) for name, rows in lists)
+    side_by_side(board.sparkSession, *reports)

@@ -73,7 +73,7 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
 
     # One pass gives each week's fingerprint, and every distinct line without a player.
     stray = F.when(F.isnull("player_id"), F.struct(*delivery.columns)).alias("stray")
-    fingerprint = F.sum(_line_hash(delivery)).alias("fingerprint")
+    fingerprint = F.sum(line_hash(delivery)).alias("fingerprint")
     overview = materialize(delivery.groupBy(*_WEEK, stray).agg(fingerprint))
     quarantine.upsert(overview.where("stray IS NOT NULL").select("stray.*"))
     news = overview.where("stray IS NULL").drop("stray")
@@ -88,7 +88,7 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def _line_hash(lines: DataFrame) -> Column:
+def line_hash(lines: DataFrame) -> Column:
     """A hash that can be summed. Spark's hashes pass over nulls, so their places are added."""
     return F.xxhash64(*lines.columns, *map(F.isnull, lines.columns)).cast("decimal(20)")
 
@@ -131,17 +131,32 @@ def response_validation(
     """
     folder = output_folder(spark, output)
     validated = materialize(responses.validate(Feeds(spark, data_dir)["api_responses"]))
-    rejected = responses.rejected(validated)
-    replace_tables(
-        folder,
-        league_answers=responses.accepted_leagues(validated),
-        roster_answers=responses.accepted_rosters(validated),
-        quarantined_answers=rejected,
-    )
-    report("quarantined_by_verdict", rejected.groupBy("verdict").count(), folder)
+    replace_tables(folder, **sorted_answers(validated))
+    verdicts = responses.rejected(validated).groupBy("verdict").count()
+    report("quarantined_by_verdict", verdicts, folder)
     return validated.select("response_id", "league_id", "endpoint", "verdict")
 
 
+def sorted_answers(validated: DataFrame) -> dict[str, DataFrame]:
+    """Validated answers by the name of the table that each kind is stored in."""
+    return {
+        "league_answers": responses.accepted_leagues(validated),
+        "roster_answers": responses.accepted_rosters(validated),
+        "quarantined_answers": responses.rejected(validated),
+    }
+
+
+def merge_answers(snapshot: DataFrame, validated: DataFrame, output: str) -> DataFrame:
+    """Merge a league snapshot and validated answers into the leagues of `output`; return those."""
+    table = StoredTable(snapshot.sparkSession, f"{output}/leagues")
+    current = responses.snapshot_leagues(snapshot)
+    if table.exists():
+        answered = table.read().where("response_id IS NOT NULL")
+        current = current.unionByName(answered.withColumn("in_snapshot", F.lit(False)))
+    table.replace(responses.merge_leagues(current, validated))
+    return table.read()
+
+
 def league_refresh_upsert(
     spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
@@ -152,14 +167,8 @@ def league_refresh_upsert(
     at all.
     """
     feeds = Feeds(spark, data_dir)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/leagues")
-    current = responses.snapshot_leagues(feeds["leagues"])
-    if table.exists():
-        answered = table.read().where("response_id IS NOT NULL")
-        current = current.unionByName(answered.withColumn("in_snapshot", F.lit(False)))
     answers = responses.validate(feeds["api_responses"].where("endpoint = 'league'"))
-    table.replace(responses.merge_leagues(current, answers))
-    return table.read().selectExpr(
+    return merge_answers(feeds["leagues"], answers, output_folder(spark, output)).selectExpr(
         "* EXCEPT (scoring_settings, fetched_at, response_id, in_snapshot)",
         "array_size(map_keys(scoring_settings)) AS n_settings",
         "try_element_at(scoring_settings, 'rec') AS rec_weight",

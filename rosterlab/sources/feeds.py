@@ -26,6 +26,13 @@ _STORED = "stored"
 # The stored table of merged weekly lines, which is preferred to one of raw lines.
 CURRENT_STATS = "current_stats"
 
+# The file that a row was read from. One that is written anew under its name is another file.
+FILE = """struct(
+    _metadata.file_path AS path,
+    _metadata.file_size AS size,
+    _metadata.file_modification_time AS modified
+) AS file"""
+
 _FIRST_LINES = 1000
 
 
@@ -67,16 +74,41 @@ class Feeds:
         rows, known = self._load(name, *self._find(name), mergeSchema="true"), FEEDS[name]
         return rows.withColumns({c: rows[c].cast(known[c]) for c in rows.columns if c in known})
 
-    def stream(self, name: str, files_per_batch: int = 2000) -> DataFrame:
+    def location(self, name: str) -> str:
+        """The file or folder that holds the table."""
+        folder, entry, _ = self._find(name)
+        return folder / entry
+
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is one that a job stored, rather than delivered files."""
+        return self._find(name)[2] == _STORED
+
+    def files(self, *names: str) -> DataFrame:
+        """A row for each `FILE` that these tables have now. No file is opened."""
+        paths = []
+        for name in names:
+            stored = StoredTable(self.spark, self.location(name))
+            paths += stored.live_folders() if self.is_stored(name) else [self.location(name)]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(paths).selectExpr(FILE)
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever a file of these tables comes, goes or is rewritten."""
+        return self.files(*names).selectExpr("hex(coalesce(bit_xor(xxhash64(file)), 0))").first()[0]
+
+    def stream(self, name: str, files_per_batch: int = 2000, like_table: bool = False) -> DataFrame:
         """The delivered files as a stream with its fixed schema, which picks up new ones.
 
         A long backlog is read in several batches, so a stop costs only the one in progress.
+        `like_table` checks and converts the columns as `table` does, and so needs a first file.
         """
         folder, entry, kind = self._find(name, may_be_stored=False)
         reader = self.spark.readStream.format(kind).options(**_FORMATS[kind])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark passes over a file that was written a week before the newest one.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # CSV is read by place, so its header gives the layout; other formats are read by name.
-        layout = self._load(name, folder, entry, kind).schema if kind == "csv" else ddl(FEEDS[name])
+        is_given = like_table or kind == "csv"
+        layout = self._load(name, folder, entry, kind).schema if is_given else ddl(FEEDS[name])
         # Spark streams from a single file only if it is named by a pattern.
         source = f"{{{entry}}}" if folder.has_file(entry) else entry
         return _conform(reader.schema(layout).load(folder / source), name)

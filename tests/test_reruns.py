@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlab import Settings, plans
+from rosterlab.operators import boards
 from rosterlab.operators.features import CrosswalkError
 from rosterlab.sources.board_files import load_boards
 from rosterlab.sources.stored import StoredTable
@@ -42,11 +43,29 @@ def test_a_refresh_follows_new_deliveries_and_an_empty_season_replaces_nothing(s
     for quarantine in ("quarantined_stats", "quarantined_answers"):
         assert not StoredTable(spark, f"{output}/{quarantine}").read().isEmpty()
 
+    files = set(tmp_path.rglob("*"))
+    assert values(plans.refreshed_board_build(spark, data, output=output)) == second
+    assert set(tmp_path.rglob("*")) == files
+
     with pytest.raises(CrosswalkError, match="season 2026 has no players"):
-        plans.draft_board_build(spark, [output, data], Settings(season=2026), output)
+        plans.refreshed_board_build(spark, data, Settings(season=2026), output)
     assert values(load_boards(spark, output)) == second
 
 
+def test_the_lists_that_come_with_a_board_are_those_of_their_own_jobs(spark, tmp_path):
+    expected = Expected(awkward_data.write(tmp_path))
+    sizes = expected.table("league_config").select(["league_id", "league_size"])
+    board = expected.table("scored_boards").join(sizes, "league_id")
+    leagues = set(board["league_id"].to_pylist())
+
+    summaries = boards.summaries(spark.createDataFrame(board), ["QB", "RB", "WR"], 30)
+
+    for name, rows in summaries.items():
+        wanted = expected.table("scarcity_cliffs" if name == "cliffs" else name)
+        wanted_rows = [row for row in rows_of(wanted) if row[0] in leagues]
+        assert_same_rows(values(rows, *wanted.column_names), wanted_rows)
+
+
 def test_a_refresh_does_not_store_its_tables_beside_the_raw_feeds(spark, tmp_path):
     with pytest.raises(ValueError, match="must not be an input folder"):
         plans.refreshed_board_build(spark, str(tmp_path), output=f"file:{tmp_path}/")
