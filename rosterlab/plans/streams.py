@@ -1,13 +1,14 @@
 """Jobs that read feeds as streams and return the stored result once they have caught up.
 
 Run again with the same `output`, a job resumes from its checkpoint and reads only new files. Given
-an interval such as `every="10 seconds"`, it follows its feed until it is stopped.
+an interval such as `every="10 seconds"`, it follows its feed until it is stopped. A restart
+republishes nothing unless a setting, or a file of the job's other tables, has changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators.valuation import RatedLeagues
-from rosterlab.plans.run import Run
+from rosterlab.plans.run import VALUATION_INPUTS, Run
 from rosterlab.plans.sessions import saved_boards
 from rosterlab.settings import DEFAULTS, Settings
 from rosterlab.sources.feeds import DataDir, Feeds
@@ -18,7 +19,12 @@ from rosterlab.streaming.seasons import SeasonFeatures, SeasonValues
 from rosterlab.streaming.sessions import SessionPicks
 
 
-def _run(job: StreamJob, every: str | None) -> DataFrame:
+def _fingerprint(run: Run, *tables: str) -> str:
+    return f"{run.feeds.fingerprint(*tables)} {run.settings}"
+
+
+def _run(job: StreamJob, every: str | None, fixed_inputs: str = "none") -> DataFrame:
+    job.resume(fixed_inputs)
     if every is None:
         return job.catch_up()
     job.start(every).awaitTermination()
@@ -51,8 +57,10 @@ def stream_live_board(
     """Keep every league's best available players and cliffs current as picks stream in."""
     run = Run(spark, data_dir, settings)
     folder = f"{output_folder(spark, output)}/live_boards"
+    fixed_inputs = _fingerprint(run, *VALUATION_INPUTS)
     valuation = run.valuation(run.usable_leagues)
-    return _run(LiveBoards(run.feeds.stream("draft_events"), valuation, folder, settings), every)
+    job = LiveBoards(run.feeds.stream("draft_events"), valuation, folder, settings)
+    return _run(job, every, fixed_inputs)
 
 
 def stream_session_state(
@@ -67,7 +75,9 @@ def stream_session_state(
     run = Run(spark, data_dir, settings)
     folder = f"{output_folder(spark, output)}/session_picks"
     board = saved_boards(run, saved, with_scores=False)
-    return _run(SessionPicks(run.feeds.stream("session_commands"), board, folder), every)
+    names = board.selectExpr("bit_xor(xxhash64(league_id, gsis_id, position, display_name))")
+    job = SessionPicks(run.feeds.stream("session_commands"), board, folder)
+    return _run(job, every, str(names.first()[0]))
 
 
 def stream_player_vor(
@@ -79,6 +89,7 @@ def stream_player_vor(
 ) -> DataFrame:
     """Keep the requested leagues' values of every history season current as statistics arrive."""
     run = Run(spark, data_dir, settings)
+    fixed_inputs = _fingerprint(run, "board_requests", "leagues", "player_ids", "players")
     job = SeasonValues(
         run.feeds.stream("weekly_stats"),
         run.crosswalk_copies,
@@ -86,7 +97,7 @@ def stream_player_vor(
         f"{output_folder(spark, output)}/season_values",
         settings,
     )
-    return _run(job, every)
+    return _run(job, every, fixed_inputs)
 
 
 def stream_season_features(
@@ -98,6 +109,7 @@ def stream_season_features(
 ) -> DataFrame:
     """Keep the model features current as statistics and snap counts arrive independently."""
     run = Run(spark, data_dir, settings)
+    fixed_inputs = _fingerprint(run, "player_ids", "players")
     job = SeasonFeatures(
         run.feeds.stream("weekly_stats"),
         run.feeds.stream("snap_counts"),
@@ -105,4 +117,4 @@ def stream_season_features(
         f"{output_folder(spark, output)}/season_features",
         settings,
     )
-    return _run(job, every)
+    return _run(job, every, fixed_inputs)

@@ -5,7 +5,8 @@ such values twice is harmless, so a batch that is replayed after a stop changes
 sets a watermark: evicting state would put a drafted player back, or lose a late line.
 
 The tables that a job treats as fixed, such as the leagues, may have changed while it was stopped.
-So it publishes everything once after each start, and from then on only what a batch touches.
+So it notes a fingerprint of them, and publishes everything anew after a start with another, or with
+none. Otherwise it publishes only what a batch touches.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +14,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterlab.sources.files import Note
 from rosterlab.sources.stored import StoredTable
 
 
@@ -27,8 +29,15 @@ class StreamJob(ABC):
         self.table = table
         self._changes = changes
         self._checkpoint = f"{folder}/checkpoint"
+        self._published_from = Note(self.spark, f"{folder}/published_from")
+        self._fixed_inputs = ""
         self._has_published = False
 
+    def resume(self, fixed_inputs: str) -> None:
+        """Give the fingerprint of all but the stream that `table` depends on, before starting."""
+        self._fixed_inputs = fixed_inputs
+        self._has_published = self.table.exists() and self._published_from.read() == fixed_inputs
+
     @abstractmethod
     def absorb(self, changes: DataFrame) -> DataFrame:
         """Add a batch to the job's stored state, and return the batch as stored."""
@@ -41,8 +50,14 @@ class StreamJob(ABC):
 
     def apply(self, changes: DataFrame) -> None:
         """Take in one batch of changes. Applying the same batch again changes nothing."""
-        absorbed = self.absorb(changes)
-        self.publish(absorbed if self._has_published else None)
+        if self._has_published:
+            self.publish(self.absorb(changes))
+            return
+        # A stop on the way must not leave the old fingerprint on a new table.
+        self._published_from.write("")
+        self.absorb(changes)
+        self.publish(None)
+        self._published_from.write(self._fixed_inputs)
         self._has_published = True
 
     def result(self) -> DataFrame:

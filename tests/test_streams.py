@@ -192,3 +192,28 @@ def test_a_restart_with_other_leagues_and_statistics_publishes_them(spark, tmp_p
         ("of 2", 2, "c", 6),
         ("of 2", 3, "b", 0),
     ]
+
+
+def test_a_restart_with_the_same_inputs_publishes_only_what_new_picks_touch(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    fixed = write_feeds(
+        tmp_path,
+        weekly_stats=[line(name, rushing_yards=n) for n, name in enumerate("abc")] * 2,
+        player_ids=[{"gsis_id": name} for name in "abc"],
+        players=[(name, name, 2020, 2025) for name in "abc"],
+        leagues=[league(name, 1, ["RB"], {"rush_yd": 1}) for name in "LM"],
+    )
+
+    def published(*picks: tuple, settings: Settings = Settings()) -> list[tuple]:
+        before = set(tmp_path.glob("out/live_boards/table/stored_version=*"))
+        if picks:
+            deliver(inbox, "draft_events", arrow_table("draft_events", picks))
+        plans.stream_live_board(spark, [str(inbox), fixed], settings, f"{tmp_path}/out")
+        new = set(tmp_path.glob("out/live_boards/table/stored_version=*")) - before
+        rows = [row for path in new for row in pq.read_table(path, partitioning=None).to_pylist()]
+        return sorted((row["league_id"], len(row["board"])) for row in rows)
+
+    assert published(("L", 1, "a", "draft", 0)) == [("L", 2), ("M", 3)]
+    assert published() == []
+    assert published(("M", 1, "c", "draft", 0)) == [("M", 2)]
+    assert published(settings=Settings(board_size=1)) == [("L", 1), ("M", 1)]
