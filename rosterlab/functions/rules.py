@@ -117,12 +117,6 @@ def all_known(rules: Iterable[str]) -> str:
     return f"unknown & paid & {sum(map(_bit, rules))}L = 0"
 
 
-def unknown_rules() -> str:
-    """The rules that are paid for but whose amount is unknown, sorted and joined by commas."""
-    listed = f"filter(array({quoted(KNOWN_RULES)}), (rule, bit) -> getbit(unknown & paid, bit) = 1)"
-    return f"IF(unknown & paid = 0, '', array_join(sort_array({listed}), ','))"
-
-
 def known_sum(rules: Iterable[str]) -> str:
     """Millionths of a point from `amount_columns` and `weight_columns`, less what is unknown."""
     return " + ".join(f"w_{rule} * {rule}" for rule in rules)

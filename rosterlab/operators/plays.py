@@ -1,16 +1,11 @@
 """What the plays add to the weekly feed: a check on its lines, and the rules it cannot score."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlab.functions.rules import (
-    MILLION,
-    SCORING_RULES,
-    all_known,
-    known_sum,
-    unknown_rules,
-    weight_vector,
-)
+from rosterlab.functions.rules import MILLION, SCORING_RULES, all_known, known_sum, weight_vector
 from rosterlab.functions.statistics import only_at, reached
 from rosterlab.functions.text import quoted
 from rosterlab.operators import scoring
@@ -49,20 +44,18 @@ LINE_RULES = {
     "bonus_rush_rec_yd_200": reached("rushing_yards + receiving_yards", 200),
 }
 
-# A ball that the offence picked up again was fumbled, whether or not the feed says so.
-_IS_FUMBLE = "(kind = 'fumble' OR kind IS NULL AND recovered_by IS NOT NULL)"
-
 # The rules paid for a fumble or an interception: who earns each, and how much of it.
 TURNOVER_RULES = {
-    "pass_int_td": ("player_id", f"kind = 'interception' AND NOT {_IS_FUMBLE} AND touchdown = 1"),
-    "fum": ("player_id", _IS_FUMBLE),
-    "fum_rec": ("recovered_by", _IS_FUMBLE),
-    "fum_rec_td": ("recovered_by", f"{_IS_FUMBLE} AND touchdown = 1"),
-    "fum_ret_yd": ("recovered_by", f"IF({_IS_FUMBLE}, return_yards, 0)"),
+    "pass_int_td": ("player_id", "kind = 'interception' AND touchdown = 1"),
+    "fum": ("player_id", "kind = 'fumble'"),
+    "fum_rec": ("recovered_by", "kind = 'fumble'"),
+    "fum_rec_td": ("recovered_by", "kind = 'fumble' AND touchdown = 1"),
+    "fum_ret_yd": ("recovered_by", "IF(kind = 'fumble', return_yards, 0)"),
 }
 
 _REBUILT = ("carries", "rushing_yards", "targets", "receptions", "receiving_yards")
 _TEAM_GAME = ["season", "week", "team"]
+_PLAYER_WEEK = ["season", "week", "gsis_id"]
 
 
 def _distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
@@ -143,79 +136,49 @@ def award_points(plays: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def turnover_amounts(turnovers: DataFrame) -> DataFrame:
-    """Per regular-season week and `gsis_id`, the amount of each of the `TURNOVER_RULES`.
+def weekly_credits(passes: DataFrame, turnovers: DataFrame) -> DataFrame:
+    """Per regular-season week and `gsis_id`, an `n_` column for each play and turnover rule."""
+    credits = _credits(passes, PLAY_RULES).unionByName(
+        _credits(turnovers, TURNOVER_RULES), allowMissingColumns=True
+    )
+    totals = (F.sum(rule).alias(f"n_{rule}") for rule in (*PLAY_RULES, *TURNOVER_RULES))
+    return credits.groupBy(*_PLAYER_WEEK).agg(*totals)
 
-    An amount is null if one of the player's turnovers leaves it open.
-    """
+
+def _credits(plays: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Each distinct play once for each player in it, with what it earns them under `rules`."""
+    players = ", ".join(dict.fromkeys(player for player, _ in rules.values()))
     shares = [
         f"IF({player} = gsis_id, bigint({amount}), 0) AS {rule}"
-        for rule, (player, amount) in TURNOVER_RULES.items()
+        for rule, (player, amount) in rules.items()
     ]
-    totals = [f"IF(every({r} IS NOT NULL), sum({r}), NULL) AS n_{r}" for r in TURNOVER_RULES]
     return (
-        turnovers.where("season_type = 'REG'")
+        plays.where("season_type = 'REG'")
         .distinct()
-        .selectExpr("*", "explode(array_distinct(array(player_id, recovered_by))) AS gsis_id")
+        .selectExpr("*", f"explode(array_distinct(array({players}))) AS gsis_id")
         .where("gsis_id IS NOT NULL")
-        .selectExpr("season", "week", "gsis_id", *shares)
-        .groupBy("season", "week", "gsis_id")
-        .agg(F.expr("count(*) AS n_turnovers"), *map(F.expr, totals))
+        .selectExpr(*_PLAYER_WEEK, *shares)
     )
 
 
-def _play_amount(rule: str) -> str:
-    """A game's count for a play rule. Without plays it is known only if the line rules it out."""
-    catches, touchdowns = {
-        _PASSER: ("completions", "passing_tds"),
-        _RECEIVER: ("receptions", "receiving_tds"),
-    }[PLAY_RULES[rule][0]]
-    chances = touchdowns if "_td_" in rule else catches
-    return f"IF(covered OR {chances} = 0, coalesce(n_{rule}, 0), NULL)"
-
-
-def score_with_all_rules(
-    games: DataFrame, plays: DataFrame, turnovers: DataFrame, leagues: DataFrame
-) -> DataFrame:
-    """Score games for usable leagues under every known rule.
+def score_with_all_rules(games: DataFrame, credits: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Score games for usable leagues: `fantasy_points`, and `total_points` under every known rule.
 
-    `fantasy_points` adds `base_points` (the rules that valuation uses), `bonus_points`
-    (`LINE_RULES`), `play_points` (`PLAY_RULES`) and `turnover_points` (`TURNOVER_RULES`). A part,
-    and with it the total, is null if the league pays for something that is unknown in that game.
-    `unknown_rules` then names those rules, and `known_points` is the sum of all others.
-    `has_plays` says whether the plays of the game are known.
+    A game gets all its player's `weekly_credits` of that week. Points are null if the league pays
+    for a statistic that the game's line lacks.
     """
-    counts = [F.expr(f"count_if(rule = '{rule}') AS n_{rule}") for rule in PLAY_RULES]
-    earned = awards(plays).groupBy(*_TEAM_GAME, "gsis_id").agg(*counts)
-    covered = _covered_games(plays.where("season_type = 'REG'")).selectExpr("*", "true AS covered")
-    games = lookup(games, earned, [*_TEAM_GAME, "gsis_id"], "left")
-    games = lookup(games, covered, _TEAM_GAME, "left")
-    games = lookup(games, turnover_amounts(turnovers), ["season", "week", "gsis_id"], "left")
-
-    parts = {
-        "base": SCORING_RULES,
-        "bonus": LINE_RULES,
-        "play": {rule: _play_amount(rule) for rule in PLAY_RULES},
-        "turnover": {rule: f"IF(n_turnovers > 0, n_{rule}, 0)" for rule in TURNOVER_RULES},
-    }
-    measured = {rule: amount for part in parts.values() for rule, amount in part.items()}
-    amounts = scoring.game_amounts(games, measured, [*scoring.GAME_KEY, "covered"])
+    further = LINE_RULES | {rule: f"coalesce(n_{rule}, 0)" for rule in PLAY_RULES | TURNOVER_RULES}
+    measured = SCORING_RULES | further
+    amounts = scoring.game_amounts(lookup(games, credits, _PLAYER_WEEK, "left"), measured)
     weights = leagues.selectExpr("league_id", f"{weight_vector(measured)} AS weights")
-    total = f"({' + '.join(parts)}) / {MILLION}"
     return (
         scoring.by_position(weights, measured)
         .join_to(amounts.selectExpr(scoring.WORKED_OUT_ONCE), ["position"])
-        .selectExpr("*", *(f"{known_sum(rules)} AS {part}" for part, rules in parts.items()))
+        .selectExpr("*", f"{known_sum(SCORING_RULES)} AS base", f"{known_sum(further)} AS further")
         .selectExpr(
             "league_id",
             *scoring.GAME_KEY,
-            *(
-                f"IF({all_known(rules)}, {part} / {MILLION}, NULL) AS {part}_points"
-                for part, rules in parts.items()
-            ),
-            f"IF({all_known(measured)}, {total}, NULL) AS fantasy_points",
-            f"{total} AS known_points",
-            "covered IS TRUE AS has_plays",
-            f"{unknown_rules()} AS unknown_rules",
+            f"IF({all_known(SCORING_RULES)}, base / {MILLION}, NULL) AS fantasy_points",
+            f"IF({all_known(measured)}, (base + further) / {MILLION}, NULL) AS total_points",
         )
     )

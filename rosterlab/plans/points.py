@@ -84,13 +84,10 @@ def all_rules_points(
 ) -> DataFrame:
     """Score the rows of `game_points` under every known rule, as the platform itself would.
 
-    Where the feeds leave a paid rule unknown, as for a catch in a game without plays, the total is
-    null. The row then names those rules and gives the sum of all others.
+    `total_points` adds what valuation leaves out: bonuses for first downs and yardage, the lengths
+    of completed passes, fumbles and interceptions that were run back. A play counts once however
+    often it was delivered, and what it leaves unknown earns nothing.
     """
     run = Run(spark, data_dir, settings)
-    return plays.score_with_all_rules(
-        run.valued_games(),
-        run.feeds["play_by_play"],
-        run.feeds["turnover_plays"],
-        run.requested_leagues,
-    )
+    credits = plays.weekly_credits(run.feeds["completed_passes"], run.feeds["turnover_plays"])
+    return plays.score_with_all_rules(run.valued_games(), credits, run.requested_leagues)

@@ -1,30 +1,24 @@
--- Every game's points under the scoring rules, weekly bonuses, play awards and turnovers.
-WITH earned AS (
-    SELECT season, week, team, gsis_id, list(rule) AS awarded FROM play_awards GROUP BY ALL
-),
-covered AS (
-    SELECT DISTINCT season, week, posteam AS team, true AS is_covered
-    FROM play_by_play
-    WHERE season_type = 'REG'
-),
-turnovers AS (
-    SELECT DISTINCT * REPLACE (coalesce(kind, if(recovered_by IS NULL, NULL, 'fumble')) AS kind)
-    FROM turnover_plays
-    WHERE season_type = 'REG'
-),
-credits AS (
+-- Every game's points under the scoring rules, and with its bonuses, passes and turnovers too.
+WITH credits AS (
+    SELECT season, week, if(rule LIKE 'pass%', passer_player_id, receiver_player_id) AS gsis_id,
+           rule, 1 AS n
+    FROM (SELECT DISTINCT * FROM completed_passes WHERE season_type = 'REG')
+    JOIN pass_lengths ON yards_gained BETWEEN shortest AND coalesce(longest, yards_gained)
+                     AND (touchdown = 1 OR NOT contains(rule, '_td_'))
+    UNION ALL
     SELECT season, week, unnest([
         {'gsis_id': player_id, 'rule': 'fum', 'n': (kind = 'fumble')::INT},
         {'gsis_id': player_id, 'rule': 'pass_int_td',
          'n': (kind = 'interception' AND touchdown = 1)::INT},
         {'gsis_id': recovered_by, 'rule': 'fum_rec', 'n': (kind = 'fumble')::INT},
-        {'gsis_id': recovered_by, 'rule': 'fum_rec_td', 'n': if(kind = 'fumble', touchdown, 0)},
+        {'gsis_id': recovered_by, 'rule': 'fum_rec_td',
+         'n': (kind = 'fumble' AND touchdown = 1)::INT},
         {'gsis_id': recovered_by, 'rule': 'fum_ret_yd', 'n': if(kind = 'fumble', return_yards, 0)}
     ], recursive := true)
-    FROM turnovers
+    FROM (SELECT DISTINCT * FROM turnover_plays WHERE season_type = 'REG')
 ),
 credited AS (
-    SELECT season, week, gsis_id, rule, list(n) AS credit FROM credits GROUP BY ALL
+    SELECT season, week, gsis_id, rule, sum(n) AS credit FROM credits GROUP BY ALL
 ),
 games AS (
     SELECT * EXCLUDE (weight), row_number() OVER () AS game,
@@ -39,49 +33,21 @@ games AS (
                 'bonus_rush_rec_yd_200': if(rushing_yards + receiving_yards >= 200, 1, 0)}
                AS bonuses
     FROM game_amounts
-    LEFT JOIN earned USING (season, week, team, gsis_id)
-    LEFT JOIN covered USING (season, week, team)
 ),
 terms AS (
-    SELECT league_id, game, gsis_id, position, season, week, opponent_team, is_covered, rule,
-           CASE WHEN scores THEN 'base'
-                WHEN map_contains(bonuses, rule) THEN 'bonus'
-                WHEN rule LIKE 'fum%' OR rule = 'pass_int_td' THEN 'turnover'
-                ELSE 'play' END AS kind,
-           CASE WHEN rule LIKE 'pass_td%' THEN passing_tds WHEN rule LIKE 'pass%' THEN completions
-                WHEN rule LIKE 'rec_td%' THEN receiving_tds ELSE receptions END AS chances,
-           weight::DECIMAL(18, 6) * CASE
-               WHEN weight = 0 THEN 0
-               WHEN kind = 'base' THEN amounts[rule]
-               WHEN kind = 'bonus' THEN bonuses[rule]
-               WHEN kind = 'turnover'
-                   THEN if(list_count(credit) < len(credit), NULL, coalesce(list_sum(credit), 0))
-               WHEN is_covered OR chances = 0
-                   THEN coalesce(len([a FOR a IN awarded IF a = rule]), 0)
-           END::BIGINT AS points
+    SELECT league_id, game, gsis_id, position, season, week, opponent_team, scores,
+           weight::DECIMAL(18, 6) * CASE WHEN weight = 0 THEN 0
+                                         WHEN scores THEN amounts[rule]
+                                         WHEN map_contains(bonuses, rule) THEN bonuses[rule]
+                                         ELSE coalesce(credit, 0) END::BIGINT AS points
     FROM games
     JOIN (SELECT r.* FROM scoring_rules r JOIN league_config USING (league_id) WHERE requested)
         ON weight != 0 OR rule = 'rec'
     LEFT JOIN credited USING (season, week, gsis_id, rule)
-),
-summed AS (
-    SELECT league_id, game, gsis_id, position, season, week, opponent_team, is_covered,
-           coalesce(list(kind) FILTER (points IS NULL), []) AS open_kinds,
-           coalesce(sum(points) FILTER (kind = 'base'), 0)::DOUBLE AS base,
-           coalesce(sum(points) FILTER (kind = 'bonus'), 0)::DOUBLE AS bonus,
-           coalesce(sum(points) FILTER (kind = 'play'), 0)::DOUBLE AS play,
-           coalesce(sum(points) FILTER (kind = 'turnover'), 0)::DOUBLE AS turnover,
-           coalesce(sum(points), 0)::DOUBLE AS known_points,
-           list_sort(list(rule) FILTER (points IS NULL)) AS open_rules
-    FROM terms
-    GROUP BY ALL
 )
 SELECT league_id, gsis_id, position, season, week, opponent_team,
-       if('base' IN open_kinds, NULL, base) AS base_points,
-       if('bonus' IN open_kinds, NULL, bonus) AS bonus_points,
-       if('play' IN open_kinds, NULL, play) AS play_points,
-       if('turnover' IN open_kinds, NULL, turnover) AS turnover_points,
-       if(open_kinds = [], known_points, NULL) AS fantasy_points, known_points,
-       is_covered IS TRUE AS has_plays,
-       coalesce(array_to_string(open_rules, ','), '') AS unknown_rules
-FROM summed
+       if(bool_or(scores AND points IS NULL), NULL, sum(points) FILTER (scores))::DOUBLE
+           AS fantasy_points,
+       if(bool_or(points IS NULL), NULL, sum(points))::DOUBLE AS total_points
+FROM terms
+GROUP BY league_id, game, gsis_id, position, season, week, opponent_team

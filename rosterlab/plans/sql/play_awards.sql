@@ -2,10 +2,7 @@
 SELECT season, week, posteam AS team, rule,
        if(rule LIKE 'pass%', passer_player_id, receiver_player_id) AS gsis_id
 FROM (SELECT DISTINCT * FROM play_by_play)
-JOIN (VALUES ('pass_cmp_40p', 40, NULL), ('pass_td_40p', 40, NULL), ('pass_td_50p', 50, NULL),
-             ('rec_0_4', 0, 4), ('rec_5_9', 5, 9), ('rec_10_19', 10, 19), ('rec_20_29', 20, 29),
-             ('rec_30_39', 30, 39), ('rec_40p', 40, NULL), ('rec_td_40p', 40, NULL),
-             ('rec_td_50p', 50, NULL)) AS rules (rule, shortest, longest)
+JOIN pass_lengths
   ON yards_gained BETWEEN shortest AND coalesce(longest, yards_gained)
  AND (touchdown = 1 OR NOT contains(rule, '_td_'))
 WHERE season_type = 'REG' AND play_type = 'pass' AND complete_pass = 1 AND gsis_id IS NOT NULL

@@ -57,6 +57,16 @@ FEEDS = {
         "yards_gained": "INT",
         "touchdown": "INT",
     },
+    "completed_passes": {
+        "pass_id": "BIGINT",
+        "season": "INT",
+        "week": "INT",
+        "season_type": "STRING",
+        "passer_player_id": "STRING",
+        "receiver_player_id": "STRING",
+        "yards_gained": "INT",
+        "touchdown": "INT",
+    },
     "turnover_plays": {
         "turnover_id": "BIGINT",
         "season": "INT",

@@ -61,6 +61,7 @@ def write(folder: Path, seed: int = 7) -> str:
         session_commands=_repeat_some(rng, _commands(rng, league_ids, names)),
         turnover_plays=_repeat_some(rng, _turnovers(rng, ids)),
         pick_owners=_repeat_some(rng, _pick_owners(rng, events)),
+        completed_passes=_repeat_some(rng, _passes(rng, ids)),
     )
 
 
@@ -169,6 +170,10 @@ def _plays(rng: random.Random, ids: list[str]) -> list[tuple]:
     ]
 
 
+def _passes(rng: random.Random, ids: list[str]) -> list[tuple]:
+    return [(*play[1:5], *play[7:9], *play[11:13]) for play in _plays(rng, ids)]
+
+
 def _turnovers(rng: random.Random, ids: list[str]) -> list[tuple]:
     return [
         (

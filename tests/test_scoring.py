@@ -84,42 +84,41 @@ def test_a_clash_of_rule_set_ids_stops_the_job(spark):
         leagues.rule_sets(clashing).collect()
 
 
-def test_all_rules_give_a_whole_total_or_say_what_is_unknown(spark, tmp_path):
+def test_all_rules_add_passes_turnovers_and_bonuses_to_every_line(spark, tmp_path):
     lines = [
-        line("filmed", "WR", receptions=1, receiving_yards=45),
-        line("unfilmed", "WR", team="BBB", receptions=1, receiving_yards=45),
-        line("no catch", "WR", team="BBB"),
-        line("fumbler"),
+        *[line("catcher", "WR", team=team, receptions=2, receiving_yards=100) for team in "AB"],
+        line("no first downs", "WR", receptions=1, rushing_first_downs=None),
+        line("fumbler", rushing_first_downs=None),
         line("finder"),
-        line("untimed finder"),
         line("thrower", "QB"),
     ]
-    names = [each["player_id"] for each in lines]
-    rules = {"rec": 1, "rec_40p": 2, "fum": -1, "fum_rec": 2, "fum_ret_yd": 0.1, "pass_int_td": -3}
+    names = {each["player_id"] for each in lines}
+    rules = {"rec": 1, "rec_40p": 2, "pass_td_40p": 1, "bonus_rec_yd_100": 3, "bonus_fd_wr": 1}
+    rules |= {"fum": -1, "fum_rec": 2, "fum_rec_td": 6, "fum_ret_yd": 0.1, "pass_int_td": -3}
+    passes = [("thrower", "catcher", 45, 1), (None, "catcher", 55, 0), ("thrower", None, None, 1)]
     turnovers = [
         ("fumble", "fumbler", "finder", 5, 1),
+        ("fumble", "fumbler", "fumbler", None, None),
         ("fumble", "fumbler", None, 70, 1),
-        (None, "fumbler", "untimed finder", None, 0),
+        (None, "fumbler", "finder", 9, 0),
         ("interception", "thrower", None, 30, 1),
         ("interception", "thrower", None, 30, 0),
     ]
     folder = write_feeds(
         tmp_path,
         weekly_stats=lines,
-        play_by_play=[("g", 1, 2025, 1, "REG", "AAA", "pass", None, "filmed", None, 1, 45, 0)],
+        completed_passes=[(n, 2025, 1, "REG", *each) for n, each in enumerate(passes)] * 2,
         turnover_plays=[(n, 2025, 1, "REG", *each) for n, each in enumerate(turnovers)] * 2,
         player_ids=[{"gsis_id": name} for name in names],
         players=[(name, name, 2020, 2025) for name in names],
-        leagues=[league("L", 2, [], {**rules, "fum_rec_td": 6})],
+        leagues=[league("L", 2, [], rules)],
         board_requests=[(1, "anyone", "2026", "L")],
     )
-    shown = ["gsis_id", "play_points", "fantasy_points", "known_points", "unknown_rules"]
-    assert values(plans.all_rules_points(spark, folder), *shown) == [
-        ("filmed", 2, 3, 3, ""),
-        ("finder", 0, 8.5, 8.5, ""),
-        ("fumbler", 0, -3, -3, ""),
-        ("no catch", 0, 0, 0, ""),
-        ("thrower", 0, -3, -3, ""),
-        ("unfilmed", None, None, 1, "rec_40p"),
-        ("untimed finder", 0, None, 2, "fum_ret_yd"),
+    scored = plans.all_rules_points(spark, folder)
+    assert values(scored, "gsis_id", "fantasy_points", "total_points") == [
+        *[("catcher", 2, 2 + 2 * 2 + 3)] * 2,
+        ("finder", 0, 2 + 6 + 0.5),
+        ("fumbler", 0, -3 + 2),
+        ("no first downs", 1, None),
+        ("thrower", 0, 1 - 3),
     ]
