@@ -9,29 +9,38 @@ from rosterlab.operators.ranking import first, numbered
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
 from rosterlab.sources.scratch import materialize
 
-_ROSTER = ["league_id", "roster_id"]
+ROSTER = ["league_id", "roster_id"]
+
+
+def depth_charts(owned: DataFrame, valuation: Valuation) -> DataFrame:
+    """The valued players among those `on_rosters`, with their `depth` at their team's position.
+
+    A player valued at two positions plays the more valuable one, and starts if their depth is
+    within its `starters`.
+    """
+    valued = valuation.board_rows_of(owned).select(
+        *ROSTER, "gsis_id", "position", "starters", "fantasy_ppg", "vor"
+    )
+    once_each = first(valued, [*ROSTER, "gsis_id"], BOARD_ORDER)
+    return numbered(once_each, [*ROSTER, "position"], BOARD_ORDER, "depth")
 
 
 def lineup_values(entries: DataFrame, player_ids: DataFrame, valuation: Valuation) -> DataFrame:
     """Per roster of a valued league, the points and value of its best starting line-up.
 
-    A player valued at two positions plays the more valuable one. Flex slots stay empty.
+    Flex slots stay empty.
     """
     entries = entries.join(valuation.leagues.hinted, "league_id", "left_semi")
-    owned = materialize(on_rosters(entries, player_ids, _ROSTER))
-    valued = valuation.board_rows_of(owned).select(
-        *_ROSTER, "gsis_id", "position", "starters", "fantasy_ppg", "vor"
-    )
-    once_each = first(valued, [*_ROSTER, "gsis_id"], BOARD_ORDER)
-    depth_chart = numbered(once_each, [*_ROSTER, "position"], BOARD_ORDER, "depth")
+    owned = materialize(on_rosters(entries, player_ids, ROSTER))
+    depth_chart = depth_charts(owned, valuation)
 
     starting = "FILTER (WHERE depth <= starters)"
-    lineups = depth_chart.groupBy(*_ROSTER).agg(
+    lineups = depth_chart.groupBy(*ROSTER).agg(
         F.expr("count(*) AS n_valued"),
         F.expr(f"count(*) {starting} AS n_starting"),
         F.expr(f"{nine_decimals(f'sum(fantasy_ppg) {starting}')} AS lineup_ppg"),
         F.expr(f"{nine_decimals(f'sum(vor) {starting}')} AS lineup_vor"),
     )
-    sizes = owned.groupBy(*_ROSTER).agg(F.expr("count(*) AS n_players"))
-    rosters = entries.select(*_ROSTER).distinct()
-    return rosters.join(sizes, _ROSTER, "left").join(lineups, _ROSTER, "left").fillna(0)
+    sizes = owned.groupBy(*ROSTER).agg(F.expr("count(*) AS n_players"))
+    rosters = entries.select(*ROSTER).distinct()
+    return rosters.join(sizes, ROSTER, "left").join(lineups, ROSTER, "left").fillna(0)

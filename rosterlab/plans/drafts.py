@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators import boards, drafts, mock_drafts
+from rosterlab.operators import boards, drafts, mock_drafts, outlook
 from rosterlab.operators.valuation import SLOT
 from rosterlab.plans.run import Run
 from rosterlab.session import side_by_side
@@ -56,13 +56,30 @@ def draft_grades(
     return drafts.grade_teams(_graded_picks(run), run.feeds["pick_owners"])
 
 
+def draft_round_outlook(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Plan a draft: the value each position still offers in each round, and the cost of waiting.
+
+    Every draft on the platform is replayed against each requested league's own board. A league has
+    a round for each of its roster slots. `likely_gsis_id` is the player most often on offer.
+    """
+    run = Run(spark, data_dir, settings)
+    n_rounds = run.feeds["leagues"].selectExpr("league_id", "size(roster_positions) AS n_rounds")
+    picks, valuation = _picks_and_values(run, run.requested_leagues)
+    return outlook.round_outlook(picks, valuation, n_rounds.distinct())
+
+
 def _graded_picks(run: Run) -> DataFrame:
-    picks, valuation = side_by_side(
+    return drafts.grade_picks(*_picks_and_values(run, run.usable_leagues))
+
+
+def _picks_and_values(run: Run, leagues: DataFrame) -> list:
+    return side_by_side(
         run.spark,
         lambda: drafts.standing_picks(run.feeds["draft_events"]),
-        lambda: run.valuation(run.usable_leagues),
+        lambda: run.valuation(leagues),
     )
-    return drafts.grade_picks(picks, valuation)
 
 
 def draft_strategy_backtest(

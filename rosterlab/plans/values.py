@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators import boards, flex, rosters
+from rosterlab.operators import boards, flex, rosters, trades
 from rosterlab.operators.games import current_lines
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.players import on_rosters
@@ -122,12 +122,29 @@ def roster_values(
 ) -> DataFrame:
     """Value every team of every league by its best starting line-up."""
     run = Run(spark, data_dir, settings)
-    entries, valuation = side_by_side(
-        spark,
-        lambda: materialize(roster_players(spark, data_dir).drop("owner_id", "slot")),
+    entries, valuation = _rosters_and_values(run, data_dir)
+    return rosters.lineup_values(entries, run.feeds["player_ids"], valuation)
+
+
+def trade_candidates(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find in every league the one-for-one trades that would improve both starting line-ups.
+
+    A team's gain is the points per game of its best line-up after the swap, less those before.
+    """
+    run = Run(spark, data_dir, settings)
+    entries, valuation = _rosters_and_values(run, data_dir)
+    owned = on_rosters(entries, run.feeds["player_ids"], rosters.ROSTER)
+    return trades.mutual_gains(rosters.depth_charts(owned, valuation))
+
+
+def _rosters_and_values(run: Run, data_dir: DataDir) -> list:
+    return side_by_side(
+        run.spark,
+        lambda: materialize(roster_players(run.spark, data_dir).drop("owner_id", "slot")),
         lambda: run.valuation(run.usable_leagues),
     )
-    return rosters.lineup_values(entries, run.feeds["player_ids"], valuation)
 
 
 def best_free_agents(

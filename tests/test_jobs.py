@@ -27,6 +27,7 @@ _ON_AWKWARD_DATA = """
     player_identities plays_vs_weekly_check points_by_rule response_validation roster_values
     scoring_rule_sets session_board_answers snap_share unscored_rule_audit user_leagues
     weekly_stats_upsert flex_replacement_levels draft_grades draft_strategy_backtest
+    draft_round_outlook name_search trade_candidates
 """.split()
 _WHEN_CRAMPED = ["pick_values", "player_games", "rolling_points", "session_cliff_answers"]
 _ON_EMPTY_TABLES = [
