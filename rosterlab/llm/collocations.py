@@ -5,14 +5,15 @@ keeps the occurrences of all candidates of one length in a sorted relation. Each
 
 1. Persist the relation (see `occurrences`).
 2. Group it by phrase and count.
-3. Semi-join it to the frequent groups.
+3. Semi-join it to the frequent groups, which also hands it their ids.
 4. Merge-join what is left with itself, on the same piece and the next position.
 
-A phrase is never more frequent than a part of it, so no frequent one is missed. Phrases are
-compared by their bytes. A block names each phrase once, so the commonest word reaches the count and
-the semi-join already summed, and no list of phrases is broadcast or collected.
+A phrase is never more frequent than a part of it, so no frequent one is missed. Words are compared
+by their bytes and phrases by ids, never by hashes. A block names each phrase once, so the commonest
+word reaches the count and the join already summed. No list of phrases is broadcast or collected.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,35 +21,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlab.llm.occurrences import BLOCK, longer_blocks, word_blocks
+from rosterlab.llm import occurrences
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.operators.ranking import top
 from rosterlab.operators.skew import spread_join
 from rosterlab.session import shuffle_partitions
+from rosterlab.sources.schemas import ddl
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
 UNKNOWN_LANGUAGE = "und"
 
-_PHRASE = ["lang", "phrase"]
-# A block has megabytes, so Parquet must look at the size of its row group after every row.
+_BLOCK = from_arrow_schema(occurrences.BLOCK)
+_ENTRIES_PER_TASK = 500_000
+# A block can have a megabyte, so Parquet must look at the size of its row group after every row.
 _LARGE_ROWS = {
-    "parquet.block.size": str(8 << 20),
+    "compression": "none",
+    "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
-    "parquet.writer.version": "v2",
 }
 
 
 class FrequentPhrases(NamedTuple):
-    """`phrases` has `lang`, `phrase`, `n_words` and `count`; `totals` each `lang`'s `n_in_lang`."""
+    """`totals` has each `lang`'s number of words `n_in_lang`.
+
+    `phrases` has `lang`, `phrase`, `n_words` and `count`. For each cut between two of its words,
+    `left_counts` and `right_counts` have the count of the part before and of the part after.
+    """
 
     phrases: DataFrame
     totals: DataFrame
 
 
 def frequent_phrases(
-    docs: DataFrame, min_count: int = 30, max_words: int = 4, block_size: int = 1 << 18
+    docs: DataFrame, min_count: int = 30, max_words: int = 4, block_size: int = 1 << 19
 ) -> FrequentPhrases:
     """Every phrase of up to `max_words` words that a `lang` has `min_count` times or more.
 
@@ -64,51 +71,43 @@ def frequent_phrases(
         raise ValueError("min_count, max_words and block_size must be positive")
     lang = F.make_valid_utf8(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang")
     texts = docs.select(lang, F.make_valid_utf8("text").alias("text"))
-    of_words = partial(word_blocks, block_size=block_size, overlap=max_words - 1)
+    of_words = partial(occurrences.word_blocks, block_size=block_size, overlap=max_words - 1)
 
     with Workspace(prepare_tasks(docs.sparkSession)) as work:
-        relation = work.store(texts.mapInArrow(of_words, from_arrow_schema(BLOCK)), **_LARGE_ROWS)
-        words = relation.select("lang", F.explode_outer("counts").alias("count")).groupBy("lang")
-        totals, found = materialize_as_table(words.agg(F.sum("count").alias("n_in_lang"))), []
-        for n_words in range(1, max_words + 1):
-            counts = _entries(relation).groupBy(*_PHRASE).agg(F.sum("count").alias("count"))
-            frequent = work.store(counts.where(f"count >= {min_count}"))
-            found.append(frequent.select(*_PHRASE, F.lit(n_words).alias("n_words"), "count"))
-            if n_words == max_words or frequent.isEmpty():
+        relation = work.store(texts.mapInArrow(of_words, _BLOCK), **_LARGE_ROWS)
+        totals = relation.groupBy("lang").agg(F.sum("n_occurrences").alias("n_in_lang"))
+        totals, levels = materialize_as_table(totals), []
+        while True:
+            key = occurrences.PAIR_KEY if levels else occurrences.WORD_KEY
+            kept = work.store(_frequent_entries(relation, key, min_count))
+            groups = kept.where("whole IS NOT NULL").select("id", "whole.*")
+            levels.append(work.store(_spelt(groups, levels[-1]) if levels else _as_words(groups)))
+            if len(levels) == max_words or levels[-1].isEmpty():
                 break
-            shorter, relation = relation, _extend(relation, frequent, work)
-            work.release(shorter)
-        return FrequentPhrases(materialize_as_table(reduce(DataFrame.union, found)), totals)
+            shorter, relation = relation, work.store(_extended(relation, kept), **_LARGE_ROWS)
+            work.release(shorter, kept)
+        phrases = reduce(DataFrame.unionByName, levels).drop("id")
+        return FrequentPhrases(materialize_as_table(phrases), totals)
 
 
 def collocations(frequent: FrequentPhrases, covered_percent: int = 80) -> DataFrame:
-    """The phrases of two words or more, with `left_count`, `right_count`, `n_in_lang` and `score`.
+    """The phrases of two words or more, with `score`, `left_count`, `right_count` and `n_in_lang`.
 
     A cut of a phrase into two parts scores Dice's coefficient in whole millionths, worked out
     exactly. The phrase takes its weakest cut, the first of equals. It is left out if a longer
     frequent phrase that contains it has `covered_percent` of its count or more.
     """
-    phrases, totals = frequent
-    candidates = phrases.where("n_words > 1")
-    with Workspace(phrases.sparkSession) as work:
-        cuts = work.store(
-            candidates.join(_largest_covers(candidates), _PHRASE, "left")
-            .where(f"(100BD * cover >= {covered_percent}BD * count) IS NOT TRUE")
-            .selectExpr(*phrases.columns, "explode(sequence(1, n_words - 1)) AS cut")
-        )
-        for side, extent in (("left", "cut"), ("right", "cut - n_words")):
-            asking = cuts.selectExpr("*", f"substring_index(phrase, ' ', {extent}) AS part")
-            parts = phrases.selectExpr("lang", "phrase AS part", f"count AS {side}_count")
-            cuts = work.store(spread_join(asking, parts, ["lang", "part"], ["phrase"]).drop("part"))
-        dice = "2000000BD * count DIV (CAST(left_count AS DECIMAL(20)) + right_count) AS score"
-        weakest = work.store(
-            cuts.groupBy(*phrases.columns)
-            .agg(F.expr(f"min(struct({dice}, cut, left_count, right_count)) AS weakest"))
-            .select(*phrases.columns, "weakest.*")
-        )
-        scored = spread_join(weakest, totals, ["lang"], ["phrase"])
-        added = ["left_count", "right_count", "n_in_lang", "score"]
-        return materialize_as_table(scored.select(*phrases.columns, *added))
+    candidates = frequent.phrases.where("n_words > 1")
+    dice = "2000000BD * count DIV (CAST(left_count AS DECIMAL(20)) + right_counts[cut]) AS score"
+    judged = f"(left_count, cut) -> struct({dice}, cut, left_count, right_counts[cut] right_count)"
+    scored = materialize_as_table(
+        candidates.join(_largest_covers(candidates), ["lang", "phrase"], "left")
+        .where(f"(100BD * cover >= {covered_percent}BD * count) IS NOT TRUE")
+        .withColumn("weakest", F.expr(f"array_min(transform(left_counts, {judged}))"))
+        .select("lang", "phrase", "n_words", "count", "weakest.*")
+        .drop("cut")
+    )
+    return spread_join(scored, frequent.totals, ["lang"], ["phrase"])
 
 
 def strongest(scored: DataFrame, n: int) -> DataFrame:
@@ -116,39 +115,61 @@ def strongest(scored: DataFrame, n: int) -> DataFrame:
     return top(scored, ["lang"], ["-score", "-count", "phrase"], n, "rank")
 
 
-def _entries(relation: DataFrame) -> DataFrame:
-    """A row for each phrase of each block, with its `code` and `count` there."""
-    listed = F.posexplode_outer(F.arrays_zip("phrases", "counts")).alias("code", "entry")
-    return relation.select("block", "lang", listed).selectExpr(
-        "block", "code", "lang", "entry.phrases AS phrase", "entry.counts AS count"
-    )
+def _n_tasks(relation: DataFrame) -> int:
+    n_entries = relation.selectExpr("coalesce(sum(n_phrases), 0)").first()[0]
+    return max(shuffle_partitions(relation.sparkSession), n_entries // _ENTRIES_PER_TASK)
+
 
+def _frequent_entries(relation: DataFrame, key: Mapping[str, str], min_count: int) -> DataFrame:
+    """Each block's frequent phrases with their `id`. One row of each has its `whole` group."""
+    schema = f"{ddl(key)}, count INT, block BIGINT, code INT"
+    entries = relation.select("block", "phrases").mapInArrow(occurrences.phrase_entries, schema)
+    # The count and the join read the same columns, and so share this one shuffle.
+    entries = entries.repartition(_n_tasks(relation), *key)
+    groups = entries.groupBy(*key).agg(F.expr("sum(count) total"), F.expr("min(block + code) id"))
+    frequent = groups.where(f"total >= {min_count}").hint("shuffle_hash")
+    whole = f"IF(block + code = id, struct({', '.join(key)}, total AS count), NULL) AS whole"
+    return entries.join(frequent, list(key)).selectExpr("block", "code", "count", "id", whole)
 
-def _extend(relation: DataFrame, frequent: DataFrame, work: Workspace) -> DataFrame:
-    """The stored relation of the phrases that two `frequent` ones make by overlapping."""
-    codes = work.store(
-        _entries(relation)
-        .join(frequent, _PHRASE, "left_semi")
-        .select("block", "code")
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.collect_list("code").alias("frequent"))
+
+def _extended(relation: DataFrame, kept: DataFrame) -> DataFrame:
+    """The relation of the phrases that two frequent ones make by overlapping."""
+    blocks, codes = relation.drop("phrases"), kept.select("block", "code", "id")
+    together = blocks.groupBy("block").cogroup(codes.groupBy("block"))
+    return together.applyInArrow(occurrences.longer_block, _BLOCK)
+
+
+def _as_words(groups: DataFrame) -> DataFrame:
+    no_cuts = [f"CAST(array() AS ARRAY<BIGINT>) AS {side}_counts" for side in ("left", "right")]
+    return groups.selectExpr("id", "lang", "word AS phrase", "1 AS n_words", "count", *no_cuts)
+
+
+def _spelt(groups: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Frequent pairs of ids as phrases, made from the `shorter` phrases that have those ids."""
+    parts = groups.selectExpr("id", "count", "posexplode(array(head, tail)) AS (side, part)")
+    named = shorter.select(F.col("id").alias("part"), F.struct("*").alias("found"))
+    return (
+        spread_join(parts, named, ["part"], ["id"])
+        .groupBy("id", "count")
+        .agg(F.min_by("found", "side").alias("head"), F.max_by("found", "side").alias("tail"))
+        .selectExpr(
+            "id",
+            "head.lang",
+            "head.phrase || ' ' || substring_index(tail.phrase, ' ', -1) AS phrase",
+            "head.n_words + 1 AS n_words",
+            "count",
+            "array_append(head.left_counts, head.count) AS left_counts",
+            "array_prepend(tail.right_counts, tail.count) AS right_counts",
+        )
     )
-    blocks = relation.drop("counts").repartition(shuffle_partitions(work.spark), "block")
-    longer = blocks.join(codes, "block").mapInArrow(longer_blocks, from_arrow_schema(BLOCK))
-    stored = work.store(longer, **_LARGE_ROWS)
-    work.release(codes)
-    return stored
 
 
 def _largest_covers(candidates: DataFrame) -> DataFrame:
-    """For each phrase inside longer candidates, the greatest count of one as `cover`."""
+    """The greatest count of a candidate around each phrase. It is that of one a word longer."""
+    parts = "substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)"
     return (
         candidates.where("n_words > 2")
-        .selectExpr("*", "explode(sequence(2, n_words - 1)) AS length")
-        .selectExpr("*", "explode(sequence(length, n_words)) AS last")
-        .withColumn("phrase", F.expr("substring_index(phrase, ' ', last)"))
-        .withColumn("phrase", F.expr("substring_index(phrase, ' ', -length)"))
-        .groupBy(*_PHRASE)
+        .selectExpr("lang", "count", f"explode(array({parts})) AS phrase")
+        .groupBy("lang", "phrase")
         .agg(F.max("count").alias("cover"))
     )

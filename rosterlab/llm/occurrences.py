@@ -1,16 +1,19 @@
 """A relation of phrase occurrences, sorted by piece and position and stored in blocks.
 
 A *piece* is a stretch of text between punctuation marks, and a *position* counts its words. A block
-is one Spark row with a bounded run of the relation as arrays, at a fraction of the cost of a row
-per occurrence. Each occurrence has the `code` of its phrase in the block's own list of `phrases`,
-and `counts` says how often the block has each.
+is one Spark row with a bounded run of the relation, at a fraction of the cost of a row for each
+occurrence. It holds two tables in Arrow's stream format:
+
+- `occurrences`: `piece`, `position`, and the `code` of the phrase, its row in the other table.
+- `phrases`: each phrase of the block once, with its `count` there. A word is named by `WORD_KEY`,
+  and a longer phrase by `PAIR_KEY`: the ids of the two phrases that are one word shorter.
 
 A block ends with the first few words of the next one, so that it can make every phrase that starts
-in it. Occurrences from its `end` on are the next block's, and are not counted here.
+in it. Occurrences from its `end` on are the next block's, and are not counted here. Blocks are
+numbered so far apart that `block` plus `code` is unique.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,14 @@ BLOCK = pa.schema(
         "block": pa.int64(),
         "lang": pa.string(),
         "end": pa.int64(),
-        "piece": pa.list_(pa.int32()),
-        "position": pa.list_(pa.int32()),
-        "code": pa.list_(pa.int32()),
-        "phrases": pa.list_(pa.string()),
-        "counts": pa.list_(pa.int32()),
+        "n_occurrences": pa.int64(),
+        "n_phrases": pa.int64(),
+        "occurrences": pa.binary(),
+        "phrases": pa.binary(),
     }
 )
+WORD_KEY = {"lang": "STRING", "word": "STRING"}
+PAIR_KEY = {"head": "BIGINT", "tail": "BIGINT"}
 
 # The bytes that end a piece, and those that only end a word.
 _PIECE_ENDS, _WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
@@ -41,73 +45,67 @@ _TEXT_BYTES_AT_ONCE = 1 << 22
 Batches = Iterator[pa.RecordBatch]
 
 
-@dataclass(frozen=True)
-class _Block:
-    number: int
-    lang: str
-    end: int
-    piece: np.ndarray
-    position: np.ndarray
-    code: np.ndarray
-    phrases: pa.Array
-
-    @classmethod
-    def of_row(cls, batch: pa.RecordBatch, row: int) -> "_Block":
-        header = (batch[name][row].as_py() for name in ("block", "lang", "end"))
-        columns = (batch[name][row].values.to_numpy() for name in ("piece", "position", "code"))
-        return cls(*header, *columns, batch["phrases"][row].values)
-
-    def as_row(self) -> pa.RecordBatch:
-        own = self.code[_places(self.piece, self.position) < self.end]
-        counts = np.bincount(own, minlength=len(self.phrases))
-        arrays = [self.piece, self.position, self.code, self.phrases, counts]
-        lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
-        return pa.record_batch([[self.number], [self.lang], [self.end], *lists], BLOCK)
-
-    def take(self, rows: np.ndarray) -> "_Block":
-        piece, position, code = self.piece[rows], self.position[rows], self.code[rows]
-        return replace(self, piece=piece, position=position, code=code)
-
-    def extended(self) -> "_Block":
-        """Join each occurrence to the one a position on, giving the phrases of one more word."""
-        places = _places(self.piece, self.position)
-        left, right = _merge_join(_places(self.piece, self.position + 1), places)
-        pairs = self.code[left].astype(np.int64) << 32 | self.code[right]
-        distinct = pa.array(pairs).dictionary_encode()
-        heads, tails = np.divmod(distinct.dictionary.to_numpy(), 1 << 32)
-        words = pc.split_pattern(self.phrases, " ")
-        last_words = words.values.take(words.offsets.to_numpy()[tails + 1] - 1)
-        phrases = pc.binary_join_element_wise(self.phrases.take(heads), last_words, " ")
-        return replace(self.take(left), code=distinct.indices.to_numpy(), phrases=phrases)
-
-
 def word_blocks(batches: Batches, block_size: int, overlap: int) -> Batches:
     """The occurrences of single words in `lang`, `text` rows, with A-Z in lower case."""
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 38
     for lang, texts in _by_language(batches):
         words, pieces = _split(pc.ascii_lower(texts))
         for start in range(0, len(words), block_size):
             some = slice(start, start + block_size + overlap)
             opens = run_starts(pieces[some])
-            piece = np.cumsum(opens) - 1
-            position = np.arange(len(piece)) - np.flatnonzero(opens)[piece]
-            end = int(_places(piece, position)[:block_size][-1]) + 1
+            piece = np.cumsum(opens, dtype=np.int32) - 1
+            position = (np.arange(len(piece)) - np.flatnonzero(opens)[piece]).astype(np.int32)
             coded = words[some].dictionary_encode()
-            code = coded.indices.to_numpy()
-            yield _Block(number, lang, end, piece, position, code, coded.dictionary).as_row()
-            number += 1
+            rows = pa.record_batch({"piece": piece, "position": position, "code": coded.indices})
+            keys = {"lang": pa.repeat(lang, len(coded.dictionary)), "word": coded.dictionary}
+            yield _block(number, lang, int(_places(rows)[:block_size][-1]) + 1, rows, keys)
+            number += len(rows)
 
 
-def longer_blocks(batches: Batches) -> Batches:
-    """From blocks with the codes that are `frequent`, the occurrences of phrases one word longer."""
-    for batch in batches:
-        for row in range(len(batch)):
-            block = _Block.of_row(batch, row)
-            is_frequent = np.zeros(len(block.phrases), bool)
-            is_frequent[batch["frequent"][row].values.to_numpy()] = True
-            longer = block.take(np.flatnonzero(is_frequent[block.code])).extended()
-            if len(longer.code):
-                yield longer.as_row()
+def phrase_entries(blocks: Batches) -> Batches:
+    """A row for each phrase of each block: its key, `count`, `block` and `code`."""
+    for batch in blocks:
+        for number, packed in zip(batch["block"], batch["phrases"]):
+            phrases = _unpacked(packed)
+            phrases = phrases.append_column("block", pa.repeat(number, len(phrases)))
+            yield phrases.append_column("code", pa.array(np.arange(len(phrases), dtype=np.int32)))
+
+
+def longer_block(block: pa.Table, frequent: pa.Table) -> pa.Table:
+    """From a block and the `code` and `id` of its frequent phrases, that of one word more."""
+    rows, ids = _unpacked(block["occurrences"][0]), np.full(block["n_phrases"][0].as_py(), -1)
+    ids[frequent["code"].to_numpy()] = frequent["id"].to_numpy()
+    rows = rows.filter(ids[rows["code"].to_numpy()] >= 0)
+
+    places, codes = _places(rows), rows["code"].to_numpy()
+    left, right = _merge_join(places + 1, places)
+    if not len(left):
+        return BLOCK.empty_table()
+    coded = pa.array(codes[left].astype(np.int64) << 32 | codes[right]).dictionary_encode()
+    pairs = coded.dictionary.to_numpy()
+    keys = {"head": ids[pairs >> 32], "tail": ids[pairs & 0xFFFFFFFF]}
+    rows = rows.drop_columns("code").take(left).append_column("code", coded.indices)
+    header = (block[name][0].as_py() for name in ("block", "lang", "end"))
+    return pa.Table.from_batches([_block(*header, rows, keys)])
+
+
+def _block(number: int, lang: str, end: int, rows: pa.RecordBatch, keys: dict) -> pa.RecordBatch:
+    phrases, own = pa.record_batch(keys), rows["code"].to_numpy()[_places(rows) < end]
+    counts = np.bincount(own, minlength=len(phrases)).astype(np.int32)
+    tables = map(_packed, [rows, phrases.append_column("count", pa.array(counts))])
+    fields = [number, lang, end, len(own), len(phrases), *tables]
+    return pa.record_batch([[field] for field in fields], BLOCK)
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
@@ -131,9 +129,9 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts)
 
 
-def _places(piece: np.ndarray, position: np.ndarray) -> np.ndarray:
+def _places(rows: pa.RecordBatch) -> np.ndarray:
     """Piece and position as one number of the same order."""
-    return piece.astype(np.int64) << 32 | position
+    return rows["piece"].to_numpy().astype(np.int64) << 32 | rows["position"].to_numpy()
 
 
 def _merge_join(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

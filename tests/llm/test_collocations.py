@@ -76,7 +76,7 @@ def random_rows(seed):
 def test_frequent_phrases_equal_a_count_of_all_phrases(spark, block_size):
     rows = random_rows(block_size)
     found = frequent_phrases(corpus(spark, rows), 3, max_words=5, block_size=block_size)
-    assert sorted(map(tuple, found.phrases.collect())) == sorted(
+    assert sorted(row[:4] for row in found.phrases.collect()) == sorted(
         (lang, b" ".join(words).decode(), len(words), count)
         for (lang, words), count in count_phrases(rows, 5).items()
         if count >= 3
@@ -101,14 +101,15 @@ def test_one_very_long_piece(spark):
     found = frequent_phrases(corpus(spark, [("en", "to be " * 400_000)]))
     counts = {row.phrase: row["count"] for row in found.phrases.collect()}
     assert len(counts) == 8 and found.totals.first().n_in_lang == 800_000
-    assert (counts["to be"], counts["to be to be"], counts["be to be to"]) == (4e5, 4e5 - 1, 4e5 - 2)
+    assert [400_000 - counts[each] for each in ("to be", "to be to be", "be to be to")] == [0, 1, 2]
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
     most = 2**63 - 1
-    rows = [("en", "a", 1, most), ("en", "b", 1, most), ("en", "a b", 2, most - 1)]
+    row = "en", "a b", 2, most - 1, [most], [most]
+    counts = "count BIGINT, left_counts ARRAY<BIGINT>, right_counts ARRAY<BIGINT>"
     frequent = FrequentPhrases(
-        spark.createDataFrame(rows, "lang STRING, phrase STRING, n_words INT, count BIGINT"),
+        spark.createDataFrame([row], f"lang STRING, phrase STRING, n_words INT, {counts}"),
         spark.createDataFrame([("en", most)], "lang STRING, n_in_lang BIGINT"),
     )
     assert collocations(frequent).first().score == 999_999
