@@ -5,11 +5,13 @@ Following Rong et al., "Fast and Scalable Distributed Set Similarity Joins for B
 equal weight. Each set falls into one segment per fragment. The overlap of two sets is counted in
 every fragment separately, and the counts are summed per pair.
 
-Four filters keep the pairs few, and none can lose a link:
+Five filters keep the pairs few, and none can lose a link:
 
 - A document leaves if too few of its n-grams occur anywhere else.
 - Equal sets are joined as one.
 - Two sets are paired only through an n-gram so early in both that enough n-grams follow it.
+- If that n-gram is *crowded*, as in the pages of one template, they are paired through the far more
+  selective keys of `covering` instead.
 - Their parity bitmaps must not show more differences than a link allows (Sandes et al., "Bitmap
   Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
 
@@ -28,17 +30,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlab.llm.arrays import ODD, mix, run_starts, split_words, text_slices
+from rosterlab.llm.covering import Cover
 from rosterlab.llm.documents import KEY, key_columns, keyed_texts, text_bytes, with_findings
 from rosterlab.llm.repeats import repeated_records
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.operators.graph import connected_components
 from rosterlab.operators.joins import salted_join
 from rosterlab.operators.skew import spread_join
+from rosterlab.session import shuffle_partitions
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
 # An n-gram's place in the order is the binary logarithm of its frequency, then this much hash.
 _HASH_BITS = 57
 _BYTES_PER_WORD = 5
+# Up to this many partners for each set of an n-gram are cheaper to test than to avoid.
+_SMALL_CROWD = 64
 
 # The 64-bit words of a set's bitmap, in which each shared n-gram flips one bit.
 _BITMAP = [f"bits_{word}" for word in range(4)]
@@ -81,7 +87,8 @@ def similar_groups(
 
     Pairs that are already known to be connected are not compared, so a large group of near copies
     costs in proportion to its size. Each row is a document, even if its doc_id is repeated. A null
-    doc_id comes after all others, and an empty table gives no rows.
+    doc_id comes after all others, a very long text counts with all its n-grams, and an empty table
+    gives no rows.
     """
     return _groups(docs, similarity, n_fragments).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
@@ -110,7 +117,7 @@ def similar_pairs(
     with Workspace(prepare_tasks(docs.sparkSession)) as work:
         index = _FragmentIndex(docs, similarity, n_fragments, work)
         postings = index.postings.selectExpr("*", "set_id AS component")
-        links = index.links(_hub_pairs(postings.where("size <= reach"), postings, ["gram"]))
+        links = index.links(_open_pairs(index, postings, work))
         for side, other in (("a", "b"), ("b", "a")):
             names = index.sets.selectExpr(f"set_id AS {side}", f"first.doc_id AS {side}_id")
             links = work.store(spread_join(links, names, [side], [other]))
@@ -128,7 +135,7 @@ def _groups(docs: DataFrame, similarity: Similarity, n_fragments: int) -> DataFr
         index = _FragmentIndex(docs, similarity, n_fragments, work)
         stars = index.links(_star_pairs(index.postings, work))
         known = connected_components(stars.select("a", "b"))
-        others = index.links(_open_pairs(_with_component(index.postings, known), work))
+        others = index.links(_open_pairs(index, _with_component(index.postings, known), work))
         if not others.isEmpty():
             known = connected_components(known.union(others.select("a", "b")))
 
@@ -152,7 +159,7 @@ class _FragmentIndex:
     def __init__(
         self, docs: DataFrame, similarity: Similarity, n_fragments: int, work: Workspace
     ) -> None:
-        self._percent, self._work = similarity.percent, work
+        self.percent, self._work = similarity.percent, work
         self._rows = work.store(_shingled(docs, similarity))
         self.sets = work.store(
             self._rows.where("digest IS NOT NULL")
@@ -172,7 +179,7 @@ class _FragmentIndex:
         """The distinct ids of those pairs `a`, `b` whose outlines do not rule out a link."""
         flipped = (f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
         n_different = " + ".join(["a.n_unshared", "b.n_unshared", *flipped])
-        allowed = f"{100 - self._percent} * (a.size + b.size) DIV {100 + self._percent}"
+        allowed = f"{100 - self.percent} * (a.size + b.size) DIV {100 + self.percent}"
         return (
             pairs.where(f"b.size <= a.reach AND a.size <= b.reach AND {n_different} <= {allowed}")
             .selectExpr("least(a.set_id, b.set_id) AS a", "greatest(a.set_id, b.set_id) AS b")
@@ -193,10 +200,28 @@ class _FragmentIndex:
         return self._work.store(
             with_both.groupBy("a", "b", F.expr("a_size + b_size AS total"))
             .agg(F.expr("sum(size(array_intersect(a_grams, b_grams))) AS overlap"))
-            .where(f"100 * overlap >= {self._percent} * (total - overlap)")
+            .where(f"100 * overlap >= {self.percent} * (total - overlap)")
             .selectExpr("a", "b", "overlap / (total - overlap) AS jaccard")
         )
 
+    def covering_postings(self, sets: DataFrame, cover: Cover) -> DataFrame:
+        """For stored outlines without a reach, postings whose `gram` is a key that two have."""
+
+        def keys(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for set_id, shingles in zip(batch["set_id"], batch["shingles"]):
+                for some, is_own in cover.keys(shingles.values.to_numpy()):
+                    columns = [pa.repeat(set_id, len(some)), np.full(len(some), is_own), some]
+                    yield pa.record_batch(columns, ["set_id", "is_own", "key"])
+
+        n_differences = sets.groupBy().sum("size").first()[0] * (100 - self.percent) // self.percent
+        shingled = self.sets.select("set_id", "shingles").join(sets, "set_id", "left_semi")
+        dealt = shingled.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        schema = "set_id BIGINT, is_own BOOLEAN, key BIGINT"
+        shared = repeated_records(dealt, keys, schema, n_differences * cover.keys_per_difference)
+        reach = f"IF(is_own, size * 100 DIV {self.percent}, size - 1) AS reach"
+        postings = shared.join(sets, "set_id").selectExpr("key AS gram", reach, *sets.columns)
+        return self._work.store(postings)
+
     def per_row(self, firsts: DataFrame) -> DataFrame:
         """Every input row with the `first` given for its set's digest, or else with itself."""
         rows = self._rows.select(*KEY, "doc_id", "size", "digest", "row_id")
@@ -238,7 +263,7 @@ class _FragmentIndex:
         )
 
     def _postings(self) -> DataFrame:
-        percent = self._percent
+        percent = self.percent
         n_early = f"CAST(n_onward - (size * {percent} + 99) DIV 100 + 1 AS INT)"
         return (
             self.segments.where(f"{n_early} > 0")
@@ -291,19 +316,39 @@ def _star_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _open_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
-    """Every pair of sets from different components that one n-gram may link.
+def _mixed_grams(postings: DataFrame) -> DataFrame:
+    """The n-grams of several components: the `largest` one, and the `crowd` that a set meets."""
+    n_hubs = "count_if(size <= reach) AS n_hubs"
+    return (
+        postings.groupBy("gram", "component")
+        .agg(F.count("*").alias("count"), F.expr(n_hubs))
+        .groupBy("gram")
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"),
+            F.expr("least(sum(count) - max(count), sum(n_hubs)) AS crowd"),
+        )
+        .where("crowd > 0")
+    )
+
+
+def _open_pairs(index: _FragmentIndex, postings: DataFrame, work: Workspace) -> DataFrame:
+    """Every pair of sets from different components that one n-gram, or key, may link.
 
     Such a pair has a set outside the n-gram's largest component, whose sets thus never meet.
     """
     postings = work.store(postings)
-    mixed = work.store(
-        postings.groupBy("gram", "component")
-        .count()
-        .groupBy("gram")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS n"))
-        .where("n > 1")
-    )
+    mixed = work.store(_mixed_grams(postings))
+    largest_crowd = mixed.selectExpr("coalesce(max(crowd), 0)").first()[0]
+    if largest_crowd > _SMALL_CROWD:
+        cover = Cover.for_crowd(index.percent, largest_crowd)
+        crowded = mixed.where(f"crowd > {cover.keys_per_difference}")
+        covered = spread_join(postings, crowded, ["gram"], ["set_id"], "left_semi")
+        covered = work.store(covered.drop("gram", "reach").distinct())
+        keyed = index.covering_postings(covered, cover)
+        # Keys find every link between two covered sets, so an n-gram of only such sets is done.
+        needed = postings.join(covered, "set_id", "left_anti").select("gram").distinct()
+        mixed = work.store(mixed.join(needed, "gram", "left_semi").union(_mixed_grams(keyed)))
+        postings = postings.unionByName(keyed)
     postings = work.store(
         spread_join(postings, mixed, ["gram"], ["set_id"]).selectExpr(
             *postings.columns, "component != largest AS is_outside"

@@ -2,9 +2,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlab.llm import definitions, jaccard_join, queries
+from rosterlab.llm.covering import Cover
 from rosterlab.llm.jaccard_join import Similarity, keep_one_per_group, similar_groups, similar_pairs
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -25,9 +28,10 @@ def shingles(text, n):
 
 def all_links(sets, percent):
     return {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        (a, b): common / union
         for a, b in combinations(sorted(sets), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        if (common := len(sets[a] & sets[b]))
+        and 100 * common >= percent * (union := len(sets[a]) + len(sets[b]) - common)
     }
 
 
@@ -101,6 +105,48 @@ def test_large_groups_of_near_copies_and_near_misses_cost_a_few_pairs_each(spark
     assert sum(compared) < 10 * len(rows)
 
 
+@pytest.mark.parametrize("percent", [40, 80, 85, 100])
+def test_sets_at_the_threshold_share_a_covering_key(percent):
+    chance = np.random.default_rng(percent)
+    for union in [*range(1, 250), 100_000]:
+        cover = Cover(percent, bits=int(chance.integers(1, 9)))
+        elements = chance.integers(-(2**63), 2**63, union)
+        n_different = union * (100 - percent) // 100
+        only_first = chance.integers(n_different // 2 + 1)
+        smaller, larger = elements[: union - n_different + only_first], elements[only_first:]
+        own = np.concatenate([keys for keys, is_own in cover.keys(smaller) if is_own])
+        assert any(np.isin(keys, own).any() for keys, _ in cover.keys(larger))
+
+
+def filled_template(n_pages):
+    """Pages of 120 words, of which every tenth is one of eight: their slots, and their rows."""
+    slots = np.random.default_rng(n_pages).integers(8, size=(n_pages, 12))
+    slots[1:200:2, 2:] = slots[:200:2, 2:]
+    template = " ".join("v{}" if n % 10 == 5 else f"w{n}" for n in range(120))
+    return slots, list(enumerate(template.format(*values) for values in slots))
+
+
+def test_pages_of_one_template_are_joined_in_nearly_linear_rows(spark, monkeypatch):
+    salted_join, n_joined = jaccard_join.salted_join, []
+
+    def counted(*args):
+        joined = salted_join(*args)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(jaccard_join, "salted_join", counted)
+    for n_pages in (2000, 8000):
+        slots, rows = filled_template(n_pages)
+        # Each slot is in four of the 117 shingles, so linked pages differ in at most two slots.
+        groups = np.arange(n_pages)
+        for values in slots:
+            linked = groups[(slots != values).sum(axis=1) <= 2]
+            groups[np.isin(groups, linked)] = linked.min()
+        result = similar_groups(documents(spark, rows), Similarity(4, 85)).orderBy("doc_id")
+        assert [row.component_id for row in result.collect()] == groups.tolist()
+    assert n_joined[1] <= 6 * n_joined[0] and n_joined[1] < 100 * 8000, n_joined
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     kept = [(1, one), (2, other), (None, third), (5, None), (6, None), (7, "")]
@@ -119,3 +165,6 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, data_dir):
     result = queries.near_duplicate_groups(spark, data_dir)
     assert_equals_sql(result, definitions.NEAR_DUPLICATE_GROUPS, data_dir)
+    table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    expected = by_brute_force(list(zip(table["doc_id"], table["text"])), Similarity(4, 85))
+    assert sorted(map(tuple, result.collect())) == expected
