@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlab.llm.documents import key_columns, with_findings
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.llm.text_signals import SIGNALS, text_signals
 from rosterlab.sources.scratch import materialize_as_table
@@ -24,40 +23,47 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_RULES = 12
 
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+# In a script without spaces a "word" is a whole phrase, so the shape of words says nothing.
+_SPACED = "5 * n_unspaced_words <= n_words"
 
 
 class Rule(NamedTuple):
-    """Two SQL conditions on the `SIGNALS`. The rule abstains if neither holds."""
+    """SQL conditions on the `SIGNALS`. The rule votes if it `applies` and `good` or `bad` holds."""
 
     name: str
     good: str
     bad: str
+    applies: str = "true"
 
     @property
     def vote(self) -> Column:
-        return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
+        silent = F.when(~F.expr(self.applies), ABSTAIN)
+        return silent.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
 RULES = (
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words + 3"),
-    Rule("letters", "n_plain_words > 0.85 * n_words", "n_plain_words + 3 < 0.7 * n_words"),
-    Rule("capitals", "n_upper_words < 0.1 * n_words", "n_upper_words > 0.3 * n_words + 2"),
+    Rule("letters", "n_plain_words > 0.85 * n_words", "n_plain_words + 3 < 0.7 * n_words", _SPACED),
+    Rule("capitals", "n_upper_words < 0.1 * n_words", "n_upper_words > 0.3 * n_words + 2", _SPACED),
     Rule("shouting", "n_exclamations < 0.02 * n_words", "n_exclamations > 0.2 * n_words + 2"),
     # The stop words are all Latin, so their lack says nothing against words of another script.
     Rule(
         "grammar",
         "n_stop_words > 0.15 * n_words",
         "n_stop_words + 2 < 0.08 * (n_words - n_non_latin_words)",
+        _SPACED,
     ),
     Rule(
         "word_length",
         "word_chars > 4.4 * n_words AND word_chars < 6.5 * n_words",
         "word_chars < 3 * n_words OR word_chars > 7 * n_words + 60",
+        _SPACED,
     ),
     Rule(
         "sentences",
         "n_sentence_ends > 0.025 * n_words AND n_sentence_ends < 0.25 * n_words",
         "n_sentence_ends + 0.3 < 0.01 * n_words OR n_sentence_ends > 0.5 * n_words + 2",
+        _SPACED,
     ),
     Rule(
         "variety",
@@ -108,11 +114,9 @@ class LabelModel:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Every row's key, `doc_id` and `SIGNALS`, stored so that the texts are read only once."""
+    """Every row's `doc_id` and `SIGNALS`, stored so that the texts are read only once."""
     prepare_tasks(docs.sparkSession)
-    signals = text_signals(F.make_valid_utf8("text")).alias("signals")
-    measured = docs.select(*key_columns(), "doc_id", signals)
-    return materialize_as_table(measured.select("*", "signals.*").drop("signals"))
+    return materialize_as_table(_with_signals(docs, "doc_id"))
 
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -157,10 +161,11 @@ def judge_quality(
     `base_failed` marks texts of under ten words, null and empty ones among them, and texts with
     over a fifth of their words in repeated phrases. Any other is `kept` if its probability of being
     good reaches `min_probability`. `objections` names the rules that voted against it. Every row is
-    judged and counted, whatever its doc_id; an empty table gives no rows. Bytes that are not UTF-8
-    count as U+FFFD.
+    judged and counted, whatever its doc_id; an empty table gives no rows. A very long text is
+    measured whole, and bytes that are not UTF-8 count as U+FFFD.
     """
-    verdicts = _verdicts(docs, rules, min_probability)
+    signals = measure(docs)
+    verdicts = _verdicts(signals, fit_label_model(signals, rules), min_probability)
     against = (F.when(rule.vote == BAD, rule.name) for rule in rules)
     objections = F.concat_ws(",", *against).alias("objections")
     return verdicts.select("doc_id", *SIGNALS, "base_failed", "kept", "probability", objections)
@@ -169,13 +174,22 @@ def judge_quality(
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, unchanged."""
-    rejected = _verdicts(docs, rules, min_probability).where("NOT kept")
-    return with_findings(docs, rejected.select("doc", "version").distinct(), "left_anti")
+    """The rows of `docs` that `judge_quality` keeps, unchanged.
 
+    The texts are measured a second time rather than shuffled to meet their verdicts.
+    """
+    prepare_tasks(docs.sparkSession)
+    measured = _with_signals(docs, F.struct("*").alias("row"))
+    model = fit_label_model(measured.drop("row"), rules)
+    return _verdicts(measured, model, min_probability).where("kept").select("row.*")
 
-def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
-    signals = measure(docs)
-    probability = fit_label_model(signals, rules).probability()
-    judged = signals.withColumns({"base_failed": F.expr(BASE_FAILED), "probability": probability})
-    return judged.selectExpr("*", f"NOT base_failed AND probability >= {min_probability} AS kept")
+
+def _with_signals(docs: DataFrame, carried: Column | str) -> DataFrame:
+    # Behind a generator, no filter can make Spark repeat the measuring.
+    return docs.select(carried, F.inline_outer(F.array(text_signals(F.make_valid_utf8("text")))))
+
+
+def _verdicts(signals: DataFrame, model: LabelModel, min_probability: float) -> DataFrame:
+    added = {"base_failed": F.expr(BASE_FAILED), "probability": model.probability()}
+    kept = f"NOT base_failed AND probability >= {min_probability} AS kept"
+    return signals.withColumns(added).selectExpr("*", kept)

@@ -32,6 +32,7 @@ SIGNALS = {
     "n_stutters": "words equal to the word before",
     "n_plain_words": "words of letters, with inner hyphens or apostrophes and punctuation around",
     "n_non_latin_words": "plain words without any Latin letter",
+    "n_unspaced_words": "words with a letter of a script that is written without spaces",
     "n_upper_words": "words without lower-case letters but with capitals",
     "n_stop_words": "words among STOP_WORDS",
     "n_sentence_ends": "words that end in a full stop, question mark or exclamation mark",
@@ -52,6 +53,7 @@ _PUNCTUATION = ".,;:?'\"()«»“”‘’¿¡„،؟।"
 # Marks are the vowel signs of Indic scripts, and accents that are stored apart from their letter.
 _PLAIN_WORD = r"^\pL[\pL\pM]*(['’-]\pL[\pL\pM]*)*$"
 _NON_LATIN = r"^\P{Latin}+$"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
 _SENTENCE_END = r"[.?!؟।]['\")»”“’]*$"
 _REPEAT_WINDOW = 5
 
@@ -93,6 +95,7 @@ def _spelling(vocabulary: pa.Array) -> dict[str, np.ndarray]:
         "n_symbols": np.diff(offsets_of(np.isin(data, list(SYMBOLS.encode())))[offsets]),
         "n_plain_words": is_plain,
         "n_non_latin_words": _matches_among(bare, pc.and_(is_plain, is_beyond_ascii), _NON_LATIN),
+        "n_unspaced_words": _matches_among(bare, is_beyond_ascii, _UNSPACED),
         "n_upper_words": pc.utf8_is_upper(vocabulary),
         "n_stop_words": pc.is_in(pc.ascii_lower(bare), stop_words),
         "n_sentence_ends": pc.or_(ends_sentence, ends_otherwise),

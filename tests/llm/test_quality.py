@@ -64,14 +64,16 @@ def test_accuracies_are_recovered_without_labels():
     assert np.allclose(model.accuracy_on_bad, on_bad, atol=0.02)
 
 
-def test_junk_goes_and_one_objection_does_not_condemn(spark):
+def test_junk_goes_and_one_objection_does_not_condemn(spark, capsys):
     with_refrain = "\n".join(f"{prose(seed, 40)}\nSee below." for seed in range(12))
     good = [*(prose(seed, 12 + seed) for seed in range(150)), with_refrain, prose(0, 150_000)]
     rows = numbered([*good, *map(junk, range(40)), *ODD_TEXTS])
     docs = documents(spark, [*rows, rows[0], (None, good[1]), (rows[0][0], junk(1))])
 
-    kept = rows_of(keep_good(docs))
+    kept = rows_of(result := keep_good(docs))
 
+    result.explain()
+    assert "Exchange hash" not in capsys.readouterr().out
     assert Counter(row["text"] for row in kept) == Counter([*good, *good[:2]])
     assert keeps_extra_columns(kept)
     verdicts = {row["doc_id"]: row for row in rows_of(judge_quality(docs))}
@@ -86,6 +88,8 @@ def test_no_rule_objects_to_other_scripts_or_to_elisions(spark):
         "फिर बारिश शुरू हुई और हमें पुल के पास एक छोटे कैफ़े में रुकना पड़ा।",
         "L'homme qu'on a vu aujourd'hui n'est pas celui-là, c'est-à-dire qu'il n'a jamais été "
         "l'ami d'Anne. J'ai dit qu'elle s'en irait peut-être l'après-midi.",
+        "\n".join(f"第{n}天，我们沿着河边散步，谈起了夏天读过的书和远方的朋友。" for n in range(25)),
+        "\n".join(f"วันที่{n}เราเดินเล่นริมแม่น้ำและคุยกันเรื่องหนังสือ" for n in range(60)),
         " ".join(f"“{prose(seed, 9).replace('.', '')}.”" for seed in range(8)),
     ]
     rows = numbered([*texts, *(prose(seed, 80) for seed in range(100)), *map(junk, range(20))])
