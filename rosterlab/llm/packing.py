@@ -22,9 +22,6 @@ from rosterlab.llm.runtime import prepare_tasks, send_file
 from rosterlab.llm.tokenizing import library_encoder
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
-# A round that leaves more than this share of its items shows that they do not fit together.
-_STALLED = 0.9
-
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, as_bytes: bool = False
@@ -39,7 +36,8 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, offsets = flat_lists(library_encoder(tokenizer.local_path())(batch["text"], end_id))
+            encode = library_encoder(tokenizer.local_path())
+            ids, offsets = flat_lists(encode(batch["text"], end_id))
             n_pieces = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(batch)), n_pieces)
             pieces = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
@@ -61,12 +59,18 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, min_fill: float = 0.99, group_size: int = 20_000
+    pieces: DataFrame,
+    capacity: int,
+    min_fill: float = 0.99,
+    group_size: int = 20_000,
+    min_gain: float = 0.0,
 ) -> DataFrame:
     """`pieces` with the `sequence_id` that each is put in, and its `offset` there.
 
     A piece is any row with a `length` of 1 to `capacity`; other rows get nulls. Offsets are gapless
     from 0. Bins filled to `min_fill` leave the tree, and a task packs about `group_size` items.
+    The tree ends when one task has packed all that are left, or when a round merges none of them.
+    To save rounds at the price of a few sequences, end it at a share of `min_gain` merged instead.
     Repeated rows are separate pieces, equal lengths go in input order, and no rows give no rows.
     """
     spark = prepare_tasks(pieces.sparkSession)
@@ -81,7 +85,7 @@ def pack_pieces(
             rounds.append(work.store(_pack_groups(items, n_groups, capacity)))
             underfull = rounds[-1].where(f"item = bin AND load < {min_fill * capacity}")
             items, n_before = underfull.selectExpr("item", "load AS length"), n_items
-            if n_groups == 1 or not 1 < (n_items := items.count()) <= _STALLED * n_before:
+            if n_groups == 1 or not 1 < (n_items := items.count()) < (1 - min_gain) * n_before:
                 break
         places = materialize_as_table(_resolve(rounds))
     added = {"sequence_id": F.col("bin"), "offset": F.col("offset")}

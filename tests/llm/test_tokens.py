@@ -108,6 +108,27 @@ def test_later_rounds_merge_the_underfull_bins_of_small_groups(spark):
     assert len(packed) == 2000 and n_sequences(packed, 1000) <= math.ceil(sum(lengths) / 1000) + 2
 
 
+def plain_best_fit(lengths, capacity):
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + length)
+    return len(loads)
+
+
+def test_the_tree_is_as_good_as_one_plain_best_fit_unless_it_is_ended_early(spark):
+    lengths = random.Random(1).choices(range(20, 75), k=1500)
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+    one_task, tree, hasty = (
+        n_sequences(rows_of(pack_pieces(pieces, 100, **options)), 100)
+        for options in ({}, {"group_size": 150}, {"group_size": 150, "min_gain": 1})
+    )
+    assert one_task == plain_best_fit(lengths, 100)
+    assert tree <= 1.04 * one_task and tree <= hasty
+
+
 def test_pieces_that_never_fit_together_or_at_all(spark):
     pieces = spark.createDataFrame(pa.table({"length": [51] * 200 + [101, 0, None]}))
     packed = rows_of(pack_pieces(pieces, 100, group_size=10))
