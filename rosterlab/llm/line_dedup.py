@@ -37,7 +37,8 @@ def remove_boilerplate(
 
     Every row is returned, and a null text stays null. A null site is not counted, but its
     documents are cleaned too. Repeated rows change nothing and are cleaned alike, and a null doc_id
-    comes after all others.
+    comes after all others. A very long text costs in proportion to its lines, and an empty table
+    gives no rows.
     """
     margin = max(1, min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     with Workspace(prepare(docs.sparkSession)) as work:

@@ -1,5 +1,8 @@
+import random
 from collections import Counter
 
+import pytest
+
 from rosterlab.llm import definitions, queries
 from rosterlab.llm.line_dedup import remove_boilerplate
 from tests.llm.corpora import assert_equals_sql, documents, keeps_extra_columns, rows_of
@@ -58,6 +61,25 @@ def test_the_threshold_is_exact_where_sketches_are_not(spark):
     assert {row[:2] for row in result} == {(site, text(site, 600)) for site in range(1500)}
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_random_documents_equal_brute_force(spark, keep_first):
+    chance, sites = random.Random(0), [None, *"aaaaaabcdefgh"]
+    lines = [f"{pad}line {n}{pad}" for n in range(120) for pad in ("", " ", "\r")] + ["", " "] * 9
+    texts = ("\n".join(chance.choices(lines, k=chance.randrange(9))) for _ in range(250))
+    rows = [(doc_id, text, chance.choice(sites)) for doc_id, text in enumerate(texts)]
+
+    def goes(line, doc_id):
+        holders = [row for row in rows if line in map(str.strip, row[1].split("\n"))]
+        is_spared = keep_first and doc_id == holders[0][0]
+        return line and len({site for *_, site in holders} - {None}) >= 5 and not is_spared
+
+    assert cleaned(spark, rows, keep_first=keep_first) == Counter(
+        (doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept))
+        for doc_id, text, _ in rows
+        for kept in [[line for line in text.split("\n") if not goes(line.strip(), doc_id)]]
+    )
+
+
 def test_an_empty_table(spark):
     assert not cleaned(spark, [])
 

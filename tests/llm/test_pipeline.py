@@ -48,6 +48,18 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_very_long_text_and_a_null_id_pass_every_stage(spark, tmp_path):
+    long, own = prose(0, 300_000), prose(1, 150)
+    rows = [(1, f"{long}\n{long[:5000]}"), (None, own), (None, own), (None, edited(long, 1, 9))]
+    documents(spark, rows, source=[None] * 4).write.parquet(str(tmp_path / "documents.parquet"))
+
+    ids = {1: [], None: []}
+    for piece in rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece")):
+        ids[piece["doc_id"]] += piece["ids"]
+
+    assert ids == {1: [*library_ids(WORDS, long), 1], None: [*library_ids(WORDS, own), 1]}
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     texts = [prose(0, 90).encode() + b" caf\xe9 \xff end", b"\x80" + prose(1, 90).encode()]
