@@ -134,8 +134,8 @@ def _sha256(lines: Iterator[tuple[pa.Scalar, pa.Scalar]]) -> str:
 
 
 def _from_zero(rows: DataFrame, order: list[str], name: str, longest: int) -> DataFrame:
-    ranked = numbered(rows, ["conversation"], order, name, group_bound=longest, number_type="BIGINT")
-    return ranked.withColumn(name, F.col(name) - 1)
+    rows = numbered(rows, ["conversation"], order, name, group_bound=longest, number_type="BIGINT")
+    return rows.withColumn(name, F.col(name) - 1)
 
 
 def _judged(placed: DataFrame) -> DataFrame:
@@ -178,7 +178,8 @@ def _routes(steps: DataFrame, most: int, costs: Costs, stretch: int, work: Works
     ends = [F.lit(OUTSIDE)] * 2
     if most > stretch:
         stretches = work.store(stretches)
-        summaries = stretches.where("place > 0 OR NOT is_last").withColumn("step", summarise("steps"))
+        of_long_ones = stretches.where("place > 0 OR NOT is_last")
+        summaries = of_long_ones.withColumn("step", summarise("steps"))
         outline = _passages(_routes(summaries, -(-most // stretch), costs, stretch, work), stretch)
         stretches = stretches.join(outline, _PLACE, "left")
         ends = [F.expr(f"coalesce({end}, '{OUTSIDE}')") for end in ("entry", "states")]

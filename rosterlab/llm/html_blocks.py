@@ -1,7 +1,7 @@
 """Flatten a web page into text blocks, each with the measures by which it is classified."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -64,11 +64,11 @@ def split_page(html: str) -> list[dict[str, Any]]:
             "is_paragraph": element.tag == "p",
             "mark": element.mark,
             "place": element.place,
-            "marked_n_words": marked.holds["words"] if marked else 0,
-            "marked_link_density": marked.holds["link_words"] / marked.holds["words"] if marked else 0,
+            "marked_n_words": marked["words"],
+            "marked_link_density": marked["link_words"] / max(marked["words"], 1),
         }
         for text, n_words, n_link_words, element in reader.blocks
-        for marked in [element.marked]
+        for marked in [element.marked.holds if element.marked else Counter()]
     ]
 
 

@@ -18,7 +18,7 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Tags and roles of a page's surroundings.
 _LANDMARKS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_LANDMARK_ROLES = set("alertdialog banner complementary contentinfo dialog navigation search".split())
+_ROLES = set("alertdialog banner complementary contentinfo dialog navigation search".split())
 # Words in classes and ids: for reader comments, for other surroundings, for what may be either
 # surroundings or a subject, for articles, and for layout alone.
 _COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
@@ -64,8 +64,8 @@ class Element:
     @classmethod
     def of_tag(cls, tag: str, attributes: dict[str, str], parent: "Element") -> "Element":
         """The element with the mark of its own tag and names."""
-        classes, role = attributes.get("class", ""), attributes.get("role", "")
-        names, ids = (list(map(_words, text.split())) for text in (classes, attributes.get("id", "")))
+        classes, id_, role = (attributes.get(name, "") for name in ("class", "id", "role"))
+        names, ids = (list(map(_words, text.split())) for text in (classes, id_))
         is_article = "article" in (tag, role) or any(
             words & _ARTICLE_WORDS and words <= _LAYOUT_WORDS for words in names + ids
         )
@@ -79,7 +79,7 @@ class Element:
         doubt = NAMED if tag in HEADINGS else HINTED if tag == "section" else UNMARKED
         mark = max([UNMARKED, *map(_mark, names), *(_mark(words) - doubt for words in ids)])
         is_landmark = tag in _LANDMARKS and not (tag == "header" and in_content)
-        if is_landmark or is_comment or role in _LANDMARK_ROLES:
+        if is_landmark or is_comment or role in _ROLES:
             mark = NAMED
         elif is_article and mark == HINTED or tag in ("body", "main"):
             mark = UNMARKED

@@ -156,9 +156,8 @@ class _Vectors:
         width = min(self.matrix.shape[1], other.matrix.shape[1])
         n_parts = 1 + len(rows) * width // _VALUES_AT_ONCE
         parts = zip(np.array_split(rows, n_parts), np.array_split(other_rows, n_parts))
-        exact = np.concatenate(
-            [np.einsum("ij,ij->i", self._longs[a, :width], other._longs[b, :width]) for a, b in parts]
-        )
+        left, right = self._longs[:, :width], other._longs[:, :width]
+        exact = np.concatenate([np.einsum("ij,ij->i", left[a], right[b]) for a, b in parts])
         n_digits = self.exponents[rows] + other.exponents[other_rows] + width.bit_length()
         for pair in np.flatnonzero(n_digits > 63):
             exact = exact.astype(object, copy=False)
@@ -221,7 +220,8 @@ class _Search:
         """Rescore the shard's possible members, and keep the best."""
         askers, slots = map(np.concatenate, zip(*self._score_at_a_time(shard)))
         scores = np.append(self._scores, self._queries.products(askers, shard.vectors, slots))
-        askers, ids = np.append(self._askers, askers), np.append(self._ids, shard.vectors.ids[slots])
+        askers = np.append(self._askers, askers)
+        ids = np.append(self._ids, shard.vectors.ids[slots])
         order = np.lexsort((ids, -scores, askers))
         ranks = np.arange(1, len(order) + 1) - np.searchsorted(askers[order], askers[order])
         best, last = order[ranks <= self._k], order[ranks == self._k]
@@ -258,7 +258,8 @@ class _Search:
             if is_done.any():
                 slots, done = np.nonzero(possible & is_done)
                 yield askers[done], slots
-                askers, scores, weights = (a.compress(~is_done, -1) for a in (askers, scores, weights))
+                askers = askers[~is_done]
+                scores, weights = scores.compress(~is_done, 1), weights.compress(~is_done, 1)
             if not len(askers):
                 return
 

@@ -52,7 +52,7 @@ class Merger:
             ]
         )
 
-    def __call__(self, code_points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, code_points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The symbols and their bounds for words `code_points[bounds[i]:bounds[i + 1]]`.
 
         No word may be empty.
@@ -66,7 +66,7 @@ class Merger:
 
         lengths, parts, copied_to = np.diff(chunk_bounds[first_chunks]), [], 0
         long_words = np.flatnonzero(n_chunks > 1)
-        cuts = [chunk_bounds[first_chunks[word] : first_chunks[word + 1] + 1] for word in long_words]
+        cuts = [chunk_bounds[first_chunks[word] :][: n_chunks[word] + 1] for word in long_words]
         seams = (
             symbols[max(cut - _REACH, each[0]) : min(cut + _REACH, end)].tolist()
             for each in cuts

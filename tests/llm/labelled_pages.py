@@ -109,7 +109,8 @@ LABELLED_PAGES = {
         <div id="catlinks">Categories: <a href="c">Mills</a> <a href="d">Tidal power</a></div></div>
         </div><div id="panel"><h3>Tools</h3><ul><li><a href="l">What links here</a>
         <li><a href="p">Printable version</a></ul></div>
-        <div><ul><li>This page was last edited on 3 May.<li><a href="p">Privacy policy</a></ul></div>""",
+        <div><ul><li>This page was last edited on 3 May.
+        <li><a href="p">Privacy policy</a></ul></div>""",
     "form around the page": """
         <form id="aspnetForm"><div class="hdr"><a href="/">Borough Council</a></div>
         <div class="crumbs"><a href="/">Home</a> &gt; <a href="/w">Waste</a></div>
@@ -118,7 +119,8 @@ LABELLED_PAGES = {
         every week. Collection days for other waste stay as they are now.</p>
         <table><tr><th>+Area<th>+Day<tr><td>+North<td>+Monday<tr><td>+South<td>+Thursday</table>
         <p>+Please put your bin out by seven in the morning and take it in again the same day.</p>
-        </div><div class="rating">Was this page helpful? <a href="y">Yes</a> <a href="n">No</a></div>
+        </div><div class="rating">Was this page helpful? <a href="y">Yes</a>
+        <a href="n">No</a></div>
         <div class="ftr">Town Hall, Market Square</div></form>""",
     "review with teasers": """
         <div role="banner"><h1><a href="/">Kit Tested</a></h1></div><div class="layout">

@@ -47,7 +47,8 @@ def best_repair(roles: Sequence[str], found: Sequence[str]) -> tuple[int, str, t
                 for letter, price, role in edits:
                     fits = not role or last + role[0] in ("s", "u", "su", "ua", "au")
                     if fits and (letter == "I") == inserts:
-                        way, state = (cost + price, audit + letter, (*written, role)), role[:1] or last
+                        state = role[:1] or last
+                        way = cost + price, audit + letter, (*written, role)
                         table[state] = min(way, table.get(state, way))
     return min(way for last, way in table.items() if last in ("", "a"))
 

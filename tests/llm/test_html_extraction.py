@@ -43,7 +43,7 @@ WHOLE_ARTICLES = [
     f"<div><h1>The title</h1>{parts('<div>{}</div>')}</div>",
     f'<article class="post comments-open"><h2>The title</h2>{PLAIN}</article>',
     f'<div class="content-sidebar-wrap"><article><h2>The title</h2>{PLAIN}</article></div>',
-    f'<div class="content-sidebar-wrap"><div><h2>The title</h2>{PLAIN}</div><div>{MENU}</div></div>',
+    f'<div class="content-sidebar-wrap"><div><h2>The title</h2>{PLAIN}</div>{MENU}</div>',
     f"<article><h1>The title</h1>{parts(*NAMED_SECTIONS)}</article>",
     f"<article><h1>The title</h1>{PLAIN}<article>{COMMENT}</article></article>",
     f'<article><h1>The title</h1>{PLAIN}<ol class="commentlist"><li>{COMMENT}</ol></article>',

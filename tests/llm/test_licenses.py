@@ -121,7 +121,7 @@ def test_prose_neither_frees_a_text_nor_becomes_a_label(spark):
 
 def test_a_deeply_nested_expression_is_quick():
     start = time.process_time()
-    _, labels = evaluate(token for n in range(50_000) for token in (f"licenseref-own{n}", "or", "("))
+    _, labels = evaluate(token for n in range(50_000) for token in (f"licenseref-x{n}", "or", "("))
     assert len(labels) == 50_000 and time.process_time() - start < 5
 
 

@@ -28,8 +28,10 @@ def test_files_of_one_name_stay_apart(spark, tmp_path):
 
 
 def test_tasks_do_not_open_the_given_tokenizer_path(spark, tmp_path):
-    path, docs = str(shutil.copyfile(BYTES, tmp_path / "own.json")), documents(spark, [(1, "a cat")])
-    decoded, pieces = decode_ids(encode_texts(docs, path), path), cut_pieces(docs, path, 9, end_id=1)
+    path = str(shutil.copyfile(BYTES, tmp_path / "own.json"))
+    docs = documents(spark, [(1, "a cat")])
+    decoded = decode_ids(encode_texts(docs, path), path)
+    pieces = cut_pieces(docs, path, 9, end_id=1)
     Path(path).write_text("no longer a tokenizer")
     assert decoded.first().decoded == "a cat"
     assert pieces.first().ids == [*library_ids(BYTES, "a cat"), 1]

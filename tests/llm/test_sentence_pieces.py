@@ -37,7 +37,7 @@ def library_ids(text):
 def merge_one_by_one(word, ranks):
     parts = list(word)
     while pairs := [
-        (ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
+        (ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
     ]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
