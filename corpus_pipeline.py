@@ -3,7 +3,8 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder. All but the last return the columns that they were given, with `n_chars` kept up to date.
 Null and empty texts fail the first stage, repeated rows leave at the third, and an empty table
-passes through. Each operator's docstring says how it takes other odd rows.
+passes through. Very long texts are taken whole, and a null doc_id comes after all others. Each
+operator's docstring says how it takes other odd rows.
 """
 
 import argparse
