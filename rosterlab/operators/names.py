@@ -119,7 +119,7 @@ class NameIndex:
         tallies = _tally(_tested(postings, longer, _GRAM), _TEXT).unionByName(whole)
         named = Dimension(tallies, rarest.is_small).join_to(self._entries, ["list_id", "entry"])
         only = [f"IF(count = 1, player.{name}, NULL) AS {name}" for name in ("gsis_id", "position")]
-        return Dimension(named.selectExpr(*key, "count AS n_matches", *only), rarest.is_small)
+        return Dimension(named.selectExpr(*_TEXT, "count AS n_matches", *only), rarest.is_small)
 
     def _leads(self, texts: DataFrame) -> tuple[DataFrame, Dimension]:
         """The postings of the texts' grams, and each text's rarest one with its `_tally`.
