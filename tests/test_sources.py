@@ -13,7 +13,7 @@ from rosterlab.sources.board_files import BOARD_SCHEMA, finish_saving, load_boar
 from rosterlab.sources.feeds import Feeds
 from rosterlab.sources.files import Folder
 from rosterlab.sources.schemas import FEEDS, ddl
-from rosterlab.sources.scratch import Workspace, shared_folder
+from rosterlab.sources.scratch import Workspace, materialize_measured, shared_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable
 from tests.tables import arrow_table, frame, league, line, values, write_feeds
 
@@ -114,11 +114,25 @@ def test_a_cluster_refuses_a_local_folder_that_nobody_chose(unconfigured, master
 
 def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
+
+    def entries() -> set[Path]:
+        # Spark itself removes the checkpoints of earlier tests, whenever it collects garbage.
+        return {path for path in shared.iterdir() if not path.name.startswith("rdd-")}
+
+    Workspace(spark).store(spark.range(1))
+    before = entries()
     with Workspace(spark) as work:
         assert work.store(spark.range(3)).count() == 3
-        assert set(shared.iterdir()) > before
-    assert set(shared.iterdir()) == before
+        assert entries() > before
+    assert entries() == before
+
+
+def test_rows_are_measured_by_the_job_that_stores_them(spark):
+    spark.sparkContext.setJobGroup("measuring", "")
+    stored, measures = materialize_measured(spark.range(5), "sum(id)", "max(id) > 9")
+    n_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("measuring"))
+    assert (stored.count(), measures, n_jobs) == (5, [10, False], 1)
+    assert materialize_measured(spark.range(0), "sum(id)", "count(*)")[1] == [None, 0]
 
 
 def test_a_rerun_replaces_only_the_seasons_asked_for(spark, tmp_path):
