@@ -13,7 +13,7 @@ by their bytes and phrases by ids, never by hashes. A block names each phrase on
 word reaches the count and the join already summed. No list of phrases is broadcast or collected.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -33,6 +33,8 @@ UNKNOWN_LANGUAGE = "und"
 
 _BLOCK = from_arrow_schema(occurrences.BLOCK)
 _ENTRIES_PER_TASK = 500_000
+# A relation of more entries is shuffled in two halves, one after the other, to halve the disk used.
+_ENTRIES_IN_ONE_PASS = 10_000_000
 # A block can have a megabyte, so Parquet must look at the size of its row group after every row.
 _LARGE_ROWS = {
     "compression": "none",
@@ -74,18 +76,24 @@ def frequent_phrases(
     of_words = partial(occurrences.word_blocks, block_size=block_size, overlap=max_words - 1)
 
     with Workspace(prepare_tasks(docs.sparkSession)) as work:
-        relation = work.store(texts.mapInArrow(of_words, _BLOCK), **_LARGE_ROWS)
-        totals = relation.groupBy("lang").agg(F.sum("n_occurrences").alias("n_in_lang"))
+        parts = [work.store(texts.mapInArrow(of_words, _BLOCK), **_LARGE_ROWS)]
+        totals = parts[0].groupBy("lang").agg(F.sum("n_occurrences").alias("n_in_lang"))
         totals, levels = materialize_as_table(totals), []
         while True:
+            relation = _Relation(reduce(DataFrame.union, parts))
             key = occurrences.PAIR_KEY if levels else occurrences.WORD_KEY
-            kept = work.store(_frequent_entries(relation, key, min_count))
+            kept_parts = list(map(work.store, relation.frequent_entries(key, min_count)))
+            kept = reduce(DataFrame.union, kept_parts)
             groups = kept.where("whole IS NOT NULL").select("id", "whole.*")
-            levels.append(work.store(_spelt(groups, levels[-1]) if levels else _as_words(groups)))
+            if levels:
+                levels.append(work.store(_spelt(work.store(groups), levels[-1])))
+            else:
+                levels.append(work.store(_as_words(groups)))
             if len(levels) == max_words or levels[-1].isEmpty():
                 break
-            shorter, relation = relation, work.store(_extended(relation, kept), **_LARGE_ROWS)
-            work.release(shorter, kept)
+            done = parts + kept_parts
+            parts = [work.store(part, **_LARGE_ROWS) for part in relation.extended(kept)]
+            work.release(*done)
         phrases = reduce(DataFrame.unionByName, levels).drop("id")
         return FrequentPhrases(materialize_as_table(phrases), totals)
 
@@ -115,28 +123,38 @@ def strongest(scored: DataFrame, n: int) -> DataFrame:
     return top(scored, ["lang"], ["-score", "-count", "phrase"], n, "rank")
 
 
-def _n_tasks(relation: DataFrame) -> int:
-    n_entries = relation.selectExpr("coalesce(sum(n_phrases), 0)").first()[0]
-    return max(shuffle_partitions(relation.sparkSession), n_entries // _ENTRIES_PER_TASK)
-
-
-def _frequent_entries(relation: DataFrame, key: Mapping[str, str], min_count: int) -> DataFrame:
-    """Each block's frequent phrases with their `id`. One row of each has its `whole` group."""
-    schema = f"{ddl(key)}, count INT, block BIGINT, code INT"
-    entries = relation.select("block", "phrases").mapInArrow(occurrences.phrase_entries, schema)
-    # The count and the join read the same columns, and so share this one shuffle.
-    entries = entries.repartition(_n_tasks(relation), *key)
-    groups = entries.groupBy(*key).agg(F.expr("sum(count) total"), F.expr("min(block + code) id"))
-    frequent = groups.where(f"total >= {min_count}").hint("shuffle_hash")
-    whole = f"IF(block + code = id, struct({', '.join(key)}, total AS count), NULL) AS whole"
-    return entries.join(frequent, list(key)).selectExpr("block", "code", "count", "id", whole)
-
-
-def _extended(relation: DataFrame, kept: DataFrame) -> DataFrame:
-    """The relation of the phrases that two frequent ones make by overlapping."""
-    blocks, codes = relation.drop("phrases"), kept.select("block", "code", "id")
-    together = blocks.groupBy("block").cogroup(codes.groupBy("block"))
-    return together.applyInArrow(occurrences.longer_block, _BLOCK)
+class _Relation:
+    """The stored blocks of one phrase length. Each step gives its result in one part per pass."""
+
+    def __init__(self, blocks: DataFrame) -> None:
+        n_entries = blocks.selectExpr("coalesce(sum(n_phrases), 0)").first()[0]
+        self._blocks, self._n_passes = blocks, 1 + (n_entries > _ENTRIES_IN_ONE_PASS)
+        n_tasks = n_entries // (self._n_passes * _ENTRIES_PER_TASK)
+        self._n_tasks = max(shuffle_partitions(blocks.sparkSession), n_tasks)
+
+    def frequent_entries(self, key: Mapping[str, str], min_count: int) -> Iterator[DataFrame]:
+        """Each block's frequent phrases with their `id`. One row of each has its `whole` group."""
+        schema = f"{ddl(key)}, count INT, block BIGINT, code INT"
+        listed = self._blocks.select("block", "phrases")
+        summary = F.expr("sum(count) AS total"), F.expr("min(block + code) AS id")
+        whole = f"IF(block + code = id, struct({', '.join(key)}, total AS count), NULL) AS whole"
+        for entries in self._passes(listed.mapInArrow(occurrences.phrase_entries, schema), *key):
+            # The count and the join read the same columns, and so share this one shuffle.
+            dealt = entries.repartition(self._n_tasks, *key)
+            frequent = dealt.groupBy(*key).agg(*summary).where(f"total >= {min_count}")
+            kept = dealt.join(frequent.hint("shuffle_hash"), list(key))
+            yield kept.selectExpr("block", "code", "count", "id", whole)
+
+    def extended(self, kept: DataFrame) -> Iterator[DataFrame]:
+        """The blocks of the phrases that two `kept` ones make by overlapping."""
+        sides = self._blocks.drop("phrases"), kept.select("block", "code", "id")
+        for blocks, codes in zip(*(self._passes(side, "block") for side in sides)):
+            together = blocks.groupBy("block").cogroup(codes.groupBy("block"))
+            yield together.applyInArrow(occurrences.longer_block, _BLOCK)
+
+    def _passes(self, rows: DataFrame, *key: str) -> list[DataFrame]:
+        turn = F.pmod(F.xxhash64(*key), F.lit(self._n_passes))
+        return [rows.where(turn == number) for number in range(self._n_passes)]
 
 
 def _as_words(groups: DataFrame) -> DataFrame:

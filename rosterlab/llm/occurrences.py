@@ -2,7 +2,7 @@
 
 A *piece* is a stretch of text between punctuation marks, and a *position* counts its words. A block
 is one Spark row with a bounded run of the relation, at a fraction of the cost of a row for each
-occurrence. It holds two tables in Arrow's stream format:
+occurrence. It holds two small Parquet tables:
 
 - `occurrences`: `piece`, `position`, and the `code` of the phrase, its row in the other table.
 - `phrases`: each phrase of the block once, with its `count` there. A word is named by `WORD_KEY`,
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from rosterlab.llm.arrays import binary_array, offsets_of, run_starts, text_slices, utf8
@@ -98,14 +99,17 @@ def _block(number: int, lang: str, end: int, rows: pa.RecordBatch, keys: dict) -
 
 
 def _packed(rows: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-        stream.write(rows)
+    # Numbers that are small or rise slowly compress far better with their bytes apart.
+    numbers = [field.name for field in rows.schema if pa.types.is_integer(field.type)]
+    layout = {"use_byte_stream_split": numbers, "use_dictionary": False, "write_statistics": False}
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(rows), sink, compression="zstd", **layout)
     return sink.getvalue().to_pybytes()
 
 
 def _unpacked(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_py()).read_next_batch()
+    rows = pq.ParquetFile(pa.BufferReader(packed.as_py())).read(use_threads=False)
+    return pa.concat_batches(rows.to_batches())
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str, pa.Array]]:

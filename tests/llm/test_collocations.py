@@ -72,8 +72,9 @@ def random_rows(seed):
     return rows + [("fr", text) for text in ODD_TEXTS * 3] + [("la", "la " * 300), ("none", None)]
 
 
-@pytest.mark.parametrize("block_size", [2, 50, 1 << 18])
-def test_frequent_phrases_equal_a_count_of_all_phrases(spark, block_size):
+@pytest.mark.parametrize(("block_size", "in_one_pass"), [(2, 10**7), (50, 500), (1 << 18, 10**7)])
+def test_frequent_phrases_equal_a_count_of_all_phrases(spark, monkeypatch, block_size, in_one_pass):
+    monkeypatch.setattr("rosterlab.llm.collocations._ENTRIES_IN_ONE_PASS", in_one_pass)
     rows = random_rows(block_size)
     found = frequent_phrases(corpus(spark, rows), 3, max_words=5, block_size=block_size)
     assert sorted(row[:4] for row in found.phrases.collect()) == sorted(
