@@ -1,6 +1,6 @@
 """A small classification tree that is applied as a Spark expression, also inside arrays."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,24 +32,31 @@ def grow_tree(
     """Split greedily by Gini impurity (Breiman et al., 1984). `values` has a column per name.
 
     A leaf says true if `min_share` of its labels do. The first split is on one of the `opening`
-    names, if there are any.
+    names, if there are any. A branch is pruned unless each of its splits lowers the weighted errors
+    by a tenth of `min_leaf`, since smaller gains are mostly chance.
     """
-    verdict = bool(labels.sum() >= min_share * len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return verdict
-    impurity, column, threshold = min(
-        (impurity, column, threshold)
-        for column in map(names.index, set(opening).intersection(names) or names)
-        for impurity, threshold in [_best_cut(values[:, column], labels, min_leaf)]
-    )
-    if impurity == np.inf:
-        return verdict
-    is_low = values[:, column] <= threshold
-    low, high = (
-        grow_tree(names, values[side], labels[side], max_depth - 1, min_leaf, min_share)
-        for side in (is_low, ~is_low)
-    )
-    return low if low == high else Split(names[column], threshold, low, high)
+
+    def grow(rows: np.ndarray, depth: int, choices: Iterable[str]) -> tuple[Tree, float]:
+        n_true = int(labels[rows].sum())
+        if_true, if_false = (len(rows) - n_true) * min_share, n_true * (1 - min_share)
+        leaf = if_true <= if_false, min(if_true, if_false)
+        if depth == max_depth or leaf[1] <= min_leaf / 10:
+            return leaf
+        impurity, column, threshold = min(
+            (impurity, column, threshold)
+            for column in map(names.index, choices)
+            for impurity, threshold in [_best_cut(values[rows, column], labels[rows], min_leaf)]
+        )
+        if impurity == np.inf:
+            return leaf
+        is_low = values[rows, column] <= threshold
+        (low, low_cost), (high, high_cost) = (
+            grow(rows[side], depth + 1, names) for side in (is_low, ~is_low)
+        )
+        cost = low_cost + high_cost + min_leaf / 10
+        return (Split(names[column], threshold, low, high), cost) if cost < leaf[1] else leaf
+
+    return grow(np.arange(len(labels)), 0, set(opening).intersection(names) or names)[0]
 
 
 def predict(tree: Tree, features: Mapping[str, Column]) -> Column:

@@ -12,7 +12,7 @@ _ANONYMOUS, _SEMANTIC, _NAMED, _MISLEADING = range(4)
 _STYLES = [_ANONYMOUS, _SEMANTIC, _ANONYMOUS, _NAMED, _ANONYMOUS, _MISLEADING]
 
 
-def example_pages(n_pages: int = 1200, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(n_pages: int = 2400, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text. The same arguments give the same pages."""
     chance = random.Random(seed)
     for number in range(n_pages):
@@ -50,7 +50,7 @@ class _Page:
             sections = [f"<{tag}>{section}</{tag}>" for section in sections]
         story, layout = "".join(sections), self._chance.random()
         if self._style != _ANONYMOUS and self._maybe(0.4):
-            story += self._some(self._menu, self._related, self._footer)
+            story += self._some(self._menu, self._related, self._footer, self._comments)
         if layout < 0.15:
             return headline + self._part("article", "post", story)
         if layout < 0.45:
@@ -70,7 +70,8 @@ class _Page:
             lambda: f"<table><tr><td>{self._main(1, 4)}<td>{self._main(1, 4)}</table>": 1,
             lambda: f'<h3><a href="#">{self._main(1, 8)}</a></h3>{paragraph(8, 80)}': 1,
             lambda: f'<p><a href="/">{self._main(1, 12)}</a></p>': 0.5,
-            self._linking_paragraph: 4,
+            lambda: f"<{tag}>{self._with_link()}</{tag}>": 4,
+            lambda: f"<ul><li>{self._with_link()}<li>{self._main(1, 12)}</ul>": 1,
             self._advert: 1,
             self._link_row: 1,
         }
@@ -80,10 +81,10 @@ class _Page:
         chosen = self._chance.choices(list(kinds), kinds.values(), k=n_more)
         return opening + "".join(kind() for kind in chosen)
 
-    def _linking_paragraph(self) -> str:
+    def _with_link(self) -> str:
         parts = self._words(1, self._chance.choice([3, 60])), self._words(1, 6), self._words(1, 9)
         self.main_blocks.append(" ".join(parts))
-        return '<p>{} <a href="/">{}</a> {}</p>'.format(*parts)
+        return '{} <a href="/">{}</a> {}'.format(*parts)
 
     def _notice(self) -> str:
         text = f"{self._words(8, 25)} {self._link()}"

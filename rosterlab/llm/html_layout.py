@@ -35,6 +35,7 @@ _LAYOUT_WORDS = _ARTICLE_WORDS | set(
     "inline inner item left links list main outer page panel posts primary reader right row "
     "secondary section site slot stories text thread top unit user wrap wrapper".split()
 )
+_HINTS = frozenset(_SURROUNDING_WORDS | _DOUBTFUL_WORDS)
 _COMPOUNDS = {
     "".join(pair): pair
     for telling, plain in product(_SURROUNDING_WORDS, _LAYOUT_WORDS)
@@ -47,16 +48,18 @@ class Element:
     """A block-level element.
 
     `holds` counts its `words` and `link_words`, and after `survey` everything within it.
-    `marked` is the element that gave it its `mark`.
+    `hints` are the telling words of its names, and `marked` is the element that gave it its `mark`.
     """
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
     classes: str = ""
+    hints: frozenset[str] = frozenset()
     mark: int = UNMARKED
     is_article: bool = False
     is_comment: bool = False
     in_content: bool = False
+    has_id: bool = False
     place: int = NO_STORY
     marked: "Element | None" = field(default=None, repr=False)
     holds: Counter = field(default_factory=Counter)
@@ -84,7 +87,8 @@ class Element:
         elif is_article and mark == HINTED or tag in ("body", "main"):
             mark = UNMARKED
         is_article &= mark == UNMARKED and tag in ("article", "div", "main", "section")
-        return cls(tag, parent, classes, mark, is_article, is_comment, in_content and tag != "body")
+        hints, in_content = _HINTS & set().union(*names, *ids), in_content and tag != "body"
+        return cls(tag, parent, classes, hints, mark, is_article, is_comment, in_content, bool(id_))
 
     @property
     def plain_words(self) -> int:
@@ -100,10 +104,11 @@ def survey(elements: list[Element]) -> None:
             element.holds["h1" if element.tag == "h1" else "subheadings"] += 1
         element.parent.holds.update(element.holds)
 
-    outer_articles, texts = {page: None}, Counter()
+    outer_articles, texts, common = {page: None}, Counter(), _common_hints(elements)
     for element in elements[1:]:
         parent, outer = element.parent, outer_articles[element.parent]
-        if element.mark and _is_wrapper(element, page):
+        is_common = element.mark == HINTED and element.hints <= common
+        if is_common or element.mark and _is_wrapper(element, page):
             element.mark = UNMARKED
         # HTML means an article that follows the text of another, within it, to be a comment on it.
         if element.tag == "article" and outer and texts[outer] and not element.holds["h1"]:
@@ -133,7 +138,18 @@ def _mark(words: frozenset[str]) -> int:
     telling = words - _LAYOUT_WORDS
     if telling and telling <= _SURROUNDING_WORDS:
         return NAMED
-    return HINTED if telling & _SURROUNDING_WORDS or telling & _DOUBTFUL_WORDS else UNMARKED
+    return HINTED if telling & _HINTS else UNMARKED
+
+
+def _common_hints(elements: list[Element]) -> set[str]:
+    """The hints that stand around nearly all text, as a page builder's do, and so say nothing."""
+    around, n_words = {None: frozenset()}, Counter()
+    for element in elements:
+        new = element.hints - around[element.parent] if element.mark == HINTED else frozenset()
+        around[element] = around[element.parent] | new
+        for hint in new - _COMMENT_WORDS - _DOUBTFUL_WORDS:
+            n_words[hint] += element.plain_words
+    return {hint for hint, count in n_words.items() if count > 0.8 * elements[0].plain_words}
 
 
 def _is_wrapper(element: Element, page: Element) -> bool:
@@ -176,7 +192,12 @@ def _story(elements: list[Element]) -> Element:
         around.append(around[-1].parent)
     articles = [each for each in around if each.is_article]
     headed = [each for each in around if levels[each] == levels[page] != "none"]
+    if levels[page] != "h1":
+        # A heading of the same level that stands bare above a section heads that section too.
+        bare = {each.parent for each in elements if each.tag == levels[each] == levels[page]}
+        headed = [each for each in reversed(headed) if each in bare] or headed
     story = articles[-1] if articles else headed[0] if headed else page
     # One of several like parts is only a part of the story.
     is_part = story.tag == "section" or story.classes and story not in titled
+    is_part = is_part or levels[story] != "h1" and not (story.is_article or story.has_id)
     return story.parent if is_part and kinds[story.parent, story.tag, story.classes] > 1 else story

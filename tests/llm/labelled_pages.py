@@ -134,3 +134,70 @@ LABELLED_PAGES = {
         the same hill in the same gale, and two were still standing at dawn.</p></article></aside>
         </div><div role="contentinfo">We may earn a commission from links on this page.</div>""",
 }
+
+FURTHER_PAGES = {
+    "magazine": """
+        <div class="c-skip"><a href="#m">Skip to main content</a></div><div class="c-topnav">
+        <a href="/">Orchard</a> <a href="/g">Growing</a> <a href="/c">Cooking</a></div>
+        <main id="m"><div class="c-hero"><h1>+The return of the quince</h1><p>+A hard, sour and
+        forgotten fruit is finding its way back into gardens.</p></div><div class="c-prose">
+        <p>+Nobody eats a quince raw twice. Cook it for an afternoon, though, and the flesh turns
+        from white to deep red and fills the house with a smell of roses and honey.</p>
+        <aside class="c-pull"><a href="/j">Read next: jams that set without sugar</a></aside>
+        <h2>+Easy to grow</h2><p>+The trees are small, put up with wet ground and need no partner
+        in order to fruit. <a href="/n">Nurseries</a> say that sales have doubled in five years.</p>
+        <p>+Plant one in November.</p></div><div class="c-signup newsletter"><h2>Stay in touch</h2>
+        <p>Our letter goes out on the first Sunday of every month, with recipes and jobs for the
+        garden.</p></div></main><div class="c-legal">Orchard Media, registered in Nowhere</div>""",
+    "release notes": """
+        <nav class="bar"><a href="/">toolkit</a> <a href="/d">docs</a> <a href="/b">blog</a></nav>
+        <div class="container"><div class="row"><div class="col-3"><ul><li><a href="/3">3.0</a>
+        <li><a href="/2">2.9</a><li><a href="/1">2.8</a></ul></div><div class="col-9">
+        <h1>+Version 3.0</h1><p>+This release drops support for two old platforms and makes the
+        parser about twice as fast on large inputs. Most programs will need no changes.</p>
+        <h2>+Fixed</h2><ul><li>+Empty files no longer raise an error.<li>+Paths with spaces are
+        quoted correctly (<a href="/i">412</a>).<li>+The progress bar ends at 100 percent.</ul>
+        <h2>+Upgrading</h2><p>+Run the migration command once in each project before you build.</p>
+        <pre>+toolkit migrate --all</pre></div></div></div>
+        <footer><a href="/s">Source</a> Made by volunteers</footer>""",
+    "diary with line breaks": """
+        <center><a href="i.html">index</a> - <a href="p.html">previous</a> - <a href="n.html">next
+        </a></center><hr><h3>+Day nine, to the lighthouse</h3>
+        <div>+Woke to rain on the tent and lay there for an hour hoping that it would stop.<br><br>
+        It did not, so I packed everything wet and followed the cliff path north until the
+        lighthouse came out of the mist at about three in the afternoon.</div>
+        <div>+The keeper's cottage is a hostel now, and I had the drying room all to myself, which
+        felt like the greatest luxury of the whole walk so far.</div><hr>
+        <center><a href="g.html">Sign my guest book</a></center>""",
+    "press release": """
+        <div id="cookie-bar">This site uses cookies. <a href="#">OK</a></div>
+        <div id="header"><div id="logo">Acme Pumps</div><ul id="menu"><li><a href="/p">Products</a>
+        <li><a href="/c">Contact</a></ul></div><div id="wrapper"><div id="left"><h2>+Acme opens a
+        second factory</h2><p>+Acme Pumps today opened a factory that will employ eighty people and
+        double the number of irrigation pumps that the company can build in a year.</p>
+        <p>+"Demand has outrun us for three summers," the managing director said at the opening.</p>
+        <p>+Production starts in June.</p></div><div id="right"><h4>Contact</h4><p>Press office,
+        open weekdays from nine to five</p><p><a href="/k">Download the press kit</a></p></div>
+        </div><div id="footer">&copy; Acme Pumps</div>""",
+    "long thread below a short post": """
+        <header class="site"><h1><a href="/">Short Notes</a></h1></header><main><article>
+        <h1>+Closed for August</h1><p>+I am taking a month off. See you all in September.</p>
+        </article><section class="comments-area"><h2>Three thoughts on this</h2>
+        <article class="comment"><p>Enjoy the break, you have certainly earned it after that long
+        series on bookbinding, which I have now read twice from beginning to end.</p></article>
+        <article class="comment"><p>Will the shop stay open while you are away? I was hoping to
+        order some of the marbled paper before my course begins in the autumn.</p></article>
+        <div id="respond"><h3>Leave a reply</h3><form><p>Your address will not be published.</p>
+        <textarea></textarea></form></div></section></main>""",
+    "page builder": """
+        <div class="pb-header"><div class="pb-widget"><a href="/">Studio</a> <a href="/w">Work</a>
+        </div></div><div class="pb-page"><div class="pb-widget pb-heading"><h1>+How we restore a
+        chair</h1></div><div class="pb-widget pb-text"><p>+Every chair that comes in is first taken
+        apart completely, because old glue hides more damage than it has ever prevented.</p>
+        <p>+We number each piece with chalk and photograph the joints before cleaning them.</p>
+        </div>
+        <div class="pb-widget pb-text"><p>+New wood is let in only where the old has no strength
+        left, and we use the same species, cut the same way, so that both move together.</p></div>
+        <div class="pb-widget pb-button"><a href="/q">Ask for a quote</a></div></div>
+        <div class="pb-footer"><div class="pb-widget">Open Tuesday to Saturday</div></div>""",
+}

@@ -18,7 +18,7 @@ from rosterlab.llm.html_examples import example_pages
 from rosterlab.llm.html_extraction import examples, extract_text, label_blocks, train_classifier
 from rosterlab.llm.html_tags import attribute_values
 from tests.llm.corpora import documents, keeps_extra_columns, prose, rows_of
-from tests.llm.labelled_pages import LABELLED_PAGES
+from tests.llm.labelled_pages import FURTHER_PAGES, LABELLED_PAGES
 
 ONE, TWO, CHATTER = prose(1, 60), prose(2, 35), prose(3, 150)
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All news</a></ul>'
@@ -147,9 +147,8 @@ def test_accuracy_on_held_out_pages(spark, tree):
     assert blocks.where(predict(tree, blocks) == blocks.is_main).count() > 0.97 * blocks.count()
 
 
-@pytest.fixture(scope="module")
-def by_hand(spark):
-    pages = list(LABELLED_PAGES.values())
+def hand_labelled(spark, named_pages):
+    pages = list(named_pages.values())
     blocks = ([block["text"] for block in split_page(page)] for page in pages)
     texts = ["\n\n".join(text for text in each if text[0] == "+") for each in blocks]
     return label_blocks(spark.createDataFrame(pa.table({"html": pages, "text": texts})))
@@ -160,15 +159,17 @@ def precision_and_recall(tree, blocks):
     return is_main[kept].mean(), kept[is_main].mean()
 
 
-def test_precision_and_recall_on_pages_written_by_hand(tree, by_hand):
-    assert min(precision_and_recall(tree, by_hand)) >= 0.95
+@pytest.mark.parametrize("pages", [LABELLED_PAGES, FURTHER_PAGES])
+def test_precision_and_recall_on_pages_written_by_hand(spark, tree, pages):
+    assert min(precision_and_recall(tree, hand_labelled(spark, pages))) >= 0.95
 
 
-def test_word_counts_and_link_densities_carry_the_decision(spark, tree, by_hand):
+def test_word_counts_and_link_densities_carry_the_decision(spark, tree):
     def features(node):
         is_leaf = isinstance(node, bool)
         return [] if is_leaf else [node.feature, *features(node.low), *features(node.high)]
 
+    by_hand = hand_labelled(spark, LABELLED_PAGES)
     shallow = [name for name in by_hand.columns if name.endswith(("n_words", "link_density"))]
     on_markup_alone = train_classifier(label_blocks(examples(spark)).drop(*shallow))
 
