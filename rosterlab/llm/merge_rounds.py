@@ -14,10 +14,11 @@ from itertools import chain
 
 import numpy as np
 
-from rosterlab.llm.arrays import ODD, offsets_of
+from rosterlab.llm.arrays import ODD, offsets_of, run_starts
 
 _NO_PAIR = np.iinfo(np.int32).max
 _N_CODE_POINTS = 0x110000
+_SYMBOLS_AT_ONCE = 1 << 16
 # Symbols on either side of a seam that are merged anew at first, and the factor by which more are.
 _REACH = 4
 
@@ -82,12 +83,20 @@ class Merger:
         return np.concatenate([*parts, symbols[copied_to:]]), offsets_of(lengths)
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Run the rounds on words of these lengths."""
+        """The merged symbols and their bounds for words of these lengths."""
         bounds = offsets_of(lengths)
+        firsts = np.flatnonzero(run_starts(bounds[:-1] // _SYMBOLS_AT_ONCE))[1:]
+        batches = np.split(symbols, bounds[firsts]), np.split(lengths, firsts)
+        finished = np.concatenate(list(map(self._rounds, *batches)))
+        places = np.flatnonzero(finished >= 0)
+        return finished[places], np.searchsorted(places, bounds)
+
+    def _rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each final symbol in the place of its first character, and -1 in all other places."""
         finished, origins = np.full(len(symbols), -1, np.int32), np.arange(len(symbols))
         # What each symbol would make with the next one in its word; -1 has the rank of no pair.
         merges = self._pairs.find(symbols, np.roll(symbols, -1))
-        merges[bounds[1:] - 1] = -1
+        merges[np.cumsum(lengths) - 1] = -1
         while len(lengths):
             ends = np.cumsum(lengths)
             starts = ends - lengths
@@ -105,8 +114,7 @@ class Merger:
             left = np.flatnonzero(stays)
             symbols, merges, origins = symbols[left], merges[left], origins[left]
             lengths = lengths[goes_on] - 1
-        places = np.flatnonzero(finished >= 0)
-        return finished[places], np.searchsorted(places, bounds)
+        return finished
 
     def _append(self, joined: list[int], chunk: list[int], known: dict[tuple, list[int]]) -> None:
         """Extend the symbols of a word's beginning by those of its next chunk."""
