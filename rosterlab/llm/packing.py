@@ -63,14 +63,14 @@ def pack_pieces(
     capacity: int,
     min_fill: float = 0.99,
     group_size: int = 20_000,
-    min_gain: float = 0.0,
+    min_gain: float = 0.001,
 ) -> DataFrame:
     """`pieces` with the `sequence_id` that each is put in, and its `offset` there.
 
     A piece is any row with a `length` of 1 to `capacity`; other rows get nulls. Offsets are gapless
     from 0. Bins filled to `min_fill` leave the tree, and a task packs about `group_size` items.
-    The tree ends when one task has packed all that are left, or when a round merges none of them.
-    To save rounds at the price of a few sequences, end it at a share of `min_gain` merged instead.
+    The tree ends when one task has packed all that are left, or when a round merges no more than
+    the share `min_gain` of them. With 0 it goes on for as long as a round merges any at all.
     Repeated rows are separate pieces, equal lengths go in input order, and no rows give no rows.
     """
     spark = prepare_tasks(pieces.sparkSession)
