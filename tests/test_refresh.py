@@ -119,3 +119,16 @@ def test_landed_tables_can_be_the_feeds(spark, tmp_path):
     refresh.refresh_tables(Feeds(spark, [f"{tmp_path}/landed", raw]), [2025], f"{tmp_path}/out")
     merged = Feeds(spark, f"{tmp_path}/out")
     assert (merged["weekly_stats"].count(), merged["snap_counts"].count()) == (1, 1)
+
+
+def test_csv_and_json_files_are_delivered_with_the_fixed_schema(spark, tmp_path):
+    header = "last_season,gsis_id,display_name,rookie_season"
+    (tmp_path / "players.csv").write_text(f"{header}\n2025,007,A,\n")
+    (tmp_path / "pick_owners.json").write_text('{"league_id": "L", "seq": 1, "roster_id": 2}')
+    (tmp_path / "user_accounts.json").write_text('{"user_id": "u"}')
+    feeds, output, seen = Feeds(spark, str(tmp_path)), f"{tmp_path}/out", []
+    for name in ("players", "pick_owners"):
+        Deliveries(feeds, name, output).take(lambda rows: seen.extend(values(rows.drop("file"))))
+    assert seen == [("007", "A", None, 2025), ("L", 1, 2)]
+    with pytest.raises(ValueError, match="username"):
+        Deliveries(feeds, "user_accounts", output).take(seen.append)
