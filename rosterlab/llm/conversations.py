@@ -32,6 +32,7 @@ from rosterlab.llm.edit_lattice import (
 )
 from rosterlab.llm.runtime import prepare_tasks
 from rosterlab.operators.ranking import numbered
+from rosterlab.session import shuffle_partitions
 from rosterlab.sources.scratch import Workspace, materialize_as_table
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -177,7 +178,8 @@ def _routes(steps: DataFrame, most: int, costs: Costs, stretch: int, work: Works
     )
     ends = [F.lit(OUTSIDE)] * 2
     if most > stretch:
-        stretches = work.store(stretches)
+        # A stretch is much work for its few bytes, so Spark must not merge them into few tasks.
+        stretches = work.store(stretches).repartition(shuffle_partitions(work.spark), *_PLACE)
         of_long_ones = stretches.where("place > 0 OR NOT is_last")
         summaries = of_long_ones.withColumn("step", summarise("steps"))
         outline = _passages(_routes(summaries, -(-most // stretch), costs, stretch, work), stretch)

@@ -91,7 +91,11 @@ def summary(steps: Sequence[str], costs: Costs) -> str:
     """One step that stands for several: an edge per pair of states, lettered in audit order."""
     layers, edges = [_layer(step, costs) for step in steps], []
     for entry in FOLLOWERS:
-        paths = {exit_: path for exit_ in FOLLOWERS if (path := _search(layers, entry, exit_))}
+        # With every exit wanted there is no single end to search back from.
+        forward = _Forward(layers, (0, entry))
+        while forward.heap:
+            forward.settle_next()
+        paths = {state: path for (at, state), path in forward.paths.items() if at == len(layers)}
         by_audit = enumerate(sorted(paths, key=lambda exit_: paths[exit_][1]))
         edges += [_Edge(entry, exit_, str(rank), paths[exit_][0]) for rank, exit_ in by_audit]
     return json.dumps(edges)
@@ -122,19 +126,22 @@ class _Forward:
         # Of equally cheap nodes the nearer is settled first, since a free edge may lead on from it.
         self.heap = [(0, 0, origin)]
 
-    def settle_next(self) -> Iterator[tuple[_Node, _Path]]:
+    def settle_next(self) -> list[tuple[_Node, _Path]]:
         """Settle the cheapest open node, and give each neighbour with the path through it."""
         *_, node = heapq.heappop(self.heap)
         if node in self.settled:
-            return
+            return []
         self.settled.add(node)
-        for neighbour, edge in self._neighbours(*node):
-            path = self.joined(self.paths[node], (edge.cost, edge.letter))
+        reached = [
+            (neighbour, self.joined(self.paths[node], (edge.cost, edge.letter)))
+            for neighbour, edge in self._neighbours(*node)
+        ]
+        for neighbour, path in reached:
             if neighbour not in self.paths or path < self.paths[neighbour]:
                 self.paths[neighbour] = path
                 distance = abs(neighbour[0] - self._first_layer)
                 heapq.heappush(self.heap, (path[0], distance, neighbour))
-            yield neighbour, path
+        return reached
 
     @staticmethod
     def joined(near: _Path, far: _Path) -> _Path:
