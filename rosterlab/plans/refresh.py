@@ -33,7 +33,7 @@ def refresh_tables(feeds: Feeds, seasons: Sequence[int], output: str) -> None:
 
 def refresh_lines(feeds: Feeds, output: str) -> None:
     """Merge the weekly lines of new files, as `ingest.merge_delivery` does."""
-    deliveries = Deliveries(feeds, "weekly_stats", output)
+    deliveries = Deliveries(feeds, "weekly_stats", f"{output}/{CURRENT_STATS}")
     deliveries.take(lambda lines: ingest.merge_delivery(lines.drop("file"), output))
     if not StoredTable(feeds.spark, f"{output}/{CURRENT_STATS}").exists():
         ingest.merge_delivery(feeds["weekly_stats"], output)
@@ -57,7 +57,7 @@ def refresh_leagues(feeds: Feeds, output: str) -> None:
         verdicts = answers("quarantined_answers").read().groupBy("verdict").count()
         report("quarantined_by_verdict", verdicts, output)
 
-    if not Deliveries(feeds, "api_responses", output).take(merge):
+    if not Deliveries(feeds, "api_responses", f"{output}/leagues").take(merge):
         no_answers = responses.validate(feeds["api_responses"].limit(0))
         ingest.merge_answers(feeds["leagues"], no_answers, output)
 
@@ -68,7 +68,7 @@ def refresh_seasons(feeds: Feeds, name: str, seasons: Sequence[int], output: str
     Each file is read once, for the sum of its rows' hashes per season. Those sums add up to a
     season's fingerprint, which so follows files that come, go or are rewritten.
     """
-    spark, deliveries = feeds.spark, Deliveries(feeds, name, output)
+    spark, deliveries = feeds.spark, Deliveries(feeds, name, f"{output}/{name}")
     table = StoredTable(spark, f"{output}/{name}")
     sums = KeyedTable(spark, f"{output}/{name}/file_sums", ["file", "season"])
     note = Note(spark, f"{output}/{name}/_landed")

@@ -18,16 +18,18 @@ from rosterlab.sources.stored import KeyedTable
 
 
 class Deliveries:
-    """What the feed `name` has delivered since the job that keeps its tables in `output` last ran.
+    """What the feed `name` has delivered since it was last merged into the table at `target`.
+
+    What has been read is noted inside that table's folder, so a table that is removed starts over.
 
     Attributes:
         files: Every `file` that the feed has now.
     """
 
-    def __init__(self, feeds: Feeds, name: str, output: str, files_per_batch: int = 2000) -> None:
+    def __init__(self, feeds: Feeds, name: str, target: str, files_per_batch: int = 2000) -> None:
         self._feeds, self._name, self._files_per_batch = feeds, name, files_per_batch
         source = hashlib.sha256(feeds.location(name).encode()).hexdigest()[:16]
-        self._folder = Folder(feeds.spark, f"{output}/deliveries/{name}/{source}")
+        self._folder = Folder(feeds.spark, f"{target}/deliveries/{name}/{source}")
         self.files = feeds.files(name)
 
     def take(self, merge: Callable[[DataFrame], object]) -> bool:
