@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rosterlab.llm.html_layout import HEADINGS, Element, survey
+from rosterlab.llm.html_layout import HEADINGS, Element, settle
 from rosterlab.llm.html_tags import END, START, attribute_values, tags_and_text
 
 # HTML elements that start a new block, that have no content, and whose content is not prose.
@@ -53,7 +53,7 @@ def split_page(html: str) -> list[dict[str, Any]]:
     """One page's blocks, with character references decoded and white space made single."""
     reader = _BlockReader()
     reader.read(html)
-    survey(reader.elements)
+    settle(reader.elements)
     return [
         {
             "text": text,

@@ -47,7 +47,7 @@ _COMPOUNDS = {
 class Element:
     """A block-level element.
 
-    `holds` counts its `words` and `link_words`, and after `survey` everything within it.
+    `holds` counts its `words` and `link_words`, and after `settle` everything within it.
     `hints` are the telling words of its names, and `marked` is the element that gave it its `mark`.
     """
 
@@ -95,7 +95,7 @@ class Element:
         return self.holds["words"] - self.holds["link_words"]
 
 
-def survey(elements: list[Element]) -> None:
+def settle(elements: list[Element]) -> None:
     """Give all elements of a page their final `mark` and `place`. Parents precede children."""
     page = elements[0]
     for element in reversed(elements[1:]):
@@ -168,7 +168,7 @@ def _story(elements: list[Element]) -> Element:
     """The least element around the headline and most running text, or else the whole page."""
     page = elements[0]
     running = {each: each.plain_words if each.mark < NAMED else 0 for each in elements}
-    levels, lost, heaviest, kinds = dict.fromkeys(elements, "none"), Counter(), {}, Counter()
+    levels, lost, heaviest = dict.fromkeys(elements, "none"), Counter(), {}
     for element in reversed(elements[1:]):
         parent = element.parent
         if element.tag in HEADINGS and element.mark < NAMED and element.holds["words"]:
@@ -177,9 +177,8 @@ def _story(elements: list[Element]) -> Element:
         lost[parent] += element.plain_words - running[element]
         levels[parent] = min(levels[parent], levels[element])
         heaviest[parent] = max(element, heaviest.get(parent, element), key=running.get)
-        kinds[parent, element.tag, element.classes] += running[element] > 0
 
-    titled = [each for each in elements if each.is_article and levels[each] == "h1"]
+    titled = [each for each in elements if each.tag == "article" and levels[each] == "h1"]
     core, total = page, running[page] - lost[page]
     if any(map(running.get, titled)):
         core = max(titled, key=running.get)
@@ -197,7 +196,20 @@ def _story(elements: list[Element]) -> Element:
         bare = {each.parent for each in elements if each.tag == levels[each] == levels[page]}
         headed = [each for each in reversed(headed) if each in bare] or headed
     story = articles[-1] if articles else headed[0] if headed else page
-    # One of several like parts is only a part of the story.
-    is_part = story.tag == "section" or story.classes and story not in titled
-    is_part = is_part or levels[story] != "h1" and not (story.is_article or story.has_id)
-    return story.parent if is_part and kinds[story.parent, story.tag, story.classes] > 1 else story
+    if not articles:
+        story = next((each for each in around[around.index(story) :] if each.tag == "main"), story)
+    siblings = (each for each in elements if each.parent is story.parent and each is not story)
+    has_headline = levels[story] == "h1"
+    goes_on = any(running[each] and _are_parts(story, each, has_headline) for each in siblings)
+    return story.parent if goes_on else story
+
+
+def _are_parts(story: Element, sibling: Element, has_headline: bool) -> bool:
+    """Whether a neighbour is the story's own header, or so like it as to be a further part."""
+    if not has_headline and sibling.holds["h1"] and "header" in f"{sibling.tag} {sibling.classes}":
+        return sibling.mark == UNMARKED
+    if story.is_article and sibling.is_article:
+        return not (has_headline and story.tag == sibling.tag == "article")
+    is_nameless = not (has_headline or story.is_article or story.has_id)
+    is_like = (story.tag, story.classes) == (sibling.tag, sibling.classes)
+    return is_like and (story.tag == "section" or story.classes != "" or is_nameless)

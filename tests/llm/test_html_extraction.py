@@ -49,6 +49,18 @@ WHOLE_ARTICLES = [
     f'<article><h1>The title</h1>{PLAIN}<ol class="commentlist"><li>{COMMENT}</ol></article>',
     f'<div><h1>The title</h1>{PLAIN}<div id="disqus_thread">{COMMENT}</div></div>',
 ]
+SPLIT_ARTICLES = [
+    '<div class="post-top"><h1>The title</h1><p>{}</div><div class="copy"><p>{}<p>{}</div>',
+    '<div class="post-header"><h1>The title</h1><p>{}</div><div class="post-body"><p>{}<p>{}</div>',
+    '<article><h1>The title</h1><p>{}</article><div class="entry-content"><p>{}<p>{}</div>',
+    '<main><div class="lead"><h1>The title</h1><p>{}<p>{}</div><div><p>{}</div></main>',
+    '<h1>The title</h1><div class="post-top"><p>{}<p>{}</div><div class="post-bottom"><p>{}</div>',
+    "<div><div><h1>The title</h1></div><div><div>{}</div></div><div>{}</div><div>{}</div></div>",
+    "<section><h1>The title</h1><p>{}<p>{}</section><section><p>{}</section>",
+    "<table><tr><td><h1>The title</h1><tr><td>{}<tr><td>{}<tr><td>{}</table>",
+    "<article><h1>The title</h1><article>{}</article><article>{}</article><p>{}</article>",
+]
+WHOLE_ARTICLES += [f"{MENU}{page.format(*PARTS)}<footer>End</footer>" for page in SPLIT_ARTICLES]
 
 PAGES = {
     **dict.fromkeys(WHOLE_ARTICLES, WHOLE),
