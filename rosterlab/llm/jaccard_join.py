@@ -10,8 +10,8 @@ Five filters keep the pairs few, and none can lose a link:
 - A document leaves if too few of its n-grams occur anywhere else.
 - Equal sets are joined as one.
 - Two sets are paired only through an n-gram so early in both that enough n-grams follow it.
-- If that n-gram is *crowded*, as in the pages of one template, they are paired through the far more
-  selective keys of `covering` instead.
+- If that n-gram is *crowded*, as in the pages of one template, they are paired through the keys of
+  `covering` instead, where those prove more selective.
 - Their parity bitmaps must not show more differences than a link allows (Sandes et al., "Bitmap
   Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
 
@@ -45,6 +45,8 @@ _HASH_BITS = 57
 _BYTES_PER_WORD = 5
 # Up to this many partners for each set of an n-gram are cheaper to test than to avoid.
 _SMALL_CROWD = 64
+# Keys repeat each true candidate many times, so they must make this many times fewer pairs.
+_LEAST_SAVING = 4
 
 # The 64-bit words of a set's bitmap, in which each shared n-gram flips one bit.
 _BITMAP = [f"bits_{word}" for word in range(4)]
@@ -317,38 +319,53 @@ def _star_pairs(postings: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _mixed_grams(postings: DataFrame) -> DataFrame:
-    """The n-grams of several components: the `largest` one, and the `crowd` that a set meets."""
-    n_hubs = "count_if(size <= reach) AS n_hubs"
+    """The n-grams of several components: the `largest` one, each set's `crowd`, and `n_pairs`."""
+    largest = "max(struct(count, component, n_hubs))"
+    n_pairs = f"double(sum(count)) * sum(n_hubs) - double(max(count)) * {largest}.n_hubs"
     return (
         postings.groupBy("gram", "component")
-        .agg(F.count("*").alias("count"), F.expr(n_hubs))
+        .agg(F.count("*").alias("count"), F.expr("count_if(size <= reach) AS n_hubs"))
         .groupBy("gram")
         .agg(
-            F.expr("max(struct(count, component)).component AS largest"),
+            F.expr(f"{largest}.component AS largest"),
             F.expr("least(sum(count) - max(count), sum(n_hubs)) AS crowd"),
+            F.expr(f"{n_pairs} AS n_pairs"),
         )
         .where("crowd > 0")
     )
 
 
+def _uncrowded(
+    index: _FragmentIndex, postings: DataFrame, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Postings and their `_mixed_grams`, with covering keys for crowded n-grams if those help.
+
+    Keys part sets that differ by well more than a link allows. Sets that only just miss share many
+    keys, so the pairs of both ways are counted before one is taken.
+    """
+    mixed = work.store(_mixed_grams(postings))
+    largest_crowd, n_pairs = mixed.selectExpr("coalesce(max(crowd), 0)", "sum(n_pairs)").first()
+    if largest_crowd <= _SMALL_CROWD:
+        return postings, mixed
+    cover = Cover.for_crowd(index.percent, largest_crowd)
+    crowded = mixed.where(f"crowd > {cover.keys_per_difference}")
+    covered = spread_join(postings, crowded, ["gram"], ["set_id"], "left_semi")
+    covered = work.store(covered.drop("gram", "reach").distinct())
+    keyed = index.covering_postings(covered, cover)
+    # Keys find every link between two covered sets, so an n-gram of only such sets is done.
+    needed = postings.join(covered, "set_id", "left_anti").select("gram").distinct()
+    with_keys = work.store(mixed.join(needed, "gram", "left_semi").union(_mixed_grams(keyed)))
+    if _LEAST_SAVING * with_keys.selectExpr("coalesce(sum(n_pairs), 0)").first()[0] > n_pairs:
+        return postings, mixed
+    return postings.unionByName(keyed), with_keys
+
+
 def _open_pairs(index: _FragmentIndex, postings: DataFrame, work: Workspace) -> DataFrame:
     """Every pair of sets from different components that one n-gram, or key, may link.
 
     Such a pair has a set outside the n-gram's largest component, whose sets thus never meet.
     """
-    postings = work.store(postings)
-    mixed = work.store(_mixed_grams(postings))
-    largest_crowd = mixed.selectExpr("coalesce(max(crowd), 0)").first()[0]
-    if largest_crowd > _SMALL_CROWD:
-        cover = Cover.for_crowd(index.percent, largest_crowd)
-        crowded = mixed.where(f"crowd > {cover.keys_per_difference}")
-        covered = spread_join(postings, crowded, ["gram"], ["set_id"], "left_semi")
-        covered = work.store(covered.drop("gram", "reach").distinct())
-        keyed = index.covering_postings(covered, cover)
-        # Keys find every link between two covered sets, so an n-gram of only such sets is done.
-        needed = postings.join(covered, "set_id", "left_anti").select("gram").distinct()
-        mixed = work.store(mixed.join(needed, "gram", "left_semi").union(_mixed_grams(keyed)))
-        postings = postings.unionByName(keyed)
+    postings, mixed = _uncrowded(index, work.store(postings), work)
     postings = work.store(
         spread_join(postings, mixed, ["gram"], ["set_id"]).selectExpr(
             *postings.columns, "component != largest AS is_outside"

@@ -147,6 +147,24 @@ def test_pages_of_one_template_are_joined_in_nearly_linear_rows(spark, monkeypat
     assert n_joined[1] <= 6 * n_joined[0] and n_joined[1] < 100 * 8000, n_joined
 
 
+def test_a_crowd_that_only_just_misses_is_still_paired_by_its_ngrams(spark, monkeypatch):
+    original, hub_pairs, least_grams = prose(9, 120), jaccard_join._hub_pairs, []
+    rows = numbered([edited(original, seed, 4).replace(f"edit{seed}", "x") for seed in range(900)])
+    for_crowd, covers = Cover.for_crowd, []
+
+    def recording(hubs, *others):
+        least_grams.append(hubs.groupBy().min("gram").first()[0])
+        return hub_pairs(hubs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_SMALL_CROWD", 8)
+    monkeypatch.setattr(jaccard_join, "_hub_pairs", recording)
+    monkeypatch.setattr(Cover, "for_crowd", lambda *args: covers.append(args) or for_crowd(*args))
+    result = similar_groups(documents(spark, rows)).collect()
+
+    assert sorted(map(tuple, result)) == by_brute_force(rows, Similarity())
+    assert covers and least_grams[0] >= 0
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     kept = [(1, one), (2, other), (None, third), (5, None), (6, None), (7, "")]
