@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import boards, evaluation
 from rosterlab.plans import refresh
+from rosterlab.plans.reuse import RecurringRun
 from rosterlab.plans.run import VALUATION_INPUTS, Modelling, Run
 from rosterlab.reporting import report
 from rosterlab.session import side_by_side
@@ -44,22 +45,7 @@ def draft_board_build(
         The boards as they load back from the saved files.
     """
     folder = output_folder(spark, output)
-    run = Run(spark, data_dir, settings, folder)
-    requests, _ = side_by_side(spark, lambda: materialize(run.requests), lambda: run.modelling_sums)
-    granted = requests.where("status = 'ok'").select("league_id")
-    modelling = Modelling(run, run.usable_leagues.join(granted, "league_id", "left_semi"))
-    board = materialize(modelling.scored_boards())
-
-    scores = evaluation.score_report(modelling.models)
-    side_by_side(
-        spark,
-        partial(save_boards, board, folder),
-        partial(replace_tables, folder, models=modelling.models.fitted.rows),
-        partial(report, "failed_requests", requests.where("status != 'ok'"), folder),
-        modelling.report_dropped_examples,
-        partial(report, "model_scores", scores, folder, logging.INFO),
-        partial(_report_summaries, board, settings, folder),
-    )
+    _build(Run(spark, data_dir, settings, folder))
     return load_boards(spark, folder)
 
 
@@ -74,7 +60,8 @@ def refreshed_board_build(
     after further deliveries gives what a first run on all of them would.
 
     Only files that are new since the last run are read, and only the weeks and seasons that they
-    change are rewritten. If no input file and no setting has changed, the boards stay as they are.
+    change are rewritten and summed again. If no input file and no setting has changed, the boards
+    stay as they are.
     """
     folder = output_folder(spark, output)
     if Folder(spark, folder).path in [Folder(spark, path).path for path in folder_list(data_dir)]:
@@ -90,11 +77,30 @@ def refreshed_board_build(
 
     if origin_note(spark, folder).read() != origin():
         refresh.refresh_tables(feeds, settings.seasons, folder)
-        draft_board_build(spark, [folder, *folder_list(data_dir)], settings, folder)
+        _build(RecurringRun(spark, [folder, *folder_list(data_dir)], settings, folder))
         origin_note(spark, folder).write(origin())
     return load_boards(spark, folder)
 
 
+def _build(run: Run) -> None:
+    spark, folder = run.spark, run.output
+    requests, _ = side_by_side(spark, lambda: materialize(run.requests), lambda: run.modelling_sums)
+    granted = requests.where("status = 'ok'").select("league_id")
+    modelling = Modelling(run, run.usable_leagues.join(granted, "league_id", "left_semi"))
+    board = materialize(modelling.scored_boards())
+
+    scores = evaluation.score_report(modelling.models)
+    side_by_side(
+        spark,
+        partial(save_boards, board, folder),
+        partial(replace_tables, folder, models=modelling.models.fitted.rows),
+        partial(report, "failed_requests", requests.where("status != 'ok'"), folder),
+        modelling.report_dropped_examples,
+        partial(report, "model_scores", scores, folder, logging.INFO),
+        partial(_report_summaries, board, run.settings, folder),
+    )
+
+
 def _report_summaries(board: DataFrame, settings: Settings, folder: str) -> None:
     lists = boards.summaries(board, settings.modelled_positions, settings.cliff_depth).items()
     reports = (partial(report, name, rows, folder, logging.INFO) for name, rows in lists)

@@ -1,6 +1,6 @@
 """The steps that many jobs share, each computed at most once per run."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,14 @@ from rosterlab.sources.scratch import materialize, materialize_measured
 # The tables that the values of all leagues depend on.
 VALUATION_INPUTS = ("leagues", "player_ids", "players", "weekly_stats")
 
+# How modelling reduces each large feed. No sum spans two seasons or depends on another table.
+_SEASON_SUMS = {
+    "weekly_stats": lambda lines: scoring.sum_lines(
+        lines, scoring.SEASON_SPAN, features.UNSCORED_USAGE
+    ),
+    "snap_counts": lambda snaps: features.add_up(features.snap_terms(snaps), features.SNAP_KEY),
+}
+
 
 class Run:
     """One job's view of its data. What the job reports is stored in `output`."""
@@ -78,22 +86,24 @@ class Run:
         lines = self.feeds["weekly_stats"] if lines is None else lines
         return self.games(players.at_valued_positions(lines))
 
-    def line_sums(
-        self, span: Sequence[str], lines: DataFrame, further: Mapping[str, str] | None = None
-    ) -> DataFrame:
+    def season_sums(self, feed: str, seasons: Seasons) -> DataFrame:
+        """All that modelling needs of `weekly_stats` or `snap_counts`: sums per id and season."""
+        return _SEASON_SUMS[feed](in_seasons(self.feeds[feed], seasons))
+
+    def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
-        sums, copies = side_by_side(
-            self.spark,
-            lambda: scoring.sum_lines(lines, span, further),
-            lambda: self.crosswalk_copies,
-        )
+        return self._as_games(lambda: scoring.sum_lines(lines, span), span)
+
+    def _as_games(self, summed_lines: Callable[[], DataFrame], span: Sequence[str]) -> DataFrame:
+        sums, copies = side_by_side(self.spark, summed_lines, lambda: self.crosswalk_copies)
         return scoring.of_active_players(sums, copies, span)
 
     @cached_property
     def modelling_sums(self) -> DataFrame:
         """Season sums of both points and usage, for the history and the season to be scored."""
-        lines = in_seasons(self.feeds["weekly_stats"], self.settings.seasons)
-        return self.line_sums(scoring.SEASON_SPAN, lines, features.UNSCORED_USAGE)
+        return self._as_games(
+            lambda: self.season_sums("weekly_stats", self.settings.seasons), scoring.SEASON_SPAN
+        )
 
     def league_weights(self) -> Dimension:
         """The requested leagues' weights, ready for scoring."""
@@ -136,8 +146,7 @@ class Run:
 
     def snap_shares(self, seasons: Seasons = None) -> DataFrame:
         """Each snap-count id's mean share of offensive snaps per season."""
-        terms = features.snap_terms(in_seasons(self.feeds["snap_counts"], seasons))
-        return features.shares_from(features.add_up(terms, features.SNAP_KEY))
+        return features.shares_from(self.season_sums("snap_counts", seasons))
 
     def checked_features(self, seasons: Sequence[int], sums: DataFrame | None = None) -> DataFrame:
         """The features of `seasons`, after checking that crosswalk and snap counts reach them."""

@@ -8,6 +8,7 @@ republishes nothing unless a setting, or a file of the job's other tables, has c
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators.valuation import RatedLeagues
+from rosterlab.plans.reuse import kept_valuation
 from rosterlab.plans.run import VALUATION_INPUTS, Run
 from rosterlab.plans.sessions import saved_boards
 from rosterlab.settings import DEFAULTS, Settings
@@ -54,11 +55,17 @@ def stream_live_board(
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every league's best available players and cliffs current as picks stream in."""
+    """Keep every league's best available players and cliffs current as picks stream in.
+
+    The players' values are kept in `output`, so a restart on draft night reads no statistics.
+    """
     run = Run(spark, data_dir, settings)
     folder = f"{output_folder(spark, output)}/live_boards"
     fixed_inputs = _fingerprint(run, *VALUATION_INPUTS)
-    valuation = run.valuation(run.usable_leagues)
+    if output:
+        valuation = kept_valuation(run, f"{folder}/valuation", fixed_inputs)
+    else:
+        valuation = run.valuation(run.usable_leagues)
     job = LiveBoards(run.feeds.stream("draft_events"), valuation, folder, settings)
     return _run(job, every, fixed_inputs)
 

@@ -4,7 +4,6 @@ import json
 import os
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from rosterlab import plans
@@ -13,22 +12,8 @@ from rosterlab.plans import refresh
 from rosterlab.sources.deliveries import Deliveries
 from rosterlab.sources.feeds import Feeds
 from rosterlab.sources.stored import KeyedTable, StoredTable
-from tests.tables import arrow_table, league, line, values, write_feeds
-
-
-def deliver(folder: Path, feed: str, name: str, rows: list) -> Path:
-    path = folder / f"{feed}.parquet" / f"{name}.parquet"
-    path.parent.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(feed, rows), path)
-    return path
-
-
-def spoil(path: Path) -> None:
-    """Corrupt a file's rows on purpose, but not its schema, size or time. Reading them fails."""
-    before, content = path.stat(), path.read_bytes()
-    footer = content[-8 - pq.read_metadata(path).serialized_size :]
-    path.write_bytes(footer.rjust(len(content), b"\0"))
-    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+from tests.feed_files import deliver, spoil
+from tests.tables import league, line, values, write_feeds
 
 
 def test_lines_come_from_new_files_alone_however_old_those_are(spark, tmp_path):
