@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rosterlab.llm.html_layout import HEADINGS, Element, settle
+from rosterlab.llm.html_layout import HEADINGS, Element, settle, stands_apart
 from rosterlab.llm.html_tags import END, START, attribute_values, tags_and_text
 
 # HTML elements that start a new block, that have no content, and whose content is not prose.
@@ -25,6 +25,12 @@ _UNREAD = set(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Scripts without spaces. A word has about two characters in kana and Han, and about four in Thai,
+# Lao, Tibetan, Myanmar and Khmer.
+_EAST_ASIAN = r"぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+_SOUTH_EAST_ASIAN = r"฀-႟ក-៿"
+_UNSPACED_WORD = re.compile(rf"[{_EAST_ASIAN}]\S?|[{_SOUTH_EAST_ASIAN}]\S{{0,3}}")
+
 # `mark` and `place` are those of `html_layout`, and the last two measure the marked element.
 BLOCK = pa.struct(
     {
@@ -72,6 +78,12 @@ def split_page(html: str) -> list[dict[str, Any]]:
     ]
 
 
+def _count_words(text: str) -> int:
+    """The runs between white space, with an estimate for scripts that do not part their words."""
+    rest, n_unspaced = (text, 0) if text.isascii() else _UNSPACED_WORD.subn(" ", text)
+    return n_unspaced + len(rest.split())
+
+
 class _OpenTag(NamedTuple):
     """A tag, the block-level element that it is or lies in, and what holds for its content."""
 
@@ -104,9 +116,10 @@ class _BlockReader:
         self._end_block()
 
     def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _BLOCKS and not self._open[-1].is_unread:
+        inside = self._open[-1].element.tag
+        is_block = tag in _BLOCKS or inside in _CONTAINERS and stands_apart(tag, attributes)
+        if is_block and not self._open[-1].is_unread:
             self._end_block()
-            inside = self._open[-1].element.tag
             if inside == "p" or inside == tag != "blockquote" and tag in _PARAGRAPHS:
                 self._end_tag(inside)
         if tag == "br":
@@ -117,7 +130,7 @@ class _BlockReader:
         is_link |= tag == "a" and "href" in attributes
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             is_hidden = True
-        if tag in _BLOCKS and not is_unread:
+        if is_block and not is_unread:
             element = Element.of_tag(tag, attributes, element)
             if not is_hidden:
                 self.elements.append(element)
@@ -128,8 +141,9 @@ class _BlockReader:
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
-        if self._open[depth - 1].element is not self._open[-1].element:
-            if tag not in _BLOCKS and not self._open[depth].is_hidden:
+        around, closed = self._open[depth - 1].element, self._open[depth]
+        if around is not self._open[-1].element:
+            if closed.element is around and not closed.is_hidden:
                 return
             self._end_block()
         while len(self._open) > depth:
@@ -142,9 +156,9 @@ class _BlockReader:
             self._link_text.append(text if inside.is_link else " ")
 
     def _end_block(self) -> None:
-        if words := "".join(self._text).split():
-            element = self._open[-1].element
-            n_link_words = min(len(words), len("".join(self._link_text).split()))
-            element.holds.update(words=len(words), link_words=n_link_words)
-            self.blocks.append((" ".join(words), len(words), n_link_words, element))
+        if text := " ".join("".join(self._text).split()):
+            element, n_words = self._open[-1].element, _count_words(text)
+            n_link_words = min(n_words, _count_words("".join(self._link_text)))
+            element.holds.update(words=n_words, link_words=n_link_words)
+            self.blocks.append((text, n_words, n_link_words, element))
         self._text, self._link_text = [], []

@@ -19,14 +19,16 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Tags and roles of a page's surroundings.
 _LANDMARKS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _ROLES = set("alertdialog banner complementary contentinfo dialog navigation search".split())
-# Words in classes and ids: for reader comments, for other surroundings, for what may be either
-# surroundings or a subject, for articles, and for layout alone.
+# Words in classes and ids: for reader comments, for adverts, for other surroundings, for what may
+# be either surroundings or a subject, for articles, and for layout alone.
 _COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
-_SURROUNDING_WORDS = _COMMENT_WORDS | set(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs consent cookie "
-    "cookies copyright foot footer gdpr header login masthead menu modal nav navigation newsletter "
-    "notice pager pagination popup promo related search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+_SURROUNDING_WORDS = _COMMENT_WORDS | _ADVERT_WORDS
+_SURROUNDING_WORDS |= set(
+    "banner breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr header login "
+    "masthead menu modal nav navigation newsletter notice pager pagination popup promo related "
+    "search share sharing side sidebar signup social sponsor subscribe toolbar topbar "
+    "widget".split()
 )
 _DOUBTFUL_WORDS = {"alert", "discussion", "feedback", "responses"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
@@ -73,15 +75,20 @@ class Element:
             words & _ARTICLE_WORDS and words <= _LAYOUT_WORDS for words in names + ids
         )
         in_content = parent.in_content or is_article or "main" in (tag, role)
-        if in_content or any(words & _ARTICLE_WORDS for words in names):
-            # An article's own header holds its headline.
+        names += _further_names(tag, attributes)
+        named = set().union(*names)
+        heads_text = "section" in named or tag in HEADINGS and "site" not in named
+        if in_content or heads_text or named & _ARTICLE_WORDS:
+            # The header of an article or a section holds its headline.
             names, ids = ([words - {"header"} for words in each] for each in (names, ids))
         is_comment = any(words & _COMMENT_WORDS and _mark(words) == NAMED for words in names + ids)
 
         # The id of a heading or section is made from its subject, and an article's classes too.
         doubt = NAMED if tag in HEADINGS else HINTED if tag == "section" else UNMARKED
         mark = max([UNMARKED, *map(_mark, names), *(_mark(words) - doubt for words in ids)])
-        is_landmark = tag in _LANDMARKS and not (tag == "header" and in_content)
+        is_headline = tag == "header" and (in_content or parent.tag == "section")
+        is_attribution = tag == "footer" and parent.tag == "blockquote"
+        is_landmark = tag in _LANDMARKS and not (is_headline or is_attribution)
         if is_landmark or is_comment or role in _ROLES:
             mark = NAMED
         elif is_article and mark == HINTED or tag in ("body", "main"):
@@ -95,6 +102,16 @@ class Element:
         return self.holds["words"] - self.holds["link_words"]
 
 
+def stands_apart(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a tag that HTML does not make a block is named as one of the surroundings."""
+    names = [*map(_words, attributes.get("class", "").split()), *_further_names(tag, attributes)]
+    named = [words for words in names if _mark(words) == NAMED]
+    if "-" in tag:
+        return bool(named)
+    # Other names on an inline tag may be part of the text, as `comment` is in highlighted code.
+    return tag in ("a", "ins", "span") and any(words & _ADVERT_WORDS for words in named)
+
+
 def settle(elements: list[Element]) -> None:
     """Give all elements of a page their final `mark` and `place`. Parents precede children."""
     page = elements[0]
@@ -134,6 +151,12 @@ def _words(name: str) -> frozenset[str]:
     return frozenset(part for word in words for part in _COMPOUNDS.get(word, [word]))
 
 
+def _further_names(tag: str, attributes: dict[str, str]) -> list[frozenset[str]]:
+    """A custom tag, a label for screen readers and a microdata property, if they leave no doubt."""
+    given = [tag if "-" in tag else None, attributes.get("aria-label"), attributes.get("itemprop")]
+    return [words for words in map(_words, filter(None, given)) if _mark(words) == NAMED]
+
+
 def _mark(words: frozenset[str]) -> int:
     telling = words - _LAYOUT_WORDS
     if telling and telling <= _SURROUNDING_WORDS:

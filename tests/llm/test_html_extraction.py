@@ -61,9 +61,34 @@ SPLIT_ARTICLES = [
     "<article><h1>The title</h1><article>{}</article><article>{}</article><p>{}</article>",
 ]
 WHOLE_ARTICLES += [f"{MENU}{page.format(*PARTS)}<footer>End</footer>" for page in SPLIT_ARTICLES]
+SURROUNDINGS = [
+    '<span class="advertisement">Buy a new one today</span><ins class="adsbygoogle">Or two</ins>',
+    f"<cookie-banner>We use cookies, {TWO}</cookie-banner>",
+    f"<comment-list>{COMMENT}</comment-list><site-footer>{TWO}</site-footer>",
+    f'<div itemprop="comment">{COMMENT}</div>',
+    f'<div aria-label="Advertisement"><p>{TWO}</div><section aria-label="Comments">{COMMENT}',
+]
+WHOLE_ARTICLES += [f"<main><h1>The title</h1>{PLAIN}{other}</main>" for other in SURROUNDINGS]
+
+CHINESE, THAI = "河边的小镇今天早上开始修建一座新的桥梁。" * 4, "เมืองริมแม่น้ำเริ่มสร้างสะพานใหม่" * 5
+HEADED = f"The title\n\n{ONE}\n\nNext part\n\n{TWO}"
 
 PAGES = {
     **dict.fromkeys(WHOLE_ARTICLES, WHOLE),
+    **{
+        f'{MENU}<div>{text}</div><div>{text}<a href="/x">{text[:2]}</a></div>{MENU}': (
+            f"{text}\n\n{text}{text[:2]}"
+        )
+        for text in (CHINESE, THAI)
+    },
+    f"""<div><h1>The title</h1><p>{ONE}</p><section><header><h2>Next part</h2></header>
+        <p>{TWO}</section></div><footer>End</footer>""": HEADED,
+    f"""<div><h1 class="page-header">The title</h1><p>{ONE}</p>
+        <h2 class="section-header">Next part</h2><p>{TWO}</div><footer>End</footer>""": HEADED,
+    f"""<article><p>{ONE}<blockquote><p>{TWO}<footer>A poet</footer></blockquote>
+        <footer>Filed under news</footer></article>""": f"{ONE}\n\n{TWO}\n\nA poet",
+    f"""<article><div>{ONE} <relative-time>today</relative-time> x = 1
+        <span class="comment"># one</span></div></article>""": f"{ONE} today x = 1 # one",
     f"""<header><h1>Site</h1><p>{TWO}!</p></header><nav>{MENU}</nav><main><article>{STORY}
         <footer>Filed under news</footer></article>
         <section id="comments"><article><p>{CHATTER}</p></article></section></main>
