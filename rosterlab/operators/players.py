@@ -71,7 +71,9 @@ def on_rosters(entries: DataFrame, player_ids: DataFrame, keys: Sequence[str]) -
     """The distinct `keys` and `gsis_id` that the crosswalk gives to roster entries."""
     crosswalk = player_ids.where("gsis_id IS NOT NULL").select("sleeper_id", "gsis_id").distinct()
     listed = entries.select(*keys, "sleeper_id").distinct()
-    return listed.join(crosswalk, "sleeper_id").select(*keys, "gsis_id").distinct()
+    # Spark takes the entries to be as small as the compressed answers that they were exploded
+    # from, and without the hint would collect them all for a broadcast.
+    return listed.join(crosswalk.hint("merge"), "sleeper_id").select(*keys, "gsis_id").distinct()
 
 
 def id_clusters(player_ids: DataFrame) -> DataFrame:

@@ -164,6 +164,10 @@ class Valuation:
         """The first `n` players of each pool with their `position_rank`."""
         return top(self.pools, POOL, _POOL_ORDER, n, "position_rank")
 
+    def down_to(self, n: int) -> "Valuation":
+        """The same values for questions that cannot reach past the first `n` of any pool."""
+        return Valuation(materialize(self.pool_leaders(n)), self._levels)
+
     def boards(self, pool_rows: DataFrame | None = None) -> DataFrame:
         """Every league's `vor` for every player, or for `pool_rows` derived from the pools."""
         return _with_vor(self._levels.join_to(self.pools if pool_rows is None else pool_rows, POOL))

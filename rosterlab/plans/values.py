@@ -6,6 +6,7 @@ from rosterlab.operators import boards, flex, rosters, trades
 from rosterlab.operators.games import current_lines
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.players import on_rosters
+from rosterlab.operators.ranking import largest_group
 from rosterlab.operators.valuation import POOL, VALUE_COLUMNS, Valuation
 from rosterlab.plans.ingest import roster_players
 from rosterlab.plans.run import Run
@@ -155,5 +156,7 @@ def best_free_agents(
     entries = materialize(roster_players(spark, data_dir).select("league_id", "sleeper_id"))
     with_rosters = entries.select("league_id").distinct()
     valuation = run.valuation(run.usable_leagues.join(with_rosters, "league_id", "left_semi"))
-    rostered = on_rosters(entries, run.feeds["player_ids"], ["league_id"])
-    return valuation.best_left(rostered, 1).select("league_id", *VALUE_COLUMNS, "position_rank")
+    rostered = materialize(on_rosters(entries, run.feeds["player_ids"], ["league_id"]))
+    # Only a league's rostered players can stand before its best free one.
+    in_reach = valuation.down_to(largest_group(rostered, ["league_id"]) + 1)
+    return in_reach.best_left(rostered, 1).select("league_id", *VALUE_COLUMNS, "position_rank")
