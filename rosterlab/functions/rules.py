@@ -112,14 +112,17 @@ def amount_columns(amounts: Mapping[str, str]) -> list[str]:
     return [*columns, f"{unknown} AS unknown"]
 
 
-def all_known(rules: Iterable[str]) -> str:
-    """Whether the amount of each of `rules` is known or else not paid for."""
-    return f"unknown & paid & {sum(map(_bit, rules))}L = 0"
+def all_known(rules: Iterable[str], prefix: str = "") -> str:
+    """Whether the amount of each of `rules` is known or else not paid for.
 
+    `prefix` leads to `amount_columns` that are the fields of a struct, here and in `known_sum`.
+    """
+    return f"{prefix}unknown & paid & {sum(map(_bit, rules))}L = 0"
 
-def known_sum(rules: Iterable[str]) -> str:
+
+def known_sum(rules: Iterable[str], prefix: str = "") -> str:
     """Millionths of a point from `amount_columns` and `weight_columns`, less what is unknown."""
-    return " + ".join(f"w_{rule} * {rule}" for rule in rules)
+    return " + ".join(f"w_{rule} * {prefix}{rule}" for rule in rules)
 
 
 def weighted_sum(rules: Collection[str]) -> str:

@@ -42,10 +42,7 @@ class BoomModels:
 
     def untrained(self, groups: DataFrame) -> DataFrame:
         """Those of `groups` that get no model, with the `reason`."""
-        reason = """CASE WHEN n_train IS NULL THEN 'no_training_rows'
-                         WHEN n_positive IN (0, n_train) THEN 'one_class' END AS reason"""
-        counted = self._scaling.join_to(groups, self.keys, "left")
-        return counted.selectExpr(*groups.columns, reason).where("reason IS NOT NULL")
+        return untrained_groups(groups, self._scaling, self.keys)
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add a `z_` column per feature to the rows whose group has training rows to scale by."""
@@ -57,6 +54,14 @@ class BoomModels:
         return predict(self.examples.where("is_test"), self.fitted, self.keys, "inner")
 
 
+def untrained_groups(groups: DataFrame, scaling: Dimension, keys: Sequence[str]) -> DataFrame:
+    """Those of `groups` whose `scaling` shows that they get no model, with the `reason`."""
+    reason = """CASE WHEN n_train IS NULL THEN 'no_training_rows'
+                     WHEN n_positive IN (0, n_train) THEN 'one_class' END AS reason"""
+    counted = scaling.join_to(groups, keys, "left")
+    return counted.selectExpr(*groups.columns, reason).where("reason IS NOT NULL")
+
+
 def predict(
     rows: DataFrame, models: Dimension, keys: Sequence[str] = MODEL_KEY, how: str = "left"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ every feature. Groups counted to fit in a task are shuffled once and solved ther
 stay spread over the cluster, and each Newton step is one aggregation for all of them together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -27,6 +27,13 @@ cloudpickle.register_pickle_by_value(newton)
 # A feature that deviates less than this counts as constant and is only centred.
 _LEAST_DEVIATION = "1e-9"
 
+HAS_BOTH_LABELS = "n_positive BETWEEN 1 AND n_train - 1"
+
+
+def scale_of(deviation: str) -> str:
+    """What a feature with this deviation is divided by."""
+    return f"IF({deviation} < {_LEAST_DEVIATION}, 1D, {deviation})"
+
 
 def fit_scaling(
     examples: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
@@ -36,7 +43,7 @@ def fit_scaling(
     for feature in features:
         deviation = f"stddev_pop({feature})"
         measures.append(f"avg({feature}) AS mean_{feature}")
-        measures.append(f"IF({deviation} < {_LEAST_DEVIATION}, 1D, {deviation}) AS scale_{feature}")
+        measures.append(f"{scale_of(deviation)} AS scale_{feature}")
     return examples.groupBy(*keys).agg(*map(F.expr, measures))
 
 
@@ -59,9 +66,8 @@ def fit_models(
     label: str,
 ) -> DataFrame:
     """Fit every group of `scaling`, the `fit_scaling` of `examples`, that holds both labels."""
-    trainable = "n_positive BETWEEN 1 AND n_train - 1"
     fits_a_task = f"n_train <= {max_task_rows(examples.sparkSession)}"
-    joined = scaling.join_to(examples, keys).where(trainable)
+    joined = scaling.join_to(examples, keys).where(HAS_BOTH_LABELS)
     scaled = [
         *keys,
         *(f"{z_score(feature)} AS {feature}" for feature in features),
@@ -69,11 +75,21 @@ def fit_models(
     ]
 
     fitted = _fit_in_tasks(joined.where(fits_a_task).selectExpr(*scaled), keys, features)
-    large = scaling.rows.where(f"{trainable} AND NOT {fits_a_task}").select(*keys)
+    large = scaling.rows.where(f"{HAS_BOTH_LABELS} AND NOT {fits_a_task}").select(*keys)
     if not large.isEmpty():
         rows = materialize(joined.where(f"NOT {fits_a_task}").selectExpr(*scaled))
-        fitted = fitted.unionByName(_fit_across_tasks(rows, large, features, scaling.is_small))
 
+        def sums_at(trials: Dimension) -> DataFrame:
+            return _loss_and_derivatives(trials.join_to(rows, keys), keys, features)
+
+        fitted = fitted.unionByName(fit_across_tasks(sums_at, large, features, scaling.is_small))
+    return as_models(fitted, scaling, keys, features)
+
+
+def as_models(
+    fitted: DataFrame, scaling: Dimension, keys: Sequence[str], features: Sequence[str]
+) -> DataFrame:
+    """The model table of groups with fitted `parameters`."""
     return fitted.join(scaling.hinted, list(keys)).selectExpr(
         "* EXCEPT (parameters, n_positive)",
         "parameters[0] AS intercept",
@@ -91,12 +107,16 @@ def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
     return rows.groupBy(*keys).applyInArrow(fit, schema)
 
 
-def _fit_across_tasks(
-    rows: DataFrame, groups: DataFrame, features: Sequence[str], are_few: bool
+def fit_across_tasks(
+    sums_at: Callable[[Dimension], DataFrame],
+    groups: DataFrame,
+    features: Sequence[str],
+    are_few: bool,
 ) -> DataFrame:
     """Newton's method with step halving. A group leaves the loop once it has converged.
 
-    Each step is one pass over `rows` and one write of a row per group.
+    Given groups with `trial` parameters, `sums_at` finds their `log_loss`, `gradient` and flat
+    `hessian`. Each step is one such pass over the examples and one write of a row per group.
     """
     keys, size = groups.columns, len(features) + 1
 
@@ -117,7 +137,7 @@ def _fit_across_tasks(
     steps = []
     for _ in range(MAX_STEPS):
         active = Dimension(state, are_few)
-        sums = _loss_and_derivatives(active.join_to(rows, keys), keys, features)
+        sums = sums_at(active)
         tried = (
             sums.join(active.hinted, keys)
             .selectExpr("*", f"log_loss + ({squares}) / 2 AS loss")

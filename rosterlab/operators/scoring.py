@@ -5,7 +5,7 @@ statistics null can therefore be summed first and scored afterwards, with exactl
 scoring them one by one. So the feed is reduced once, however many leagues there are.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,6 +116,30 @@ def points_per_game(season_sums: DataFrame, rule_sets: Dimension, min_games: int
     )
 
 
+def seasons_in_parts(season_sums: DataFrame) -> DataFrame:
+    """One row per player, season and position, with a sum per pattern of nulls in `parts`."""
+    part = f"struct(unknown, n_lines, {', '.join(SCORING_RULES)})"
+    return season_sums.groupBy(*SEASON_SPAN, "display_name", "copies").agg(
+        F.expr("sum(n_lines) AS n_lines"), F.expr(f"collect_list({part}) AS parts")
+    )
+
+
+def score_parts(parts: str) -> tuple[str, str]:
+    """Expressions for the points per game and the games of `parts` that have met a rule set."""
+
+    def total(amount: Callable[[str], str]) -> str:
+        only, each = (
+            f"IF({rules.all_known(SCORING_RULES, part)}, {amount(part)}, 0D)"
+            for part in (f"get({parts}, 0).", "part.")
+        )
+        # Spark compiles the plain sum, but only interprets the loop.
+        return f"IF(size({parts}) = 1, {only}, aggregate({parts}, 0D, (s, part) -> s + {each}))"
+
+    n_scored = total("{}n_lines".format)
+    micropoints = total(lambda part: rules.known_sum(SCORING_RULES, part))
+    return f"try_divide({micropoints}, {n_scored} * {MILLION})", f"{n_scored} * copies"
+
+
 def pool_sizes(season_sums: DataFrame, rule_sets: Dimension, min_games: int) -> DataFrame:
     """The `pool_size` of each pool of `points_per_game`, without scoring anyone.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.numbers import nine_decimals
 from rosterlab.operators.features import SEASON_FEATURES, VARIANT
 from rosterlab.operators.joins import Dimension
+from rosterlab.operators.scoring import seasons_in_parts
 from rosterlab.settings import FEATURES, Settings
 
 HAS_ALL_FEATURES = " AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES)
@@ -34,6 +35,15 @@ def season_pairs(pools: DataFrame, min_games: int) -> DataFrame:
     )
 
 
+def unscored_season_pairs(season_sums: DataFrame, min_games: int) -> DataFrame:
+    """What any rule set's `season_pairs` are scored from: the sums `parts_n` and `parts_n1`."""
+    named = season_sums.where("display_name IS NOT NULL").repartition("gsis_id")
+    regulars = seasons_in_parts(named).where(f"n_lines * copies >= {min_games}")
+    return _with_next_season(regulars, "gsis_id, position", "parts").selectExpr(
+        "season season_n", "gsis_id", "position", "copies", "parts parts_n", "next.parts parts_n1"
+    )
+
+
 def with_features(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Attach the features of the earlier season, once for each crosswalk variant."""
     earlier = features.selectExpr(
@@ -42,10 +52,10 @@ def with_features(pairs: DataFrame, features: DataFrame) -> DataFrame:
     return pairs.join(earlier, ["season_n", "gsis_id", "position"])
 
 
-def label(pairs: DataFrame, levels: Dimension, settings: Settings) -> DataFrame:
-    """Value both seasons of each pair in every league of `levels`; mark booms and the hold-out."""
-    priced = levels.rows.where("replacement_ppg IS NOT NULL")
-    level_pairs = _with_next_season(priced, "league_id, position", "replacement_ppg").selectExpr(
+def level_pairs(levels: DataFrame) -> DataFrame:
+    """Each league's replacement levels at a position in two consecutive seasons."""
+    priced = levels.where("replacement_ppg IS NOT NULL")
+    return _with_next_season(priced, "league_id, position", "replacement_ppg").selectExpr(
         "league_id",
         "rule_set",
         "position",
@@ -53,9 +63,13 @@ def label(pairs: DataFrame, levels: Dimension, settings: Settings) -> DataFrame:
         "replacement_ppg",
         "next.replacement_ppg AS replacement_ppg_n1",
     )
+
+
+def label(pairs: DataFrame, levels: Dimension, settings: Settings) -> DataFrame:
+    """Value both seasons of each pair in every league of `levels`; mark booms and the hold-out."""
     gain = nine_decimals("vor_n1 - previous_season_vor")
     return (
-        Dimension(level_pairs, levels.is_small)
+        Dimension(level_pairs(levels.rows), levels.is_small)
         .join_to(pairs, ["rule_set", "season_n", "position"])
         .selectExpr(
             "* EXCEPT (rule_set, ppg_n, ppg_n1, replacement_ppg_n1)",

@@ -21,7 +21,14 @@ from rosterlab.operators.leagues import (
     starter_slots,
     with_rule_set,
 )
-from rosterlab.operators.ranking import longest_short_list, numbered, running, top
+from rosterlab.operators.ranking import (
+    contenders,
+    largest_group,
+    longest_short_list,
+    numbered,
+    running,
+    top,
+)
 from rosterlab.operators.scoring import by_position, points_per_game, pool_sizes
 from rosterlab.session import max_broadcast_bytes
 from rosterlab.sources.scratch import materialize, materialize_measured
@@ -70,25 +77,35 @@ class RatedLeagues:
         self.slots = starter_slots(self.rows)
         self.rule_sets = by_position(rule_sets(self.rows))
 
-    def value_sums(self, sums: DataFrame, seasons: Sequence[int], min_games: int) -> "Valuation":
-        """`value` the pools of season `sums` without storing them.
+    def value_sums(
+        self, sums: DataFrame, seasons: Sequence[int], min_games: int, store: bool = False
+    ) -> "Valuation":
+        """`value` the pools of season `sums`, and `store` them if they will be read often.
 
-        The pools are a product of rule sets and players. It is computed once, and only its first
-        players are shuffled.
+        The pools are a product of rule sets and players. Only its first players are shuffled.
         """
         pools = points_per_game(sums, self.rule_sets, min_games)
-        return self.value(pools, seasons, pool_sizes(sums, self.rule_sets, min_games))
+        longest = largest_group(sums, ["season", "position"])
+        if store:
+            return self.value(materialize(pools), seasons, longest=longest)
+        return self.value(pools, seasons, pool_sizes(sums, self.rule_sets, min_games), longest)
 
     def value(
-        self, pools: DataFrame, seasons: Sequence[int], sizes: DataFrame | None = None
+        self,
+        pools: DataFrame,
+        seasons: Sequence[int],
+        sizes: DataFrame | None = None,
+        longest: int = 0,
     ) -> "Valuation":
         """Find the leagues' replacement levels in `pools`, the `points_per_game` of `seasons`.
 
-        Without their `pool_sizes`, the pools are read twice and should be stored.
+        Without their `pool_sizes`, the pools are read twice and should be stored. Saying how many
+        players the `longest` may have saves sorting long pools.
         """
         if sizes is None:
             sizes = pools.groupBy(*POOL).agg(F.expr("count(*) AS pool_size"))
-        leaders = top(pools, POOL, _POOL_ORDER, self.depth, "place").groupBy(*POOL)
+        in_reach = contenders(pools, POOL, _POOL_ORDER, self.depth, longest, "gsis_id")
+        leaders = top(in_reach, POOL, _POOL_ORDER, self.depth, "place").groupBy(*POOL)
         ladders = leaders.agg(F.expr("sort_array(collect_list(struct(place, fantasy_ppg))) ladder"))
         rung = f"get(ladder, int(least(replacement_rank - 1, {self.depth})))"
         levels = (
@@ -162,7 +179,8 @@ class Valuation:
 
     def pool_leaders(self, n: int) -> DataFrame:
         """The first `n` players of each pool with their `position_rank`."""
-        return top(self.pools, POOL, _POOL_ORDER, n, "position_rank")
+        in_reach = contenders(self.pools, POOL, _POOL_ORDER, n, self.largest_pool, "gsis_id")
+        return top(in_reach, POOL, _POOL_ORDER, n, "position_rank")
 
     def down_to(self, n: int) -> "Valuation":
         """The same values for questions that cannot reach past the first `n` of any pool."""

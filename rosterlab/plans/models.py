@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlab.operators import boards, boom, evaluation, scoring, training
+from rosterlab.operators import boards, boom, evaluation, scoring
 from rosterlab.operators.boom import COEFFICIENTS, MODEL_KEY, SCORE_COLUMNS
 from rosterlab.operators.features import VARIANT
 from rosterlab.operators.joins import Dimension
@@ -41,18 +41,17 @@ def boom_models_all_leagues(
     """Train and store the position models of every usable league in one run.
 
     Leagues with the same rule set and replacement rank at a position have the same examples
-    there, so one of them stands in for all.
+    there, so one of them stands in for all. Those that differ only in that rank share their stored
+    rows, so storage grows with rule sets times players and not with models times players.
     """
     run = Run(spark, data_dir, settings, output)
-    modelling = Modelling(run, run.usable_leagues)
+    modelling = Modelling(run, run.usable_leagues, store_pools=False)
     alike = ["rule_set", "position", "replacement_rank"]
     slots = modelling.modelled_slots.selectExpr("league_id AS member_id", *alike)
     stand_ins = Dimension(slots.groupBy(*alike).agg(F.expr("min(member_id) AS league_id")))
 
     levels = stand_ins.join_to(modelling.valuation.priced_levels, MODEL_KEY, "left_semi")
-    pools = modelling.at_modelled_positions(modelling.valuation.pools)
-    candidates = modelling.labelled(materialize(modelling.season_pairs(pools)), levels)
-    shared = boom.BoomModels(candidates.where(training.HAS_ALL_FEATURES))
+    shared = modelling.shared_models(levels)
     members = stand_ins.join_to(slots, alike).select("member_id", *MODEL_KEY)
     own_id = ["member_id AS league_id", "* EXCEPT (member_id, league_id)"]
     models = shared.fitted.join_to(members, MODEL_KEY).selectExpr(*own_id)

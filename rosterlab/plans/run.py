@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterlab.operators import accounts, boom, features, games, players, scoring, training
 from rosterlab.operators import leagues as league_settings
 from rosterlab.operators.joins import Dimension
+from rosterlab.operators.shared_models import SharedModels, example_blocks
 from rosterlab.operators.valuation import RatedLeagues, Valuation
 from rosterlab.reporting import LOG, report
 from rosterlab.session import side_by_side
@@ -163,18 +164,19 @@ class Modelling:
     """Values, features, examples and boom models of some usable leagues.
 
     One pass over the weekly feed gives both the points and the usage, of the history and of the
-    season to be scored.
+    season to be scored. With many rule sets, scoring again is cheaper than to `store_pools`.
     """
 
-    def __init__(self, run: Run, leagues: DataFrame) -> None:
+    def __init__(self, run: Run, leagues: DataFrame, store_pools: bool = True) -> None:
         self.settings, self._output = run.settings, run.output
         seasons = self.settings.seasons
         sums, rated = side_by_side(
             run.spark, lambda: run.modelling_sums, lambda: RatedLeagues(leagues)
         )
+        self._sums, self._rule_sets = sums, rated.rule_sets
         self.valuation, self.features = side_by_side(
             run.spark,
-            lambda: rated.value(materialize(run.pools(sums, rated)), seasons),
+            lambda: rated.value_sums(sums, seasons, self.settings.min_games, store_pools),
             lambda: run.checked_features(seasons, sums),
         )
         run.report_short_positions(self.valuation)
@@ -237,6 +239,18 @@ class Modelling:
         )
         return models
 
+    def shared_models(self, levels: DataFrame) -> SharedModels:
+        """The models of the leagues of some of the levels, whose examples are never spelt out."""
+        settings = self.settings
+        sums = self.at_modelled_positions(in_seasons(self._sums, settings.history))
+        complete = self.features.where(f"season != {settings.holdout_season}").where(
+            " AND ".join(f"{name} IS NOT NULL" for name in features.SEASON_FEATURES)
+        )
+        min_games = max(settings.min_games, settings.min_training_games)
+        pairs = training.with_features(training.unscored_season_pairs(sums, min_games), complete)
+        blocks = example_blocks(pairs, self._rule_sets, min_games)
+        return SharedModels(blocks, training.level_pairs(levels), settings.boom_margin)
+
     def scored_players(self) -> DataFrame:
         """Every feature row of the run's season, scored for every league."""
         rows = boom.rows_to_score(self.features, self.valuation, self.settings.season)

@@ -5,11 +5,14 @@ import re
 
 import pytest
 
-from rosterlab import plans
+from rosterlab import Settings, plans
+from rosterlab.operators import shared_models
 from rosterlab.session import MAX_TASK_ROWS, prepare
+from tests.expected import assert_same_rows
 from tests.tables import league, line, values, write_feeds
 
 N_PLAYERS, N_TEAMS, SQUAD = 600, 12, 10
+SETTINGS = Settings(history=(2023, 2024, 2025))
 
 
 class Steps:
@@ -91,3 +94,15 @@ def test_free_agents_are_found_without_broadcasting_rosters_or_ranking_all(spark
     assert steps.count("BroadcastExchange", "sleeper_id") == 0
     ranked = [rows.count() for rows in steps.stored if "position_rank" in rows.columns]
     assert ranked == [2 * (N_TEAMS * SQUAD + 1)]
+
+
+def test_examples_are_not_shuffled_once_per_model(narrow, folder, steps, monkeypatch):
+    monkeypatch.setattr(shared_models, "_BLOCK_EXAMPLES", 100)
+    monkeypatch.setattr(shared_models, "_BUNDLE_MODELS", 2)
+    models = values(plans.boom_models_all_leagues(narrow, folder, SETTINGS))
+    assert steps.count("Exchange", "league_id", "td_per_game") == 0
+    assert steps.count("Exchange", "rule_set", "ppg_n") == 0
+    assert not any("fantasy_ppg" in rows.columns for rows in steps.stored)
+    assert len(models) == 6
+    requested = values(plans.boom_models(narrow, folder, SETTINGS))
+    assert_same_rows(models[:2], requested, tolerance=1e-7)
