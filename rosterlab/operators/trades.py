@@ -3,14 +3,14 @@
 Two players of one position can never both be the better, so such a trade crosses positions. A
 team's gain then falls into two parts that do not affect each other: what it *loses* by giving a
 player away, and what the other player *adds*. Both are known before any two players meet, and only
-players whom the other team could use at all are paired.
+players whom the other team could use at all are paired. A team travels as one row, so neither
+offers nor trades are ever shuffled or stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.operators.joins import fan_out_join
-from rosterlab.operators.rosters import ROSTER
 from rosterlab.sources.scratch import materialize
 
 # A smaller gain is rounding noise.
@@ -24,45 +24,52 @@ def mutual_gains(depth_charts: DataFrame) -> DataFrame:
     `roster_a`, the lower id, gives `gsis_id_a` and gains `gain_a` points per game; likewise for b.
     A player whom both teams hold is not traded between them.
     """
-    charts = materialize(depth_charts)
-    stand_ins = charts.where("depth = starters + 1").selectExpr(
-        *ROSTER, "position", "fantasy_ppg AS stand_in"
-    )
-    loss = "IF(depth <= starters, fantasy_ppg - coalesce(stand_in, 0), 0) AS loss"
-    players = charts.join(stand_ins, [*ROSTER, "position"], "left").selectExpr("*", loss)
-    offers = materialize(_useful_offers(materialize(players)))
+    teams = materialize(_teams(depth_charts))
     a, b = (
-        offers.where(f"roster_id {order} taker").selectExpr(
-            "league_id",
-            "least(roster_id, taker) AS roster_a",
-            "greatest(roster_id, taker) AS roster_b",
-            *(f"{name} AS {name}_{side}" for name in ("gsis_id", "position", "loss", "adds")),
-        )
-        for side, order in (("a", "<"), ("b", ">"))
+        teams.selectExpr("league_id", *(f"{name} AS {name}_{side}" for name in teams.columns[1:]))
+        for side in "ab"
     )
-    traded = ["gsis_id_a", "gsis_id_b", "position_a", "position_b"]
+    traded = [f"{side}.{name} {name}_{side}" for name in ("gsis_id", "position") for side in "ab"]
+    # For a plain explode Spark would work out the offers again, to see whether there are any.
     return (
-        fan_out_join(a, b, _TEAMS)
-        .selectExpr(*_TEAMS, *traded, "adds_b - loss_a AS gain_a", "adds_a - loss_b AS gain_b")
+        fan_out_join(a, b, ["league_id"])
+        .where("roster_a < roster_b")
+        .selectExpr(*_TEAMS, _useful_offers("a", "b"), _useful_offers("b", "a"))
+        .selectExpr(*_TEAMS, "offers_b", "explode_outer(offers_a) AS a")
+        .selectExpr(*_TEAMS, "a", "explode_outer(offers_b) AS b")
+        .selectExpr(*_TEAMS, *traded, "b.adds - a.loss AS gain_a", "a.adds - b.loss AS gain_b")
         .where(f"position_a != position_b AND least(gain_a, gain_b) > {_LEAST_GAIN}")
     )
 
 
-def _useful_offers(players: DataFrame) -> DataFrame:
-    """Each player with every `taker` to whom they would add more than its cheapest player costs."""
-    last_starter = "IF(depth = starters, struct(position, fantasy_ppg), NULL)"
-    takers = players.groupBy("league_id", F.col("roster_id").alias("taker")).agg(
-        F.expr(f"map_from_entries(collect_list({last_starter})) AS to_beat"),
-        F.expr("min(loss) AS least_loss"),
-    )
-    # An unfilled slot takes any player, even one who costs points.
-    adds = """CASE WHEN starters = 0 THEN 0
-                   WHEN to_beat[position] IS NULL THEN fantasy_ppg
-                   ELSE greatest(fantasy_ppg - to_beat[position], 0) END AS adds"""
-    held = players.selectExpr("league_id", "roster_id AS taker", "gsis_id")
+def _teams(depth_charts: DataFrame) -> DataFrame:
+    """One row per team: its `squad` with each one's `loss`, and the points `to_beat` to start."""
+
+    def points_at(depth: str) -> Column:
+        entry = f"IF(depth = {depth}, struct(position, fantasy_ppg), NULL)"
+        return F.expr(f"map_from_entries(collect_list({entry}))")
+
+    loss = "IF(p.depth <= p.starters, p.fantasy_ppg - coalesce(stand_ins[p.position], 0), 0)"
+    player = f"struct(p.gsis_id, p.position, p.fantasy_ppg, p.starters, {loss} AS loss)"
     return (
-        fan_out_join(players, materialize(takers), ["league_id"])
-        .selectExpr(*ROSTER, "taker", "gsis_id", "position", "loss", "least_loss", adds)
-        .where("adds > least_loss")
-        .join(held, held.columns, "left_anti")
+        depth_charts.groupBy("league_id", F.col("roster_id").alias("roster"))
+        .agg(
+            F.expr("collect_list(struct(gsis_id, position, fantasy_ppg, starters, depth)) chart"),
+            points_at("starters").alias("to_beat"),
+            points_at("starters + 1").alias("stand_ins"),
+        )
+        .selectExpr("league_id", "roster", "to_beat", f"transform(chart, p -> {player}) AS squad")
+        .selectExpr("*", "squad.gsis_id AS held", "array_min(squad.loss) AS least_loss")
     )
+
+
+def _useful_offers(giver: str, taker: str) -> str:
+    """The players of one side who would add more to the other than its cheapest player costs."""
+    to_beat = f"to_beat_{taker}[p.position]"
+    # An unfilled slot takes any player, even one who costs points.
+    adds = f"""CASE WHEN p.starters = 0 THEN 0
+                    WHEN {to_beat} IS NULL THEN p.fantasy_ppg
+                    ELSE greatest(p.fantasy_ppg - {to_beat}, 0) END"""
+    is_useful = f"{adds} > least_loss_{taker} AND NOT array_contains(held_{taker}, p.gsis_id)"
+    offer = f"struct(p.gsis_id, p.position, p.loss, {adds} AS adds)"
+    return f"transform(filter(squad_{giver}, p -> {is_useful}), p -> {offer}) AS offers_{giver}"

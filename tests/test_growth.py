@@ -106,3 +106,10 @@ def test_examples_are_not_shuffled_once_per_model(narrow, folder, steps, monkeyp
     assert len(models) == 6
     requested = values(plans.boom_models(narrow, folder, SETTINGS))
     assert_same_rows(models[:2], requested, tolerance=1e-7)
+
+
+def test_trades_neither_broadcast_rosters_nor_store_an_offer_per_team(spark, folder, steps):
+    assert steps.add(plans.trade_candidates(spark, folder)).count() > 0
+    assert steps.count("BroadcastExchange", "sleeper_id") == 0
+    of_teams = [rows for rows in steps.stored if {"roster", "roster_id"} & set(rows.columns)]
+    assert max(rows.count() for rows in of_teams) == N_TEAMS * SQUAD
