@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.numbers import nine_decimals
 from rosterlab.operators.players import on_rosters
-from rosterlab.operators.ranking import first, numbered
+from rosterlab.operators.ranking import first, largest_group, numbered
 from rosterlab.operators.valuation import BOARD_ORDER, Valuation
 from rosterlab.sources.scratch import materialize
 
@@ -16,13 +16,15 @@ def depth_charts(owned: DataFrame, valuation: Valuation) -> DataFrame:
     """The valued players among those `on_rosters`, with their `depth` at their team's position.
 
     A player valued at two positions plays the more valuable one, and starts if their depth is
-    within its `starters`.
+    within its `starters`. `owned` is read twice, so it should be stored.
     """
     valued = valuation.board_rows_of(owned).select(
         *ROSTER, "gsis_id", "position", "starters", "fantasy_ppg", "vor"
     )
-    once_each = first(valued, [*ROSTER, "gsis_id"], BOARD_ORDER)
-    return numbered(once_each, [*ROSTER, "position"], BOARD_ORDER, "depth")
+    # One shuffle by team serves both rankings, and whatever is then added up per team.
+    once_each = first(valued.repartition(*ROSTER), [*ROSTER, "gsis_id"], BOARD_ORDER)
+    bound = largest_group(owned, ROSTER)
+    return numbered(once_each, [*ROSTER, "position"], BOARD_ORDER, "depth", group_bound=bound)
 
 
 def lineup_values(entries: DataFrame, player_ids: DataFrame, valuation: Valuation) -> DataFrame:

@@ -136,7 +136,7 @@ def trade_candidates(
     """
     run = Run(spark, data_dir, settings)
     entries, valuation = _rosters_and_values(run, data_dir)
-    owned = on_rosters(entries, run.feeds["player_ids"], rosters.ROSTER)
+    owned = materialize(on_rosters(entries, run.feeds["player_ids"], rosters.ROSTER))
     return trades.mutual_gains(rosters.depth_charts(owned, valuation))
 
 

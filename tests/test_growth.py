@@ -113,3 +113,10 @@ def test_trades_neither_broadcast_rosters_nor_store_an_offer_per_team(spark, fol
     assert steps.count("BroadcastExchange", "sleeper_id") == 0
     of_teams = [rows for rows in steps.stored if {"roster", "roster_id"} & set(rows.columns)]
     assert max(rows.count() for rows in of_teams) == N_TEAMS * SQUAD
+
+
+def test_lineups_need_no_broadcast_of_rosters_and_one_shuffle_of_values(spark, folder, steps):
+    lineups = steps.add(plans.roster_values(spark, folder))
+    assert values(lineups, "roster_id", "n_valued", "lineup_ppg")[0] == (0, SQUAD, N_PLAYERS)
+    assert steps.count("BroadcastExchange", "sleeper_id") == 0
+    assert steps.count("Exchange", "roster_id", "vor") == 1
