@@ -18,12 +18,13 @@ from rosterlab.functions import snake
 from rosterlab.functions.numbers import highest_first
 from rosterlab.functions.snake import picks_by_seat
 from rosterlab.functions.text import quoted
-from rosterlab.operators.ranking import numbered, running
+from rosterlab.operators.joins import Dimension, lookup
+from rosterlab.operators.ranking import contenders, largest_group, numbered, running, top, up_to
 from rosterlab.operators.valuation import BOARD_ORDER, POOL, Valuation
 from rosterlab.session import shuffle_partitions
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.feeds import in_seasons
-from rosterlab.sources.scratch import materialize
+from rosterlab.sources.scratch import materialize, materialize_measured
 
 # The picking rule travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(snake)
@@ -37,7 +38,7 @@ _OUTCOME = "seat INT, picks ARRAY<STRING>, next_ppg DOUBLE, baseline_next_ppg DO
 def value_against_points(valuation: Valuation, seasons: Sequence[int]) -> DataFrame:
     """Per league, season and seat: its `picks` by value, and both strategies' next-season points.
 
-    `valuation` must cover `seasons` and the season after each.
+    `valuation` must have its `source`, and cover `seasons` and the season after each.
     """
     lineup = ", ".join(f"max(IF(position = '{each}', starters, 0))" for each in POSITIONS)
     leagues = materialize(
@@ -55,20 +56,44 @@ def value_against_points(valuation: Valuation, seasons: Sequence[int]) -> DataFr
     return members.join_to(outcomes, _DRAFT).selectExpr("league_id", "season", "inline(outcomes)")
 
 
+def _careers_in_reach(valuation: Valuation, depth: int) -> DataFrame:
+    """Per rule set, all pool rows of the players whom `depth` picks at a position can ever reach.
+
+    They are a pool's first `depth` players with no other position that season, and whoever stands
+    before the last of those. All other rows are scored and compared, but not shuffled.
+    """
+    source, span, career = valuation.source, ["gsis_id", "season"], ["rule_set", "gsis_id"]
+    spans = source.sums.groupBy(span).agg(F.expr("count(DISTINCT position) AS n_positions"))
+    versatile = Dimension(spans.where("n_positions > 1").select(span))
+    sure, unsure = (
+        source.score(versatile.join_to(source.sums, span, how))
+        for how in ("left_anti", "left_semi")
+    )
+    sure = contenders(sure, POOL, _BY_POINTS, depth, valuation.largest_pool, "gsis_id")
+    leaders = materialize(top(sure, POOL, _BY_POINTS, depth, "place"))
+    ahead = up_to(unsure, leaders.where(f"place = {depth}"), POOL, _BY_POINTS)
+    reached = Dimension(leaders.select(career).union(ahead.select(career)).distinct())
+    sums = lookup(source.sums, reached.rows.select("gsis_id").distinct(), ["gsis_id"], "left_semi")
+    return reached.join_to(source.score(sums), career, "left_semi")
+
+
 def _draftable(valuation: Valuation, drafts: DataFrame) -> DataFrame:
     """Per draft and position, as many of the best players as there are starting slots.
 
     A player with several positions counts at the most valuable one, which depends on the format.
     So a pool is followed until enough players have passed who have no other position.
     """
-    slots = materialize(
+    slots, (depth,) = materialize_measured(
         drafts.selectExpr(*_DRAFT, "map_from_entries(levels) AS level_at", "inline(levels)")
         .selectExpr("*", f"int(array_position(array({quoted(POSITIONS)}), position)) - 1 AS slot")
-        .selectExpr("*", "bigint(league_size) * lineup[slot] AS n_slots")
+        .selectExpr("*", "bigint(league_size) * lineup[slot] AS n_slots"),
+        "coalesce(max(n_slots), 1)",
     )
+    careers = materialize(_careers_in_reach(valuation, depth))
+    bound = largest_group(careers, POOL)
     career = "PARTITION BY rule_set, gsis_id"
     following = f"lead(struct(season, fantasy_ppg)) OVER ({career}, position ORDER BY season)"
-    pools = valuation.pools.repartition("rule_set", "gsis_id").selectExpr(
+    pools = careers.repartition("rule_set", "gsis_id").selectExpr(
         *POOL,
         "gsis_id",
         "fantasy_ppg",
@@ -80,16 +105,15 @@ def _draftable(valuation: Valuation, drafts: DataFrame) -> DataFrame:
         POOL,
         _BY_POINTS,
         {"n_sure": ("sum", "int(size(roles) = 1)")},
-        group_bound=valuation.largest_pool,
+        group_bound=bound,
     )
-    depths = valuation.like_levels(slots.groupBy(*POOL).agg(F.max("n_slots").alias("depth")))
-    within_reach = depths.join_to(counted, POOL).where("n_sure <= depth")
+    depths = slots.groupBy(*POOL).agg(F.max("n_slots").alias("depth"))
+    within_reach = lookup(counted, depths, POOL).where("n_sure <= depth")
 
     own = f"struct({highest_first('vor')} AS key, position)"
     other = f"struct({highest_first('r.fantasy_ppg - level_at[r.position]')} AS key, r.position)"
     candidates = (
-        valuation.like_levels(slots)
-        .join_to(within_reach, POOL)
+        lookup(within_reach, slots, POOL)
         .where("n_sure <= n_slots")
         .selectExpr("*", "fantasy_ppg - replacement_ppg AS vor")
         .where(f"NOT exists(roles, r -> level_at[r.position] IS NOT NULL AND {other} < {own})")
@@ -104,7 +128,6 @@ def _draftable(valuation: Valuation, drafts: DataFrame) -> DataFrame:
             "IF(next.season = season + 1, next.fantasy_ppg, 0) AS next_ppg",
         )
     )
-    bound = valuation.largest_pool
     queued = numbered(candidates, [*_DRAFT, "slot"], _BY_POINTS, "place", group_bound=bound)
     drafted = queued.where("place <= n_slots")
     return numbered(drafted, _DRAFT, BOARD_ORDER, "value_rank", group_bound=len(POSITIONS) * bound)

@@ -7,6 +7,7 @@ on all leagues grow with leagues plus players rather than with leagues times pla
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,19 @@ BOARD_ORDER = (highest_first("vor"), "gsis_id", "position")
 _POOL_ORDER = (highest_first("fantasy_ppg"), "gsis_id")
 
 
+@dataclass(frozen=True)
+class PoolSource:
+    """The stored season sums behind pools, in which players can be picked before they multiply."""
+
+    sums: DataFrame
+    rule_sets: Dimension
+    min_games: int
+
+    def score(self, some_sums: DataFrame) -> DataFrame:
+        """The pool rows of some players' `sums`."""
+        return points_per_game(some_sums, self.rule_sets, self.min_games)
+
+
 class RatedLeagues:
     """Usable leagues, stored and measured once for any number of valuations.
 
@@ -84,11 +98,12 @@ class RatedLeagues:
 
         The pools are a product of rule sets and players. Only its first players are shuffled.
         """
-        pools = points_per_game(sums, self.rule_sets, min_games)
-        longest = largest_group(sums, ["season", "position"])
-        if store:
-            return self.value(materialize(pools), seasons, longest=longest)
-        return self.value(pools, seasons, pool_sizes(sums, self.rule_sets, min_games), longest)
+        source = PoolSource(sums, self.rule_sets, min_games)
+        pools = materialize(source.score(sums)) if store else source.score(sums)
+        sizes = None if store else pool_sizes(sums, self.rule_sets, min_games)
+        valuation = self.value(pools, seasons, sizes, largest_group(sums, ["season", "position"]))
+        valuation.source = source
+        return valuation
 
     def value(
         self,
@@ -140,11 +155,13 @@ class Valuation:
         pools: One row per rule set, season, position and player.
         levels: One row per league, season and position: its slot, `pool_size` and
             `replacement_ppg`, which is null if the pool is too short to have one.
+        source: What the pools are scored from, if they were made by `RatedLeagues.value_sums`.
     """
 
     def __init__(self, pools: DataFrame, levels: Dimension) -> None:
         self.pools = pools
         self.levels = levels.rows
+        self.source: PoolSource | None = None
         self._levels = levels
 
     def like_levels(self, rows: DataFrame) -> Dimension:

@@ -6,9 +6,10 @@ import re
 import pytest
 
 from rosterlab import Settings, plans
-from rosterlab.operators import shared_models
+from rosterlab.operators import mock_drafts, shared_models
 from rosterlab.session import MAX_TASK_ROWS, prepare
-from tests.expected import assert_same_rows
+from tests import brute_force
+from tests.expected import Expected, assert_same_rows, rows_of
 from tests.tables import league, line, values, write_feeds
 
 N_PLAYERS, N_TEAMS, SQUAD = 600, 12, 10
@@ -120,3 +121,20 @@ def test_lineups_need_no_broadcast_of_rosters_and_one_shuffle_of_values(spark, f
     assert values(lineups, "roster_id", "n_valued", "lineup_ppg")[0] == (0, SQUAD, N_PLAYERS)
     assert steps.count("BroadcastExchange", "sleeper_id") == 0
     assert steps.count("Exchange", "roster_id", "vor") == 1
+
+
+def test_mock_drafts_rank_only_the_players_in_reach(narrow, folder, monkeypatch):
+    running, ranked = mock_drafts.running, []
+
+    def recording(rows, *arguments, **options):
+        ranked.append(rows.count())
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(mock_drafts, "running", recording)
+    drafts = plans.draft_strategy_backtest(narrow, folder, SETTINGS).toArrow()
+
+    expected = Expected(folder)
+    expected.replace_input("board_requests", expected.table("leagues").select(["league_id"]))
+    wanted = brute_force.mock_drafts(expected.frame("season_values"), expected.frame("ranked_ppg"))
+    assert_same_rows(rows_of(drafts), wanted)
+    assert 0 < sum(ranked) < N_PLAYERS / 4
