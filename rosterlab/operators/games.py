@@ -25,10 +25,14 @@ WAS_ACTIVE = "last_season >= season"
 
 def regular_lines(weekly_stats: DataFrame) -> DataFrame:
     """The regular-season lines under `gsis_id`, with the derived statistics added."""
+    regular = weekly_stats.where("season_type = 'REG' AND player_id IS NOT NULL")
+    return with_derived(regular.selectExpr("player_id AS gsis_id", "* EXCEPT (player_id)"))
+
+
+def with_derived(lines: DataFrame) -> DataFrame:
+    """Work out the derived statistics. Doing so anew after a shuffle keeps them out of it."""
     derived = [f"{formula} AS {name}" for name, formula in DERIVED_STATISTICS.items()]
-    return weekly_stats.where("season_type = 'REG' AND player_id IS NOT NULL").selectExpr(
-        "player_id AS gsis_id", "* EXCEPT (player_id)", *derived
-    )
+    return lines.drop(*DERIVED_STATISTICS).selectExpr("*", *derived)
 
 
 def game_table(weekly_stats: DataFrame, known_players: DataFrame) -> DataFrame:
@@ -41,6 +45,28 @@ def game_table(weekly_stats: DataFrame, known_players: DataFrame) -> DataFrame:
     return games.where(WAS_ACTIVE).selectExpr(*GAME_COLUMNS)
 
 
+def games_to_score(weekly_stats: DataFrame, known_players: DataFrame) -> DataFrame:
+    """The rows of `game_table`, without the metadata that scoring does not read.
+
+    Only the players whose lines are dropped or repeated have to be looked up. That list can be
+    broadcast long after the whole crosswalk cannot, and then no line is shuffled.
+    """
+    lines = regular_lines(weekly_stats).where("season IS NOT NULL")
+    copies = known_players.groupBy("gsis_id", "last_season").agg(F.expr("count(*) AS copies"))
+    exceptions = (
+        lines.groupBy("gsis_id")
+        .agg(F.expr("max(season) AS season"))
+        .join(copies, "gsis_id", "left")
+        .where(f"(copies = 1 AND {WAS_ACTIVE}) IS NOT TRUE")
+        .selectExpr("gsis_id", "last_season", "int(coalesce(copies, 0)) AS copies")
+    )
+    n_rows = f"CASE WHEN copies IS NULL THEN 1 WHEN {WAS_ACTIVE} THEN copies ELSE 0 END"
+    games = lookup(lines, exceptions, ["gsis_id"], "left").selectExpr(
+        "*", f"explode(array_repeat(true, {n_rows})) AS _copy"
+    )
+    return with_derived(games).select([name for name in GAME_COLUMNS if name in lines.columns])
+
+
 def current_lines(weekly_stats: DataFrame) -> DataFrame:
     """The latest delivered line of each player, game and team, whole.
 

@@ -9,9 +9,10 @@ from rosterlab.functions.rules import MILLION, SCORING_RULES, all_known, known_s
 from rosterlab.functions.statistics import only_at, reached
 from rosterlab.functions.text import quoted
 from rosterlab.operators import scoring
-from rosterlab.operators.games import LINE_KEY, current_lines
+from rosterlab.operators.games import LINE_KEY, current_lines, with_derived
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.leagues import rule_weights
+from rosterlab.session import tasks_for
 
 _PASSER, _RECEIVER = "passer_player_id", "receiver_player_id"
 
@@ -147,15 +148,17 @@ def weekly_credits(passes: DataFrame, turnovers: DataFrame) -> DataFrame:
 
 def _credits(plays: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Each distinct play once for each player in it, with what it earns them under `rules`."""
-    players = ", ".join(dict.fromkeys(player for player, _ in rules.values()))
+    players = list(dict.fromkeys(player for player, _ in rules.values()))
     shares = [
         f"IF({player} = gsis_id, bigint({amount}), 0) AS {rule}"
         for rule, (player, amount) in rules.items()
     ]
+    # Copies meet in the task of their first player's week, where most credits can be summed too.
     return (
         plays.where("season_type = 'REG'")
+        .repartition(tasks_for(plays.sparkSession, plays.count()), "season", "week", players[0])
         .distinct()
-        .selectExpr("*", f"explode(array_distinct(array({players}))) AS gsis_id")
+        .selectExpr("*", f"explode(array_distinct(array({', '.join(players)}))) AS gsis_id")
         .where("gsis_id IS NOT NULL")
         .selectExpr(*_PLAYER_WEEK, *shares)
     )
@@ -169,7 +172,9 @@ def score_with_all_rules(games: DataFrame, credits: DataFrame, leagues: DataFram
     """
     further = LINE_RULES | {rule: f"coalesce(n_{rule}, 0)" for rule in PLAY_RULES | TURNOVER_RULES}
     measured = SCORING_RULES | further
-    amounts = scoring.game_amounts(lookup(games, credits, _PLAYER_WEEK, "left"), measured)
+    # There are about as many credits as games, so the games go to where the credits were summed.
+    credited = games.join(credits.hint("merge"), _PLAYER_WEEK, "left")
+    amounts = scoring.game_amounts(with_derived(credited), measured)
     weights = leagues.selectExpr("league_id", f"{weight_vector(measured)} AS weights")
     return (
         scoring.by_position(weights, measured)

@@ -85,7 +85,8 @@ class Run:
     def valued_games(self, lines: DataFrame | None = None) -> DataFrame:
         """The games at the positions that are scored, by default of the whole weekly feed."""
         lines = self.feeds["weekly_stats"] if lines is None else lines
-        return self.games(players.at_valued_positions(lines))
+        known = players.known_players(self.feeds["player_ids"], self.feeds["players"])
+        return games.games_to_score(players.at_valued_positions(lines), known)
 
     def season_sums(self, feed: str, seasons: Seasons) -> DataFrame:
         """All that modelling needs of `weekly_stats` or `snap_counts`: sums per id and season."""

@@ -7,7 +7,7 @@ import pytest
 
 from rosterlab import Settings, plans
 from rosterlab.operators import mock_drafts, shared_models
-from rosterlab.session import MAX_TASK_ROWS, prepare
+from rosterlab.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, prepare
 from tests import brute_force
 from tests.expected import Expected, assert_same_rows, rows_of
 from tests.tables import league, line, values, write_feeds
@@ -49,9 +49,10 @@ def steps(spark, monkeypatch) -> Steps:
 
 @pytest.fixture(scope="module")
 def narrow(spark):
-    """A session whose tasks are so small that the pools here count as long."""
+    """A session for which the pools here are long, and the crosswalk too large to broadcast."""
     session = prepare(spark.newSession())
     session.conf.set(MAX_TASK_ROWS, "4000")
+    session.conf.set(MAX_BROADCAST_BYTES, "20000")
     return session
 
 
@@ -138,3 +139,11 @@ def test_mock_drafts_rank_only_the_players_in_reach(narrow, folder, monkeypatch)
     wanted = brute_force.mock_drafts(expected.frame("season_values"), expected.frame("ranked_ppg"))
     assert_same_rows(rows_of(drafts), wanted)
     assert 0 < sum(ranked) < N_PLAYERS / 4
+
+
+def test_all_rules_shuffle_a_line_once_and_store_no_credits(narrow, folder, steps):
+    points = steps.add(plans.all_rules_points(narrow, folder))
+    assert_same_rows(rows_of(points.toArrow()), rows_of(Expected(folder).table("all_rules_points")))
+    assert steps.count("Exchange", "rushing_yards") == 1
+    assert steps.count("Exchange", "over_100_rushing_yards") == 0
+    assert not any("n_fum" in rows.columns for rows in steps.stored)
