@@ -1,5 +1,7 @@
 """From the weekly feed to games: which lines count, their derived statistics, and corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,13 +69,14 @@ def games_to_score(weekly_stats: DataFrame, known_players: DataFrame) -> DataFra
     return with_derived(games).select([name for name in GAME_COLUMNS if name in lines.columns])
 
 
-def current_lines(weekly_stats: DataFrame) -> DataFrame:
+def current_lines(weekly_stats: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """The latest delivered line of each player, game and team, whole.
 
     Lines delivered together are compared column by column, so row order never decides.
+    `key` is `LINE_KEY` in the order in which each task's result should be sorted.
     """
     others = [name for name in weekly_stats.columns if name not in (*LINE_KEY, "loaded_at")]
-    latest_first = Window.partitionBy(*LINE_KEY).orderBy(*map(F.desc, ["loaded_at", *others]))
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, ["loaded_at", *others]))
     return (
         weekly_stats.where("player_id IS NOT NULL")
         .withColumn("_age", F.row_number().over(latest_first))

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from rosterlab.operators import responses
 from rosterlab.operators.games import current_lines
 from rosterlab.reporting import report
+from rosterlab.session import max_task_rows, tasks_for
 from rosterlab.settings import DEFAULTS, season_list
 from rosterlab.sources.feeds import CURRENT_STATS, DataDir, Feeds, in_seasons
-from rosterlab.sources.scratch import materialize, output_folder
+from rosterlab.sources.scratch import materialize, materialize_measured, output_folder
 from rosterlab.sources.stored import KeyedTable, StoredTable, replace_tables
 
 _WEEK = ("season", "week")
+_LINE_ORDER = (*_WEEK, "player_id", "team")
+
+# A week's lines are counted in this many lots. No line has more copies than its lot has rows.
+_N_LOTS = 64
 
 
 def weekly_stats_extract(
@@ -73,17 +78,25 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
 
     # One pass gives each week's fingerprint, and every distinct line without a player.
     stray = F.when(F.isnull("player_id"), F.struct(*delivery.columns)).alias("stray")
-    fingerprint = F.sum(line_hash(delivery)).alias("fingerprint")
-    overview = materialize(delivery.groupBy(*_WEEK, stray).agg(fingerprint))
+    lots = delivery.groupBy(*_WEEK, stray, F.pmod(F.xxhash64("player_id", "team"), _N_LOTS)).agg(
+        F.sum(line_hash(delivery)).alias("hashes"), F.expr("count(*) AS n_lines")
+    )
+    totals = "CAST(sum(hashes) AS DECIMAL(30)) AS fingerprint", "max(n_lines) AS largest_lot"
+    overview, (most_copies,) = materialize_measured(
+        lots.groupBy(*_WEEK, "stray").agg(*map(F.expr, totals)), "coalesce(max(largest_lot), 0)"
+    )
     quarantine.upsert(overview.where("stray IS NOT NULL").select("stray.*"))
-    news = overview.where("stray IS NULL").drop("stray")
+    news = overview.where("stray IS NULL").select(*_WEEK, "fingerprint")
     if merged.exists():
         news = news.join(merged.read(), news.columns, "left_anti")
     weeks = news.select(*_WEEK).collect()
 
-    lines = delivery.unionByName(table.read()) if table.exists() else delivery
-    current = current_lines(lines.where(_in_weeks(weeks))).hint("rebalance", *_WEEK)
-    table.replace_partitions(current, _WEEK, weeks)
+    # Copies that might flood one task are cut down first, at the price of a second shuffle.
+    lines = current_lines(delivery) if most_copies > max_task_rows(spark) else delivery
+    lines = (lines.unionByName(table.read()) if table.exists() else lines).where(_in_weeks(weeks))
+    # One shuffle and one sort both bring a line's versions together and lay the weeks out in files.
+    in_order = lines.repartitionByRange(tasks_for(spark, lines.count()), *_LINE_ORDER)
+    table.replace_partitions(current_lines(in_order, _LINE_ORDER), _WEEK, weeks)
     merged.upsert(news)
     return table.read()
 

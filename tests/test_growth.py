@@ -7,10 +7,12 @@ import pytest
 
 from rosterlab import Settings, plans
 from rosterlab.operators import mock_drafts, shared_models
+from rosterlab.plans import ingest
 from rosterlab.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, prepare
+from rosterlab.sources.stored import StoredTable
 from tests import brute_force
 from tests.expected import Expected, assert_same_rows, rows_of
-from tests.tables import league, line, values, write_feeds
+from tests.tables import frame, league, line, values, write_feeds
 
 N_PLAYERS, N_TEAMS, SQUAD = 600, 12, 10
 SETTINGS = Settings(history=(2023, 2024, 2025))
@@ -147,3 +149,19 @@ def test_all_rules_shuffle_a_line_once_and_store_no_credits(narrow, folder, step
     assert steps.count("Exchange", "rushing_yards") == 1
     assert steps.count("Exchange", "over_100_rushing_yards") == 0
     assert not any("n_fum" in rows.columns for rows in steps.stored)
+
+
+@pytest.mark.parametrize("n_versions, n_shuffles", [(2, 1), (25, 2)])
+def test_a_merge_shuffles_lines_once_unless_copies_would_flood_a_task(
+    narrow, tmp_path, monkeypatch, n_versions, n_shuffles
+):
+    written, replace = Steps(), StoredTable.replace_partitions
+    monkeypatch.setattr(
+        StoredTable,
+        "replace_partitions",
+        lambda table, rows, *rest: replace(table, written.add(rows), *rest),
+    )
+    lines = [line("a", carries=n, loaded_at=n) for n in range(n_versions)] + [line("b", week=2)]
+    merged = ingest.merge_delivery(frame(narrow, "weekly_stats", lines * 200), str(tmp_path))
+    assert values(merged, "player_id", "carries") == [("a", n_versions - 1), ("b", 0)]
+    assert written.count("Exchange", "carries") == n_shuffles
