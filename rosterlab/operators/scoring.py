@@ -14,10 +14,10 @@ from rosterlab.functions import rules
 from rosterlab.functions.numbers import nine_decimals
 from rosterlab.functions.rules import MILLION, SCORING_RULES
 from rosterlab.functions.text import quoted
-from rosterlab.operators.games import WAS_ACTIVE, regular_lines
+from rosterlab.operators.games import WAS_ACTIVE, regular_lines, with_derived
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.players import at_valued_positions
-from rosterlab.session import shuffle_partitions
+from rosterlab.session import max_task_rows, shuffle_partitions, tasks_for
 from rosterlab.settings import POSITIONS
 from rosterlab.sources.scratch import materialize
 
@@ -225,6 +225,20 @@ def closing_lines(weekly_stats: DataFrame, copies: DataFrame) -> DataFrame:
     return lines.where(f"week > last_week - {FORM_WEEKS}").drop("last_week")
 
 
+def arranged_for_sketches(games: DataFrame, n_games: int, rule_sets: Dimension) -> DataFrame:
+    """Deal up to `n_games` so that a task has few seasons and positions, before they multiply.
+
+    A task keeps only about a hundred sketches open. With more, Spark sorts all its scored games,
+    and spills them unless they are few.
+    """
+    spark = games.sparkSession
+    if n_games * rule_sets.rows.count() / len(POSITIONS) <= max_task_rows(spark):
+        return games
+    arranged = games.selectExpr("*", "pmod(xxhash64(gsis_id, week), 65536) AS _lot")
+    arranged = arranged.repartitionByRange(tasks_for(spark, n_games), "season", "position", "_lot")
+    return with_derived(arranged.drop("_lot"))
+
+
 def points_percentiles(scored_games: DataFrame, leagues: DataFrame) -> DataFrame:
     """Sketch a poor, a typical and a great game per rule set, and hand them to its leagues."""
     sketch = f"percentile_approx(fantasy_points, array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY})"

@@ -67,7 +67,9 @@ def approx_points_percentiles(
     """Estimate a poor, a typical and a great game per requested league, season and position."""
     run = Run(spark, data_dir, settings)
     leagues = materialize(with_rule_set(run.requested_leagues))
-    scored = scoring.score_games(run.valued_games(), scoring.by_position(rule_sets(leagues)))
+    weights, n_lines = scoring.by_position(rule_sets(leagues)), run.feeds["weekly_stats"].count()
+    games = scoring.arranged_for_sketches(run.valued_games(), n_lines, weights)
+    scored = scoring.score_games(games, weights, keep=("season", "position"))
     return scoring.points_percentiles(scored, leagues)
 
 

@@ -165,3 +165,11 @@ def test_a_merge_shuffles_lines_once_unless_copies_would_flood_a_task(
     merged = ingest.merge_delivery(frame(narrow, "weekly_stats", lines * 200), str(tmp_path))
     assert values(merged, "player_id", "carries") == [("a", n_versions - 1), ("b", 0)]
     assert written.count("Exchange", "carries") == n_shuffles
+
+
+def test_games_are_dealt_by_season_and_position_before_they_are_sketched(narrow, folder, steps):
+    estimates = plans.approx_points_percentiles(narrow, folder).where("season = 2025")
+    assert values(estimates, "position", "n_games") == [("RB", 312 * 6), ("WR", 300 * 6)]
+    assert steps.count("Exchange", "rushing_yards") == 1
+    assert steps.count("Exchange", "rushing_yards", "gsis_id") == 0
+    assert re.search(r"rangepartitioning\(season#\d+ ASC NULLS FIRST, position#", steps.plans[-1])
