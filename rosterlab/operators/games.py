@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.statistics import DERIVED_STATISTICS, RAW_STATISTICS
 from rosterlab.operators.joins import lookup
 from rosterlab.operators.players import METADATA_COLUMNS
+from rosterlab.operators.skew import spread_join
 
 GAME_COLUMNS = (
     *METADATA_COLUMNS,
@@ -40,11 +41,12 @@ def with_derived(lines: DataFrame) -> DataFrame:
 def game_table(weekly_stats: DataFrame, known_players: DataFrame) -> DataFrame:
     """One row per regular-season line and crosswalk row of its player, repeats included.
 
-    Team and position are those of the game, not today's.
+    Team and position are those of the game, not today's. The metadata grows with the feed, so the
+    two meet in one shuffle, which carries only the raw statistics.
     """
     metadata = known_players.drop("team", "position")
-    games = lookup(regular_lines(weekly_stats), metadata, ["gsis_id"])
-    return games.where(WAS_ACTIVE).selectExpr(*GAME_COLUMNS)
+    games = spread_join(regular_lines(weekly_stats), metadata, ["gsis_id"], LINE_KEY[1:])
+    return with_derived(games.where(WAS_ACTIVE)).selectExpr(*GAME_COLUMNS)
 
 
 def games_to_score(weekly_stats: DataFrame, known_players: DataFrame) -> DataFrame:

@@ -173,3 +173,11 @@ def test_games_are_dealt_by_season_and_position_before_they_are_sketched(narrow,
     assert steps.count("Exchange", "rushing_yards") == 1
     assert steps.count("Exchange", "rushing_yards", "gsis_id") == 0
     assert re.search(r"rangepartitioning\(season#\d+ ASC NULLS FIRST, position#", steps.plans[-1])
+
+
+def test_the_game_table_shuffles_raw_statistics_once_and_stores_nothing(cramped, folder, steps):
+    games = steps.add(plans.player_games(cramped, folder))
+    assert values(games, "count(*)", "max(over_200_rushing_yards)") == [(612 * 18, 1)]
+    assert steps.count("Exchange", "rushing_yards") == 1
+    assert steps.count("Exchange", "over_200_rushing_yards") == 0
+    assert steps.stored == []
