@@ -92,8 +92,26 @@ def of_active_players(sums: DataFrame, copies: DataFrame, span: Sequence[str]) -
     `is_whole` marks a sum that is the only one of its span, as nearly all are. Scoring multiplies
     these rows, so their partitions are not merged however small they are.
     """
-    width = shuffle_partitions(sums.sparkSession)
-    return materialize(
+    return materialize(_as_games(sums, copies, span, shuffle_partitions(sums.sparkSession)))
+
+
+def active_weeks(weekly_stats: DataFrame, copies: DataFrame) -> DataFrame:
+    """`sum_lines` by week, as `of_active_players` but left with each player in one task.
+
+    A week has hardly fewer sums than lines, so the lines are shuffled once and summed afterwards,
+    unless one player has more than a task takes. Stored rows would have to be shuffled again.
+    """
+    spark = weekly_stats.sparkSession
+    per_player = at_valued_positions(regular_lines(weekly_stats)).groupBy("gsis_id").count()
+    n_lines, most = per_player.selectExpr("sum(count)", "max(count)").first()
+    width = max(shuffle_partitions(spark), tasks_for(spark, n_lines or 0))
+    if (most or 0) <= max_task_rows(spark):
+        weekly_stats = weekly_stats.repartition(width, "player_id")
+    return _as_games(sum_lines(weekly_stats, WEEK_SPAN), copies, WEEK_SPAN, width)
+
+
+def _as_games(sums: DataFrame, copies: DataFrame, span: Sequence[str], width: int) -> DataFrame:
+    return (
         sums.repartition(width, "gsis_id")
         .join(copies.hint("merge"), "gsis_id")
         .where(WAS_ACTIVE)
@@ -187,10 +205,23 @@ def points_from_each_rule(season_sums: DataFrame, leagues: Dimension) -> DataFra
 
 
 def rolling_form(week_sums: DataFrame, leagues: Dimension) -> DataFrame:
-    """Each week's mean points, and their mean over that week and the week numbers just before."""
-    recent = f"""(PARTITION BY gsis_id, season, league_id ORDER BY week
-                  RANGE BETWEEN {FORM_WEEKS - 1} PRECEDING AND CURRENT ROW)"""
-    return _mean_points(week_sums, leagues, ["league_id", *WEEK_SPAN]).selectExpr(
+    """Each week's mean points, and their mean over that week and the week numbers just before.
+
+    All steps work within a player, so `active_weeks` are not shuffled after leagues multiply them.
+    """
+    by_week = "PARTITION BY gsis_id, season, league_id ORDER BY week RANGE BETWEEN"
+    same_week = f"({by_week} CURRENT ROW AND CURRENT ROW)"
+    recent = f"({by_week} {FORM_WEEKS - 1} PRECEDING AND CURRENT ROW)"
+    part = f"row_number() OVER (PARTITION BY {', '.join(WEEK_SPAN)} ORDER BY position, unknown)"
+    divisor = f"IF({rules.all_known(SCORING_RULES)}, n_lines, 0) * {MILLION} AS divisor"
+    mean = f"try_divide(sum(micropoints) OVER {same_week}, sum(divisor) OVER {same_week})"
+    weeks = (
+        _score(week_sums.selectExpr("*", f"{part} AS part"), leagues)
+        .selectExpr("league_id", *WEEK_SPAN, "part", "micropoints", divisor)
+        .selectExpr("*", f"{mean} AS points")
+        .where("part = 1")
+    )
+    return weeks.selectExpr(
         "league_id",
         *WEEK_SPAN,
         f"{nine_decimals('points')} AS week_points",

@@ -94,6 +94,8 @@ class Run:
 
     def line_sums(self, span: Sequence[str], lines: DataFrame) -> DataFrame:
         """The games among weekly `lines`, summed over each player's `span`."""
+        if tuple(span) == scoring.WEEK_SPAN:
+            return scoring.active_weeks(lines, self.crosswalk_copies)
         return self._as_games(lambda: scoring.sum_lines(lines, span), span)
 
     def _as_games(self, summed_lines: Callable[[], DataFrame], span: Sequence[str]) -> DataFrame:

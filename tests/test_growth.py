@@ -181,3 +181,10 @@ def test_the_game_table_shuffles_raw_statistics_once_and_stores_nothing(cramped,
     assert steps.count("Exchange", "rushing_yards") == 1
     assert steps.count("Exchange", "over_200_rushing_yards") == 0
     assert steps.stored == []
+
+
+def test_weeks_are_shuffled_once_and_before_leagues_multiply_them(narrow, folder, steps):
+    form = steps.add(plans.rolling_points(narrow, folder))
+    assert_same_rows(rows_of(form.toArrow()), rows_of(Expected(folder).table("rolling_points")))
+    assert steps.count("Exchange", "week") == 1
+    assert steps.count("Exchange", "week", "league_id") == 0
