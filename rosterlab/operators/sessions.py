@@ -23,7 +23,7 @@ from rosterlab.operators.boards import (
 )
 from rosterlab.operators.joins import Dimension, lookup
 from rosterlab.operators.names import NameIndex
-from rosterlab.operators.ranking import largest_group, numbered, running
+from rosterlab.operators.ranking import contenders, largest_group, numbered, running
 from rosterlab.operators.timeline import first_free_places
 from rosterlab.session import side_by_side
 from rosterlab.settings import POSITIONS
@@ -159,20 +159,21 @@ class Sessions:
 
     def board_answers(self, default_size: int) -> DataFrame:
         """For each board command, the best players available when it was given."""
-        commands, lists = self._with_lists("board", _all_lists)
+        wanted = f"coalesce(top_n, {default_size})"
+        commands, lists = self._with_lists("board", wanted, _all_lists)
         questions = commands.selectExpr(
             "session_id",
             *_LIST,
             "seq AS question",
             "IF(show_drafted, 0, moment) AS moment",
-            f"coalesce(top_n, {default_size}) AS wanted",
+            f"{wanted} AS wanted",
         )
         answers = self._best_available(questions.where("wanted > 0"), lists)
         return answers.select("session_id", "seq", "list_rank", *SHOWN_COLUMNS, "n_games")
 
     def cliff_answers(self, leagues: DataFrame, depth: int) -> DataFrame:
         """For each cliffs command, the drops among the players available when it was given."""
-        commands, lists = self._with_lists("cliffs", _position_lists)
+        commands, lists = self._with_lists("cliffs", str(depth), _position_lists)
         questions = commands.selectExpr(
             *SESSION,
             f"explode(array({quoted(POSITIONS)})) AS scope",
@@ -189,14 +190,21 @@ class Sessions:
     def _accepted(self, verb: str) -> DataFrame:
         return self.replay.where(f"outcome = 'ok' AND verb = '{verb}'")
 
-    def _with_lists(self, verb: str, lists_of: Callable[[DataFrame], DataFrame]) -> list:
-        """The accepted commands with `verb`, and the lists that they are about."""
+    def _with_lists(
+        self, verb: str, wanted: str, lists_of: Callable[[DataFrame, int], DataFrame]
+    ) -> tuple[DataFrame, Dimension]:
+        """The accepted commands with `verb`, and the lists that they are about.
 
-        def lists() -> Dimension:
-            entries = lists_of(self._board)
-            return Dimension(entries.select(*_LIST, "place", *SHOWN_COLUMNS, "n_games"))
-
-        return side_by_side(self._board.sparkSession, lambda: self._accepted(verb), lists)
+        An answer passes only its `wanted` players and drafted ones, so the lists end there.
+        """
+        commands, ranked = side_by_side(
+            self._board.sparkSession,
+            lambda: self._accepted(verb),
+            lambda: materialize(with_position_rank(self._board)),
+        )
+        reach = commands.selectExpr(f"greatest(max({wanted} + n_drafted), 1)").first()[0]
+        entries = lists_of(ranked, reach)
+        return commands, Dimension(entries.select(*_LIST, "place", *SHOWN_COLUMNS, "n_games"))
 
     def _best_available(self, questions: DataFrame, lists: Dimension) -> DataFrame:
         """The board rows that answer each question about a list, numbered by `list_rank`."""
@@ -212,20 +220,19 @@ class Sessions:
         return places.join(lists.hinted, [*_LIST, "place"]).withColumnRenamed("question", "seq")
 
 
-def _position_lists(board: DataFrame) -> DataFrame:
-    """Each position by value."""
-    return with_position_rank(board).selectExpr(
+def _position_lists(ranked_board: DataFrame, n: int) -> DataFrame:
+    """The first `n` of each position by value."""
+    return ranked_board.where(f"position_rank <= {n}").selectExpr(
         "*", "position AS scope", "'vor' AS sort_by", "position_rank AS place"
     )
 
 
-def _all_lists(board: DataFrame) -> DataFrame:
-    """Each position and the whole board, by value and by expected value."""
-    entries = (
-        with_position_rank(board)
-        .selectExpr("*", "explode(array(position, 'ALL')) AS scope")
-        .selectExpr("*", f"explode(array({quoted(SORT_ORDERS)})) AS sort_by")
-    )
+def _all_lists(ranked_board: DataFrame, n: int) -> DataFrame:
+    """The first `n` of each position and of the whole board, by value and by expected value."""
+    in_scopes = ranked_board.selectExpr("*", "explode(array(position, 'ALL')) AS scope")
+    entries = in_scopes.selectExpr("*", f"explode(array({quoted(SORT_ORDERS)})) AS sort_by")
     sort_key = f"IF(sort_by = 'vor', {highest_first('vor')}, -ex_value)"
     order = [f"{sort_key} IS NULL", sort_key, "gsis_id", "position"]
-    return numbered(entries, _LIST, order, "place", group_bound=largest_group(board, ["league_id"]))
+    longest = largest_group(ranked_board, ["league_id"])
+    in_reach = contenders(entries, _LIST, order, n, longest, "gsis_id")
+    return numbered(in_reach, _LIST, order, "place", group_bound=longest).where(f"place <= {n}")

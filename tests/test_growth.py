@@ -6,9 +6,12 @@ import re
 import pytest
 
 from rosterlab import Settings, plans
-from rosterlab.operators import mock_drafts, shared_models
+from rosterlab.operators import mock_drafts, sessions, shared_models
 from rosterlab.plans import ingest
 from rosterlab.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, prepare
+from rosterlab.sources.board_files import BOARD_SCHEMA
+from rosterlab.sources.feeds import Feeds
+from rosterlab.sources.schemas import ddl
 from rosterlab.sources.stored import StoredTable
 from tests import brute_force
 from tests.expected import Expected, assert_same_rows, rows_of
@@ -188,3 +191,12 @@ def test_weeks_are_shuffled_once_and_before_leagues_multiply_them(narrow, folder
     assert_same_rows(rows_of(form.toArrow()), rows_of(Expected(folder).table("rolling_points")))
     assert steps.count("Exchange", "week") == 1
     assert steps.count("Exchange", "week", "league_id") == 0
+
+
+def test_lists_end_where_no_answer_can_reach(narrow, folder, steps):
+    rows = [("L2", f"p{n:03d}", f"p{n:03d}", "RB", 1, 2, 0, -n) for n in range(N_PLAYERS)]
+    commands = sessions.typed_commands(Feeds(narrow, folder)["session_commands"])
+    answers = sessions.Sessions(commands, frame(narrow, ddl(BOARD_SCHEMA), rows)).board_answers(15)
+    assert values(answers, "list_rank", "position_rank") == [(1, 2), (2, 3)]
+    (lists,) = [rows for rows in steps.stored if {"place", "vor"} <= set(rows.columns)]
+    assert values(lists, "count(*)", "max(place)") == [(4 * 4, 4)]
