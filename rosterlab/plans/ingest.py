@@ -79,7 +79,7 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     # One pass gives each week's fingerprint, and every distinct line without a player.
     stray = F.when(F.isnull("player_id"), F.struct(*delivery.columns)).alias("stray")
     lots = delivery.groupBy(*_WEEK, stray, F.pmod(F.xxhash64("player_id", "team"), _N_LOTS)).agg(
-        F.sum(line_hash(delivery)).alias("hashes"), F.expr("count(*) AS n_lines")
+        hash_total(delivery).alias("hashes"), F.expr("count(*) AS n_lines")
     )
     totals = "CAST(sum(hashes) AS DECIMAL(30)) AS fingerprint", "max(n_lines) AS largest_lot"
     overview, (most_copies,) = materialize_measured(
@@ -101,9 +101,14 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def line_hash(lines: DataFrame) -> Column:
-    """A hash that can be summed. Spark's hashes pass over nulls, so their places are added."""
-    return F.xxhash64(*lines.columns, *map(F.isnull, lines.columns)).cast("decimal(20)")
+def hash_total(lines: DataFrame) -> Column:
+    """The sum of the lines' hashes. Spark's hashes pass over nulls, so their places are added.
+
+    The two halves of a hash are summed apart, since longs add much faster than wide decimals.
+    """
+    hashed = F.xxhash64(*lines.columns, *map(F.isnull, lines.columns))
+    high, low = F.sum(F.shiftright(hashed, 32)), F.sum(hashed.bitwiseAND(2**32 - 1))
+    return (high.cast("decimal(20)") * 2**32 + low).cast("decimal(30)")
 
 
 def _in_weeks(weeks: list[Row]) -> str:

@@ -74,7 +74,7 @@ def refresh_seasons(feeds: Feeds, name: str, seasons: Sequence[int], output: str
     note = Note(spark, f"{output}/{name}/_landed")
 
     def add_sums(rows: DataFrame) -> None:
-        total = F.sum(ingest.line_hash(rows.drop("file"))).alias("hashes")
+        total = ingest.hash_total(rows.drop("file")).alias("hashes")
         sums.upsert(rows.groupBy("file", "season").agg(total))
 
     def with_places(fingerprints: dict[int, int]) -> dict[str, list]:

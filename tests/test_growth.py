@@ -200,3 +200,13 @@ def test_lists_end_where_no_answer_can_reach(narrow, folder, steps):
     assert values(answers, "list_rank", "position_rank") == [(1, 2), (2, 3)]
     (lists,) = [rows for rows in steps.stored if {"place", "vor"} <= set(rows.columns)]
     assert values(lists, "count(*)", "max(place)") == [(4 * 4, 4)]
+
+
+def test_fingerprints_are_exact_sums_without_a_decimal_per_line(spark, folder, tmp_path, steps):
+    lines = Feeds(spark, folder)["weekly_stats"].where("season = 2025 AND week = 1")
+    ingest.merge_delivery(lines, str(tmp_path))
+    hashed = ", ".join([*lines.columns, *(f"isnull({name})" for name in lines.columns)])
+    total = sum(value for (value,) in values(lines, f"xxhash64({hashed})"))
+    weeks = StoredTable(spark, f"{tmp_path}/current_stats/merged_weeks").read()
+    assert values(weeks, "fingerprint") == [(total,)]
+    assert "sum(cast(xxhash64" not in "".join(steps.plans)
